@@ -1,0 +1,95 @@
+"""A feed of signed changes to the ledger's current rows.
+
+Ledger rows arrive repeated, corrected and out of order. The feed turns them into something that can simply
+be summed: a row that becomes current appears with ``sign`` 1, and the row that it displaces with -1.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from ledgerloom.functions.expressions import named, record, rows_of
+from ledgerloom.functions.ranges import between
+from ledgerloom.operators.frames import empty_frame
+from ledgerloom.operators.joins import prefilter
+from ledgerloom.operators.versions import current_rows, first_per_key
+from ledgerloom.sources.folders import Publication
+from ledgerloom.sources.tables import INT, LEDGER, LONG, struct
+from ledgerloom.streaming.runner import Follower, reused
+
+# The version comes first, so the greatest of these structs is the current one.
+_CONTENT = ("revision", "ingest_seq", "block_height", "utxo_txid", "utxo_vout", "value", "value_delta")
+_ROW = f"struct({', '.join(_CONTENT)})"
+
+# ``next_height`` is the height of the key's current row after the change.
+CHANGES = struct(
+    **{name: LEDGER.schema[name].dataType for name in (*LEDGER.key, *_CONTENT)},
+    sign=INT,
+    next_height=LONG,
+    batch=LONG,
+)
+
+
+class ChangeFeed:
+    """The feed of one follower: a folder per batch, each published exactly once.
+
+    State keeps the current row of every key and the range of heights that the key was seen at. A key
+    that is new needs nothing else. Only for a key that comes again is the feed's own past consulted, and
+    only within that range of heights.
+    """
+
+    def __init__(self, ledger: DataFrame, follower: Follower) -> None:
+        self.follower = follower
+        self._folder = follower.target.root / "ledger_changes"
+        self._folder.make_folder()
+        state = named(
+            newest=f"max({_ROW})", arrivals="count(*)", lowest="min(block_height)", highest="max(block_height)"
+        )
+        follower.start("ledger_changes", ledger.groupBy(*LEDGER.key).agg(*state), self._publish)
+
+    def stream(self) -> DataFrame:
+        """The changes as a stream."""
+        reader = self._folder.spark.readStream.schema(CHANGES)
+        return reader.parquet(self._folder.path, recursiveFileLookup=True)
+
+    def history(self) -> DataFrame:
+        """All changes so far."""
+        return self._folder.spark.read.schema(CHANGES).parquet(self._folder.path, recursiveFileLookup=True)
+
+    def last_changes(self, groups: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The last change of each ledger key within each of ``groups``, and within a few other groups.
+
+        Where its sign is 1, the row is current and still in that group.
+        """
+        changes = prefilter(self.history(), ", ".join(key), groups)
+        return first_per_key(changes, list(dict.fromkeys([*LEDGER.key, *key])), ["batch DESC", "sign DESC"])
+
+    def _publish(self, batch: DataFrame, batch_id: int) -> None:
+        destination = self._folder / f"batch-{batch_id}"
+        with reused(batch) as touched:
+            if destination.exists():
+                return
+            both = rows_of([record(sign="1", content="newest"), record(sign="-1", content="displaced")])
+            changes = (
+                touched.join(self._earlier_rows(touched, batch_id), list(LEDGER.key), "left")
+                .where("NOT newest <=> displaced")
+                .selectExpr(*LEDGER.key, both, "newest.block_height AS next_height")
+                .where("content IS NOT NULL")
+                .selectExpr(*LEDGER.key, "content.*", "sign", "next_height", f"{batch_id:d}L AS batch")
+            )
+            staged = Publication(self.follower.target.root).staging / "changes"
+            changes.sortWithinPartitions("block_height").write.parquet(staged.path)
+            staged.move_to(destination)
+
+    def _earlier_rows(self, touched: DataFrame, batch_id: int) -> DataFrame:
+        """As ``displaced``, the row that was current before this batch, for keys that came more than once."""
+        repeated = touched.where("arrivals > 1")
+        earlier = empty_frame(touched.sparkSession, CHANGES)
+        if batch_id > 0:
+            lowest, highest = repeated.selectExpr("min(lowest)", "max(highest)").first()
+            if lowest is not None:
+                in_range = self.history().where(f"sign > 0 AND {between('block_height', lowest, highest)}")
+                earlier = current_rows(prefilter(in_range, "txid", repeated), LEDGER.key)
+        return earlier.selectExpr(*LEDGER.key, f"{_ROW} AS displaced")
