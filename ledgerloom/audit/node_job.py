@@ -13,7 +13,7 @@ from ledgerloom.audit.checks import TALLY, Grading, tally_by_code
 from ledgerloom.functions.ranges import ALL_HEIGHTS, HeightRange, between
 from ledgerloom.ledger.sampling import DEFAULT_SEED, sample_heights
 from ledgerloom.operators.frames import scalar, union_all
-from ledgerloom.sources.folders import Location, Publication
+from ledgerloom.sources.folders import Location, publishing
 from ledgerloom.sources.replies import parse_replies
 from ledgerloom.sources.reports import write_rows
 from ledgerloom.sources.scratch import materialize
@@ -71,18 +71,18 @@ class AuditReport:
 
     def write(self, folder: str) -> None:
         """Publish ``summary.json``, and the three frames as folders of JSON lines."""
-        publication = Publication(Location(self.verdicts.sparkSession, folder))
         parts = {
             "verdicts": self.verdicts,
             "findings": self.findings,
             "unreadable_heights": self.unreadable_heights,
         }
-        for name, rows in parts.items():
-            write_rows(rows, publication.staging / name, "json")
-        summary = {**self.counts, "by_code": self.counts_by_code}
-        (publication.staging / "summary.json").write_text(json.dumps(summary, indent=2, sort_keys=True))
-        for name in (*parts, "summary.json"):
-            publication.publish(name)
+        summary = json.dumps({**self.counts, "by_code": self.counts_by_code}, indent=2, sort_keys=True)
+        with publishing(Location(self.verdicts.sparkSession, folder)) as publication:
+            for name, rows in parts.items():
+                write_rows(rows, publication.staging / name, "json")
+            (publication.staging / "summary.json").write_text(summary)
+            for name in (*parts, "summary.json"):
+                publication.publish(name)
 
 
 def audit_against_node(

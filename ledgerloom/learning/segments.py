@@ -37,5 +37,6 @@ def address_segments(ledger: DataFrame, segments: int = 8, seed: int = 1) -> Dat
     if set(coordinates) == {CONSTANT}:
         return addresses.selectExpr("*", "0 AS segment")
     points = addresses.withColumn("features", array_to_vector(F.expr(f"array({', '.join(coordinates)})")))
-    model = KMeans(k=segments, seed=seed, tol=CONVERGED_SHIFT, predictionCol="segment").fit(points)
-    return model.transform(points).drop("features")
+    # The block solver fails if there are fewer distinct points than segments.
+    means = KMeans(k=segments, seed=seed, tol=CONVERGED_SHIFT, solver="row", predictionCol="segment")
+    return means.fit(points).transform(points).drop("features")

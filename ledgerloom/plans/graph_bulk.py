@@ -19,7 +19,7 @@ from ledgerloom.functions.ids import bucket_of
 from ledgerloom.functions.ranges import MonthRange
 from ledgerloom.graph.projection import store_records
 from ledgerloom.operators.frames import empty_frame
-from ledgerloom.sources.folders import Location, Publication
+from ledgerloom.sources.folders import Location, publishing
 from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.tables import INPUT_EDGES, INT, LEDGER, LONG, TEXT, TRANSACTIONS
 from ledgerloom.sources.warehouse import Warehouse
@@ -101,22 +101,21 @@ class BulkGraph:
         source = store_records(store.current_in(TRANSACTIONS, months), store.current_in(LEDGER, months))
         source = materialize(source.drop("address", "source_index"))
         expected = _tally(source, is_error="false")
-        publication = Publication(self.root)
-        staged = publication.staging / "months"
-        self._write(source, expected, staged)
-        found = _tally(self._read(staged), self._is_error(max_id_bytes))
-
         existing = self.root.partitions("block_month")
-        if start_empty:
-            for month in existing:
-                publication.withdraw(f"block_month={month}")
-        published = []
-        for month in months or sorted({*existing, *(month for month, _ in expected)}):
-            if failure := _validate(month, expected, found):
-                logger.error("month %d is not published: %s", month, failure)
-                return BulkBuild(published, month, failure)
-            publication.publish(f"block_month={month}", staged / f"block_month={month}")
-            published.append(month)
+        published: list[int] = []
+        with publishing(self.root) as publication:
+            staged = publication.staging / "months"
+            self._write(source, expected, staged)
+            found = _tally(self._read(staged), self._is_error(max_id_bytes))
+            if start_empty:
+                for month in existing:
+                    publication.withdraw(f"block_month={month}")
+            for month in months or sorted({*existing, *(month for month, _ in expected)}):
+                if failure := _validate(month, expected, found):
+                    logger.error("month %d is not published: %s", month, failure)
+                    return BulkBuild(published, month, failure)
+                publication.publish(f"block_month={month}", staged / f"block_month={month}")
+                published.append(month)
         return BulkBuild(published)
 
     def _write(self, source: DataFrame, expected: _Tallies, folder: Location) -> None:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -59,13 +61,6 @@ class Location:
     def make_folder(self) -> None:
         self._files.mkdirs(self._handle)
 
-    def temporary_folder(self) -> Location:
-        """Make a new subfolder that is removed, with what is still in it, when the application ends."""
-        folder = self / unique_name()
-        folder.make_folder()
-        folder._files.deleteOnExit(folder._handle)
-        return folder
-
     def write_text(self, text: str) -> None:
         """Create a small UTF-8 file. It must not exist yet."""
         stream = self._files.create(self._handle, False)
@@ -83,23 +78,49 @@ class Location:
             raise OSError(f"could not rename {self.path} to {destination.path}")
 
 
+class TemporaryFolder(Location):
+    """A folder that this run made for itself, which is the only kind that the library ever removes.
+
+    It goes at the end of its ``with`` block or, without one, when the application ends.
+    """
+
+    def __init__(self, parent: Location) -> None:
+        super().__init__(parent.spark, (parent / unique_name()).path)
+        self.make_folder()
+        self._files.deleteOnExit(self._handle)
+
+    def __enter__(self) -> TemporaryFolder:
+        return self
+
+    def __exit__(self, *_error: object) -> None:
+        self._files.cancelDeleteOnExit(self._handle)
+        self._files.delete(self._handle, True)
+
+
+@contextmanager
+def publishing(root: Location) -> Iterator[Publication]:
+    """Stage output under a root. Whatever is not published by the end of the block is dropped."""
+    with TemporaryFolder(root / "_staging") as staging:
+        yield Publication(root, staging, archive=root / "_replaced" / unique_name())
+
+
+@dataclass(frozen=True)
 class Publication:
     """Output that is written out of sight and renamed into a root folder once it is whole.
 
-    Readers never see half a write, and a job can read the very table that it replaces. Nothing is
-    deleted: what is replaced is kept under ``_replaced`` until its owner decides about it.
+    Readers never see half a write, and a job can read the very table that it replaces. What is replaced
+    is not deleted but kept in the archive, until its owner decides about it.
     """
 
-    def __init__(self, root: Location) -> None:
-        self.root = root
-        self.staging = (root / "_staging").temporary_folder()
-        self._archive = root / "_replaced" / unique_name()
+    root: Location
+    staging: Location
+    archive: Location
 
     def withdraw(self, name: str) -> None:
         """Take ``name`` out of the root and into the archive, if it is there."""
         published = self.root / name
         if published.exists():
-            published.move_to(self._archive / name)
+            published.move_to(self.archive / name)
 
     def publish(self, name: str, staged: Location | None = None) -> None:
         """Let what was staged, by default under the same name, replace ``name``.

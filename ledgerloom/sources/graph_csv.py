@@ -11,7 +11,7 @@ from ledgerloom.functions.amounts import plain_text
 from ledgerloom.functions.ranges import MonthRange
 from ledgerloom.operators.frames import empty_frame
 from ledgerloom.session import side_by_side
-from ledgerloom.sources.folders import Location, Publication
+from ledgerloom.sources.folders import Location, publishing
 from ledgerloom.sources.reports import CSV_DIALECT
 from ledgerloom.sources.tables import INPUT_EDGES, INT, OUTPUT_EDGES, TEXT, TX_VERTICES, Table, struct
 
@@ -33,6 +33,13 @@ class FileSet:
     def headings(self) -> list[str]:
         return [KEY_HEADINGS.get(column, column) for column in self.table.columns]
 
+    def write(self, records: DataFrame, folder: Location) -> None:
+        """Write records into a new folder, split by their ``block_month``."""
+        fields = [plain_text(column) if column == "value" else column for column in self.table.columns]
+        headed = records.selectExpr(*fields, "block_month").toDF(*self.headings, "block_month")
+        writer = headed.hint("rebalance", "block_month").write.partitionBy("block_month")
+        writer.options(**CSV_DIALECT, maxRecordsPerFile=RECORDS_PER_FILE).csv(folder.path)
+
 
 VERTEX_FILES = FileSet("tx_vertices", TX_VERTICES)
 INPUT_EDGE_FILES = FileSet("input_to_tx_edges", INPUT_EDGES)
@@ -56,26 +63,19 @@ class CsvFolders:
 
         Every month gets all three sets; one without records is a file with only the header.
         """
-        publication = Publication(self.root)
-        staging = publication.staging
-
-        def write_set(files: FileSet) -> list[int]:
-            fields = [plain_text(column) if column == "value" else column for column in files.table.columns]
-            headed = records[files].selectExpr(*fields, "block_month").toDF(*files.headings, "block_month")
-            writer = headed.hint("rebalance", "block_month").write.partitionBy("block_month")
-            writer.options(**CSV_DIALECT, maxRecordsPerFile=RECORDS_PER_FILE).csv((staging / files.name).path)
-            return (staging / files.name).partitions("block_month")
-
-        written = dict(zip(FILE_SETS, side_by_side(self.spark, write_set, FILE_SETS)))
-        for month in months or sorted(set(self.months()).union(*written.values())):
-            folder = f"block_month={month}"
-            for files in FILE_SETS:
-                place = staging / folder / files.name
-                if month in written[files]:
-                    (staging / files.name / folder).move_to(place)
-                else:
-                    (place / "part-00000.csv").write_text(",".join(files.headings) + "\n")
-            publication.publish(folder)
+        with publishing(self.root) as publication:
+            staging = publication.staging
+            side_by_side(self.spark, lambda files: files.write(records[files], staging / files.name), FILE_SETS)
+            written = {files: (staging / files.name).partitions("block_month") for files in FILE_SETS}
+            for month in months or sorted(set(self.months()).union(*written.values())):
+                folder = f"block_month={month}"
+                for files in FILE_SETS:
+                    place = staging / folder / files.name
+                    if month in written[files]:
+                        (staging / files.name / folder).move_to(place)
+                    else:
+                        (place / "part-00000.csv").write_text(",".join(files.headings) + "\n")
+                publication.publish(folder)
 
     def read(self, files: FileSet, months: MonthRange | None = None, as_text: bool = False) -> DataFrame:
         """The records of the given months, or of all, in their declared types and with ``block_month``.

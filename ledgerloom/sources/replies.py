@@ -134,7 +134,7 @@ def _raw_type(declared: DataType) -> DataType:
 
 
 def _is_valid(raw: str, declared: DataType, path: str, required: bool) -> str:
-    """The condition that a parsed member is there if it must be, and that all text within it is text."""
+    """The condition that a parsed member is there if it must be, and that all within it has its type."""
     content = "true"
     if isinstance(declared, StructType):
         conditions = []
@@ -147,6 +147,8 @@ def _is_valid(raw: str, declared: DataType, path: str, required: bool) -> str:
         content = f"forall({raw}, {item} -> {_is_valid(item, declared.elementType, path, required=True)})"
     elif declared == TEXT:
         content = f"schema_of_variant({raw}) IN " + ("('STRING')" if required else "('STRING', 'VOID')")
+    elif declared == COINS:
+        content = f"{to_amount(raw)} IS NOT NULL"
     return f"({raw} IS NOT NULL AND {content})" if required else f"({raw} IS NULL OR {content})"
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DecimalType, StructField
 
 from ledgerloom.functions.amounts import plain_text
-from ledgerloom.sources.folders import Location, Publication
+from ledgerloom.sources.folders import Location, publishing
 
 # RFC 4180 quoting, with blanks kept, so that any text survives being written and read.
 CSV_DIALECT = {
@@ -31,9 +31,9 @@ def write_rows(rows: DataFrame, folder: Location, file_format: str) -> None:
 
 def write_report(rows: DataFrame, folder: str, name: str, file_format: str) -> str:
     """Publish rows as the subfolder ``name``, in place of an earlier report, and return its path."""
-    publication = Publication(Location(rows.sparkSession, folder))
-    write_rows(rows, publication.staging / name, file_format)
-    publication.publish(name)
+    with publishing(Location(rows.sparkSession, folder)) as publication:
+        write_rows(rows, publication.staging / name, file_format)
+        publication.publish(name)
     return (publication.root / name).path
 
 

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.sources.folders import Location
+from ledgerloom.sources.folders import Location, TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -23,9 +25,9 @@ def shared_folder(spark: SparkSession) -> Location:
     return Location(spark, context.getCheckpointDir())
 
 
-def scratch_folder(spark: SparkSession) -> Location:
-    """A new, empty shared folder that lasts as long as the application."""
-    return (shared_folder(spark) / "ledgerloom").temporary_folder()
+def scratch_folder(spark: SparkSession) -> TemporaryFolder:
+    """A new, empty folder inside the shared one."""
+    return TemporaryFolder(shared_folder(spark) / "ledgerloom")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -34,7 +36,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage as a checkpoint does. It also lets each reader prune columns, and it tells the
     planner the true size, so that the rows are broadcast only if they are in fact few.
     """
-    spark = rows.sparkSession
-    path = (scratch_folder(spark) / "rows").path
+    return _write_and_read(rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, for rows that are needed only within a block, such as one streaming batch."""
+    with scratch_folder(rows.sparkSession) as folder:
+        yield _write_and_read(rows, folder)
+
+
+def _write_and_read(rows: DataFrame, folder: Location) -> DataFrame:
+    path = (folder / "rows").path
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

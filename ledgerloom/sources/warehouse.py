@@ -10,7 +10,7 @@ from ledgerloom.functions.ranges import MonthRange
 from ledgerloom.operators.frames import empty_frame, union_all
 from ledgerloom.operators.versions import current_rows, current_rows_where, first_per_key
 from ledgerloom.session import side_by_side
-from ledgerloom.sources.folders import Location, Publication
+from ledgerloom.sources.folders import Location, publishing
 from ledgerloom.sources.scratch import scratch_folder
 from ledgerloom.sources.tables import FLAG, LONG, Table
 
@@ -86,9 +86,10 @@ class Warehouse:
         if "removed" in rows.columns:
             table = table.with_columns(removed=FLAG)
         name = f"{_upserts_name(table)}/upsert={max(self._upsert_numbers(table), default=0) + 1}"
-        publication = Publication(self.root)
-        rows.selectExpr(*table.columns).write.parquet((publication.staging / name).path)
-        (publication.staging / name).move_to(self.root / name)
+        with publishing(self.root) as publication:
+            staged = publication.staging / "rows"
+            rows.selectExpr(*table.columns).write.parquet(staged.path)
+            staged.move_to(self.root / name)
         return self._scan(table, self.root / name)
 
     def upsert_all(self, updates: Mapping[Table, DataFrame]) -> dict[Table, DataFrame]:
@@ -98,11 +99,11 @@ class Warehouse:
 
     def replace(self, table: Table, rows: DataFrame, arranged: bool = False) -> None:
         """Let the table hold exactly these rows. ``arranged`` keeps their partitions and order."""
-        publication = Publication(self.root)
-        staged = publication.staging / _base_name(table)
-        _writer(table, rows if arranged else _arrange(table, rows)).parquet(staged.path)
-        publication.publish(_base_name(table))
-        publication.withdraw(_upserts_name(table))
+        with publishing(self.root) as publication:
+            staged = publication.staging / _base_name(table)
+            _writer(table, rows if arranged else _arrange(table, rows)).parquet(staged.path)
+            publication.publish(_base_name(table))
+            publication.withdraw(_upserts_name(table))
 
     def compact(self, table: Table) -> None:
         """Rewrite a table without its superseded rows and with its upserts folded in."""

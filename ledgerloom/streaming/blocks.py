@@ -12,8 +12,9 @@ from ledgerloom.functions.expressions import first_label
 from ledgerloom.ledger.unfold import block_figures
 from ledgerloom.plans.block_sync import append_blocks
 from ledgerloom.sources.replies import parse_replies, rejected_replies, usable_blocks
+from ledgerloom.sources.scratch import materialized
 from ledgerloom.sources.tables import DOWNSTREAM_TABLES, LONG, REJECTED_REPLIES, TEXT, Table, struct
-from ledgerloom.streaming.runner import Follower, reused
+from ledgerloom.streaming.runner import Follower
 
 _COUNTS = dict.fromkeys(("tx_count", "input_count", "output_count", "null_addresses", "ledger_count"), LONG)
 BLOCK_FINDINGS = Table(
@@ -27,7 +28,7 @@ def follow_node(replies: DataFrame, follower: Follower) -> None:
     """Unfold every usable reply into the five tables, and set the others aside with their reason."""
 
     def load(batch: DataFrame, _batch_id: int) -> None:
-        with reused(batch) as parsed:
+        with materialized(batch) as parsed:
             append_blocks(usable_blocks(parsed), follower.target)
             follower.target.upsert(REJECTED_REPLIES, rejected_replies(parsed))
 

@@ -9,15 +9,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerloom.functions.expressions import named, record, rows_of
 from ledgerloom.functions.ranges import between
-from ledgerloom.operators.frames import empty_frame
 from ledgerloom.operators.joins import prefilter
 from ledgerloom.operators.versions import current_rows, first_per_key
-from ledgerloom.sources.folders import Publication
+from ledgerloom.sources.folders import publishing
+from ledgerloom.sources.scratch import materialized
 from ledgerloom.sources.tables import INT, LEDGER, LONG, struct
-from ledgerloom.streaming.runner import Follower, reused
+from ledgerloom.streaming.runner import Follower
 
 # The version comes first, so the greatest of these structs is the current one.
 _CONTENT = ("revision", "ingest_seq", "block_height", "utxo_txid", "utxo_vout", "value", "value_delta")
@@ -47,7 +48,7 @@ class ChangeFeed:
         state = named(
             newest=f"max({_ROW})", arrivals="count(*)", lowest="min(block_height)", highest="max(block_height)"
         )
-        follower.start("ledger_changes", ledger.groupBy(*LEDGER.key).agg(*state), self._publish)
+        follower.start("ledger_changes", ledger.groupBy(*LEDGER.key).agg(*state), self._handle)
 
     def stream(self) -> DataFrame:
         """The changes as a stream."""
@@ -66,30 +67,39 @@ class ChangeFeed:
         changes = prefilter(self.history(), ", ".join(key), groups)
         return first_per_key(changes, list(dict.fromkeys([*LEDGER.key, *key])), ["batch DESC", "sign DESC"])
 
-    def _publish(self, batch: DataFrame, batch_id: int) -> None:
-        destination = self._folder / f"batch-{batch_id}"
-        with reused(batch) as touched:
-            if destination.exists():
-                return
-            both = rows_of([record(sign="1", content="newest"), record(sign="-1", content="displaced")])
-            changes = (
-                touched.join(self._earlier_rows(touched, batch_id), list(LEDGER.key), "left")
-                .where("NOT newest <=> displaced")
-                .selectExpr(*LEDGER.key, both, "newest.block_height AS next_height")
-                .where("content IS NOT NULL")
-                .selectExpr(*LEDGER.key, "content.*", "sign", "next_height", f"{batch_id:d}L AS batch")
-            )
-            staged = Publication(self.follower.target.root).staging / "changes"
+    def _handle(self, batch: DataFrame, batch_id: int) -> None:
+        if (self._folder / f"batch-{batch_id}").exists():
+            # The batch is being replayed after a stop. Reading it through is what commits its state.
+            batch.write.format("noop").mode("append").save()
+        elif batch_id == 0:
+            self._publish(_as_new(batch), batch_id)
+        else:
+            with materialized(batch) as touched:
+                self._publish(self._with_displaced(touched), batch_id)
+
+    def _with_displaced(self, touched: DataFrame) -> DataFrame:
+        """Add as ``displaced`` the row that was current before this batch, if any."""
+        repeated = touched.where("arrivals > 1")
+        lowest, highest = repeated.selectExpr("min(lowest)", "max(highest)").first()
+        if lowest is None:
+            return _as_new(touched)
+        in_range = self.history().where(f"sign > 0 AND {between('block_height', lowest, highest)}")
+        earlier = current_rows(prefilter(in_range, "txid", repeated), LEDGER.key)
+        return touched.join(earlier.selectExpr(*LEDGER.key, f"{_ROW} AS displaced"), list(LEDGER.key), "left")
+
+    def _publish(self, touched: DataFrame, batch_id: int) -> None:
+        both = rows_of([record(sign="1", content="newest"), record(sign="-1", content="displaced")])
+        changes = (
+            touched.where("NOT newest <=> displaced")
+            .selectExpr(*LEDGER.key, both, "newest.block_height AS next_height")
+            .where("content IS NOT NULL")
+            .selectExpr(*LEDGER.key, "content.*", "sign", "next_height", f"{batch_id:d}L AS batch")
+        )
+        with publishing(self.follower.target.root) as publication:
+            staged = publication.staging / "changes"
             changes.sortWithinPartitions("block_height").write.parquet(staged.path)
-            staged.move_to(destination)
+            staged.move_to(self._folder / f"batch-{batch_id}")
 
-    def _earlier_rows(self, touched: DataFrame, batch_id: int) -> DataFrame:
-        """As ``displaced``, the row that was current before this batch, for keys that came more than once."""
-        repeated = touched.where("arrivals > 1")
-        earlier = empty_frame(touched.sparkSession, CHANGES)
-        if batch_id > 0:
-            lowest, highest = repeated.selectExpr("min(lowest)", "max(highest)").first()
-            if lowest is not None:
-                in_range = self.history().where(f"sign > 0 AND {between('block_height', lowest, highest)}")
-                earlier = current_rows(prefilter(in_range, "txid", repeated), LEDGER.key)
-        return earlier.selectExpr(*LEDGER.key, f"{_ROW} AS displaced")
+
+def _as_new(touched: DataFrame) -> DataFrame:
+    return touched.withColumn("displaced", F.lit(None).cast(touched.schema["newest"].dataType))

@@ -8,6 +8,7 @@ from ledgerloom.functions.expressions import named
 from ledgerloom.functions.ids import address_vid, tx_vid
 from ledgerloom.graph.projection import loadable_rows, skipped_rows, wide_edges
 from ledgerloom.operators.frames import union_all
+from ledgerloom.sources.scratch import materialized
 from ledgerloom.sources.tables import (
     ADDRESS_VERTICES,
     SKIPPED_LEDGER_ROWS,
@@ -15,7 +16,7 @@ from ledgerloom.sources.tables import (
     WIDE_EDGE_TABLES,
     Table,
 )
-from ledgerloom.streaming.runner import Follower, reused
+from ledgerloom.streaming.runner import Follower
 
 _TABLES = (ADDRESS_VERTICES, TX_VERTICES, *WIDE_EDGE_TABLES, SKIPPED_LEDGER_ROWS)
 
@@ -37,7 +38,7 @@ def follow_ledger_into_graph(ledger: DataFrame, follower: Follower) -> None:
     winners = offers.groupBy("identity", "table_name").agg(*named(winner=winner))
 
     def load(batch: DataFrame, _batch_id: int) -> None:
-        with reused(batch.selectExpr("table_name", "winner.*")) as touched:
+        with materialized(batch.selectExpr("table_name", "winner.*")) as touched:
             updates = {table: touched.where(f"table_name = '{table.name}'") for table in _TABLES}
             follower.target.upsert_all(updates)
 

@@ -15,9 +15,10 @@ from ledgerloom.functions.amounts import IS_CREDIT, IS_DEBIT, total
 from ledgerloom.functions.expressions import named, non_empty
 from ledgerloom.ledger.coins import COIN
 from ledgerloom.operators.frames import union_all
+from ledgerloom.sources.scratch import materialized
 from ledgerloom.sources.tables import COIN_TOTAL, COINS, LONG, TEXT, Table, struct
 from ledgerloom.streaming.changes import ChangeFeed
-from ledgerloom.streaming.runner import Follower, reused
+from ledgerloom.streaming.runner import Follower
 
 # 2**13 registers: exact for a few hundred addresses, a standard error of 1.2% beyond.
 BLOCK_SKETCH_BITS = 13
@@ -136,7 +137,7 @@ def _maintain(
     """Upsert the groups that each batch changes; those that are ``in_doubt`` go through ``settle`` first."""
 
     def upsert(batch: DataFrame, _batch_id: int) -> None:
-        with reused(batch) as changed:
+        with materialized(batch) as changed:
             doubtful = changed.where("in_doubt")
             if not doubtful.isEmpty():
                 changed = union_all(changed.where("NOT in_doubt"), settle(doubtful))
