@@ -20,6 +20,7 @@ from ledgerloom.sources.tables import EDGE_KEY, INPUT_EDGES, TX_VERTICES
 VALUE_TOLERANCE = 1e-8
 
 VERTEX_PROPERTIES = f"struct({', '.join(TX_VERTICES.properties)})"
+_IS_INPUT = f"edge_type = '{INPUT_EDGES.name}'"
 
 
 def vertex_problems(transactions: DataFrame, vertices: DataFrame) -> DataFrame:
@@ -50,35 +51,40 @@ def vertex_problems(transactions: DataFrame, vertices: DataFrame) -> DataFrame:
     )
 
 
-def edge_differences(expected: DataFrame, graph: Graph) -> DataFrame:
-    """Compare expected with stored edges as multisets, ranks aside, and list what one side has more often."""
-
-    def contents(edges: DataFrame, value: str, is_expected: bool) -> DataFrame:
-        return edges.selectExpr(
-            "edge_type",
-            "src",
-            "dst",
-            f"IF(edge_type = '{INPUT_EDGES.name}', txid, NULL) AS txid",
-            "input_index",
-            "utxo_txid",
-            "utxo_vout",
-            f"{value} AS value",
-            f"{is_expected} AS is_expected",
-        )
+def _edge_content(value: str) -> dict[str, str]:
+    """What must agree between two edges: everything but the rank."""
+    content = {name: name for name in ("edge_type", "src", "dst", *INPUT_EDGES.properties)}
+    return content | {"txid": f"IF({_IS_INPUT}, txid, NULL)", "value": value}
+
 
-    stored = contents(stack_edges(graph.inputs, graph.outputs), nearest_amount("value"), False)
-    both = contents(expected, "value", True).union(stored)
+def edge_problems(ledger: DataFrame, graph: Graph) -> DataFrame:
+    """Compare the due edges with the stored ones as multisets, and list what one side has more often."""
+    due = ledger_edges(ledger).where(at_most("block_height", graph_tip(graph.vertices)))
+    stored = stack_edges(graph.inputs, graph.outputs)
     return (
-        both.groupBy(*both.drop("is_expected").columns)
-        .agg(*named(ledger_count="count_if(is_expected)", graph_count="count_if(NOT is_expected)"))
+        due.select(*named(**_edge_content("value"), is_due="true"))
+        .union(stored.select(*named(**_edge_content(nearest_amount("value")), is_due="false")))
+        .groupBy(*_edge_content("value"))
+        .agg(*named(ledger_count="count_if(is_due)", graph_count="count_if(NOT is_due)"))
         .where("ledger_count <> graph_count")
     )
 
 
-def edge_problems(ledger: DataFrame, graph: Graph) -> DataFrame:
-    """The differences between all stored edges and those that are due."""
-    is_due = at_most("block_height", graph_tip(graph.vertices))
-    return edge_differences(ledger_edges(ledger).where(is_due), graph)
+def edge_fingerprints(edges: DataFrame, value: str, *group: str) -> DataFrame:
+    """Per transaction ``vid``, a fingerprint of its ``inputs`` and of its ``outputs``, null without edges.
+
+    A fingerprint is the exact sum of 64-bit hashes of the edges' contents. So it ignores their order and
+    is summed before the shuffle, and two different multisets share one with a chance of 2**-64.
+    """
+    content = ", ".join(f"{member}, {member} IS NULL" for member in _edge_content(value).values())
+    hashed = edges.select(
+        *group,
+        *named(
+            vid=f"IF({_IS_INPUT}, dst, src)", is_input=_IS_INPUT, hash=f"CAST(xxhash64({content}) AS DECIMAL(20))"
+        ),
+    )
+    sums = named(inputs="sum(IF(is_input, hash, NULL))", outputs="sum(IF(is_input, NULL, hash))")
+    return hashed.groupBy("vid", *group).agg(*sums)
 
 
 def chains_in_order(debits: DataFrame, ledger: DataFrame) -> DataFrame:

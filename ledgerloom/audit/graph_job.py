@@ -10,23 +10,22 @@ from ledgerloom.audit.graph import (
     VALUE_TOLERANCE,
     VERTEX_PROPERTIES,
     chains_in_order,
-    edge_differences,
+    edge_fingerprints,
     walk_chains,
 )
-from ledgerloom.functions.amounts import IS_CREDIT
+from ledgerloom.functions.amounts import IS_CREDIT, nearest_amount
 from ledgerloom.functions.expressions import first_label, named, quoted, record, rows_of
 from ledgerloom.functions.ids import tx_vid
 from ledgerloom.functions.ranges import InvalidRange, between, parse_month
-from ledgerloom.graph.model import Graph
+from ledgerloom.graph.model import Graph, stack_edges
 from ledgerloom.graph.projection import GIVES_EDGE, ledger_edges, transaction_vertices
 from ledgerloom.graph.summaries import source_counts
 from ledgerloom.ledger.coins import COIN, traceable_debits
 from ledgerloom.ledger.sampling import CHAIN_CANDIDATES, DEFAULT_SEED, sample_chains, sample_transactions
 from ledgerloom.operators.frames import union_all
-from ledgerloom.operators.joins import skew_join
 from ledgerloom.session import side_by_side
 from ledgerloom.sources.scratch import materialize
-from ledgerloom.sources.tables import INPUT_EDGES, LEDGER, TRANSACTIONS, TX_VERTICES
+from ledgerloom.sources.tables import LEDGER, TRANSACTIONS, TX_VERTICES
 from ledgerloom.sources.warehouse import Warehouse
 
 CHECK_NAMES = ("tx_vertex", "tx_inputs", "tx_outputs", "utxo_chain")
@@ -112,25 +111,20 @@ class GraphAudit:
         if options.month is not None or options.tx_samples is not None:
             graph = graph.around(expected)
 
-        is_input = f"edge_type = '{INPUT_EDGES.name}'"
-        own_transaction = f"IF({is_input}, dst, src)"
-        edges = ledger_edges(self._month_ledger).selectExpr("*", f"{own_transaction} AS vid")
-        expected_edges = skew_join(edges, expected.select("vid", "block_month"), ["vid", "block_month"])
-        differing = (
-            edge_differences(expected_edges, graph)
-            .groupBy(*named(vid=own_transaction))
-            .agg(*named(inputs_differ=f"bool_or({is_input})", outputs_differ=f"bool_or(NOT {is_input})"))
-        )
+        # A transaction's ledger rows count only in its own month; its stored edges have no month.
+        called_for = edge_fingerprints(ledger_edges(self._month_ledger), "value", "block_month")
+        loaded = edge_fingerprints(stack_edges(graph.inputs, graph.outputs), nearest_amount("value"))
         problems = {
-            "tx_vertex": first_label(missing="loaded IS NULL", properties_differ="NOT stored <=> loaded"),
-            "tx_inputs": first_label(edges_differ="inputs_differ"),
-            "tx_outputs": first_label(edges_differ="outputs_differ"),
+            "tx_vertex": first_label(missing="vertex IS NULL", properties_differ="NOT stored <=> vertex"),
+            "tx_inputs": first_label(edges_differ="NOT called_for.inputs <=> loaded.inputs"),
+            "tx_outputs": first_label(edges_differ="NOT called_for.outputs <=> loaded.outputs"),
         }
         checks = (record(check_name=f"'{name}'", subject="vid", problem=why) for name, why in problems.items())
         return (
             expected.selectExpr("vid", "block_month", f"{VERTEX_PROPERTIES} AS stored")
-            .join(graph.vertices.selectExpr("vid", f"{VERTEX_PROPERTIES} AS loaded"), "vid", "left")
-            .join(differing, "vid", "left")
+            .join(called_for.alias("called_for"), ["vid", "block_month"], "left")
+            .join(loaded.alias("loaded"), "vid", "left")
+            .join(graph.vertices.selectExpr("vid", f"{VERTEX_PROPERTIES} AS vertex"), "vid", "left")
             .selectExpr("block_month", rows_of(checks))
         )
 

@@ -14,7 +14,7 @@ from ledgerloom.functions.amounts import array_total, total
 from ledgerloom.functions.expressions import first_label, named, quoted, record
 from ledgerloom.operators.frames import union_all
 from ledgerloom.operators.versions import current_rows
-from ledgerloom.sources.replies import usable_blocks
+from ledgerloom.sources.replies import parse_replies, usable_blocks
 
 # The fields that must be equal in the document and the store.
 HEADER_FIELDS = (
@@ -35,6 +35,7 @@ TX_FIELDS = ("hash", "version", "size", "vsize", "weight", "locktime")
 DIFFICULTY_TOLERANCE = 1e-12
 
 _HEADER = f"struct({', '.join([*HEADER_FIELDS, 'difficulty', *HEADER_LINKS.values()])})"
+_NOT_COMPARED = ("hex", "asm", "descriptor", "scriptsig", "txinwitness", "coinbase")
 _ON_BOTH_SIDES = "node IS NOT NULL AND stored IS NOT NULL"
 _ONE_HEADER = "header_rows = 1"
 _SAME_TX_COUNT = "node_txs = stored_txs"
@@ -94,7 +95,7 @@ STAGES = {
 }
 
 
-def node_blocks(parsed_replies: DataFrame) -> DataFrame:
+def node_blocks(replies: DataFrame) -> DataFrame:
     """The last usable document of each height, cut down before the shuffle to what is compared."""
     output = record(n="o.n", value="o.value", type="o.scriptpubkey.type", address="o.scriptpubkey.address")
     transaction = record(
@@ -103,7 +104,7 @@ def node_blocks(parsed_replies: DataFrame) -> DataFrame:
         prevouts=array_total("t.vin.prevout.value"),
         outputs=f"transform(t.vout, o -> {output})",
     )
-    blocks = usable_blocks(parsed_replies).selectExpr(
+    blocks = usable_blocks(parse_replies(replies, omit=_NOT_COMPARED)).selectExpr(
         "height", f"{_HEADER} AS node", f"transform(tx, t -> {transaction}) AS tx", "revision", "ingest_seq"
     )
     return current_rows(blocks, ["height"])

@@ -14,7 +14,6 @@ from ledgerloom.functions.ranges import ALL_HEIGHTS, HeightRange, between
 from ledgerloom.ledger.sampling import DEFAULT_SEED, sample_heights
 from ledgerloom.operators.frames import scalar, union_all
 from ledgerloom.sources.folders import Location, publishing
-from ledgerloom.sources.replies import parse_replies
 from ledgerloom.sources.reports import write_rows
 from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.tables import HEADERS, INPUTS, NODE_REPLIES, OUTPUTS, TRANSACTIONS, Table
@@ -44,7 +43,7 @@ class NodeAudit:
     def __init__(self, store: Warehouse, replies: DataFrame | None = None) -> None:
         self.store = store
         replies = store.read(NODE_REPLIES) if replies is None else replies
-        self.blocks = materialize(node.node_blocks(parse_replies(replies)))
+        self.blocks = materialize(node.node_blocks(replies))
         self._bounds = _height_bounds(self.blocks)
 
     def run(self, comparison: Comparison, grading: Grading = Grading()) -> DataFrame:

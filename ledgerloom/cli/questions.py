@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.catalog import QUERIES
 from ledgerloom.cli.framework import MONTHS, Invocation, command, flag, month, option, positive, report_options
-from ledgerloom.graph import neighbors, paths, summaries, traversal
+from ledgerloom.graph import distances, neighbors, paths, summaries, traversal
 from ledgerloom.ledger import activity, balances, coins, listings, lookups
 from ledgerloom.operators.frames import union_all
 from ledgerloom.sources.tables import (
@@ -101,7 +101,7 @@ def neighborhood(run: Invocation) -> None:
 def distance(run: Invocation) -> None:
     """Tell how many hops lead from one address to another."""
     request = _one_request(run, ADDRESS_REQUESTS)
-    found = traversal.hop_distances(*map(run.store.read, EDGE_TABLES), request, run.args.hops)
+    found = distances.hop_distances(*map(run.store.read, EDGE_TABLES), request, run.args.hops)
     run.report("distance", found.drop("request_id"))
 
 
@@ -119,7 +119,7 @@ def find_paths(run: Invocation) -> None:
     request = _one_request(run, ADDRESS_REQUESTS)
     found = paths.find_paths(*map(store.read, EDGE_TABLES), request, 2 * args.hops, shortest_only=not args.all)
     if args.amounts:
-        listed = paths.itemize_paths(found, store.read(TX_VERTICES), store.read(LEDGER))
+        listed = paths.itemize_paths(found, store.read(TX_VERTICES), store.current(LEDGER))
     else:
         listed = paths.describe_paths(found)
     run.report("paths", listed.drop("request_id"))

@@ -28,18 +28,7 @@ def transaction_clusters(inputs: DataFrame, outputs: DataFrame) -> DataFrame:
     """Every address with its cluster, when sharing a transaction on either side connects two addresses."""
     memberships = _spenders(inputs).union(outputs.selectExpr("dst AS member", "src AS group_id"))
     labels = materialize(connected_components(memberships))
-    # Each transaction is counted once, at one of its addresses.
-    counted_at = (
-        memberships.groupBy("group_id")
-        .agg(*named(member="min(member)"))
-        .groupBy("member")
-        .agg(*named(transactions="count(*)"))
-    )
-    clusters = (
-        labels.join(counted_at, "member", "left")
-        .groupBy("component")
-        .agg(*named(**_NAME_AND_SIZE, cluster_txs="sum(transactions)"))
-    )
+    clusters = labels.groupBy("component").agg(*named(**_NAME_AND_SIZE, cluster_txs="sum(groups)"))
     return _list_members(labels, clusters)
 
 

@@ -16,9 +16,7 @@ from ledgerloom.graph.traversal import request_ends, two_way_hop
 from ledgerloom.operators.frames import union_all
 from ledgerloom.operators.joins import prefilter, skew_join, spread_evenly
 from ledgerloom.operators.reach import follow
-from ledgerloom.operators.versions import current_rows
 from ledgerloom.sources.scratch import materialize
-from ledgerloom.sources.tables import LEDGER
 
 MAX_STEPS = 6
 PATH_TEXT = "array_join(vids, '>') AS path"
@@ -61,7 +59,7 @@ def _trails(origins: DataFrame, hop: list[DataFrame], steps: int) -> DataFrame:
     frontier = origins.selectExpr("*", "origin AS vertex")
     layers = []
     for step in range(1, steps + 1):
-        taken = follow(frontier.distinct(), hop[(step - 1) % 2])
+        taken = follow(frontier.distinct(), hop[(step - 1) % 2]).where("vertex <> origin")
         layers.append(taken.selectExpr("*", f"{step} AS step"))
         frontier = taken.drop("parent")
     return materialize(union_all(*layers).distinct())
@@ -100,10 +98,10 @@ def describe_paths(paths: DataFrame) -> DataFrame:
     return paths.selectExpr("request_id", PATH_TEXT, "size(vids) - 1 AS step_count")
 
 
-def itemize_paths(paths: DataFrame, vertices: DataFrame, stored_ledger: DataFrame) -> DataFrame:
+def itemize_paths(paths: DataFrame, vertices: DataFrame, ledger: DataFrame) -> DataFrame:
     """One row per transaction on each path, with its time and the exact amounts that went in and came out.
 
-    ``stored_ledger`` holds all versions; only the rows of transactions on a path are shuffled.
+    Of the current ledger, only the rows of transactions on a path are shuffled.
     """
     legs = materialize(
         paths.selectExpr("*", "explode(sequence(1, CAST(size(vids) DIV 2 AS INT))) AS hop").selectExpr(
@@ -117,7 +115,7 @@ def itemize_paths(paths: DataFrame, vertices: DataFrame, stored_ledger: DataFram
     )
     times = prefilter(vertices.selectExpr("vid AS tx_vid", "block_height", "block_time"), "tx_vid", legs)
     amounts = (
-        current_rows(prefilter(stored_ledger, tx_vid("txid"), legs, "tx_vid"), LEDGER.key)
+        prefilter(ledger, tx_vid("txid"), legs, "tx_vid")
         .groupBy(*named(tx_vid=tx_vid("txid"), vid=address_vid("address")))
         .agg(*named(spent=SPENT, received=RECEIVED))
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.functions.ranges import FIRST_MONTH, MonthRange
-from ledgerloom.graph import clusters, neighbors, paths, projection, summaries, traversal
+from ledgerloom.graph import clusters, distances, neighbors, paths, projection, summaries, traversal
 from ledgerloom.graph.model import Graph
 from ledgerloom.sources.tables import (
     ADDRESS_REQUESTS,
@@ -97,7 +97,7 @@ def expand_high_value_outputs(spark: SparkSession, root: str) -> DataFrame:
 def hop_distances(spark: SparkSession, root: str) -> DataFrame:
     """How many hops, up to six, lead from each requested address to its far end."""
     store = Warehouse(spark, root)
-    return traversal.hop_distances(*_edges(store), store.read(ADDRESS_REQUESTS))
+    return distances.hop_distances(*_edges(store), store.read(ADDRESS_REQUESTS))
 
 
 def approx_neighborhood_sizes(spark: SparkSession, root: str) -> DataFrame:
@@ -128,7 +128,7 @@ def trace_fund_paths(spark: SparkSession, root: str) -> DataFrame:
     """Each transaction on each request's shortest paths, with its time and exact amounts."""
     store = Warehouse(spark, root)
     found = paths.find_paths(*_edges(store), store.read(ADDRESS_REQUESTS), shortest_only=True)
-    return paths.itemize_paths(found, store.read(TX_VERTICES), store.read(LEDGER))
+    return paths.itemize_paths(found, store.read(TX_VERTICES), store.current(LEDGER))
 
 
 def transaction_clusters(spark: SparkSession, root: str) -> DataFrame:

@@ -13,7 +13,7 @@ from ledgerloom.functions.expressions import named, non_empty, record, rows_of
 from ledgerloom.functions.ids import address_vid
 from ledgerloom.ledger.balances import received_totals
 from ledgerloom.operators.frames import union_all
-from ledgerloom.operators.joins import skew_join
+from ledgerloom.operators.joins import prefilter, skew_join
 from ledgerloom.operators.ranking import number_rows, top_rows
 from ledgerloom.operators.reach import reach
 from ledgerloom.sources.scratch import materialize
@@ -55,25 +55,11 @@ def neighborhoods(inputs: DataFrame, outputs: DataFrame, starts: DataFrame, max_
     return reached.join(origins.distinct(), "origin").selectExpr(*starts.columns, "vertex AS neighbor_vid", "hops")
 
 
-def hop_distances(inputs: DataFrame, outputs: DataFrame, requests: DataFrame, max_hops: int = 6) -> DataFrame:
-    """The fewest hops from each request's ``address`` to its ``to_address``, null beyond the limit.
-
-    The search runs half the way from either end, and the distance is found where the two meet.
-    """
-    ends = request_ends(requests)
-    reached = reach(ends.select("forward", "origin"), two_way_hop(inputs, outputs), (max_hops + 1) // 2)
-    return (
-        reached.join(ends, ["forward", "origin"])
-        .groupBy("request_id", "vertex")
-        .agg(*named(via="min(IF(forward, hops, NULL)) + min(IF(forward, NULL, hops))"))
-        .groupBy("request_id")
-        .agg(*named(hops=f"min(IF(via <= {max_hops:d}, via, NULL))"))
-    )
-
-
 def rank_by_received(neighbors: DataFrame, ledger: DataFrame) -> DataFrame:
     """Rank each address's neighbours by all that they ever received according to the current ledger."""
-    received = received_totals(ledger).selectExpr(f"{address_vid('address')} AS neighbor_vid", "total_received")
+    neighbors, vid = materialize(neighbors), address_vid("address")
+    their_rows = prefilter(ledger, vid, neighbors, "neighbor_vid")
+    received = received_totals(their_rows).selectExpr(f"{vid} AS neighbor_vid", "total_received")
     valued = neighbors.join(received, "neighbor_vid", "left").selectExpr(
         *neighbors.columns, f"{or_zero('total_received')} AS total_received"
     )
@@ -143,7 +129,7 @@ def estimate_neighborhood_sizes(inputs: DataFrame, outputs: DataFrame, max_hops:
     for hops in range(1, max_hops + 1):
         onward = skew_join(spends, from_transaction, ["tx_vid"])
         from_address = materialize(merge_by("address_vid", themselves, onward))
-        estimates.append(from_address.selectExpr("address_vid", f"{hops} AS hops", "hll_sketch_estimate(sketch) AS size"))
+        estimates.append(from_address.select("address_vid", *named(hops=f"{hops}", size="hll_sketch_estimate(sketch)")))
         from_transaction = merge_by("tx_vid", paid_directly, payments.join(from_address, "address_vid"))
 
     never_falling = "max(size) OVER (PARTITION BY address_vid ORDER BY hops)"

@@ -13,7 +13,9 @@ from ledgerloom.functions.expressions import non_empty
 from ledgerloom.functions.ranges import FIRST_MONTH
 from ledgerloom.ledger.blocks import standing_headers
 from ledgerloom.ledger.coins import spend_chains, traceable_debits
+from ledgerloom.operators.joins import prefilter
 from ledgerloom.operators.ranking import top_rows_per_group
+from ledgerloom.sources.scratch import materialize
 
 DEFAULT_SEED = "audit"
 CHAIN_CANDIDATES = 5000
@@ -56,6 +58,8 @@ def sample_chains(
     between ``first_month`` and the month in which it was spent.
     """
     debits = _with_draw(traceable_debits(ledger), ["txid", "address", "utxo_txid"], seed)
-    drawn = top_rows_per_group(debits, ["address_month"], _DEBIT_ORDER, candidates).drop("place")
-    chains = spend_chains(drawn, ledger).where(f"output_month BETWEEN {first_month:d} AND address_month")
+    debits = debits.selectExpr(*_DEBIT_ORDER, "address_month", "utxo_txid", "utxo_vout", "value")
+    drawn = materialize(top_rows_per_group(debits, ["address_month"], _DEBIT_ORDER, candidates).drop("place"))
+    makers = prefilter(ledger, "txid", drawn, "utxo_txid")
+    chains = spend_chains(drawn, makers).where(f"output_month BETWEEN {first_month:d} AND address_month")
     return top_rows_per_group(chains, ["address_month"], [*_DEBIT_ORDER, "output_index"], size).drop("draw")

@@ -1,9 +1,8 @@
 """Connected components by randomised contraction.
 
-The method is that of Bögeholz, Brand and Todor, "In-database connected component analysis" (2020),
-applied to groups instead of edges, so that a group of n members costs n rows and never n squared.
-Every pass merges a constant share of the members whatever the graph's shape, so long chains need no
-more passes than the logarithm of their length.
+The method is that of Bögeholz, Brand and Todor, "In-database connected component analysis" (2020). In every
+pass each vertex joins its neighbour of lowest random draw, which merges a constant share of the vertices
+whatever the graph's shape. So a long chain needs no more passes than the logarithm of its length.
 """
 
 from __future__ import annotations
@@ -16,66 +15,77 @@ from ledgerloom.functions.expressions import named
 from ledgerloom.operators.joins import skew_join
 from ledgerloom.sources.scratch import materialize
 
-# Once contraction has left no more memberships than this, one task finishes them.
-REMAINDER_ROWS = 500_000
+# Once contraction has left no more links than this, 16 MB of numbers, one task finishes them.
+REMAINDER_LINKS = 1_000_000
 
 
-def connected_components(memberships: DataFrame, remainder_rows: int = REMAINDER_ROWS) -> DataFrame:
-    """Label each ``member`` with a ``component`` that it shares with all members linked to it by groups.
+def connected_components(memberships: DataFrame, remainder_links: int = REMAINDER_LINKS) -> DataFrame:
+    """Give each ``member`` the number of its ``component``: all members linked to it through groups.
 
-    ``memberships`` has the text columns ``member`` and ``group_id``. A label is one of the component's
-    members, but no particular one.
+    ``memberships`` has the columns ``member`` and ``group_id``. The result also has ``groups``, which counts
+    every group at exactly one of its members.
     """
+    # Members are numbered once and the numbers written, so that the passes move numbers instead of long ids.
+    members = memberships.select("member").distinct()
+    members = materialize(members.selectExpr("member", "monotonically_increasing_id() AS vertex"))
+    numbered = skew_join(memberships, members, ["member"]).select("vertex", "group_id")
+
+    # A group becomes a star around its lowest member, so n members cost n links and not n squared.
+    anchors = numbered.groupBy("group_id").agg(*named(anchor="min(vertex)"))
+    stars = materialize(
+        skew_join(numbered, anchors, ["group_id"])
+        .groupBy("anchor", "vertex")
+        .agg(*named(groups="count(DISTINCT IF(vertex = anchor, group_id, NULL))"))
+    )
+    links = stars.where("anchor < vertex").selectExpr("anchor AS low", "vertex AS high")
+    return (
+        members.join(_label(links, remainder_links), "vertex", "left")
+        .join(stars.where("anchor = vertex"), "vertex", "left")
+        .selectExpr("member", "coalesce(component, vertex) AS component", "coalesce(groups, 0) AS groups")
+    )
+
+
+def _label(links: DataFrame, remainder_links: int) -> DataFrame:
+    """The ``component`` of every ``vertex`` of the links, named after one of its vertices."""
     merges: list[DataFrame] = []
-    shared = _shared_groups(memberships.select("member", "group_id"), seed=0)
-    while True:
-        seed = len(merges)
-        merge = shared.groupBy("member").agg(*named(merged=_lowest_draw("leader", seed)))
-        merges.append(merge)
-        contracted = skew_join(shared, merge, ["member"]).selectExpr("merged AS member", "group_id")
-        shared = _shared_groups(contracted, seed + 1)
-        if shared.count() <= remainder_rows:
-            break
-
-    labels = _label_remainder(shared)
-    everyone = memberships.select("member").distinct().selectExpr("member", "member AS merged")
-    for merge in [*reversed(merges), everyone]:
-        labelled = skew_join(merge, labels.withColumnRenamed("member", "merged"), ["merged"], "left")
-        labels = labelled.selectExpr("member", "coalesce(component, merged) AS component")
+    while not merges or links.count() > remainder_links:
+        merges.append(_merge_neighbors(links, seed=len(merges)))
+        links = _contract(links, merges[-1])
+
+    labels = _label_remainder(links)
+    for merge in reversed(merges):
+        labelled = skew_join(merge, labels.withColumnRenamed("vertex", "merged"), ["merged"], "left")
+        labels = labelled.selectExpr("vertex", "coalesce(component, merged) AS component")
     return labels
 
 
-def _lowest_draw(member: str, seed: int) -> str:
-    """The aggregate that picks a member at random, and the same one again when a task is retried."""
-    return f"min(struct(xxhash64({seed}, {member}), {member})).{member}"
+def _merge_neighbors(links: DataFrame, seed: int) -> DataFrame:
+    """For each vertex, itself or its neighbour of lowest draw. A draw is a hash, so a retry repeats it."""
+    lower_end = f"IF(xxhash64({seed}, low) < xxhash64({seed}, high), low, high)"
+    ends = links.selectExpr("explode(array(low, high)) AS vertex", f"{lower_end} AS candidate")
+    return ends.groupBy("vertex").agg(*named(merged=f"min_by(candidate, xxhash64({seed}, candidate))"))
 
 
-def _shared_groups(memberships: DataFrame, seed: int) -> DataFrame:
-    """The distinct memberships of groups with several members, each with its group's drawn ``leader``."""
-    distinct = memberships.distinct()
-    leaders = (
-        distinct.groupBy("group_id")
-        .agg(*named(leader=_lowest_draw("member", seed), members="count(*)"))
-        .where("members > 1")
-    )
-    return materialize(skew_join(distinct, leaders.drop("members"), ["group_id"]))
+def _contract(links: DataFrame, merge: DataFrame) -> DataFrame:
+    """The distinct links that remain between merged vertices."""
+    for end in ("low", "high"):
+        links = skew_join(links, merge.selectExpr(f"vertex AS {end}", f"merged AS new_{end}"), [end])
+    ordered = links.selectExpr("least(new_low, new_high) AS low", "greatest(new_low, new_high) AS high")
+    return materialize(ordered.where("low < high").distinct())
 
 
-def _label_remainder(memberships: DataFrame) -> DataFrame:
+def _label_remainder(links: DataFrame) -> DataFrame:
     """Finish a remainder of checked size by hooking and pointer jumping."""
 
+    # Being nested, this is sent to the executor whole, which therefore does not need this package.
     def label(rows: pa.Table) -> pa.Table:
-        members = rows["member"].combine_chunks().dictionary_encode()
-        groups = rows["group_id"].combine_chunks().dictionary_encode()
-        member_count = len(members.dictionary)
-        left, right = members.indices.to_numpy(), groups.indices.to_numpy() + member_count
-        root = np.arange(member_count + len(groups.dictionary))
-        while (root[left] != root[right]).any():
-            np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
+        vertices, ends = np.unique(np.concatenate([rows["low"], rows["high"]]), return_inverse=True)
+        low, high = np.split(ends, 2)
+        root = np.arange(len(vertices))
+        while (root[low] != root[high]).any():
+            np.minimum.at(root, np.maximum(root[low], root[high]), np.minimum(root[low], root[high]))
             while (root[root] != root).any():
                 root = root[root]
-        names = members.dictionary
-        return pa.table({"member": names, "component": names.take(root[:member_count])})
+        return pa.table({"vertex": vertices, "component": vertices[root]})
 
-    remainder = memberships.select("member", "group_id")
-    return remainder.groupBy().applyInArrow(label, "member string, component string")
+    return links.groupBy().applyInArrow(label, "vertex long, component long")

@@ -23,6 +23,17 @@ def union_all(*frames: DataFrame) -> DataFrame:
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's estimate of a frame's size, which for a plain scan is the size of its files."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def use_all_cores(rows: DataFrame, unique_column: str) -> DataFrame:
+    """Ahead of costly work per row, spread a scan that has far fewer partitions than there are cores."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, unique_column) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+
+
 def scalar(rows: DataFrame, aggregate: str) -> Any:
     """Compute one aggregate now, so that later scans can be filtered by it as a constant."""
     return rows.selectExpr(aggregate).first()[0]

@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.expressions import named
-from ledgerloom.operators.frames import union_all
+from ledgerloom.operators.frames import estimated_bytes, union_all
 
+# Below this size, shuffling a table costs less than the two stages that build a filter for it.
+MIN_BYTES_TO_FILTER = 16 << 20
 FILTER_WORDS = 1 << 21
+
 ROWS_PER_TILE_SIDE = 500
 MAX_TILES_PER_SIDE = 4096
 MAX_TILED_KEYS = 100_000
@@ -22,7 +25,10 @@ def prefilter(rows: DataFrame, key: str, wanted: DataFrame, wanted_key: str | No
     The wanted keys are folded into a blocked Bloom filter. However many they are, it has at most
     ``FILTER_WORDS`` rows of two numbers, so it is safe to broadcast; too many keys only let more rows
     pass. All rows of a wanted key pass, and the caller's own join or condition removes the rest.
+    On current rows, a filter by part of the table's key moves below their shuffle.
     """
+    if estimated_bytes(rows) < MIN_BYTES_TO_FILTER:
+        return rows
 
     def word(expression: str) -> str:
         return f"pmod(shiftright(xxhash64({expression}), 12), {FILTER_WORDS})"
@@ -37,15 +43,15 @@ def prefilter(rows: DataFrame, key: str, wanted: DataFrame, wanted_key: str | No
     return rows.join(F.broadcast(words), passes, "left_semi")
 
 
-def skew_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows in which a key may be hot to a lookup that has one row per key.
+def skew_join(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """An equi-join in which a key may be hot.
 
     Adaptive execution splits a hot partition only if both sides come straight from a shuffle, which is
-    not so when the lookup was just aggregated by the key. Joining on the key's hash as well gives each
+    not so when one side was just aggregated by the key. Joining on the key's hash as well gives each
     side its own shuffle, and sorts by a number instead of by ids that all begin alike.
     """
     key_hash = f"xxhash64({', '.join(key)}) AS _key_hash"
-    joined = rows.selectExpr("*", key_hash).join(lookup.selectExpr("*", key_hash), ["_key_hash", *key], how)
+    joined = left.selectExpr("*", key_hash).join(right.selectExpr("*", key_hash), ["_key_hash", *key], how)
     return joined.drop("_key_hash")
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from ledgerloom.functions.expressions import named
 from ledgerloom.operators.frames import union_all
+from ledgerloom.operators.joins import skew_join
 from ledgerloom.sources.scratch import materialize
 
 # The hops of one Spark job share one shuffle of the edges; between jobs, visited vertices are dropped.
@@ -17,16 +18,13 @@ HOPS_PER_JOB = 3
 def follow(frontier: DataFrame, edges: DataFrame) -> DataFrame:
     """Take one step: the frontier's ``vertex`` becomes ``parent`` and each edge's ``dst`` the new ``vertex``.
 
-    Any edge columns beyond ``src`` and ``dst`` must equal the frontier's columns of the same name. A step
-    back to the frontier row's ``origin`` is left out. A hub is expanded in full: either the frontier is
-    small enough to broadcast, or both sides are shuffled and adaptive execution splits the hub's edges.
+    Any edge columns beyond ``src`` and ``dst`` must equal the frontier's columns of the same name. A hub is
+    expanded in full: either the frontier is small enough to broadcast, or both sides are shuffled and
+    adaptive execution splits the hub's edges.
     """
     shared = [name for name in edges.columns if name not in ("src", "dst")]
-    return (
-        frontier.withColumnRenamed("vertex", "parent")
-        .join(edges.selectExpr("src AS parent", "dst AS vertex", *shared), ["parent", *shared])
-        .where("vertex <> origin")
-    )
+    steps = edges.selectExpr("src AS parent", "dst AS vertex", *shared)
+    return skew_join(frontier.withColumnRenamed("vertex", "parent"), steps, ["parent", *shared])
 
 
 def reach(origins: DataFrame, hop: Sequence[DataFrame], max_hops: int) -> DataFrame:
@@ -48,7 +46,7 @@ def reach(origins: DataFrame, hop: Sequence[DataFrame], max_hops: int) -> DataFr
         layers = [reached]
         for hops in range(done + 1, min(done + HOPS_PER_JOB, max_hops) + 1):
             for edges in hop:
-                frontier = follow(frontier.distinct(), edges).selectExpr(*state)
+                frontier = follow(frontier.distinct(), edges).where("vertex <> origin").selectExpr(*state)
             layers.append(frontier.distinct().selectExpr("*", f"{hops} AS hops"))
         reached = union_all(*layers).groupBy(*state).agg(*named(hops="min(hops)"))
     return reached

@@ -6,12 +6,15 @@ and all run inside the JVM on one parse of each document.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DecimalType, StructType, VariantType
 
 from ledgerloom.functions.amounts import to_amount
 from ledgerloom.functions.expressions import first_label, named, record
+from ledgerloom.operators.frames import use_all_cores
 from ledgerloom.operators.versions import first_per_key
 from ledgerloom.sources.tables import BLOCK, COINS, FLAG, TEXT, struct
 
@@ -50,11 +53,12 @@ _STRICT_JSON = {
 }
 
 
-def parse_replies(replies: DataFrame) -> DataFrame:
+def parse_replies(replies: DataFrame, omit: Collection[str] = ()) -> DataFrame:
     """One row per reply: ``fetch_seq``, ``height`` and either a ``block`` or a ``reason`` and the ``doc``.
 
     A usable reply is one JSON object whose required members are all there and whose known members all
-    have their type. Unknown members are ignored and a null counts as absent.
+    have their type. Unknown members are ignored and a null counts as absent. Members named in ``omit``
+    are validated but left out of the block.
     """
     raw = "get(parsed.blocks, 0)"
     reason = first_label(
@@ -64,14 +68,15 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     )
     # Each generator keeps the optimizer from copying the costly expression into later filters.
     return (
-        replies.select("fetch_seq", "height", "doc", F.explode(F.array(_parse("doc"))).alias("parsed"))
+        use_all_cores(replies, "fetch_seq")
+        .select("fetch_seq", "height", "doc", F.explode(F.array(_parse(F.col("doc")))).alias("parsed"))
         .selectExpr("*", f"explode(array({reason})) AS reason")
         .select(
             "fetch_seq",
             "height",
             "reason",
             *named(
-                block=f"IF(reason IS NULL, {_normalised(raw, BLOCK, 'block')}, NULL)",
+                block=f"IF(reason IS NULL, {_normalised(raw, BLOCK, 'block', omit)}, NULL)",
                 doc="IF(reason IS NULL, NULL, doc)",
             ),
         )
@@ -99,14 +104,16 @@ def usable_blocks(parsed: DataFrame, ingest_offset: int = 0) -> DataFrame:
     )
 
 
-def _parse(doc: str) -> Column:
+def _parse(doc: Column) -> Column:
     """Parse a document, closing the two gaps that Spark's JSON reader leaves.
 
     The reader stops after the first value, so the document is wrapped and must be followed by the
     wrapper's last member. It also takes a quoted number for a decimal, so such text is spoilt first.
     """
-    no_quoted_amounts = F.regexp_replace(doc, r'"(?:value|fee)"\s*:\s*"', "$0?")
-    wrapped = F.concat(F.lit('{"blocks":['), no_quoted_amounts, F.lit('],"closed":true}'))
+    quoted_value, quoted_fee = (rf'"{amount}"\s*:\s*"' for amount in ("value", "fee"))
+    spoilt = F.regexp_replace(doc, f"{quoted_value}|{quoted_fee}", "$0?")
+    checked = F.when(doc.rlike(quoted_value) | doc.rlike(quoted_fee), spoilt).otherwise(doc)
+    wrapped = F.concat(F.lit('{"blocks":['), checked, F.lit('],"closed":true}'))
     schema = struct(blocks=ArrayType(_raw_type(BLOCK)), closed=FLAG, corrupt=TEXT)
     return F.from_json(wrapped, schema, _STRICT_JSON)
 
@@ -152,16 +159,15 @@ def _is_valid(raw: str, declared: DataType, path: str, required: bool) -> str:
     return f"({raw} IS NOT NULL AND {content})" if required else f"({raw} IS NULL OR {content})"
 
 
-def _normalised(raw: str, declared: DataType, path: str) -> str:
+def _normalised(raw: str, declared: DataType, path: str, omit: Collection[str]) -> str:
     """A valid member in its declared type, with defaults filled in."""
     if isinstance(declared, StructType):
         members = {}
-        for field in declared:
-            value = _normalised(f"{raw}.`{_spelled(field.name)}`", field.dataType, f"{path}.{field.name}")
-            default = DEFAULTS.get(field.name)
-            members[field.name] = f"coalesce({value}, {default})" if default else value
+        for name in (name for name in declared.names if name not in omit):
+            value = _normalised(f"{raw}.`{_spelled(name)}`", declared[name].dataType, f"{path}.{name}", omit)
+            members[name] = f"coalesce({value}, {DEFAULTS[name]})" if name in DEFAULTS else value
         return record(**members)
     if isinstance(declared, ArrayType):
         item = _item_name(path)
-        return f"transform({raw}, {item} -> {_normalised(item, declared.elementType, path)})"
+        return f"transform({raw}, {item} -> {_normalised(item, declared.elementType, path, omit)})"
     return {TEXT: f"CAST({raw} AS STRING)", COINS: to_amount(raw)}.get(declared, raw)

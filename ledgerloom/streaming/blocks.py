@@ -28,11 +28,11 @@ def follow_node(replies: DataFrame, follower: Follower) -> None:
     """Unfold every usable reply into the five tables, and set the others aside with their reason."""
 
     def load(batch: DataFrame, _batch_id: int) -> None:
-        with materialized(batch) as parsed:
+        with materialized(parse_replies(batch)) as parsed:
             append_blocks(usable_blocks(parsed), follower.target)
             follower.target.upsert(REJECTED_REPLIES, rejected_replies(parsed))
 
-    follower.start("node", parse_replies(replies), load)
+    follower.start("node", replies, load)
 
 
 def follow_blocks(blocks: DataFrame, follower: Follower) -> None:

@@ -4,21 +4,40 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from ledgerloom.functions.expressions import named
+from ledgerloom.functions.expressions import named, record
 from ledgerloom.functions.ids import address_vid, tx_vid
-from ledgerloom.graph.projection import loadable_rows, skipped_rows, wide_edges
-from ledgerloom.operators.frames import union_all
+from ledgerloom.graph.projection import SKIP_REASON, skipped_rows, wide_edges
 from ledgerloom.sources.scratch import materialized
-from ledgerloom.sources.tables import (
-    ADDRESS_VERTICES,
-    SKIPPED_LEDGER_ROWS,
-    TX_VERTICES,
-    WIDE_EDGE_TABLES,
-    Table,
-)
+from ledgerloom.sources.tables import ADDRESS_VERTICES, SKIPPED_LEDGER_ROWS, TX_VERTICES, WIDE_EDGE_TABLES
 from ledgerloom.streaming.runner import Follower
 
-_TABLES = (ADDRESS_VERTICES, TX_VERTICES, *WIDE_EDGE_TABLES, SKIPPED_LEDGER_ROWS)
+# The greatest row in this order wins, among the columns that its kind of element keeps.
+_CONTENT = (
+    *("revision", "ingest_seq", "value", "block_height", "block_time", "block_hash", "hash"),
+    *("source_index", "direction", "utxo_txid", "utxo_vout", "value_delta"),
+)
+
+
+def _claim(kind: str, keeps: tuple[str, ...], **identity: str) -> str:
+    """A ledger row's bid for one element of the graph: which it is, and what it would hold."""
+    element = {name: identity.get(name, "NULL") for name in ("txid", "address", "side", "place", "arrival")}
+    content = record(**{name: name if name in keeps else "NULL" for name in _CONTENT}) if keeps else "NULL"
+    return record(**element, kind=f"'{kind}'", content=content)
+
+
+_ADDRESS = _claim("address", (), address="address")
+_TRANSACTION = _claim("tx", ("revision", "ingest_seq", *TX_VERTICES.properties), txid="txid")
+_EDGE = _claim(
+    "edge",
+    _CONTENT,
+    txid="txid",
+    address="address",
+    side="lower(direction)",
+    place="IF(lower(direction) = 'input', source_index, utxo_vout)",
+)
+_SKIPPED = _claim(
+    "skipped", _CONTENT, txid="txid", address="address", side="direction", place="source_index", arrival="ingest_seq"
+)
 
 
 def follow_ledger_into_graph(ledger: DataFrame, follower: Follower) -> None:
@@ -27,28 +46,20 @@ def follow_ledger_into_graph(ledger: DataFrame, follower: Follower) -> None:
     State keeps the winning version of each vertex and edge, so a stale row that comes late cannot
     overwrite a newer one, and a batch writes only the elements that it touches.
     """
-    rows, edges = loadable_rows(ledger), wide_edges(ledger)
-    offers = union_all(
-        *(_offer(table, edges.where(f"edge_type = '{table.name}'"), "value") for table in WIDE_EDGE_TABLES),
-        _offer(TX_VERTICES, rows.selectExpr("*", f"{tx_vid('txid')} AS vid"), "block_height"),
-        _offer(ADDRESS_VERTICES, rows.selectExpr("*", f"{address_vid('address')} AS vid")),
-        _offer(SKIPPED_LEDGER_ROWS, skipped_rows(ledger)),
+    claims = ledger.selectExpr(
+        f"inline(IF({SKIP_REASON} IS NULL, array({_EDGE}, {_TRANSACTION}, {_ADDRESS}), array({_SKIPPED})))"
     )
-    winner = "max(struct(* EXCEPT (identity, table_name)))"
-    winners = offers.groupBy("identity", "table_name").agg(*named(winner=winner))
+    winners = claims.groupBy(*claims.drop("content").columns).agg(*named(content="max(content)"))
 
     def load(batch: DataFrame, _batch_id: int) -> None:
-        with materialized(batch.selectExpr("table_name", "winner.*")) as touched:
-            updates = {table: touched.where(f"table_name = '{table.name}'") for table in _TABLES}
+        with materialized(batch) as touched:
+            addresses, transactions, edges, skipped = (
+                touched.where(f"kind = '{kind}'") for kind in ("address", "tx", "edge", "skipped")
+            )
+            updates = {table: wide_edges(edges).where(f"edge_type = '{table.name}'") for table in WIDE_EDGE_TABLES}
+            updates[ADDRESS_VERTICES] = addresses.selectExpr("*", f"{address_vid('address')} AS vid")
+            updates[TX_VERTICES] = transactions.selectExpr("*", f"{tx_vid('txid')} AS vid")
+            updates[SKIPPED_LEDGER_ROWS] = skipped_rows(skipped)
             follower.target.upsert_all(updates)
 
-    follower.start("graph", winners, load)
-
-
-def _offer(table: Table, rows: DataFrame, tie_break: str | None = None) -> DataFrame:
-    """Rows for a table, led by the ``precedence`` with which they claim the key in ``identity``."""
-    key = ", ".join(f"CAST({column} AS STRING)" for column in table.key)
-    precedence = f"struct(revision, ingest_seq, double({tie_break}) AS tie_break)" if tie_break else "NULL"
-    return rows.selectExpr(
-        f"array({key}) AS identity", f"'{table.name}' AS table_name", f"{precedence} AS precedence", *table.columns
-    )
+    follower.start("graph", winners.selectExpr("kind", "txid", "address", "content.*"), load)

@@ -7,6 +7,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from ledgerloom.graph import distances
+from ledgerloom.operators import joins
 from ledgerloom.session import build_session
 from ledgerloom.sources.warehouse import Warehouse
 from tests.chain import write_tables
@@ -48,6 +50,13 @@ def rough_root(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("rough"), **rough_tables(seed=1))
 
 
+@pytest.fixture
+def without_shortcuts(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Have small tables take the ways that large ones do."""
+    monkeypatch.setattr(joins, "MIN_BYTES_TO_FILTER", 0)
+    monkeypatch.setattr(distances, "SMALL_FRONTIER", 0)
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Callable[..., Warehouse]:
     """Make a warehouse from lists of rows by table name; the other tables are empty."""

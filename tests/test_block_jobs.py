@@ -49,7 +49,9 @@ def test_a_first_sync_fills_five_monthly_tables_and_a_second_adds_nothing(wareho
 
 def test_a_sync_in_place_stops_below_an_unreadable_height_and_goes_on_once_it_can_be_read(target):
     root = Path(target.root.path)
-    add_file(root, NODE_REPLIES, [answer | {"doc": ""} if answer["height"] == 2 else answer for answer in replies(CHAIN)])
+    answers = replies(CHAIN)
+    answers[2]["doc"] = ""
+    add_file(root, NODE_REPLIES, answers)
     first = sync_blocks(target, target)
     assert (first.failed_height, first.failure) == (2, "no_document")
     assert column(target.read(HEADERS), "height") == [0, 1]
@@ -90,7 +92,8 @@ def test_a_sync_that_was_stopped_leaves_the_same_current_rows(spark, warehouse,
 
 def test_a_dry_run_over_a_range_writes_nothing(warehouse, target):
     sync = sync_blocks(warehouse(node_replies=replies(CHAIN)), target, HeightRange(1, 2), dry_run=True)
-    assert rows(sync.synced, "height", "block_month", "tx_rows", "ledger_rows") == [(1, 202301, 2, 5), (2, 202302, 1, 2)]
+    described = rows(sync.synced, "height", "block_month", "tx_rows", "ledger_rows")
+    assert described == [(1, 202301, 2, 5), (2, 202302, 1, 2)]
     assert not target.root.exists()
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import Counter
 from itertools import accumulate
 from random import Random
 
@@ -17,6 +17,8 @@ from ledgerloom.operators.versions import current_rows, current_rows_where
 from ledgerloom.session import session_settings
 from tests.comparing import column, executed_plan, rows
 
+pytestmark = pytest.mark.usefixtures("without_shortcuts")
+
 # Makes a few thousand rows behave like a large table: nothing is broadcast or merged into one partition.
 AS_IF_LARGE = {
     "spark.sql.shuffle.partitions": "12",
@@ -57,6 +59,12 @@ def test_prefilter_keeps_all_wanted_rows_and_hardly_any_other(spark, skewed):
     assert set(range(0, 9000, 9)) <= set(kept) and len(kept) < 1010
 
 
+def test_a_prefilter_by_key_moves_below_the_shuffle_of_current_rows(spark, skewed):
+    current = current_rows(skewed.selectExpr("key", "id % 2 AS revision", "id AS ingest_seq"), ["key"])
+    plan = executed_plan(joins.prefilter(current, "concat('k', key)", spark.range(5), "concat('k', id)"))
+    assert "LeftSemi" in plan.partition("Exchange hashpartitioning(key")[2]
+
+
 def test_an_overfull_prefilter_loses_and_doubles_nothing(spark, skewed, monkeypatch):
     monkeypatch.setattr(joins, "FILTER_WORDS", 1)
     assert column(joins.prefilter(skewed, "id", spark.range(0, 9000, 9)), "id") == list(range(9000))
@@ -117,8 +125,8 @@ def test_reach_agrees_with_a_plain_search(spark, max_hops):
     assert rows(reach(origins, [links], max_hops)) == sorted(expected)
 
 
-@pytest.mark.parametrize("remainder_rows", [0, 10_000])
-def test_components_of_a_long_chain_a_hub_a_wide_group_and_loners(spark, remainder_rows):
+@pytest.mark.parametrize("remainder_links", [0, 10_000])
+def test_components_of_a_long_chain_a_hub_a_wide_group_and_loners(spark, remainder_links):
     shapes = {
         "chain": [(f"chain{link + end}", f"c{link}") for link in range(400) for end in (0, 1)],
         "hub": [(member, f"h{spoke}") for spoke in range(200) for member in ("hub", f"spoke{spoke}")],
@@ -127,7 +135,8 @@ def test_components_of_a_long_chain_a_hub_a_wide_group_and_loners(spark, remaind
         "unnamed": [("", "")],
     }
     memberships = spark.createDataFrame(sum(shapes.values(), []), "member string, group_id string")
-    found = defaultdict(list)
-    for member, component in rows(connected_components(memberships, remainder_rows)):
-        found[component].append(member)
-    assert sorted(found.values()) == sorted(sorted({member for member, _ in shape}) for shape in shapes.values())
+    found = connected_components(memberships, remainder_links).groupBy("component")
+    components = found.agg(*named(members="sort_array(collect_list(member))", groups="sum(groups)"))
+    assert rows(components, "members", "groups") == sorted(
+        (sorted({member for member, _ in shape}), len({group for _, group in shape})) for shape in shapes.values()
+    )

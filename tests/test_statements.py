@@ -20,6 +20,8 @@ def empty_root(tmp_path_factory):
 @pytest.mark.parametrize("tables", ["sample_root", "rough_root", "empty_root"])
 @pytest.mark.parametrize("name", STATED)
 def test_query_returns_what_its_statement_does(spark, request, name, tables):
+    if tables == "rough_root":
+        request.getfixturevalue("without_shortcuts")
     root, query = request.getfixturevalue(tables), QUERIES[name]
     result = query(spark, root)
     plan = result._jdf.queryExecution().executedPlan().toString()

@@ -24,6 +24,8 @@ from tests.chain import add_file, ledger_row
 from tests.comparing import assert_matches_sql, column, rows
 from tests.rough import rough_tables
 
+pytestmark = pytest.mark.usefixtures("without_shortcuts")
+
 ROUGH = rough_tables(seed=1)
 
 EXACT_BLOCK_ACTIVITY = """
