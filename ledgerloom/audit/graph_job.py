@@ -32,7 +32,7 @@ CHECK_NAMES = ("tx_vertex", "tx_inputs", "tx_outputs", "utxo_chain")
 
 _LEDGER_COLUMNS = (
     *COIN,
-    *("txid", "source_index", "direction", "value", "block_height", "block_time", "address_month"),
+    "txid", "source_index", "direction", "value", "block_height", "block_time", "address_month",
 )
 
 

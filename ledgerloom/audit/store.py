@@ -101,7 +101,8 @@ def block_hash_checks(headers: DataFrame, transactions: DataFrame, ledger: DataF
 def orphans(headers: DataFrame, transactions: DataFrame) -> DataFrame:
     """From all stored rows, the current transactions whose block hash has no header, and the likely cause."""
     hashes = headers.selectExpr("hash AS block_hash")
-    suspects = prefilter(transactions, "txid", transactions.join(hashes, "block_hash", "left_anti"))
+    unknown = transactions.select("block_hash").distinct().join(hashes, "block_hash", "left_anti")
+    suspects = prefilter(transactions, "txid", prefilter(transactions, "block_hash", unknown))
     unmatched = current_rows(suspects, TRANSACTIONS.key).join(hashes, "block_hash", "left_anti")
     heights = headers.selectExpr("height AS block_height", "true AS height_is_stored").distinct()
     cause = first_label("no_block", own_hash=_HOLDS_OWN_HASH, other_block="height_is_stored")

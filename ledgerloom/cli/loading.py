@@ -15,10 +15,12 @@ from ledgerloom.cli.framework import (
     positive,
     report_options,
 )
+from ledgerloom.operators.frames import scalar
 from ledgerloom.plans import block_sync, graph_exchange, graph_sync, ledger_upkeep, rebuild
 from ledgerloom.plans.graph_bulk import DEFAULT_BUCKETS, BulkGraph
-from ledgerloom.sources import tables
+from ledgerloom.sources import dumps, tables
 from ledgerloom.sources.graph_csv import CsvFolders
+from ledgerloom.sources.warehouse import FILES_PER_BATCH
 from ledgerloom.streaming import blocks, graph, views
 from ledgerloom.streaming.changes import ChangeFeed
 from ledgerloom.streaming.runner import POLL_SECONDS, Follower
@@ -40,6 +42,7 @@ FEED_FOLLOWERS = {
 COMPACTABLE = {
     table.name: table
     for table in (
+        tables.NODE_REPLIES,
         *tables.STORE_TABLES,
         tables.TX_VERTICES,
         tables.ADDRESS_VERTICES,
@@ -54,9 +57,26 @@ COMPACTABLE = {
     )
 }
 
+FILES = option("files", "a file, a folder or a pattern")
 FOLDER = option("--folder", "the root of the monthly folders", required=True)
 
 
+@command(FILES)
+def add_documents(run: Invocation) -> None:
+    """Add files with one block document per line to the store's node replies."""
+    first_fetch_seq = scalar(run.store.read(tables.NODE_REPLIES, missing_ok=True), "coalesce(max(fetch_seq) + 1, 0)")
+    run.store.append(tables.NODE_REPLIES, dumps.read_documents(run.spark, run.args.files, first_fetch_seq))
+
+
+@command(FILES, option("--format", "the format of the files", choices=("csv", "json"), default="csv"))
+def add_ledger(run: Invocation) -> None:
+    """Add a text dump of an address ledger to the store's ledger, and count the fields that were unreadable."""
+    ingest_seq = scalar(run.store.read(tables.LEDGER, missing_ok=True), "coalesce(max(ingest_seq) + 1, 0)")
+    rows = dumps.read_ledger_dump(run.spark, run.args.files, run.args.format, ingest_seq)
+    run.store.append(tables.LEDGER, rows)
+    run.report("defaulted_fields", rows.selectExpr("explode(defaulted) AS field").groupBy("field").count())
+
+
 @command(TARGET, *HEIGHTS, flag("--dry-run", "parse and count, but write nothing"), *report_options())
 def sync_blocks(run: Invocation) -> int:
     """Load the node's replies into the five tables. Exits with 1 if an unreadable height ended the load."""
@@ -160,13 +180,14 @@ def bulk_rebuild(run: Invocation) -> int:
     option("jobs", "what to keep current", nargs="+", choices=[*TABLE_FOLLOWERS, *FEED_FOLLOWERS]),
     TARGET,
     option("--poll-interval", "seconds between looks for new files", type=positive, default=POLL_SECONDS),
-    option("--files-per-batch", "the most files to take in at a time", type=positive),
+    option("--files-per-batch", "the most files to take in at a time", type=positive, default=FILES_PER_BATCH),
+    option("--state-partitions", "how to split the state; one per core by default", type=positive),
     flag("--once", "take in what is there, then end"),
 )
 def follow(run: Invocation) -> None:
     """Keep tables current as files arrive in the store, resuming where the last follower stopped."""
     args = run.args
-    follower = Follower(run.target, args.poll_interval, args.once)
+    follower = Follower(run.target, args.poll_interval, args.once, args.state_partitions)
     for name, (table, start) in TABLE_FOLLOWERS.items():
         if name in args.jobs:
             start(run.store.stream(table, args.files_per_batch), follower)

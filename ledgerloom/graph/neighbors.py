@@ -1,21 +1,15 @@
-"""Single steps and single hops: fetching by key, and the addresses around a transaction or an address."""
+"""Single steps and single hops: the edges and addresses around a transaction or an address."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions.expressions import named
 from ledgerloom.functions.ids import address_vid, tx_vid
 from ledgerloom.graph.model import Graph
 from ledgerloom.ledger.lookups import match_requests
-from ledgerloom.operators.joins import prefilter, tiled_join
-
-
-def fetch(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Join ``wanted`` to the vertices or edges with its keys, leaving the rest of the table unshuffled."""
-    return wanted.join(prefilter(rows, ", ".join(key), wanted), list(key))
+from ledgerloom.operators.joins import fetch, tiled_join
+from ledgerloom.sources.tables import EDGE_KEY
 
 
 def transaction_neighborhoods(graph: Graph, requests: DataFrame) -> DataFrame:
@@ -24,11 +18,23 @@ def transaction_neighborhoods(graph: Graph, requests: DataFrame) -> DataFrame:
     edge = ("edge_rank", "utxo_txid", "utxo_vout", "value")
     inputs = graph.inputs.selectExpr("dst AS vid", "'input' AS side", "src AS address_vid", *edge)
     outputs = graph.outputs.selectExpr("src AS vid", "'output' AS side", "dst AS address_vid", *edge)
-    return (
-        inputs.union(outputs)
-        .join(wanted, "vid")
-        .join(graph.vertices.join(wanted, "vid", "left_semi"), "vid", "left")
-        .selectExpr("request_id", "side", "address_vid", *edge, "block_height", "block_time")
+    dated = wanted.join(graph.vertices.join(wanted, "vid", "left_semi"), "vid", "left")
+    return fetch(inputs.union(outputs), dated, ["vid"]).selectExpr(
+        "request_id", "side", "address_vid", *edge, "block_height", "block_time"
+    )
+
+
+def funding_edges(inputs: DataFrame, outputs: DataFrame, requests: DataFrame) -> DataFrame:
+    """For each input of a requested transaction, the very output edge that made its coin, if the graph has it."""
+    spends = inputs.join(requests.selectExpr("request_id", f"{tx_vid('txid')} AS dst"), "dst")
+    wanted = spends.select(
+        "request_id",
+        *named(input_rank="edge_rank", spent="value", src=tx_vid("utxo_txid"), dst="src", edge_rank="utxo_vout"),
+    )
+    return fetch(outputs, wanted, EDGE_KEY).select(
+        "request_id",
+        "input_rank",
+        *named(address_vid="dst", funding_vid="src", output_rank="edge_rank", paid="value", spent="spent"),
     )
 
 

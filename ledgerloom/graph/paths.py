@@ -16,7 +16,9 @@ from ledgerloom.graph.traversal import request_ends, two_way_hop
 from ledgerloom.operators.frames import union_all
 from ledgerloom.operators.joins import prefilter, skew_join, spread_evenly
 from ledgerloom.operators.reach import follow
+from ledgerloom.operators.versions import current_rows
 from ledgerloom.sources.scratch import materialize
+from ledgerloom.sources.tables import LEDGER
 
 MAX_STEPS = 6
 PATH_TEXT = "array_join(vids, '>') AS path"
@@ -38,11 +40,10 @@ def find_paths(
     half = max_steps // 2
     ends = request_ends(requests).where("source <> target")
     trails = _trails(ends.select("forward", "origin"), two_way_hop(inputs, outputs), half)
-    middles = _middles(ends, trails)
+    middles = materialize(_middles(ends, trails))
     if shortest_only:
         nearest = middles.groupBy("request_id").agg(*named(step="min(step)"))
-        middles = skew_join(middles, nearest, ["request_id", "step"])
-    middles = materialize(middles)
+        middles = middles.join(materialize(nearest), ["request_id", "step"])
 
     def starting_at(step: int) -> DataFrame:
         return middles.where(f"step = {step}").selectExpr("request_id", "source", "target", "array(vertex) AS vids")
@@ -98,10 +99,10 @@ def describe_paths(paths: DataFrame) -> DataFrame:
     return paths.selectExpr("request_id", PATH_TEXT, "size(vids) - 1 AS step_count")
 
 
-def itemize_paths(paths: DataFrame, vertices: DataFrame, ledger: DataFrame) -> DataFrame:
+def itemize_paths(paths: DataFrame, vertices: DataFrame, stored_ledger: DataFrame) -> DataFrame:
     """One row per transaction on each path, with its time and the exact amounts that went in and came out.
 
-    Of the current ledger, only the rows of transactions on a path are shuffled.
+    ``stored_ledger`` holds all versions, so that only the rows of transactions on a path need be shuffled.
     """
     legs = materialize(
         paths.selectExpr("*", "explode(sequence(1, CAST(size(vids) DIV 2 AS INT))) AS hop").selectExpr(
@@ -115,7 +116,7 @@ def itemize_paths(paths: DataFrame, vertices: DataFrame, ledger: DataFrame) -> D
     )
     times = prefilter(vertices.selectExpr("vid AS tx_vid", "block_height", "block_time"), "tx_vid", legs)
     amounts = (
-        prefilter(ledger, tx_vid("txid"), legs, "tx_vid")
+        current_rows(prefilter(stored_ledger, tx_vid("txid"), legs, "tx_vid"), LEDGER.key)
         .groupBy(*named(tx_vid=tx_vid("txid"), vid=address_vid("address")))
         .agg(*named(spent=SPENT, received=RECEIVED))
     )

@@ -55,7 +55,7 @@ def ledger_edges(ledger: DataFrame, credit_coin: str = "txid") -> DataFrame:
             utxo_txid=f"IF({IS_DEBIT}, utxo_txid, {credit_coin})",
             block_month="address_month",
         ),
-        *("txid", "utxo_vout", "value", "address", "source_index", "block_height"),
+        "txid", "utxo_vout", "value", "address", "source_index", "block_height",
     )
 
 

@@ -69,6 +69,12 @@ def transaction_neighborhoods(spark: SparkSession, root: str) -> DataFrame:
     return neighbors.transaction_neighborhoods(Graph.read(store), store.read(LOOKUP_REQUESTS))
 
 
+def funding_edges(spark: SparkSession, root: str) -> DataFrame:
+    """The output edges that made the coins which each requested transaction spends."""
+    store = Warehouse(spark, root)
+    return neighbors.funding_edges(*_edges(store), store.read(LOOKUP_REQUESTS))
+
+
 def lookup_then_expand(spark: SparkSession, root: str) -> DataFrame:
     """The addresses paid by the transaction vertices that each lookup request matches."""
     store = Warehouse(spark, root)
@@ -84,8 +90,7 @@ def address_neighborhoods(spark: SparkSession, root: str) -> DataFrame:
 
 def rank_neighbors_by_received(spark: SparkSession, root: str) -> DataFrame:
     """The addresses within three hops of each requested address, ranked by all they ever received."""
-    ledger = Warehouse(spark, root).current(LEDGER)
-    return traversal.rank_by_received(address_neighborhoods(spark, root), ledger)
+    return traversal.rank_by_received(address_neighborhoods(spark, root), Warehouse(spark, root).read(LEDGER))
 
 
 def expand_high_value_outputs(spark: SparkSession, root: str) -> DataFrame:
@@ -128,7 +133,7 @@ def trace_fund_paths(spark: SparkSession, root: str) -> DataFrame:
     """Each transaction on each request's shortest paths, with its time and exact amounts."""
     store = Warehouse(spark, root)
     found = paths.find_paths(*_edges(store), store.read(ADDRESS_REQUESTS), shortest_only=True)
-    return paths.itemize_paths(found, store.read(TX_VERTICES), store.current(LEDGER))
+    return paths.itemize_paths(found, store.read(TX_VERTICES), store.read(LEDGER))
 
 
 def transaction_clusters(spark: SparkSession, root: str) -> DataFrame:

@@ -146,7 +146,7 @@ def block_explanations(graph: Graph, ledger: DataFrame) -> DataFrame:
         .select("block_height", "spender")
         .distinct()
     )
-    payees = graph.outputs.selectExpr("src AS spender", "dst AS payee")
+    payees = graph.outputs.selectExpr("src AS spender", "dst AS payee").distinct()
     onward = tiled_join(spenders, payees, "spender").select("block_height", "payee").distinct()
     in_ledger = ledger.groupBy("block_height", "address").agg(*named(received=RECEIVED))
     carried = ("tx_count", "input_addresses", "output_addresses", "both_addresses")

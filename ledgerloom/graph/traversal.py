@@ -16,7 +16,9 @@ from ledgerloom.operators.frames import union_all
 from ledgerloom.operators.joins import prefilter, skew_join
 from ledgerloom.operators.ranking import number_rows, top_rows
 from ledgerloom.operators.reach import reach
+from ledgerloom.operators.versions import current_rows
 from ledgerloom.sources.scratch import materialize
+from ledgerloom.sources.tables import LEDGER
 
 # 2**9 registers: a standard error of 4.6% in at most half a kilobyte per vertex.
 NEIGHBORHOOD_SKETCH_BITS = 9
@@ -52,13 +54,17 @@ def neighborhoods(inputs: DataFrame, outputs: DataFrame, starts: DataFrame, max_
     origins = starts.where("address IS NOT NULL").selectExpr("*", f"{address_vid('address')} AS origin")
     hop = [edges.select("src", "dst") for edges in (inputs, outputs)]
     reached = reach(origins.select("origin"), hop, max_hops)
-    return reached.join(origins.distinct(), "origin").selectExpr(*starts.columns, "vertex AS neighbor_vid", "hops")
+    listed = skew_join(reached, origins.distinct(), ["origin"])
+    return listed.selectExpr(*starts.columns, "vertex AS neighbor_vid", "hops")
 
 
-def rank_by_received(neighbors: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Rank each address's neighbours by all that they ever received according to the current ledger."""
+def rank_by_received(neighbors: DataFrame, stored_ledger: DataFrame) -> DataFrame:
+    """Rank each address's neighbours by all that they ever received.
+
+    ``stored_ledger`` holds all versions, so that only the neighbours' rows need be shuffled.
+    """
     neighbors, vid = materialize(neighbors), address_vid("address")
-    their_rows = prefilter(ledger, vid, neighbors, "neighbor_vid")
+    their_rows = current_rows(prefilter(stored_ledger, vid, neighbors, "neighbor_vid"), LEDGER.key)
     received = received_totals(their_rows).selectExpr(f"{vid} AS neighbor_vid", "total_received")
     valued = neighbors.join(received, "neighbor_vid", "left").selectExpr(
         *neighbors.columns, f"{or_zero('total_received')} AS total_received"

@@ -38,12 +38,12 @@ _TX_IDENTITY = ("txid", "hash", "block_hash", "block_height", "block_time")
 def unfold_transactions(spark: SparkSession, root: str) -> DataFrame:
     """One row per transaction of the nested blocks, with its block's context and UTC calendar."""
     return unfold.transaction_rows(Warehouse(spark, root).read(NESTED_BLOCKS)).selectExpr(
-        *("block_hash", "block_height", "block_time", "block_mediantime"),
-        *("txid", "hash", "version", "size", "vsize", "weight", "locktime"),
+        "block_hash", "block_height", "block_time", "block_mediantime",
+        "txid", "hash", "version", "size", "vsize", "weight", "locktime",
         "CAST(size(vin) AS BIGINT) AS vin_count",
         "CAST(size(vout) AS BIGINT) AS vout_count",
-        *("fee", "hex", "transaction_datetime", "transaction_date", "transaction_month"),
-        *("revision", "ingest_seq"),
+        "fee", "hex", "transaction_datetime", "transaction_date", "transaction_month",
+        "revision", "ingest_seq",
     )
 
 
@@ -68,6 +68,11 @@ def address_balances(spark: SparkSession, root: str) -> DataFrame:
     return balances.balances(Warehouse(spark, root).current(LEDGER))
 
 
+def received_by_address(spark: SparkSession, root: str) -> DataFrame:
+    """All that each address has ever received, and its largest single coin."""
+    return balances.received_totals(Warehouse(spark, root).current(LEDGER))
+
+
 def address_profiles(spark: SparkSession, root: str) -> DataFrame:
     """Every address's receipts, spending, balance and span of activity."""
     return balances.profiles(Warehouse(spark, root).current(LEDGER))
@@ -164,8 +169,8 @@ def lookup_ledger_rows(spark: SparkSession, root: str) -> DataFrame:
     """The ledger rows that each lookup request asks for."""
     store = Warehouse(spark, root)
     return lookups.match_current_rows(store.read(LEDGER), LEDGER.key, store.read(LOOKUP_REQUESTS)).selectExpr(
-        *("request_id", "address", "direction", "txid", "source_index"),
-        *("block_height", "block_time", "address_month", "utxo_txid", "utxo_vout", "value_delta"),
+        "request_id", "address", "direction", "txid", "source_index",
+        "block_height", "block_time", "address_month", "utxo_txid", "utxo_vout", "value_delta",
     )
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.expressions import named
 from ledgerloom.operators.frames import estimated_bytes, union_all
+from ledgerloom.sources.scratch import materialize
 
 # Below this size, shuffling a table costs less than the two stages that build a filter for it.
 MIN_BYTES_TO_FILTER = 16 << 20
@@ -25,7 +26,6 @@ def prefilter(rows: DataFrame, key: str, wanted: DataFrame, wanted_key: str | No
     The wanted keys are folded into a blocked Bloom filter. However many they are, it has at most
     ``FILTER_WORDS`` rows of two numbers, so it is safe to broadcast; too many keys only let more rows
     pass. All rows of a wanted key pass, and the caller's own join or condition removes the rest.
-    On current rows, a filter by part of the table's key moves below their shuffle.
     """
     if estimated_bytes(rows) < MIN_BYTES_TO_FILTER:
         return rows
@@ -55,8 +55,19 @@ def skew_join(left: DataFrame, right: DataFrame, key: Sequence[str], how: str =
     return joined.drop("_key_hash")
 
 
+def fetch(table: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """An inner join of a table to a computed frame that is usually small, but need not be.
+
+    Against a large table, ``wanted`` is written first so that the planner knows its size. If it is small,
+    it is broadcast and the table is only scanned; if not, just the rows that may match are shuffled.
+    """
+    if estimated_bytes(table) >= MIN_BYTES_TO_FILTER:
+        wanted = materialize(wanted)
+    return skew_join(wanted, prefilter(table, ", ".join(key), wanted), key)
+
+
 def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_side: int = ROWS_PER_TILE_SIDE) -> DataFrame:
-    """An inner join in which one key may have many rows on both sides.
+    """An inner join of distinct rows, in which one key may have many on both sides.
 
     Such a key is small going in and large coming out, so adaptive execution does not see it. Its matches
     are cut into tiles of about ``tile_side`` rows from each side, and the tiles are spread over all tasks.
@@ -64,7 +75,7 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_side: int = ROW
     """
 
     def tiles(side: str) -> str:
-        return f"CAST(least(ceil(count({side}) / {tile_side}), {MAX_TILES_PER_SIDE}) AS INT)"
+        return f"CAST(least(count({side}) DIV {tile_side} + 1, {MAX_TILES_PER_SIDE}) AS INT)"
 
     wide_keys = F.broadcast(
         union_all(left.selectExpr(key, "1 AS _left"), right.selectExpr(key, "1 AS _right"))

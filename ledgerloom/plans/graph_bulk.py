@@ -14,13 +14,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.functions.amounts import total
 from ledgerloom.functions.expressions import named
 from ledgerloom.functions.ids import bucket_of
 from ledgerloom.functions.ranges import MonthRange
 from ledgerloom.graph.projection import store_records
 from ledgerloom.operators.frames import empty_frame
 from ledgerloom.sources.folders import Location, publishing
-from ledgerloom.sources.scratch import materialize
+from ledgerloom.sources.scratch import materialized
 from ledgerloom.sources.tables import INPUT_EDGES, INT, LEDGER, LONG, TEXT, TRANSACTIONS
 from ledgerloom.sources.warehouse import Warehouse
 
@@ -77,9 +78,9 @@ class BulkGraph:
 
     def monthly_totals(self) -> DataFrame:
         """Per published month and kind: records, distinct ids that they start from, and their value."""
-        figures = named(
-            record_count="count(*)", start_ids="count(DISTINCT src)", value_sum="coalesce(sum(value), 0)"
-        )
+        # Summed as decimals, the total does not depend on how the files are cut.
+        value_sum = f"double({total('CAST(value AS DECIMAL(28, 8))')})"
+        figures = named(record_count="count(*)", start_ids="count(DISTINCT src)", value_sum=value_sum)
         return self.records().groupBy("block_month", "kind").agg(*figures)
 
     def totals(self) -> DataFrame:
@@ -98,12 +99,11 @@ class BulkGraph:
         A month whose files hold an error record, or not as many records as the store calls for, is not
         published, nor is any later one. With ``max_id_bytes``, a longer id makes an error record.
         """
-        source = store_records(store.current_in(TRANSACTIONS, months), store.current_in(LEDGER, months))
-        source = materialize(source.drop("address", "source_index"))
-        expected = _tally(source, is_error="false")
+        records = store_records(store.current_in(TRANSACTIONS, months), store.current_in(LEDGER, months))
         existing = self.root.partitions("block_month")
         published: list[int] = []
-        with publishing(self.root) as publication:
+        with materialized(records.drop("address", "source_index")) as source, publishing(self.root) as publication:
+            expected = _tally(source, is_error="false")
             staged = publication.staging / "months"
             self._write(source, expected, staged)
             found = _tally(self._read(staged), self._is_error(max_id_bytes))

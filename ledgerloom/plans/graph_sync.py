@@ -18,7 +18,6 @@ from ledgerloom.session import side_by_side
 from ledgerloom.sources.tables import (
     ADDRESS_VERTICES,
     EDGE_TABLES,
-    GRAPH_TABLES,
     HEADERS,
     LEDGER,
     SKIPPED_LEDGER_ROWS,
@@ -46,7 +45,8 @@ class GraphSync:
 
 def adopt_graph(store: Warehouse, target: Warehouse) -> None:
     """Give the target a copy of each of the store's graph tables that it does not have yet."""
-    lacking = [table for table in GRAPH_TABLES if store.has(table) and not target.has(table)]
+    tables = (TX_VERTICES, ADDRESS_VERTICES, *WIDE_EDGE_TABLES)
+    lacking = [table for table in tables if store.has(table) and not target.has(table)]
     side_by_side(store.spark, lambda table: target.replace(table, store.read(table)), lacking)
 
 
@@ -109,15 +109,18 @@ def merge_vertices(store: Warehouse, target: Warehouse) -> DataFrame:
 def merge_edges(store: Warehouse, target: Warehouse) -> DataFrame:
     """Write both edge tables, overwritten and extended by the edges of the current ledger.
 
-    Each row's ``outcome`` is ``added``, ``replaced``, or ``untouched`` if no ledger row gives it.
+    Each row's ``outcome`` is ``added``, ``replaced``, or ``untouched`` if no ledger row gives it. An edge is
+    replaced as a whole, so only an untouched one stays wide.
     """
     ledger = store.current(LEDGER)
 
-    def merge(table: Table) -> DataFrame:
-        merged = merge_rows(store.read(table), projection.distinct_edges(ledger, table), table.key)
-        return _replace_with_outcome(target, table, merged)
+    def merge(tables: tuple[Table, Table]) -> DataFrame:
+        narrow, wide = tables
+        stored = store.read(wide)
+        incoming = union_all(stored.limit(0), projection.distinct_edges(ledger, narrow))
+        return _replace_with_outcome(target, wide, merge_rows(stored, incoming, wide.key))
 
-    return stack_edges(*side_by_side(store.spark, merge, EDGE_TABLES))
+    return stack_edges(*side_by_side(store.spark, merge, zip(EDGE_TABLES, WIDE_EDGE_TABLES)))
 
 
 def _replace_with_outcome(target: Warehouse, table: Table, merged: DataFrame) -> DataFrame:

@@ -23,9 +23,9 @@ def parse_block_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every reply of the node, parsed into a nested block or set aside, with what its document holds."""
     parsed = block_sync.normalise_replies(Warehouse(spark, root).read(NODE_REPLIES), Warehouse.scratch(spark))
     return parsed.selectExpr("*", "block.tx").selectExpr(
-        *("fetch_seq", "height", "reason IS NULL AS usable"),
-        *("block.hash AS block_hash", "block.time AS block_time"),
-        *("block.target", "block.previousblockhash", "block.nextblockhash"),
+        "fetch_seq", "height", "reason IS NULL AS usable",
+        "block.hash AS block_hash", "block.time AS block_time",
+        "block.target", "block.previousblockhash", "block.nextblockhash",
         *block_figures("tx_count", "input_count", "output_count", "witness_items"),
         *block_figures("output_value", "prevout_value", "fee_value"),
     )
@@ -67,8 +67,8 @@ def compact_ledger(spark: SparkSession, root: str) -> DataFrame:
 def sync_graph(spark: SparkSession, root: str) -> DataFrame:
     """The wide edges that bring a copy of the graph up to the store."""
     return graph_sync.sync_graph(Warehouse(spark, root), Warehouse.scratch(spark)).edges.selectExpr(
-        *("edge_type", *EDGE_KEY, "direction", "txid", "hash", "block_hash", "block_height", "block_time"),
-        *("utxo_txid", "utxo_vout", "source_index", "value", "value_delta", "revision"),
+        "edge_type", *EDGE_KEY, "direction", "txid", "hash", "block_hash", "block_height", "block_time",
+        "utxo_txid", "utxo_vout", "source_index", "value", "value_delta", "revision",
     )
 
 

@@ -14,6 +14,8 @@ from ledgerloom.sources.folders import Location, publishing
 from ledgerloom.sources.scratch import scratch_folder
 from ledgerloom.sources.tables import FLAG, LONG, Table
 
+FILES_PER_BATCH = 1000
+
 
 class Warehouse:
     """Tables under one root, each in ``<name>.parquet``, which is a file or a folder split by month.
@@ -60,20 +62,19 @@ class Warehouse:
         """The current rows of a range of months, or of all months."""
         return self.current(table, months.covers(table.month) if months else None)
 
-    def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
-        """The rows of an appended table as a stream, file by file."""
+    def stream(self, table: Table, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+        """The rows of an appended table as a stream, in batches of bounded size. No file is too old."""
         base = self.root / _base_name(table)
         reader = self.spark.readStream.schema(table.schema)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
         # The file source takes a folder or a pattern, so a single file is named by a pattern.
         return reader.parquet((self.root / f"{{{_base_name(table)}}}").path if base.is_file() else base.path)
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows to a versioned table. Adding the same rows again changes no current row."""
+        """Add rows. In a versioned table, adding the same rows again changes no current row."""
         base = self.root / _base_name(table)
-        if table.month and any(name.endswith(".parquet") for name in base.names()):
-            raise ValueError(f"{base.path} is not split by {table.month}: compact it before appending")
+        if base.is_file() or table.month and any(name.endswith(".parquet") for name in base.names()):
+            raise ValueError(f"{base.path} is a single file or not split by month: compact it before appending")
         _writer(table, _arrange(table, rows)).mode("append").parquet(base.path)
 
     def upsert(self, table: Table, rows: DataFrame) -> DataFrame:

@@ -13,8 +13,8 @@ from ledgerloom.streaming.runner import Follower
 
 # The greatest row in this order wins, among the columns that its kind of element keeps.
 _CONTENT = (
-    *("revision", "ingest_seq", "value", "block_height", "block_time", "block_hash", "hash"),
-    *("source_index", "direction", "utxo_txid", "utxo_vout", "value_delta"),
+    "revision", "ingest_seq", "value", "block_height", "block_time", "block_hash", "hash",
+    "source_index", "direction", "utxo_txid", "utxo_vout", "value_delta",
 )
 
 

@@ -30,11 +30,14 @@ class Follower:
     With ``once``, each query takes in what is there and ends before the next one starts. Otherwise all of
     them poll until they are stopped. Checkpoints lie in the target, so a new follower on the same target
     resumes. A batch that was under way is then handled again, which every job here makes harmless.
+
+    ``state_partitions`` is one per core by default, and is fixed by a query's first start.
     """
 
     target: Warehouse
     poll_seconds: int = POLL_SECONDS
     once: bool = False
+    state_partitions: int | None = None
     queries: list[StreamingQuery] = field(default_factory=list)
 
     def start(self, name: str, rows: DataFrame, handle_batch: Callable[[DataFrame, int], object]) -> None:
@@ -46,7 +49,7 @@ class Follower:
             .option("checkpointLocation", (self.target.root / "_checkpoints" / name).path)
             .trigger(**trigger)
         )
-        with session_settings(rows.sparkSession, self._unset_defaults()):
+        with session_settings(rows.sparkSession, self._settings()):
             query = writer.start()
         self.queries.append(query)
         if self.once:
@@ -66,9 +69,9 @@ class Follower:
         for query in self.queries:
             query.stop()
 
-    def _unset_defaults(self) -> dict[str, str]:
-        """The state settings that the session leaves open. By default there is a state partition per core."""
+    def _settings(self) -> dict[str, str]:
+        """The number of state partitions, and those state settings that the session leaves open."""
         spark = self.target.spark
-        cores = spark.sparkContext.defaultParallelism
-        defaults = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(cores)}
-        return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+        partitions = self.state_partitions or spark.sparkContext.defaultParallelism
+        defaults = {name: value for name, value in STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
+        return {**defaults, "spark.sql.shuffle.partitions": str(partitions)}

@@ -204,9 +204,11 @@ def write_file(path: Path, table: tables.Table, rows: list[Row]) -> None:
     pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(table.schema)), path)
 
 
-def add_file(root: Path, table: tables.Table, rows: list[Row]) -> None:
+def add_file(root: Path, table: tables.Table, rows: list[Row]) -> Path:
     """Let one more file of a table arrive."""
-    write_file(root / f"{table.name}.parquet" / f"{uuid.uuid4().hex}.parquet", table, rows)
+    path = root / f"{table.name}.parquet" / f"{uuid.uuid4().hex}.parquet"
+    write_file(path, table, rows)
+    return path
 
 
 def write_tables(root: Path, **rows: list[Row]) -> str:

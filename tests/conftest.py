@@ -22,8 +22,8 @@ def spark() -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "Pacific/Kiritimati",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-        "spark.sql.codegen.cache.maxEntries": "4000",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.buffer.pageSize": "1m",
         "spark.driver.memory": "6g",
     }
     session = build_session("local[*]", settings)

@@ -8,8 +8,7 @@ import shlex
 import pytest
 
 from ledgerloom.cli.main import main
-from ledgerloom.sources.tables import NODE_REPLIES
-from tests.chain import add_file, graph_rows, replies, reply, sound_chain, store_rows, write_tables
+from tests.chain import document, graph_rows, replies, sound_chain, store_rows, write_tables
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -65,8 +64,10 @@ def test_bad_arguments_exit_with_2(sound, line):
 
 def test_from_replies_to_a_verified_graph_in_one_warehouse(tmp_path, answer):
     store = tmp_path / "store"
-    add_file(store, NODE_REPLIES, [*replies(CHAIN), reply(9, 4, "")])
+    documents = tmp_path / "blocks.jsonl"
+    documents.write_text("\n".join([*map(document, CHAIN), '{"height": 4, "tx": [']))
     for line, status in [
+        (f"add-documents {documents}", 0),
         (f"sync-blocks --target {store} --stop 1", 0),
         (f"sync-blocks --target {store} --start 1", 1),
         ("verify-sync --strict", 0),

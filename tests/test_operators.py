@@ -59,9 +59,9 @@ def test_prefilter_keeps_all_wanted_rows_and_hardly_any_other(spark, skewed):
     assert set(range(0, 9000, 9)) <= set(kept) and len(kept) < 1010
 
 
-def test_a_prefilter_by_key_moves_below_the_shuffle_of_current_rows(spark, skewed):
-    current = current_rows(skewed.selectExpr("key", "id % 2 AS revision", "id AS ingest_seq"), ["key"])
-    plan = executed_plan(joins.prefilter(current, "concat('k', key)", spark.range(5), "concat('k', id)"))
+def test_a_condition_on_current_rows_keeps_other_keys_out_of_the_shuffle(skewed):
+    versions = skewed.selectExpr("key", "id % 2 AS revision", "id AS ingest_seq")
+    plan = executed_plan(current_rows_where(versions, ["key"], "ingest_seq > 8990"))
     assert "LeftSemi" in plan.partition("Exchange hashpartitioning(key")[2]
 
 

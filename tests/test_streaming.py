@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import time
 from decimal import Decimal
 from pathlib import Path
@@ -20,7 +21,7 @@ from ledgerloom.statements import statement_of
 from ledgerloom.streaming import blocks, graph, queries, views
 from ledgerloom.streaming.changes import ChangeFeed
 from ledgerloom.streaming.runner import Follower
-from tests.chain import add_file, ledger_row
+from tests.chain import DAY, add_file, ledger_row
 from tests.comparing import assert_matches_sql, column, rows
 from tests.rough import rough_tables
 
@@ -137,6 +138,16 @@ def test_corrections_take_back_what_earlier_batches_said(arrivals, target):
     assert arrive(corrected, stale) == ([("ann", 5, 3, 4)], ["t1"], [(0, 2, 1), (4, 1, 1)])
 
 
+def test_a_file_that_arrives_a_year_late_still_counts(arrivals, target):
+    root = Path(arrivals.root.path)
+    add_file(root, LEDGER, [ledger_row("ann", "output", "t9", 0, 5, block_height=9)])
+    views.track_first_appearances(arrivals.stream(LEDGER), Follower(target, once=True))
+    late = add_file(root, LEDGER, [ledger_row("ann", "output", "t1", 0, 5, block_height=1)])
+    os.utime(late, (time.time() - 365 * DAY,) * 2)
+    views.track_first_appearances(arrivals.stream(LEDGER), Follower(target, once=True))
+    assert column(target.read(views.FIRST_APPEARANCES), "first_txid") == ["t1"]
+
+
 def test_a_polling_follower_picks_up_files_while_it_runs(arrivals, target):
     add_file(Path(arrivals.root.path), LEDGER, [ledger_row("ann", "output", "t1", 0, 5)])
     follower = Follower(target, poll_seconds=1)
