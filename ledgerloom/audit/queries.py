@@ -17,7 +17,10 @@ from ledgerloom.sources.warehouse import Warehouse
 
 
 def verify_sync_consistency(spark: SparkSession, root: str) -> DataFrame:
-    """Each of the node's blocks, graded by the first stage at which the store differs from it."""
+    """Each of the node's blocks, graded by the first stage at which the store differs from it.
+
+    The command ``verify-sync`` adds ranges, samples, strict grading, failing fast and a JSON report.
+    """
     audit = NodeAudit(Warehouse(spark, root))
     return node.grade_blocks(audit.blocks, audit.run(node_job.EVERYTHING))
 
@@ -29,30 +32,45 @@ def sync_check_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def verify_block_fields(spark: SparkSession, root: str) -> DataFrame:
-    """The header fields in which the store differs from the node."""
+    """The header fields in which the store differs from the node.
+
+    The command ``verify-sync --checks headers`` also counts the checks per code.
+    """
     findings = NodeAudit(Warehouse(spark, root)).run(node_job.HEADER_FIELDS)
     return findings.selectExpr("height", "code", "header_rows", "detail")
 
 
 def verify_transaction_fields(spark: SparkSession, root: str) -> DataFrame:
-    """The node's transactions that the store lacks or holds differently."""
+    """The node's transactions that the store lacks or holds differently.
+
+    The command ``verify-sync --checks transactions`` also counts the checks per code, and can be strict.
+    """
     findings = NodeAudit(Warehouse(spark, root)).run(node_job.TRANSACTION_FIELDS)
     return findings.selectExpr("height", "txid", "code", "status AS severity")
 
 
 def verify_output_fields(spark: SparkSession, root: str) -> DataFrame:
-    """The inputs and outputs in which a stored transaction differs from the node's."""
+    """The inputs and outputs in which a stored transaction differs from the node's.
+
+    The command ``verify-sync --checks contents`` also counts the checks per code, and can be strict.
+    """
     findings = NodeAudit(Warehouse(spark, root)).run(node_job.CONTENTS)
     return findings.selectExpr("height", "txid", "n", "code", "status AS severity")
 
 
 def verify_block_sums(spark: SparkSession, root: str) -> DataFrame:
-    """Each stored block's totals paid and spent beside the node's."""
+    """Each stored block's totals paid and spent beside the node's.
+
+    The command ``verify-sums`` takes a range of heights, and can be strict.
+    """
     return NodeAudit(Warehouse(spark, root)).run(node_job.BLOCK_SUMS)
 
 
 def verify_unfold_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Whether the stored row counts of the five tables fit together at each height."""
+    """Whether the stored row counts of the five tables fit together at each height.
+
+    The command ``verify-counts`` checks one height or a range, in which every height must be stored.
+    """
     return store_checks.unfold_counts(*map(Warehouse(spark, root).read, STORE_TABLES))
 
 
@@ -123,7 +141,10 @@ def verify_graph_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def verify_graph_months(spark: SparkSession, root: str) -> DataFrame:
-    """Per month, how many vertices, edge sets and spend chains of the graph agree with the store."""
+    """Per month, how many vertices, edge sets and spend chains of the graph agree with the store.
+
+    The command ``verify-graph`` also lists source counts and failed checks, for one month or for samples.
+    """
     store = Warehouse(spark, root)
     audit = GraphAudit(store, Graph.read(store))
     return audit.statuses(audit.results())

@@ -35,9 +35,6 @@ class MonthRange:
     def __iter__(self) -> Iterator[int]:
         return (month for month in range(self.first, self.last + 1) if 1 <= month % 100 <= 12)
 
-    def __contains__(self, month: int) -> bool:
-        return self.first <= month <= self.last
-
     def covers(self, column: str) -> str:
         """The condition that a month column lies in the range."""
         return f"({column} BETWEEN {self.first:d} AND {self.last:d})"

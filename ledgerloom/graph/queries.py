@@ -31,7 +31,10 @@ def ledger_vertices(spark: SparkSession, root: str) -> DataFrame:
 
 
 def month_counts(spark: SparkSession, root: str, months: MonthRange = REPORTED_MONTHS) -> DataFrame:
-    """How many vertices and edges each month of the store would give, empty months included."""
+    """How many vertices and edges each month of the store would give, empty months included.
+
+    The command ``month-counts`` takes any range of months and adds its totals.
+    """
     store = Warehouse(spark, root)
     return summaries.source_counts(store.current(TRANSACTIONS), store.current(LEDGER), months)
 

@@ -87,8 +87,7 @@ def counts_by_month(records: DataFrame, months: MonthRange | None = None) -> Dat
     """Count records by ``block_month`` and ``kind``. Given a range, all of its months are listed."""
     counted = records.select("block_month", "kind")
     if months:
-        calendar = records.sparkSession.range(months.first, months.last + 1, numPartitions=1)
-        every_month = calendar.where("id % 100 BETWEEN 1 AND 12").selectExpr("CAST(id AS INT) AS block_month")
+        every_month = records.sparkSession.sql(f"SELECT explode(array({', '.join(map(str, months))})) AS block_month")
         counted = union_all(counted.where(months.covers("block_month")), every_month)
     counts = {column: f"count_if(kind = '{kind}')" for kind, column in COUNT_COLUMNS.items()}
     return counted.groupBy("block_month").agg(*named(**counts))

@@ -106,12 +106,18 @@ def spend_links(spark: SparkSession, root: str) -> DataFrame:
 
 
 def count_addresses_by_month(spark: SparkSession, root: str) -> DataFrame:
-    """Stored ledger rows and exact distinct addresses per month."""
+    """Stored ledger rows and exact distinct addresses per month.
+
+    The command ``count-addresses`` writes it as CSV or JSON, for chosen months or without the row counts.
+    """
     return activity.addresses_by_month(Warehouse(spark, root).read(LEDGER))
 
 
 def count_addresses_by_block(spark: SparkSession, root: str) -> DataFrame:
-    """Stored ledger rows and exact distinct addresses per stored block."""
+    """Stored ledger rows and exact distinct addresses per stored block.
+
+    The command ``count-addresses --by block`` writes it as CSV or JSON, for chosen months or without row counts.
+    """
     store = Warehouse(spark, root)
     return activity.addresses_by_block(store.read(LEDGER), store.read(HEADERS))
 
@@ -175,7 +181,10 @@ def lookup_ledger_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def list_missing_addresses(spark: SparkSession, root: str) -> DataFrame:
-    """The first hundred outputs and inputs that stay out of the ledger for want of an address."""
+    """The first hundred outputs and inputs that stay out of the ledger for want of an address.
+
+    The command ``missing-addresses`` writes them as JSON lines, for a chosen side, height and limit.
+    """
     store = Warehouse(spark, root)
     outputs = listings.outputs_without_address(store.read(OUTPUTS))
     return outputs.union(listings.inputs_without_address(store.read(INPUTS)))

@@ -12,6 +12,9 @@ from ledgerloom.sources.folders import Location, TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# By default Parquet buffers 100 rows before it looks at their size, and a nested block can be many megabytes.
+PARQUET_OPTIONS = {"parquet.page.size.row.check.min": "4"}
+
 
 def shared_folder(spark: SparkSession) -> Location:
     """The folder that every executor can reach. Only a local session may go without naming one."""
@@ -48,5 +51,5 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
 
 def _write_and_read(rows: DataFrame, folder: Location) -> DataFrame:
     path = (folder / "rows").path
-    rows.write.parquet(path)
+    rows.write.options(**PARQUET_OPTIONS).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -11,7 +11,7 @@ from ledgerloom.operators.frames import empty_frame, union_all
 from ledgerloom.operators.versions import current_rows, current_rows_where, first_per_key
 from ledgerloom.session import side_by_side
 from ledgerloom.sources.folders import Location, publishing
-from ledgerloom.sources.scratch import scratch_folder
+from ledgerloom.sources.scratch import PARQUET_OPTIONS, scratch_folder
 from ledgerloom.sources.tables import FLAG, LONG, Table
 
 FILES_PER_BATCH = 1000
@@ -89,7 +89,7 @@ class Warehouse:
         name = f"{_upserts_name(table)}/upsert={max(self._upsert_numbers(table), default=0) + 1}"
         with publishing(self.root) as publication:
             staged = publication.staging / "rows"
-            rows.selectExpr(*table.columns).write.parquet(staged.path)
+            _writer(table, rows).parquet(staged.path)
             staged.move_to(self.root / name)
         return self._scan(table, self.root / name)
 
@@ -134,5 +134,5 @@ def _arrange(table: Table, rows: DataFrame) -> DataFrame:
 
 
 def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
-    writer = rows.selectExpr(*table.columns).write
+    writer = rows.selectExpr(*table.columns).write.options(**PARQUET_OPTIONS)
     return writer.partitionBy(table.month) if table.month else writer

@@ -13,7 +13,12 @@ from importlib.resources import files
 
 def statement_of(query: Callable) -> str | None:
     """The self-contained statement for a query function, or None if SQL cannot state its result."""
-    path = files(query.__module__.rpartition(".")[0]) / "sql" / f"{query.__name__}.sql"
+    return statement(query.__module__.rpartition(".")[0], query.__name__)
+
+
+def statement(package: str, name: str) -> str | None:
+    """A package's statement of that name with the views that it reads, or None if there is none."""
+    path = files(package) / "sql" / f"{name}.sql"
     if not path.is_file():
         return None
     body = path.read_text(encoding="utf-8")

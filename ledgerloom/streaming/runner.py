@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -12,6 +13,7 @@ from ledgerloom.session import session_settings
 from ledgerloom.sources.warehouse import Warehouse
 
 POLL_SECONDS = 120
+RELAY_POLL_SECONDS = 5
 
 # State holds a row per ledger key, address or coin, so it lives on disk and only changes are checkpointed.
 STATE_SETTINGS = {
@@ -22,6 +24,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_STARTING = Lock()
+
 
 @dataclass
 class Follower:
@@ -40,16 +44,27 @@ class Follower:
     state_partitions: int | None = None
     queries: list[StreamingQuery] = field(default_factory=list)
 
-    def start(self, name: str, rows: DataFrame, handle_batch: Callable[[DataFrame, int], object]) -> None:
-        """Hand each batch's new or, for an aggregation, changed rows to ``handle_batch``."""
-        trigger = {"availableNow": True} if self.once else {"processingTime": f"{self.poll_seconds} seconds"}
+    def start(
+        self,
+        name: str,
+        rows: DataFrame,
+        handle_batch: Callable[[DataFrame, int], object],
+        relay: bool = False,
+    ) -> None:
+        """Hand each batch's new or, for an aggregation, changed rows to ``handle_batch``.
+
+        A ``relay`` reads what another of these queries writes, and polls often so as to add little delay.
+        """
+        seconds = min(self.poll_seconds, RELAY_POLL_SECONDS) if relay else self.poll_seconds
+        trigger = {"availableNow": True} if self.once else {"processingTime": f"{seconds} seconds"}
         writer = (
             rows.writeStream.outputMode("update")
             .foreachBatch(handle_batch)
             .option("checkpointLocation", (self.target.root / "_checkpoints" / name).path)
             .trigger(**trigger)
         )
-        with session_settings(rows.sparkSession, self._settings()):
+        # A query copies the session's settings as it starts, so they are changed only for that moment.
+        with _STARTING, session_settings(rows.sparkSession, self._settings()):
             query = writer.start()
         self.queries.append(query)
         if self.once:

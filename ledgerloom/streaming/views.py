@@ -143,4 +143,4 @@ def _maintain(
                 changed = union_all(changed.where("NOT in_doubt"), settle(doubtful))
             follower.target.upsert(table, changed)
 
-    follower.start(table.name, groups, upsert)
+    follower.start(table.name, groups, upsert, relay=True)

@@ -9,6 +9,8 @@ import duckdb
 import pytest
 from pyspark.sql import DataFrame
 
+from ledgerloom.graph import distances
+from ledgerloom.operators import joins
 from tests.chain import SOURCE_TABLES
 
 
@@ -57,6 +59,12 @@ def assert_matches_sql(frame: DataFrame, root: str, sql: str) -> None:
     ]
 
 
+def take_no_shortcuts(patch: pytest.MonkeyPatch) -> None:
+    """Have small tables go the ways that large ones do."""
+    patch.setattr(joins, "MIN_BYTES_TO_FILTER", 0)
+    patch.setattr(distances, "SMALL_FRONTIER", 0)
+
+
 def executed_plan(frame: DataFrame) -> str:
     """Run a frame and return the plan as it stands after adaptive execution."""
     frame.collect()

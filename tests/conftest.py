@@ -7,11 +7,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from ledgerloom.graph import distances
-from ledgerloom.operators import joins
 from ledgerloom.session import build_session
 from ledgerloom.sources.warehouse import Warehouse
 from tests.chain import write_tables
+from tests.comparing import take_no_shortcuts
 from tests.rough import rough_tables
 
 
@@ -52,9 +51,7 @@ def rough_root(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture
 def without_shortcuts(monkeypatch: pytest.MonkeyPatch) -> None:
-    """Have small tables take the ways that large ones do."""
-    monkeypatch.setattr(joins, "MIN_BYTES_TO_FILTER", 0)
-    monkeypatch.setattr(distances, "SMALL_FRONTIER", 0)
+    take_no_shortcuts(monkeypatch)
 
 
 @pytest.fixture

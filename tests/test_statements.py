@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from ledgerloom.catalog import QUERIES
 from ledgerloom.statements import statement_of
 from tests.chain import write_tables
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, take_no_shortcuts
 
 STATED = [name for name, query in QUERIES.items() if statement_of(query)]
 
@@ -17,16 +19,28 @@ def empty_root(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.mark.parametrize("tables", ["sample_root", "rough_root", "empty_root"])
-@pytest.mark.parametrize("name", STATED)
-def test_query_returns_what_its_statement_does(spark, request, name, tables):
-    if tables == "rough_root":
-        request.getfixturevalue("without_shortcuts")
-    root, query = request.getfixturevalue(tables), QUERIES[name]
-    result = query(spark, root)
+def compare(spark, name: str, root: str) -> None:
+    result = QUERIES[name](spark.newSession(), root)
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
-    assert_matches_sql(result, root, statement_of(query))
+    assert_matches_sql(result, root, statement_of(QUERIES[name]))
+
+
+@pytest.fixture(scope="module", params=["sample_root", "rough_root", "empty_root"])
+def comparisons(request, spark):
+    """The outcomes of the selected comparisons on one warehouse. Small jobs leave cores idle, so they overlap."""
+    root = request.getfixturevalue(request.param)
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    names = [params["name"] for params in selected if params["comparisons"] == request.param]
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(6) as pool:
+        if request.param == "rough_root":
+            take_no_shortcuts(patch)
+        return {name: pool.submit(compare, spark, name, root) for name in names}
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_query_returns_what_its_statement_does(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATED])

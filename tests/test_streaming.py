@@ -17,7 +17,7 @@ from ledgerloom.plans.queries import rebuild_downstream_tables
 from ledgerloom.sources import tables
 from ledgerloom.sources.tables import LEDGER
 from ledgerloom.sources.warehouse import Warehouse
-from ledgerloom.statements import statement_of
+from ledgerloom.statements import statement, statement_of
 from ledgerloom.streaming import blocks, graph, queries, views
 from ledgerloom.streaming.changes import ChangeFeed
 from ledgerloom.streaming.runner import Follower
@@ -29,31 +29,21 @@ pytestmark = pytest.mark.usefixtures("without_shortcuts")
 
 ROUGH = rough_tables(seed=1)
 
-EXACT_BLOCK_ACTIVITY = """
-    SELECT block_height, count(*) AS ledger_rows, sum(IF(direction = 'output', value, 0)) AS received,
-        sum(IF(direction = 'input', value, 0)) AS spent, count(DISTINCT address) AS unique_addresses
-    FROM (
-        SELECT DISTINCT ON (address, direction, txid, source_index) *
-        FROM address_ledger ORDER BY revision DESC, ingest_seq DESC
-    )
-    GROUP BY block_height
-"""
-
 
 class StumblingFollower(Follower):
     """Has each query fail after it wrote its second batch but before that is committed, then restarts it."""
 
-    def start(self, name, stream, handle_batch):
+    def start(self, name, stream, handle_batch, relay=False):
         def handle_then_fail(batch, batch_id):
             handle_batch(batch, batch_id)
             if batch_id == 1:
                 raise RuntimeError("made to fail")
 
         try:
-            super().start(name, stream, handle_then_fail)
+            super().start(name, stream, handle_then_fail, relay)
         except StreamingQueryException as error:
             assert "made to fail" in str(error)
-            super().start(name, stream, handle_batch)
+            super().start(name, stream, handle_batch, relay)
 
 
 @pytest.fixture
@@ -116,7 +106,7 @@ def test_ledger_views(in_three_pieces, target, rough_root):
         views.FIRST_APPEARANCES: statement_of(queries.stream_new_addresses),
         views.BALANCES: statement_of(queries.stream_address_balances),
         views.UNSPENT_COINS: statement_of(queries.stream_unspent_outputs),
-        views.BLOCK_ACTIVITY: EXACT_BLOCK_ACTIVITY,
+        views.BLOCK_ACTIVITY: statement("ledgerloom.streaming", "exact_block_activity"),
     }.items():
         assert_matches_sql(target.read(table), rough_root, sql)
 
