@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from ledgerloom.functions.expressions import named
 from ledgerloom.graph.traversal import request_ends, two_way_hop
 from ledgerloom.operators.frames import union_all
-from ledgerloom.operators.joins import fetch
+from ledgerloom.operators.reach import follow
 from ledgerloom.sources.scratch import materialize
 
 # A frontier of up to this many addresses advances even if the other end's is smaller, which saves passes.
@@ -64,8 +64,7 @@ def _advance(searches: DataFrame, hop: list[DataFrame]) -> DataFrame:
     """Take one more hop in each search that ``moves``, shuffling only the edges that it may follow."""
     found = searches.where("is_frontier AND moves").selectExpr(*_PLACE, "hops + 1 AS hops")
     for edges in hop:
-        followed = fetch(edges.withColumnRenamed("src", "vertex"), found, ["vertex", "forward"])
-        found = followed.selectExpr("request_id", "forward", "dst AS vertex", "hops").distinct()
+        found = follow(found, edges).drop("parent").distinct()
     return (
         searches.selectExpr(*_PLACE, "hops", "is_frontier AND NOT moves AS is_frontier")
         .union(found.selectExpr(*_PLACE, "hops", "true"))

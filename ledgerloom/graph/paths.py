@@ -40,7 +40,7 @@ def find_paths(
     half = max_steps // 2
     ends = request_ends(requests).where("source <> target")
     trails = _trails(ends.select("forward", "origin"), two_way_hop(inputs, outputs), half)
-    middles = materialize(_middles(ends, trails))
+    middles = materialize(_middles(ends, union_all(*trails.values())))
     if shortest_only:
         nearest = middles.groupBy("request_id").agg(*named(step="min(step)"))
         middles = middles.join(materialize(nearest), ["request_id", "step"])
@@ -50,20 +50,20 @@ def find_paths(
 
     paths = starting_at(half)
     for step in range(half, 1, -1):
-        layer = trails.where(f"step = {step}")
-        paths = _extend(_extend(paths, layer, forward=True), layer, forward=False).union(starting_at(step - 1))
+        longer = _extend(_extend(paths, trails[step], forward=True), trails[step], forward=False)
+        paths = longer.union(starting_at(step - 1))
     return paths.selectExpr("request_id", "concat(array(source), vids, array(target)) AS vids")
 
 
-def _trails(origins: DataFrame, hop: list[DataFrame], steps: int) -> DataFrame:
-    """For each search, the distinct edges (``parent``, ``vertex``) that it can take as its ``step``-th."""
+def _trails(origins: DataFrame, hop: list[DataFrame], steps: int) -> dict[int, DataFrame]:
+    """For each ``step``, the distinct edges (``parent``, ``vertex``) that each search can take as that step."""
     frontier = origins.selectExpr("*", "origin AS vertex")
-    layers = []
+    layers = {}
     for step in range(1, steps + 1):
         taken = follow(frontier.distinct(), hop[(step - 1) % 2]).where("vertex <> origin")
-        layers.append(taken.selectExpr("*", f"{step} AS step"))
-        frontier = taken.drop("parent")
-    return materialize(union_all(*layers).distinct())
+        layers[step] = materialize(taken.distinct()).selectExpr("*", f"{step} AS step")
+        frontier = layers[step].drop("parent", "step")
+    return layers
 
 
 def _middles(ends: DataFrame, trails: DataFrame) -> DataFrame:

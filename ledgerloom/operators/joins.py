@@ -11,8 +11,9 @@ from ledgerloom.functions.expressions import named
 from ledgerloom.operators.frames import estimated_bytes, union_all
 from ledgerloom.sources.scratch import materialize
 
-# Below this size, shuffling a table costs less than the two stages that build a filter for it.
-MIN_BYTES_TO_FILTER = 16 << 20
+# Below this size, shuffling a whole table costs less than the extra stages that would avoid it.
+LARGE_TABLE_BYTES = 16 << 20
+
 FILTER_WORDS = 1 << 21
 
 ROWS_PER_TILE_SIDE = 500
@@ -20,6 +21,11 @@ MAX_TILES_PER_SIDE = 4096
 MAX_TILED_KEYS = 100_000
 
 
+def is_large(table: DataFrame) -> bool:
+    """Whether it pays to keep a table's unwanted rows out of a shuffle."""
+    return estimated_bytes(table) >= LARGE_TABLE_BYTES
+
+
 def prefilter(rows: DataFrame, key: str, wanted: DataFrame, wanted_key: str | None = None) -> DataFrame:
     """Drop, without shuffling them, most of the rows whose key is not in ``wanted``.
 
@@ -27,7 +33,7 @@ def prefilter(rows: DataFrame, key: str, wanted: DataFrame, wanted_key: str | No
     ``FILTER_WORDS`` rows of two numbers, so it is safe to broadcast; too many keys only let more rows
     pass. All rows of a wanted key pass, and the caller's own join or condition removes the rest.
     """
-    if estimated_bytes(rows) < MIN_BYTES_TO_FILTER:
+    if not is_large(rows):
         return rows
 
     def word(expression: str) -> str:
@@ -61,7 +67,7 @@ def fetch(table: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
     Against a large table, ``wanted`` is written first so that the planner knows its size. If it is small,
     it is broadcast and the table is only scanned; if not, just the rows that may match are shuffled.
     """
-    if estimated_bytes(table) >= MIN_BYTES_TO_FILTER:
+    if is_large(table):
         wanted = materialize(wanted)
     return skew_join(wanted, prefilter(table, ", ".join(key), wanted), key)
 

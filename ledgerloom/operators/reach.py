@@ -8,45 +8,46 @@ from pyspark.sql import DataFrame
 
 from ledgerloom.functions.expressions import named
 from ledgerloom.operators.frames import union_all
-from ledgerloom.operators.joins import skew_join
+from ledgerloom.operators.joins import fetch, is_large
 from ledgerloom.sources.scratch import materialize
 
-# The hops of one Spark job share one shuffle of the edges; between jobs, visited vertices are dropped.
-HOPS_PER_JOB = 3
+# Between jobs, visited vertices are dropped. In a small graph, revisiting them is cheaper than another job.
+HOPS_PER_SMALL_JOB = 3
 
 
 def follow(frontier: DataFrame, edges: DataFrame) -> DataFrame:
     """Take one step: the frontier's ``vertex`` becomes ``parent`` and each edge's ``dst`` the new ``vertex``.
 
     Any edge columns beyond ``src`` and ``dst`` must equal the frontier's columns of the same name. A hub is
-    expanded in full: either the frontier is small enough to broadcast, or both sides are shuffled and
-    adaptive execution splits the hub's edges.
+    expanded in full: either the frontier is small enough to broadcast, or the edges that leave it are
+    shuffled and adaptive execution splits the hub's.
     """
     shared = [name for name in edges.columns if name not in ("src", "dst")]
     steps = edges.selectExpr("src AS parent", "dst AS vertex", *shared)
-    return skew_join(frontier.withColumnRenamed("vertex", "parent"), steps, ["parent", *shared])
+    return fetch(steps, frontier.withColumnRenamed("vertex", "parent"), ["parent", *shared])
 
 
 def reach(origins: DataFrame, hop: Sequence[DataFrame], max_hops: int) -> DataFrame:
     """Every ``vertex`` within ``max_hops`` of each ``origin``, with the fewest ``hops``; an origin has 0.
 
-    One hop follows each of the edge frames in ``hop`` in turn. Other columns of ``origins`` are carried
-    along and tell searches apart.
+    One hop follows each of the edge frames in ``hop`` in turn.
     """
     if max_hops < 0:
         raise ValueError("the number of hops cannot be negative")
-    state = [*origins.columns, "vertex"]
-    reached = origins.distinct().selectExpr("*", "origin AS vertex", "0 AS hops")
-    for done in range(0, max_hops, HOPS_PER_JOB):
+    hops_per_job = 1 if any(map(is_large, hop)) else HOPS_PER_SMALL_JOB
+    reached = origins.select("origin").distinct().selectExpr("origin", "origin AS vertex", "0 AS hops")
+    for done in range(0, max_hops, hops_per_job):
         if done:
             reached = materialize(reached)
         frontier = reached.where(f"hops = {done}").drop("hops")
         if done and frontier.isEmpty():
             break
         layers = [reached]
-        for hops in range(done + 1, min(done + HOPS_PER_JOB, max_hops) + 1):
+        for hops in range(done + 1, min(done + hops_per_job, max_hops) + 1):
             for edges in hop:
-                frontier = follow(frontier.distinct(), edges).where("vertex <> origin").selectExpr(*state)
-            layers.append(frontier.distinct().selectExpr("*", f"{hops} AS hops"))
-        reached = union_all(*layers).groupBy(*state).agg(*named(hops="min(hops)"))
+                found = follow(frontier, edges).where("vertex <> origin").select("origin", "vertex")
+                frontier = found.distinct()
+            is_last = hops in (done + hops_per_job, max_hops)
+            layers.append((found if is_last else frontier).selectExpr("*", f"{hops} AS hops"))
+        reached = union_all(*layers).groupBy("origin", "vertex").agg(*named(hops="min(hops)"))
     return reached
