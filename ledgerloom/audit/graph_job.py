@@ -21,7 +21,7 @@ from ledgerloom.graph.model import Graph, stack_edges
 from ledgerloom.graph.projection import GIVES_EDGE, ledger_edges, transaction_vertices
 from ledgerloom.graph.summaries import source_counts
 from ledgerloom.ledger.coins import COIN, traceable_debits
-from ledgerloom.ledger.sampling import CHAIN_CANDIDATES, DEFAULT_SEED, sample_chains, sample_transactions
+from ledgerloom.ledger.sampling import CHAIN_CANDIDATES, DEFAULT_SEED, draw_debits, first_chains, sample_transactions
 from ledgerloom.operators.frames import union_all
 from ledgerloom.session import side_by_side
 from ledgerloom.sources.scratch import materialize
@@ -30,10 +30,7 @@ from ledgerloom.sources.warehouse import Warehouse
 
 CHECK_NAMES = ("tx_vertex", "tx_inputs", "tx_outputs", "utxo_chain")
 
-_LEDGER_COLUMNS = (
-    *COIN,
-    "txid", "source_index", "direction", "value", "block_height", "block_time", "address_month",
-)
+_LEDGER_COLUMNS = (*COIN, "txid", "source_index", "direction", "value", "block_height", "block_time", "address_month")
 
 
 @dataclass(frozen=True)
@@ -134,9 +131,10 @@ class GraphAudit:
             imported = between("output_month", options.first_imported_month, None)
             chains = chains_in_order(traceable_debits(self._month_ledger), self._ledger).where(imported)
         else:
-            draw = (options.chain_samples, options.seed, options.chain_candidates)
-            chains = materialize(sample_chains(self._ledger, *draw, options.first_imported_month or 0))
+            drawn = draw_debits(self._month_ledger, options.chain_candidates, options.seed)
+            chains = first_chains(drawn, self._ledger, options.chain_samples, options.first_imported_month or 0)
         if options.month is not None or options.chain_samples is not None:
+            chains = materialize(chains)
             ends = f"explode(array({tx_vid('txid')}, {tx_vid('utxo_txid')})) AS vid"
             graph = graph.around(chains.selectExpr(ends))
         subject = "concat(utxo_txid, ':', utxo_vout, ' > ', address, ' > ', txid, ':', source_index)"

@@ -24,8 +24,9 @@ class Graph:
     outputs: DataFrame
 
     @classmethod
-    def read(cls, warehouse: Warehouse) -> Graph:
-        return cls(*map(warehouse.read, GRAPH_TABLES))
+    def read(cls, warehouse: Warehouse, missing_ok: bool = False) -> Graph:
+        """The graph that a warehouse holds."""
+        return cls(*(warehouse.read(table, missing_ok) for table in GRAPH_TABLES))
 
     def around(self, transactions: DataFrame) -> Graph:
         """The vertices and edges of the transactions with the given ``vid``, and few others, unshuffled."""

@@ -116,7 +116,7 @@ def approx_neighborhood_sizes(spark: SparkSession, root: str) -> DataFrame:
 def trace_coin_descendants(spark: SparkSession, root: str) -> DataFrame:
     """The transactions that the coins of each requested transaction passed through, for six generations."""
     store = Warehouse(spark, root)
-    return traversal.coin_descendants(store.current(LEDGER), store.read(LOOKUP_REQUESTS))
+    return traversal.coin_descendants(store.read(LEDGER), store.read(LOOKUP_REQUESTS))
 
 
 def shortest_paths(spark: SparkSession, root: str) -> DataFrame:

@@ -53,7 +53,7 @@ def neighborhoods(inputs: DataFrame, outputs: DataFrame, starts: DataFrame, max_
     """
     origins = starts.where("address IS NOT NULL").selectExpr("*", f"{address_vid('address')} AS origin")
     hop = [edges.select("src", "dst") for edges in (inputs, outputs)]
-    reached = reach(origins.select("origin"), hop, max_hops)
+    reached = reach(origins, hop, max_hops)
     listed = skew_join(reached, origins.distinct(), ["origin"])
     return listed.selectExpr(*starts.columns, "vertex AS neighbor_vid", "hops")
 
@@ -82,24 +82,23 @@ def high_value_neighborhoods(
     return neighborhoods(inputs, outputs, materialize(largest), max_hops)
 
 
-def coin_descendants(ledger: DataFrame, requests: DataFrame, generations: int = 6) -> DataFrame:
+def coin_descendants(stored_ledger: DataFrame, requests: DataFrame, generations: int = 6) -> DataFrame:
     """The transactions that spent each requested transaction's coins, and those that spent theirs, and so on.
 
     This follows coins, not addresses. A descendant's credits are given in full; they do not say how much
-    of them stems from the start.
+    of them stems from the start. ``stored_ledger`` holds all versions, so that no other credits are shuffled.
     """
-    spends = ledger.where(f"{IS_DEBIT} AND {non_empty('txid', 'utxo_txid')}")
+    spends = current_rows(stored_ledger, LEDGER.key).where(f"{IS_DEBIT} AND {non_empty('txid', 'utxo_txid')}")
     children = materialize(spends.selectExpr("utxo_txid AS src", "txid AS dst").distinct())
     starts = requests.where("txid IS NOT NULL").selectExpr("request_id", "txid AS origin")
+    descendants = materialize(reach(starts, [children], generations).where("hops > 0"))
     credits = (
-        ledger.where(IS_CREDIT)
+        current_rows(prefilter(stored_ledger.where(IS_CREDIT), "txid", descendants, "vertex"), LEDGER.key)
         .groupBy(*named(vertex="txid"))
         .agg(*named(credit_count="count(*)", credit_value="sum(value)"))
     )
     return (
-        reach(starts.select("origin"), [children], generations)
-        .where("hops > 0")
-        .join(credits, "vertex", "left")
+        descendants.join(credits, "vertex", "left")
         .join(starts, "origin")
         .select(
             "request_id",

@@ -208,7 +208,7 @@ def sample_transactions(spark: SparkSession, root: str) -> DataFrame:
 
 def sample_spend_chains(spark: SparkSession, root: str) -> DataFrame:
     """Five create-then-spend chains of each month to audit, the same in every run."""
-    return sampling.sample_chains(Warehouse(spark, root).current(LEDGER)).selectExpr(
+    return sampling.sample_chains(Warehouse(spark, root).read(LEDGER)).selectExpr(
         "address_month",
         "place",
         "address",

@@ -15,7 +15,9 @@ from ledgerloom.ledger.blocks import standing_headers
 from ledgerloom.ledger.coins import spend_chains, traceable_debits
 from ledgerloom.operators.joins import prefilter
 from ledgerloom.operators.ranking import top_rows_per_group
+from ledgerloom.operators.versions import current_rows
 from ledgerloom.sources.scratch import materialize
+from ledgerloom.sources.tables import LEDGER
 
 DEFAULT_SEED = "audit"
 CHAIN_CANDIDATES = 5000
@@ -45,21 +47,24 @@ def sample_transactions(transactions: DataFrame, size: int = 5, seed: str = DEFA
     return top_rows_per_group(drawn, ["transaction_month"], ["draw", "txid"], size).drop("draw")
 
 
-def sample_chains(
-    ledger: DataFrame,
-    size: int = 5,
-    seed: str = DEFAULT_SEED,
-    candidates: int = CHAIN_CANDIDATES,
-    first_month: int = FIRST_MONTH,
-) -> DataFrame:
-    """Draw ``size`` create-then-spend chains from every month of the current ledger, numbered in ``place``.
-
-    The draw has two stages: ``candidates`` debits per month, then the first of these whose coin was made
-    between ``first_month`` and the month in which it was spent.
-    """
+def draw_debits(ledger: DataFrame, size: int = CHAIN_CANDIDATES, seed: str = DEFAULT_SEED) -> DataFrame:
+    """The first stage of a sample of spend chains: ``size`` debits from every month of the current ledger."""
     debits = _with_draw(traceable_debits(ledger), ["txid", "address", "utxo_txid"], seed)
     debits = debits.selectExpr(*_DEBIT_ORDER, "address_month", "utxo_txid", "utxo_vout", "value")
-    drawn = materialize(top_rows_per_group(debits, ["address_month"], _DEBIT_ORDER, candidates).drop("place"))
-    makers = prefilter(ledger, "txid", drawn, "utxo_txid")
-    chains = spend_chains(drawn, makers).where(f"output_month BETWEEN {first_month:d} AND address_month")
+    return materialize(top_rows_per_group(debits, ["address_month"], _DEBIT_ORDER, size).drop("place"))
+
+
+def first_chains(drawn: DataFrame, ledger: DataFrame, size: int = 5, first_month: int = FIRST_MONTH) -> DataFrame:
+    """The second stage: each month's first ``size`` drawn debits with a credit, numbered in ``place``.
+
+    The coin must have been made between ``first_month`` and the month in which it was spent.
+    """
+    chains = spend_chains(drawn, ledger).where(f"output_month BETWEEN {first_month:d} AND address_month")
     return top_rows_per_group(chains, ["address_month"], [*_DEBIT_ORDER, "output_index"], size).drop("draw")
+
+
+def sample_chains(stored_ledger: DataFrame, size: int = 5, seed: str = DEFAULT_SEED) -> DataFrame:
+    """Both stages over all stored versions, shuffling only the credits that a drawn debit may name."""
+    drawn = draw_debits(current_rows(stored_ledger, LEDGER.key), seed=seed)
+    makers = current_rows(prefilter(stored_ledger, "txid", drawn, "utxo_txid"), LEDGER.key)
+    return first_chains(drawn, makers, size)

@@ -84,8 +84,8 @@ class TemporaryFolder(Location):
     It goes at the end of its ``with`` block or, without one, when the application ends.
     """
 
-    def __init__(self, parent: Location) -> None:
-        super().__init__(parent.spark, (parent / unique_name()).path)
+    def __init__(self, parent: Location, prefix: str = "") -> None:
+        super().__init__(parent.spark, (parent / (prefix + unique_name())).path)
         self.make_folder()
         self._files.deleteOnExit(self._handle)
 
@@ -118,9 +118,7 @@ class Publication:
 
     def withdraw(self, name: str) -> None:
         """Take ``name`` out of the root and into the archive, if it is there."""
-        published = self.root / name
-        if published.exists():
-            published.move_to(self.archive / name)
+        self._swap(name, None)
 
     def publish(self, name: str, staged: Location | None = None) -> None:
         """Let what was staged, by default under the same name, replace ``name``.
@@ -128,6 +126,29 @@ class Publication:
         If nothing was staged, nothing stays published.
         """
         staged = staged or self.staging / name
-        self.withdraw(name)
-        if staged.exists():
-            staged.move_to(self.root / name)
+        self._swap(name, staged if staged.exists() else None)
+
+    def _swap(self, name: str, successor: Location | None) -> None:
+        """The old folder waits in a known place until the new one is in, so a stop in between loses nothing."""
+        place, waiting = self.root / name, _waiting_place(self.root, name)
+        if place.exists():
+            if waiting.exists():
+                waiting.move_to(self.archive / f"{name}.earlier")
+            place.move_to(waiting)
+        if successor:
+            successor.move_to(place)
+        if waiting.exists():
+            waiting.move_to(self.archive / name)
+
+
+def published(root: Location, name: str) -> Location:
+    """Where ``name`` is to be read: in its place or, if a swap was cut short, where that left it."""
+    place = root / name
+    if place.exists():
+        return place
+    waiting = _waiting_place(root, name)
+    return waiting if waiting.exists() else place
+
+
+def _waiting_place(root: Location, name: str) -> Location:
+    return root / "_outgoing" / name

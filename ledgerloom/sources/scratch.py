@@ -30,7 +30,7 @@ def shared_folder(spark: SparkSession) -> Location:
 
 def scratch_folder(spark: SparkSession) -> TemporaryFolder:
     """A new, empty folder inside the shared one."""
-    return TemporaryFolder(shared_folder(spark) / "ledgerloom")
+    return TemporaryFolder(shared_folder(spark), prefix="ledgerloom-")
 
 
 def materialize(rows: DataFrame) -> DataFrame:

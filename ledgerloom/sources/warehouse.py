@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.types import StructType
 
 from ledgerloom.functions.ranges import MonthRange
 from ledgerloom.operators.frames import empty_frame, union_all
 from ledgerloom.operators.versions import current_rows, current_rows_where, first_per_key
 from ledgerloom.session import side_by_side
-from ledgerloom.sources.folders import Location, publishing
+from ledgerloom.sources.folders import Location, published, publishing
 from ledgerloom.sources.scratch import PARQUET_OPTIONS, scratch_folder
 from ledgerloom.sources.tables import FLAG, LONG, Table
 
@@ -34,24 +35,31 @@ class Warehouse:
         return cls(spark, scratch_folder(spark).path)
 
     def is_same(self, other: Warehouse) -> bool:
+        """Whether both name one folder."""
         return self.root.uri == other.root.uri
 
     def has(self, table: Table) -> bool:
-        return (self.root / _base_name(table)).exists() or bool(self._upsert_numbers(table))
+        """Whether the table was ever written, even without rows."""
+        return self._base(table).exists() or bool(self._upsert_numbers(table))
+
+    def create(self, table: Table) -> None:
+        """Make an empty table unless there is one, so that a stream can wait for its first rows."""
+        if not self.has(table):
+            self._base(table).make_folder()
 
     def read(self, table: Table, missing_ok: bool = False) -> DataFrame:
         """All stored rows; in a versioned table these include repeated and superseded ones."""
-        has_upserts = bool(self._upsert_numbers(table))
-        base = self.root / _base_name(table)
-        if (missing_ok or has_upserts) and not base.exists():
-            rows = empty_frame(self.spark, table.schema)
-        else:
-            rows = self._scan(table, base)
-        if not has_upserts:
-            return rows
+        base = self._base(table)
+        if not self._upsert_numbers(table):
+            is_missing = missing_ok and not base.exists()
+            return empty_frame(self.spark, table.schema) if is_missing else self._scan(table, base)
         upserts = self._scan(table.with_columns(removed=FLAG, upsert=LONG), self.root / _upserts_name(table))
-        newest = first_per_key(union_all(rows, upserts), table.key, ["upsert DESC"])
-        return newest.where("removed IS NOT TRUE").drop("removed", "upsert")
+        newest = first_per_key(upserts, table.key, ["upsert DESC"]).where("removed IS NOT TRUE")
+        rows = newest.drop("removed", "upsert")
+        if not base.exists():
+            return rows
+        # While the upserts are small the planner broadcasts their keys, and the base is not shuffled.
+        return union_all(rows, self._scan(table, base).join(upserts, list(table.key), "left_anti"))
 
     def current(self, table: Table, where: str | None = None) -> DataFrame:
         """The current row of every key, chosen over the whole table before ``where`` applies."""
@@ -64,15 +72,17 @@ class Warehouse:
 
     def stream(self, table: Table, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """The rows of an appended table as a stream, in batches of bounded size. No file is too old."""
-        base = self.root / _base_name(table)
-        reader = self.spark.readStream.schema(table.schema)
-        reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+        base = self._base(table)
         # The file source takes a folder or a pattern, so a single file is named by a pattern.
-        return reader.parquet((self.root / f"{{{_base_name(table)}}}").path if base.is_file() else base.path)
+        path = (self.root / f"{{{_base_name(table)}}}").path if base.is_file() else base.path
+        # A column that comes from folder names is read last, also if those folders only appear later.
+        schema = StructType(sorted(table.schema, key=lambda field: field.name == table.month))
+        reader = self.spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+        return reader.parquet(path).selectExpr(*table.columns)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows. In a versioned table, adding the same rows again changes no current row."""
-        base = self.root / _base_name(table)
+        base = self._base(table)
         if base.is_file() or table.month and any(name.endswith(".parquet") for name in base.names()):
             raise ValueError(f"{base.path} is a single file or not split by month: compact it before appending")
         _writer(table, _arrange(table, rows)).mode("append").parquet(base.path)
@@ -110,6 +120,9 @@ class Warehouse:
         """Rewrite a table without its superseded rows and with its upserts folded in."""
         self.replace(table, self.current(table) if table.versioned else self.read(table))
 
+    def _base(self, table: Table) -> Location:
+        return published(self.root, _base_name(table))
+
     def _scan(self, table: Table, location: Location) -> DataFrame:
         rows = self.spark.read.schema(table.schema).parquet(location.path)
         return rows if rows.columns == table.columns else rows.selectExpr(*table.columns)

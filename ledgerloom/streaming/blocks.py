@@ -13,7 +13,7 @@ from ledgerloom.ledger.unfold import block_figures
 from ledgerloom.plans.block_sync import append_blocks
 from ledgerloom.sources.replies import parse_replies, rejected_replies, usable_blocks
 from ledgerloom.sources.scratch import materialized
-from ledgerloom.sources.tables import DOWNSTREAM_TABLES, LONG, REJECTED_REPLIES, TEXT, Table, struct
+from ledgerloom.sources.tables import DOWNSTREAM_TABLES, LONG, REJECTED_REPLIES, STORE_TABLES, TEXT, Table, struct
 from ledgerloom.streaming.runner import Follower
 
 _COUNTS = dict.fromkeys(("tx_count", "input_count", "output_count", "null_addresses", "ledger_count"), LONG)
@@ -32,6 +32,8 @@ def follow_node(replies: DataFrame, follower: Follower) -> None:
             append_blocks(usable_blocks(parsed), follower.target)
             follower.target.upsert(REJECTED_REPLIES, rejected_replies(parsed))
 
+    for table in STORE_TABLES:
+        follower.target.create(table)
     follower.start("node", replies, load)
 
 
@@ -41,6 +43,8 @@ def follow_blocks(blocks: DataFrame, follower: Follower) -> None:
     def load(batch: DataFrame, _batch_id: int) -> None:
         append_blocks(batch, follower.target, DOWNSTREAM_TABLES)
 
+    for table in DOWNSTREAM_TABLES:
+        follower.target.create(table)
     follower.start("blocks", blocks, load)
 
 

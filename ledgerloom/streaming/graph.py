@@ -1,4 +1,9 @@
-"""Keeping a graph in step with the ledger."""
+"""Keeping a graph in step with the ledger.
+
+Each ledger row makes three *claims*: on its edge, on its transaction's vertex and on its address's vertex. A
+row that cannot be loaded claims a line in the list of skipped rows instead. One streaming aggregation keeps
+the strongest claim on every element.
+"""
 
 from __future__ import annotations
 
@@ -11,7 +16,7 @@ from ledgerloom.sources.scratch import materialized
 from ledgerloom.sources.tables import ADDRESS_VERTICES, SKIPPED_LEDGER_ROWS, TX_VERTICES, WIDE_EDGE_TABLES
 from ledgerloom.streaming.runner import Follower
 
-# The greatest row in this order wins, among the columns that its kind of element keeps.
+# Claims are compared by these columns in turn; those that an element does not keep are null.
 _CONTENT = (
     "revision", "ingest_seq", "value", "block_height", "block_time", "block_hash", "hash",
     "source_index", "direction", "utxo_txid", "utxo_vout", "value_delta",
@@ -19,7 +24,7 @@ _CONTENT = (
 
 
 def _claim(kind: str, keeps: tuple[str, ...], **identity: str) -> str:
-    """A ledger row's bid for one element of the graph: which it is, and what it would hold."""
+    """A struct with the ``identity`` of one element and the ``content`` that a ledger row would give it."""
     element = {name: identity.get(name, "NULL") for name in ("txid", "address", "side", "place", "arrival")}
     content = record(**{name: name if name in keeps else "NULL" for name in _CONTENT}) if keeps else "NULL"
     return record(**element, kind=f"'{kind}'", content=content)

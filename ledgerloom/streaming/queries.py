@@ -42,39 +42,39 @@ def stream_block_checks(spark: SparkSession, root: str) -> DataFrame:
     """The findings on each nested block, made as it arrived."""
     follower = _catch_up(spark)
     blocks.check_blocks(Warehouse(spark, root).stream(NESTED_PAYMENTS), follower)
-    return follower.target.read(blocks.BLOCK_FINDINGS)
+    return follower.target.read(blocks.BLOCK_FINDINGS, missing_ok=True)
 
 
 def stream_sync_graph(spark: SparkSession, root: str) -> DataFrame:
     """Each transaction's edges and values in the graph that streaming the ledger builds."""
     follower = _catch_up(spark)
     graph.follow_ledger_into_graph(Warehouse(spark, root).stream(LEDGER), follower)
-    return vertex_degrees(Graph.read(follower.target))
+    return vertex_degrees(Graph.read(follower.target, missing_ok=True))
 
 
 def stream_new_addresses(spark: SparkSession, root: str) -> DataFrame:
     """The block in which each address first appeared, found by streaming the ledger."""
     follower = _catch_up(spark)
     views.track_first_appearances(Warehouse(spark, root).stream(LEDGER), follower)
-    return follower.target.read(views.FIRST_APPEARANCES)
+    return follower.target.read(views.FIRST_APPEARANCES, missing_ok=True)
 
 
 def stream_address_balances(spark: SparkSession, root: str) -> DataFrame:
     """The balance table that streaming the ledger maintains."""
     follower = _catch_up(spark)
     views.track_balances(ChangeFeed(Warehouse(spark, root).stream(LEDGER), follower))
-    return follower.target.read(views.BALANCES)
+    return follower.target.read(views.BALANCES, missing_ok=True)
 
 
 def stream_block_activity(spark: SparkSession, root: str) -> DataFrame:
     """The table of activity per height that streaming the ledger maintains."""
     follower = _catch_up(spark)
     views.track_block_activity(ChangeFeed(Warehouse(spark, root).stream(LEDGER), follower))
-    return follower.target.read(views.BLOCK_ACTIVITY)
+    return follower.target.read(views.BLOCK_ACTIVITY, missing_ok=True)
 
 
 def stream_unspent_outputs(spark: SparkSession, root: str) -> DataFrame:
     """The table of unspent coins that streaming the ledger maintains."""
     follower = _catch_up(spark)
     views.track_unspent_coins(ChangeFeed(Warehouse(spark, root).stream(LEDGER), follower))
-    return follower.target.read(views.UNSPENT_COINS)
+    return follower.target.read(views.UNSPENT_COINS, missing_ok=True)

@@ -205,10 +205,10 @@ def write_file(path: Path, table: tables.Table, rows: list[Row]) -> None:
 
 
 def add_file(root: Path, table: tables.Table, rows: list[Row]) -> Path:
-    """Let one more file of a table arrive."""
+    """Let one more file of a table arrive, all at once."""
     path = root / f"{table.name}.parquet" / f"{uuid.uuid4().hex}.parquet"
-    write_file(path, table, rows)
-    return path
+    write_file(path.with_name("_arriving"), table, rows)
+    return path.with_name("_arriving").rename(path)
 
 
 def write_tables(root: Path, **rows: list[Row]) -> str:

@@ -21,7 +21,7 @@ from ledgerloom.statements import statement, statement_of
 from ledgerloom.streaming import blocks, graph, queries, views
 from ledgerloom.streaming.changes import ChangeFeed
 from ledgerloom.streaming.runner import Follower
-from tests.chain import DAY, add_file, ledger_row
+from tests.chain import DAY, add_file, ledger_row, replies, sound_chain
 from tests.comparing import assert_matches_sql, column, rows
 from tests.rough import rough_tables
 
@@ -128,6 +128,12 @@ def test_corrections_take_back_what_earlier_batches_said(arrivals, target):
     assert arrive(corrected, stale) == ([("ann", 5, 3, 4)], ["t1"], [(0, 2, 1), (4, 1, 1)])
 
 
+def test_a_source_without_files_gives_empty_tables(spark, arrivals):
+    arrivals.create(LEDGER)
+    assert queries.stream_sync_graph(spark, arrivals.root.path).isEmpty()
+    assert queries.stream_unspent_outputs(spark, arrivals.root.path).isEmpty()
+
+
 def test_a_file_that_arrives_a_year_late_still_counts(arrivals, target):
     root = Path(arrivals.root.path)
     add_file(root, LEDGER, [ledger_row("ann", "output", "t9", 0, 5, block_height=9)])
@@ -138,14 +144,17 @@ def test_a_file_that_arrives_a_year_late_still_counts(arrivals, target):
     assert column(target.read(views.FIRST_APPEARANCES), "first_txid") == ["t1"]
 
 
-def test_a_polling_follower_picks_up_files_while_it_runs(arrivals, target):
-    add_file(Path(arrivals.root.path), LEDGER, [ledger_row("ann", "output", "t1", 0, 5)])
+def test_polling_followers_carry_replies_through_to_balances_in_one_warehouse(target):
+    target.create(tables.NODE_REPLIES)
     follower = Follower(target, poll_seconds=1)
     try:
-        views.track_balances(ChangeFeed(arrivals.stream(LEDGER, files_per_batch=1), follower))
-        add_file(Path(arrivals.root.path), LEDGER, [ledger_row("ann", "output", "t2", 0, 7)])
-        deadline = time.monotonic() + 120
-        while column(target.read(views.BALANCES, missing_ok=True), "balance") != [Decimal(12)]:
+        blocks.follow_node(target.stream(tables.NODE_REPLIES, files_per_batch=1), follower)
+        views.track_balances(ChangeFeed(target.stream(LEDGER), follower))
+        for piece in range(2):
+            add_file(Path(target.root.path), tables.NODE_REPLIES, replies(sound_chain())[piece::2])
+        expected = [0, 0, Decimal("18.5"), Decimal("79.99999999")]
+        deadline = time.monotonic() + 300
+        while column(target.read(views.BALANCES, missing_ok=True), "balance") != expected:
             assert time.monotonic() < deadline and all(query.isActive for query in follower.queries)
             time.sleep(0.5)
     finally:

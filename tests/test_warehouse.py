@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from itertools import count
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -12,6 +13,7 @@ from pyspark.errors import PySparkException
 from ledgerloom.catalog import QUERIES
 from ledgerloom.functions.ranges import HeightRange, InvalidRange, MonthRange
 from ledgerloom.ledger.activity import addresses_by_month
+from ledgerloom.sources.folders import Location
 from ledgerloom.sources.scratch import SHARED_FOLDER_SETTING, materialized, shared_folder
 from ledgerloom.sources.tables import ADDRESS_VERTICES, LEDGER
 from tests.chain import sound_chain, store_rows
@@ -45,12 +47,38 @@ def test_a_replaced_table_is_archived_and_a_failed_write_replaces_nothing(spark,
     assert (target.root / "_staging").names() == []
 
 
+def test_small_upserts_do_not_make_readers_shuffle_the_base(spark, target):
+    target.replace(ADDRESS_VERTICES, vertices(spark, "('a', '1', false)"))
+    target.upsert(ADDRESS_VERTICES, vertices(spark, "('b', '2', false)"))
+    plan = executed_plan(target.read(ADDRESS_VERTICES))
+    assert "LeftAnti" in plan and "Exchange hashpartitioning" not in plan.partition("LeftAnti")[2]
+
+
+@pytest.mark.parametrize("renames_before_stop", range(1, 5))
+def test_a_compaction_stopped_between_any_two_renames_loses_nothing(spark, target, monkeypatch, renames_before_stop):
+    target.replace(ADDRESS_VERTICES, vertices(spark, "('a', '1', false), ('b', '1', false)"))
+    target.upsert(ADDRESS_VERTICES, vertices(spark, "('b', '2', false)"))
+    move_to, renames = Location.move_to, count()
+
+    def move_or_stop(self, destination):
+        if next(renames) == renames_before_stop:
+            raise KeyboardInterrupt
+        move_to(self, destination)
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Location, "move_to", move_or_stop)
+        target.compact(ADDRESS_VERTICES)
+    assert rows(target.read(ADDRESS_VERTICES)) == [("a", "1"), ("b", "2")]
+    target.upsert(ADDRESS_VERTICES, vertices(spark, "('a', '3', false)"))
+    target.compact(ADDRESS_VERTICES)
+    assert rows(target.read(ADDRESS_VERTICES)) == [("a", "3"), ("b", "2")]
+
+
 def test_rows_materialized_for_a_block_are_gone_after_it(spark):
-    scratch = shared_folder(spark) / "ledgerloom"
-    before = scratch.names()
     with materialized(spark.range(3)) as written:
-        assert rows(written) == [(0,), (1,), (2,)]
-    assert scratch.names() == before
+        file = Location(spark, written.inputFiles()[0])
+        assert rows(written) == [(0,), (1,), (2,)] and file.uri.startswith(shared_folder(spark).uri)
+    assert not file.exists() and shared_folder(spark).exists()
 
 
 def test_a_cluster_must_name_its_shared_folder():
