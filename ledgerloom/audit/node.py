@@ -95,6 +95,12 @@ STAGES = {
 }
 
 
+def node_headers(replies: DataFrame) -> DataFrame:
+    """The header of each height's last usable document. The whole document is still validated."""
+    blocks = usable_blocks(parse_replies(replies, omit=["tx"]))
+    return current_rows(blocks, ["height"]).selectExpr("height", f"{_HEADER} AS node")
+
+
 def node_blocks(replies: DataFrame) -> DataFrame:
     """The last usable document of each height, cut down before the shuffle to what is compared."""
     output = record(n="o.n", value="o.value", type="o.scriptpubkey.type", address="o.scriptpubkey.address")

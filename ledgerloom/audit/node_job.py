@@ -24,13 +24,14 @@ FIRST_FAIL_FAST_SPAN = 256
 
 @dataclass(frozen=True)
 class Comparison:
-    """A function of node blocks, the current rows of some tables, and a grading."""
+    """How to ``parse`` replies into node blocks, and to ``compare`` these with some tables under a grading."""
 
     compare: Callable[..., DataFrame]
     tables: tuple[Table, ...]
+    parse: Callable[[DataFrame], DataFrame] = node.node_blocks
 
 
-HEADER_FIELDS = Comparison(node.check_headers, (HEADERS,))
+HEADER_FIELDS = Comparison(node.check_headers, (HEADERS,), node.node_headers)
 TRANSACTION_FIELDS = Comparison(node.check_transactions, (TRANSACTIONS,))
 CONTENTS = Comparison(node.check_contents, (TRANSACTIONS, INPUTS, OUTPUTS))
 EVERYTHING = Comparison(node.check_everything, (HEADERS, TRANSACTIONS, INPUTS, OUTPUTS))
@@ -40,15 +41,15 @@ BLOCK_SUMS = Comparison(node.compare_block_sums, (HEADERS, INPUTS, OUTPUTS))
 class NodeAudit:
     """Some of the node's replies, parsed once, and the part of the store that they cover."""
 
-    def __init__(self, store: Warehouse, replies: DataFrame | None = None) -> None:
+    def __init__(self, store: Warehouse, comparison: Comparison, replies: DataFrame | None = None) -> None:
         self.store = store
-        replies = store.read(NODE_REPLIES) if replies is None else replies
-        self.blocks = materialize(node.node_blocks(replies))
+        self.comparison = comparison
+        self.blocks = materialize(comparison.parse(store.read(NODE_REPLIES) if replies is None else replies))
         self._bounds = _height_bounds(self.blocks)
 
-    def run(self, comparison: Comparison, grading: Grading = Grading()) -> DataFrame:
+    def run(self, grading: Grading = Grading()) -> DataFrame:
         """Compare the node blocks with the current rows at their heights."""
-        return comparison.compare(self.blocks, *map(self._stored, comparison.tables), grading)
+        return self.comparison.compare(self.blocks, *map(self._stored, self.comparison.tables), grading)
 
     def _stored(self, table: Table) -> DataFrame:
         height = "height" if table == HEADERS else "block_height"
@@ -106,9 +107,9 @@ def audit_against_node(
 
     blocks, results, first_failure = [], [], None
     for span in _growing_spans(replies) if fail_fast else ["true"]:
-        audit = NodeAudit(store, replies.where(span))
+        audit = NodeAudit(store, comparison, replies.where(span))
         blocks.append(audit.blocks.select("height"))
-        results.append(materialize(audit.run(comparison, Grading(strict, keep_passed=True))))
+        results.append(materialize(audit.run(Grading(strict, keep_passed=True))))
         if fail_fast:
             first_failure = scalar(results[-1].where("status = 'FAIL'"), "min(height)")
             if first_failure is not None:

@@ -21,14 +21,14 @@ def verify_sync_consistency(spark: SparkSession, root: str) -> DataFrame:
 
     The command ``verify-sync`` adds ranges, samples, strict grading, failing fast and a JSON report.
     """
-    audit = NodeAudit(Warehouse(spark, root))
-    return node.grade_blocks(audit.blocks, audit.run(node_job.EVERYTHING))
+    audit = NodeAudit(Warehouse(spark, root), node_job.EVERYTHING)
+    return node.grade_blocks(audit.blocks, audit.run())
 
 
 def sync_check_summary(spark: SparkSession, root: str) -> DataFrame:
     """How often each check of the store against the node passed, warned and failed."""
-    audit = NodeAudit(Warehouse(spark, root))
-    return tally_by_code(audit.run(node_job.EVERYTHING, Grading(keep_passed=True)))
+    audit = NodeAudit(Warehouse(spark, root), node_job.EVERYTHING)
+    return tally_by_code(audit.run(Grading(keep_passed=True)))
 
 
 def verify_block_fields(spark: SparkSession, root: str) -> DataFrame:
@@ -36,7 +36,7 @@ def verify_block_fields(spark: SparkSession, root: str) -> DataFrame:
 
     The command ``verify-sync --checks headers`` also counts the checks per code.
     """
-    findings = NodeAudit(Warehouse(spark, root)).run(node_job.HEADER_FIELDS)
+    findings = NodeAudit(Warehouse(spark, root), node_job.HEADER_FIELDS).run()
     return findings.selectExpr("height", "code", "header_rows", "detail")
 
 
@@ -45,7 +45,7 @@ def verify_transaction_fields(spark: SparkSession, root: str) -> DataFrame:
 
     The command ``verify-sync --checks transactions`` also counts the checks per code, and can be strict.
     """
-    findings = NodeAudit(Warehouse(spark, root)).run(node_job.TRANSACTION_FIELDS)
+    findings = NodeAudit(Warehouse(spark, root), node_job.TRANSACTION_FIELDS).run()
     return findings.selectExpr("height", "txid", "code", "status AS severity")
 
 
@@ -54,7 +54,7 @@ def verify_output_fields(spark: SparkSession, root: str) -> DataFrame:
 
     The command ``verify-sync --checks contents`` also counts the checks per code, and can be strict.
     """
-    findings = NodeAudit(Warehouse(spark, root)).run(node_job.CONTENTS)
+    findings = NodeAudit(Warehouse(spark, root), node_job.CONTENTS).run()
     return findings.selectExpr("height", "txid", "n", "code", "status AS severity")
 
 
@@ -63,7 +63,7 @@ def verify_block_sums(spark: SparkSession, root: str) -> DataFrame:
 
     The command ``verify-sums`` takes a range of heights, and can be strict.
     """
-    return NodeAudit(Warehouse(spark, root)).run(node_job.BLOCK_SUMS)
+    return NodeAudit(Warehouse(spark, root), node_job.BLOCK_SUMS).run()
 
 
 def verify_unfold_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -75,8 +75,8 @@ def verify_sync(run: Invocation) -> int:
 def verify_sums(run: Invocation) -> int:
     """Compare each block's totals paid and spent with the node's. Exits with 1 if a block fails."""
     in_range = run.heights().covers("height")
-    audit = node_job.NodeAudit(run.store, run.store.read(NODE_REPLIES).where(in_range))
-    sums = materialize(audit.run(node_job.BLOCK_SUMS, Grading(strict=run.args.strict)))
+    audit = node_job.NodeAudit(run.store, node_job.BLOCK_SUMS, run.store.read(NODE_REPLIES).where(in_range))
+    sums = materialize(audit.run(Grading(strict=run.args.strict)))
     run.report("block_sums", sums.orderBy("height"))
     return SUCCESS if sums.where("verdict = 'FAIL'").isEmpty() else FAILURE
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from ledgerloom.functions.expressions import named
 from ledgerloom.graph.traversal import request_ends, two_way_hop
 from ledgerloom.operators.frames import union_all
+from ledgerloom.operators.joins import broadcast_if_small
 from ledgerloom.operators.reach import follow
 from ledgerloom.sources.scratch import materialize
 
@@ -35,7 +36,7 @@ def hop_distances(inputs: DataFrame, outputs: DataFrame, requests: DataFrame, ma
         unsettled = progress.where("NOT is_settled")
         if unsettled.isEmpty():
             return union_all(*answers).selectExpr("request_id", f"IF(met <= {max_hops:d}, met, NULL) AS hops")
-        searches = reached.join(unsettled, "request_id").selectExpr(*reached.columns, moves)
+        searches = reached.join(broadcast_if_small(unsettled), "request_id").selectExpr(*reached.columns, moves)
 
 
 def _progress(reached: DataFrame, max_hops: int) -> DataFrame:

@@ -8,7 +8,7 @@ from ledgerloom.functions.expressions import named
 from ledgerloom.functions.ids import address_vid, tx_vid
 from ledgerloom.graph.model import Graph
 from ledgerloom.ledger.lookups import match_requests
-from ledgerloom.operators.joins import fetch, tiled_join
+from ledgerloom.operators.joins import broadcast_if_small, fetch, tiled_join
 from ledgerloom.sources.tables import EDGE_KEY
 
 
@@ -18,7 +18,7 @@ def transaction_neighborhoods(graph: Graph, requests: DataFrame) -> DataFrame:
     edge = ("edge_rank", "utxo_txid", "utxo_vout", "value")
     inputs = graph.inputs.selectExpr("dst AS vid", "'input' AS side", "src AS address_vid", *edge)
     outputs = graph.outputs.selectExpr("src AS vid", "'output' AS side", "dst AS address_vid", *edge)
-    dated = wanted.join(graph.vertices.join(wanted, "vid", "left_semi"), "vid", "left")
+    dated = wanted.join(graph.vertices.join(broadcast_if_small(wanted), "vid", "left_semi"), "vid", "left")
     return fetch(inputs.union(outputs), dated, ["vid"]).selectExpr(
         "request_id", "side", "address_vid", *edge, "block_height", "block_time"
     )
@@ -26,7 +26,7 @@ def transaction_neighborhoods(graph: Graph, requests: DataFrame) -> DataFrame:
 
 def funding_edges(inputs: DataFrame, outputs: DataFrame, requests: DataFrame) -> DataFrame:
     """For each input of a requested transaction, the very output edge that made its coin, if the graph has it."""
-    spends = inputs.join(requests.selectExpr("request_id", f"{tx_vid('txid')} AS dst"), "dst")
+    spends = inputs.join(broadcast_if_small(requests.selectExpr("request_id", f"{tx_vid('txid')} AS dst")), "dst")
     wanted = spends.select(
         "request_id",
         *named(input_rank="edge_rank", spent="value", src=tx_vid("utxo_txid"), dst="src", edge_rank="utxo_vout"),
@@ -55,7 +55,7 @@ def payees_of_matches(vertices: DataFrame, outputs: DataFrame, requests: DataFra
 def one_hop(inputs: DataFrame, outputs: DataFrame, addresses: DataFrame) -> DataFrame:
     """The output edges of every transaction that one of the given addresses paid into."""
     starts = addresses.selectExpr("address", f"{address_vid('address')} AS src").distinct()
-    paid_into = inputs.join(starts, "src").selectExpr("address", "dst AS src").distinct()
+    paid_into = inputs.join(broadcast_if_small(starts), "src").selectExpr("address", "dst AS src").distinct()
     return fetch(outputs, paid_into, ["src"]).selectExpr(
         "address", "src AS tx_vid", "dst AS neighbor_vid", "edge_rank", "value"
     )

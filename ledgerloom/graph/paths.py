@@ -14,7 +14,7 @@ from ledgerloom.functions.expressions import named
 from ledgerloom.functions.ids import address_vid, tx_vid
 from ledgerloom.graph.traversal import request_ends, two_way_hop
 from ledgerloom.operators.frames import union_all
-from ledgerloom.operators.joins import prefilter, skew_join, spread_evenly
+from ledgerloom.operators.joins import broadcast_if_small, prefilter, skew_join, spread_evenly
 from ledgerloom.operators.reach import follow
 from ledgerloom.operators.versions import current_rows
 from ledgerloom.sources.scratch import materialize
@@ -43,7 +43,7 @@ def find_paths(
     middles = materialize(_middles(ends, union_all(*trails.values())))
     if shortest_only:
         nearest = middles.groupBy("request_id").agg(*named(step="min(step)"))
-        middles = middles.join(materialize(nearest), ["request_id", "step"])
+        middles = middles.join(broadcast_if_small(materialize(nearest)), ["request_id", "step"])
 
     def starting_at(step: int) -> DataFrame:
         return middles.where(f"step = {step}").selectExpr("request_id", "source", "target", "array(vertex) AS vids")
@@ -69,7 +69,7 @@ def _trails(origins: DataFrame, hop: list[DataFrame], steps: int) -> dict[int, D
 def _middles(ends: DataFrame, trails: DataFrame) -> DataFrame:
     """The vertices that both searches of a request reach with the same ``step``."""
     return (
-        trails.join(ends, ["forward", "origin"])
+        trails.join(broadcast_if_small(ends), ["forward", "origin"])
         .where("vertex NOT IN (source, target)")
         .groupBy("request_id", "source", "target", "step", "vertex")
         .agg(*named(is_middle="bool_or(forward) AND bool_or(NOT forward)"))

@@ -13,7 +13,7 @@ from ledgerloom.functions.expressions import named, non_empty, record, rows_of
 from ledgerloom.functions.ids import address_vid
 from ledgerloom.ledger.balances import received_totals
 from ledgerloom.operators.frames import union_all
-from ledgerloom.operators.joins import prefilter, skew_join
+from ledgerloom.operators.joins import broadcast_if_small, prefilter, skew_join
 from ledgerloom.operators.ranking import number_rows, top_rows
 from ledgerloom.operators.reach import reach
 from ledgerloom.operators.versions import current_rows
@@ -54,7 +54,7 @@ def neighborhoods(inputs: DataFrame, outputs: DataFrame, starts: DataFrame, max_
     origins = starts.where("address IS NOT NULL").selectExpr("*", f"{address_vid('address')} AS origin")
     hop = [edges.select("src", "dst") for edges in (inputs, outputs)]
     reached = reach(origins, hop, max_hops)
-    listed = skew_join(reached, origins.distinct(), ["origin"])
+    listed = skew_join(reached, broadcast_if_small(origins.distinct()), ["origin"])
     return listed.selectExpr(*starts.columns, "vertex AS neighbor_vid", "hops")
 
 
@@ -99,7 +99,7 @@ def coin_descendants(stored_ledger: DataFrame, requests: DataFrame, generations:
     )
     return (
         descendants.join(credits, "vertex", "left")
-        .join(starts, "origin")
+        .join(broadcast_if_small(starts), "origin")
         .select(
             "request_id",
             *named(
@@ -119,23 +119,19 @@ def estimate_neighborhood_sizes(inputs: DataFrame, outputs: DataFrame, max_hops:
     reaches and merges in those of its successors, so a hop costs one sketch per edge however large the
     neighbourhoods are.
     """
-    spends = inputs.selectExpr("src AS address_vid", "dst AS tx_vid").distinct()
+    spends = materialize(inputs.selectExpr("src AS address_vid", "dst AS tx_vid").distinct())
     payments = outputs.selectExpr("src AS tx_vid", "dst AS address_vid")
-    sketch = f"hll_sketch_agg(address_vid, {NEIGHBORHOOD_SKETCH_BITS})"
-    themselves = spends.groupBy("address_vid").agg(*named(sketch=sketch))
-    paid_directly = payments.groupBy("tx_vid").agg(*named(sketch=sketch))
-
-    def merge_by(key: str, *sketches: DataFrame) -> DataFrame:
-        stacked = union_all(*(frame.select(key, "sketch") for frame in sketches))
-        return stacked.groupBy(key).agg(*named(sketch="hll_union_agg(sketch)"))
+    of_addresses = named(sketch=f"hll_sketch_agg(address_vid, {NEIGHBORHOOD_SKETCH_BITS})")
+    merged = named(sketch="hll_union_agg(sketch)")
 
+    reached = spends.groupBy("address_vid").agg(*of_addresses)
+    onward = payments.groupBy("tx_vid").agg(*of_addresses)
     estimates = []
-    from_transaction = paid_directly
     for hops in range(1, max_hops + 1):
-        onward = skew_join(spends, from_transaction, ["tx_vid"])
-        from_address = materialize(merge_by("address_vid", themselves, onward))
-        estimates.append(from_address.select("address_vid", *named(hops=f"{hops}", size="hll_sketch_estimate(sketch)")))
-        from_transaction = merge_by("tx_vid", paid_directly, payments.join(from_address, "address_vid"))
+        gained = skew_join(spends, onward, ["tx_vid"]).drop("tx_vid")
+        reached = materialize(union_all(reached, gained).groupBy("address_vid").agg(*merged))
+        estimates.append(reached.selectExpr("address_vid", f"{hops} AS hops", "hll_sketch_estimate(sketch) AS size"))
+        onward = skew_join(payments, reached, ["address_vid"]).groupBy("tx_vid").agg(*merged)
 
     never_falling = "max(size) OVER (PARTITION BY address_vid ORDER BY hops)"
     return union_all(*estimates).selectExpr("address_vid", "hops", f"{never_falling} AS estimated_addresses")

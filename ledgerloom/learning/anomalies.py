@@ -16,7 +16,9 @@ from ledgerloom.functions.amounts import IS_CREDIT, IS_DEBIT, array_total
 from ledgerloom.functions.expressions import first_label, named, non_empty
 from ledgerloom.functions.ids import address_vid
 from ledgerloom.learning.features import MINTS_COINS, log_size, standard_scores
+from ledgerloom.operators.frames import union_all
 from ledgerloom.operators.joins import skew_join
+from ledgerloom.session import side_by_side
 from ledgerloom.sources.scratch import materialize
 
 UNITS_PER_COIN = 100_000_000
@@ -41,7 +43,7 @@ FEATURES = {
 def transaction_features(
     transactions: DataFrame, ledger: DataFrame, inputs: DataFrame, outputs: DataFrame
 ) -> DataFrame:
-    """One row of features per current transaction that mints no coins."""
+    """One row of features per current transaction."""
     degrees = (
         inputs.selectExpr("src AS address_vid")
         .union(outputs.select("dst"))
@@ -65,15 +67,24 @@ def transaction_features(
             )
         )
     )
-    payments = transactions.where(f"NOT {MINTS_COINS}").join(neighborhoods, "txid", "left")
-    return payments.select("txid", "block_height", *named(**FEATURES))
+    described = transactions.join(neighborhoods, "txid", "left")
+    return described.select("txid", "block_height", *named(mints=MINTS_COINS, **FEATURES))
 
 
 def score_transactions(features: DataFrame) -> DataFrame:
-    """Per transaction a ``score``, about 1 for a typical one, and the feature that adds most to it."""
+    """Per transaction a ``score``, about 1 for a typical one, and the feature that adds most to it.
+
+    Transactions that mint coins look nothing like payments, so each is measured against its own kind.
+    """
     features = materialize(features)
+    kinds = (features.where("mints"), features.where("NOT mints"))
+    return union_all(*side_by_side(features.sparkSession, _score_among, kinds))
+
+
+def _score_among(features: DataFrame) -> DataFrame:
+    identity = ("txid", "block_height", "mints")
     standard = standard_scores(features, {name: name for name in FEATURES})
-    scaled = features.select("txid", "block_height", *named(**standard))
+    scaled = features.select(*identity, *named(**standard))
     products = ", ".join(f"coalesce(avg({left} * {right}), 0)" for left, right in product(FEATURES, repeat=2))
     correlations = np.reshape(scaled.selectExpr(f"array({products})").first()[0], (len(FEATURES), -1))
     precision = np.linalg.inv(correlations + SHRINKAGE * np.eye(len(FEATURES)))
@@ -84,9 +95,8 @@ def score_transactions(features: DataFrame) -> DataFrame:
     # The squared distance is the sum of these shares, one for each feature.
     shares = {name: f"{name} * ({weighted_sum(weights)})" for name, weights in zip(FEATURES, precision)}
     largest = f"greatest({', '.join(FEATURES)})"
-    return scaled.select("txid", "block_height", *named(**shares)).select(
-        "txid",
-        "block_height",
+    return scaled.select(*identity, *named(**shares)).select(
+        *identity,
         *named(
             score=f"sqrt(greatest({' + '.join(FEATURES)}, 0D) / {len(FEATURES)})",
             main_reason=first_label(**{name: f"{name} = {largest}" for name in FEATURES}),

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.ids import tx_vid
-from ledgerloom.operators.joins import prefilter
+from ledgerloom.operators.joins import broadcast_if_small, is_large, prefilter
 from ledgerloom.operators.versions import current_rows
+from ledgerloom.sources.scratch import materialize
 
 # Heights and times are cut into cells of 2**bits that wrap around, so even an open range has few cells.
 CELLS = 512
@@ -44,6 +45,9 @@ def match_requests(rows: DataFrame, requests: DataFrame) -> DataFrame:
     filed = requests.selectExpr(
         "struct(*) AS request", f"CASE {axis} END AS filed_axis", f"explode(CASE {slots} END) AS filed_slot"
     )
+    if is_large(rows):
+        # A range is filed under many cells, which only the written size shows.
+        filed = materialize(filed)
     row_slots = (
         "xxhash64(txid)",
         "xxhash64(block_hash)",
@@ -52,7 +56,7 @@ def match_requests(rows: DataFrame, requests: DataFrame) -> DataFrame:
     )
     return (
         rows.selectExpr("*", f"posexplode(array({', '.join(row_slots)})) AS (axis, slot)")
-        .join(filed, F.expr(f"slot = filed_slot AND axis = filed_axis AND {_MEETS_REQUEST}"))
+        .join(broadcast_if_small(filed), F.expr(f"slot = filed_slot AND axis = filed_axis AND {_MEETS_REQUEST}"))
         .selectExpr("request.request_id", *rows.columns)
     )
 

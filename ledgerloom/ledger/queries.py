@@ -16,6 +16,7 @@ from ledgerloom.ledger import (
     sampling,
     unfold,
 )
+from ledgerloom.operators.joins import broadcast_if_small, skew_join
 from ledgerloom.operators.versions import current_rows
 from ledgerloom.sources.tables import (
     ADDRESS_REQUESTS,
@@ -81,7 +82,8 @@ def address_profiles(spark: SparkSession, root: str) -> DataFrame:
 def address_statements(spark: SparkSession, root: str) -> DataFrame:
     """A statement, height by height and with a running balance, for each requested address."""
     store = Warehouse(spark, root)
-    requested = store.read(LEDGER).join(store.read(ADDRESS_REQUESTS), "address", "left_semi")
+    requests = broadcast_if_small(store.read(ADDRESS_REQUESTS))
+    requested = skew_join(store.read(LEDGER), requests, ["address"], "left_semi")
     return balances.statements(current_rows(requested, LEDGER.key))
 
 

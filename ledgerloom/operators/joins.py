@@ -14,6 +14,9 @@ from ledgerloom.sources.scratch import materialize
 # Below this size, shuffling a whole table costs less than the extra stages that would avoid it.
 LARGE_TABLE_BYTES = 16 << 20
 
+# Parquet can be tens of times smaller than its rows are in memory, so this is well below Spark's own limit.
+BROADCAST_BYTES = 2 << 20
+
 FILTER_WORDS = 1 << 21
 
 ROWS_PER_TILE_SIDE = 500
@@ -26,6 +29,15 @@ def is_large(table: DataFrame) -> bool:
     return estimated_bytes(table) >= LARGE_TABLE_BYTES
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark rows for broadcast if the files they come from are small; otherwise they are joined by shuffle.
+
+    Joining a few requests by shuffle would gather all rows of a requested hub in one partition, so this
+    is not left to the session's broadcast setting.
+    """
+    return F.broadcast(rows) if estimated_bytes(rows) <= BROADCAST_BYTES else rows
+
+
 def prefilter(rows: DataFrame, key: str, wanted: DataFrame, wanted_key: str | None = None) -> DataFrame:
     """Drop, without shuffling them, most of the rows whose key is not in ``wanted``.
 
@@ -67,8 +79,11 @@ def fetch(table: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
     Against a large table, ``wanted`` is written first so that the planner knows its size. If it is small,
     it is broadcast and the table is only scanned; if not, just the rows that may match are shuffled.
     """
-    if is_large(table):
-        wanted = materialize(wanted)
+    if not is_large(table):
+        return skew_join(wanted, table, key)
+    wanted = materialize(wanted)
+    if estimated_bytes(wanted) <= BROADCAST_BYTES:
+        return F.broadcast(wanted).join(table, list(key))
     return skew_join(wanted, prefilter(table, ", ".join(key), wanted), key)
 
 

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions.expressions import named, sort_columns
+from ledgerloom.operators.joins import broadcast_if_small
 from ledgerloom.sources.scratch import materialize
 
 # Up to this many rows per group, Spark itself cuts each task's rows before the shuffle.
@@ -63,7 +64,8 @@ def number_rows(
         .agg(*named(_rows="count(*)", _last_id="max(_id)"))
         .selectExpr(*group, "_slice", f"sum(_rows) {_over(group, ['_slice'])} - _last_id AS _shift")
     )
-    return sliced.join(shifts, [*group, "_slice"]).selectExpr(*group, *keep, "_id + _shift AS place")
+    shifted = sliced.join(broadcast_if_small(shifts), [*group, "_slice"])
+    return shifted.selectExpr(*group, *keep, "_id + _shift AS place")
 
 
 def running_total(rows: DataFrame, group: Sequence[str], position: str, amount: str, name: str) -> DataFrame:

@@ -98,7 +98,7 @@ def usable_blocks(parsed: DataFrame, ingest_offset: int = 0) -> DataFrame:
 
     Their ``ingest_seq`` is ``fetch_seq`` plus the offset, so a later reply supersedes an earlier one.
     """
-    members = [name if name == "height" else f"block.{name}" for name in BLOCK.fieldNames()]
+    members = [name if name == "height" else f"block.{name}" for name in parsed.schema["block"].dataType.names]
     return parsed.where("reason IS NULL").selectExpr(
         *members, "0L AS revision", f"fetch_seq + {ingest_offset:d} AS ingest_seq"
     )

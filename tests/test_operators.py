@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from itertools import accumulate
 from random import Random
@@ -78,6 +79,15 @@ def test_skew_join_lets_a_hot_key_be_split_against_its_own_aggregate(skewed):
     assert rows(joined.where("key = -1").groupBy("count").agg(*named(size="count(*)"))) == [(3000, 3000)]
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(("limit", "strategy"), [(joins.BROADCAST_BYTES, "BroadcastHashJoin"), (0, "SortMergeJoin")])
+def test_fetch_broadcasts_only_what_is_small_enough(spark, skewed, monkeypatch, limit, strategy):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
+    found = joins.fetch(skewed, spark.range(-1, 1).toDF("key"), ["key"])
+    assert re.search(rf"{strategy}.*Inner", executed_plan(found))
+    assert column(found, "id") == column(skewed.where("key <= 0"), "id")
+
+
 def test_tiled_join_makes_every_match_once_and_spreads_a_wide_key(spark):
     left = spark.range(130).selectExpr("id AS a", "greatest(id, 119) AS key")
     right = spark.range(100).selectExpr("id AS b", "greatest(id + 25, 119) AS key")
