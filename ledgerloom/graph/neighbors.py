@@ -70,7 +70,7 @@ def address_links(inputs: DataFrame, outputs: DataFrame) -> DataFrame:
     senders = inputs.selectExpr("dst AS tx_vid", "src AS from_vid").distinct()
     receivers = outputs.groupBy(*named(tx_vid="src", to_vid="dst")).agg(*named(value="sum(value)"))
     return (
-        tiled_join(senders, receivers, "tx_vid")
+        tiled_join(senders, receivers, ["tx_vid"])
         .where("from_vid <> to_vid")
         .groupBy("from_vid", "to_vid")
         .agg(*named(tx_count="count(*)", received_value="coalesce(sum(value), 0)"))

@@ -1,20 +1,21 @@
 """Listing the paths between two addresses.
 
 Both ends are searched for half the allowed length, keeping edges and not paths. Paths are then grown
-outwards from the vertices at which the two searches meet, along those edges. So a partial path is only ever
-made if it leads to both ends, and a hub on the way costs no more than the paths that really cross it.
+outwards from the vertices at which the two searches meet, along those edges. So every partial path can be
+walked on to both ends and is given up only for a loop, and a hub's other branches are never combined.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerloom.functions.amounts import RECEIVED, SPENT, or_zero
 from ledgerloom.functions.expressions import named
 from ledgerloom.functions.ids import address_vid, tx_vid
 from ledgerloom.graph.traversal import request_ends, two_way_hop
 from ledgerloom.operators.frames import union_all
-from ledgerloom.operators.joins import broadcast_if_small, prefilter, skew_join, spread_evenly
+from ledgerloom.operators.joins import broadcast_if_small, is_small, prefilter, skew_join, spread_evenly, tiled_join
 from ledgerloom.operators.reach import follow
 from ledgerloom.operators.versions import current_rows
 from ledgerloom.sources.scratch import materialize
@@ -85,13 +86,15 @@ def _extend(paths: DataFrame, layer: DataFrame, forward: bool) -> DataFrame:
     else:
         end, outermost, longer = "target", "element_at(vids, -1)", "array_append(vids, parent)"
     way_back = layer.where(f"forward = {forward}").selectExpr(f"origin AS {end}", "vertex", "parent")
-    return (
-        spread_evenly(paths, ["vids"])
-        .selectExpr("*", f"{outermost} AS vertex")
-        .join(way_back, [end, "vertex"])
-        .where("parent NOT IN (source, target) AND NOT array_contains(vids, parent)")
-        .selectExpr("request_id", "source", "target", f"{longer} AS vids")
-    )
+    open_ends, key = paths.selectExpr("*", f"{outermost} AS vertex"), [end, "vertex"]
+    # At a hub many paths meet many ways on, so either way of joining shares that work out over all tasks.
+    if is_small(way_back):
+        continued = spread_evenly(open_ends, ["vids"]).join(F.broadcast(way_back), key)
+    else:
+        open_ends = materialize(open_ends)
+        continued = tiled_join(open_ends, prefilter(way_back, "vertex", open_ends), key)
+    loop_free = continued.where("parent NOT IN (source, target) AND NOT array_contains(vids, parent)")
+    return loop_free.selectExpr("request_id", "source", "target", f"{longer} AS vids")
 
 
 def describe_paths(paths: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions.amounts import RECEIVED, total
-from ledgerloom.functions.expressions import named, record, rows_of
+from ledgerloom.functions.expressions import named
 from ledgerloom.functions.ids import tx_vid
 from ledgerloom.functions.ranges import MonthRange
 from ledgerloom.graph.model import Graph, graph_tip
@@ -24,24 +24,21 @@ def graph_totals(graph: Graph) -> DataFrame:
 
     Addresses have no vertex rows, so ``total_vertices`` counts transactions only.
     """
-    vertex, spender, spent_in, paid_by, payee = (str(role) for role in range(5))
-
-    def ends(edges: DataFrame, source_role: str, target_role: str) -> DataFrame:
-        return edges.selectExpr(rows_of([record(vid="src", role=source_role), record(vid="dst", role=target_role)]))
-
     ids = (
         union_all(
-            graph.vertices.selectExpr("vid", f"{vertex} AS role"),
-            ends(graph.inputs, spender, spent_in),
-            ends(graph.outputs, paid_by, payee),
+            graph.vertices.selectExpr("vid", "'vertex' AS role"),
+            graph.inputs.selectExpr("src AS vid", "'address' AS role"),
+            graph.inputs.selectExpr("dst AS vid", "'spending tx' AS role"),
+            graph.outputs.selectExpr("src AS vid", "'paying tx' AS role"),
+            graph.outputs.selectExpr("dst AS vid", "'address' AS role"),
         )
         .groupBy("vid")
         .agg(
             *named(
-                has_vertex=f"bool_or(role = {vertex})",
-                is_address=f"bool_or(role IN ({spender}, {payee}))",
-                inputs=f"count_if(role = {spent_in})",
-                outputs=f"count_if(role = {paid_by})",
+                has_vertex="bool_or(role = 'vertex')",
+                is_address="bool_or(role = 'address')",
+                inputs="count_if(role = 'spending tx')",
+                outputs="count_if(role = 'paying tx')",
             )
         )
     )
@@ -146,7 +143,7 @@ def block_explanations(graph: Graph, ledger: DataFrame) -> DataFrame:
         .distinct()
     )
     payees = graph.outputs.selectExpr("src AS spender", "dst AS payee").distinct()
-    onward = tiled_join(spenders, payees, "spender").select("block_height", "payee").distinct()
+    onward = tiled_join(spenders, payees, ["spender"]).select("block_height", "payee").distinct()
     in_ledger = ledger.groupBy("block_height", "address").agg(*named(received=RECEIVED))
     carried = ("tx_count", "input_addresses", "output_addresses", "both_addresses")
     return (

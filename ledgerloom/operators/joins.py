@@ -29,13 +29,18 @@ def is_large(table: DataFrame) -> bool:
     return estimated_bytes(table) >= LARGE_TABLE_BYTES
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether the files that rows come from are small enough to broadcast them."""
+    return estimated_bytes(rows) <= BROADCAST_BYTES
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark rows for broadcast if the files they come from are small; otherwise they are joined by shuffle.
+    """Mark rows for broadcast if they are small; otherwise they are joined by shuffle.
 
     Joining a few requests by shuffle would gather all rows of a requested hub in one partition, so this
     is not left to the session's broadcast setting.
     """
-    return F.broadcast(rows) if estimated_bytes(rows) <= BROADCAST_BYTES else rows
+    return F.broadcast(rows) if is_small(rows) else rows
 
 
 def prefilter(rows: DataFrame, key: str, wanted: DataFrame, wanted_key: str | None = None) -> DataFrame:
@@ -82,12 +87,12 @@ def fetch(table: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
     if not is_large(table):
         return skew_join(wanted, table, key)
     wanted = materialize(wanted)
-    if estimated_bytes(wanted) <= BROADCAST_BYTES:
+    if is_small(wanted):
         return F.broadcast(wanted).join(table, list(key))
     return skew_join(wanted, prefilter(table, ", ".join(key), wanted), key)
 
 
-def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_side: int = ROWS_PER_TILE_SIDE) -> DataFrame:
+def tiled_join(left: DataFrame, right: DataFrame, key: Sequence[str], tile_side: int = ROWS_PER_TILE_SIDE) -> DataFrame:
     """An inner join of distinct rows, in which one key may have many on both sides.
 
     Such a key is small going in and large coming out, so adaptive execution does not see it. Its matches
@@ -99,22 +104,22 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_side: int = ROW
         return f"CAST(least(count({side}) DIV {tile_side} + 1, {MAX_TILES_PER_SIDE}) AS INT)"
 
     wide_keys = F.broadcast(
-        union_all(left.selectExpr(key, "1 AS _left"), right.selectExpr(key, "1 AS _right"))
-        .groupBy(key)
+        union_all(left.selectExpr(*key, "1 AS _left"), right.selectExpr(*key, "1 AS _right"))
+        .groupBy(*key)
         .agg(*named(_rows=tiles("_left"), _columns=tiles("_right")))
         .where("_rows * _columns > 1")
-        .orderBy(F.expr("-_rows * _columns"), key)
+        .orderBy(F.expr("-_rows * _columns"), *key)
         .limit(MAX_TILED_KEYS)
     )
 
     def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
-        return side.join(wide_keys, key, "left").selectExpr(
+        return side.join(wide_keys, list(key), "left").selectExpr(
             *side.columns,
             f"pmod(hash({', '.join(side.columns)}), coalesce({own}s, 1)) AS {own}",
             f"explode(sequence(0, coalesce({other}s, 1) - 1)) AS {other}",
         )
 
-    tile = [key, "_row", "_column"]
+    tile = [*key, "_row", "_column"]
     spread = spread_evenly(tiled(left, "_row", "_column"), tile)
     return spread.join(tiled(right, "_column", "_row"), tile).drop("_row", "_column")
 

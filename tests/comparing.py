@@ -62,6 +62,7 @@ def assert_matches_sql(frame: DataFrame, root: str, sql: str) -> None:
 def take_no_shortcuts(patch: pytest.MonkeyPatch) -> None:
     """Have small tables go the ways that large ones do."""
     patch.setattr(joins, "LARGE_TABLE_BYTES", 0)
+    patch.setattr(joins, "BROADCAST_BYTES", 0)
     patch.setattr(distances, "SMALL_FRONTIER", 0)
 
 

@@ -91,7 +91,7 @@ def test_fetch_broadcasts_only_what_is_small_enough(spark, skewed, monkeypatch,
 def test_tiled_join_makes_every_match_once_and_spreads_a_wide_key(spark):
     left = spark.range(130).selectExpr("id AS a", "greatest(id, 119) AS key")
     right = spark.range(100).selectExpr("id AS b", "greatest(id + 25, 119) AS key")
-    joined = joins.tiled_join(left, right, "key", tile_side=10)
+    joined = joins.tiled_join(left, right, ["key"], tile_side=10)
     assert rows(joined, "a", "b") == rows(left.join(right, "key"), "a", "b")
     per_task = Counter(column(joined, "spark_partition_id()"))
     assert max(per_task.values()) < 0.4 * per_task.total()
