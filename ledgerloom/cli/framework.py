@@ -28,10 +28,12 @@ class Option:
 
 
 def option(name: str, meaning: str, **settings: Any) -> Option:
+    """An argument with its help text."""
     return Option(name, {"help": meaning, **settings})
 
 
 def flag(name: str, meaning: str) -> Option:
+    """An option without a value."""
     return option(name, meaning, action="store_true")
 
 
@@ -51,6 +53,7 @@ def month(text: str) -> int:
 
 
 def report_options(default_format: str = "csv") -> tuple[Option, ...]:
+    """The options that ``Invocation.report`` heeds."""
     return (
         option("--out", "write the whole result into this folder instead of showing its first rows"),
         option("--format", "the format of the written result", choices=FORMATS, default=default_format),
@@ -85,6 +88,7 @@ class Invocation:
         return Warehouse(self.spark, self.args.target)
 
     def heights(self) -> HeightRange:
+        """The range that the height options name."""
         return HeightRange(self.args.start, self.args.stop)
 
     def months(self) -> MonthRange | None:
@@ -121,4 +125,5 @@ class Command:
 
 
 def command(*options: Option) -> Callable[[Handler], Command]:
+    """Make a handler a command; its docstring becomes the help text."""
     return lambda handler: Command(handler, options)
