@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from functools import cached_property
+from typing import Any
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -61,13 +63,18 @@ class Location:
     def make_folder(self) -> None:
         self._files.mkdirs(self._handle)
 
+    def write_bytes(self, content: bytes) -> None:
+        """Create a small file. It must not exist yet."""
+        with closing(self._files.create(self._handle, False)) as stream:
+            stream.write(content)
+
     def write_text(self, text: str) -> None:
-        """Create a small UTF-8 file. It must not exist yet."""
-        stream = self._files.create(self._handle, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
+        self.write_bytes(text.encode())
+
+    def read_text(self) -> str:
+        """The content of a small UTF-8 file."""
+        with closing(self._files.open(self._handle)) as stream:
+            return stream.readAllBytes().decode()
 
     def move_to(self, destination: Location) -> None:
         """Rename to a place that does not exist yet."""
@@ -93,6 +100,9 @@ class TemporaryFolder(Location):
         return self
 
     def __exit__(self, *_error: object) -> None:
+        self.remove()
+
+    def remove(self) -> None:
         self._files.cancelDeleteOnExit(self._handle)
         self._files.delete(self._handle, True)
 
@@ -150,5 +160,14 @@ def published(root: Location, name: str) -> Location:
     return waiting if waiting.exists() else place
 
 
+def pinned(root: Location, name: str, first_value: Callable[[], Any]) -> Any:
+    """A value that the first run in a folder decides and all later ones must share, kept there as JSON."""
+    if not (root / name).exists():
+        with publishing(root) as publication:
+            (publication.staging / name).write_text(json.dumps(first_value()))
+            publication.publish(name)
+    return json.loads((root / name).read_text())
+
+
 def _waiting_place(root: Location, name: str) -> Location:
     return root / "_outgoing" / name

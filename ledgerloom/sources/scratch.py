@@ -49,6 +49,31 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         yield _write_and_read(rows, folder)
 
 
+class Scratchpad:
+    """The intermediate results of a computation in several steps. None outlasts the ``with`` block."""
+
+    def __init__(self) -> None:
+        self._folders: dict[DataFrame, TemporaryFolder] = {}
+
+    def __enter__(self) -> Scratchpad:
+        return self
+
+    def __exit__(self, *_error: object) -> None:
+        self.release(*self._folders)
+
+    def write(self, rows: DataFrame) -> DataFrame:
+        """Like ``materialize``."""
+        folder = scratch_folder(rows.sparkSession)
+        written = _write_and_read(rows, folder)
+        self._folders[written] = folder
+        return written
+
+    def release(self, *written: DataFrame) -> None:
+        """Remove results early, once all that was computed from them has been written."""
+        for rows in written:
+            self._folders.pop(rows).remove()
+
+
 def _write_and_read(rows: DataFrame, folder: Location) -> DataFrame:
     path = (folder / "rows").path
     rows.write.options(**PARQUET_OPTIONS).parquet(path)

@@ -13,7 +13,8 @@ from importlib.resources import files
 
 def statement_of(query: Callable) -> str | None:
     """The self-contained statement for a query function, or None if SQL cannot state its result."""
-    return statement(query.__module__.rpartition(".")[0], query.__name__)
+    package = query.__module__.rpartition(".")[0]
+    return statement(package, query.__name__) if package else None
 
 
 def statement(package: str, name: str) -> str | None:

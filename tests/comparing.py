@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from pathlib import Path
 from typing import Any
 
 import duckdb
@@ -11,7 +12,6 @@ from pyspark.sql import DataFrame
 
 from ledgerloom.graph import distances
 from ledgerloom.operators import joins
-from tests.chain import SOURCE_TABLES
 
 
 def _plain(value: Any) -> Any:
@@ -43,8 +43,8 @@ def column(frame: DataFrame, name: str) -> list:
 def run_sql(root: str, sql: str) -> tuple[list[str], list[tuple]]:
     """The column names and sorted rows of a statement over a warehouse of single-file tables."""
     with duckdb.connect() as connection:
-        for table in SOURCE_TABLES:
-            connection.read_parquet(f"{root}/{table.name}.parquet").create_view(table.name)
+        for table in Path(root).glob("*.parquet"):
+            connection.read_parquet(str(table)).create_view(table.stem)
         cursor = connection.execute(sql)
         return [description[0] for description in cursor.description], _in_order(cursor.fetchall())
 
