@@ -1,25 +1,20 @@
-"""Connected components by randomised contraction.
+"""Connected components by local contraction.
 
-The method is that of Bögeholz, Brand and Todor, "In-database connected component analysis" (2020). In every
-pass each vertex joins its neighbour of lowest random draw, which merges a constant share of the vertices
-whatever the graph's shape. So a long chain needs no more passes than the logarithm of its length.
+The method is that of Łącki, Mirrokni and Włodarczyk, "Connected components at scale via local contractions"
+(2018). In every pass each vertex joins the one of lowest random draw within two links of it. A star closes in
+one pass however wide it is, and a long chain needs no more passes than the logarithm of its length.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions.expressions import named
 from ledgerloom.operators.joins import skew_join
-from ledgerloom.sources.scratch import materialize
+from ledgerloom.sources.scratch import Scratchpad, materialize
 
-# Once contraction has left no more links than this, 16 MB of numbers, one task finishes them.
-REMAINDER_LINKS = 1_000_000
 
-
-def connected_components(memberships: DataFrame, remainder_links: int = REMAINDER_LINKS) -> DataFrame:
+def connected_components(memberships: DataFrame) -> DataFrame:
     """Give each ``member`` the number of its ``component``: all members linked to it through groups.
 
     ``memberships`` has the columns ``member`` and ``group_id``. The result also has ``groups``, which counts
@@ -39,31 +34,42 @@ def connected_components(memberships: DataFrame, remainder_links: int = REMAINDE
     )
     links = stars.where("anchor < vertex").selectExpr("anchor AS low", "vertex AS high")
     return (
-        members.join(_label(links, remainder_links), "vertex", "left")
+        members.join(label_components(links), "vertex", "left")
         .join(stars.where("anchor = vertex"), "vertex", "left")
         .selectExpr("member", "coalesce(component, vertex) AS component", "coalesce(groups, 0) AS groups")
     )
 
 
-def _label(links: DataFrame, remainder_links: int) -> DataFrame:
-    """The ``component`` of every ``vertex`` of the links, named after one of its vertices."""
-    merges: list[DataFrame] = []
-    while not merges or links.count() > remainder_links:
-        merges.append(_merge_neighbors(links, seed=len(merges)))
-        links = _contract(links, merges[-1])
+def label_components(links: DataFrame) -> DataFrame:
+    """The ``component`` of every ``vertex`` of the links, named after one of its vertices.
 
-    labels = _label_remainder(links)
-    for merge in reversed(merges):
-        labelled = skew_join(merge, labels.withColumnRenamed("vertex", "merged"), ["merged"], "left")
-        labels = labelled.selectExpr("vertex", "coalesce(component, merged) AS component")
-    return labels
+    A link joins the whole numbers ``low`` and ``high``. The links are read several times, so they should come
+    from files.
+    """
+    with Scratchpad() as pad:
+        merges: list[DataFrame] = []
+        while not links.isEmpty():
+            merge = pad.write(_merge_neighbors(links, seed=len(merges)))
+            remaining = pad.write(_contract(links, merge))
+            if merges:
+                pad.release(links)
+            merges.append(merge)
+            links = remaining
+
+        labels = links.selectExpr("low AS vertex", "high AS component").limit(0)
+        for merge in reversed(merges):
+            labelled = skew_join(merge, labels.withColumnRenamed("vertex", "merged"), ["merged"], "left")
+            labels = labelled.selectExpr("vertex", "coalesce(component, merged) AS component")
+        return materialize(labels)
 
 
 def _merge_neighbors(links: DataFrame, seed: int) -> DataFrame:
-    """For each vertex, itself or its neighbour of lowest draw. A draw is a hash, so a retry repeats it."""
+    """For each vertex, the one of lowest draw within two links. A draw is a hash, so a retry repeats it."""
+    lowest = named(merged=f"min_by(merged, xxhash64({seed}, merged))")
     lower_end = f"IF(xxhash64({seed}, low) < xxhash64({seed}, high), low, high)"
-    ends = links.selectExpr("explode(array(low, high)) AS vertex", f"{lower_end} AS candidate")
-    return ends.groupBy("vertex").agg(*named(merged=f"min_by(candidate, xxhash64({seed}, candidate))"))
+    ends = links.selectExpr("explode(array(low, high)) AS neighbor", f"{lower_end} AS merged")
+    arcs = links.selectExpr("stack(2, low, high, high, low) AS (vertex, neighbor)")
+    return skew_join(arcs, ends.groupBy("neighbor").agg(*lowest), ["neighbor"]).groupBy("vertex").agg(*lowest)
 
 
 def _contract(links: DataFrame, merge: DataFrame) -> DataFrame:
@@ -71,21 +77,4 @@ def _contract(links: DataFrame, merge: DataFrame) -> DataFrame:
     for end in ("low", "high"):
         links = skew_join(links, merge.selectExpr(f"vertex AS {end}", f"merged AS new_{end}"), [end])
     ordered = links.selectExpr("least(new_low, new_high) AS low", "greatest(new_low, new_high) AS high")
-    return materialize(ordered.where("low < high").distinct())
-
-
-def _label_remainder(links: DataFrame) -> DataFrame:
-    """Finish a remainder of checked size by hooking and pointer jumping."""
-
-    # Being nested, this is sent to the executor whole, which therefore does not need this package.
-    def label(rows: pa.Table) -> pa.Table:
-        vertices, ends = np.unique(np.concatenate([rows["low"], rows["high"]]), return_inverse=True)
-        low, high = np.split(ends, 2)
-        root = np.arange(len(vertices))
-        while (root[low] != root[high]).any():
-            np.minimum.at(root, np.maximum(root[low], root[high]), np.minimum(root[low], root[high]))
-            while (root[root] != root).any():
-                root = root[root]
-        return pa.table({"vertex": vertices, "component": vertices[root]})
-
-    return links.groupBy().applyInArrow(label, "vertex long, component long")
+    return ordered.where("low < high").distinct()

@@ -135,8 +135,7 @@ def test_reach_agrees_with_a_plain_search(spark, max_hops):
     assert rows(reach(origins, [links], max_hops)) == sorted(expected)
 
 
-@pytest.mark.parametrize("remainder_links", [0, 10_000])
-def test_components_of_a_long_chain_a_hub_a_wide_group_and_loners(spark, remainder_links):
+def test_components_of_a_long_chain_a_hub_a_wide_group_and_loners(spark):
     shapes = {
         "chain": [(f"chain{link + end}", f"c{link}") for link in range(400) for end in (0, 1)],
         "hub": [(member, f"h{spoke}") for spoke in range(200) for member in ("hub", f"spoke{spoke}")],
@@ -145,7 +144,7 @@ def test_components_of_a_long_chain_a_hub_a_wide_group_and_loners(spark, remaind
         "unnamed": [("", "")],
     }
     memberships = spark.createDataFrame(sum(shapes.values(), []), "member string, group_id string")
-    found = connected_components(memberships, remainder_links).groupBy("component")
+    found = connected_components(memberships).groupBy("component")
     components = found.agg(*named(members="sort_array(collect_list(member))", groups="sum(groups)"))
     assert rows(components, "members", "groups") == sorted(
         (sorted({member for member, _ in shape}), len({group for _, group in shape})) for shape in shapes.values()
