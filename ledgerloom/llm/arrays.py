@@ -1,8 +1,9 @@
-"""NumPy idioms for lists of varying length that lie end to end in one array."""
+"""NumPy and Arrow idioms for lists of varying length that lie end to end in one array."""
 
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -46,6 +47,23 @@ def run_lengths(opens: np.ndarray) -> np.ndarray:
     return np.diff(np.flatnonzero(opens), append=len(opens))
 
 
+def binary_array(bounds: np.ndarray, content: bytes | pa.Buffer) -> pa.Array:
+    """The stretches of ``content`` between the bounds, without copying them."""
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(content)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+
+
+def binary_parts(values: pa.Array) -> tuple[np.ndarray, pa.Buffer]:
+    """The bounds and content of a ``binary_array``."""
+    _, bounds, content = values.buffers()
+    return np.frombuffer(bounds, np.int64, len(values) + 1, 8 * values.offset), content
+
+
+def as_bytes(values: pa.Array) -> list[bytes]:
+    """Binary values as Python objects, by way of NumPy, which is several times faster than ``to_pylist``."""
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
 def low_bits(values: np.ndarray, bits: int) -> np.ndarray:
     return values & ((1 << bits) - 1)
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.expressions import named
-from ledgerloom.llm.arrays import GOLDEN, mix, owners_of
+from ledgerloom.llm.arrays import GOLDEN, as_bytes, mix, owners_of
 from ledgerloom.llm.columns import reads
 from ledgerloom.llm.words import AS_WRITTEN, split_words
 from ledgerloom.llm.workers import per_text, text_bytes
@@ -73,7 +73,7 @@ class _Features:
         before[self.words.bounds] = GOLDEN
         self.pair_buckets = bucket(running - before[:-1])
 
-        spelled = b" ".join([b"", *self.words.spellings(), b""]).decode(errors="replace")
+        spelled = b" ".join([b"", *as_bytes(self.words.vocabulary), b""]).decode(errors="replace")
         characters = np.frombuffer(spelled.encode("utf-32-le"), "<u4").astype(np.uint64)
         word_at = np.cumsum(characters == ord(" ")) - 1
         rolled, grams, gram_words = characters, [], []

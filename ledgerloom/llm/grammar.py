@@ -75,7 +75,7 @@ def _sweep(symbols: np.ndarray, next_symbol: int) -> tuple[np.ndarray, np.ndarra
 
 
 def _winning_places(symbols: np.ndarray, seed: int) -> np.ndarray:
-    """Where a pair begins that is more frequent than the two pairs which overlap it.
+    """Where a pair begins that is frequent enough, and more so than the two pairs which overlap it.
 
     Pairs are counted by hash. A collision can only make a pair win that then has too few uses to be replaced.
     """
@@ -93,4 +93,5 @@ def _winning_places(symbols: np.ndarray, seed: int) -> np.ndarray:
     tied = np.flatnonzero(standing[1:] == standing[:-1]) + 1
     place_in_run = ranges(0, run_lengths(opens_run(tied - np.arange(len(tied)))))
     standing[tied[place_in_run % 2 == 0]] = 0
-    return np.flatnonzero((standing[1:-1] > standing[:-2]) & (standing[1:-1] > standing[2:]))
+    own = standing[1:-1]
+    return np.flatnonzero((own > standing[:-2]) & (own > standing[2:]) & (own >= MIN_USES << 12))

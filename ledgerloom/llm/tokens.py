@@ -9,12 +9,13 @@ import unicodedata
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from ledgerloom.llm.arrays import as_bytes, binary_array, binary_parts
 from ledgerloom.llm.words import AS_WRITTEN, split_words
 
 ID_BYTES = 4
@@ -60,7 +61,7 @@ class _WordMemo(dict):
         tokenizer.no_padding()
         self._tokenizer, self._model, self._alphabet = tokenizer, tokenizer.model.tokenize, _Alphabet(tokenizer)
         special = " ".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
-        self._marks = "".join(mark for mark in string.punctuation if mark not in special).encode()
+        self._marks = "".join(mark for mark in string.punctuation if mark not in special)
         probe = " ".join([_PROBE, special, special.upper(), *(f"word{mark}" for mark in string.punctuation)]).encode()
         self._goes_by_words = self._by_words([probe]) == [self._whole(probe)]
 
@@ -71,24 +72,30 @@ class _WordMemo(dict):
         return _packed(self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
 
     def _by_words(self, texts: Sequence[bytes]) -> list[bytes]:
-        if len(self) > MEMO_WORDS:
-            self.clear()
+        # Frequent words are seen early, so it is the later half that a full memo forgets.
+        for _ in range(len(self) - MEMO_WORDS // 2 if len(self) > MEMO_WORDS else 0):
+            self.popitem()
         words = split_words(texts, AS_WRITTEN)
-        encoded = pa.array(list(map(self.__getitem__, words.spellings())), pa.large_binary())
-        _, offsets, ids = encoded.take(words.ids).buffers()
-        cuts = np.frombuffer(offsets, np.int64, len(words.ids) + 1).take(words.bounds).tolist()
-        return [ids[start:end].to_pybytes() for start, end in pairwise(cuts)]
-
-    def __missing__(self, word: bytes) -> bytes:
-        stem = word.rstrip(self._marks)
-        if stem != word and stem[-1:].isalpha():
-            return self[stem] + self[word[len(stem) :]]
-        if word.isalpha() and not word.islower():
-            return self[word.lower()]
-        spelled = self._alphabet.spell(word.decode(errors="replace"))
-        ids = _packed([token.id for token in self._model(spelled)]) if spelled else self._whole(word)
-        if len(word) <= MEMO_WORD_BYTES:
-            self[word] = ids
+        parts = self._stems_and_marks(words.vocabulary).dictionary_encode()
+        known = pa.array(list(map(self.__getitem__, as_bytes(parts.dictionary))), pa.large_binary())
+        of_words = _joined(known.take(parts.indices), np.arange(0, len(parts) + 1, 2))
+        return as_bytes(_joined(of_words.take(words.ids), words.bounds))
+
+    def _stems_and_marks(self, words: pa.Array) -> pa.Array:
+        """Two parts for each word, so that "Word," and "word" share one: its stem, and any marks after a letter."""
+        bounds, content = binary_parts(words)
+        stems = pc.ascii_rtrim(words.view(pa.large_string()), self._marks).view(pa.large_binary())
+        after_letter = pc.ascii_is_alpha(pc.binary_slice(stems, -1).view(pa.large_string()))
+        cuts = np.repeat(bounds, 2)[1:]
+        cuts[1::2] = np.where(after_letter, bounds[:-1] + pc.binary_length(stems).to_numpy(), bounds[1:])
+        parts = binary_array(cuts, content).view(pa.large_string())
+        return pc.if_else(pc.ascii_is_alpha(parts), pc.ascii_lower(parts), parts).view(pa.large_binary())
+
+    def __missing__(self, part: bytes) -> bytes:
+        spelled = part.decode() if part.isalpha() else self._alphabet.spell(part.decode(errors="replace"))
+        ids = _packed([token.id for token in self._model(spelled)]) if spelled else self._whole(part)
+        if len(part) <= MEMO_WORD_BYTES:
+            self[part] = ids
         return ids
 
 
@@ -121,5 +128,11 @@ def _encoder(path: str) -> _WordMemo:
     return _WordMemo(Tokenizer.from_file(path))
 
 
+def _joined(values: pa.Array, bounds: np.ndarray) -> pa.Array:
+    """The values from each bound up to the next as one value, without copying them."""
+    own_bounds, content = binary_parts(values)
+    return binary_array(own_bounds.take(bounds), content)
+
+
 def _packed(ids: Sequence[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from ledgerloom.llm.arrays import bounds_of
+from ledgerloom.llm.arrays import as_bytes, binary_array, bounds_of
 
 _BYTES = [bytes([value]) for value in range(256)]
 
@@ -40,11 +40,7 @@ class Words:
 
     def vocabulary_hashes(self) -> np.ndarray:
         """A 64-bit hash of each distinct word, the same in every block."""
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, self.spellings()), np.uint64)
-
-    def spellings(self) -> list[bytes]:
-        """The vocabulary as Python objects, by way of NumPy, which is several times faster than ``to_pylist``."""
-        return self.vocabulary.to_numpy(zero_copy_only=False).tolist()
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, as_bytes(self.vocabulary)), np.uint64)
 
 
 def split_words(texts: Sequence[bytes], spelling: bytes) -> Words:
@@ -52,8 +48,7 @@ def split_words(texts: Sequence[bytes], spelling: bytes) -> Words:
     spaced = b" ".join([b"", *texts, b""]).translate(spelling)
     in_word = np.frombuffer(spaced, np.uint8) != ord(" ")
     extents = np.flatnonzero(in_word[1:] != in_word[:-1]).reshape(-1, 2)
-    buffers = [None, pa.py_buffer(bounds_of(extents[:, 1] - extents[:, 0])), pa.py_buffer(spaced.translate(None, b" "))]
-    numbered = pa.Array.from_buffers(pa.large_binary(), len(extents), buffers).dictionary_encode()
+    numbered = binary_array(bounds_of(extents[:, 1] - extents[:, 0]), spaced.translate(None, b" ")).dictionary_encode()
     origins = bounds_of(np.fromiter(map(len, texts), np.int64) + 1)
     bounds = np.searchsorted(extents.ravel(), origins) // 2
     return Words(numbered.indices.to_numpy(), numbered.dictionary, bounds, extents, origins)
