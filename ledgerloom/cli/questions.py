@@ -74,7 +74,7 @@ def lookup(run: Invocation) -> None:
     table, request = SEARCHABLE[run.args.table], _one_request(run, LOOKUP_REQUESTS)
     rows = run.store.read(table)
     if table.versioned:
-        found = lookups.match_current_rows(rows, table.key, request)
+        found = lookups.match_current_rows(rows, table, request)
     else:
         found = lookups.match_requests(rows, request)
     run.report(table.name, found.drop("request_id"))
@@ -97,7 +97,7 @@ def neighborhood(run: Invocation) -> None:
         run.report("neighborhood", reached.where("hops > 0").orderBy("hops", "neighbor_vid"))
 
 
-@command(ADDRESS, FAR_END, option("--hops", "how far to look", type=positive, default=6))
+@command(ADDRESS, FAR_END, option("--hops", "how far to look", type=positive, default=6), *report_options())
 def distance(run: Invocation) -> None:
     """Tell how many hops lead from one address to another."""
     request = _one_request(run, ADDRESS_REQUESTS)

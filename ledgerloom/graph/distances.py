@@ -1,7 +1,7 @@
 """How many hops apart two addresses are.
 
 Each request is searched from both ends, one hop at a time, until the two searches meet or one of them runs
-dry. A search that has grown large, as one through a hub does, waits for the other to come to it.
+dry. The search with the larger frontier, as one through a hub has, waits for the other to come to it.
 """
 
 from __future__ import annotations
@@ -12,63 +12,51 @@ from ledgerloom.functions.expressions import named
 from ledgerloom.graph.traversal import request_ends, two_way_hop
 from ledgerloom.operators.frames import union_all
 from ledgerloom.operators.joins import broadcast_if_small
-from ledgerloom.operators.reach import follow
-from ledgerloom.sources.scratch import materialize
-
-# A frontier of up to this many addresses advances even if the other end's is smaller, which saves passes.
-SMALL_FRONTIER = 10_000
+from ledgerloom.operators.reach import next_layer
+from ledgerloom.sources.scratch import Scratchpad, materialize, materialized
 
 _PLACE = ("request_id", "forward", "vertex")
+_IS_FRONTIER = "hops = IF(forward, hops_ahead, hops_behind)"
 
 
 def hop_distances(inputs: DataFrame, outputs: DataFrame, requests: DataFrame, max_hops: int = 6) -> DataFrame:
     """The fewest hops from each request's ``address`` to its ``to_address``, null beyond the limit."""
-    hop = two_way_hop(inputs, outputs)
-    searches = request_ends(requests).selectExpr(
-        "request_id", "forward", "origin AS vertex", "0 AS hops", "source <> target AS is_frontier", "true AS moves"
-    )
-    moves = f"IF(forward, ahead, behind) <= greatest(least(ahead, behind), {SMALL_FRONTIER}) AS moves"
-    answers = []
-    while True:
-        reached = materialize(_advance(searches, hop))
-        progress = materialize(_progress(reached, max_hops))
-        answers.append(progress.where("is_settled"))
-        unsettled = progress.where("NOT is_settled")
-        if unsettled.isEmpty():
-            return union_all(*answers).selectExpr("request_id", f"IF(met <= {max_hops:d}, met, NULL) AS hops")
-        searches = reached.join(broadcast_if_small(unsettled), "request_id").selectExpr(*reached.columns, moves)
-
-
-def _progress(reached: DataFrame, max_hops: int) -> DataFrame:
+    with Scratchpad() as pad:
+        hop = two_way_hop(pad, inputs, outputs)
+        ends = request_ends(requests).selectExpr("request_id", "forward", "origin AS vertex", "0 AS hops")
+        visited = pad.write(ends.distinct())
+        depths = visited.selectExpr("request_id", "0 AS hops_ahead", "0 AS hops_behind").distinct()
+        answers = []
+        while True:
+            progress = pad.write(_progress(visited.join(broadcast_if_small(depths), "request_id"), max_hops))
+            answers.append(progress.where("is_settled"))
+            unsettled = progress.where("NOT is_settled")
+            if unsettled.isEmpty():
+                hops = f"IF(met <= {max_hops:d}, met, NULL) AS hops"
+                return materialize(union_all(*answers).selectExpr("request_id", hops))
+
+            moving = visited.join(broadcast_if_small(unsettled), "request_id").where(
+                f"{_IS_FRONTIER} AND IF(forward, ahead <= behind, behind <= ahead)"
+            )
+            with materialized(moving.selectExpr(*_PLACE, "hops + 1 AS hops")) as frontier:
+                visited = visited.unionByName(next_layer(pad, frontier, hop, visited.select(*_PLACE)))
+            depths = unsettled.select(
+                "request_id",
+                *named(hops_ahead="hops_ahead + int(ahead <= behind)"),
+                *named(hops_behind="hops_behind + int(behind <= ahead)"),
+            )
+
+
+def _progress(visited: DataFrame, max_hops: int) -> DataFrame:
     """Per request: the distance at which its searches have ``met``, and the sizes of their frontiers."""
-    vertices = reached.groupBy("request_id", "vertex").agg(
-        *named(
-            from_source="min(IF(forward, hops, NULL))",
-            to_target="min(IF(forward, NULL, hops))",
-            ahead="count_if(is_frontier AND forward)",
-            behind="count_if(is_frontier AND NOT forward)",
-        )
-    )
-    requests = vertices.groupBy("request_id").agg(
+    request = ("request_id", "hops_ahead", "hops_behind")
+    vertices = visited.groupBy(*request, "vertex").agg(
         *named(
-            met="min(from_source + to_target)",
-            searched="max(from_source) + max(to_target)",
-            ahead="sum(ahead)",
-            behind="sum(behind)",
+            through="min(IF(forward, hops, NULL)) + min(IF(forward, NULL, hops))",
+            ahead=f"count_if({_IS_FRONTIER} AND forward)",
+            behind=f"count_if({_IS_FRONTIER} AND NOT forward)",
         )
     )
-    is_settled = f"met IS NOT NULL OR least(ahead, behind) = 0 OR searched >= {max_hops:d}"
+    requests = vertices.groupBy(*request).agg(*named(met="min(through)", ahead="sum(ahead)", behind="sum(behind)"))
+    is_settled = f"met IS NOT NULL OR least(ahead, behind) = 0 OR hops_ahead + hops_behind >= {max_hops:d}"
     return requests.selectExpr("*", f"{is_settled} AS is_settled")
-
-
-def _advance(searches: DataFrame, hop: list[DataFrame]) -> DataFrame:
-    """Take one more hop in each search that ``moves``, shuffling only the edges that it may follow."""
-    found = searches.where("is_frontier AND moves").selectExpr(*_PLACE, "hops + 1 AS hops")
-    for edges in hop:
-        found = follow(found, edges).drop("parent").distinct()
-    return (
-        searches.selectExpr(*_PLACE, "hops", "is_frontier AND NOT moves AS is_frontier")
-        .union(found.selectExpr(*_PLACE, "hops", "true"))
-        .groupBy(*_PLACE)
-        .agg(*named(hops="min(hops)", is_frontier="bool_and(is_frontier)"))
-    )

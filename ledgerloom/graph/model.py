@@ -29,7 +29,7 @@ class Graph:
         return cls(*(warehouse.read(table, missing_ok) for table in GRAPH_TABLES))
 
     def around(self, transactions: DataFrame) -> Graph:
-        """The vertices and edges of the transactions with the given ``vid``, and few others, unshuffled."""
+        """The vertices and edges of the transactions with the given ``vid``, and hardly any others."""
         return Graph(
             prefilter(self.vertices, "vid", transactions),
             prefilter(self.inputs, "dst", transactions, "vid"),

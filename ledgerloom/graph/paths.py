@@ -8,17 +8,16 @@ walked on to both ends and is given up only for a loop, and a hub's other branch
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ledgerloom.functions.amounts import RECEIVED, SPENT, or_zero
 from ledgerloom.functions.expressions import named
 from ledgerloom.functions.ids import address_vid, tx_vid
 from ledgerloom.graph.traversal import request_ends, two_way_hop
 from ledgerloom.operators.frames import union_all
-from ledgerloom.operators.joins import broadcast_if_small, is_small, prefilter, skew_join, spread_evenly, tiled_join
+from ledgerloom.operators.joins import broadcast_if_small, prefilter, skew_join, tiled_join
 from ledgerloom.operators.reach import follow
 from ledgerloom.operators.versions import current_rows
-from ledgerloom.sources.scratch import materialize
+from ledgerloom.sources.scratch import Scratchpad, materialize
 from ledgerloom.sources.tables import LEDGER
 
 MAX_STEPS = 6
@@ -40,29 +39,29 @@ def find_paths(
         raise ValueError("a path between two addresses has at least two steps")
     half = max_steps // 2
     ends = request_ends(requests).where("source <> target")
-    trails = _trails(ends.select("forward", "origin"), two_way_hop(inputs, outputs), half)
-    middles = materialize(_middles(ends, union_all(*trails.values())))
-    if shortest_only:
-        nearest = middles.groupBy("request_id").agg(*named(step="min(step)"))
-        middles = middles.join(broadcast_if_small(materialize(nearest)), ["request_id", "step"])
-
-    def starting_at(step: int) -> DataFrame:
-        return middles.where(f"step = {step}").selectExpr("request_id", "source", "target", "array(vertex) AS vids")
-
-    paths = starting_at(half)
-    for step in range(half, 1, -1):
-        longer = _extend(_extend(paths, trails[step], forward=True), trails[step], forward=False)
-        paths = longer.union(starting_at(step - 1))
-    return paths.selectExpr("request_id", "concat(array(source), vids, array(target)) AS vids")
-
-
-def _trails(origins: DataFrame, hop: list[DataFrame], steps: int) -> dict[int, DataFrame]:
+    with Scratchpad() as pad:
+        trails = _trails(pad, ends.select("forward", "origin"), two_way_hop(pad, inputs, outputs), half)
+        middles = pad.write(_middles(ends, union_all(*trails.values())))
+        if shortest_only:
+            nearest = middles.groupBy("request_id").agg(*named(step="min(step)"))
+            middles = middles.join(broadcast_if_small(pad.write(nearest)), ["request_id", "step"])
+        middles = middles.selectExpr("step", "request_id", "source", "target", "array(vertex) AS vids")
+
+        paths = middles.where(f"step = {half}").drop("step")
+        for step in range(half, 1, -1):
+            for forward in (True, False):
+                paths = _extend(pad.write(paths), trails[step], forward)
+            paths = paths.union(middles.where(f"step = {step - 1}").drop("step"))
+        return materialize(paths.selectExpr("request_id", "concat(array(source), vids, array(target)) AS vids"))
+
+
+def _trails(pad: Scratchpad, origins: DataFrame, hop: list[DataFrame], steps: int) -> dict[int, DataFrame]:
     """For each ``step``, the distinct edges (``parent``, ``vertex``) that each search can take as that step."""
     frontier = origins.selectExpr("*", "origin AS vertex")
     layers = {}
     for step in range(1, steps + 1):
         taken = follow(frontier.distinct(), hop[(step - 1) % 2]).where("vertex <> origin")
-        layers[step] = materialize(taken.distinct()).selectExpr("*", f"{step} AS step")
+        layers[step] = pad.write(taken.distinct()).selectExpr("*", f"{step} AS step")
         frontier = layers[step].drop("parent", "step")
     return layers
 
@@ -86,13 +85,8 @@ def _extend(paths: DataFrame, layer: DataFrame, forward: bool) -> DataFrame:
     else:
         end, outermost, longer = "target", "element_at(vids, -1)", "array_append(vids, parent)"
     way_back = layer.where(f"forward = {forward}").selectExpr(f"origin AS {end}", "vertex", "parent")
-    open_ends, key = paths.selectExpr("*", f"{outermost} AS vertex"), [end, "vertex"]
-    # At a hub many paths meet many ways on, so either way of joining shares that work out over all tasks.
-    if is_small(way_back):
-        continued = spread_evenly(open_ends, ["vids"]).join(F.broadcast(way_back), key)
-    else:
-        open_ends = materialize(open_ends)
-        continued = tiled_join(open_ends, prefilter(way_back, "vertex", open_ends), key)
+    # At a hub many paths meet many ways on, which tiles share out over all tasks.
+    continued = tiled_join(paths.selectExpr("*", f"{outermost} AS vertex"), way_back, [end, "vertex"])
     loop_free = continued.where("parent NOT IN (source, target) AND NOT array_contains(vids, parent)")
     return loop_free.selectExpr("request_id", "source", "target", f"{longer} AS vids")
 

@@ -15,16 +15,16 @@ from ledgerloom.ledger.balances import received_totals
 from ledgerloom.operators.frames import union_all
 from ledgerloom.operators.joins import broadcast_if_small, prefilter, skew_join
 from ledgerloom.operators.ranking import number_rows, top_rows
-from ledgerloom.operators.reach import reach
+from ledgerloom.operators.reach import adjacency, reach
 from ledgerloom.operators.versions import current_rows
-from ledgerloom.sources.scratch import materialize
+from ledgerloom.sources.scratch import Scratchpad, materialize
 from ledgerloom.sources.tables import LEDGER
 
 # 2**9 registers: a standard error of 4.6% in at most half a kilobyte per vertex.
 NEIGHBORHOOD_SKETCH_BITS = 9
 
 
-def two_way_hop(inputs: DataFrame, outputs: DataFrame) -> list[DataFrame]:
+def two_way_hop(pad: Scratchpad, inputs: DataFrame, outputs: DataFrame) -> list[DataFrame]:
     """The two steps of a hop, for searches that run ``forward`` along the edges or backward against them."""
 
     def step(along: DataFrame, against: DataFrame) -> DataFrame:
@@ -33,6 +33,7 @@ def two_way_hop(inputs: DataFrame, outputs: DataFrame) -> list[DataFrame]:
             against.selectExpr("false AS forward", "dst AS src", "src AS dst"),
         )
 
+    inputs, outputs = adjacency(pad, inputs), adjacency(pad, outputs)
     return [step(inputs, outputs), step(outputs, inputs)]
 
 
@@ -52,8 +53,7 @@ def neighborhoods(inputs: DataFrame, outputs: DataFrame, starts: DataFrame, max_
     A start is its own neighbour at 0 hops.
     """
     origins = starts.where("address IS NOT NULL").selectExpr("*", f"{address_vid('address')} AS origin")
-    hop = [edges.select("src", "dst") for edges in (inputs, outputs)]
-    reached = reach(origins, hop, max_hops)
+    reached = reach(origins, [inputs, outputs], max_hops)
     listed = skew_join(reached, broadcast_if_small(origins.distinct()), ["origin"])
     return listed.selectExpr(*starts.columns, "vertex AS neighbor_vid", "hops")
 
@@ -89,9 +89,9 @@ def coin_descendants(stored_ledger: DataFrame, requests: DataFrame, generations:
     of them stems from the start. ``stored_ledger`` holds all versions, so that no other credits are shuffled.
     """
     spends = current_rows(stored_ledger, LEDGER.key).where(f"{IS_DEBIT} AND {non_empty('txid', 'utxo_txid')}")
-    children = materialize(spends.selectExpr("utxo_txid AS src", "txid AS dst").distinct())
+    children = spends.selectExpr("utxo_txid AS src", "txid AS dst")
     starts = requests.where("txid IS NOT NULL").selectExpr("request_id", "txid AS origin")
-    descendants = materialize(reach(starts, [children], generations).where("hops > 0"))
+    descendants = reach(starts, [children], generations).where("hops > 0")
     credits = (
         current_rows(prefilter(stored_ledger.where(IS_CREDIT), "txid", descendants, "vertex"), LEDGER.key)
         .groupBy(*named(vertex="txid"))

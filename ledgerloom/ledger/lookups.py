@@ -3,19 +3,33 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from operator import ge, le
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.calendar import utc_month
+from ledgerloom.functions.expressions import first_label, named
 from ledgerloom.functions.ids import tx_vid
-from ledgerloom.operators.joins import broadcast_if_small, is_large, prefilter
-from ledgerloom.operators.versions import current_rows
+from ledgerloom.operators.frames import union_all
+from ledgerloom.operators.joins import broadcast_if_small, prefilter
+from ledgerloom.operators.versions import NEWEST_FIRST, current_rows, first_per_key
 from ledgerloom.sources.scratch import materialize
+from ledgerloom.sources.tables import Table
 
-# Heights and times are cut into cells of 2**bits that wrap around, so even an open range has few cells.
-CELLS = 512
-HEIGHT_CELL_BITS = 4
-TIME_CELL_BITS = 14
+# The columns that a request may bound, most selective first, with the request's lower and upper bound on each.
+AXES = {
+    "txid": ("txid", "txid"),
+    "block_hash": ("block_hash", "block_hash"),
+    "block_height": ("height_from", "height_to"),
+    "block_time": ("time_from", "time_to"),
+}
+
+# What lies between the requests' lowest and highest bound is cut into about 2**10 cells.
+CELL_BITS = 10
+
+# The last second of the year 9999.
+LAST_DATED_SECOND = 253_402_300_799
 
 _MEETS_REQUEST = """
     (request.txid IS NULL OR txid = request.txid)
@@ -27,54 +41,73 @@ _MEETS_REQUEST = """
 """
 
 
-def match_requests(rows: DataFrame, requests: DataFrame) -> DataFrame:
+def match_requests(rows: DataFrame, requests: DataFrame, month: str | None = None) -> DataFrame:
     """Pair rows with the ``request_id`` of every request whose conditions they all meet.
 
-    ``rows`` has ``txid``, ``block_hash``, ``block_height`` and ``block_time``. A request is filed under
-    its most selective condition, and a row is looked up once along each of those four axes, which makes
-    this one equi-join and one scan. A request without conditions matches nothing.
+    ``rows`` has the columns in ``AXES``. Requests are grouped by their most selective condition. Each group
+    is one equi-join, on a scan that is filtered by the group's outermost bounds and, if the rows have the
+    ``month`` of their time, pruned by it. A request without conditions matches nothing.
     """
-    axes = {
-        "txid IS NOT NULL": "array(xxhash64(txid))",
-        "block_hash IS NOT NULL": "array(xxhash64(block_hash))",
-        "coalesce(height_from, height_to) IS NOT NULL": _cells("height_from", "height_to", HEIGHT_CELL_BITS),
-        "coalesce(time_from, time_to) IS NOT NULL": _cells("time_from", "time_to", TIME_CELL_BITS),
+    kind = first_label(**{axis: f"coalesce({low}, {high}) IS NOT NULL" for axis, (low, high) in AXES.items()})
+    requests = requests.selectExpr("*", "struct(*) AS request", f"{kind} AS kind").where("kind IS NOT NULL")
+    extents = {
+        axis: f"struct(min(least({low}, {high})) AS lowest, max(greatest({low}, {high})) AS highest, "
+        f"bool_or({low} IS NULL) AS open_below, bool_or({high} IS NULL) AS open_above)"
+        for axis, (low, high) in AXES.items()
     }
-    axis = " ".join(f"WHEN {is_set} THEN {number}" for number, is_set in enumerate(axes))
-    slots = " ".join(f"WHEN {is_set} THEN {cells}" for is_set, cells in axes.items())
-    filed = requests.selectExpr(
-        "struct(*) AS request", f"CASE {axis} END AS filed_axis", f"explode(CASE {slots} END) AS filed_slot"
-    )
-    if is_large(rows):
-        # A range is filed under many cells, which only the written size shows.
-        filed = materialize(filed)
-    row_slots = (
-        "xxhash64(txid)",
-        "xxhash64(block_hash)",
-        f"pmod(shiftright(block_height, {HEIGHT_CELL_BITS}), {CELLS})",
-        f"pmod(shiftright(block_time, {TIME_CELL_BITS}), {CELLS})",
-    )
-    return (
-        rows.selectExpr("*", f"posexplode(array({', '.join(row_slots)})) AS (axis, slot)")
-        .join(broadcast_if_small(filed), F.expr(f"slot = filed_slot AND axis = filed_axis AND {_MEETS_REQUEST}"))
-        .selectExpr("request.request_id", *rows.columns)
-    )
+    branches = [rows.limit(0).selectExpr("bigint(NULL) AS request_id", "*")]
+    for group in requests.groupBy("kind").agg(*named(**extents)).collect():
+        slot, filed = _file(requests.where(F.col("kind") == group.kind), group.kind, group[group.kind])
+        candidates = rows.where(_within(group, month))
+        matches = candidates.join(broadcast_if_small(filed), F.expr(f"{slot} = slot AND {_MEETS_REQUEST}"))
+        branches.append(matches.selectExpr("request.request_id", *rows.columns))
+    return union_all(*branches)
+
 
+def _within(extents: Row, month: str | None) -> Column:
+    """The bounds that all requests of a group keep to, as constants."""
+    condition = F.lit(True)
+    for axis in AXES:
+        lowest, highest, open_below, open_above = extents[axis]
+        for bound, is_open, compare in ((lowest, open_below, ge), (highest, open_above, le)):
+            if is_open:
+                continue
+            condition &= compare(F.col(axis), bound)
+            if month and axis == "block_time" and 0 <= bound <= LAST_DATED_SECOND:
+                condition &= compare(F.col(month), F.expr(utc_month(f"{bound:d}L")))
+    return condition
 
-def _cells(low: str, high: str, bits: int) -> str:
-    """The distinct cells that a range touches."""
-    first, last = f"shiftright({low}, {bits})", f"shiftright({high}, {bits})"
-    return f"""CASE
-        WHEN {low} > {high} THEN array()
-        WHEN {last} - {first} < {CELLS} THEN transform(sequence({first}, {last}), c -> pmod(c, {CELLS}))
-        ELSE sequence(0L, {CELLS - 1}L)
-    END"""
 
+def _file(requests: DataFrame, axis: str, extent: Row) -> tuple[str, DataFrame]:
+    """A row's slot along an axis, and each ``request`` under every ``slot`` in which it may find a row."""
+    low, high = AXES[axis]
+    if low == high:
+        return axis, requests.selectExpr("request", f"{axis} AS slot")
 
-def match_current_rows(stored: DataFrame, key: Sequence[str], requests: DataFrame) -> DataFrame:
-    """Match requests against current rows, shuffling only transactions of which some version matches."""
-    candidates = prefilter(stored, "txid", match_requests(stored, requests))
-    return match_requests(current_rows(candidates, key), requests)
+    def cell(value: str) -> str:
+        shift = max((extent.highest - extent.lowest).bit_length() - CELL_BITS, 0)
+        return f"shiftright(least(greatest({value}, {extent.lowest:d}L), {extent.highest:d}L), {shift})"
+
+    first, last = cell(f"coalesce({low}, {extent.lowest:d}L)"), cell(f"coalesce({high}, {extent.highest:d}L)")
+    filed = requests.where(f"{first} <= {last}").selectExpr("request", f"explode(sequence({first}, {last})) AS slot")
+    # A range is filed under many cells, which only the written size shows.
+    return cell(axis), materialize(filed)
+
+
+def match_current_rows(
+    stored: DataFrame, table: Table, requests: DataFrame, columns: Sequence[str] | None = None
+) -> DataFrame:
+    """Match requests against the current ones of all stored rows, and return the given columns or all.
+
+    A matching row may be superseded from any month, so the matches are confirmed against the whole table.
+    That reads only its keys and versions, and shuffles only those of the matching transactions.
+    """
+    columns, identity = list(columns or stored.columns), [*table.key, "revision", "ingest_seq"]
+    needed = stored.select(*dict.fromkeys([*columns, *identity, *AXES]))
+    matches = match_requests(needed, requests, table.month)
+    matches = materialize(first_per_key(matches, ["request_id", *table.key], NEWEST_FIRST))
+    current = current_rows(prefilter(stored.select(*identity), "txid", matches), table.key)
+    return matches.join(current, identity, "left_semi").select("request_id", *columns)
 
 
 def mark_in_graph(transactions: DataFrame, vertices: DataFrame) -> DataFrame:

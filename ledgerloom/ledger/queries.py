@@ -169,17 +169,18 @@ def lookup_transactions(spark: SparkSession, root: str) -> DataFrame:
     """The transactions that each lookup request asks for, and whether the graph has them."""
     store = Warehouse(spark, root)
     requests = store.read(LOOKUP_REQUESTS)
-    found = lookups.match_current_rows(store.read(TRANSACTIONS), TRANSACTIONS.key, requests)
-    return lookups.mark_in_graph(found.select("request_id", *_TX_IDENTITY), store.read(TX_VERTICES))
+    found = lookups.match_current_rows(store.read(TRANSACTIONS), TRANSACTIONS, requests, _TX_IDENTITY)
+    return lookups.mark_in_graph(found, store.read(TX_VERTICES))
 
 
 def lookup_ledger_rows(spark: SparkSession, root: str) -> DataFrame:
     """The ledger rows that each lookup request asks for."""
     store = Warehouse(spark, root)
-    return lookups.match_current_rows(store.read(LEDGER), LEDGER.key, store.read(LOOKUP_REQUESTS)).selectExpr(
-        "request_id", "address", "direction", "txid", "source_index",
+    columns = (
+        "address", "direction", "txid", "source_index",
         "block_height", "block_time", "address_month", "utxo_txid", "utxo_vout", "value_delta",
     )
+    return lookups.match_current_rows(store.read(LEDGER), LEDGER, store.read(LOOKUP_REQUESTS), columns)
 
 
 def list_missing_addresses(spark: SparkSession, root: str) -> DataFrame:

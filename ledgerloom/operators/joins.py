@@ -11,59 +11,31 @@ from ledgerloom.functions.expressions import named
 from ledgerloom.operators.frames import estimated_bytes, union_all
 from ledgerloom.sources.scratch import materialize
 
-# Below this size, shuffling a whole table costs less than the extra stages that would avoid it.
-LARGE_TABLE_BYTES = 16 << 20
-
 # Parquet can be tens of times smaller than its rows are in memory, so this is well below Spark's own limit.
 BROADCAST_BYTES = 2 << 20
 
-FILTER_WORDS = 1 << 21
-
 ROWS_PER_TILE_SIDE = 500
 MAX_TILES_PER_SIDE = 4096
 MAX_TILED_KEYS = 100_000
 
 
-def is_large(table: DataFrame) -> bool:
-    """Whether it pays to keep a table's unwanted rows out of a shuffle."""
-    return estimated_bytes(table) >= LARGE_TABLE_BYTES
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether the files that rows come from are small enough to broadcast them."""
-    return estimated_bytes(rows) <= BROADCAST_BYTES
-
-
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark rows for broadcast if they are small; otherwise they are joined by shuffle.
+    """Mark rows for broadcast if the files that they come from are small; otherwise they are joined by shuffle.
 
     Joining a few requests by shuffle would gather all rows of a requested hub in one partition, so this
     is not left to the session's broadcast setting.
     """
-    return F.broadcast(rows) if is_small(rows) else rows
+    return F.broadcast(rows) if estimated_bytes(rows) <= BROADCAST_BYTES else rows
 
 
 def prefilter(rows: DataFrame, key: str, wanted: DataFrame, wanted_key: str | None = None) -> DataFrame:
-    """Drop, without shuffling them, most of the rows whose key is not in ``wanted``.
+    """A semi-join on the hash of a key, which the caller's own join or condition then makes exact.
 
-    The wanted keys are folded into a blocked Bloom filter. However many they are, it has at most
-    ``FILTER_WORDS`` rows of two numbers, so it is safe to broadcast; too many keys only let more rows
-    pass. All rows of a wanted key pass, and the caller's own join or condition removes the rest.
+    The wanted hashes are written first so that the planner knows their size. While they are few, the rows
+    that they do not match are dropped in the scan and never shuffled.
     """
-    if not is_large(rows):
-        return rows
-
-    def word(expression: str) -> str:
-        return f"pmod(shiftright(xxhash64({expression}), 12), {FILTER_WORDS})"
-
-    def bits(expression: str) -> str:
-        positions = (f"CAST(shiftright(xxhash64({expression}), {shift}) & 63 AS INT)" for shift in (0, 6))
-        return "(" + " | ".join(f"shiftleft(1L, {position})" for position in positions) + ")"
-
-    wanted_key = wanted_key or key
-    words = wanted.groupBy(*named(_word=word(wanted_key))).agg(*named(_bits=f"bit_or({bits(wanted_key)})"))
-    passes = F.expr(f"_word = {word(key)} AND (~_bits & {bits(key)}) = 0")
-    return rows.join(F.broadcast(words), passes, "left_semi")
+    hashes = materialize(wanted.selectExpr(f"xxhash64({wanted_key or key}) AS _wanted").distinct())
+    return rows.join(broadcast_if_small(hashes), F.expr(f"xxhash64({key}) = _wanted"), "left_semi")
 
 
 def skew_join(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
@@ -81,15 +53,9 @@ def skew_join(left: DataFrame, right: DataFrame, key: Sequence[str], how: str =
 def fetch(table: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
     """An inner join of a table to a computed frame that is usually small, but need not be.
 
-    Against a large table, ``wanted`` is written first so that the planner knows its size. If it is small,
-    it is broadcast and the table is only scanned; if not, just the rows that may match are shuffled.
+    ``wanted`` is written first so that the planner knows its size. If it is small, the table is only scanned.
     """
-    if not is_large(table):
-        return skew_join(wanted, table, key)
-    wanted = materialize(wanted)
-    if is_small(wanted):
-        return F.broadcast(wanted).join(table, list(key))
-    return skew_join(wanted, prefilter(table, ", ".join(key), wanted), key)
+    return skew_join(broadcast_if_small(materialize(wanted)), table, key)
 
 
 def tiled_join(left: DataFrame, right: DataFrame, key: Sequence[str], tile_side: int = ROWS_PER_TILE_SIDE) -> DataFrame:

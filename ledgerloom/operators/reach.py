@@ -6,25 +6,35 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from ledgerloom.functions.expressions import named
 from ledgerloom.operators.frames import union_all
-from ledgerloom.operators.joins import fetch, is_large
-from ledgerloom.sources.scratch import materialize
+from ledgerloom.operators.joins import broadcast_if_small, skew_join
+from ledgerloom.sources.scratch import Scratchpad, materialize
 
-# Between jobs, visited vertices are dropped. In a small graph, revisiting them is cheaper than another job.
-HOPS_PER_SMALL_JOB = 3
+
+def adjacency(pad: Scratchpad, edges: DataFrame) -> DataFrame:
+    """The distinct pairs of ``src`` and ``dst``, written once so that no step of a search rereads the table."""
+    return pad.write(edges.select("src", "dst").distinct().sortWithinPartitions("src"))
 
 
 def follow(frontier: DataFrame, edges: DataFrame) -> DataFrame:
     """Take one step: the frontier's ``vertex`` becomes ``parent`` and each edge's ``dst`` the new ``vertex``.
 
     Any edge columns beyond ``src`` and ``dst`` must equal the frontier's columns of the same name. A hub is
-    expanded in full: either the frontier is small enough to broadcast, or the edges that leave it are
-    shuffled and adaptive execution splits the hub's.
+    expanded in full: either the frontier's files are small enough to broadcast, or the edges are shuffled
+    and adaptive execution splits the hub's.
     """
     shared = [name for name in edges.columns if name not in ("src", "dst")]
     steps = edges.selectExpr("src AS parent", "dst AS vertex", *shared)
-    return fetch(steps, frontier.withColumnRenamed("vertex", "parent"), ["parent", *shared])
+    return skew_join(broadcast_if_small(frontier.withColumnRenamed("vertex", "parent")), steps, ["parent", *shared])
+
+
+def next_layer(pad: Scratchpad, frontier: DataFrame, hop: Sequence[DataFrame], visited: DataFrame) -> DataFrame:
+    """Follow each of the edge frames in ``hop`` in turn, and write the rows that match none of ``visited``."""
+    with Scratchpad() as halfway:
+        for edges in hop[:-1]:
+            frontier = halfway.write(follow(frontier, edges).drop("parent").distinct())
+        found = follow(frontier, hop[-1]).drop("parent").distinct()
+        return pad.write(found.join(visited, visited.columns, "left_anti"))
 
 
 def reach(origins: DataFrame, hop: Sequence[DataFrame], max_hops: int) -> DataFrame:
@@ -34,20 +44,9 @@ def reach(origins: DataFrame, hop: Sequence[DataFrame], max_hops: int) -> DataFr
     """
     if max_hops < 0:
         raise ValueError("the number of hops cannot be negative")
-    hops_per_job = 1 if any(map(is_large, hop)) else HOPS_PER_SMALL_JOB
-    reached = origins.select("origin").distinct().selectExpr("origin", "origin AS vertex", "0 AS hops")
-    for done in range(0, max_hops, hops_per_job):
-        if done:
-            reached = materialize(reached)
-        frontier = reached.where(f"hops = {done}").drop("hops")
-        if done and frontier.isEmpty():
-            break
-        layers = [reached]
-        for hops in range(done + 1, min(done + hops_per_job, max_hops) + 1):
-            for edges in hop:
-                found = follow(frontier, edges).where("vertex <> origin").select("origin", "vertex")
-                frontier = found.distinct()
-            is_last = hops in (done + hops_per_job, max_hops)
-            layers.append((found if is_last else frontier).selectExpr("*", f"{hops} AS hops"))
-        reached = union_all(*layers).groupBy("origin", "vertex").agg(*named(hops="min(hops)"))
-    return reached
+    with Scratchpad() as pad:
+        hop = [adjacency(pad, edges) for edges in hop]
+        layers = [origins.select("origin").distinct().selectExpr("origin", "origin AS vertex")]
+        while len(layers) <= max_hops and not layers[-1].isEmpty():
+            layers.append(next_layer(pad, layers[-1], hop, visited=union_all(*layers)))
+        return materialize(union_all(*(layer.selectExpr("*", f"{hops} AS hops") for hops, layer in enumerate(layers))))

@@ -10,7 +10,6 @@ import duckdb
 import pytest
 from pyspark.sql import DataFrame
 
-from ledgerloom.graph import distances
 from ledgerloom.operators import joins
 
 
@@ -59,14 +58,19 @@ def assert_matches_sql(frame: DataFrame, root: str, sql: str) -> None:
     ]
 
 
-def take_no_shortcuts(patch: pytest.MonkeyPatch) -> None:
-    """Have small tables go the ways that large ones do."""
-    patch.setattr(joins, "LARGE_TABLE_BYTES", 0)
+def refuse_broadcasts(patch: pytest.MonkeyPatch) -> None:
+    """Have small frames joined by shuffle, as large ones are."""
     patch.setattr(joins, "BROADCAST_BYTES", 0)
-    patch.setattr(distances, "SMALL_FRONTIER", 0)
 
 
 def executed_plan(frame: DataFrame) -> str:
     """Run a frame and return the plan as it stands after adaptive execution."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+def rows_scanned(frame: DataFrame) -> int:
+    """Run a frame without shuffles and return how many rows its one scan could not skip."""
+    frame.collect()
+    scan = frame._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()

@@ -10,15 +10,24 @@ from pyspark.sql import SparkSession
 from ledgerloom.session import build_session
 from ledgerloom.sources.warehouse import Warehouse
 from tests.chain import write_tables
-from tests.comparing import take_no_shortcuts
+from tests.comparing import refuse_broadcasts
 from tests.rough import rough_tables
 
 
+def given_tables(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the tables in {size}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / size)
+
+
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     # A time zone far from UTC shows up any date that depends on the session.
     settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.sql.shuffle.partitions": "4",
+        "spark.sql.maxMetadataStringLength": "1000",
         "spark.sql.session.timeZone": "Pacific/Kiritimati",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -34,13 +43,13 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_root() -> str:
     """A warehouse with a few thousand ledger rows and the faults of a real load."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_root() -> str:
     """A warehouse large enough for sketches to estimate and for models to learn."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return given_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -50,8 +59,8 @@ def rough_root(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 
 @pytest.fixture
-def without_shortcuts(monkeypatch: pytest.MonkeyPatch) -> None:
-    take_no_shortcuts(monkeypatch)
+def without_broadcasts(monkeypatch: pytest.MonkeyPatch) -> None:
+    refuse_broadcasts(monkeypatch)
 
 
 @pytest.fixture

@@ -98,7 +98,7 @@ def test_a_sound_store_and_graph_give_no_findings(spark, warehouse):
     assert set(column(queries.verify_graph_months(spark, root), "status")) == {"PASS"}
 
 
-@pytest.mark.usefixtures("without_shortcuts")
+@pytest.mark.usefixtures("without_broadcasts")
 @pytest.mark.parametrize(
     ("options", "transactions", "chain_status"),
     [

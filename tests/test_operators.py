@@ -11,14 +11,15 @@ import pytest
 
 from ledgerloom.functions.expressions import named
 from ledgerloom.operators import joins
-from ledgerloom.operators.components import connected_components
+from ledgerloom.operators.components import connected_components, label_components
 from ledgerloom.operators.ranking import number_rows, running_total, top_rows_per_group
 from ledgerloom.operators.reach import reach
 from ledgerloom.operators.versions import current_rows, current_rows_where
 from ledgerloom.session import session_settings
+from ledgerloom.sources.scratch import shared_folder
 from tests.comparing import column, executed_plan, rows
 
-pytestmark = pytest.mark.usefixtures("without_shortcuts")
+pytestmark = pytest.mark.usefixtures("without_broadcasts")
 
 # Makes a few thousand rows behave like a large table: nothing is broadcast or merged into one partition.
 AS_IF_LARGE = {
@@ -55,9 +56,9 @@ def test_versions_of_a_key_are_cut_to_one_before_the_shuffle(skewed):
     assert "WindowGroupLimit" in plan.partition("Exchange hashpartitioning")[2]
 
 
-def test_prefilter_keeps_all_wanted_rows_and_hardly_any_other(spark, skewed):
-    kept = column(joins.prefilter(skewed, "id", spark.range(0, 9000, 9)), "id")
-    assert set(range(0, 9000, 9)) <= set(kept) and len(kept) < 1010
+def test_prefilter_keeps_each_wanted_row_once(spark, skewed):
+    kept = column(joins.prefilter(skewed, "id", skewed, "id - id % 9"), "id")
+    assert kept == list(range(0, 9000, 9))
 
 
 def test_a_condition_on_current_rows_keeps_other_keys_out_of_the_shuffle(skewed):
@@ -66,11 +67,6 @@ def test_a_condition_on_current_rows_keeps_other_keys_out_of_the_shuffle(skewed)
     assert "LeftSemi" in plan.partition("Exchange hashpartitioning(key")[2]
 
 
-def test_an_overfull_prefilter_loses_and_doubles_nothing(spark, skewed, monkeypatch):
-    monkeypatch.setattr(joins, "FILTER_WORDS", 1)
-    assert column(joins.prefilter(skewed, "id", spark.range(0, 9000, 9)), "id") == list(range(9000))
-
-
 @pytest.mark.usefixtures("as_if_large")
 def test_skew_join_lets_a_hot_key_be_split_against_its_own_aggregate(skewed):
     payload = skewed.selectExpr("*", "sha2(string(id), 512) AS text")
@@ -149,3 +145,16 @@ def test_components_of_a_long_chain_a_hub_a_wide_group_and_loners(spark):
     assert rows(components, "members", "groups") == sorted(
         (sorted({member for member, _ in shape}), len({group for _, group in shape})) for shape in shapes.values()
     )
+
+
+@pytest.mark.parametrize(
+    "iterate",
+    [
+        lambda chain: label_components(chain.toDF("low", "high")),
+        lambda chain: reach(chain.selectExpr("src AS origin"), [chain, chain], max_hops=3),
+    ],
+)
+def test_passes_leave_nothing_behind_but_their_result(spark, iterate):
+    before = shared_folder(spark).names()
+    result = iterate(spark.range(30).selectExpr("id AS src", "id + 1 AS dst"))
+    assert len(shared_folder(spark).names()) == len(before) + 1 and result.count() > 30

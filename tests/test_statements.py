@@ -9,7 +9,7 @@ import pytest
 from ledgerloom.catalog import QUERIES
 from ledgerloom.statements import statement_of
 from tests.chain import write_tables
-from tests.comparing import assert_matches_sql, take_no_shortcuts
+from tests.comparing import assert_matches_sql, refuse_broadcasts
 
 STATED = [name for name, query in QUERIES.items() if statement_of(query)]
 
@@ -34,7 +34,7 @@ def comparisons(request, spark):
     names = [params["name"] for params in selected if params["comparisons"] == request.param]
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(6) as pool:
         if request.param == "rough_root":
-            take_no_shortcuts(patch)
+            refuse_broadcasts(patch)
         return {name: pool.submit(compare, spark, name, root) for name in names}
 
 
