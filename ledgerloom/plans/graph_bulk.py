@@ -1,15 +1,13 @@
 """Rebuilding the graph as sorted bulk files, one validated month at a time.
 
-The layout is ``block_month=YYYYMM/kind=K/first_bucket=B/*.parquet``. A record's ``bucket`` follows from
-``src``, which is a vertex's id or an edge's source. In a busy month every bucket has its own folder; where
-that would give tiny files, neighbouring buckets share one, in order. A folder's files, taken by name, are
-sorted by bucket and key, and the edges of a hub run over as many files as they need.
+The layout is ``block_month=YYYYMM/kind=K/bucket=B/*.parquet``. A record's bucket follows from ``src``, which is
+a vertex's id or an edge's source. A bucket's files, taken by name, are sorted by key, and the edges of a hub run
+over as many files as they need. The number of buckets is kept in the root, so an id never changes its bucket.
 """
 
 from __future__ import annotations
 
 import logging
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,28 +18,26 @@ from ledgerloom.functions.ids import bucket_of
 from ledgerloom.functions.ranges import MonthRange
 from ledgerloom.graph.projection import store_records
 from ledgerloom.operators.frames import empty_frame
-from ledgerloom.sources.folders import Location, publishing
-from ledgerloom.sources.scratch import materialized
+from ledgerloom.session import session_settings
+from ledgerloom.sources.folders import Location, pinned, publishing
+from ledgerloom.sources.scratch import scratch_folder
 from ledgerloom.sources.tables import INPUT_EDGES, INT, LEDGER, LONG, TEXT, TRANSACTIONS
 from ledgerloom.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
 DEFAULT_BUCKETS = 256
-MIN_RECORDS_PER_FOLDER = 20_000
+BUCKETS_FILE = "_buckets.json"
 
 BULK_RECORDS = INPUT_EDGES.with_columns(
-    hash=TEXT,
-    block_hash=TEXT,
-    block_height=LONG,
-    block_time=LONG,
-    bucket=INT,
-    block_month=INT,
-    kind=TEXT,
-    first_bucket=INT,
+    hash=TEXT, block_hash=TEXT, block_height=LONG, block_time=LONG, block_month=INT, kind=TEXT, bucket=INT
 )
-_FOLDERS = ("block_month", "kind", "first_bucket")
-_ORDER = (*_FOLDERS, "bucket", *BULK_RECORDS.key)
+_FOLDERS = ("block_month", "kind", "bucket")
+_ORDER = (*_FOLDERS, *BULK_RECORDS.key)
+
+
+class BucketsChanged(ValueError):
+    """The root holds files with another number of buckets."""
 
 
 @dataclass(frozen=True)
@@ -59,9 +55,6 @@ class _Tally:
     errors: int = 0
 
 
-_Tallies = dict[tuple[int, str], _Tally]
-
-
 class BulkGraph:
     """A root with one folder of bulk files per published month."""
 
@@ -94,73 +87,93 @@ class BulkGraph:
         start_empty: bool = False,
         max_id_bytes: int | None = None,
     ) -> BulkBuild:
-        """Write the given months, or all, in one job; then validate and publish them in order.
+        """Write, validate and publish the given months, or all, one after the other.
 
         A month whose files hold an error record, or not as many records as the store calls for, is not
-        published, nor is any later one. With ``max_id_bytes``, a longer id makes an error record.
+        published, nor is any later one. An error record has a null in its key, lies in the wrong bucket or out
+        of order, or has an id above ``max_id_bytes``. Only with ``start_empty`` may the number of buckets change.
         """
+        if not start_empty:
+            self._pin_buckets()
         records = store_records(store.current_in(TRANSACTIONS, months), store.current_in(LEDGER, months))
-        existing = self.root.partitions("block_month")
+        records = records.selectExpr("* EXCEPT (address, source_index, value)", "CAST(value AS DOUBLE) AS value")
         published: list[int] = []
-        with materialized(records.drop("address", "source_index")) as source, publishing(self.root) as publication:
-            expected = _tally(source, is_error="false")
-            staged = publication.staging / "months"
-            self._write(source, expected, staged)
-            found = _tally(self._read(staged), self._is_error(max_id_bytes))
+        with scratch_folder(self.spark) as scratch:
+            # Current rows are resolved once, and each month then reads only its own folder of them.
+            resolved = scratch / "records"
+            records.hint("rebalance", "block_month").write.partitionBy("block_month").parquet(resolved.path)
+            source = self.spark.read.schema(records.schema).parquet(resolved.path)
             if start_empty:
-                for month in existing:
-                    publication.withdraw(f"block_month={month}")
-            for month in months or sorted({*existing, *(month for month, _ in expected)}):
-                if failure := _validate(month, expected, found):
+                self._withdraw_all()
+                self._pin_buckets()
+            for month in months or sorted({*self.root.partitions("block_month"), *resolved.partitions("block_month")}):
+                if failure := self._build_month(month, source.where(f"block_month = {month:d}"), max_id_bytes):
                     logger.error("month %d is not published: %s", month, failure)
                     return BulkBuild(published, month, failure)
-                publication.publish(f"block_month={month}", staged / f"block_month={month}")
                 published.append(month)
         return BulkBuild(published)
 
-    def _write(self, source: DataFrame, expected: _Tallies, folder: Location) -> None:
-        def buckets_per_folder(records: int) -> int:
-            return math.ceil(self.buckets / max(1, records // MIN_RECORDS_PER_FOLDER))
-
-        widths = ", ".join(
-            f"'{month}/{kind}', {buckets_per_folder(tally.records)}" for (month, kind), tally in expected.items()
-        )
-        width = f"map({widths})[concat(block_month, '/', kind)]" if widths else "1"
-        (
-            source.selectExpr("* EXCEPT (value)", "CAST(value AS DOUBLE) AS value")
-            .selectExpr("*", f"{bucket_of('src', self.buckets)} AS bucket")
-            .selectExpr("*", f"bucket - bucket % {width} AS first_bucket")
-            .selectExpr(*BULK_RECORDS.columns)
-            .repartitionByRange(*_ORDER)
-            .sortWithinPartitions(*_ORDER)
-            .write.partitionBy(*_FOLDERS)
-            .parquet(folder.path)
-        )
-
-    def _is_error(self, max_id_bytes: int | None) -> str:
-        conditions = [f"{column} IS NOT NULL" for column in BULK_RECORDS.key]
-        conditions.append(f"bucket = {bucket_of('src', self.buckets)}")
+    def _pin_buckets(self) -> None:
+        stored = pinned(self.root, BUCKETS_FILE, lambda: self.buckets)
+        if stored != self.buckets:
+            raise BucketsChanged(f"{self.root.path} has {stored} buckets, not {self.buckets}")
+
+    def _withdraw_all(self) -> None:
+        with publishing(self.root) as publication:
+            for month in self.root.partitions("block_month"):
+                publication.withdraw(f"block_month={month}")
+            publication.withdraw(BUCKETS_FILE)
+
+    def _build_month(self, month: int, records: DataFrame, max_id_bytes: int | None) -> str | None:
+        """Publish a month, or say why it failed."""
+        expected = {kind: _Tally(count) for kind, count in records.groupBy("kind").count().collect()}
+        with publishing(self.root) as publication:
+            staged = publication.staging / "months"
+            if expected:
+                self._arrange(records).write.partitionBy(*_FOLDERS).parquet(staged.path)
+            found = self._inspect(staged, max_id_bytes)
+            for kind in sorted({*expected, *found}):
+                wanted, written = expected.get(kind, _Tally()), found.get(kind, _Tally())
+                if written != wanted:
+                    return f"{kind} has {written.records} of {wanted.records} records, {written.errors} in error"
+            publication.publish(f"block_month={month}", staged / f"block_month={month}")
+        return None
+
+    def _arrange(self, records: DataFrame) -> DataFrame:
+        """Cut the sorted records into even ranges, which splits a hub and shares out the opening of files."""
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        bucketed = records.selectExpr("*", f"{bucket_of('src', self.buckets)} AS bucket").select(*BULK_RECORDS.columns)
+        return bucketed.repartitionByRange(tasks, *_ORDER).sortWithinPartitions(*_ORDER)
+
+    def _inspect(self, folder: Location, max_id_bytes: int | None) -> dict[str, _Tally]:
+        """The records and error records of each kind, judged by where they lie in the written files."""
+        if not folder.partitions("block_month"):
+            return {}
+        key = f"struct({', '.join(BULK_RECORDS.key)}) AS key"
+        placed = self._read(folder).selectExpr("*", key, "_metadata.file_name AS file", "_metadata.row_index AS place")
+        conditions = [
+            *(f"{column} IS NOT NULL" for column in BULK_RECORDS.key),
+            f"bucket = {bucket_of('src', self.buckets)}",
+            "(key < lag(key) OVER (PARTITION BY kind, bucket, file ORDER BY place)) IS NOT TRUE",
+        ]
         if max_id_bytes is not None:
             conditions.append(f"greatest(octet_length(src), octet_length(dst)) <= {max_id_bytes:d}")
-        return f"({' AND '.join(conditions)}) IS NOT TRUE"
+        overlaps = "(lowest < lag(highest) OVER (PARTITION BY kind, bucket ORDER BY file)) IS TRUE"
+        tallies = (
+            placed.selectExpr("*", f"({' AND '.join(conditions)}) IS NOT TRUE AS is_error")
+            .groupBy("kind", "bucket", "file")
+            .agg(*named(records="count(*)", errors="count_if(is_error)", lowest="min(key)", highest="max(key)"))
+            .selectExpr("kind", "records", f"errors + int({overlaps}) AS errors")
+            .groupBy("kind")
+            .sum("records", "errors")
+        )
+        return {kind: _Tally(records, errors) for kind, records, errors in tallies.collect()}
 
     def _read(self, folder: Location) -> DataFrame:
         paths = [(folder / f"block_month={month}").path for month in folder.partitions("block_month")]
         if not paths:
             return empty_frame(self.spark, BULK_RECORDS.schema)
-        return self.spark.read.schema(BULK_RECORDS.schema).option("basePath", folder.path).parquet(*paths)
-
-
-def _tally(records: DataFrame, is_error: str) -> _Tallies:
-    """Two numbers for each month and each of the three kinds."""
-    figures = named(records="count(*)", errors=f"count_if({is_error})")
-    rows = records.groupBy("block_month", "kind").agg(*figures).collect()
-    return {(row.block_month, row.kind): _Tally(row.records, row.errors) for row in rows}
-
-
-def _validate(month: int, expected: _Tallies, found: _Tallies) -> str | None:
-    for kind in sorted({kind for _, kind in (*expected, *found)}):
-        wanted, written = (tallies.get((month, kind), _Tally()) for tallies in (expected, found))
-        if written != wanted:
-            return f"{kind} has {written.records} of {wanted.records} records, {written.errors} in error"
-    return None
+        # Left to itself, Spark starts a task for listing each bucket's folder.
+        tasks = str(self.spark.sparkContext.defaultParallelism)
+        with session_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
+            return self.spark.read.schema(BULK_RECORDS.schema).option("basePath", folder.path).parquet(*paths)

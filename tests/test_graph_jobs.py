@@ -7,10 +7,11 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerloom.functions.ranges import HeightRange, MonthRange
-from ledgerloom.plans import graph_bulk, graph_exchange, graph_sync
-from ledgerloom.plans.graph_bulk import BulkGraph
+from ledgerloom.plans import graph_exchange, graph_sync
+from ledgerloom.plans.graph_bulk import BucketsChanged, BulkGraph
 from ledgerloom.session import session_settings
 from ledgerloom.sources.graph_csv import OUTPUT_EDGE_FILES, VERTEX_FILES, CsvFolders
 from ledgerloom.sources.tables import ADDRESS_VERTICES, GRAPH_TABLES, TX_VERTICES, WIDE_EDGE_TABLES
@@ -133,20 +134,52 @@ def test_importing_an_export_gives_the_whole_graph_and_is_repeatable(warehouse,
     assert graph_of(target) == whole_graph
 
 
-@pytest.mark.parametrize(("records_per_folder", "folders_per_kind"), [(1, 4), (10_000, 1)])
-def test_bulk_files_are_sorted_buckets(spark, rough_root, tmp_path, monkeypatch, records_per_folder, folders_per_kind):
-    monkeypatch.setattr(graph_bulk, "MIN_RECORDS_PER_FOLDER", records_per_folder)
-    bulk = BulkGraph(spark, str(tmp_path), buckets=4)
-    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        bulk.rebuild(Warehouse(spark, rough_root))
-    assert len(list(tmp_path.glob("block_month=202301/kind=tx/*"))) == folders_per_kind
+def test_bulk_files_are_sorted_buckets(spark, rough_root, tmp_path):
+    BulkGraph(spark, str(tmp_path), buckets=4).rebuild(Warehouse(spark, rough_root))
+    assert len(list(tmp_path.glob("block_month=202301/kind=tx/*"))) == 4
     bucket_of = {}
-    for folder in tmp_path.glob("block_month=*/kind=*/first_bucket=*"):
+    for folder in tmp_path.glob("block_month=*/kind=*/bucket=*"):
         records = [row for file in sorted(folder.glob("*.parquet")) for row in pq.read_table(file).to_pylist()]
-        keys = [(row["bucket"], row["src"], row["dst"], row["edge_rank"]) for row in records]
+        keys = [(row["src"], row["dst"], row["edge_rank"]) for row in records]
         assert keys == sorted(keys)
-        assert all(bucket_of.setdefault(row["src"], row["bucket"]) == row["bucket"] for row in records)
-    assert set(bucket_of.values()) == {0, 1, 2, 3}
+        assert all(bucket_of.setdefault(row["src"], folder.name) == folder.name for row in records)
+    assert len(set(bucket_of.values())) == 4
+
+
+@pytest.mark.parametrize(
+    "spoil",
+    [
+        lambda arranged: arranged.withColumn("bucket", F.expr("IF(src = 'tx:t1', bucket + 1, bucket)")),
+        lambda arranged: arranged.coalesce(1).sortWithinPartitions("block_month", "kind", "bucket", F.desc("src")),
+    ],
+    ids=["wrong bucket", "wrong order"],
+)
+def test_a_misplaced_record_fails_its_month(spark, warehouse, tmp_path, monkeypatch, spoil):
+    bulk = BulkGraph(spark, str(tmp_path), buckets=1)
+    monkeypatch.setattr(bulk, "_arrange", lambda records: spoil(BulkGraph._arrange(bulk, records)))
+    build = bulk.rebuild(warehouse(**STORE))
+    assert (build.published, build.failed_month) == ([], 202301) and bulk.records().isEmpty()
+
+
+def test_a_crash_in_the_second_month_leaves_the_first_published(spark, warehouse, tmp_path, monkeypatch):
+    def arrange_only_once(records):
+        if list(tmp_path.glob("block_month=*")):
+            raise ConnectionError
+        return BulkGraph._arrange(bulk, records)
+
+    bulk = BulkGraph(spark, str(tmp_path))
+    monkeypatch.setattr(bulk, "_arrange", arrange_only_once)
+    with pytest.raises(ConnectionError):
+        bulk.rebuild(warehouse(**STORE))
+    assert rows(bulk.totals()) == [("input_to_tx", 2), ("tx", 3), ("tx_to_output", 4)]
+
+
+def test_the_number_of_buckets_changes_only_with_an_empty_start(spark, warehouse, tmp_path):
+    store, january, february = warehouse(**STORE), MonthRange(202301, 202301), MonthRange(202302, 202302)
+    BulkGraph(spark, str(tmp_path), buckets=2).rebuild(store, january)
+    with pytest.raises(BucketsChanged, match="has 2 buckets, not 3"):
+        BulkGraph(spark, str(tmp_path), buckets=3).rebuild(store, february)
+    assert BulkGraph(spark, str(tmp_path), buckets=3).rebuild(store, february, start_empty=True).published == [202302]
 
 
 def test_a_bulk_build_stops_at_a_failing_month_and_keeps_the_earlier_ones(spark, warehouse, tmp_path):
