@@ -35,9 +35,19 @@ def difference(first: str, *others: str) -> str:
     return f"CAST({terms} AS {TOTAL})"
 
 
-def to_amount(decimal: str) -> str:
-    """A longer decimal as an amount; a tie goes to the even digit."""
-    return f"try_cast(bround({decimal}, 8) AS {AMOUNT})"
+def amount_of_text(text: str) -> str:
+    """A decimal number of any length as an amount, null if it is none or too large; a tie goes to the even digit.
+
+    A cast rounds ties away from zero. So the number is also read to nine places, and rounded to even from
+    there if that has kept all its digits, as it must for a tie.
+    """
+
+    def digits(number: str) -> str:
+        return f"btrim(regexp_replace({number}, '[eE].*|[^0-9]', ''), '0')"
+
+    eight, nine = f"try_cast({text} AS DECIMAL(22, 8))", f"try_cast({text} AS DECIMAL(22, 9))"
+    is_tie = f"bround({nine}, 8) <> {eight} AND {digits(text)} = {digits(plain_text(nine))}"
+    return f"try_cast(IF({is_tie}, bround({nine}, 8), {eight}) AS {AMOUNT})"
 
 
 def nearest_amount(double: str) -> str:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.functions.amounts import to_amount
+from ledgerloom.functions.amounts import amount_of_text, total
 from ledgerloom.functions.calendar import calendar_columns, parse_unix_seconds
 from ledgerloom.functions.expressions import named
 from ledgerloom.sources.reports import CSV_DIALECT
@@ -49,9 +49,17 @@ def read_ledger_dump(spark: SparkSession, path: str, file_format: str, ingest_se
     return typed.select("*", *named(**_CALENDAR, ingest_seq=f"{ingest_seq:d}L"))
 
 
+def summarise_dump(rows: DataFrame) -> DataFrame:
+    """What ``read_ledger_dump`` took in, per month and combination of ``defaulted`` fields."""
+    return rows.groupBy("address_month", *named(defaulted="array_join(defaulted, ',')")).agg(
+        *named(ledger_rows="count(*)", value_sum=total("value")),
+        *named(last_height="max(block_height)", last_time="max(block_time)"),
+    )
+
+
 def _parse(column: str, text: str) -> str:
     """A column's text in its declared type, null if it cannot be read."""
     if column == "block_time":
         return parse_unix_seconds(text)
-    by_type = {TEXT: text, COINS: to_amount(f"try_cast({text} AS DECIMAL(38, 26))")}
+    by_type = {TEXT: text, COINS: amount_of_text(text)}
     return by_type.get(LEDGER.schema[column].dataType, f"try_cast({text} AS BIGINT)")

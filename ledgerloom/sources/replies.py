@@ -6,17 +6,18 @@ and all run inside the JVM on one parse of each document.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, DecimalType, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
 
-from ledgerloom.functions.amounts import to_amount
+from ledgerloom.functions.amounts import amount_of_text
 from ledgerloom.functions.expressions import first_label, named, record
 from ledgerloom.operators.frames import use_all_cores
 from ledgerloom.operators.versions import first_per_key
-from ledgerloom.sources.tables import BLOCK, COINS, FLAG, TEXT, struct
+from ledgerloom.sources.tables import BLOCK, COINS, TEXT, struct
 
 # How the node spells the members whose column names differ.
 NODE_SPELLING = {
@@ -52,6 +53,12 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 
+AMOUNT_MEMBERS = ("value", "fee")
+JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?"
+
+# Marks what the parser itself puts into a document's text. No document can know it.
+_SEAL = f"s{uuid.uuid4().hex[:12]}"
+
 
 def parse_replies(replies: DataFrame, omit: Collection[str] = ()) -> DataFrame:
     """One row per reply: ``fetch_seq``, ``height`` and either a ``block`` or a ``reason`` and the ``doc``.
@@ -60,10 +67,11 @@ def parse_replies(replies: DataFrame, omit: Collection[str] = ()) -> DataFrame:
     have their type. Unknown members are ignored and a null counts as absent. Members named in ``omit``
     are validated but left out of the block.
     """
-    raw = "get(parsed.blocks, 0)"
+    raw = f"get(parsed.{_SEAL}, 0)"
+    is_sealed = f"try_cast(get(parsed.{_SEAL}, 1).hash AS STRING) <=> '{_SEAL}'"
     reason = first_label(
         no_document="doc IS NULL OR doc = ''",
-        malformed="parsed.corrupt IS NOT NULL OR parsed.closed IS NULL OR size(parsed.blocks) <> 1",
+        malformed=f"parsed.corrupt IS NOT NULL OR NOT {is_sealed}",
         invalid_member=f"NOT {_is_valid(raw, BLOCK, 'block', required=True)}",
     )
     # Each generator keeps the optimizer from copying the costly expression into later filters.
@@ -107,15 +115,20 @@ def usable_blocks(parsed: DataFrame, ingest_offset: int = 0) -> DataFrame:
 def _parse(doc: Column) -> Column:
     """Parse a document, closing the two gaps that Spark's JSON reader leaves.
 
-    The reader stops after the first value, so the document is wrapped and must be followed by the
-    wrapper's last member. It also takes a quoted number for a decimal, so such text is spoilt first.
+    The reader stops after the first value, so the document is put into a sealed array in which a seal must
+    directly follow it. And the reader's decimals take quoted numbers too and are rounded on the way in, so
+    an amount that is a JSON number is turned into sealed text.
     """
-    quoted_value, quoted_fee = (rf'"{amount}"\s*:\s*"' for amount in ("value", "fee"))
-    spoilt = F.regexp_replace(doc, f"{quoted_value}|{quoted_fee}", "$0?")
-    checked = F.when(doc.rlike(quoted_value) | doc.rlike(quoted_fee), spoilt).otherwise(doc)
-    wrapped = F.concat(F.lit('{"blocks":['), checked, F.lit('],"closed":true}'))
-    schema = struct(blocks=ArrayType(_raw_type(BLOCK)), closed=FLAG, corrupt=TEXT)
-    return F.from_json(wrapped, schema, _STRICT_JSON)
+    # JSON may write any letter of a name as an escape.
+    names = "|".join("".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in name) for name in AMOUNT_MEMBERS)
+    marked = F.regexp_replace(doc, rf'("(?:{names})"\s*:\s*)({JSON_NUMBER})', f'$1"{_SEAL}$2"')
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":['), marked, F.lit(f',{{"hash":"{_SEAL}"}}]}}'))
+    return F.from_json(wrapped, struct(**{_SEAL: ArrayType(_raw_type(BLOCK))}, corrupt=TEXT), _STRICT_JSON)
+
+
+def _number_in(raw: str) -> str:
+    """The text of an amount, null if it was not a JSON number."""
+    return f"IF(startswith({raw}, '{_SEAL}'), substr({raw}, {len(_SEAL) + 1}), NULL)"
 
 
 def _spelled(name: str) -> str:
@@ -128,16 +141,12 @@ def _item_name(path: str) -> str:
 
 
 def _raw_type(declared: DataType) -> DataType:
-    """The type to parse a member as.
-
-    Text is read as a variant, because a string column would take any JSON value. Amounts keep 26 places
-    so that the half-even rule sees the digits beyond the eighth.
-    """
+    """The type to parse a member as. Text is read as a variant, because a string column takes any JSON value."""
     if isinstance(declared, StructType):
         return struct(**{_spelled(field.name): _raw_type(field.dataType) for field in declared})
     if isinstance(declared, ArrayType):
         return ArrayType(_raw_type(declared.elementType))
-    return {TEXT: VariantType(), COINS: DecimalType(38, 26)}.get(declared, declared)
+    return {TEXT: VariantType(), COINS: TEXT}.get(declared, declared)
 
 
 def _is_valid(raw: str, declared: DataType, path: str, required: bool) -> str:
@@ -155,7 +164,7 @@ def _is_valid(raw: str, declared: DataType, path: str, required: bool) -> str:
     elif declared == TEXT:
         content = f"schema_of_variant({raw}) IN " + ("('STRING')" if required else "('STRING', 'VOID')")
     elif declared == COINS:
-        content = f"{to_amount(raw)} IS NOT NULL"
+        content = f"{amount_of_text(_number_in(raw))} IS NOT NULL"
     return f"({raw} IS NOT NULL AND {content})" if required else f"({raw} IS NULL OR {content})"
 
 
@@ -170,4 +179,4 @@ def _normalised(raw: str, declared: DataType, path: str, omit: Collection[str])
     if isinstance(declared, ArrayType):
         item = _item_name(path)
         return f"transform({raw}, {item} -> {_normalised(item, declared.elementType, path, omit)})"
-    return {TEXT: f"CAST({raw} AS STRING)", COINS: to_amount(raw)}.get(declared, raw)
+    return {TEXT: f"CAST({raw} AS STRING)", COINS: amount_of_text(_number_in(raw))}.get(declared, raw)

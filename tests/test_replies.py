@@ -47,6 +47,9 @@ def test_unusable_replies_get_a_reason(parse):
         SOUND + " and more": "malformed",
         SOUND + "}": "malformed",
         SOUND + "]}": "malformed",
+        SOUND + '],"x":[1': "malformed",
+        SOUND + '],"closed":true} junk': "malformed",
+        f'{SOUND}],"blocks":[{SOUND}': "malformed",
         SOUND + SOUND: "malformed",
         f"{SOUND},{SOUND}": "malformed",
         f"[{SOUND}]": "malformed",
@@ -55,9 +58,8 @@ def test_unusable_replies_get_a_reason(parse):
         edited('"nonce": 9', '"nonce": 9.5'): "malformed",
         edited('"version": 4', '"version": 4294967296'): "malformed",
         edited('"difficulty": 1.5', '"difficulty": NaN'): "malformed",
-        edited('"value": 20', '"value" : "20"'): "malformed",
-        edited('"value": 20', '"value": 1e12'): "malformed",
-        edited('"fee": 30', '"fee": "30"'): "malformed",
+        edited('"value": 20', '"value": 020'): "malformed",
+        edited('"value": 20', '"value": 20.'): "malformed",
         edited('"generated": false', '"generated": 0'): "malformed",
         edited('["aa", "bb"]', '"aa"'): "malformed",
         "null": "invalid_member",
@@ -66,6 +68,11 @@ def test_unusable_replies_get_a_reason(parse):
         edited('"merkleroot": "m"', '"merkleroot": null'): "invalid_member",
         edited('"merkleroot": "m"', '"merkleroot": 5'): "invalid_member",
         edited('"target": "ff"', '"target": {}'): "invalid_member",
+        edited('"value": 20', '"value" : "20"'): "invalid_member",
+        edited('"value": 20', r'"val\u0075e": "20"'): "invalid_member",
+        edited('"value": 20', '"value": [20]'): "invalid_member",
+        edited('"value": 20', '"value": 1e12'): "invalid_member",
+        edited('"fee": 30', '"fee": "30"'): "invalid_member",
         edited('"vsize": 150, ', ""): "invalid_member",
         edited('"n": 0, ', ""): "invalid_member",
         edited('"value": 20', '"value": 999999999999.999999999'): "invalid_member",
@@ -83,6 +90,7 @@ def test_layout_and_unknown_members_do_not_matter(parse):
         "\n " + json.dumps(json.loads(SOUND), indent=2, sort_keys=True) + "\n",
         edited('"nonce"', '"note": {"value": "x", "hash": [1, "\\"fee\\": \\""]}, "Hash": 1, "nonce"'),
         edited('"nonce"', '"nextblockhash": null, "nonce"'),
+        edited('"value": 20', r'"va\u006C\u0075e": 20'),
         edited('"sequence"', '"coinbase": null, "sequence"'),
     ]
     assert rows(parse(variants).groupBy("reason", "block").count(), "reason", "count") == [(None, len(variants))]
@@ -95,6 +103,9 @@ def test_amounts_keep_eight_places_and_ties_go_to_the_even_digit(parse):
         "0.000000015": "0.00000002",
         "2.5E-8": "0.00000002",
         "0.0000000250000000000001": "0.00000003",
+        "0.000000025000000000000000000001": "0.00000003",
+        "0.000000034" + "9" * 60: "0.00000003",
+        "25" + "0" * 60 + "e-69": "0.00000002",
         "-0.000000015": "-0.00000002",
         "123456789012.123456785": "123456789012.12345678",
         "1.23456789012123456795e+11": "123456789012.12345680",
