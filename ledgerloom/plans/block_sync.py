@@ -8,13 +8,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions.calendar import utc_month
-from ledgerloom.functions.expressions import named
+from ledgerloom.functions.expressions import at_most, named
 from ledgerloom.functions.ranges import ALL_HEIGHTS, HeightRange, between
 from ledgerloom.ledger.unfold import BLOCK_FIGURES, unfold
-from ledgerloom.operators.frames import union_all
+from ledgerloom.operators.frames import scalar, union_all
 from ledgerloom.operators.versions import current_rows_where
 from ledgerloom.session import side_by_side
-from ledgerloom.sources.folders import unique_name
+from ledgerloom.sources.folders import pinned, unique_name
 from ledgerloom.sources.replies import best_replies, parse_replies, rejected_replies, usable_blocks
 from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.tables import (
@@ -64,14 +64,9 @@ def sync_blocks(
     """
     journal = _Journal(target)
     headers, transactions = (_stored_so_far(store, target, table) for table in (HEADERS, TRANSACTIONS))
-    tip, last_insert = (
-        union_all(headers.select("height", "ingest_seq"), transactions.select("ingest_seq"))
-        .selectExpr("max(height)", "coalesce(max(ingest_seq), 0)")
-        .first()
-    )
-    start, ingest_offset = heights.start, None
+    tip, start = scalar(headers, "max(height)"), heights.start
     if start is None and (interrupted := journal.unfinished()):
-        start, ingest_offset = interrupted[0].start, interrupted[0].ingest_offset
+        start = interrupted[0].start
     elif start is None and tip is None:
         start = 0
 
@@ -81,24 +76,60 @@ def sync_blocks(
         start = tip + 1 if _is_complete(tip, replies, transactions) else tip
 
     replies = replies.where(f"height >= {start:d}")
-    failure, first_fetch = replies.selectExpr(
-        "min(IF(reason IS NULL, NULL, struct(height, reason)))", "coalesce(min(fetch_seq), 0)"
-    ).first()
+    failure = scalar(replies, "min(IF(reason IS NULL, NULL, struct(height, reason)))")
     failed_height, reason = failure or (None, None)
     if failure:
         logger.warning("height %d has no usable reply (%s); the sync stops below it", failed_height, reason)
         replies = replies.where(f"height < {failed_height:d}")
 
-    # The new rows must count as later than all stored ones, or a half-written tip would stay current.
-    if ingest_offset is None:
-        ingest_offset = last_insert + 1 - first_fetch
-    blocks = usable_blocks(replies, ingest_offset)
     if not dry_run:
-        run = _Run(start, ingest_offset, heights.stop)
+        run = _Run(start, _ingest_offset(store, target), heights.stop)
         journal.begin(run)
-        append_blocks(blocks, target)
+        append_blocks(usable_blocks(replies, run.ingest_offset), target)
         journal.finish(run)
-    return BlockSync(start, _describe(blocks), failed_height, reason)
+    return BlockSync(start, _describe(usable_blocks(replies)), failed_height, reason)
+
+
+@dataclass(frozen=True)
+class Handover:
+    """What syncs had loaded into a target when it was first followed, and how both number their rows."""
+
+    ingest_offset: int
+    height: int | None
+    ingest_seq: int | None
+
+    @property
+    def is_loaded(self) -> str:
+        """The condition that a reply was dealt with before the handover."""
+        numbered = f"fetch_seq + {self.ingest_offset:d}"
+        return f"({at_most('height', self.height)} AND {at_most(numbered, self.ingest_seq)})"
+
+
+def hand_over(target: Warehouse) -> Handover:
+    """Where a follower takes over. This is decided once, so that a reply that comes late later is still loaded."""
+
+    def loaded_so_far() -> list[int | None]:
+        headers = target.read(HEADERS, missing_ok=True)
+        for run in _Journal(target).unfinished():
+            headers = headers.where(f"height < {run.start:d}")
+        return list(headers.selectExpr("max(height)", "max(ingest_seq)").first())
+
+    return Handover(_ingest_offset(target, target), *pinned(target.root, "_block_syncs/handover.json", loaded_so_far))
+
+
+def _ingest_offset(store: Warehouse, target: Warehouse) -> int:
+    """What every load into the target adds to a reply's ``fetch_seq``, so that the later reply always wins.
+
+    It lifts all replies above the rows that were stored before the first load, or a half-written tip would
+    stay current. It is 0 if there were none.
+    """
+
+    def above_stored_rows() -> int:
+        inserts = (_stored_so_far(store, target, table).select("ingest_seq") for table in STORE_TABLES)
+        fetches = store.read(NODE_REPLIES, missing_ok=True).select("fetch_seq")
+        return scalar(union_all(*inserts, fetches), "coalesce(max(ingest_seq) + 1 - least(min(fetch_seq), 0), 0)")
+
+    return pinned(target.root, "_block_syncs/ingest_offset.json", above_stored_rows)
 
 
 @dataclass(frozen=True)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from ledgerloom.functions.expressions import first_label
 from ledgerloom.ledger.unfold import block_figures
-from ledgerloom.plans.block_sync import append_blocks
+from ledgerloom.plans.block_sync import append_blocks, hand_over
 from ledgerloom.sources.replies import parse_replies, rejected_replies, usable_blocks
 from ledgerloom.sources.scratch import materialized
 from ledgerloom.sources.tables import DOWNSTREAM_TABLES, LONG, REJECTED_REPLIES, STORE_TABLES, TEXT, Table, struct
@@ -25,16 +25,20 @@ BLOCK_FINDINGS = Table(
 
 
 def follow_node(replies: DataFrame, follower: Follower) -> None:
-    """Unfold every usable reply into the five tables, and set the others aside with their reason."""
+    """Unfold every usable reply into the five tables, and set the others aside with their reason.
+
+    If the target was filled by syncs, this goes on where they ended.
+    """
+    handover = hand_over(follower.target)
 
     def load(batch: DataFrame, _batch_id: int) -> None:
         with materialized(parse_replies(batch)) as parsed:
-            append_blocks(usable_blocks(parsed), follower.target)
+            append_blocks(usable_blocks(parsed, handover.ingest_offset), follower.target)
             follower.target.upsert(REJECTED_REPLIES, rejected_replies(parsed))
 
     for table in STORE_TABLES:
         follower.target.create(table)
-    follower.start("node", replies, load)
+    follower.start("node", replies.where(f"{handover.is_loaded} IS NOT TRUE"), load)
 
 
 def follow_blocks(blocks: DataFrame, follower: Follower) -> None:
