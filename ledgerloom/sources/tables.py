@@ -39,7 +39,7 @@ class Table:
 
     A *versioned* table is only ever appended to. It may hold many rows per key, of which the one
     with the highest ``revision``, then ``ingest_seq``, is current. Any other table has one row per key.
-    The key begins with its most selective column.
+    The key begins with its most selective column. Upserts into a *ranked* table may state a ``precedence``.
     """
 
     name: str
@@ -48,6 +48,7 @@ class Table:
     versioned: bool = False
     month: str | None = None
     sorted_by: tuple[str, ...] = ()
+    ranked: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -204,12 +205,18 @@ STORE_TABLES = (HEADERS, *DOWNSTREAM_TABLES)
 EDGE_KEY = ("src", "dst", "edge_rank")
 _EDGE = dict(src=TEXT, dst=TEXT, edge_rank=LONG)
 
-TX_VERTICES = Table("tx_vertices", struct(vid=TEXT, **_CONTEXT), ("vid",))
-ADDRESS_VERTICES = Table("address_vertices", struct(vid=TEXT, address=TEXT), ("vid",))
-INPUT_EDGES = Table(
-    "input_to_tx", struct(**_EDGE, txid=TEXT, input_index=LONG, **_COIN, value=DOUBLE), EDGE_KEY
-)
-OUTPUT_EDGES = Table("tx_to_output", struct(**_EDGE, **_COIN, value=DOUBLE), EDGE_KEY)
+# Of two ledger rows that give the same vertex or edge, the one for which this is greater wins.
+PRECEDENCE = struct(**_VERSION, value=COINS, block_height=LONG, row_hash=LONG)
+
+
+def _edge_table(name: str, **properties: DataType) -> Table:
+    return Table(name, struct(**_EDGE, **properties), EDGE_KEY, sorted_by=EDGE_KEY, ranked=True)
+
+
+TX_VERTICES = Table("tx_vertices", struct(vid=TEXT, **_CONTEXT), ("vid",), sorted_by=("block_height",), ranked=True)
+ADDRESS_VERTICES = Table("address_vertices", struct(vid=TEXT, address=TEXT), ("vid",), sorted_by=("vid",))
+INPUT_EDGES = _edge_table("input_to_tx", txid=TEXT, input_index=LONG, **_COIN, value=DOUBLE)
+OUTPUT_EDGES = _edge_table("tx_to_output", **_COIN, value=DOUBLE)
 EDGE_TABLES = (INPUT_EDGES, OUTPUT_EDGES)
 GRAPH_TABLES = (TX_VERTICES, *EDGE_TABLES)
 

@@ -13,7 +13,7 @@ from ledgerloom.operators.versions import current_rows, current_rows_where, firs
 from ledgerloom.session import side_by_side
 from ledgerloom.sources.folders import Location, published, publishing
 from ledgerloom.sources.scratch import PARQUET_OPTIONS, scratch_folder
-from ledgerloom.sources.tables import FLAG, LONG, Table
+from ledgerloom.sources.tables import FLAG, LONG, PRECEDENCE, Table
 
 FILES_PER_BATCH = 1000
 
@@ -53,9 +53,10 @@ class Warehouse:
         if not self._upsert_numbers(table):
             is_missing = missing_ok and not base.exists()
             return empty_frame(self.spark, table.schema) if is_missing else self._scan(table, base)
-        upserts = self._scan(table.with_columns(removed=FLAG, upsert=LONG), self.root / _upserts_name(table))
-        newest = first_per_key(upserts, table.key, ["upsert DESC"]).where("removed IS NOT TRUE")
-        rows = newest.drop("removed", "upsert")
+        stored = _with_precedence(table)
+        upserts = self._scan(stored.with_columns(removed=FLAG, upsert=LONG), self.root / _upserts_name(table))
+        contenders = self._strongest(stored, upserts) if table.ranked else upserts
+        rows = first_per_key(contenders, table.key, ["upsert DESC"]).where("removed IS NOT TRUE").select(*table.columns)
         if not base.exists():
             return rows
         # While the upserts are small the planner broadcasts their keys, and the base is not shuffled.
@@ -91,15 +92,19 @@ class Warehouse:
         """Overwrite or add rows by key, all at once, and return them as written.
 
         ``rows`` has one row per key. A row whose optional column ``removed`` is true takes its key out.
+        In a ranked table, a row with a ``precedence`` has no effect if its key has had one that is greater,
+        so such rows may come in any order.
         """
         if table.versioned:
             raise ValueError(f"{table.name} is versioned: append to it")
         if "removed" in rows.columns:
             table = table.with_columns(removed=FLAG)
+        if "precedence" in rows.columns:
+            table = _with_precedence(table)
         name = f"{_upserts_name(table)}/upsert={max(self._upsert_numbers(table), default=0) + 1}"
         with publishing(self.root) as publication:
             staged = publication.staging / "rows"
-            _writer(table, rows).parquet(staged.path)
+            _writer(table, _arrange(table, rows)).parquet(staged.path)
             staged.move_to(self.root / name)
         return self._scan(table, self.root / name)
 
@@ -118,8 +123,16 @@ class Warehouse:
 
     def compact(self, table: Table) -> None:
         """Rewrite a table without its superseded rows and with its upserts folded in."""
+        table = _with_precedence(table)
         self.replace(table, self.current(table) if table.versioned else self.read(table))
 
+    def _strongest(self, table: Table, upserts: DataFrame) -> DataFrame:
+        """For each upserted key, its row of greatest precedence, even if compacted, and its last row without one."""
+        if (base := self._base(table)).exists():
+            compacted = self._scan(table, base).where("precedence IS NOT NULL")
+            upserts = union_all(upserts, compacted.join(upserts, list(table.key), "left_semi"))
+        return first_per_key(upserts, [*table.key, "precedence IS NULL"], ["precedence DESC", "upsert DESC"])
+
     def _base(self, table: Table) -> Location:
         return published(self.root, _base_name(table))
 
@@ -139,10 +152,14 @@ def _upserts_name(table: Table) -> str:
     return f"{table.name}.upserts"
 
 
+def _with_precedence(table: Table) -> Table:
+    return table.with_columns(precedence=PRECEDENCE) if table.ranked else table
+
+
 def _arrange(table: Table, rows: DataFrame) -> DataFrame:
     """Gather each month into files of even size, splitting a large month, and sort for data skipping."""
     if table.month is None:
-        return rows
+        return rows.sortWithinPartitions(*table.sorted_by) if table.sorted_by else rows
     return rows.hint("rebalance", table.month).sortWithinPartitions(table.month, *table.sorted_by)
 
 

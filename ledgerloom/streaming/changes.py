@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.expressions import named, record, rows_of
 from ledgerloom.functions.ranges import between
-from ledgerloom.operators.joins import prefilter
+from ledgerloom.operators.joins import broadcast_if_small
 from ledgerloom.operators.versions import current_rows, first_per_key
 from ledgerloom.sources.folders import publishing
 from ledgerloom.sources.scratch import materialized
@@ -55,16 +55,19 @@ class ChangeFeed:
         reader = self._folder.spark.readStream.schema(CHANGES)
         return reader.parquet(self._folder.path, recursiveFileLookup=True)
 
-    def history(self) -> DataFrame:
-        """All changes so far."""
-        return self._folder.spark.read.schema(CHANGES).parquet(self._folder.path, recursiveFileLookup=True)
+    def history(self, lowest: int | None = None, highest: int | None = None) -> DataFrame:
+        """The changes so far within a range of heights. Files are sorted by height, so the rest is skipped."""
+        changes = self._folder.spark.read.schema(CHANGES).parquet(self._folder.path, recursiveFileLookup=True)
+        return changes.where(between("block_height", lowest, highest))
 
     def last_changes(self, groups: DataFrame, key: Sequence[str]) -> DataFrame:
-        """The last change of each ledger key within each of ``groups``, and within a few other groups.
+        """The last change of each ledger key within each of ``groups``.
 
-        Where its sign is 1, the row is current and still in that group.
+        Only the heights from the groups' ``lowest`` to their ``highest`` are read. Where the sign is 1, the row
+        is current and still in that group.
         """
-        changes = prefilter(self.history(), ", ".join(key), groups)
+        changes = self.history(*groups.selectExpr("min(lowest)", "max(highest)").first())
+        changes = changes.join(broadcast_if_small(groups.select(*key)), list(key), "left_semi")
         return first_per_key(changes, list(dict.fromkeys([*LEDGER.key, *key])), ["batch DESC", "sign DESC"])
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
@@ -83,8 +86,9 @@ class ChangeFeed:
         lowest, highest = repeated.selectExpr("min(lowest)", "max(highest)").first()
         if lowest is None:
             return _as_new(touched)
-        in_range = self.history().where(f"sign > 0 AND {between('block_height', lowest, highest)}")
-        earlier = current_rows(prefilter(in_range, "txid", repeated), LEDGER.key)
+        in_range = self.history(lowest, highest).where("sign > 0")
+        theirs = in_range.join(broadcast_if_small(repeated.select(*LEDGER.key)), list(LEDGER.key), "left_semi")
+        earlier = current_rows(theirs, LEDGER.key)
         return touched.join(earlier.selectExpr(*LEDGER.key, f"{_ROW} AS displaced"), list(LEDGER.key), "left")
 
     def _publish(self, touched: DataFrame, batch_id: int) -> None:

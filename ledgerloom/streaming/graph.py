@@ -1,70 +1,44 @@
 """Keeping a graph in step with the ledger.
 
-Each ledger row makes three *claims*: on its edge, on its transaction's vertex and on its address's vertex. A
-row that cannot be loaded claims a line in the list of skipped rows instead. One streaming aggregation keeps
-the strongest claim on every element.
+This needs no state: every vertex and edge is written with the precedence of its ledger row, so it does not
+matter in which order or how often rows arrive.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from ledgerloom.functions.expressions import named, record
-from ledgerloom.functions.ids import address_vid, tx_vid
-from ledgerloom.graph.projection import SKIP_REASON, skipped_rows, wide_edges
-from ledgerloom.sources.scratch import materialized
+from ledgerloom.functions.amounts import AMOUNT
+from ledgerloom.functions.expressions import record
+from ledgerloom.functions.ids import tx_vid
+from ledgerloom.graph.projection import address_vertices, loadable_rows, skipped_rows, wide_edges
+from ledgerloom.operators.versions import first_per_key
 from ledgerloom.sources.tables import ADDRESS_VERTICES, SKIPPED_LEDGER_ROWS, TX_VERTICES, WIDE_EDGE_TABLES
 from ledgerloom.streaming.runner import Follower
 
-# Claims are compared by these columns in turn; those that an element does not keep are null.
-_CONTENT = (
-    "revision", "ingest_seq", "value", "block_height", "block_time", "block_hash", "hash",
-    "source_index", "direction", "utxo_txid", "utxo_vout", "value_delta",
-)
-
-
-def _claim(kind: str, keeps: tuple[str, ...], **identity: str) -> str:
-    """A struct with the ``identity`` of one element and the ``content`` that a ledger row would give it."""
-    element = {name: identity.get(name, "NULL") for name in ("txid", "address", "side", "place", "arrival")}
-    content = record(**{name: name if name in keeps else "NULL" for name in _CONTENT}) if keeps else "NULL"
-    return record(**element, kind=f"'{kind}'", content=content)
-
-
-_ADDRESS = _claim("address", (), address="address")
-_TRANSACTION = _claim("tx", ("revision", "ingest_seq", *TX_VERTICES.properties), txid="txid")
-_EDGE = _claim(
-    "edge",
-    _CONTENT,
-    txid="txid",
-    address="address",
-    side="lower(direction)",
-    place="IF(lower(direction) = 'input', source_index, utxo_vout)",
-)
-_SKIPPED = _claim(
-    "skipped", _CONTENT, txid="txid", address="address", side="direction", place="source_index", arrival="ingest_seq"
-)
-
 
 def follow_ledger_into_graph(ledger: DataFrame, follower: Follower) -> None:
     """Upsert address vertices, transaction vertices and wide edges, and list the rows that were skipped.
 
-    State keeps the winning version of each vertex and edge, so a stale row that comes late cannot
-    overwrite a newer one, and a batch writes only the elements that it touches.
+    A stale row that comes late cannot overwrite a newer one, and a batch reads nothing but its own rows.
     """
-    claims = ledger.selectExpr(
-        f"inline(IF({SKIP_REASON} IS NULL, array({_EDGE}, {_TRANSACTION}, {_ADDRESS}), array({_SKIPPED})))"
-    )
-    winners = claims.groupBy(*claims.drop("content").columns).agg(*named(content="max(content)"))
 
     def load(batch: DataFrame, _batch_id: int) -> None:
-        with materialized(batch) as touched:
-            addresses, transactions, edges, skipped = (
-                touched.where(f"kind = '{kind}'") for kind in ("address", "tx", "edge", "skipped")
-            )
-            updates = {table: wide_edges(edges).where(f"edge_type = '{table.name}'") for table in WIDE_EDGE_TABLES}
-            updates[ADDRESS_VERTICES] = addresses.selectExpr("*", f"{address_vid('address')} AS vid")
-            updates[TX_VERTICES] = transactions.selectExpr("*", f"{tx_vid('txid')} AS vid")
-            updates[SKIPPED_LEDGER_ROWS] = skipped_rows(skipped)
-            follower.target.upsert_all(updates)
+        loadable = loadable_rows(batch)
+        edges = wide_edges(_with_precedence(batch, value="value"))
+        claims = {table: edges.where(f"edge_type = '{table.name}'") for table in WIDE_EDGE_TABLES}
+        vertices = _with_precedence(loadable, value=f"CAST(0 AS {AMOUNT})")
+        claims[TX_VERTICES] = vertices.selectExpr("*", f"{tx_vid('txid')} AS vid")
+
+        updates = {table: first_per_key(rows, table.key, ["precedence DESC"]) for table, rows in claims.items()}
+        updates[ADDRESS_VERTICES] = address_vertices(loadable)
+        updates[SKIPPED_LEDGER_ROWS] = first_per_key(skipped_rows(batch), SKIPPED_LEDGER_ROWS.key, ["block_height"])
+        follower.target.upsert_all(updates)
+
+    follower.start("graph", ledger, load)
+
 
-    follower.start("graph", winners.selectExpr("kind", "txid", "address", "content.*"), load)
+def _with_precedence(ledger: DataFrame, value: str) -> DataFrame:
+    """The later version wins, then the greater ``value``, then the higher block; a hash settles the rest."""
+    members = dict(revision="revision", ingest_seq="ingest_seq", value=value, block_height="block_height")
+    return ledger.selectExpr("*", f"{record(**members, row_hash='xxhash64(*)')} AS precedence")

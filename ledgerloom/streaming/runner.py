@@ -35,7 +35,7 @@ class Follower:
     them poll until they are stopped. Checkpoints lie in the target, so a new follower on the same target
     resumes. A batch that was under way is then handled again, which every job here makes harmless.
 
-    ``state_partitions`` is one per core by default, and is fixed by a query's first start.
+    ``state_partitions`` defaults to the session's shuffle partitions, and is fixed by a query's first start.
     """
 
     target: Warehouse
@@ -87,6 +87,6 @@ class Follower:
     def _settings(self) -> dict[str, str]:
         """The number of state partitions, and those state settings that the session leaves open."""
         spark = self.target.spark
-        partitions = self.state_partitions or spark.sparkContext.defaultParallelism
+        partitions = self.state_partitions or spark.conf.get("spark.sql.shuffle.partitions")
         defaults = {name: value for name, value in STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
         return {**defaults, "spark.sql.shuffle.partitions": str(partitions)}

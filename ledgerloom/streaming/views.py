@@ -2,7 +2,7 @@
 
 Each is a streaming aggregation with a fixed amount of state per group, and a batch upserts only the groups
 that it touches. Sums can take a displaced row back; a maximum or a sketch cannot. So state also notes when
-that has happened, and just those groups are then worked out again from the change feed.
+that has happened and between which heights, and just that part of the change feed is then read again.
 """
 
 from __future__ import annotations
@@ -75,6 +75,9 @@ def track_balances(feed: ChangeFeed) -> None:
         ledger_rows="sum(sign)",
         last_height="max(block_height)",
         in_doubt="max(IF(next_height < block_height, block_height, NULL)) <=> max(block_height)",
+        # A row that has moved down is no lower than this, and so neither is the last height.
+        lowest="min(IF(next_height < block_height, next_height, NULL))",
+        highest="max(block_height)",
     )
 
     def settle(addresses: DataFrame) -> DataFrame:
@@ -94,6 +97,8 @@ def track_block_activity(feed: ChangeFeed) -> None:
         unique_addresses=f"hll_sketch_estimate(hll_sketch_agg(xxhash64(address), {BLOCK_SKETCH_BITS}))",
         removed="sum(sign) = 0",
         in_doubt="bool_or(next_height <> block_height)",
+        lowest="block_height",
+        highest="block_height",
     )
 
     def settle(heights: DataFrame) -> DataFrame:
@@ -119,9 +124,11 @@ def track_unspent_coins(feed: ChangeFeed) -> None:
         debits=f"sum(IF({IS_DEBIT}, sign, 0))",
         credit=of_credits("max", f"batch, sign, {claimant}, value, block_height"),
         in_doubt=f"{of_credits('min', claimant)} <> {of_credits('max', claimant)}",
+        lowest=f"min(IF({IS_CREDIT}, block_height, NULL))",
+        highest=f"max(IF({IS_CREDIT}, block_height, NULL))",
     )
     coins = feed.stream().where(f"{IS_CREDIT} OR {IS_DEBIT}").groupBy(*COIN).agg(*state)
-    credits = coins.where("credit IS NOT NULL").selectExpr(*COIN, "debits", "in_doubt", "credit.*")
+    credits = coins.where("credit IS NOT NULL").selectExpr("* EXCEPT (credit)", "credit.*")
     is_gone = "sign < 0 OR debits > 0 AS removed"
 
     def settle(contested: DataFrame) -> DataFrame:

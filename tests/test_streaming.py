@@ -13,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 from ledgerloom.graph.model import Graph
 from ledgerloom.graph.summaries import vertex_degrees
 from ledgerloom.ledger.blocks import table_totals
+from ledgerloom.plans.block_sync import append_blocks, sync_blocks
 from ledgerloom.plans.queries import rebuild_downstream_tables
 from ledgerloom.sources import tables
 from ledgerloom.sources.tables import LEDGER
@@ -21,11 +22,11 @@ from ledgerloom.statements import statement, statement_of
 from ledgerloom.streaming import blocks, graph, queries, views
 from ledgerloom.streaming.changes import ChangeFeed
 from ledgerloom.streaming.runner import Follower
-from tests.chain import DAY, add_file, ledger_row, replies, sound_chain
-from tests.comparing import assert_matches_sql, column, rows
+from tests.chain import DAY, add_file, block, document, ledger_row, mint, replies, reply, sound_chain, tx
+from tests.comparing import assert_matches_sql, column, rows, rows_scanned
 from tests.rough import rough_tables
 
-pytestmark = pytest.mark.usefixtures("without_shortcuts")
+pytestmark = pytest.mark.usefixtures("without_broadcasts")
 
 ROUGH = rough_tables(seed=1)
 
@@ -159,3 +160,54 @@ def test_polling_followers_carry_replies_through_to_balances_in_one_warehouse(ta
             time.sleep(0.5)
     finally:
         follower.stop()
+
+
+def test_a_follower_goes_on_where_a_sync_ended(warehouse, target):
+    def paying(value: str, **members):
+        return block(0, [tx("t0", [mint()], [("ann", value)])], ntx=2, **members)
+
+    def arrive(fetch_seq: int, value: str) -> None:
+        add_file(Path(target.root.path), tables.NODE_REPLIES, [reply(fetch_seq, 0, document(paying(value)))])
+
+    append_blocks(warehouse(rich_blocks=[paying("3", ingest_seq=100)]).read(tables.NESTED_BLOCKS), target)
+    arrive(1, "5")
+    sync_blocks(target, target)
+    arrive(2, "7")
+    blocks.follow_node(target.stream(tables.NODE_REPLIES), Follower(target, once=True))
+    assert column(target.current(LEDGER), "value") == [7] and column(target.read(LEDGER), "value") == [3, 5, 7]
+
+    arrive(3, "6")
+    sync_blocks(target, target)
+    assert column(target.current(LEDGER), "value") == [6]
+
+
+def test_the_graph_follower_keeps_no_state_yet_ignores_a_stale_row_after_compaction(arrivals, target):
+    def arrive(value: int, revision: int) -> list[tuple]:
+        row = ledger_row("ann", "output", "t1", 0, value, block_height=value, revision=revision)
+        add_file(Path(arrivals.root.path), LEDGER, [row])
+        graph.follow_ledger_into_graph(arrivals.stream(LEDGER), Follower(target, once=True))
+        return rows(vertex_degrees(Graph.read(target)), "block_height", "output_value")
+
+    assert arrive(5, revision=1) == [(5, 5)]
+    for table in (tables.TX_VERTICES, *tables.WIDE_EDGE_TABLES):
+        target.compact(table)
+    assert arrive(9, revision=0) == [(5, 5)] and arrive(2, revision=2) == [(2, 2)]
+    assert "state" not in (target.root / "_checkpoints/graph").names()
+
+
+def test_a_correction_reads_only_its_own_heights_of_the_feed(arrivals, target, monkeypatch):
+    def follow():
+        feed = ChangeFeed(arrivals.stream(LEDGER, files_per_batch=1), Follower(target, once=True, state_partitions=1))
+        views.track_balances(feed)
+
+    for height in range(6):
+        credit = ledger_row("ann", "output", f"t{height}", 0, 1, block_height=height)
+        add_file(Path(arrivals.root.path), LEDGER, [credit])
+    follow()
+
+    readings, whole_history = [], ChangeFeed.history
+    monkeypatch.setattr(ChangeFeed, "history", lambda *args: readings.append(whole_history(*args)) or readings[-1])
+    add_file(Path(arrivals.root.path), LEDGER, [ledger_row("ann", "output", "t5", 0, 1, block_height=4, revision=1)])
+    follow()
+    assert rows(target.read(views.BALANCES)) == [("ann", 6, 6, 4)]
+    assert [rows_scanned(reading) for reading in readings] == [2, 4]
