@@ -59,7 +59,16 @@ def _edge_content(value: str) -> dict[str, str]:
 
 def edge_problems(ledger: DataFrame, graph: Graph) -> DataFrame:
     """Compare the due edges with the stored ones as multisets, and list what one side has more often."""
-    due = ledger_edges(ledger).where(at_most("block_height", graph_tip(graph.vertices)))
+    return _edge_differences(ledger_edges(ledger).where(at_most("block_height", graph_tip(graph.vertices))), graph)
+
+
+def transactions_with_wrong_edges(due: DataFrame, graph: Graph) -> DataFrame:
+    """Each ``vid`` whose stored edges are not the due ones, and whether its inputs or its outputs differ."""
+    sides = named(inputs_differ=f"bool_or({_IS_INPUT})", outputs_differ=f"bool_or(NOT {_IS_INPUT})")
+    return _edge_differences(due, graph).groupBy(*named(vid=f"IF({_IS_INPUT}, dst, src)")).agg(*sides)
+
+
+def _edge_differences(due: DataFrame, graph: Graph) -> DataFrame:
     stored = stack_edges(graph.inputs, graph.outputs)
     return (
         due.select(*named(**_edge_content("value"), is_due="true"))
@@ -70,23 +79,6 @@ def edge_problems(ledger: DataFrame, graph: Graph) -> DataFrame:
     )
 
 
-def edge_fingerprints(edges: DataFrame, value: str, *group: str) -> DataFrame:
-    """Per transaction ``vid``, a fingerprint of its ``inputs`` and of its ``outputs``, null without edges.
-
-    A fingerprint is the exact sum of 64-bit hashes of the edges' contents. So it ignores their order and
-    is summed before the shuffle, and two different multisets share one with a chance of 2**-64.
-    """
-    content = ", ".join(f"{member}, {member} IS NULL" for member in _edge_content(value).values())
-    hashed = edges.select(
-        *group,
-        *named(
-            vid=f"IF({_IS_INPUT}, dst, src)", is_input=_IS_INPUT, hash=f"CAST(xxhash64({content}) AS DECIMAL(20))"
-        ),
-    )
-    sums = named(inputs="sum(IF(is_input, hash, NULL))", outputs="sum(IF(is_input, NULL, hash))")
-    return hashed.groupBy("vid", *group).agg(*sums)
-
-
 def chains_in_order(debits: DataFrame, ledger: DataFrame) -> DataFrame:
     """The spend chains whose coin was not made in a later month than it was spent."""
     return spend_chains(debits, ledger).where("output_month <= address_month")

@@ -10,14 +10,14 @@ from ledgerloom.audit.graph import (
     VALUE_TOLERANCE,
     VERTEX_PROPERTIES,
     chains_in_order,
-    edge_fingerprints,
+    transactions_with_wrong_edges,
     walk_chains,
 )
-from ledgerloom.functions.amounts import IS_CREDIT, nearest_amount
+from ledgerloom.functions.amounts import IS_CREDIT
 from ledgerloom.functions.expressions import first_label, named, quoted, record, rows_of
 from ledgerloom.functions.ids import tx_vid
 from ledgerloom.functions.ranges import InvalidRange, between, parse_month
-from ledgerloom.graph.model import Graph, stack_edges
+from ledgerloom.graph.model import Graph
 from ledgerloom.graph.projection import GIVES_EDGE, ledger_edges, transaction_vertices
 from ledgerloom.graph.summaries import source_counts
 from ledgerloom.ledger.coins import COIN, traceable_debits
@@ -109,18 +109,17 @@ class GraphAudit:
             graph = graph.around(expected)
 
         # A transaction's ledger rows count only in its own month; its stored edges have no month.
-        called_for = edge_fingerprints(ledger_edges(self._month_ledger), "value", "block_month")
-        loaded = edge_fingerprints(stack_edges(graph.inputs, graph.outputs), nearest_amount("value"))
+        due = ledger_edges(self._month_ledger).selectExpr("*", f"{tx_vid('txid')} AS vid")
+        wrong = transactions_with_wrong_edges(due.join(expected, ["vid", "block_month"], "left_semi"), graph)
         problems = {
             "tx_vertex": first_label(missing="vertex IS NULL", properties_differ="NOT stored <=> vertex"),
-            "tx_inputs": first_label(edges_differ="NOT called_for.inputs <=> loaded.inputs"),
-            "tx_outputs": first_label(edges_differ="NOT called_for.outputs <=> loaded.outputs"),
+            "tx_inputs": first_label(edges_differ="inputs_differ"),
+            "tx_outputs": first_label(edges_differ="outputs_differ"),
         }
         checks = (record(check_name=f"'{name}'", subject="vid", problem=why) for name, why in problems.items())
         return (
             expected.selectExpr("vid", "block_month", f"{VERTEX_PROPERTIES} AS stored")
-            .join(called_for.alias("called_for"), ["vid", "block_month"], "left")
-            .join(loaded.alias("loaded"), "vid", "left")
+            .join(wrong, "vid", "left")
             .join(graph.vertices.selectExpr("vid", f"{VERTEX_PROPERTIES} AS vertex"), "vid", "left")
             .selectExpr("block_month", rows_of(checks))
         )
