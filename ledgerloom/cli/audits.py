@@ -49,6 +49,7 @@ SEED = option("--seed", "the seed of the samples", default=DEFAULT_SEED)
     STRICT,
     flag("--fail-fast", "end with the first block that fails"),
     option("--report", "write a JSON report into this folder"),
+    *report_options(),
 )
 def verify_sync(run: Invocation) -> int:
     """Audit the store against the node's documents. Exits with 1 if a check fails."""

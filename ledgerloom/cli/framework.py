@@ -52,12 +52,12 @@ def month(text: str) -> int:
         raise ArgumentTypeError(str(error)) from error
 
 
+OUT = option("--out", "write the whole result into this folder instead of showing its first rows")
+
+
 def report_options(default_format: str = "csv") -> tuple[Option, ...]:
     """The options that ``Invocation.report`` heeds."""
-    return (
-        option("--out", "write the whole result into this folder instead of showing its first rows"),
-        option("--format", "the format of the written result", choices=FORMATS, default=default_format),
-    )
+    return OUT, option("--format", "the format of the written result", choices=FORMATS, default=default_format)
 
 
 TARGET = option("--target", "the warehouse to write to; it may be the store itself", required=True)
@@ -102,7 +102,7 @@ class Invocation:
 
     def report(self, name: str, rows: DataFrame) -> None:
         """Write rows as the report ``name`` if ``--out`` was given, else show the first of them."""
-        if getattr(self.args, "out", None):
+        if self.args.out:
             print(write_report(rows, self.args.out, name, self.args.format))
         else:
             print(name)

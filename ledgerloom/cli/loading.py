@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import sys
+
 from ledgerloom.cli.framework import (
+    BAD_ARGUMENTS,
     FAILURE,
     HEIGHTS,
     MONTHS,
+    OUT,
     SUCCESS,
     TARGET,
     Invocation,
@@ -17,7 +21,7 @@ from ledgerloom.cli.framework import (
 )
 from ledgerloom.operators.frames import scalar
 from ledgerloom.plans import block_sync, graph_exchange, graph_sync, ledger_upkeep, rebuild
-from ledgerloom.plans.graph_bulk import DEFAULT_BUCKETS, BulkGraph
+from ledgerloom.plans.graph_bulk import DEFAULT_BUCKETS, BucketsChanged, BulkGraph
 from ledgerloom.sources import dumps, tables
 from ledgerloom.sources.graph_csv import CsvFolders
 from ledgerloom.sources.warehouse import FILES_PER_BATCH
@@ -68,7 +72,7 @@ def add_documents(run: Invocation) -> None:
     run.store.append(tables.NODE_REPLIES, dumps.read_documents(run.spark, run.args.files, first_fetch_seq))
 
 
-@command(FILES, option("--format", "the format of the files", choices=("csv", "json"), default="csv"))
+@command(FILES, OUT, option("--format", "the format of files and report", choices=("csv", "json"), default="csv"))
 def add_ledger(run: Invocation) -> None:
     """Add a text dump of an address ledger to the store's ledger, and count the fields that were unreadable."""
     ingest_seq = scalar(run.store.read(tables.LEDGER, missing_ok=True), "coalesce(max(ingest_seq) + 1, 0)")
@@ -88,7 +92,7 @@ def sync_blocks(run: Invocation) -> int:
     return FAILURE if sync.failure else SUCCESS
 
 
-@command(TARGET)
+@command(TARGET, *report_options())
 def parse_replies(run: Invocation) -> None:
     """Turn all of the node's replies into nested blocks, setting the unusable ones aside."""
     parsed = block_sync.normalise_replies(run.store.read(tables.NODE_REPLIES), run.target)
@@ -101,7 +105,7 @@ def rebuild_tables(run: Invocation) -> None:
     rebuild.rebuild_downstream(run.store, run.target)
 
 
-@command(TARGET)
+@command(TARGET, *report_options())
 def blocks_to_graph(run: Invocation) -> None:
     """Rebuild the flat tables and then the graph from the nested blocks, and check the counts."""
     build = rebuild.blocks_to_graph(run.store, run.target)
@@ -109,7 +113,7 @@ def blocks_to_graph(run: Invocation) -> None:
     run.report("overlong_ids", build.overlong_ids)
 
 
-@command(TARGET)
+@command(TARGET, *report_options())
 def merge_blocks(run: Invocation) -> None:
     """Merge the nested blocks into the ledger, so that the latest version of every row wins."""
     decided = ledger_upkeep.merge_blocks(run.store.read(tables.NESTED_PAYMENTS), run.store, run.target)
@@ -126,7 +130,7 @@ def compact(run: Invocation) -> None:
             run.store.compact(COMPACTABLE[name])
 
 
-@command(TARGET, *HEIGHTS)
+@command(TARGET, *HEIGHTS, *report_options())
 def sync_graph(run: Invocation) -> None:
     """Upsert vertices and wide edges for the heights that the graph does not have yet."""
     heights = run.heights()
@@ -135,14 +139,14 @@ def sync_graph(run: Invocation) -> None:
     run.report("skipped_rows", sync.skipped)
 
 
-@command(TARGET)
+@command(TARGET, *report_options())
 def merge_graph(run: Invocation) -> None:
     """Overwrite and extend the whole graph with the store's current rows, which repairs its faults."""
     run.report("vertices", graph_sync.merge_vertices(run.store, run.target).groupBy("outcome").count())
     run.report("edges", graph_sync.merge_edges(run.store, run.target).groupBy("edge_type", "outcome").count())
 
 
-@command(FOLDER, *MONTHS, flag("--superseded", "export superseded and repeated rows too"))
+@command(FOLDER, *MONTHS, flag("--superseded", "export superseded and repeated rows too"), *report_options())
 def export_csv(run: Invocation) -> None:
     """Write vertices and edges as monthly folders of CSV files for a graph loader."""
     months = run.months()
@@ -151,7 +155,7 @@ def export_csv(run: Invocation) -> None:
     run.report("exported", graph_exchange.exported_counts(folders, months).orderBy("block_month"))
 
 
-@command(TARGET, FOLDER, *MONTHS)
+@command(TARGET, FOLDER, *MONTHS, *report_options())
 def import_csv(run: Invocation) -> None:
     """Load monthly folders of CSV files into the graph, overwriting rows with equal keys."""
     months = run.months()
@@ -165,12 +169,17 @@ def import_csv(run: Invocation) -> None:
     option("--buckets", "the number of buckets of vertex ids", type=positive, default=DEFAULT_BUCKETS),
     option("--max-id-bytes", "fail a month that has a longer vertex id", type=positive),
     flag("--start-empty", "withdraw all published months first"),
+    *report_options(),
 )
 def bulk_rebuild(run: Invocation) -> int:
     """Rebuild the graph as sorted bulk files, month by month. Exits with 1 if a month fails validation."""
     args, months = run.args, run.months()
     bulk = BulkGraph(run.spark, args.folder, args.buckets)
-    build = bulk.rebuild(run.store, months, args.start_empty, args.max_id_bytes)
+    try:
+        build = bulk.rebuild(run.store, months, args.start_empty, args.max_id_bytes)
+    except BucketsChanged as error:
+        print(f"{error}: give that number, or --start-empty", file=sys.stderr)
+        return BAD_ARGUMENTS
     print(f"published months: {build.published}")
     run.report("graph_totals", bulk.totals())
     return FAILURE if build.failure else SUCCESS
@@ -181,7 +190,7 @@ def bulk_rebuild(run: Invocation) -> int:
     TARGET,
     option("--poll-interval", "seconds between looks for new files", type=positive, default=POLL_SECONDS),
     option("--files-per-batch", "the most files to take in at a time", type=positive, default=FILES_PER_BATCH),
-    option("--state-partitions", "how to split the state; one per core by default", type=positive),
+    option("--state-partitions", "how to split the state; the session's shuffle partitions by default", type=positive),
     flag("--once", "take in what is there, then end"),
 )
 def follow(run: Invocation) -> None:

@@ -143,3 +143,10 @@ def test_questions(answer, line, members, expected):
 def test_a_distance_is_shown(sound, capsys):
     assert run(sound, "distance ann dee --hops 3") == 0
     assert "|3   |" in capsys.readouterr().out
+
+
+def test_an_export_of_eighteen_years_reports_every_month(sound, tmp_path):
+    months = "--from-month 200901 --to-month 202612"
+    assert run(sound, f"export-csv --folder {tmp_path / 'csv'} {months} --out {tmp_path / 'out'} --format json") == 0
+    lines = [line for file in (tmp_path / "out").rglob("*.json") for line in file.read_text().splitlines()]
+    assert len({json.loads(line).get("block_month") for line in lines} - {None}) == 216
