@@ -38,7 +38,7 @@ def contents(store: Warehouse, tables=STORE_TABLES) -> list[list]:
 def test_a_first_sync_fills_five_monthly_tables_and_a_second_adds_nothing(warehouse, target):
     store = warehouse(node_replies=replies(CHAIN))
     assert column(sync_blocks(store, target).synced, "height") == [0, 1, 2, 3]
-    expected = warehouse(**store_rows([nested | {"ingest_seq": nested["height"] + 1} for nested in CHAIN]))
+    expected = warehouse(**store_rows(CHAIN))
     assert contents(target, DOWNSTREAM_TABLES) == contents(expected, DOWNSTREAM_TABLES)
     for table in STORE_TABLES:
         assert (target.root / f"{table.name}.parquet").partitions(table.month) == [202301, 202302]
