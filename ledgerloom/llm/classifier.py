@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.expressions import named
 from ledgerloom.llm.arrays import GOLDEN, as_bytes, mix, owners_of
-from ledgerloom.llm.columns import reads
+from ledgerloom.llm.columns import only, reads
 from ledgerloom.llm.words import AS_WRITTEN, split_words
 from ledgerloom.llm.workers import per_text, text_bytes
 from ledgerloom.operators.versions import first_per_key
@@ -109,6 +109,7 @@ def train_classifier(docs: DataFrame, labels: DataFrame, training: Training = Tr
     that no longer fits into the sample is passed over. Null ids and other labels are ignored, differing labels
     of one id are averaged, and of several texts under one id one is taken. Without labels, every score is 0.5.
     """
+    docs, labels = only(docs, "doc_id", "text"), only(labels, "doc_id", "label")
     targets = labels.where("label IN (0, 1)").groupBy("doc_id").agg(*named(target="avg(label)"))
     drawn = targets.join(docs.select("doc_id"), "doc_id", "left_semi")
     drawn = drawn.withColumn("draw", F.xxhash64("doc_id", F.lit(training.seed)))

@@ -25,7 +25,7 @@ def reads(*inputs: str) -> Callable[[Operator], Operator]:
     def decorate(operator: Operator) -> Operator:
         @wraps(operator)
         def guarded(rows: DataFrame, *arguments: Any, **options: Any) -> DataFrame:
-            names = {name if name in inputs else f"_extra_{place}": name for place, name in enumerate(rows.columns)}
+            names = _aliases(rows.columns, inputs)
             result = operator(rows.toDF(*names), *arguments, **options)
             added = {name.lower() for name in result.columns if name not in names}
             result = result.drop(*(alias for alias, name in names.items() if name.lower() in added))
@@ -36,6 +36,17 @@ def reads(*inputs: str) -> Callable[[Operator], Operator]:
     return decorate
 
 
+def only(rows: DataFrame, *inputs: str) -> DataFrame:
+    """Just these columns, even if others have the same names or differ from them only in case."""
+    return rows.toDF(*_aliases(rows.columns, inputs)).select(*inputs)
+
+
+def _aliases(columns: list[str], inputs: tuple[str, ...]) -> dict[str, str]:
+    """Each column's name under a unique alias. The first column with an input's exact name is that input."""
+    places = {columns.index(name) for name in inputs if name in columns}
+    return {name if place in places else f"_extra_{place}": name for place, name in enumerate(columns)}
+
+
 def whole_text() -> Column:
     """A document's ``text``, where null counts as empty."""
     return F.coalesce("text", F.lit(""))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.arrays import bounds_of, owners_of, ranges
-from ledgerloom.llm.columns import fields_of, reads
+from ledgerloom.llm.columns import fields_of, only, reads
 from ledgerloom.llm.fm_index import FMIndex
 from ledgerloom.llm.words import FOLDED, Words, split_words
 from ledgerloom.llm.workers import blocks, per_text, text_bytes
@@ -70,7 +70,7 @@ def find_contamination(
     """
     if window_words < 1:
         raise ValueError("a window needs at least one word")
-    items = benchmark.select(F.col("item_id").cast("string"), text_bytes()).toLocalIterator()
+    items = only(benchmark, "item_id", "text").select(F.col("item_id").cast("string"), text_bytes()).toLocalIterator()
     item_blocks = blocks(items, block_bytes, size=lambda item: len(item[0] or "") + len(item[1]))
     marked = docs.selectExpr("*", f"CAST(array() AS {SPANS}) AS spans", "CAST(array() AS array<string>) AS items")
     marked = _search_block(marked, docs.columns, _Windows.of(next(item_blocks, []), window_words))

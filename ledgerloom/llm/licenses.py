@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.expressions import named
-from ledgerloom.llm.columns import ascii_lower, fields_of, let, whole_text
+from ledgerloom.llm.columns import ascii_lower, fields_of, let, only, whole_text
 from ledgerloom.llm.license_templates import TEMPLATES, WORD, Template
 from ledgerloom.sources.scratch import materialize
 
@@ -38,7 +38,7 @@ def scan_licenses(
     without a check of its size is bounded by the templates' words.
     """
     vocabulary = sorted({word for template in templates for word, _ in template.words()})
-    outlines = materialize(_outlines(docs, vocabulary))
+    outlines = materialize(_outlines(only(docs, "doc_id", "text"), vocabulary))
     candidates = _candidates(outlines, materialize(_postings(outlines, templates)))
 
     def notices(words: Column) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.expressions import named
-from ledgerloom.llm.columns import BLANKS, ascii_lower, let, reads, row_key, whole_text
+from ledgerloom.llm.columns import BLANKS, ascii_lower, let, only, reads, row_key, whole_text
 from ledgerloom.operators.frames import union_all
 from ledgerloom.operators.joins import broadcast_if_small, skew_join
 from ledgerloom.session import session_settings
@@ -139,7 +139,7 @@ def hash_lines(docs: DataFrame) -> DataFrame:
     """
     stripped = F.transform(_lines(), lambda line: F.trim(line, F.lit(BLANKS)))
     hashes = F.transform(stripped, lambda line: F.when(line != "", F.md5(ascii_lower(line))))
-    return docs.select(row_key().alias("key"), hashes.alias("hashes"))
+    return only(docs, "doc_id", "text").select(row_key().alias("key"), hashes.alias("hashes"))
 
 
 @reads("doc_id", "text")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.expressions import named
 from ledgerloom.llm.arrays import mix
-from ledgerloom.llm.columns import fields_of, reads, row_key, whole_text
+from ledgerloom.llm.columns import fields_of, only, reads, row_key, whole_text
 from ledgerloom.llm.dart_minhash import signatures
 from ledgerloom.llm.shingles import shingles_of, similarities
 from ledgerloom.llm.workers import per_text, text_bytes
@@ -73,7 +73,7 @@ def drop_near_duplicates(docs: DataFrame, nearness: Nearness = Nearness()) -> Da
 
 def _classes(docs: DataFrame, nearness: Nearness) -> DataFrame:
     """For every row its ``key``, the key of its class's ``leader``, and the ``class_size``."""
-    docs = docs.select(row_key().alias("key"), "text")
+    docs = only(docs, "doc_id", "text").select(row_key().alias("key"), "text")
     sketch = per_text(docs.sparkSession, partial(_sketch, nearness), "shingles long, buckets array<long>")
     with Scratchpad() as pad:
         sketches = pad.write(docs.select("key", F.unhex(F.md5(whole_text())).alias("digest"), fields_of(sketch)))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.expressions import named
-from ledgerloom.llm.columns import let, reads
+from ledgerloom.llm.columns import let, only, reads
 from ledgerloom.llm.tokens import ID_BYTES, Encoding
 from ledgerloom.llm.workers import per_text, ship_library
 from ledgerloom.operators.joins import spread_evenly
@@ -43,7 +43,7 @@ def cut_pieces(docs: DataFrame, encoding: Encoding, capacity: int = SEQUENCE_TOK
         return F.transform(F.sequence(F.lit(0), last), lambda number: piece(ids, number))
 
     encoded = per_text(docs.sparkSession, lambda texts: pa.array(encoding.encode(texts), pa.binary()), "binary")
-    cut = docs.select("doc_id", F.inline(let(encoded, pieces)))
+    cut = only(docs, "doc_id", "text").select("doc_id", F.inline(let(encoded, pieces)))
     return cut.selectExpr("doc_id", "piece", "start", f"length(ids) DIV {ID_BYTES} AS length", "ids")
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.arrays import bounds_of, low_bits
-from ledgerloom.llm.columns import row_key
+from ledgerloom.llm.columns import only, row_key
 from ledgerloom.llm.grammar import Grammar, compress
 from ledgerloom.llm.task_files import new_folder, open_file, write_file
 from ledgerloom.llm.tokens import ID_BYTES, Encoding
@@ -48,7 +48,7 @@ def write_token_shards(docs: DataFrame, folder: str, encoding: Encoding, shard_t
     A null or empty text is just the end id. A document is never cut, so a very long one makes a large shard.
     Other columns are not read. No rows give an empty manifest.
     """
-    root = Location(docs.sparkSession, folder)
+    docs, root = only(docs, "doc_id", "text"), Location(docs.sparkSession, folder)
     uri = new_folder(root)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

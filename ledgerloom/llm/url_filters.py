@@ -10,15 +10,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.calendar import epoch_day
 from ledgerloom.functions.expressions import first_label, named
-from ledgerloom.llm.columns import fields_of, reads
+from ledgerloom.llm.columns import fields_of, only, reads
 from ledgerloom.operators.joins import broadcast_if_small, skew_join
 from ledgerloom.sources.scratch import materialize
 
 # An optional scheme and user, the host (group 1), an optional port, and the path (group 2).
 URL = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?)?+(\[[0-9a-f:.]+\]|[^\s/?#:@]+)(?::\d*)?(?=[/?#]|\s*$)([^?#]*)"
 IP_ADDRESS = r"^(\[.*\]|[0-9.]+)$"
-SECONDS_PER_DAY = 86_400
 
 ENTRY = ("list_name", "kind", "pattern")
 
@@ -35,7 +35,8 @@ def validity_intervals(log: DataFrame) -> DataFrame:
     """
     host, path = _host_and_path(F.col("pattern"))
     changes = (
-        log.where("kind IN ('block', 'allow') AND action IN ('add', 'remove') AND dated_at IS NOT NULL")
+        only(log, *ENTRY, "action", "dated_at")
+        .where("kind IN ('block', 'allow') AND action IN ('add', 'remove') AND dated_at IS NOT NULL")
         .where(host != "")
         .groupBy(
             "list_name",
@@ -115,7 +116,7 @@ def _as_of(probes: DataFrame, intervals: DataFrame) -> DataFrame:
 
 
 def _day(time: str) -> str:
-    return f"floor(unix_seconds({time}) / {SECONDS_PER_DAY})"
+    return epoch_day(f"unix_seconds({time})")
 
 
 def _host_and_path(url: Column) -> tuple[Column, Column]:

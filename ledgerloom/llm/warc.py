@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.expressions import named
 from ledgerloom.llm.bundles import FRAME_BYTES, read_bundles, write_bundles
-from ledgerloom.llm.columns import let
+from ledgerloom.llm.columns import let, only
 from ledgerloom.operators.frames import union_all
 from ledgerloom.operators.joins import skew_join
 from ledgerloom.operators.versions import first_per_key
@@ -50,7 +50,7 @@ def write_warc(
     blanks and line ends in one are percent-encoded. Other columns are not read. No rows give an empty index.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
-    captures = pages.select(
+    captures = only(pages, "page_id", "url", "html").select(
         F.struct(F.isnull("page_id").alias("unnamed"), "page_id", _target(F.col("url")).alias("url")).alias("page"),
         payload_digest(payload).alias("digest"),
         F.length(payload).alias("size"),

@@ -26,6 +26,7 @@ SCHEMAS = {
     "pages": pa.schema({"page_id": "int64", "url": "string", "html": "string"}),
 }
 SYLLABLES = "ba de ki lo mu ne pa ri so tu wa zé ön".split()
+AWKWARD_NAMES = ("_extra_0", "_key_hash", "a.b c")
 FOOTER = "Follow us on the moon"
 
 
@@ -103,8 +104,8 @@ def write_corpus(folder: Path, tables: dict[str, list]) -> str:
 
 
 def with_extras(rows: DataFrame, *names: str) -> DataFrame:
-    """Add a column that holds its own name for each name, and two with names that are awkward anywhere."""
-    return rows.select("*", *(F.lit(name).alias(name) for name in (*names, "_extra_0", "a.b c")))
+    """Add a column that holds its own name for each name, and the ``AWKWARD_NAMES`` too."""
+    return rows.select("*", *(F.lit(name).alias(name) for name in (*names, *AWKWARD_NAMES)))
 
 
 def tally(rows: DataFrame) -> Counter:

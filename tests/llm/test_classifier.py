@@ -45,7 +45,7 @@ def test_the_sample_keeps_within_both_bounds_and_has_whole_texts(spark, monkeypa
     docs = frame(spark, [(0, LONG_TEXT), *((number, "ten bytes!") for number in range(1, 30))])
     labels = docs.selectExpr("doc_id", "1 AS label")
     assert train_classifier(docs, labels, Training(max_bytes=55)) == [b"ten bytes!"] * 5
-    assert len(train_classifier(with_extras(docs, "draw", "target"), labels, Training(max_documents=7))) == 7
+    assert len(train_classifier(with_extras(docs, "draw", "TEXT"), labels, Training(max_documents=7))) == 7
 
 
 def test_without_labels_every_score_is_a_half(spark):

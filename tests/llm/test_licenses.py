@@ -58,7 +58,7 @@ def test_a_notice_may_vary_but_not_in_its_key_phrases(spark):
         "shared under the toy licence (new) as of version 2",
         "la la la",
     ]
-    scanned = scan_licenses(with_extras(frame(spark, enumerate(texts)), "outline", "number", "notices"), templates)
+    scanned = scan_licenses(with_extras(frame(spark, enumerate(texts)), "outline", "number", "Text"), templates)
     notices = {row.doc_id: [(one.start, one.label, one.score == 1) for one in row.notices] for row in scanned.collect()}
     overlapping = [(0, "echo", True), (1, "echo", True)]
     assert notices == {0: [(7, "toy", True)], 1: [(0, "toy", False)], 2: [], 3: [], 4: overlapping}

@@ -59,7 +59,7 @@ def test_similarities_are_exact():
 
 def test_odd_documents_get_the_classes_that_all_pairs_give(spark):
     docs = [*ODD_DOCUMENTS, (30, "a " * 20), (31, "A, " * 24), (32, "b " * 20), (33, "b " * 25), (34, "ONE.")]
-    classes = near_duplicate_classes(with_extras(frame(spark, docs), "key", "digest", "class_id"))
+    classes = near_duplicate_classes(with_extras(frame(spark, docs), "key", "digest", "class_id", "Text", "doc_id"))
     assert tally(classes.drop("kept")) == plain_classes(docs)
     assert rows(classes.where("doc_id IN (19, 20, 31, 33)"), "doc_id", "class_id", "kept") == [
         (19, 19, True),

@@ -69,7 +69,7 @@ def test_pieces_hold_all_ids_and_fill_their_sequences_without_gaps(spark, reques
 
 def test_sequences_are_assembled_from_pieces_of_several_pools(spark):
     docs = frame(spark, [(number, prose(number, words=number)) for number in range(30)])
-    pieces = cut_pieces(with_extras(docs, "piece", "ids"), Encoding.default(), capacity=32)
+    pieces = cut_pieces(with_extras(docs, "piece", "ids", "TEXT"), Encoding.default(), capacity=32)
     packed = pack(with_extras(pieces, "number", "pool", "offset"), capacity=32, pieces_per_pool=20)
     found = Counter()
     for sequence in assemble_sequences(packed).collect():
@@ -114,7 +114,7 @@ def test_shards_give_back_all_documents_in_order(spark, request, tables):
 
 
 def test_any_stretch_of_a_shard_can_be_read_alone(spark, tmp_path):
-    docs = with_extras(frame(spark, ODD_DOCUMENTS), "key", "origin")
+    docs = with_extras(frame(spark, ODD_DOCUMENTS), "key", "origin", "DOC_ID")
     write_token_shards(docs, str(tmp_path), Encoding.default(), shard_text_bytes=2000)
     expected = Counter((doc[0], plain_ids(doc[1])) for doc in ODD_DOCUMENTS)
     assert tally(read_token_shards(spark, str(tmp_path)).select("doc_id", "ids")) == expected

@@ -61,7 +61,7 @@ def test_the_most_specific_entry_in_force_decides(spark):
         ("", 150, "invalid"),
         (None, 150, "invalid"),
     ]
-    fetched = with_extras(captures(spark, [fetch[:2] for fetch in expected]), "host", "verdict", "entry")
+    fetched = with_extras(captures(spark, [fetch[:2] for fetch in expected]), "host", "verdict", "entry", "URL")
     judged = judge_captures(fetched, list_log(spark, changes))
     assert rows(judged, "number", "verdict", "host") == [(at, fetch[2], "host") for at, fetch in enumerate(expected)]
 
