@@ -60,11 +60,13 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each result is written as Parquet and read again by the next stage."""
-    *cleaning, (_, last_stage) = STAGES
-    docs = read_documents(spark, sf_dir)
+    (_, first_stage), *between, (_, last_stage) = STAGES
     with Scratchpad() as pad:
-        for _, stage in cleaning:
-            docs = pad.write(stage(spark, docs, sf_dir))
+        docs = pad.write(first_stage(spark, read_documents(spark, sf_dir), sf_dir))
+        for _, stage in between:
+            kept = pad.write(stage(spark, docs, sf_dir))
+            pad.release(docs)
+            docs = kept
         return materialize(last_stage(spark, docs, sf_dir))
 
 
