@@ -66,9 +66,11 @@ def near_duplicate_classes(docs: DataFrame, nearness: Nearness = Nearness()) ->
 @reads("doc_id", "text")
 def drop_near_duplicates(docs: DataFrame, nearness: Nearness = Nearness()) -> DataFrame:
     """The one row that ``near_duplicate_classes`` keeps of each class, with all its columns, and only once."""
-    leaders = _classes(docs, nearness).where("key = leader").select("key")
-    distinct = first_per_key(docs.withColumn("key", row_key()), ["key"], ["doc_id"])
-    return distinct.join(leaders, "key", "left_semi").drop("key")
+    copied = _classes(docs, nearness).where("class_size > 1").selectExpr("key", "key = leader AS leads")
+    copied = broadcast_if_small(materialize(copied.distinct()))
+    marked = skew_join(docs.withColumn("key", row_key()), copied, ["key"], "left")
+    leaders = first_per_key(marked.where("leads"), ["key"], ["doc_id"])
+    return marked.where("leads IS NULL").union(leaders).select(*docs.columns)
 
 
 def _classes(docs: DataFrame, nearness: Nearness) -> DataFrame:
