@@ -4,9 +4,8 @@ from __future__ import annotations
 
 import os
 import string
-import struct
 import unicodedata
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -20,10 +19,7 @@ from ledgerloom.llm.words import AS_WRITTEN, split_words
 
 ID_BYTES = 4
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
-
-# A full memo takes about 130 MB in each worker.
-MEMO_WORDS = 1_000_000
-MEMO_WORD_BYTES = 64
+MEMO_BYTES = 40 << 20
 
 # Text on which a tokenizer shows whether it heeds the case of a word, the blanks around it, or its neighbours.
 _PROBE = "The  THE the\tIt's\n\nisn't,  (naïve) x2 3.14... New York; e.g. a-b Unbelievably!!\r\n\x0b\x0c終わり。 end"
@@ -43,11 +39,11 @@ class Encoding:
 
     def encode(self, texts: Sequence[bytes]) -> list[bytes]:
         """The ids of each whole UTF-8 text, without special tokens added, followed by the end id."""
-        end = _packed([self.end_id])
+        end = self.end_id.to_bytes(ID_BYTES, "little")
         return [ids + end for ids in _encoder(self.path).encode(texts)]
 
 
-class _WordMemo(dict):
+class _WordMemo:
     """The ids of recently seen words.
 
     Nearly all of a tokenizer's time goes into words that it has encoded before. If it lowers case and encodes
@@ -56,29 +52,25 @@ class _WordMemo(dict):
     """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
-        super().__init__()
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokenizer, self._model, self._alphabet = tokenizer, tokenizer.model.tokenize, _Alphabet(tokenizer)
+        self._parts = self._ids = pa.array([], pa.large_binary())
         special = " ".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
         self._marks = "".join(mark for mark in string.punctuation if mark not in special)
         probe = " ".join([_PROBE, special, special.upper(), *(f"word{mark}" for mark in string.punctuation)]).encode()
-        self._goes_by_words = self._by_words([probe]) == [self._whole(probe)]
+        self._goes_by_words = self._by_words([probe]) == self._by_texts([probe])
 
     def encode(self, texts: Sequence[bytes]) -> list[bytes]:
-        return self._by_words(texts) if self._goes_by_words else [self._whole(text) for text in texts]
+        return self._by_words(texts) if self._goes_by_words else self._by_texts(texts)
 
-    def _whole(self, text: bytes) -> bytes:
-        return _packed(self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
+    def _by_texts(self, texts: Sequence[bytes]) -> list[bytes]:
+        return as_bytes(_packed(map(self._encode_text, texts)))
 
     def _by_words(self, texts: Sequence[bytes]) -> list[bytes]:
-        # Frequent words are seen early, so it is the later half that a full memo forgets.
-        for _ in range(len(self) - MEMO_WORDS // 2 if len(self) > MEMO_WORDS else 0):
-            self.popitem()
         words = split_words(texts, AS_WRITTEN)
         parts = self._stems_and_marks(words.vocabulary).dictionary_encode()
-        known = pa.array(list(map(self.__getitem__, as_bytes(parts.dictionary))), pa.large_binary())
-        of_words = _joined(known.take(parts.indices), np.arange(0, len(parts) + 1, 2))
+        of_words = _joined(self._recall(parts.dictionary).take(parts.indices), np.arange(0, len(parts) + 1, 2))
         return as_bytes(_joined(of_words.take(words.ids), words.bounds))
 
     def _stems_and_marks(self, words: pa.Array) -> pa.Array:
@@ -91,12 +83,26 @@ class _WordMemo(dict):
         parts = binary_array(cuts, content).view(pa.large_string())
         return pc.if_else(pc.ascii_is_alpha(parts), pc.ascii_lower(parts), parts).view(pa.large_binary())
 
-    def __missing__(self, part: bytes) -> bytes:
+    def _recall(self, parts: pa.Array) -> pa.Array:
+        """The ids of distinct parts of words. Those that are not in the memo are encoded and added."""
+        # Frequent words are seen early, so it is the later half that a full memo forgets.
+        while self._parts.nbytes + self._ids.nbytes > MEMO_BYTES:
+            self._parts, self._ids = (column[: len(column) // 2] for column in (self._parts, self._ids))
+        asked = pc.index_in(self._parts, value_set=parts)
+        entries = np.full(len(parts), -1)
+        entries[asked.drop_null().to_numpy()] = np.flatnonzero(asked.is_valid())
+        new = np.flatnonzero(entries < 0)
+        entries[new] = len(self._parts) + np.arange(len(new))
+        ids = _packed(map(self._encode_part, as_bytes(parts.take(new))))
+        self._parts, self._ids = pa.concat_arrays([self._parts, parts.take(new)]), pa.concat_arrays([self._ids, ids])
+        return self._ids.take(entries)
+
+    def _encode_part(self, part: bytes) -> list[int]:
         spelled = part.decode() if part.isalpha() else self._alphabet.spell(part.decode(errors="replace"))
-        ids = _packed([token.id for token in self._model(spelled)]) if spelled else self._whole(part)
-        if len(part) <= MEMO_WORD_BYTES:
-            self[part] = ids
-        return ids
+        return [token.id for token in self._model(spelled)] if spelled else self._encode_text(part)
+
+    def _encode_text(self, text: bytes) -> list[int]:
+        return self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
 
 
 class _Alphabet(dict):
@@ -134,5 +140,10 @@ def _joined(values: pa.Array, bounds: np.ndarray) -> pa.Array:
     return binary_array(own_bounds.take(bounds), content)
 
 
-def _packed(ids: Sequence[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
+def _packed(id_lists: Iterable[list[int]]) -> pa.Array:
+    """Each list of ids as one binary value."""
+    all_ids, bounds = [], [0]
+    for ids in id_lists:
+        all_ids += ids
+        bounds.append(len(all_ids))
+    return binary_array(np.array(bounds) * ID_BYTES, np.array(all_ids, "<u4").tobytes())

@@ -29,7 +29,7 @@ FRAGMENTS = [*CHARACTERS, "<|endoftext|>", "the"]
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_ids_are_those_of_the_tokenizer_itself(monkeypatch, name):
-    monkeypatch.setattr(tokens, "MEMO_WORDS", 500)
+    monkeypatch.setattr(tokens, "MEMO_BYTES", 20_000)
     path, draw = str(Path(Encoding.default().path).with_name(name)), random.Random(1)
     scrambled = ["".join(draw.choices(FRAGMENTS, k=draw.randint(0, 8))) for _ in range(20_000)]
     for texts in (scrambled, [prose(1, 2000), "<|ENDOFTEXT|>"], [""], [" ", ""]):
