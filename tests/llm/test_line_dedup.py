@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import pytest
 
+from ledgerloom.llm.columns import only
 from ledgerloom.llm.line_dedup import LineRuns, Run, drop_common_lines, drop_common_lines_so_far, hash_lines
 from tests.comparing import executed_plan, rows
 from tests.llm.corpus import AWKWARD_NAMES, frame, with_extras
@@ -11,7 +12,7 @@ def test_a_line_goes_from_all_documents_once_enough_have_it(spark):
     docs = frame(spark, enumerate(["Menu\nfirst\n\nÄ", " MENU\t\nsecond\n\nä", "own\nown\nown", "menu", None], 1))
     cleaned = drop_common_lines(with_extras(docs, "key", "dropped", "TEXT", "N_LINES"), min_documents=2, batches=1)
     assert cleaned.columns == [*docs.columns, "key", "dropped", "TEXT", *AWKWARD_NAMES, "n_lines", "n_dropped"]
-    assert rows(cleaned, "doc_id", "text", "n_lines", "n_dropped", "key") == [
+    assert rows(only(cleaned, "doc_id", "text", "n_lines", "n_dropped", "key")) == [
         (1, "first\n\nÄ", 4, 1, "key"),
         (2, "second\n\nä", 4, 1, "key"),
         (3, "own\nown\nown", 3, 0, "key"),
