@@ -41,8 +41,8 @@ def test_pages_may_end_between_copies_of_one_row(store):
     assert rows(february.drop("address_month")) == [(0, 5, 2, "t3", 3, "t4", 49), (5, 1, 3, "t4", 3, "t4", 50)]
 
 
-def test_ranges_match_once_where_their_cells_wrap(warehouse):
-    turn = lookups.CELLS << lookups.HEIGHT_CELL_BITS
+def test_ranges_match_once_at_the_edges_of_their_cells(warehouse):
+    turn = 8 << lookups.CELL_BITS
     heights = [0, 5, turn - 1, turn, turn + 5, 3 * turn + 5]
     ranges = [(5, 5), (turn - 1, turn), (6, turn + 4), (0, turn - 1), (5, 3 * turn + 5)]
     store = warehouse(
