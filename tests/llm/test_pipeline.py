@@ -2,6 +2,7 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -11,7 +12,10 @@ from tests.comparing import column, rows
 from tests.llm.corpus import FOOTER, plain_ids, with_extras
 
 
+@pytest.mark.usefixtures("without_broadcasts")
 def test_each_stage_removes_what_it_is_there_for_and_nothing_else(spark, odd_root):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     docs = read_table(spark, odd_root, "documents").withColumn("n_chars", F.length("text").cast("long"))
     docs = with_extras(docs, "kept", "key", "n_lines", "n_words", "contaminated", "length")
     *cleaning, (_, last_stage) = corpus_pipeline.STAGES
