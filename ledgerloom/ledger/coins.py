@@ -9,19 +9,17 @@ from pyspark.sql import DataFrame
 
 from ledgerloom.functions.amounts import BALANCE, IS_CREDIT, IS_DEBIT, RECEIVED, total
 from ledgerloom.functions.expressions import named, non_empty
+from ledgerloom.operators.joins import skew_join
 
 # Matching on the whole coin, never on the address alone, spreads a busy address over all tasks.
 COIN = ["utxo_txid", "utxo_vout", "address"]
 
 
 def unspent_coins(ledger: DataFrame) -> DataFrame:
-    """The credits whose coin no debit names."""
+    """The credits whose coin no debit names. A coin that very many credits claim is split over several tasks."""
     spent = ledger.where(IS_DEBIT).select(*COIN).distinct()
-    return (
-        ledger.where(IS_CREDIT)
-        .join(spent, COIN, "left_anti")
-        .selectExpr("address", "txid", "source_index", "utxo_txid", "utxo_vout", "value", "block_height")
-    )
+    unspent = skew_join(ledger.where(IS_CREDIT), spent, COIN, "left_anti")
+    return unspent.select("address", "txid", "source_index", "utxo_txid", "utxo_vout", "value", "block_height")
 
 
 def holdings(ledger: DataFrame) -> DataFrame:

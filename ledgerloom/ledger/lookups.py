@@ -13,7 +13,7 @@ from ledgerloom.functions.expressions import first_label, named
 from ledgerloom.functions.ids import tx_vid
 from ledgerloom.operators.frames import union_all
 from ledgerloom.operators.joins import broadcast_if_small, prefilter
-from ledgerloom.operators.versions import NEWEST_FIRST, current_rows, first_per_key
+from ledgerloom.operators.versions import NEWEST_FIRST, VERSION, current_rows, first_per_key
 from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.tables import Table
 
@@ -102,7 +102,7 @@ def match_current_rows(
     A matching row may be superseded from any month, so the matches are confirmed against the whole table.
     That reads only its keys and versions, and shuffles only those of the matching transactions.
     """
-    columns, identity = list(columns or stored.columns), [*table.key, "revision", "ingest_seq"]
+    columns, identity = list(columns or stored.columns), [*table.key, *VERSION]
     needed = stored.select(*dict.fromkeys([*columns, *identity, *AXES]))
     matches = match_requests(needed, requests, table.month)
     matches = materialize(first_per_key(matches, ["request_id", *table.key], NEWEST_FIRST))

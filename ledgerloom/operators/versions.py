@@ -7,9 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions.expressions import first_label
+from ledgerloom.operators.frames import union_all
 from ledgerloom.operators.joins import prefilter
 
-NEWEST_FIRST = ("revision DESC", "ingest_seq DESC")
+VERSION = ("revision", "ingest_seq")
+NEWEST_FIRST = tuple(f"{column} DESC" for column in VERSION)
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -30,10 +32,13 @@ def current_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 def current_rows_where(rows: DataFrame, key: Sequence[str], condition: str) -> DataFrame:
     """The current rows that meet a condition.
 
-    The condition cannot be applied first, since a row that meets it may be superseded by one that does
-    not. Only the keys of which some version meets it are shuffled.
+    Whole rows are read only where the condition holds, so it prunes that scan. Since such a row may be
+    superseded by one that does not meet it, the other rows compete too, but only with their keys and versions.
     """
-    return current_rows(prefilter(rows, key[0], rows.where(condition)), key).where(condition)
+    matching = rows.where(condition)
+    rivals = prefilter(rows.where(f"({condition}) IS NOT TRUE").select(*key, *VERSION), key[0], matching)
+    contenders = union_all(matching.selectExpr("*", "true AS _matches"), rivals)
+    return current_rows(contenders, key).where("_matches").drop("_matches")
 
 
 def merge_rows(

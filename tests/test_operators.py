@@ -10,6 +10,7 @@ from random import Random
 import pytest
 
 from ledgerloom.functions.expressions import named
+from ledgerloom.ledger.coins import unspent_coins
 from ledgerloom.operators import joins
 from ledgerloom.operators.components import connected_components, label_components
 from ledgerloom.operators.ranking import number_rows, running_total, top_rows_per_group
@@ -51,6 +52,15 @@ def test_a_stale_row_that_meets_the_condition_is_not_current(spark):
     assert column(current_rows_where(versions, ["key"], "month = 1"), "key") == ["came"]
 
 
+def test_a_condition_gives_what_filtering_all_current_rows_does_even_with_nulls(skewed):
+    versions = skewed.selectExpr(
+        "nullif(key, 5) AS key", "nullif(id % 4, 3) AS revision", "id AS ingest_seq", "nullif(id % 5, 4) AS month"
+    )
+    for condition in ("month < 2", "month >= 2", "month IS NULL"):
+        expected = rows(current_rows(versions, ["key"]).where(condition))
+        assert expected and rows(current_rows_where(versions, ["key"], condition)) == expected
+
+
 def test_versions_of_a_key_are_cut_to_one_before_the_shuffle(skewed):
     plan = executed_plan(current_rows(skewed.selectExpr("key", "id % 2 AS revision", "id AS ingest_seq"), ["key"]))
     assert "WindowGroupLimit" in plan.partition("Exchange hashpartitioning")[2]
@@ -75,6 +85,21 @@ def test_skew_join_lets_a_hot_key_be_split_against_its_own_aggregate(skewed):
     assert rows(joined.where("key = -1").groupBy("count").agg(*named(size="count(*)"))) == [(3000, 3000)]
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_coin_that_a_third_of_all_credits_claim_is_split(skewed):
+    ledger = skewed.selectExpr(
+        "'ann' AS address",
+        "IF(id IN (1, 2), 'input', 'output') AS direction",
+        "sha2(string(id), 512) AS txid",
+        "string(key) AS utxo_txid",
+        "key % 2 AS utxo_vout",
+        *(f"id AS {name}" for name in ("source_index", "value", "block_height")),
+    )
+    unspent = unspent_coins(ledger)
+    assert "skew=true" in executed_plan(unspent)
+    assert column(unspent, "source_index") == column(skewed.where("key NOT IN (1, 2)"), "id")
+
+
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize(("limit", "strategy"), [(joins.BROADCAST_BYTES, "BroadcastHashJoin"), (0, "SortMergeJoin")])
 def test_fetch_broadcasts_only_what_is_small_enough(spark, skewed, monkeypatch, limit, strategy):
