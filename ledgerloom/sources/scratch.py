@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # By default Parquet buffers 100 rows before it looks at their size, and a nested block can be many megabytes.
 PARQUET_OPTIONS = {"parquet.page.size.row.check.min": "4"}
 
+_ADOPTER: ContextVar[Scratchpad | None] = ContextVar("adopter", default=None)
+
 
 def shared_folder(spark: SparkSession) -> Location:
     """The folder that every executor can reach. Only a local session may go without naming one."""
@@ -37,8 +40,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Write rows to the shared folder and read them back.
 
     This cuts the lineage as a checkpoint does. It also lets each reader prune columns, and it tells the
-    planner the true size, so that the rows are broadcast only if they are in fact few.
+    planner the true size, so that the rows are broadcast only if they are in fact few. The files last as long
+    as the application, unless a ``Scratchpad`` is ``adopting`` them.
     """
+    if pad := _ADOPTER.get():
+        return pad.write(rows)
     return _write_and_read(rows, scratch_folder(rows.sparkSession))
 
 
@@ -63,16 +69,31 @@ class Scratchpad:
 
     def write(self, rows: DataFrame) -> DataFrame:
         """Like ``materialize``."""
-        folder = scratch_folder(rows.sparkSession)
-        written = _write_and_read(rows, folder)
+        with ExitStack() as on_failure:
+            folder = on_failure.enter_context(scratch_folder(rows.sparkSession))
+            written = _write_and_read(rows, folder)
+            on_failure.pop_all()
         self._folders[written] = folder
         return written
 
+    @contextmanager
+    def adopting(self) -> Iterator[None]:
+        """Take over all that is materialized within a block, however deep in the functions that it calls."""
+        token = _ADOPTER.set(self)
+        try:
+            yield
+        finally:
+            _ADOPTER.reset(token)
+
     def release(self, *written: DataFrame) -> None:
         """Remove results early, once all that was computed from them has been written."""
         for rows in written:
             self._folders.pop(rows).remove()
 
+    def keep_only(self, written: DataFrame) -> None:
+        """Remove all results but one."""
+        self.release(*(rows for rows in self._folders if rows is not written))
+
 
 def _write_and_read(rows: DataFrame, folder: Location) -> DataFrame:
     path = (folder / "rows").path

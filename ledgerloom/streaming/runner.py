@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.session import session_settings
+from ledgerloom.sources.scratch import Scratchpad
 from ledgerloom.sources.warehouse import Warehouse
 
 POLL_SECONDS = 120
@@ -54,12 +55,18 @@ class Follower:
         """Hand each batch's new or, for an aggregation, changed rows to ``handle_batch``.
 
         A ``relay`` reads what another of these queries writes, and polls often so as to add little delay.
+        What the handler materializes goes with its batch, so a follower can run for ever.
         """
+
+        def handle_and_clean_up(batch: DataFrame, batch_id: int) -> None:
+            with Scratchpad() as pad, pad.adopting():
+                handle_batch(batch, batch_id)
+
         seconds = min(self.poll_seconds, RELAY_POLL_SECONDS) if relay else self.poll_seconds
         trigger = {"availableNow": True} if self.once else {"processingTime": f"{seconds} seconds"}
         writer = (
             rows.writeStream.outputMode("update")
-            .foreachBatch(handle_batch)
+            .foreachBatch(handle_and_clean_up)
             .option("checkpointLocation", (self.target.root / "_checkpoints" / name).path)
             .trigger(**trigger)
         )

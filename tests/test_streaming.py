@@ -16,6 +16,7 @@ from ledgerloom.ledger.blocks import table_totals
 from ledgerloom.plans.block_sync import append_blocks, sync_blocks
 from ledgerloom.plans.queries import rebuild_downstream_tables
 from ledgerloom.sources import tables
+from ledgerloom.sources.scratch import materialize, shared_folder
 from ledgerloom.sources.tables import LEDGER
 from ledgerloom.sources.warehouse import Warehouse
 from ledgerloom.statements import statement, statement_of
@@ -211,3 +212,11 @@ def test_a_correction_reads_only_its_own_heights_of_the_feed(arrivals, target, m
     follow()
     assert rows(target.read(views.BALANCES)) == [("ann", 6, 6, 4)]
     assert [rows_scanned(reading) for reading in readings] == [2, 4]
+
+
+def test_what_a_handler_materializes_goes_with_its_batch(spark, arrivals, target):
+    add_file(Path(arrivals.root.path), LEDGER, ROUGH[LEDGER.name])
+    before, counts = shared_folder(spark).names(), []
+    follower = Follower(target, once=True)
+    follower.start("count", arrivals.stream(LEDGER), lambda batch, _: counts.append(materialize(batch).count()))
+    assert counts == [len(ROUGH[LEDGER.name])] and shared_folder(spark).names() == before

@@ -13,8 +13,9 @@ from pyspark.errors import PySparkException
 from ledgerloom.catalog import QUERIES
 from ledgerloom.functions.ranges import HeightRange, InvalidRange, MonthRange
 from ledgerloom.ledger.activity import addresses_by_month
+from ledgerloom.session import side_by_side
 from ledgerloom.sources.folders import Location
-from ledgerloom.sources.scratch import SHARED_FOLDER_SETTING, materialized, shared_folder
+from ledgerloom.sources.scratch import SHARED_FOLDER_SETTING, Scratchpad, materialize, materialized, shared_folder
 from ledgerloom.sources.tables import ADDRESS_VERTICES, LEDGER
 from tests.chain import sound_chain, store_rows
 from tests.comparing import executed_plan, rows
@@ -81,6 +82,25 @@ def test_rows_materialized_for_a_block_are_gone_after_it(spark):
     assert not file.exists() and shared_folder(spark).exists()
 
 
+def test_a_scratchpad_removes_what_it_adopts_from_any_thread_and_nothing_later(spark):
+    before = set(shared_folder(spark).names())
+    with Scratchpad() as pad:
+        with pad.adopting():
+            _, longer = side_by_side(spark, lambda size: materialize(spark.range(size)), [1, 2])
+        assert len(set(shared_folder(spark).names()) - before) == 2
+        pad.keep_only(longer)
+        assert len(set(shared_folder(spark).names()) - before) == 1
+        result = materialize(longer)
+    assert len(set(shared_folder(spark).names()) - before) == 1 and rows(result) == [(0,), (1,)]
+
+
+def test_a_failed_write_to_a_scratchpad_leaves_no_folder(spark):
+    before = shared_folder(spark).names()
+    with pytest.raises(PySparkException, match="made to fail"), Scratchpad() as pad:
+        pad.write(spark.range(1).selectExpr("string(raise_error('made to fail')) AS text"))
+    assert shared_folder(spark).names() == before
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(sparkContext=cluster, conf={SHARED_FOLDER_SETTING: "hdfs:///shared"})
@@ -96,6 +116,17 @@ def test_a_list_of_months_prunes_partitions(warehouse, target):
     assert re.search(r"PartitionFilters: \[[^\]]*= 202302", executed_plan(counts))
 
 
+def test_other_months_are_read_only_for_keys_and_versions(warehouse, target, capsys):
+    target.replace(LEDGER, warehouse(**store_rows(sound_chain())).read(LEDGER))
+    february = target.current_in(LEDGER, MonthRange(202302, 202302))
+    february.explain("formatted")
+    scans = re.findall(r"PartitionFilters: (.*)\n(?:PushedFilters.*\n)?ReadSchema: (.*)", capsys.readouterr().out)
+    (own_months, whole), (_, narrow) = scans
+    assert ">= 202302" in own_months and "<= 202302" in own_months and "value" in whole
+    assert set(re.findall(r"(\w+):", narrow)) == {*LEDGER.key, "revision", "ingest_seq"}
+    assert rows(february) == rows(target.current(LEDGER).where("address_month = 202302"))
+
+
 @pytest.mark.parametrize(
     ("name", "unread"),
     [
