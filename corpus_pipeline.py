@@ -59,15 +59,20 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written as Parquet and read again by the next stage."""
-    (_, first_stage), *between, (_, last_stage) = STAGES
+    """Apply all stages to ``documents``.
+
+    Each result is written as Parquet and read again by the next stage. The stage's input and intermediate
+    results are then removed, so the shared folder holds the files of one stage at a time.
+    """
+    *filters, (_, last_stage) = STAGES
+    docs = read_documents(spark, sf_dir)
     with Scratchpad() as pad:
-        docs = pad.write(first_stage(spark, read_documents(spark, sf_dir), sf_dir))
-        for _, stage in between:
-            kept = pad.write(stage(spark, docs, sf_dir))
-            pad.release(docs)
-            docs = kept
-        return materialize(last_stage(spark, docs, sf_dir))
+        with pad.adopting():
+            for _, stage in filters:
+                docs = pad.write(stage(spark, docs, sf_dir))
+                pad.keep_only(docs)
+            packed = last_stage(spark, docs, sf_dir)
+        return materialize(packed)
 
 
 @reads("doc_id", "text", "n_chars")
