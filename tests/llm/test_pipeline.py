@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ledgerloom.llm.tables import read_table
-from ledgerloom.sources.scratch import materialize
+from ledgerloom.llm.workers import ship_library
+from ledgerloom.sources.scratch import materialize, shared_folder
 from tests.comparing import column, rows
 from tests.llm.corpus import FOOTER, plain_ids, with_extras
 
@@ -42,3 +43,11 @@ def test_each_stage_removes_what_it_is_there_for_and_nothing_else(spark, odd_roo
 def test_no_documents_give_no_pieces(spark, empty_root):
     pieces = corpus_pipeline.run(spark, empty_root)
     assert pieces.columns == ["doc_id", "piece", "start", "length", "ids", "sequence_id", "offset"] and pieces.isEmpty()
+
+
+def test_a_run_leaves_nothing_but_its_result_in_the_shared_folder(spark, odd_root):
+    ship_library(spark)
+    before = set(shared_folder(spark).names())
+    pieces = corpus_pipeline.run(spark, odd_root)
+    (left,) = set(shared_folder(spark).names()) - before
+    assert not pieces.isEmpty() and all(left in file for file in pieces.inputFiles())
