@@ -35,6 +35,15 @@ BULK_RECORDS = INPUT_EDGES.with_columns(
 _FOLDERS = ("block_month", "kind", "bucket")
 _ORDER = (*_FOLDERS, *BULK_RECORDS.key)
 
+# On a mounted folder, Hadoop would write a checksum file beside every bucket's file. Parquet's own page
+# checksums take their place, and are verified on every file system.
+_FILE_OPTIONS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+    "parquet.page.write-checksum.enabled": "true",
+    "parquet.page.verify-checksum.enabled": "true",
+}
+
 
 class BucketsChanged(ValueError):
     """The root holds files with another number of buckets."""
@@ -130,7 +139,7 @@ class BulkGraph:
         with publishing(self.root) as publication:
             staged = publication.staging / "months"
             if expected:
-                self._arrange(records).write.partitionBy(*_FOLDERS).parquet(staged.path)
+                self._arrange(records).write.options(**_FILE_OPTIONS).partitionBy(*_FOLDERS).parquet(staged.path)
             found = self._inspect(staged, max_id_bytes)
             for kind in sorted({*expected, *found}):
                 wanted, written = expected.get(kind, _Tally()), found.get(kind, _Tally())
@@ -176,4 +185,5 @@ class BulkGraph:
         # Left to itself, Spark starts a task for listing each bucket's folder.
         tasks = str(self.spark.sparkContext.defaultParallelism)
         with session_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
-            return self.spark.read.schema(BULK_RECORDS.schema).option("basePath", folder.path).parquet(*paths)
+            reader = self.spark.read.schema(BULK_RECORDS.schema).options(basePath=folder.path, **_FILE_OPTIONS)
+            return reader.parquet(*paths)

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.ranges import HeightRange, MonthRange
@@ -161,6 +162,20 @@ def test_a_misplaced_record_fails_its_month(spark, warehouse, tmp_path, monkeypa
     assert (build.published, build.failed_month) == ([], 202301) and bulk.records().isEmpty()
 
 
+def test_a_damaged_bulk_file_fails_its_checksum(spark, warehouse, tmp_path):
+    bulk = BulkGraph(spark, str(tmp_path), buckets=1)
+    bulk.rebuild(warehouse(**STORE), MonthRange(202301, 202301))
+    assert not list(tmp_path.glob("block_month=*/**/*.crc"))
+
+    # The damage is made up for this test: one bit of the first column's last page.
+    file = min(tmp_path.glob("block_month=*/kind=tx/*/*.parquet"))
+    content = bytearray(file.read_bytes())
+    content[len(b"PAR1") + pq.read_metadata(file).row_group(0).column(0).total_compressed_size - 1] ^= 1
+    file.write_bytes(content)
+    with pytest.raises(Py4JJavaError, match="CRC checksum verification failed"):
+        bulk.records().collect()
+
+
 def test_a_crash_in_the_second_month_leaves_the_first_published(spark, warehouse, tmp_path, monkeypatch):
     def arrange_only_once(records):
         if list(tmp_path.glob("block_month=*")):
