@@ -20,7 +20,7 @@ from ledgerloom.llm.arrays import mix
 from ledgerloom.llm.columns import fields_of, only, reads, row_key, whole_text
 from ledgerloom.llm.dart_minhash import signatures
 from ledgerloom.llm.shingles import shingles_of, similarities
-from ledgerloom.llm.workers import per_text, text_bytes
+from ledgerloom.llm.workers import batches_of_one_block, per_text, text_bytes
 from ledgerloom.operators.components import label_components
 from ledgerloom.operators.joins import broadcast_if_small, skew_join
 from ledgerloom.operators.versions import first_per_key
@@ -78,7 +78,8 @@ def _classes(docs: DataFrame, nearness: Nearness) -> DataFrame:
     docs = only(docs, "doc_id", "text").select(row_key().alias("key"), "text")
     sketch = per_text(docs.sparkSession, partial(_sketch, nearness), "shingles long, buckets array<long>")
     with Scratchpad() as pad:
-        sketches = pad.write(docs.select("key", F.unhex(F.md5(whole_text())).alias("digest"), fields_of(sketch)))
+        with batches_of_one_block(docs.sparkSession):
+            sketches = pad.write(docs.select("key", F.unhex(F.md5(whole_text())).alias("digest"), fields_of(sketch)))
         texts = pad.write(
             sketches.groupBy("digest")
             .agg(*named(key="min(key)", copies="count(*)", shingles="first(shingles)", buckets="first(buckets)"))

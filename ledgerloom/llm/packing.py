@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.expressions import named
 from ledgerloom.llm.columns import let, only, reads
 from ledgerloom.llm.tokens import ID_BYTES, Encoding
-from ledgerloom.llm.workers import per_text, ship_library
+from ledgerloom.llm.workers import batches_of_one_block, per_text, ship_library
 from ledgerloom.operators.joins import spread_evenly
 from ledgerloom.sources.scratch import materialize
 
@@ -54,7 +54,8 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, pieces_per_pool: in
     Only ``length`` is read, and a length that is null or outside 1 to ``capacity`` is refused. Repeated rows
     each get a place, and pieces of equal length are interchangeable. No rows give no rows.
     """
-    numbered = materialize(pieces.withColumn("number", F.monotonically_increasing_id()))
+    with batches_of_one_block(pieces.sparkSession):
+        numbered = materialize(pieces.withColumn("number", F.monotonically_increasing_id()))
     total, fitting = numbered.selectExpr("count(*)", f"count_if(length BETWEEN 1 AND {capacity:d})").first()
     if fitting < total:
         raise ValueError(f"{total - fitting} pieces have no length from 1 to {capacity}")

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import ctypes
 import io
+import sys
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import AbstractContextManager
 from pathlib import Path
 from typing import TypeVar
 
@@ -13,6 +16,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.columns import whole_text
+from ledgerloom.session import session_settings
 from ledgerloom.sources.folders import unique_name
 from ledgerloom.sources.scratch import scratch_folder
 
@@ -52,6 +56,18 @@ def blocks(items: Iterable[Item], limit: int, size: Callable[[Item], int] = len)
         yield block
 
 
+def batches_of_one_block(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have the jobs that run in this context send Python a block at a time, since both sides buffer whole batches."""
+    return session_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(BLOCK_BYTES)})
+
+
+def release_freed_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task, and would otherwise stay at its peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))
+
+
 def text_bytes() -> Column:
     """A document's whole text in UTF-8."""
     return whole_text().cast("binary")
@@ -68,6 +84,7 @@ def per_text(spark: SparkSession, function: Callable[..., pa.Array], result_type
         for texts in blocks((text.as_py() for text in columns[0]), BLOCK_BYTES):
             results.append(function(texts, *(column.slice(done, len(texts)) for column in columns[1:])))
             done += len(texts)
+            release_freed_memory()
         return pa.concat_arrays(results)
 
     ship_library(spark)
