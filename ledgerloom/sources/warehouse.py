@@ -13,7 +13,8 @@ from ledgerloom.operators.versions import current_rows, current_rows_where, firs
 from ledgerloom.session import side_by_side
 from ledgerloom.sources.folders import Location, published, publishing
 from ledgerloom.sources.scratch import PARQUET_OPTIONS, scratch_folder
-from ledgerloom.sources.tables import FLAG, LONG, PRECEDENCE, Table
+from ledgerloom.sources.tables import FLAG, PRECEDENCE, Table
+from ledgerloom.sources.upserts import UpsertLog
 
 FILES_PER_BATCH = 1000
 
@@ -21,7 +22,7 @@ FILES_PER_BATCH = 1000
 class Warehouse:
     """Tables under one root, each in ``<name>.parquet``, which is a file or a folder split by month.
 
-    Upserts do not rewrite a table. Each becomes a numbered folder in ``<name>.upserts``, and readers
+    Upserts do not rewrite a table. They gather in ``<name>.upserts``, an ``UpsertLog``, and readers
     take the last row of every key until ``compact`` folds them in. A table has one writer at a time.
     """
 
@@ -40,7 +41,7 @@ class Warehouse:
 
     def has(self, table: Table) -> bool:
         """Whether the table was ever written, even without rows."""
-        return self._base(table).exists() or bool(self._upsert_numbers(table))
+        return self._base(table).exists() or self._log(table).last_number() > 0
 
     def create(self, table: Table) -> None:
         """Make an empty table unless there is one, so that a stream can wait for its first rows."""
@@ -49,13 +50,12 @@ class Warehouse:
 
     def read(self, table: Table, missing_ok: bool = False) -> DataFrame:
         """All stored rows; in a versioned table these include repeated and superseded ones."""
-        base = self._base(table)
-        if not self._upsert_numbers(table):
+        base, log = self._base(table), self._log(table)
+        if not log.last_number():
             is_missing = missing_ok and not base.exists()
             return empty_frame(self.spark, table.schema) if is_missing else self._scan(table, base)
-        stored = _with_precedence(table)
-        upserts = self._scan(stored.with_columns(removed=FLAG, upsert=LONG), self.root / _upserts_name(table))
-        contenders = self._strongest(stored, upserts) if table.ranked else upserts
+        upserts = log.rows()
+        contenders = self._strongest(log, upserts) if table.ranked else upserts
         rows = first_per_key(contenders, table.key, ["upsert DESC"]).where("removed IS NOT TRUE").select(*table.columns)
         if not base.exists():
             return rows
@@ -97,16 +97,18 @@ class Warehouse:
         """
         if table.versioned:
             raise ValueError(f"{table.name} is versioned: append to it")
+        log = self._log(table)
         if "removed" in rows.columns:
             table = table.with_columns(removed=FLAG)
         if "precedence" in rows.columns:
             table = _with_precedence(table)
-        name = f"{_upserts_name(table)}/upsert={max(self._upsert_numbers(table), default=0) + 1}"
+        place = log.next_place()
         with publishing(self.root) as publication:
             staged = publication.staging / "rows"
             _writer(table, _arrange(table, rows)).parquet(staged.path)
-            staged.move_to(self.root / name)
-        return self._scan(table, self.root / name)
+            staged.move_to(place)
+        log.merge_if_due()
+        return self._scan(table, place)
 
     def upsert_all(self, updates: Mapping[Table, DataFrame]) -> dict[Table, DataFrame]:
         """Upsert into several tables side by side."""
@@ -119,19 +121,20 @@ class Warehouse:
             staged = publication.staging / _base_name(table)
             _writer(table, rows if arranged else _arrange(table, rows)).parquet(staged.path)
             publication.publish(_base_name(table))
-            publication.withdraw(_upserts_name(table))
+            publication.withdraw(self._log(table).folder)
 
     def compact(self, table: Table) -> None:
         """Rewrite a table without its superseded rows and with its upserts folded in."""
         table = _with_precedence(table)
         self.replace(table, self.current(table) if table.versioned else self.read(table))
 
-    def _strongest(self, table: Table, upserts: DataFrame) -> DataFrame:
+    def _strongest(self, log: UpsertLog, upserts: DataFrame) -> DataFrame:
         """For each upserted key, its row of greatest precedence, even if compacted, and its last row without one."""
+        table = log.table
         if (base := self._base(table)).exists():
             compacted = self._scan(table, base).where("precedence IS NOT NULL")
             upserts = union_all(upserts, compacted.join(upserts, list(table.key), "left_semi"))
-        return first_per_key(upserts, [*table.key, "precedence IS NULL"], ["precedence DESC", "upsert DESC"])
+        return log.contenders(upserts)
 
     def _base(self, table: Table) -> Location:
         return published(self.root, _base_name(table))
@@ -140,18 +143,14 @@ class Warehouse:
         rows = self.spark.read.schema(table.schema).parquet(location.path)
         return rows if rows.columns == table.columns else rows.selectExpr(*table.columns)
 
-    def _upsert_numbers(self, table: Table) -> list[int]:
-        return [] if table.versioned else (self.root / _upserts_name(table)).partitions("upsert")
+    def _log(self, table: Table) -> UpsertLog:
+        return UpsertLog(self.root, _with_precedence(table))
 
 
 def _base_name(table: Table) -> str:
     return f"{table.name}.parquet"
 
 
-def _upserts_name(table: Table) -> str:
-    return f"{table.name}.upserts"
-
-
 def _with_precedence(table: Table) -> Table:
     return table.with_columns(precedence=PRECEDENCE) if table.ranked else table
 
