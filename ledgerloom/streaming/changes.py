@@ -24,6 +24,9 @@ from ledgerloom.streaming.runner import Follower
 _CONTENT = ("revision", "ingest_seq", "block_height", "utxo_txid", "utxo_vout", "value", "value_delta")
 _ROW = f"struct({', '.join(_CONTENT)})"
 
+# Scattered heights are gathered into at most this many ranges, which a scan can take as one filter.
+RANGES_PER_SCAN = 64
+
 # ``next_height`` is the height of the key's current row after the change.
 CHANGES = struct(
     **{name: LEDGER.schema[name].dataType for name in (*LEDGER.key, *_CONTENT)},
@@ -55,18 +58,18 @@ class ChangeFeed:
         reader = self._folder.spark.readStream.schema(CHANGES)
         return reader.parquet(self._folder.path, recursiveFileLookup=True)
 
-    def history(self, lowest: int | None = None, highest: int | None = None) -> DataFrame:
-        """The changes so far within a range of heights. Files are sorted by height, so the rest is skipped."""
+    def history(self, ranges: Sequence[tuple[int | None, int | None]] = ((None, None),)) -> DataFrame:
+        """The changes so far within ranges of heights. Files are sorted by height, so the rest is skipped."""
         changes = self._folder.spark.read.schema(CHANGES).parquet(self._folder.path, recursiveFileLookup=True)
-        return changes.where(between("block_height", lowest, highest))
+        return changes.where(" OR ".join(between("block_height", *ends) for ends in ranges) or "false")
 
     def last_changes(self, groups: DataFrame, key: Sequence[str]) -> DataFrame:
         """The last change of each ledger key within each of ``groups``.
 
-        Only the heights from the groups' ``lowest`` to their ``highest`` are read. Where the sign is 1, the row
-        is current and still in that group.
+        A group is read from its height ``lowest`` to its height ``highest``, and the gaps between
+        distant groups are not read. Where the sign is 1, the row is current and still in that group.
         """
-        changes = self.history(*groups.selectExpr("min(lowest)", "max(highest)").first())
+        changes = self.history(covering_ranges(groups))
         changes = changes.join(broadcast_if_small(groups.select(*key)), list(key), "left_semi")
         return first_per_key(changes, list(dict.fromkeys([*LEDGER.key, *key])), ["batch DESC", "sign DESC"])
 
@@ -83,10 +86,9 @@ class ChangeFeed:
     def _with_displaced(self, touched: DataFrame) -> DataFrame:
         """Add as ``displaced`` the row that was current before this batch, if any."""
         repeated = touched.where("arrivals > 1")
-        lowest, highest = repeated.selectExpr("min(lowest)", "max(highest)").first()
-        if lowest is None:
+        if not (ranges := covering_ranges(repeated)):
             return _as_new(touched)
-        in_range = self.history(lowest, highest).where("sign > 0")
+        in_range = self.history(ranges).where("sign > 0")
         theirs = in_range.join(broadcast_if_small(repeated.select(*LEDGER.key)), list(LEDGER.key), "left_semi")
         earlier = current_rows(theirs, LEDGER.key)
         return touched.join(earlier.selectExpr(*LEDGER.key, f"{_ROW} AS displaced"), list(LEDGER.key), "left")
@@ -105,5 +107,19 @@ class ChangeFeed:
             staged.move_to(self._folder / f"batch-{batch_id}")
 
 
+def covering_ranges(groups: DataFrame, limit: int = RANGES_PER_SCAN) -> list[tuple[int, int]]:
+    """At most ``limit`` ranges that together hold every group's heights from ``lowest`` to ``highest``.
+
+    The groups' lower ends are dealt into cells of equal width, and each cell that has any gives one range. So a
+    correction of an old block and one at the tip do not bring in all that lies between them.
+    """
+    first, last = groups.selectExpr("min(lowest)", "max(lowest)").first()
+    if first is None:
+        return []
+    cells = groups.groupBy(*named(cell=f"(lowest - {first:d}L) DIV {(last - first) // limit + 1:d}"))
+    ranges = cells.agg(*named(low="min(lowest)", high="max(highest)")).drop("cell")
+    return sorted(map(tuple, ranges.collect()))
+
+
 def _as_new(touched: DataFrame) -> DataFrame:
     return touched.withColumn("displaced", F.lit(None).cast(touched.schema["newest"].dataType))

@@ -21,7 +21,7 @@ from ledgerloom.sources.tables import LEDGER
 from ledgerloom.sources.warehouse import Warehouse
 from ledgerloom.statements import statement, statement_of
 from ledgerloom.streaming import blocks, graph, queries, views
-from ledgerloom.streaming.changes import ChangeFeed
+from ledgerloom.streaming.changes import ChangeFeed, covering_ranges
 from ledgerloom.streaming.runner import Follower
 from tests.chain import DAY, add_file, block, document, ledger_row, mint, replies, reply, sound_chain, tx
 from tests.comparing import assert_matches_sql, column, rows, rows_scanned
@@ -213,6 +213,21 @@ def test_a_correction_reads_only_its_own_heights_of_the_feed(arrivals, target, m
     assert rows(target.read(views.BALANCES)) == [("ann", 6, 6, 4)]
     assert [rows_scanned(reading) for reading in readings] == [2, 4]
 
+    readings.clear()
+    far_apart = [ledger_row("ann", "output", f"t{height}", 0, 2, block_height=height, revision=1) for height in (0, 3)]
+    add_file(Path(arrivals.root.path), LEDGER, far_apart)
+    follow()
+    assert rows(target.read(views.BALANCES)) == [("ann", 8, 6, 4)]
+    # Heights 1 and 2 are skipped. Heights 4 and 5 are read again, since the last height is still in doubt.
+    assert [rows_scanned(reading) for reading in readings] == [2, 4]
+
+
+def test_few_ranges_cover_any_number_of_scattered_heights(spark):
+    groups = spark.range(500).selectExpr("id * id - 7 AS lowest", "id * id + id % 90 AS highest")
+    ranges = covering_ranges(groups, limit=8)
+    assert len(ranges) == 8 and covering_ranges(groups.where("false")) == []
+    assert all(any(low <= lowest and highest <= high for low, high in ranges) for lowest, highest in rows(groups))
+
 
 def test_what_a_handler_materializes_goes_with_its_batch(spark, arrivals, target):
     add_file(Path(arrivals.root.path), LEDGER, ROUGH[LEDGER.name])
