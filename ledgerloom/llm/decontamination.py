@@ -6,12 +6,13 @@ it for all windows of the benchmark. The corpus is never shuffled, and words are
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,8 +20,8 @@ from ledgerloom.llm.arrays import bounds_of, owners_of, ranges
 from ledgerloom.llm.columns import fields_of, only, reads
 from ledgerloom.llm.fm_index import FMIndex
 from ledgerloom.llm.words import FOLDED, Words, split_words
-from ledgerloom.llm.workers import blocks, per_text, text_bytes
-from ledgerloom.sources.scratch import materialize
+from ledgerloom.llm.workers import batches_of_one_block, blocks, per_text, text_bytes
+from ledgerloom.sources.scratch import Scratchpad, materialize
 
 WINDOW_WORDS = 10
 BENCHMARK_BLOCK_BYTES = 16 << 20
@@ -63,6 +64,7 @@ def find_contamination(
     runs of hit words, with exclusive ends; and ``clean_text``, which lacks the spans.
 
     The benchmark is broadcast in blocks of about ``block_bytes``, each of which takes a pass over the documents.
+    A finished pass frees its block and the files of the pass before it.
 
     Null and empty texts have no words, on either side. An item with a null id hits words but is not listed.
     Every document row is searched whole and on its own, repeated or not; ``doc_id`` is not read. An empty
@@ -72,11 +74,7 @@ def find_contamination(
         raise ValueError("a window needs at least one word")
     items = only(benchmark, "item_id", "text").select(F.col("item_id").cast("string"), text_bytes()).toLocalIterator()
     item_blocks = blocks(items, block_bytes, size=lambda item: len(item[0] or "") + len(item[1]))
-    marked = docs.selectExpr("*", f"CAST(array() AS {SPANS}) AS spans", "CAST(array() AS array<string>) AS items")
-    marked = _search_block(marked, docs.columns, _Windows.of(next(item_blocks, []), window_words))
-    for block in item_blocks:
-        marked = _search_block(materialize(marked), docs.columns, _Windows.of(block, window_words))
-    return marked.selectExpr(
+    return _search_blocks(docs, item_blocks, window_words).selectExpr(
         *docs.columns,
         "n_words",
         "aggregate(spans, 0L, (words, span) -> words + span.end_word - span.first_word) AS n_hit",
@@ -96,12 +94,30 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int =
     return find_contamination(docs, benchmark, window_words).where("NOT contaminated").select(*docs.columns)
 
 
-def _search_block(marked: DataFrame, columns: Sequence[str], windows: _Windows) -> DataFrame:
+def _search_blocks(docs: DataFrame, item_blocks: Iterator[list], window_words: int) -> DataFrame:
+    """One pass per block. The last is left to the caller, so a benchmark of one block writes nothing."""
+
+    def shared(block: list) -> Broadcast[_Windows]:
+        return docs.sparkSession.sparkContext.broadcast(_Windows.of(block, window_words))
+
+    marked = docs.selectExpr("*", f"CAST(array() AS {SPANS}) AS spans", "CAST(array() AS array<string>) AS items")
+    block, following = next(item_blocks, []), next(item_blocks, None)
+    with Scratchpad() as pad, batches_of_one_block(docs.sparkSession):
+        while following:
+            windows = shared(block)
+            block, following = following, next(item_blocks, None)
+            write = pad.write if following else materialize
+            marked = write(_search_block(marked, docs.columns, windows).drop("remainder"))
+            pad.keep_only(marked)
+            windows.destroy()
+    return _search_block(marked, docs.columns, shared(block))
+
+
+def _search_block(marked: DataFrame, columns: Sequence[str], windows: Broadcast[_Windows]) -> DataFrame:
     """Add what one block of the benchmark hits to the ``spans`` and ``items`` found so far."""
-    shared = marked.sparkSession.sparkContext.broadcast(windows)
     found = per_text(
         marked.sparkSession,
-        lambda texts, spans: _search_shard(texts, spans, shared.value),
+        lambda texts, spans: _search_shard(texts, spans, windows.value),
         f"n_words long, spans {SPANS}, new_items array<string>, remainder binary",
         F.col("spans"),
     )

@@ -8,6 +8,8 @@ import pytest
 from ledgerloom.llm.arrays import bounds_of, sort_with_order
 from ledgerloom.llm.decontamination import drop_contaminated, find_contamination
 from ledgerloom.llm.fm_index import FMIndex, suffix_array
+from ledgerloom.llm.workers import ship_library
+from ledgerloom.sources.scratch import shared_folder
 from tests.comparing import column, executed_plan, rows
 from tests.llm.corpus import LONG_TEXT, QUESTION, frame, with_extras
 
@@ -53,6 +55,16 @@ def test_a_text_longer_than_a_shard_is_searched_to_its_end_without_a_shuffle(spa
     assert rows(kept, "doc_id", "contaminated") == [(2, "contaminated")]
 
 
+def test_a_benchmark_of_many_blocks_leaves_the_files_of_one_pass(spark):
+    words = ["one", "two", "three", "four", "five"]
+    docs = frame(spark, [(1, " and ".join(words)), (2, "clean")])
+    ship_library(spark)
+    before = set(shared_folder(spark).names())
+    marked = find_contamination(docs, frame(spark, list(enumerate(words)), "benchmark"), block_bytes=1)
+    assert len(set(shared_folder(spark).names()) - before) == 1
+    assert rows(marked, "doc_id", "n_hit", "size(items)") == [(1, 5, 5), (2, 0, 0)]
+
+
 def test_an_empty_benchmark_hits_nothing(spark):
     kept = drop_contaminated(frame(spark, [(1, QUESTION), (2, "")]), frame(spark, [], "benchmark"))
     assert column(kept, "doc_id") == [1, 2]
