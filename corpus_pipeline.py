@@ -6,10 +6,15 @@ All but the last return the columns that they were given.
 The stages treat odd rows as their operators do. Null, empty and very short texts go in the first stage. Null
 and repeated ids, languages and sources are carried along, repeated rows are reduced to one in the third stage,
 long texts are cut only in the last, and no documents give no pieces.
+
+As a script, this keeps every stage's result in an output folder and goes on from there after a stop.
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +24,10 @@ from ledgerloom.llm.line_dedup import drop_common_lines
 from ledgerloom.llm.near_dedup import drop_near_duplicates
 from ledgerloom.llm.packing import cut_pieces, pack
 from ledgerloom.llm.quality_rules import drop_low_quality
+from ledgerloom.llm.stages import OtherRun, run_stages
 from ledgerloom.llm.tables import read_documents, read_table
 from ledgerloom.llm.tokens import Encoding
+from ledgerloom.session import build_session
 from ledgerloom.sources.scratch import Scratchpad, materialize
 
 
@@ -75,7 +82,25 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return materialize(packed)
 
 
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or resume the stages and print how many rows each has kept."""
+    parser = argparse.ArgumentParser(description="Clean a corpus and pack it into training sequences.")
+    parser.add_argument("corpus", help="the folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("out", help="the folder for the stages' results; give it again to resume")
+    args = parser.parse_args(arguments)
+    try:
+        results = run_stages(SparkSession.getActiveSession() or build_session(), STAGES, args.corpus, args.out)
+    except OtherRun as error:
+        parser.error(str(error))
+    for result in results:
+        print(f"{result.name}: {result.rows} rows {'already in' if result.reused else 'written to'} {result.folder}")
+
+
 @reads("doc_id", "text", "n_chars")
 def _without_common_lines(docs: DataFrame) -> DataFrame:
     cleaned = drop_common_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
     return cleaned.select(*docs.columns)
+
+
+if __name__ == "__main__":
+    main()
