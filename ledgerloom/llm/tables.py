@@ -1,7 +1,8 @@
 """Reading the tables of a corpus, each of which is ``<name>.parquet`` under one root.
 
 ``documents`` has ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``; ``labels`` has ``doc_id`` and ``quality``;
-``benchmark`` has ``item_id`` and ``text``; ``pages`` has ``page_id``, ``url`` and ``html``.
+``benchmark`` has ``item_id`` and ``text``; ``pages`` has ``page_id``, ``url`` and ``html``;
+``embeddings`` has ``vec_id`` and ``embedding``; ``conversations`` has ``conv_id``, ``turn``, ``role`` and ``text``.
 """
 
 from __future__ import annotations

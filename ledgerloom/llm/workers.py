@@ -9,11 +9,13 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import AbstractContextManager
 from pathlib import Path
-from typing import TypeVar
+from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from ledgerloom.llm.columns import whole_text
 from ledgerloom.session import session_settings
@@ -24,6 +26,7 @@ Item = TypeVar("Item")
 
 # The arrays made from a block take about twenty times its size.
 BLOCK_BYTES = 4 << 20
+ROWS_PER_CONVERSION = 128
 
 _supplied_applications: set[str] = set()
 
@@ -89,3 +92,21 @@ def per_text(spark: SparkSession, function: Callable[..., pa.Array], result_type
 
     ship_library(spark)
     return F.arrow_udf(over_batch, result_type)(text_bytes(), *more)
+
+
+def per_row(spark: SparkSession, function: Callable[..., Any], result_type: str, *columns: Column | str) -> Column:
+    """A column of what ``function`` makes of each row's values. Rows travel in Arrow batches, and only
+    ``ROWS_PER_CONVERSION`` of them are Python objects at a time.
+    """
+    spark_type = DataType.fromDDL(result_type)
+    arrow_type = to_arrow_type(spark_type)
+
+    def over_batch(*arrays: pa.Array) -> pa.Array:
+        results = []
+        for start in range(0, len(arrays[0]), ROWS_PER_CONVERSION):
+            values = (array.slice(start, ROWS_PER_CONVERSION).to_pylist() for array in arrays)
+            results.append(pa.array(list(map(function, *values)), arrow_type))
+        return pa.concat_arrays(results)
+
+    ship_library(spark)
+    return F.arrow_udf(over_batch, spark_type)(*columns)

@@ -24,6 +24,8 @@ SCHEMAS = {
     "benchmark": pa.schema({"item_id": "int64", "text": "string"}),
     "labels": pa.schema({"doc_id": "int64", "quality": "int32"}),
     "pages": pa.schema({"page_id": "int64", "url": "string", "html": "string"}),
+    "embeddings": pa.schema({"vec_id": "int64", "embedding": pa.list_(pa.float32())}),
+    "conversations": pa.schema({"conv_id": "int64", "turn": "int64", "role": "string", "text": "string"}),
 }
 SYLLABLES = "ba de ki lo mu ne pa ri so tu wa zé ön".split()
 AWKWARD_NAMES = ("_extra_0", "_key_hash", "a.b c")
