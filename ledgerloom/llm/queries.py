@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.llm import classifier, packing, quality_rules, warc
+from ledgerloom.llm.clustering import KMeans, cluster_embeddings
 from ledgerloom.llm.decontamination import find_contamination
 from ledgerloom.llm.licenses import scan_licenses
 from ledgerloom.llm.line_dedup import drop_common_lines
@@ -16,6 +17,7 @@ from ledgerloom.sources.scratch import scratch_folder
 
 HELD_OUT = "(crc32(string(doc_id)) % 5 <=> 0)"
 GOOD_SCORE = 0.3
+TOPIC_CLUSTERS = KMeans(clusters=40, dimensions=64, rounds=5, scale=256, seed=2)
 
 
 def dedup_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -88,3 +90,8 @@ def stored_tokens(spark: SparkSession, root: str) -> DataFrame:
     folder = scratch_folder(spark).path
     write_token_shards(read_table(spark, root, "documents"), folder, Encoding.default())
     return read_token_shards(spark, folder).selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
+
+
+def embedding_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Each embedding's cluster, one of forty, with its distance and how tight that cluster and all clusters are."""
+    return cluster_embeddings(read_table(spark, root, "embeddings"), TOPIC_CLUSTERS).described_members()

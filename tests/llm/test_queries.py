@@ -16,6 +16,7 @@ UNSTATED = [
     queries.quality_scores,
     queries.license_labels,
     queries.stored_tokens,
+    queries.embedding_clusters,
 ]
 
 
