@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.expressions import named
@@ -15,8 +15,12 @@ from ledgerloom.sources.scratch import materialize
 BROADCAST_BYTES = 2 << 20
 
 ROWS_PER_TILE_SIDE = 500
-MAX_TILES_PER_SIDE = 4096
-MAX_TILED_KEYS = 100_000
+
+# With so many words of 64 bits, a sieve of five million keys lets one in a hundred of the others through.
+SIEVE_WORDS = 1 << 20
+
+# A scan is told up to so many values by name. More would hit nearly every row group anyway.
+NAMED_VALUES = 256
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -28,14 +32,59 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if estimated_bytes(rows) <= BROADCAST_BYTES else rows
 
 
-def prefilter(rows: DataFrame, key: str, wanted: DataFrame, wanted_key: str | None = None) -> DataFrame:
-    """A semi-join on the hash of a key, which the caller's own join or condition then makes exact.
+class Sieve:
+    """A set of keys as a blocked Bloom filter, which is a table of at most ``SIEVE_WORDS`` pairs of numbers.
 
-    The wanted hashes are written first so that the planner knows their size. While they are few, the rows
-    that they do not match are dropped in the scan and never shuffled.
+    So it can be broadcast however many the keys are, and it sifts rows in their scan, without a shuffle. The more keys
+    it holds, the more rows with other keys pass as well.
     """
-    hashes = materialize(wanted.selectExpr(f"xxhash64({wanted_key or key}) AS _wanted").distinct())
-    return rows.join(broadcast_if_small(hashes), F.expr(f"xxhash64({key}) = _wanted"), "left_semi")
+
+    def __init__(self, rows: DataFrame, key: str) -> None:
+        self._key = key
+        words = rows.groupBy(*named(_word=self._word(key))).agg(*named(_bits=f"bit_or({self._bits(key)})"))
+        self._words = F.broadcast(materialize(words))
+
+    def passing(self, rows: DataFrame, key: str | None = None) -> DataFrame:
+        """All rows with one of the keys, and few others."""
+        return rows.join(self._words, self._holds(key or self._key), "left_semi")
+
+    def failing(self, rows: DataFrame, key: str | None = None) -> DataFrame:
+        """The rows that do not pass, none of which has one of the keys."""
+        return rows.join(self._words, self._holds(key or self._key), "left_anti")
+
+    def _holds(self, key: str) -> Column:
+        return F.expr(f"{self._word(key)} = _word AND ({self._bits(key)}) & ~_bits = 0")
+
+    @staticmethod
+    def _word(key: str) -> str:
+        return f"pmod(xxhash64({key}), {SIEVE_WORDS})"
+
+    @staticmethod
+    def _bits(key: str) -> str:
+        return " | ".join(f"shiftleft(1L, int(shiftright(xxhash64({key}), {shift}) & 63))" for shift in (40, 48, 56))
+
+
+class Wanted:
+    """The values that are looked for in a column. Like a ``Sieve``, but a few values are named to the scan, so that
+    Parquet's statistics, dictionaries and Bloom filters can spare it whole row groups. Null is never wanted.
+    """
+
+    def __init__(self, rows: DataFrame, column: str) -> None:
+        values = rows.select(column).dropna()
+        self._column = column
+        self._first = [value for (value,) in values.distinct().orderBy(column).limit(NAMED_VALUES + 1).collect()]
+        self._sieve = Sieve(values, column) if len(self._first) > NAMED_VALUES else None
+
+    def passing(self, rows: DataFrame, column: str | None = None) -> DataFrame:
+        """All rows with one of the values, and few others."""
+        if self._sieve:
+            return self._sieve.passing(rows, column)
+        return rows.where(F.col(column or self._column).isin(self._first))
+
+
+def prefilter(rows: DataFrame, key: str, wanted: DataFrame, wanted_key: str | None = None) -> DataFrame:
+    """The rows that pass a ``Sieve`` of the wanted keys. The caller's own join or condition then makes that exact."""
+    return Sieve(wanted, wanted_key or key).passing(rows, key)
 
 
 def skew_join(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
@@ -50,12 +99,14 @@ def skew_join(left: DataFrame, right: DataFrame, key: Sequence[str], how: str =
     return joined.drop("_key_hash")
 
 
-def fetch(table: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
-    """An inner join of a table to a computed frame that is usually small, but need not be.
+def probe(table: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """An inner join of a large table to rows that come from files, which never shuffles the whole table.
 
-    ``wanted`` is written first so that the planner knows its size. If it is small, the table is only scanned.
+    If those files are small, the table is only scanned. If not, only its rows that may match are shuffled.
     """
-    return skew_join(broadcast_if_small(materialize(wanted)), table, key)
+    if estimated_bytes(wanted) <= BROADCAST_BYTES:
+        return F.broadcast(wanted).join(table, list(key))
+    return skew_join(wanted, prefilter(table, ", ".join(key), wanted), key)
 
 
 def tiled_join(left: DataFrame, right: DataFrame, key: Sequence[str], tile_side: int = ROWS_PER_TILE_SIDE) -> DataFrame:
@@ -63,23 +114,20 @@ def tiled_join(left: DataFrame, right: DataFrame, key: Sequence[str], tile_side:
 
     Such a key is small going in and large coming out, so adaptive execution does not see it. Its matches
     are cut into tiles of about ``tile_side`` rows from each side, and the tiles are spread over all tasks.
-    Only the ``MAX_TILED_KEYS`` widest keys are broadcast and tiled; any others are joined in one piece.
     """
 
     def tiles(side: str) -> str:
-        return f"CAST(least(count({side}) DIV {tile_side} + 1, {MAX_TILES_PER_SIDE}) AS INT)"
+        return f"CAST(count({side}) DIV {tile_side} + 1 AS INT)"
 
-    wide_keys = F.broadcast(
+    wide_keys = materialize(
         union_all(left.selectExpr(*key, "1 AS _left"), right.selectExpr(*key, "1 AS _right"))
         .groupBy(*key)
         .agg(*named(_rows=tiles("_left"), _columns=tiles("_right")))
         .where("_rows * _columns > 1")
-        .orderBy(F.expr("-_rows * _columns"), *key)
-        .limit(MAX_TILED_KEYS)
     )
 
     def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
-        return side.join(wide_keys, list(key), "left").selectExpr(
+        return skew_join(side, broadcast_if_small(wide_keys), key, "left").selectExpr(
             *side.columns,
             f"pmod(hash({', '.join(side.columns)}), coalesce({own}s, 1)) AS {own}",
             f"explode(sequence(0, coalesce({other}s, 1) - 1)) AS {other}",

@@ -68,8 +68,10 @@ def number_rows(
     return shifted.selectExpr(*group, *keep, "_id + _shift AS place")
 
 
-def running_total(rows: DataFrame, group: Sequence[str], position: str, amount: str, name: str) -> DataFrame:
-    """Add the sum of ``amount`` over a group's rows up to each whole-numbered position.
+def running_total(
+    rows: DataFrame, group: Sequence[str], position: str, amount: str, name: str, aggregate: str = "sum"
+) -> DataFrame:
+    """Add the ``sum``, ``min`` or ``max`` of ``amount`` over a group's rows up to each whole-numbered position.
 
     ``rows`` has one row per group and position. Positions are cut into spans of fixed length; each span
     is summed on its own, starting from one extra row that brings in the total of the earlier spans.
@@ -78,12 +80,12 @@ def running_total(rows: DataFrame, group: Sequence[str], position: str, amount:
     earlier = _over(group, ["_span ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"])
     brought_forward = (
         spans.groupBy(*group, "_span")
-        .agg(*named(_span_total=f"sum({amount})"))
-        .selectExpr(*group, "_span", f"sum(_span_total) {earlier} AS {amount}")
+        .agg(*named(_span_total=f"{aggregate}({amount})"))
+        .selectExpr(*group, "_span", f"{aggregate}(_span_total) {earlier} AS {amount}")
     )
     so_far = _over([*group, "_span"], [f"{position} NULLS FIRST"])
     return (
         spans.unionByName(brought_forward, allowMissingColumns=True)
-        .selectExpr(*rows.columns, f"sum({amount}) {so_far} AS {name}")
+        .selectExpr(*rows.columns, f"{aggregate}({amount}) {so_far} AS {name}")
         .where(f"{position} IS NOT NULL")
     )

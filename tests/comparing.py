@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import datetime, timezone
 from pathlib import Path
 from typing import Any
@@ -11,6 +14,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from ledgerloom.operators import joins
+from ledgerloom.sources import scratch
 
 
 def _plain(value: Any) -> Any:
@@ -59,8 +63,10 @@ def assert_matches_sql(frame: DataFrame, root: str, sql: str) -> None:
 
 
 def refuse_broadcasts(patch: pytest.MonkeyPatch) -> None:
-    """Have small frames joined by shuffle, as large ones are."""
+    """Have small frames treated as large ones are: joined by shuffle, and sifted by sieves that let much through."""
     patch.setattr(joins, "BROADCAST_BYTES", 0)
+    patch.setattr(joins, "NAMED_VALUES", 0)
+    patch.setattr(joins, "SIEVE_WORDS", 1)
 
 
 def executed_plan(frame: DataFrame) -> str:
@@ -69,8 +75,47 @@ def executed_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
-def rows_scanned(frame: DataFrame) -> int:
-    """Run a frame without shuffles and return how many rows its one scan could not skip."""
-    frame.collect()
-    scan = frame._jdf.queryExecution().executedPlan().collectLeaves().head()
-    return scan.metrics().apply("numOutputRows").value()
+@dataclass
+class Work:
+    """The files opened and the rows not skipped by scans of some ``folder``, and the rows of all shuffles."""
+
+    folder: str = ""
+    files: int = 0
+    rows: int = 0
+    shuffled_rows: int = 0
+
+    def run(self, frame: DataFrame) -> None:
+        frame.toArrow()
+        steps = [frame._jdf.queryExecution().executedPlan()]
+        for step in steps:
+            kind = step.getClass().getSimpleName()
+            if kind == "FileSourceScanExec" and self.folder in step.relation().location().rootPaths().toString():
+                self.files += step.metrics().apply("numFiles").value()
+                self.rows += step.metrics().apply("numOutputRows").value()
+            elif kind == "ShuffleExchangeExec":
+                self.shuffled_rows += step.metrics().apply("shuffleRecordsWritten").value()
+            elif kind == "AdaptiveSparkPlanExec":
+                steps.append(step.executedPlan())
+            elif kind.endswith("QueryStageExec"):
+                steps.append(step.plan())
+            steps += map(step.children().apply, range(step.children().size()))
+
+
+def work_of(frame: DataFrame) -> Work:
+    work = Work()
+    work.run(frame)
+    return work
+
+
+@contextmanager
+def measured(folder: str) -> Iterator[Work]:
+    """Add up the work of all that is materialized within a block."""
+    work, write_and_read = Work(folder), scratch._write_and_read
+
+    def measure_and_write(frame: DataFrame, place: Any) -> DataFrame:
+        work.run(frame)
+        return write_and_read(frame, place)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(scratch, "_write_and_read", measure_and_write)
+        yield work

@@ -15,6 +15,7 @@ from ledgerloom.operators import joins
 from ledgerloom.operators.components import connected_components, label_components
 from ledgerloom.operators.ranking import number_rows, running_total, top_rows_per_group
 from ledgerloom.operators.reach import reach
+from ledgerloom.operators.spans import GREATEST, LEAST, covering_spans
 from ledgerloom.operators.versions import current_rows, current_rows_where
 from ledgerloom.session import session_settings
 from ledgerloom.sources.scratch import shared_folder
@@ -66,7 +67,8 @@ def test_versions_of_a_key_are_cut_to_one_before_the_shuffle(skewed):
     assert "WindowGroupLimit" in plan.partition("Exchange hashpartitioning")[2]
 
 
-def test_prefilter_keeps_each_wanted_row_once(spark, skewed):
+def test_prefilter_keeps_each_wanted_row_once(spark, skewed, monkeypatch):
+    monkeypatch.undo()
     kept = column(joins.prefilter(skewed, "id", skewed, "id - id % 9"), "id")
     assert kept == list(range(0, 9000, 9))
 
@@ -102,9 +104,9 @@ def test_a_coin_that_a_third_of_all_credits_claim_is_split(skewed):
 
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize(("limit", "strategy"), [(joins.BROADCAST_BYTES, "BroadcastHashJoin"), (0, "SortMergeJoin")])
-def test_fetch_broadcasts_only_what_is_small_enough(spark, skewed, monkeypatch, limit, strategy):
+def test_probe_broadcasts_only_what_is_small_enough(spark, skewed, monkeypatch, limit, strategy):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
-    found = joins.fetch(skewed, spark.range(-1, 1).toDF("key"), ["key"])
+    found = joins.probe(skewed, spark.range(-1, 1).toDF("key"), ["key"])
     assert re.search(rf"{strategy}.*Inner", executed_plan(found))
     assert column(found, "id") == column(skewed.where("key <= 0"), "id")
 
@@ -153,7 +155,7 @@ def test_reach_agrees_with_a_plain_search(spark, max_hops):
         expected += [(origin, vertex, count) for vertex, count in hops.items()]
     origins = spark.sql("SELECT explode(array(0, 0, 2, 99)) AS origin")
     links = spark.sql(f"SELECT * FROM VALUES {str(edges)[1:-1]} AS edges (src, dst)")
-    assert rows(reach(origins, [links], max_hops)) == sorted(expected)
+    assert rows(reach(origins, [lambda _: links], max_hops)) == sorted(expected)
 
 
 def test_components_of_a_long_chain_a_hub_a_wide_group_and_loners(spark):
@@ -176,10 +178,33 @@ def test_components_of_a_long_chain_a_hub_a_wide_group_and_loners(spark):
     "iterate",
     [
         lambda chain: label_components(chain.toDF("low", "high")),
-        lambda chain: reach(chain.selectExpr("src AS origin"), [chain, chain], max_hops=3),
+        lambda chain: reach(chain.selectExpr("src AS origin"), [lambda _: chain] * 2, max_hops=3),
     ],
 )
 def test_passes_leave_nothing_behind_but_their_result(spark, iterate):
     before = shared_folder(spark).names()
     result = iterate(spark.range(30).selectExpr("id AS src", "id + 1 AS dst"))
     assert len(shared_folder(spark).names()) == len(before) + 1 and result.count() > 30
+
+
+def test_few_spans_cover_any_number_of_scattered_ranges(spark):
+    ranges = spark.range(500).selectExpr("id * id - 7 AS low", "id * id + id % 90 AS high")
+    spans = covering_spans(ranges, "low", "high", limit=8)
+    assert len(spans) == 8 and covering_spans(ranges.where("false"), "low", "high") == []
+    assert all(any(first <= low and high <= last for first, last in spans) for low, high in rows(ranges))
+
+
+def test_spans_merge_ranges_that_meet_skip_reversed_ones_and_keep_the_widest_gaps(spark):
+    ranges = spark.sql(
+        "SELECT * FROM VALUES (NULL, 2L), (3, 5), (4, 4), (9, 9), (50, 20), (90, NULL) AS ranges (low, high)"
+    )
+    assert covering_spans(ranges, "low", "high") == [(LEAST, 5), (9, 9), (90, GREATEST)]
+    assert covering_spans(ranges, "low", "high", limit=2) == [(LEAST, 9), (90, GREATEST)]
+
+
+def test_a_crowded_sieve_lets_more_through_but_loses_no_key(spark, monkeypatch):
+    monkeypatch.setattr(joins, "SIEVE_WORDS", 200)
+    sieve, numbers = joins.Sieve(spark.range(0, 20_000, 20), "id"), spark.range(20_000)
+    passing, failing = column(sieve.passing(numbers), "id"), column(sieve.failing(numbers), "id")
+    assert set(range(0, 20_000, 20)) < set(passing) and len(passing) < 1400
+    assert sorted(passing + failing) == list(range(20_000))
