@@ -46,8 +46,7 @@ class GraphSync:
 def adopt_graph(store: Warehouse, target: Warehouse) -> None:
     """Give the target a copy of each of the store's graph tables that it does not have yet."""
     tables = (TX_VERTICES, ADDRESS_VERTICES, *WIDE_EDGE_TABLES)
-    lacking = [table for table in tables if store.has(table) and not target.has(table)]
-    side_by_side(store.spark, lambda table: target.replace(table, store.read(table)), lacking)
+    target.adopt(store, [table for table in tables if store.has(table)])
 
 
 def resume_height(store: Warehouse, vertices: DataFrame) -> int:
@@ -100,6 +99,7 @@ def merge_vertices(store: Warehouse, target: Warehouse) -> DataFrame:
 
     Each row's ``outcome`` is ``added``, ``changed``, ``same``, or ``untouched`` if no transaction gives it.
     """
+    target.recover(TX_VERTICES)
     incoming = projection.transaction_vertices(store.current(TRANSACTIONS))
     merged = merge_rows(store.read(TX_VERTICES), incoming, TX_VERTICES.key, "NOT incoming <=> stored")
     relabelled = merged.replace({"replaced": "changed", "kept": "same"}, subset=["outcome"])
@@ -112,6 +112,7 @@ def merge_edges(store: Warehouse, target: Warehouse) -> DataFrame:
     Each row's ``outcome`` is ``added``, ``replaced``, or ``untouched`` if no ledger row gives it. An edge is
     replaced as a whole, so only an untouched one stays wide.
     """
+    target.recover(*EDGE_TABLES)
     ledger = store.current(LEDGER)
 
     def merge(tables: tuple[Table, Table]) -> DataFrame:

@@ -22,6 +22,7 @@ def merge_blocks(blocks: DataFrame, store: Warehouse, target: Warehouse) -> Data
     the stored rows, which makes them current whatever month the losers lie in. If the target is the store,
     that is all that is written; any other target gets the whole merged ledger.
     """
+    target.recover(LEDGER)
     stored = store.read(LEDGER, missing_ok=True)
     batch = ledger_rows(blocks)
     contested = current_rows(prefilter(stored, "txid", blocks.selectExpr("explode(tx.txid) AS txid")), LEDGER.key)
@@ -43,14 +44,12 @@ def compact_ledger(store: Warehouse, target: Warehouse) -> DataFrame:
     and a large month or a busy address is spread over as many files as it needs.
     """
     newest = f"max_by(struct({', '.join(LEDGER.properties)}), struct(revision, ingest_seq))"
-    layout = (LEDGER.month, *LEDGER.sorted_by)
+    target.recover(LEDGER)
     compacted = (
         store.read(LEDGER)
         .groupBy(*LEDGER.key)
         .agg(*named(newest=newest, versions="count(*)"))
         .selectExpr(*LEDGER.key, "newest.*", "versions")
-        .repartitionByRange(*layout)
-        .sortWithinPartitions(*layout)
     )
-    target.replace(COMPACT_LEDGER, compacted, arranged=True)
+    target.replace(COMPACT_LEDGER, compacted, compacted=True)
     return target.read(COMPACT_LEDGER)

@@ -40,6 +40,7 @@ class Table:
     A *versioned* table is only ever appended to. It may hold many rows per key, of which the one
     with the highest ``revision``, then ``ingest_seq``, is current. Any other table has one row per key.
     The key begins with its most selective column. Upserts into a *ranked* table may state a ``precedence``.
+    Rows are also ``found_by`` some hashes, which no order helps to find, so their files keep Bloom filters of these.
     """
 
     name: str
@@ -49,6 +50,7 @@ class Table:
     month: str | None = None
     sorted_by: tuple[str, ...] = ()
     ranked: bool = False
+    found_by: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -59,6 +61,11 @@ class Table:
         """The columns outside the key."""
         return [name for name in self.columns if name not in self.key]
 
+    @property
+    def height(self) -> str:
+        """The column with the height of a row's block."""
+        return "height" if "height" in self.columns else "block_height"
+
     def with_columns(self, **columns: DataType) -> Table:
         """The same table read or written with more columns, or with other types for some."""
         declared = {field.name: field.dataType for field in self.schema}
@@ -135,7 +142,8 @@ def _store_table(
 ) -> Table:
     calendar = {f"{prefix}_datetime": TimestampType(), f"{prefix}_date": DateType(), f"{prefix}_month": INT}
     schema = struct(**columns, **calendar, **_VERSION)
-    return Table(name, schema, key, versioned=True, month=f"{prefix}_month", sorted_by=sorted_by)
+    found_by = tuple(column for column in (key[0], "block_hash", "utxo_txid") if column in columns)
+    return Table(name, schema, key, versioned=True, month=f"{prefix}_month", sorted_by=sorted_by, found_by=found_by)
 
 
 def _script_columns(prefix: str) -> dict[str, DataType]:
@@ -213,7 +221,14 @@ def _edge_table(name: str, **properties: DataType) -> Table:
     return Table(name, struct(**_EDGE, **properties), EDGE_KEY, sorted_by=EDGE_KEY, ranked=True)
 
 
-TX_VERTICES = Table("tx_vertices", struct(vid=TEXT, **_CONTEXT), ("vid",), sorted_by=("block_height",), ranked=True)
+TX_VERTICES = Table(
+    "tx_vertices",
+    struct(vid=TEXT, **_CONTEXT),
+    ("vid",),
+    sorted_by=("block_height",),
+    ranked=True,
+    found_by=("vid", "txid", "block_hash"),
+)
 ADDRESS_VERTICES = Table("address_vertices", struct(vid=TEXT, address=TEXT), ("vid",), sorted_by=("vid",))
 INPUT_EDGES = _edge_table("input_to_tx", txid=TEXT, input_index=LONG, **_COIN, value=DOUBLE)
 OUTPUT_EDGES = _edge_table("tx_to_output", **_COIN, value=DOUBLE)

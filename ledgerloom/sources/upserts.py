@@ -50,10 +50,10 @@ class UpsertLog:
         """The number of the last upsert, or 0 if there is none."""
         return 0 if self.table.versioned else max((part.last for part in self._parts()), default=0)
 
-    def next_place(self) -> Location:
-        """Where the next upsert belongs."""
+    def next_name(self) -> str:
+        """Where under the root the next upsert belongs."""
         number = self.last_number() + 1
-        return self.root / self.folder / _Part(number, number).name
+        return f"{self.folder}/{_Part(number, number).name}"
 
     def rows(self) -> DataFrame:
         """The upserted rows, each with the number of its ``upsert`` and whether it has ``removed`` its key."""

@@ -2,23 +2,36 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerloom.functions.ranges import MonthRange
 from ledgerloom.operators.frames import empty_frame, union_all
-from ledgerloom.operators.versions import current_rows, current_rows_where, first_per_key
+from ledgerloom.operators.joins import broadcast_if_small, probe, skew_join
+from ledgerloom.operators.versions import first_per_key
 from ledgerloom.session import side_by_side
+from ledgerloom.sources.commits import Commit, committing, complete_commits
 from ledgerloom.sources.folders import Location, published, publishing
-from ledgerloom.sources.scratch import PARQUET_OPTIONS, scratch_folder
+from ledgerloom.sources.scratch import PARQUET_OPTIONS, Scratchpad, scratch_folder
+from ledgerloom.sources.stored import StoredRows, note_compaction
 from ledgerloom.sources.tables import FLAG, PRECEDENCE, Table
 from ledgerloom.sources.upserts import UpsertLog
 
 FILES_PER_BATCH = 1000
 
 
+class FileSummary(NamedTuple):
+    """The size of some files, and a hash that changes whenever one of them does."""
+
+    bytes: int
+    fingerprint: int
+
+
 class Warehouse:
     """Tables under one root, each in ``<name>.parquet``, which is a file or a folder split by month.
 
@@ -48,6 +61,24 @@ class Warehouse:
         if not self.has(table):
             self._base(table).make_folder()
 
+    def adopt(self, source: Warehouse, tables: Sequence[Table]) -> None:
+        """Get ready to change some tables: copy those that this warehouse lacks from another, or make them empty."""
+        self.recover(*tables)
+        lacking = [table for table in tables if not self.has(table)]
+        side_by_side(self.spark, lambda table: self.replace(table, source.read(table, missing_ok=True)), lacking)
+
+    def recover(self, *tables: Table) -> None:
+        """Complete the commit, if any, in which a writer of these tables was stopped. Only a writer may do this."""
+        complete_commits(self.root, [table.name for table in tables])
+
+    def file_summary(self, tables: Sequence[Table]) -> FileSummary:
+        """What a listing tells of all files of these tables. None of them is opened."""
+        places = [place for table in tables for place in (self._base(table), self.root / self._log(table).folder)]
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+        files = reader.load([place.path for place in places if place.exists()])
+        identity = "xxhash64(_metadata.file_name, length, modificationTime)"
+        return FileSummary(*files.selectExpr("coalesce(sum(length), 0)", f"coalesce(bit_xor({identity}), 0)").first())
+
     def read(self, table: Table, missing_ok: bool = False) -> DataFrame:
         """All stored rows; in a versioned table these include repeated and superseded ones."""
         base, log = self._base(table), self._log(table)
@@ -62,31 +93,43 @@ class Warehouse:
         # While the upserts are small the planner broadcasts their keys, and the base is not shuffled.
         return union_all(rows, self._scan(table, base).join(upserts, list(table.key), "left_anti"))
 
+    def stored(self, table: Table) -> StoredRows:
+        """All rows of a versioned table, with what its last compaction knows about them."""
+        return StoredRows.in_folder(table, self._base(table), self.read(table))
+
     def current(self, table: Table, where: str | None = None) -> DataFrame:
         """The current row of every key, chosen over the whole table before ``where`` applies."""
-        rows = self.read(table)
-        return current_rows(rows, table.key) if where is None else current_rows_where(rows, table.key, where)
+        return self.stored(table).current(where)
 
     def current_in(self, table: Table, months: MonthRange | None) -> DataFrame:
         """The current rows of a range of months, or of all months."""
         return self.current(table, months.covers(table.month) if months else None)
 
-    def stream(self, table: Table, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-        """The rows of an appended table as a stream, in batches of bounded size. No file is too old."""
+    def stream(self, table: Table, files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
+        """An appended table as a stream, so many files at a time or else all new ones. No file is too old."""
         base = self._base(table)
         # The file source takes a folder or a pattern, so a single file is named by a pattern.
         path = (self.root / f"{{{_base_name(table)}}}").path if base.is_file() else base.path
         # A column that comes from folder names is read last, also if those folders only appear later.
         schema = StructType(sorted(table.schema, key=lambda field: field.name == table.month))
-        reader = self.spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+        reader = self.spark.readStream.schema(schema).option("maxFileAge", "36500d")
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return reader.parquet(path).selectExpr(*table.columns)
 
+    @contextmanager
+    def changing(self, *tables: Table) -> Iterator[Changes]:
+        """Change some tables in one commit, once each. Nothing takes effect unless the block ends without an error."""
+        with committing(self.root, [table.name for table in tables]) as commit:
+            changes = Changes(self, commit)
+            yield changes
+        for log in changes.logs:
+            log.merge_if_due()
+
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows. In a versioned table, adding the same rows again changes no current row."""
-        base = self._base(table)
-        if base.is_file() or table.month and any(name.endswith(".parquet") for name in base.names()):
-            raise ValueError(f"{base.path} is a single file or not split by month: compact it before appending")
-        _writer(table, _arrange(table, rows)).mode("append").parquet(base.path)
+        """Add rows, all or none. In a versioned table, adding the same rows again changes no current row."""
+        with self.changing(table) as changes:
+            changes.append(table, rows)
 
     def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
         """Overwrite or add rows by key, all at once, and return them as written.
@@ -95,14 +138,9 @@ class Warehouse:
         In a ranked table, a row with a ``precedence`` has no effect if its key has had one that is greater,
         so such rows may come in any order.
         """
-        if table.versioned:
-            raise ValueError(f"{table.name} is versioned: append to it")
-        log = self._log(table)
-        if "removed" in rows.columns:
-            table = table.with_columns(removed=FLAG)
-        if "precedence" in rows.columns:
-            table = _with_precedence(table)
-        place = log.next_place()
+        self.recover(table)
+        log = _upsert_log(self.root, table)
+        place, table = self.root / log.next_name(), _as_upserted(table, rows)
         with publishing(self.root) as publication:
             staged = publication.staging / "rows"
             _writer(table, _arrange(table, rows)).parquet(staged.path)
@@ -115,18 +153,31 @@ class Warehouse:
         written = side_by_side(self.spark, lambda table: self.upsert(table, updates[table]), updates)
         return dict(zip(updates, written))
 
-    def replace(self, table: Table, rows: DataFrame, arranged: bool = False) -> None:
-        """Let the table hold exactly these rows. ``arranged`` keeps their partitions and order."""
+    def replace(self, table: Table, rows: DataFrame, compacted: bool = False) -> None:
+        """Let the table hold exactly these rows.
+
+        Rows of the store that are ``compacted`` to one per key are written as files that cover disjoint ranges of the
+        table's order, and are marked, so that no reader has to choose among them again.
+        """
+        self.recover(table)
         with publishing(self.root) as publication:
             staged = publication.staging / _base_name(table)
-            _writer(table, rows if arranged else _arrange(table, rows)).parquet(staged.path)
+            if compacted:
+                order = (table.month, *table.sorted_by)
+                _writer(table, rows.repartitionByRange(*order).sortWithinPartitions(*order)).parquet(staged.path)
+                note_compaction(table, staged)
+            else:
+                _writer(table, _arrange(table, rows)).parquet(staged.path)
             publication.publish(_base_name(table))
             publication.withdraw(self._log(table).folder)
 
     def compact(self, table: Table) -> None:
         """Rewrite a table without its superseded rows and with its upserts folded in."""
-        table = _with_precedence(table)
-        self.replace(table, self.current(table) if table.versioned else self.read(table))
+        self.recover(table)
+        if table.versioned:
+            self.replace(table, self.current(table), compacted=table.month is not None)
+        else:
+            self.replace(_with_precedence(table), self.read(_with_precedence(table)))
 
     def _strongest(self, log: UpsertLog, upserts: DataFrame) -> DataFrame:
         """For each upserted key, its row of greatest precedence, even if compacted, and its last row without one."""
@@ -147,6 +198,74 @@ class Warehouse:
         return UpsertLog(self.root, _with_precedence(table))
 
 
+class Changes:
+    """The changes of one ``commit`` to a warehouse. Those to different tables may be made side by side."""
+
+    def __init__(self, warehouse: Warehouse, commit: Commit) -> None:
+        self.warehouse, self.commit = warehouse, commit
+        self.logs: list[UpsertLog] = []
+
+    def append(self, table: Table, rows: DataFrame) -> None:
+        """Like ``Warehouse.append``."""
+        self._require_folders(table)
+        _writer(table, _arrange(table, rows)).parquet(self.commit.adding(_base_name(table)).path)
+
+    def upsert(self, table: Table, rows: DataFrame) -> None:
+        """Like ``Warehouse.upsert``."""
+        log, table = _upsert_log(self.warehouse.root, table), _as_upserted(table, rows)
+        _writer(table, _arrange(table, rows)).parquet(self.commit.replacing(log.next_name()).path)
+        self.logs.append(log)
+
+    def remove(self, table: Table, unwanted: DataFrame, replacements: DataFrame | None = None) -> None:
+        """Take out of a monthly table every row that equals one of ``unwanted`` in the columns that these have.
+
+        Those columns are read from the whole table, but only the months that lose a row or get one of the
+        ``replacements`` are rewritten.
+        """
+        self._require_folders(table)
+        stored = self.warehouse.read(table)
+        replacements = stored.limit(0) if replacements is None else replacements.select(*table.columns)
+        with Scratchpad() as pad, pad.adopting():
+            unwanted = pad.write(unwanted.distinct())
+            touched = union_all(probe(stored, unwanted, unwanted.columns), replacements)
+            months = [month for (month,) in touched.select(table.month).distinct().collect()]
+            rewritten = stored.where(F.col(table.month).isin(months))
+            kept = skew_join(rewritten, broadcast_if_small(unwanted), unwanted.columns, "left_anti")
+            staged = self.commit.folder / _base_name(table)
+            _writer(table, _arrange(table, union_all(kept, replacements))).parquet(staged.path)
+        for month in months:
+            self.commit.replacing(f"{_base_name(table)}/{table.month}={month}")
+
+    def _require_folders(self, table: Table) -> None:
+        root, name = self.warehouse.root, _base_name(table)
+        base = published(root, name)
+        if base.is_file() or table.month and any(entry.endswith(".parquet") for entry in base.names()):
+            raise ValueError(f"{base.path} is a single file or not split by month: compact it before changing it")
+        if base != root / name:
+            # A replacement was cut short. Files added in the table's empty place would hide all its rows.
+            base.move_to(root / name)
+
+
+def bloom_filter_options(columns: Sequence[str]) -> dict[str, str]:
+    """Have Parquet keep a Bloom filter of these columns per row group, of the least size that their values need."""
+    settings = {"enabled": "true", "fpp": "0.0001", "candidates.number": "8"}
+    own = {f"parquet.bloom.filter.{name}#{column}": value for column in columns for name, value in settings.items()}
+    return {"parquet.bloom.filter.adaptive.enabled": "true", "parquet.bloom.filter.max.bytes": str(4 << 20), **own}
+
+
+def _upsert_log(root: Location, table: Table) -> UpsertLog:
+    if table.versioned:
+        raise ValueError(f"{table.name} is versioned: append to it")
+    return UpsertLog(root, _with_precedence(table))
+
+
+def _as_upserted(table: Table, rows: DataFrame) -> Table:
+    """The table with those optional columns of an upsert that the rows have."""
+    if "removed" in rows.columns:
+        table = table.with_columns(removed=FLAG)
+    return _with_precedence(table) if "precedence" in rows.columns else table
+
+
 def _base_name(table: Table) -> str:
     return f"{table.name}.parquet"
 
@@ -163,5 +282,5 @@ def _arrange(table: Table, rows: DataFrame) -> DataFrame:
 
 
 def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
-    writer = rows.selectExpr(*table.columns).write.options(**PARQUET_OPTIONS)
+    writer = rows.selectExpr(*table.columns).write.options(**PARQUET_OPTIONS, **bloom_filter_options(table.found_by))
     return writer.partitionBy(table.month) if table.month else writer
