@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import datetime, timedelta
 from operator import ge, le
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.calendar import utc_month
 from ledgerloom.functions.expressions import first_label, named
 from ledgerloom.functions.ids import tx_vid
 from ledgerloom.operators.frames import union_all
-from ledgerloom.operators.joins import broadcast_if_small, prefilter
-from ledgerloom.operators.versions import NEWEST_FIRST, VERSION, current_rows, first_per_key
+from ledgerloom.operators.joins import Wanted, broadcast_if_small
+from ledgerloom.operators.spans import GREATEST, LEAST, Span, covering_spans, within_spans
+from ledgerloom.operators.versions import NEWEST_FIRST, VERSION, first_per_key
+from ledgerloom.session import side_by_side
 from ledgerloom.sources.scratch import materialize
-from ledgerloom.sources.tables import Table
+from ledgerloom.sources.stored import StoredRows
 
 # The columns that a request may bound, most selective first, with the request's lower and upper bound on each.
 AXES = {
@@ -28,9 +31,6 @@ AXES = {
 # What lies between the requests' lowest and highest bound is cut into about 2**10 cells.
 CELL_BITS = 10
 
-# The last second of the year 9999.
-LAST_DATED_SECOND = 253_402_300_799
-
 _MEETS_REQUEST = """
     (request.txid IS NULL OR txid = request.txid)
     AND (request.block_hash IS NULL OR block_hash = request.block_hash)
@@ -41,12 +41,23 @@ _MEETS_REQUEST = """
 """
 
 
-def match_requests(rows: DataFrame, requests: DataFrame, month: str | None = None) -> DataFrame:
+class Scope(NamedTuple):
+    """What some requests ask for along an ``axis``: ``ids``, in a column of that name, or else ``spans``."""
+
+    axis: str
+    ids: DataFrame | None = None
+    spans: Sequence[Span] = ()
+
+
+def match_requests(
+    rows: DataFrame, requests: DataFrame, month: str | None = None, near: Callable[[Scope], DataFrame] | None = None
+) -> DataFrame:
     """Pair rows with the ``request_id`` of every request whose conditions they all meet.
 
-    ``rows`` has the columns in ``AXES``. Requests are grouped by their most selective condition. Each group
-    is one equi-join, on a scan that is filtered by the group's outermost bounds and, if the rows have the
-    ``month`` of their time, pruned by it. A request without conditions matches nothing.
+    ``rows`` has the columns in ``AXES``. Requests are grouped by their most selective condition. Each group is one
+    equi-join, on a scan that is filtered by the group's ids or merged ranges and, if the rows have the ``month`` of
+    their time, pruned by it. ``near`` may give a part of the rows that holds all within a scope. A request without
+    conditions matches nothing.
     """
     kind = first_label(**{axis: f"coalesce({low}, {high}) IS NOT NULL" for axis, (low, high) in AXES.items()})
     requests = requests.selectExpr("*", "struct(*) AS request", f"{kind} AS kind").where("kind IS NOT NULL")
@@ -55,29 +66,51 @@ def match_requests(rows: DataFrame, requests: DataFrame, month: str | None = Non
         f"bool_or({low} IS NULL) AS open_below, bool_or({high} IS NULL) AS open_above)"
         for axis, (low, high) in AXES.items()
     }
-    branches = [rows.limit(0).selectExpr("bigint(NULL) AS request_id", "*")]
-    for group in requests.groupBy("kind").agg(*named(**extents)).collect():
-        slot, filed = _file(requests.where(F.col("kind") == group.kind), group.kind, group[group.kind])
-        candidates = rows.where(_within(group, month))
+
+    def match(group: Row) -> DataFrame:
+        axis, (low, high) = group.kind, AXES[group.kind]
+        own = requests.where(F.col("kind") == axis)
+        scope = Scope(axis, ids=own.select(axis)) if low == high else Scope(axis, spans=covering_spans(own, low, high))
+        candidates = _in_scope(near(scope) if near else rows, scope, month).where(_within(group, month))
+        slot, filed = _file(own, axis, group[axis])
         matches = candidates.join(broadcast_if_small(filed), F.expr(f"{slot} = slot AND {_MEETS_REQUEST}"))
-        branches.append(matches.selectExpr("request.request_id", *rows.columns))
-    return union_all(*branches)
+        return matches.selectExpr("request.request_id", *rows.columns)
+
+    branches = side_by_side(rows.sparkSession, match, requests.groupBy("kind").agg(*named(**extents)).collect())
+    return union_all(rows.limit(0).selectExpr("bigint(NULL) AS request_id", "*"), *branches)
+
+
+def _in_scope(rows: DataFrame, scope: Scope, month: str | None) -> DataFrame:
+    if scope.ids is not None:
+        return Wanted(scope.ids, scope.axis).passing(rows)
+    if month and scope.axis == "block_time":
+        rows = rows.where(within_spans(month, (Span(*map(_month_of, span)) for span in scope.spans)))
+    return rows.where(within_spans(scope.axis, scope.spans))
 
 
 def _within(extents: Row, month: str | None) -> Column:
-    """The bounds that all requests of a group keep to, as constants."""
+    """The bounds that all requests of a group keep to along the other axes, as constants."""
     condition = F.lit(True)
-    for axis in AXES:
+    for axis in (axis for axis in AXES if axis != extents.kind):
         lowest, highest, open_below, open_above = extents[axis]
         for bound, is_open, compare in ((lowest, open_below, ge), (highest, open_above, le)):
             if is_open:
                 continue
             condition &= compare(F.col(axis), bound)
-            if month and axis == "block_time" and 0 <= bound <= LAST_DATED_SECOND:
-                condition &= compare(F.col(month), F.expr(utc_month(f"{bound:d}L")))
+            if month and axis == "block_time":
+                condition &= compare(F.col(month), _month_of(bound))
     return condition
 
 
+def _month_of(second: int) -> int:
+    """The UTC month of an instant or, outside the years 1 to 9999, a number beyond all months."""
+    try:
+        moment = datetime(1970, 1, 1) + timedelta(seconds=second)
+    except OverflowError:
+        return LEAST if second < 0 else GREATEST
+    return moment.year * 100 + moment.month
+
+
 def _file(requests: DataFrame, axis: str, extent: Row) -> tuple[str, DataFrame]:
     """A row's slot along an axis, and each ``request`` under every ``slot`` in which it may find a row."""
     low, high = AXES[axis]
@@ -94,26 +127,24 @@ def _file(requests: DataFrame, axis: str, extent: Row) -> tuple[str, DataFrame]:
     return cell(axis), materialize(filed)
 
 
-def match_current_rows(
-    stored: DataFrame, table: Table, requests: DataFrame, columns: Sequence[str] | None = None
-) -> DataFrame:
-    """Match requests against the current ones of all stored rows, and return the given columns or all.
+def match_current_rows(stored: StoredRows, requests: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Match requests against the current ones of all stored rows, and return the given columns or all."""
+    table = stored.table
+    columns = list(columns or table.columns)
+    needed = list(dict.fromkeys([*columns, *table.key, *VERSION, *AXES, table.month]))
 
-    A matching row may be superseded from any month, so the matches are confirmed against the whole table.
-    That reads only its keys and versions, and shuffles only those of the matching transactions.
-    """
-    columns, identity = list(columns or stored.columns), [*table.key, *VERSION]
-    needed = stored.select(*dict.fromkeys([*columns, *identity, *AXES]))
-    matches = match_requests(needed, requests, table.month)
+    def near(scope: Scope) -> DataFrame:
+        return (stored.near_heights(scope.spans) if scope.axis == "block_height" else stored.all()).select(*needed)
+
+    matches = match_requests(stored.all().select(*needed), requests, table.month, near)
     matches = materialize(first_per_key(matches, ["request_id", *table.key], NEWEST_FIRST))
-    current = current_rows(prefilter(stored.select(*identity), "txid", matches), table.key)
-    return matches.join(current, identity, "left_semi").select("request_id", *columns)
+    return stored.current_among(matches).select("request_id", *columns)
 
 
 def mark_in_graph(transactions: DataFrame, vertices: DataFrame) -> DataFrame:
     """Add ``in_graph``: whether the graph has the transaction's vertex."""
-    wanted = transactions.selectExpr("*", f"{tx_vid('txid')} AS vid")
-    present = prefilter(vertices, "vid", wanted).selectExpr("vid", "true AS present")
+    wanted = materialize(transactions.selectExpr("*", f"{tx_vid('txid')} AS vid"))
+    present = Wanted(wanted, "vid").passing(vertices).selectExpr("vid", "true AS present")
     return wanted.join(present, "vid", "left").selectExpr(
         *transactions.columns, "present IS NOT NULL AS in_graph"
     )

@@ -169,7 +169,7 @@ def lookup_transactions(spark: SparkSession, root: str) -> DataFrame:
     """The transactions that each lookup request asks for, and whether the graph has them."""
     store = Warehouse(spark, root)
     requests = store.read(LOOKUP_REQUESTS)
-    found = lookups.match_current_rows(store.read(TRANSACTIONS), TRANSACTIONS, requests, _TX_IDENTITY)
+    found = lookups.match_current_rows(store.stored(TRANSACTIONS), requests, _TX_IDENTITY)
     return lookups.mark_in_graph(found, store.read(TX_VERTICES))
 
 
@@ -180,7 +180,7 @@ def lookup_ledger_rows(spark: SparkSession, root: str) -> DataFrame:
         "address", "direction", "txid", "source_index",
         "block_height", "block_time", "address_month", "utxo_txid", "utxo_vout", "value_delta",
     )
-    return lookups.match_current_rows(store.read(LEDGER), LEDGER, store.read(LOOKUP_REQUESTS), columns)
+    return lookups.match_current_rows(store.stored(LEDGER), store.read(LOOKUP_REQUESTS), columns)
 
 
 def list_missing_addresses(spark: SparkSession, root: str) -> DataFrame:

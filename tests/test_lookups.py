@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
+import hashlib
+
+import pyarrow.parquet as pq
 import pytest
 
+from ledgerloom.functions.calendar import calendar_columns
+from ledgerloom.functions.expressions import named
 from ledgerloom.ledger.lookups import match_current_rows, match_requests
+from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.tables import LEDGER, LOOKUP_REQUESTS
+from ledgerloom.sources.warehouse import Warehouse
 from tests.chain import END_OF_JANUARY, FEBRUARY, ledger_row
-from tests.comparing import executed_plan, rows
+from tests.comparing import executed_plan, measured, rows
+
+MONTHS, ROWS_PER_MONTH = 12, 20_000
 
 
 @pytest.fixture
@@ -35,7 +44,7 @@ def ask(warehouse):
     ("condition", "filters", "expected"),
     [
         (dict(height_from=7, height_to=7), "PushedFilters", "LessThanOrEqual(block_height,7)"),
-        (dict(txid="stays"), "PushedFilters", "GreaterThanOrEqual(txid,stays)"),
+        (dict(txid="stays"), "PushedFilters", "EqualTo(txid,stays)"),
         (dict(time_from=FEBRUARY), "PartitionFilters", ">= 202302)"),
     ],
 )
@@ -45,14 +54,67 @@ def test_a_request_becomes_a_filter_on_one_scan(ledger, ask, condition, filters,
     assert expected in scan.partition(filters)[2].partition("]")[0] and "Generate" not in plan
 
 
-def test_a_row_that_is_superseded_in_another_month_does_not_match(ledger, ask):
+def test_a_row_that_is_superseded_in_another_month_does_not_match(ledger, target, ask):
     requests = ask(
         dict(time_from=0, time_to=END_OF_JANUARY),
         dict(height_from=7, height_to=7),
         dict(height_from=-(2**63), height_to=2**63 - 1),
         dict(height_from=8),
     )
-    found = match_current_rows(ledger, LEDGER, requests, ["txid"])
+    found = match_current_rows(target.stored(LEDGER), requests, ["txid"])
     assert rows(found) == [(0, "stays"), (1, "stays"), (2, "moves"), (2, "stays"), (3, "moves")]
     (confirming_scan,) = (line for line in executed_plan(found).splitlines() if "address_ledger.parquet" in line)
     assert "value" not in confirming_scan.partition("ReadSchema")[2]
+
+
+def hashed(number: int) -> str:
+    return hashlib.sha256(str(number).encode()).hexdigest()
+
+
+@pytest.fixture(scope="module")
+def year(spark, tmp_path_factory):
+    """A ledger with a file per month, ten rows per block, and too many txids in a file for a dictionary."""
+    store = Warehouse(spark, str(tmp_path_factory.mktemp("year")))
+    time = f"unix_date(add_months(DATE '2023-01-01', int(id DIV {ROWS_PER_MONTH}))) * 86400L + id % {ROWS_PER_MONTH}"
+    ids = named(address="'a' || id % 999", txid="sha2(string(id), 256)", block_hash="sha2(string(-id DIV 10), 256)")
+    same = dict(
+        direction="'output'", hash="''", utxo_txid="''", value="1.0::DECIMAL(20, 8)", value_delta="1.0::DECIMAL(20, 8)"
+    )
+    zeros = dict.fromkeys(("utxo_vout", "source_index", "revision", "ingest_seq"), "0L")
+    rest = named(block_height="id DIV 10", block_time=time, **calendar_columns("address", f"({time})"), **same, **zeros)
+    store.append(LEDGER, spark.range(MONTHS * ROWS_PER_MONTH).select(*ids, *rest))
+    return store
+
+
+def test_scattered_ids_are_read_from_their_own_row_groups_alone(year, ask):
+    (some_file, *_) = year.read(LEDGER).inputFiles()
+    txids = pq.read_metadata(some_file.removeprefix("file://")).row_group(0).column(LEDGER.columns.index("txid"))
+    assert not txids.has_dictionary_page
+    requests = ask(
+        dict(txid=hashed(5)), dict(txid=hashed(230_000)), dict(txid=hashed(10**9)), dict(block_hash=hashed(-7_000))
+    )
+    with measured("address_ledger.parquet") as work:
+        found = materialize(match_current_rows(year.stored(LEDGER), requests, ["block_height"]))
+    assert rows(found.distinct()) == [(0, 0), (1, 23_000), (3, 7_000)]
+    # Three months hold the matches, and each is read once more for rival versions.
+    assert 0 < work.rows <= 2 * 3 * ROWS_PER_MONTH
+
+
+def test_scattered_heights_open_only_their_months_of_a_compacted_table(year, target, warehouse, ask):
+    target.replace(LEDGER, year.read(LEDGER), compacted=True)
+    requests = ask(dict(height_from=3, height_to=4), dict(height_from=23_998), dict(height_from=9_000, height_to=10))
+
+    def look_up():
+        with measured("address_ledger.parquet") as work:
+            found = materialize(match_current_rows(target.stored(LEDGER), requests, ["txid"]))
+        return rows(found.groupBy("request_id").count()), work
+
+    counts, work = look_up()
+    own_files = [file for file in target.read(LEDGER).inputFiles() if "=202301/" in file or "=202312/" in file]
+    assert counts == [(0, 20), (1, 20)] and work.files == len(own_files)
+
+    moved = ledger_row("a30", "output", hashed(30), 0, 1, block_height=24_000, block_time=FEBRUARY, revision=1)
+    stale = ledger_row("a31", "output", hashed(31), 0, 1, block_height=24_000, revision=-1)
+    target.append(LEDGER, warehouse(address_ledger=[moved, stale]).read(LEDGER))
+    counts, work = look_up()
+    assert counts == [(0, 19), (1, 21)] and work.rows < 4 * ROWS_PER_MONTH
