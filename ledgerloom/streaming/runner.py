@@ -13,10 +13,10 @@ from ledgerloom.session import session_settings
 from ledgerloom.sources.scratch import Scratchpad
 from ledgerloom.sources.warehouse import Warehouse
 
+CHECKPOINTS = "_checkpoints"
 POLL_SECONDS = 120
-RELAY_POLL_SECONDS = 5
 
-# State holds a row per ledger key, address or coin, so it lives on disk and only changes are checkpointed.
+# State holds a row per address, so it lives on disk and only changes are checkpointed.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -45,16 +45,9 @@ class Follower:
     state_partitions: int | None = None
     queries: list[StreamingQuery] = field(default_factory=list)
 
-    def start(
-        self,
-        name: str,
-        rows: DataFrame,
-        handle_batch: Callable[[DataFrame, int], object],
-        relay: bool = False,
-    ) -> None:
+    def start(self, name: str, rows: DataFrame, handle_batch: Callable[[DataFrame, int], object]) -> None:
         """Hand each batch's new or, for an aggregation, changed rows to ``handle_batch``.
 
-        A ``relay`` reads what another of these queries writes, and polls often so as to add little delay.
         What the handler materializes goes with its batch, so a follower can run for ever.
         """
 
@@ -62,12 +55,11 @@ class Follower:
             with Scratchpad() as pad, pad.adopting():
                 handle_batch(batch, batch_id)
 
-        seconds = min(self.poll_seconds, RELAY_POLL_SECONDS) if relay else self.poll_seconds
-        trigger = {"availableNow": True} if self.once else {"processingTime": f"{seconds} seconds"}
+        trigger = {"availableNow": True} if self.once else {"processingTime": f"{self.poll_seconds} seconds"}
         writer = (
             rows.writeStream.outputMode("update")
             .foreachBatch(handle_and_clean_up)
-            .option("checkpointLocation", (self.target.root / "_checkpoints" / name).path)
+            .option("checkpointLocation", (self.target.root / CHECKPOINTS / name).path)
             .trigger(**trigger)
         )
         # A query copies the session's settings as it starts, so they are changed only for that moment.

@@ -1,8 +1,8 @@
 """Tables that are kept current from ledger rows as these arrive.
 
-Each is a streaming aggregation with a fixed amount of state per group, and a batch upserts only the groups
-that it touches. Sums can take a displaced row back; a maximum or a sketch cannot. So state also notes when
-that has happened and between which heights, and just that part of the change feed is then read again.
+A row may correct any earlier one, however old, so streaming state would have to hold the whole ledger a second time.
+These views keep none. A batch only tells which groups may have changed, and those are worked out again from the stored
+ledger. So a replayed batch does no harm, and nothing that an earlier one said needs to be taken back.
 """
 
 from __future__ import annotations
@@ -10,28 +10,34 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ledgerloom.functions.amounts import IS_CREDIT, IS_DEBIT, total
+from ledgerloom.functions.amounts import BALANCE, IS_CREDIT, IS_DEBIT, RECEIVED, SPENT, total
 from ledgerloom.functions.expressions import named, non_empty
-from ledgerloom.ledger.coins import COIN
+from ledgerloom.ledger.coins import COIN, unspent_coins
 from ledgerloom.operators.frames import union_all
-from ledgerloom.sources.scratch import materialized
-from ledgerloom.sources.tables import COIN_TOTAL, COINS, LONG, TEXT, Table, struct
-from ledgerloom.streaming.changes import ChangeFeed
+from ledgerloom.operators.joins import Wanted, probe
+from ledgerloom.operators.spans import covering_spans, within_spans
+from ledgerloom.operators.versions import VERSION
+from ledgerloom.sources.scratch import materialize
+from ledgerloom.sources.stored import StoredRows
+from ledgerloom.sources.tables import COIN_TOTAL, COINS, INT, LEDGER, LONG, TEXT, Table, struct
+from ledgerloom.sources.warehouse import FILES_PER_BATCH, Warehouse
 from ledgerloom.streaming.runner import Follower
 
-# 2**13 registers: exact for a few hundred addresses, a standard error of 1.2% beyond.
-BLOCK_SKETCH_BITS = 13
+_BALANCE = dict(balance=COIN_TOTAL, ledger_rows=LONG, last_height=LONG)
 
 FIRST_APPEARANCES = Table(
     "first_appearances",
     struct(address=TEXT, first_height=LONG, first_time=LONG, first_txid=TEXT),
     ("address",),
 )
-BALANCES = Table(
-    "address_balances",
-    struct(address=TEXT, balance=COIN_TOTAL, ledger_rows=LONG, last_height=LONG),
-    ("address",),
+BALANCES = Table("address_balances", struct(address=TEXT, **_BALANCE), ("address",))
+MONTHLY_CHANGES = Table(
+    "address_months",
+    struct(address=TEXT, address_month=INT, **_BALANCE),
+    ("address", "address_month"),
+    sorted_by=("address",),
 )
 BLOCK_ACTIVITY = Table(
     "block_activity",
@@ -52,13 +58,12 @@ UNSPENT_COINS = Table(
     ("txid", "source_index", *COIN),
 )
 
-
-def _signed(amount: str) -> str:
-    return f"IF(sign > 0, {amount}, -{amount})"
+# Given the stored ledger and all versions of the rows that have just come, brings a target's table up to date.
+Refresh = Callable[[StoredRows, DataFrame, Warehouse], None]
 
 
 def track_first_appearances(ledger: DataFrame, follower: Follower) -> None:
-    """Keep the lowest block in which each address appears. Every row counts, so no change feed is needed."""
+    """Keep the lowest block in which each address appears. Every row counts, so state is just the result itself."""
     first = "min(struct(block_height AS first_height, block_time AS first_time, txid AS first_txid))"
     addresses = ledger.where(non_empty("address")).groupBy("address").agg(*named(debut=first))
     follower.start(
@@ -68,86 +73,61 @@ def track_first_appearances(ledger: DataFrame, follower: Follower) -> None:
     )
 
 
-def track_balances(feed: ChangeFeed) -> None:
-    """Keep every address's balance, number of current rows and last height."""
-    state = named(
-        balance=total(_signed("value_delta")),
-        ledger_rows="sum(sign)",
-        last_height="max(block_height)",
-        in_doubt="max(IF(next_height < block_height, block_height, NULL)) <=> max(block_height)",
-        # A row that has moved down is no lower than this, and so neither is the last height.
-        lowest="min(IF(next_height < block_height, next_height, NULL))",
-        highest="max(block_height)",
-    )
-
-    def settle(addresses: DataFrame) -> DataFrame:
-        rows = feed.last_changes(addresses, ["address"]).where("sign > 0")
-        heights = rows.groupBy("address").agg(*named(last_height="max(block_height)"))
-        return addresses.drop("last_height").join(heights, "address")
-
-    _maintain(BALANCES, feed.stream().groupBy("address").agg(*state), settle, feed.follower)
-
-
-def track_block_activity(feed: ChangeFeed) -> None:
-    """Keep every height's exact rows and amounts, and an estimate of its distinct addresses."""
-    state = named(
-        ledger_rows="sum(sign)",
-        received=total(_signed("value"), IS_CREDIT),
-        spent=total(_signed("value"), IS_DEBIT),
-        unique_addresses=f"hll_sketch_estimate(hll_sketch_agg(xxhash64(address), {BLOCK_SKETCH_BITS}))",
-        removed="sum(sign) = 0",
-        in_doubt="bool_or(next_height <> block_height)",
-        lowest="block_height",
-        highest="block_height",
-    )
+def track(view: Table, store: Warehouse, follower: Follower, files_per_batch: int = FILES_PER_BATCH) -> None:
+    """Keep ``BALANCES``, ``BLOCK_ACTIVITY`` or ``UNSPENT_COINS`` current as files arrive in the store's ledger."""
 
-    def settle(heights: DataFrame) -> DataFrame:
-        rows = feed.last_changes(heights, ["block_height"]).where("sign > 0")
-        counts = rows.groupBy("block_height").agg(*named(unique_addresses="count(DISTINCT address)"))
-        return heights.drop("unique_addresses").join(counts, "block_height", "left")
+    def refresh(batch: DataFrame, _batch_id: int) -> None:
+        ledger = store.stored(LEDGER)
+        _REFRESHES[view](ledger, Wanted(batch, "txid").passing(ledger.all()), follower.target)
 
-    _maintain(BLOCK_ACTIVITY, feed.stream().groupBy("block_height").agg(*state), settle, feed.follower)
+    follower.start(view.name, store.stream(LEDGER, files_per_batch).select("txid"), refresh)
 
 
-def track_unspent_coins(feed: ChangeFeed) -> None:
-    """Keep the credits whose coin has no debit, whichever of the two arrives first.
+def _refresh_balances(ledger: StoredRows, touched: DataFrame, target: Warehouse) -> None:
+    """Sums are kept per address and month as well, so of a busy address only the touched months are read."""
+    groups = materialize(touched.select(*MONTHLY_CHANGES.key).distinct())
+    addresses = Wanted(groups, "address")
+    months = [month for (month,) in groups.select(LEDGER.month).distinct().collect()]
+    stored = _rows_of(groups, addresses.passing(ledger.all().where(F.col(LEDGER.month).isin(months))), "value_delta")
+    sums = named(balance=BALANCE, ledger_rows="count(txid)", last_height="max(block_height)", removed="count(txid) = 0")
+    target.upsert(MONTHLY_CHANGES, union_all(groups, ledger.current_among(stored)).groupBy(*groups.columns).agg(*sums))
 
-    State holds a coin's number of debits and the last change to its credit. Only a coin that several
-    credits claim needs the feed's past.
-    """
+    totals = named(balance=total("balance"), ledger_rows="sum(ledger_rows)", last_height="max(last_height)")
+    target.upsert(BALANCES, addresses.passing(target.read(MONTHLY_CHANGES)).groupBy("address").agg(*totals))
 
-    def of_credits(pick: str, members: str) -> str:
-        return f"{pick}(IF({IS_CREDIT}, struct({members}), NULL))"
 
-    claimant = "txid, source_index"
-    state = named(
-        debits=f"sum(IF({IS_DEBIT}, sign, 0))",
-        credit=of_credits("max", f"batch, sign, {claimant}, value, block_height"),
-        in_doubt=f"{of_credits('min', claimant)} <> {of_credits('max', claimant)}",
-        lowest=f"min(IF({IS_CREDIT}, block_height, NULL))",
-        highest=f"max(IF({IS_CREDIT}, block_height, NULL))",
+def _refresh_block_activity(ledger: StoredRows, touched: DataFrame, target: Warehouse) -> None:
+    heights = materialize(touched.select("block_height").distinct())
+    spans = covering_spans(heights, "block_height", "block_height")
+    stored = _rows_of(heights, ledger.near_heights(spans).where(within_spans("block_height", spans)), "value")
+    figures = named(
+        ledger_rows="count(txid)",
+        received=RECEIVED,
+        spent=SPENT,
+        unique_addresses="count(DISTINCT address)",
+        removed="count(txid) = 0",
     )
-    coins = feed.stream().where(f"{IS_CREDIT} OR {IS_DEBIT}").groupBy(*COIN).agg(*state)
-    credits = coins.where("credit IS NOT NULL").selectExpr("* EXCEPT (credit)", "credit.*")
-    is_gone = "sign < 0 OR debits > 0 AS removed"
+    current = ledger.current_among(stored)
+    target.upsert(BLOCK_ACTIVITY, union_all(heights, current).groupBy("block_height").agg(*figures))
 
-    def settle(contested: DataFrame) -> DataFrame:
-        claims = feed.last_changes(contested, COIN).where(IS_CREDIT)
-        return claims.join(contested.select(*COIN, "debits"), COIN).selectExpr("*", is_gone)
 
-    _maintain(UNSPENT_COINS, credits.selectExpr("*", is_gone), settle, feed.follower)
+def _refresh_unspent_coins(ledger: StoredRows, touched: DataFrame, target: Warehouse) -> None:
+    """Every credit that has ever claimed a touched coin is written again, as removed unless it still holds it."""
+    coins = materialize(touched.where(f"{IS_CREDIT} OR {IS_DEBIT}").select(*COIN).distinct())
+    stored = _rows_of(coins, Wanted(coins, "utxo_txid").passing(ledger.all()), "value")
+    claims = stored.where(IS_CREDIT).select(*UNSPENT_COINS.key).distinct()
+    holding = claims.join(unspent_coins(materialize(ledger.current_among(stored))), claims.columns, "left")
+    target.upsert(UNSPENT_COINS, holding.selectExpr("*", "value IS NULL AS removed"))
 
 
-def _maintain(
-    table: Table, groups: DataFrame, settle: Callable[[DataFrame], DataFrame], follower: Follower
-) -> None:
-    """Upsert the groups that each batch changes; those that are ``in_doubt`` go through ``settle`` first."""
+def _rows_of(groups: DataFrame, candidates: DataFrame, amount: str) -> DataFrame:
+    """Each stored version of a row that lies in one of the groups, once."""
+    columns = dict.fromkeys([*groups.columns, *LEDGER.key, *VERSION, "block_height", amount])
+    return materialize(probe(candidates.select(*columns), groups, groups.columns).distinct())
 
-    def upsert(batch: DataFrame, _batch_id: int) -> None:
-        with materialized(batch) as changed:
-            doubtful = changed.where("in_doubt")
-            if not doubtful.isEmpty():
-                changed = union_all(changed.where("NOT in_doubt"), settle(doubtful))
-            follower.target.upsert(table, changed)
 
-    follower.start(table.name, groups, upsert, relay=True)
+_REFRESHES: dict[Table, Refresh] = {
+    BALANCES: _refresh_balances,
+    BLOCK_ACTIVITY: _refresh_block_activity,
+    UNSPENT_COINS: _refresh_unspent_coins,
+}

@@ -19,12 +19,11 @@ from ledgerloom.sources import tables
 from ledgerloom.sources.scratch import materialize, shared_folder
 from ledgerloom.sources.tables import LEDGER
 from ledgerloom.sources.warehouse import Warehouse
-from ledgerloom.statements import statement, statement_of
+from ledgerloom.statements import statement_of
 from ledgerloom.streaming import blocks, graph, queries, views
-from ledgerloom.streaming.changes import ChangeFeed, covering_ranges
 from ledgerloom.streaming.runner import Follower
-from tests.chain import DAY, add_file, block, document, ledger_row, mint, replies, reply, sound_chain, tx
-from tests.comparing import assert_matches_sql, column, rows, rows_scanned
+from tests.chain import DAY, FEBRUARY, add_file, block, document, ledger_row, mint, replies, reply, sound_chain, tx
+from tests.comparing import assert_matches_sql, column, measured, rows
 from tests.rough import rough_tables
 
 pytestmark = pytest.mark.usefixtures("without_broadcasts")
@@ -35,17 +34,17 @@ ROUGH = rough_tables(seed=1)
 class StumblingFollower(Follower):
     """Has each query fail after it wrote its second batch but before that is committed, then restarts it."""
 
-    def start(self, name, stream, handle_batch, relay=False):
+    def start(self, name, stream, handle_batch):
         def handle_then_fail(batch, batch_id):
             handle_batch(batch, batch_id)
             if batch_id == 1:
                 raise RuntimeError("made to fail")
 
         try:
-            super().start(name, stream, handle_then_fail, relay)
+            super().start(name, stream, handle_then_fail)
         except StreamingQueryException as error:
             assert "made to fail" in str(error)
-            super().start(name, stream, handle_batch, relay)
+            super().start(name, stream, handle_batch)
 
 
 @pytest.fixture
@@ -65,10 +64,9 @@ def in_three_pieces(arrivals, target):
     return feed
 
 
-def track_all(ledger, follower):
-    feed = ChangeFeed(ledger, follower)
-    for track in (views.track_balances, views.track_block_activity, views.track_unspent_coins):
-        track(feed)
+def track_all(store, follower):
+    for view in (views.BALANCES, views.BLOCK_ACTIVITY, views.UNSPENT_COINS):
+        views.track(view, store, follower)
 
 
 def test_node_replies(in_three_pieces, target, rough_root):
@@ -76,7 +74,7 @@ def test_node_replies(in_three_pieces, target, rough_root):
         blocks.follow_node(stream, follower)
     totals = table_totals({table: target.current(table) for table in tables.STORE_TABLES})
     assert_matches_sql(totals, rough_root, statement_of(queries.stream_sync_blocks))
-    loaded = set(column(target.read(tables.HEADERS), "ingest_seq"))
+    loaded = column(target.read(tables.HEADERS), "ingest_seq")
     rejected = column(target.read(tables.REJECTED_REPLIES), "fetch_seq")
     assert sorted([*loaded, *rejected]) == list(range(len(ROUGH["node_replies"])))
 
@@ -87,6 +85,7 @@ def test_nested_blocks(in_three_pieces, target, rough_root):
         blocks.check_blocks(stream, follower)
     totals = table_totals({table: target.current(table) for table in tables.DOWNSTREAM_TABLES})
     assert_matches_sql(totals, rough_root, statement_of(rebuild_downstream_tables))
+    assert target.read(tables.TRANSACTIONS).count() == sum(len(nested["tx"]) for nested in ROUGH["rich_blocks"])
     assert_matches_sql(target.read(blocks.BLOCK_FINDINGS), rough_root, statement_of(queries.stream_block_checks))
 
 
@@ -100,15 +99,15 @@ def test_graph(in_three_pieces, target, rough_root):
     assert set(reasons) == {"empty_address", "empty_txid", "unknown_direction"}
 
 
-def test_ledger_views(in_three_pieces, target, rough_root):
+def test_ledger_views(in_three_pieces, arrivals, target, rough_root):
     for stream, follower in in_three_pieces(LEDGER):
         views.track_first_appearances(stream, follower)
-        track_all(stream, follower)
+        track_all(arrivals, follower)
     for table, sql in {
         views.FIRST_APPEARANCES: statement_of(queries.stream_new_addresses),
         views.BALANCES: statement_of(queries.stream_address_balances),
         views.UNSPENT_COINS: statement_of(queries.stream_unspent_outputs),
-        views.BLOCK_ACTIVITY: statement("ledgerloom.streaming", "exact_block_activity"),
+        views.BLOCK_ACTIVITY: statement_of(queries.stream_block_activity),
     }.items():
         assert_matches_sql(target.read(table), rough_root, sql)
 
@@ -116,7 +115,7 @@ def test_ledger_views(in_three_pieces, target, rough_root):
 def test_corrections_take_back_what_earlier_batches_said(arrivals, target):
     def arrive(*ledger_rows):
         add_file(Path(arrivals.root.path), LEDGER, list(ledger_rows))
-        track_all(arrivals.stream(LEDGER), Follower(target, once=True))
+        track_all(arrivals, Follower(target, once=True))
         activity = rows(target.read(views.BLOCK_ACTIVITY), "block_height", "ledger_rows", "unique_addresses")
         return rows(target.read(views.BALANCES)), column(target.read(views.UNSPENT_COINS), "txid"), activity
 
@@ -151,7 +150,7 @@ def test_polling_followers_carry_replies_through_to_balances_in_one_warehouse(ta
     follower = Follower(target, poll_seconds=1)
     try:
         blocks.follow_node(target.stream(tables.NODE_REPLIES, files_per_batch=1), follower)
-        views.track_balances(ChangeFeed(target.stream(LEDGER), follower))
+        views.track(views.BALANCES, target, follower)
         for piece in range(2):
             add_file(Path(target.root.path), tables.NODE_REPLIES, replies(sound_chain())[piece::2])
         expected = [0, 0, Decimal("18.5"), Decimal("79.99999999")]
@@ -196,37 +195,25 @@ def test_the_graph_follower_keeps_no_state_yet_ignores_a_stale_row_after_compact
     assert "state" not in (target.root / "_checkpoints/graph").names()
 
 
-def test_a_correction_reads_only_its_own_heights_of_the_feed(arrivals, target, monkeypatch):
-    def follow():
-        feed = ChangeFeed(arrivals.stream(LEDGER, files_per_batch=1), Follower(target, once=True, state_partitions=1))
-        views.track_balances(feed)
+def test_views_keep_no_state_over_many_batches_and_a_correction_reads_only_its_own_months(arrivals, target):
+    def arrive(height: int, txid: str, revision: int = 0) -> None:
+        placed = dict(block_height=height, block_time=FEBRUARY + 31 * DAY * height, revision=revision)
+        add_file(
+            Path(arrivals.root.path), LEDGER, [ledger_row("hub", "output", txid, n, 1, **placed) for n in range(100)]
+        )
 
     for height in range(6):
-        credit = ledger_row("ann", "output", f"t{height}", 0, 1, block_height=height)
-        add_file(Path(arrivals.root.path), LEDGER, [credit])
-    follow()
-
-    readings, whole_history = [], ChangeFeed.history
-    monkeypatch.setattr(ChangeFeed, "history", lambda *args: readings.append(whole_history(*args)) or readings[-1])
-    add_file(Path(arrivals.root.path), LEDGER, [ledger_row("ann", "output", "t5", 0, 1, block_height=4, revision=1)])
-    follow()
-    assert rows(target.read(views.BALANCES)) == [("ann", 6, 6, 4)]
-    assert [rows_scanned(reading) for reading in readings] == [2, 4]
-
-    readings.clear()
-    far_apart = [ledger_row("ann", "output", f"t{height}", 0, 2, block_height=height, revision=1) for height in (0, 3)]
-    add_file(Path(arrivals.root.path), LEDGER, far_apart)
-    follow()
-    assert rows(target.read(views.BALANCES)) == [("ann", 8, 6, 4)]
-    # Heights 1 and 2 are skipped. Heights 4 and 5 are read again, since the last height is still in doubt.
-    assert [rows_scanned(reading) for reading in readings] == [2, 4]
-
-
-def test_few_ranges_cover_any_number_of_scattered_heights(spark):
-    groups = spark.range(500).selectExpr("id * id - 7 AS lowest", "id * id + id % 90 AS highest")
-    ranges = covering_ranges(groups, limit=8)
-    assert len(ranges) == 8 and covering_ranges(groups.where("false")) == []
-    assert all(any(low <= lowest and highest <= high for low, high in ranges) for lowest, highest in rows(groups))
+        arrive(height, f"t{height}")
+    follower = Follower(target, once=True)
+    views.track(views.BALANCES, arrivals, follower, files_per_batch=1)
+    assert [progress["stateOperators"] for progress in follower.queries[0].recentProgress] == [[]] * 6
+
+    arrive(4, "t5", revision=1)
+    with measured("arrivals") as work:
+        views.track(views.BALANCES, arrivals, Follower(target, once=True))
+    assert rows(target.read(views.BALANCES)) == [("hub", 600, 600, 4)]
+    # Both versions of the transaction tell the months, and these hold three files.
+    assert work.rows == 200 + 300
 
 
 def test_what_a_handler_materializes_goes_with_its_batch(spark, arrivals, target):
