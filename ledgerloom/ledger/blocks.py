@@ -16,7 +16,7 @@ from ledgerloom.operators.versions import current_rows
 from ledgerloom.sources.tables import HEADERS, INPUTS, LEDGER, OUTPUTS, TRANSACTIONS, Table
 
 # Each table's name in reports, and the amount that is summed for it.
-_TABLE_TOTALS = {
+TABLE_TOTALS = {
     HEADERS: ("blocks", f"CAST(NULL AS {AMOUNT})"),
     TRANSACTIONS: ("transactions", "fee"),
     INPUTS: ("inputs", "prevout_value"),
@@ -112,10 +112,29 @@ def table_totals(tables: Mapping[Table, DataFrame]) -> DataFrame:
     """Rows and summed amounts per table and month: a fingerprint by which two loads can be compared."""
     labelled = []
     for table, rows in tables.items():
-        label, amount = _TABLE_TOTALS[table]
+        label, amount = TABLE_TOTALS[table]
         labelled.append(rows.select(*named(table_name=f"'{label}'", block_month=table.month, amount=amount)))
     return (
         union_all(*labelled)
         .groupBy("table_name", "block_month")
         .agg(*named(current_rows="count(*)", value_sum=total("amount")))
     )
+
+
+def block_contents(
+    blocks: DataFrame, transactions: DataFrame, inputs: DataFrame, outputs: DataFrame, ledger: DataFrame
+) -> DataFrame:
+    """Add to each ``block_hash`` the number of current rows that carry it in each table, their fees and net value."""
+    counts, sums = ("tx_rows", "input_rows", "output_rows", "ledger_rows"), ("fees", "net_value")
+    marked = union_all(
+        transactions.selectExpr("block_hash", "true AS tx_rows", "fee AS fees"),
+        inputs.selectExpr("block_hash", "true AS input_rows"),
+        outputs.selectExpr("block_hash", "true AS output_rows"),
+        ledger.selectExpr("block_hash", "true AS ledger_rows", "value_delta AS net_value"),
+    )
+    figures = {name: f"count({name})" for name in counts} | {name: f"sum({name})" for name in sums}
+    return blocks.join(marked.groupBy("block_hash").agg(*named(**figures)), "block_hash", "left").selectExpr(
+        *blocks.columns,
+        *(f"coalesce({name}, 0) AS {name}" for name in counts),
+        *(f"{or_zero(name)} AS {name}" for name in sums),
+    )

@@ -8,13 +8,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions.calendar import utc_month
-from ledgerloom.functions.expressions import at_most, named
+from ledgerloom.functions.expressions import first_label, named
 from ledgerloom.functions.ranges import ALL_HEIGHTS, HeightRange, between
 from ledgerloom.ledger.unfold import BLOCK_FIGURES, unfold
 from ledgerloom.operators.frames import scalar, union_all
+from ledgerloom.operators.joins import broadcast_if_small, skew_join
 from ledgerloom.operators.versions import current_rows_where
+from ledgerloom.plans.intake import INTAKE_TABLES, Intake
 from ledgerloom.session import side_by_side
-from ledgerloom.sources.folders import pinned, unique_name
 from ledgerloom.sources.replies import best_replies, parse_replies, rejected_replies, usable_blocks
 from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.tables import (
@@ -41,9 +42,20 @@ class BlockSync:
     failure: str | None
 
 
-def append_blocks(blocks: DataFrame, target: Warehouse, tables: tuple[Table, ...] = STORE_TABLES) -> None:
-    """Unfold nested blocks into the target's tables."""
-    side_by_side(blocks.sparkSession, lambda table: target.append(table, unfold(blocks, table)), tables)
+def append_blocks(
+    blocks: DataFrame, target: Warehouse, tables: tuple[Table, ...] = STORE_TABLES, receipt: str | None = None
+) -> None:
+    """Unfold nested blocks into the target's tables, in one commit.
+
+    That commit also makes the folder ``receipt``, if one is named. If it is there already, nothing is stored again.
+    """
+    target.recover(*tables)
+    if receipt and (target.root / receipt).exists():
+        return
+    with target.changing(*tables) as changes:
+        side_by_side(target.spark, lambda table: changes.append(table, unfold(blocks, table)), tables)
+        if receipt:
+            changes.commit.replacing(receipt).make_folder()
 
 
 def normalise_replies(replies: DataFrame, target: Warehouse) -> DataFrame:
@@ -60,127 +72,61 @@ def sync_blocks(
     """Append the block of every height with replies, up to the first height without a usable one.
 
     The target may be the store itself; if not, it continues the store. Without a start height the sync
-    resumes above the highest stored block, or at it if its transactions are not all there.
+    resumes above the highest stored block, or at it if its transactions are not all there. All of it is one commit,
+    and a reply that was dealt with before, by a sync or a follower, is not stored again.
     """
-    journal = _Journal(target)
-    headers, transactions = (_stored_so_far(store, target, table) for table in (HEADERS, TRANSACTIONS))
-    tip, start = scalar(headers, "max(height)"), heights.start
-    if start is None and (interrupted := journal.unfinished()):
-        start = interrupted[0].start
-    elif start is None and tip is None:
+    if not dry_run:
+        target.recover(*INTAKE_TABLES)
+    intake = Intake(store, target)
+    tip, start = scalar(intake.stored_so_far(HEADERS), "max(height)"), heights.start
+    if start is None and tip is None:
         start = 0
 
     replies = store.read(NODE_REPLIES).where(between("height", tip if start is None else start, heights.stop))
-    replies = materialize(best_replies(parse_replies(replies).drop("doc")))
+    parsed = materialize(parse_replies(replies))
     if start is None:
-        start = tip + 1 if _is_complete(tip, replies, transactions) else tip
+        start = _height_after(tip, parsed, intake)
 
-    replies = replies.where(f"height >= {start:d}")
-    failure = scalar(replies, "min(IF(reason IS NULL, NULL, struct(height, reason)))")
-    failed_height, reason = failure or (None, None)
-    if failure:
+    best = best_replies(parsed.select("fetch_seq", "height", "reason").where(f"height >= {start:d}"))
+    failed_height, reason = scalar(best, "min(IF(reason IS NULL, NULL, struct(height, reason)))") or (None, None)
+    if reason:
         logger.warning("height %d has no usable reply (%s); the sync stops below it", failed_height, reason)
-        replies = replies.where(f"height < {failed_height:d}")
+        best = best.where(f"height < {failed_height:d}")
 
+    decided = parsed.join(broadcast_if_small(materialize(_outcomes(parsed, best, intake.log()))), "fetch_seq")
     if not dry_run:
-        run = _Run(start, _ingest_offset(store, target), heights.stop)
-        journal.begin(run)
-        append_blocks(usable_blocks(replies, run.ingest_offset), target)
-        journal.finish(run)
-    return BlockSync(start, _describe(usable_blocks(replies)), failed_height, reason)
-
-
-@dataclass(frozen=True)
-class Handover:
-    """What syncs had loaded into a target when it was first followed, and how both number their rows."""
-
-    ingest_offset: int
-    height: int | None
-    ingest_seq: int | None
-
-    @property
-    def is_loaded(self) -> str:
-        """The condition that a reply was dealt with before the handover."""
-        numbered = f"fetch_seq + {self.ingest_offset:d}"
-        return f"({at_most('height', self.height)} AND {at_most(numbered, self.ingest_seq)})"
-
-
-def hand_over(target: Warehouse) -> Handover:
-    """Where a follower takes over. This is decided once, so that a reply that comes late later is still loaded."""
-
-    def loaded_so_far() -> list[int | None]:
-        headers = target.read(HEADERS, missing_ok=True)
-        for run in _Journal(target).unfinished():
-            headers = headers.where(f"height < {run.start:d}")
-        return list(headers.selectExpr("max(height)", "max(ingest_seq)").first())
-
-    return Handover(_ingest_offset(target, target), *pinned(target.root, "_block_syncs/handover.json", loaded_so_far))
-
-
-def _ingest_offset(store: Warehouse, target: Warehouse) -> int:
-    """What every load into the target adds to a reply's ``fetch_seq``, so that the later reply always wins.
-
-    It lifts all replies above the rows that were stored before the first load, or a half-written tip would
-    stay current. It is 0 if there were none.
-    """
-
-    def above_stored_rows() -> int:
-        inserts = (_stored_so_far(store, target, table).select("ingest_seq") for table in STORE_TABLES)
-        fetches = store.read(NODE_REPLIES, missing_ok=True).select("fetch_seq")
-        return scalar(union_all(*inserts, fetches), "coalesce(max(ingest_seq) + 1 - least(min(fetch_seq), 0), 0)")
-
-    return pinned(target.root, "_block_syncs/ingest_offset.json", above_stored_rows)
-
-
-@dataclass(frozen=True)
-class _Run:
-    start: int
-    ingest_offset: int
-    stop: int | None = None
-
-    @property
-    def name(self) -> str:
-        return "_".join(str(part) for part in (self.start, self.ingest_offset, self.stop) if part is not None)
-
-    def covers(self, other: _Run) -> bool:
-        reaches_as_far = self.stop is None or other.stop is not None and other.stop <= self.stop
-        return self.start <= other.start and reaches_as_far
-
-
-class _Journal:
-    """Marks a sync as under way, because the five tables cannot be committed together.
-
-    After a stop, the tables no longer tell where that sync began. The marker does, so the next one
-    writes the same rows again, which leaves the same current rows as if there had been no stop.
-    """
-
-    def __init__(self, target: Warehouse) -> None:
-        self._begun = target.root / "_block_syncs/begun"
-        self._finished = target.root / "_block_syncs/finished"
-
-    def unfinished(self) -> list[_Run]:
-        runs = (_Run(*map(int, name.split("_"))) for name in self._begun.names())
-        return sorted(runs, key=lambda run: run.start)
-
-    def begin(self, run: _Run) -> None:
-        (self._begun / run.name).make_folder()
-
-    def finish(self, run: _Run) -> None:
-        for done in filter(run.covers, self.unfinished()):
-            (self._begun / done.name).move_to(self._finished / f"{unique_name()}_{done.name}")
-
-
-def _stored_so_far(store: Warehouse, target: Warehouse, table: Table) -> DataFrame:
-    warehouses = [store] if target.is_same(store) else [store, target]
-    return union_all(*(warehouse.read(table, missing_ok=True) for warehouse in warehouses))
-
-
-def _is_complete(height: int, replies: DataFrame, transactions: DataFrame) -> bool:
-    """Whether the store has as many current transactions at a height as the node's block states."""
-    stated = replies.where(f"height = {height:d}").selectExpr("block.ntx")
-    stored = current_rows_where(transactions, TRANSACTIONS.key, f"block_height = {height:d}").select("txid")
-    counts = union_all(stated, stored).selectExpr("max(ntx) AS stated", "count(txid) AS stored").first()
-    return counts.stated == counts.stored > 0
+        intake.commit(decided)
+    return BlockSync(start, _describe(usable_blocks(decided.where("outcome = 'stored'"))), failed_height, reason)
+
+
+def resume_height(store: Warehouse, target: Warehouse) -> int:
+    """Where loading goes on: above the highest stored block if it is complete, else at it, and at 0 without one."""
+    intake = Intake(store, target)
+    tip = scalar(intake.stored_so_far(HEADERS), "max(height)")
+    if tip is None:
+        return 0
+    replies = store.read(NODE_REPLIES, missing_ok=True).where(f"height = {tip:d}")
+    return _height_after(tip, parse_replies(replies, omit=["tx"]), intake)
+
+
+def _height_after(tip: int, parsed: DataFrame, intake: Intake) -> int:
+    """The tip is complete if it has as many current transactions as the node's block states."""
+    stated = best_replies(parsed.where(f"height = {tip:d}").select("fetch_seq", "height", "reason", "block.ntx"))
+    stored = current_rows_where(intake.stored_so_far(TRANSACTIONS), TRANSACTIONS.key, f"block_height = {tip:d}")
+    counts = union_all(stated.select("ntx"), stored.select("txid")).selectExpr("max(ntx)", "count(txid)").first()
+    return tip + 1 if counts[0] == counts[1] > 0 else tip
+
+
+def _outcomes(parsed: DataFrame, best: DataFrame, log: DataFrame) -> DataFrame:
+    """What is to become of each reply at the heights of the ``best`` ones, unless the log has settled that."""
+    outcome = first_label("superseded", rejected="reason IS NOT NULL", stored="fetch_seq = best_seq")
+    best = best.selectExpr("height", "fetch_seq AS best_seq")
+    return (
+        skew_join(parsed.select("fetch_seq", "height", "reason"), best, ["height"])
+        .join(log.selectExpr("fetch_seq", "outcome AS logged"), "fetch_seq", "left")
+        .where("logged IS NULL OR logged = 'held'")
+        .select("fetch_seq", *named(outcome=outcome, was_held="logged IS NOT NULL"))
+    )
 
 
 def _describe(blocks: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Following blocks as they arrive.
 
-Unfolding needs no state: rows carry their block's version, so it does not matter in which order or how
-often they are appended.
+Unfolding needs no streaming state: rows carry their block's version, so it does not matter in which order they are
+appended. Each batch goes into all tables in one commit, which also records it, so a replay stores nothing twice.
 """
 
 from __future__ import annotations
@@ -9,12 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions.expressions import first_label
+from ledgerloom.functions.ranges import InvalidRange
 from ledgerloom.ledger.unfold import block_figures
-from ledgerloom.plans.block_sync import append_blocks, hand_over
-from ledgerloom.sources.replies import parse_replies, rejected_replies, usable_blocks
-from ledgerloom.sources.scratch import materialized
-from ledgerloom.sources.tables import DOWNSTREAM_TABLES, LONG, REJECTED_REPLIES, STORE_TABLES, TEXT, Table, struct
-from ledgerloom.streaming.runner import Follower
+from ledgerloom.plans.block_sync import append_blocks, resume_height
+from ledgerloom.plans.intake import REPLIES_PER_COMMIT, Intake
+from ledgerloom.sources.folders import pinned
+from ledgerloom.sources.tables import DOWNSTREAM_TABLES, LONG, NODE_REPLIES, STORE_TABLES, TEXT, Table, struct
+from ledgerloom.sources.warehouse import Warehouse
+from ledgerloom.streaming.runner import CHECKPOINTS, Follower
 
 _COUNTS = dict.fromkeys(("tx_count", "input_count", "output_count", "null_addresses", "ledger_count"), LONG)
 BLOCK_FINDINGS = Table(
@@ -24,28 +26,49 @@ BLOCK_FINDINGS = Table(
 )
 
 
-def follow_node(replies: DataFrame, follower: Follower) -> None:
-    """Unfold every usable reply into the five tables, and set the others aside with their reason.
+def catch_up_and_follow(
+    store: Warehouse, follower: Follower, start: int | None = None, per_commit: int = REPLIES_PER_COMMIT
+) -> Intake:
+    """Load the store's replies at hand from its tip on, then follow the new ones, holding back blocks behind a hole.
 
-    If the target was filled by syncs, this goes on where they ended.
+    The follower's target may be the store itself; if not, it starts as a copy. The first run on a target fixes the
+    ``start``, below which all replies are ignored. Both phases go through one ``Intake``, so neither the point at which
+    the first ends nor a stop in either changes what is stored.
     """
-    handover = hand_over(follower.target)
+    target = follower.target
+    target.adopt(store, STORE_TABLES)
+    first = pinned(
+        target.root, "_block_syncs/start.json", lambda: resume_height(store, target) if start is None else start
+    )
+    if start not in (None, first):
+        raise InvalidRange(f"{target.root.path} is followed from height {first}, not from {start}")
+
+    intake = Intake(store, target, first)
+    intake.take(store.read(NODE_REPLIES), hold_back=True, per_commit=per_commit)
+    # Each batch takes all new files, since the files of one delivery need not be listed in order of ``fetch_seq``.
+    arrivals = store.stream(NODE_REPLIES, files_per_batch=None)
+    follower.start(
+        "node_in_order", arrivals, lambda batch, _: intake.take(batch, hold_back=True, per_commit=per_commit)
+    )
+    return intake
 
-    def load(batch: DataFrame, _batch_id: int) -> None:
-        with materialized(parse_replies(batch)) as parsed:
-            append_blocks(usable_blocks(parsed, handover.ingest_offset), follower.target)
-            follower.target.upsert(REJECTED_REPLIES, rejected_replies(parsed))
 
+def follow_node(replies: DataFrame, follower: Follower) -> None:
+    """Unfold every usable reply into the five tables as it comes, and set the others aside with their reason.
+
+    Replies of any height are taken, except for those that a sync into the target has dealt with.
+    """
+    intake = Intake(follower.target, follower.target)
     for table in STORE_TABLES:
         follower.target.create(table)
-    follower.start("node", replies.where(f"{handover.is_loaded} IS NOT TRUE"), load)
+    follower.start("node", replies, lambda batch, _: intake.take(batch, hold_back=False))
 
 
 def follow_blocks(blocks: DataFrame, follower: Follower) -> None:
     """Unfold nested blocks into transactions, inputs, outputs and the ledger."""
 
-    def load(batch: DataFrame, _batch_id: int) -> None:
-        append_blocks(batch, follower.target, DOWNSTREAM_TABLES)
+    def load(batch: DataFrame, batch_id: int) -> None:
+        append_blocks(batch, follower.target, DOWNSTREAM_TABLES, receipt=f"{CHECKPOINTS}/blocks/stored/{batch_id}")
 
     for table in DOWNSTREAM_TABLES:
         follower.target.create(table)

@@ -11,10 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.graph.model import Graph
 from ledgerloom.graph.summaries import vertex_degrees
 from ledgerloom.ledger.blocks import table_totals
-from ledgerloom.sources.tables import LEDGER, NESTED_BLOCKS, NESTED_PAYMENTS, NODE_REPLIES, STORE_TABLES
+from ledgerloom.sources.tables import LEDGER, NESTED_BLOCKS, NESTED_PAYMENTS, NODE_REPLIES, STORE_TABLES, Table
 from ledgerloom.sources.warehouse import Warehouse
 from ledgerloom.streaming import blocks, graph, views
-from ledgerloom.streaming.changes import ChangeFeed
 from ledgerloom.streaming.runner import Follower
 
 
@@ -22,6 +21,12 @@ def _catch_up(spark: SparkSession) -> Follower:
     return Follower(Warehouse.scratch(spark), once=True)
 
 
+def _tracked(view: Table, spark: SparkSession, root: str) -> DataFrame:
+    follower = _catch_up(spark)
+    views.track(view, Warehouse(spark, root), follower)
+    return follower.target.read(view, missing_ok=True)
+
+
 def stream_sync_blocks(spark: SparkSession, root: str) -> DataFrame:
     """Monthly totals of the five tables after all of the node's replies were streamed into them."""
     follower = _catch_up(spark)
@@ -29,6 +34,11 @@ def stream_sync_blocks(spark: SparkSession, root: str) -> DataFrame:
     return table_totals({table: follower.target.current(table) for table in STORE_TABLES})
 
 
+def catch_up_and_follow(spark: SparkSession, root: str) -> DataFrame:
+    """The blocks that catching up from the tip and then following the node add to a copy of the store."""
+    return blocks.catch_up_and_follow(Warehouse(spark, root), _catch_up(spark)).stored_blocks()
+
+
 def stream_address_ledger(spark: SparkSession, root: str) -> DataFrame:
     """The current ledger after all nested blocks were streamed into the flat tables."""
     follower = _catch_up(spark)
@@ -61,20 +71,14 @@ def stream_new_addresses(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_address_balances(spark: SparkSession, root: str) -> DataFrame:
     """The balance table that streaming the ledger maintains."""
-    follower = _catch_up(spark)
-    views.track_balances(ChangeFeed(Warehouse(spark, root).stream(LEDGER), follower))
-    return follower.target.read(views.BALANCES, missing_ok=True)
+    return _tracked(views.BALANCES, spark, root)
 
 
 def stream_block_activity(spark: SparkSession, root: str) -> DataFrame:
     """The table of activity per height that streaming the ledger maintains."""
-    follower = _catch_up(spark)
-    views.track_block_activity(ChangeFeed(Warehouse(spark, root).stream(LEDGER), follower))
-    return follower.target.read(views.BLOCK_ACTIVITY, missing_ok=True)
+    return _tracked(views.BLOCK_ACTIVITY, spark, root)
 
 
 def stream_unspent_outputs(spark: SparkSession, root: str) -> DataFrame:
     """The table of unspent coins that streaming the ledger maintains."""
-    follower = _catch_up(spark)
-    views.track_unspent_coins(ChangeFeed(Warehouse(spark, root).stream(LEDGER), follower))
-    return follower.target.read(views.UNSPENT_COINS, missing_ok=True)
+    return _tracked(views.UNSPENT_COINS, spark, root)

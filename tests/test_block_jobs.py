@@ -26,6 +26,7 @@ from ledgerloom.sources.tables import (
 from ledgerloom.sources.warehouse import Warehouse
 from tests.chain import FEBRUARY, add_file, block, document, mint, replies, reply, sound_chain, store_rows, tx
 from tests.comparing import column, rows
+from tests.stopping import enters, stopped_at_rename
 
 CHAIN = sound_chain()
 BALANCES = [("ann", Decimal("79.99999999")), ("bob", 0), ("cy", 0), ("dee", Decimal("18.5"))]
@@ -70,23 +71,16 @@ def test_a_half_written_tip_is_loaded_again_and_its_new_rows_win(warehouse, targ
 
 
 @pytest.mark.parametrize("lost", [HEADERS, LEDGER], ids=lambda table: table.name)
-def test_a_sync_that_was_stopped_leaves_the_same_current_rows(spark, warehouse, target, monkeypatch, lost):
+def test_a_sync_that_was_stopped_leaves_the_same_stored_rows(spark, warehouse, target, lost):
     store = warehouse(node_replies=replies(CHAIN), **store_rows([CHAIN[0] | {"tx": []}]))
-    append = Warehouse.append
-
-    def append_all_but_one(self, table, new_rows):
-        if table == lost:
-            raise KeyboardInterrupt
-        append(self, table, new_rows)
-
-    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(Warehouse, "append", append_all_but_one)
+    with stopped_at_rename(enters(f"{lost.name}.parquet")):
         sync_blocks(store, target)
     sync_blocks(store, target)
 
     undisturbed = Warehouse.scratch(spark)
     sync_blocks(store, undisturbed)
     assert contents(target) == contents(undisturbed)
+    assert all(target.read(table).count() == undisturbed.read(table).count() for table in STORE_TABLES)
     assert sync_blocks(store, target, dry_run=True).start == 4
 
 
