@@ -16,6 +16,11 @@ def address_vid(address: str) -> str:
     return f"concat('addr:', {address})"
 
 
+def unprefixed(vid: str) -> str:
+    """The txid or address that a vertex id stands for."""
+    return f"substr({vid}, instr({vid}, ':') + 1)"
+
+
 def bucket_of(vid: str, buckets: int) -> str:
     """The bucket of a vertex id. It depends on nothing but the id and the number of buckets."""
     return f"CAST(pmod(xxhash64({vid}), {buckets:d}) AS INT)"

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions.expressions import named
+from ledgerloom.graph.model import Graph
 from ledgerloom.graph.traversal import request_ends, two_way_hop
 from ledgerloom.operators.frames import union_all
 from ledgerloom.operators.joins import broadcast_if_small
@@ -19,10 +20,10 @@ _PLACE = ("request_id", "forward", "vertex")
 _IS_FRONTIER = "hops = IF(forward, hops_ahead, hops_behind)"
 
 
-def hop_distances(inputs: DataFrame, outputs: DataFrame, requests: DataFrame, max_hops: int = 6) -> DataFrame:
+def hop_distances(graph: Graph, requests: DataFrame, max_hops: int = 6) -> DataFrame:
     """The fewest hops from each request's ``address`` to its ``to_address``, null beyond the limit."""
     with Scratchpad() as pad:
-        hop = two_way_hop(pad, inputs, outputs)
+        hop = two_way_hop(graph)
         ends = request_ends(requests).selectExpr("request_id", "forward", "origin AS vertex", "0 AS hops")
         visited = pad.write(ends.distinct())
         depths = visited.selectExpr("request_id", "0 AS hops_ahead", "0 AS hops_behind").distinct()

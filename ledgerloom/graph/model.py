@@ -6,9 +6,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from ledgerloom.ledger.lookups import Scope, match_requests
 from ledgerloom.operators.frames import scalar, union_all
 from ledgerloom.operators.joins import prefilter
-from ledgerloom.sources.tables import GRAPH_TABLES, INPUT_EDGES, OUTPUT_EDGES, TX_VERTICES
+from ledgerloom.operators.reach import Step
+from ledgerloom.sources.tables import GRAPH_TABLES, INPUT_EDGES, OUTPUT_EDGES, TX_VERTICES, Table
 from ledgerloom.sources.warehouse import Warehouse
 
 # What reports call the rows of each table.
@@ -28,6 +30,26 @@ class Graph:
         """The graph that a warehouse holds."""
         return cls(*(warehouse.read(table, missing_ok) for table in GRAPH_TABLES))
 
+    def edges_at(self, table: Table, end: str, vertices: DataFrame) -> DataFrame:
+        """Edges of one kind, among them all whose ``end``, src or dst, is a ``vertex`` of the given rows.
+
+        Without an index, that is the whole table.
+        """
+        return self.inputs if table == INPUT_EDGES else self.outputs
+
+    def vertices_near(self, scope: Scope) -> DataFrame:
+        """Vertices, among them all within a scope. Without an index, that is the whole table."""
+        return self.vertices
+
+    def find_vertices(self, requests: DataFrame) -> DataFrame:
+        """The vertices that each lookup request matches by their properties."""
+        return match_requests(self.vertices, requests, near=self.vertices_near)
+
+    def step(self, table: Table, reverse: bool = False) -> Step:
+        """A step of a search along the edges of one kind, or against them."""
+        near, far = ("dst", "src") if reverse else ("src", "dst")
+        return lambda frontier: self.edges_at(table, near, frontier).selectExpr(f"{near} AS src", f"{far} AS dst")
+
     def around(self, transactions: DataFrame) -> Graph:
         """The vertices and edges of the transactions with the given ``vid``, and hardly any others."""
         return Graph(

@@ -2,61 +2,72 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions.expressions import named
 from ledgerloom.functions.ids import address_vid, tx_vid
-from ledgerloom.graph.model import Graph
-from ledgerloom.ledger.lookups import match_requests
-from ledgerloom.operators.joins import broadcast_if_small, fetch, tiled_join
-from ledgerloom.sources.tables import EDGE_KEY
+from ledgerloom.graph.model import Graph, stack_edges
+from ledgerloom.operators.joins import Wanted, probe, tiled_join
+from ledgerloom.sources.scratch import materialize
+from ledgerloom.sources.tables import EDGE_KEY, EDGE_TABLES, INPUT_EDGES, OUTPUT_EDGES, Table
+
+
+def fetch_edges(graph: Graph, table: Table, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Join rows that come from files to the edges of one kind, on a key that begins with ``src`` or ``dst``."""
+    return probe(graph.edges_at(table, key[0], wanted.selectExpr(f"{key[0]} AS vertex")), wanted, key)
+
+
+def edges_of(graph: Graph, ids: DataFrame, reverse: bool = False) -> DataFrame:
+    """The edges of both kinds that leave each ``vid`` or, in ``reverse``, that arrive at it."""
+    end = "dst" if reverse else "src"
+    wanted = materialize(ids.selectExpr(f"vid AS {end}").distinct())
+    return stack_edges(*(fetch_edges(graph, table, wanted, [end]).select(*table.columns) for table in EDGE_TABLES))
 
 
 def transaction_neighborhoods(graph: Graph, requests: DataFrame) -> DataFrame:
     """The edges into and out of the transaction that each request names in ``txid``."""
     wanted = requests.selectExpr("request_id", f"{tx_vid('txid')} AS vid")
-    edge = ("edge_rank", "utxo_txid", "utxo_vout", "value")
-    inputs = graph.inputs.selectExpr("dst AS vid", "'input' AS side", "src AS address_vid", *edge)
-    outputs = graph.outputs.selectExpr("src AS vid", "'output' AS side", "dst AS address_vid", *edge)
-    dated = wanted.join(graph.vertices.join(broadcast_if_small(wanted), "vid", "left_semi"), "vid", "left")
-    return fetch(inputs.union(outputs), dated, ["vid"]).selectExpr(
-        "request_id", "side", "address_vid", *edge, "block_height", "block_time"
-    )
+    times = Wanted(wanted, "vid").passing(graph.vertices).select("vid", "block_height", "block_time")
+    dated = materialize(wanted.join(times, "vid", "left"))
+
+    def side(name: str, table: Table, near: str, far: str) -> DataFrame:
+        return fetch_edges(graph, table, dated.withColumnRenamed("vid", near), [near]).selectExpr(
+            "request_id", f"'{name}' AS side", f"{far} AS address_vid",
+            "edge_rank", "utxo_txid", "utxo_vout", "value", "block_height", "block_time",
+        )
+
+    return side("input", INPUT_EDGES, "dst", "src").union(side("output", OUTPUT_EDGES, "src", "dst"))
 
 
-def funding_edges(inputs: DataFrame, outputs: DataFrame, requests: DataFrame) -> DataFrame:
+def funding_edges(graph: Graph, requests: DataFrame) -> DataFrame:
     """For each input of a requested transaction, the very output edge that made its coin, if the graph has it."""
-    spends = inputs.join(broadcast_if_small(requests.selectExpr("request_id", f"{tx_vid('txid')} AS dst")), "dst")
+    spends = fetch_edges(graph, INPUT_EDGES, requests.selectExpr("request_id", f"{tx_vid('txid')} AS dst"), ["dst"])
     wanted = spends.select(
         "request_id",
         *named(input_rank="edge_rank", spent="value", src=tx_vid("utxo_txid"), dst="src", edge_rank="utxo_vout"),
     )
-    return fetch(outputs, wanted, EDGE_KEY).select(
+    return fetch_edges(graph, OUTPUT_EDGES, materialize(wanted), EDGE_KEY).select(
         "request_id",
         "input_rank",
         *named(address_vid="dst", funding_vid="src", output_rank="edge_rank", paid="value", spent="spent"),
     )
 
 
-def payees_of_matches(vertices: DataFrame, outputs: DataFrame, requests: DataFrame) -> DataFrame:
+def payees_of_matches(graph: Graph, requests: DataFrame) -> DataFrame:
     """Find transaction vertices by their properties, then total what they paid to each address."""
-    matched = match_requests(vertices, requests).selectExpr("request_id", "vid AS src")
-    return (
-        fetch(outputs, matched, ["src"])
-        .groupBy("request_id", *named(address_vid="dst"))
-        .agg(
-            *named(
-                tx_count="count(DISTINCT src)", edge_count="count(*)", received_value="coalesce(sum(value), 0)"
-            )
-        )
-    )
+    matched = materialize(graph.find_vertices(requests).selectExpr("request_id", "vid AS src"))
+    totals = named(tx_count="count(DISTINCT src)", edge_count="count(*)", received_value="coalesce(sum(value), 0)")
+    payments = fetch_edges(graph, OUTPUT_EDGES, matched, ["src"])
+    return payments.groupBy("request_id", *named(address_vid="dst")).agg(*totals)
 
 
-def one_hop(inputs: DataFrame, outputs: DataFrame, addresses: DataFrame) -> DataFrame:
+def one_hop(graph: Graph, addresses: DataFrame) -> DataFrame:
     """The output edges of every transaction that one of the given addresses paid into."""
     starts = addresses.selectExpr("address", f"{address_vid('address')} AS src").distinct()
-    paid_into = inputs.join(broadcast_if_small(starts), "src").selectExpr("address", "dst AS src").distinct()
-    return fetch(outputs, paid_into, ["src"]).selectExpr(
+    paid_into = fetch_edges(graph, INPUT_EDGES, starts, ["src"]).selectExpr("address", "dst AS src").distinct()
+    return fetch_edges(graph, OUTPUT_EDGES, materialize(paid_into), ["src"]).selectExpr(
         "address", "src AS tx_vid", "dst AS neighbor_vid", "edge_rank", "value"
     )
 

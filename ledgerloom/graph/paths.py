@@ -11,51 +11,50 @@ from pyspark.sql import DataFrame
 
 from ledgerloom.functions.amounts import RECEIVED, SPENT, or_zero
 from ledgerloom.functions.expressions import named
-from ledgerloom.functions.ids import address_vid, tx_vid
+from ledgerloom.functions.ids import address_vid, tx_vid, unprefixed
+from ledgerloom.graph.model import Graph
 from ledgerloom.graph.traversal import request_ends, two_way_hop
 from ledgerloom.operators.frames import union_all
-from ledgerloom.operators.joins import broadcast_if_small, prefilter, skew_join, tiled_join
-from ledgerloom.operators.reach import follow
-from ledgerloom.operators.versions import current_rows
+from ledgerloom.operators.joins import Wanted, broadcast_if_small, skew_join, tiled_join
+from ledgerloom.operators.reach import Step, follow
 from ledgerloom.sources.scratch import Scratchpad, materialize
-from ledgerloom.sources.tables import LEDGER
+from ledgerloom.sources.stored import StoredRows
 
 MAX_STEPS = 6
 PATH_TEXT = "array_join(vids, '>') AS path"
 
 
-def find_paths(
-    inputs: DataFrame,
-    outputs: DataFrame,
-    requests: DataFrame,
-    max_steps: int = MAX_STEPS,
-    shortest_only: bool = False,
-) -> DataFrame:
+def find_paths(graph: Graph, requests: DataFrame, max_steps: int = MAX_STEPS, shortest_only: bool = False) -> DataFrame:
     """Per request, as ``vids``, every sequence of distinct vertices from ``address`` to ``to_address``.
 
     A step is one edge, so a hop is two steps. Parallel edges give one path.
     """
     if max_steps < 2:
         raise ValueError("a path between two addresses has at least two steps")
-    half = max_steps // 2
-    ends = request_ends(requests).where("source <> target")
     with Scratchpad() as pad:
-        trails = _trails(pad, ends.select("forward", "origin"), two_way_hop(pad, inputs, outputs), half)
-        middles = pad.write(_middles(ends, union_all(*trails.values())))
-        if shortest_only:
-            nearest = middles.groupBy("request_id").agg(*named(step="min(step)"))
-            middles = middles.join(broadcast_if_small(pad.write(nearest)), ["request_id", "step"])
-        middles = middles.selectExpr("step", "request_id", "source", "target", "array(vertex) AS vids")
-
-        paths = middles.where(f"step = {half}").drop("step")
-        for step in range(half, 1, -1):
-            for forward in (True, False):
-                paths = _extend(pad.write(paths), trails[step], forward)
-            paths = paths.union(middles.where(f"step = {step - 1}").drop("step"))
+        with pad.adopting():
+            paths = _grow(pad, graph, request_ends(requests).where("source <> target"), max_steps // 2, shortest_only)
         return materialize(paths.selectExpr("request_id", "concat(array(source), vids, array(target)) AS vids"))
 
 
-def _trails(pad: Scratchpad, origins: DataFrame, hop: list[DataFrame], steps: int) -> dict[int, DataFrame]:
+def _grow(pad: Scratchpad, graph: Graph, ends: DataFrame, half: int, shortest_only: bool) -> DataFrame:
+    """Each path's ``vids`` between its ``source`` and its ``target``."""
+    trails = _trails(pad, ends.select("forward", "origin"), two_way_hop(graph), half)
+    middles = pad.write(_middles(ends, union_all(*trails.values())))
+    if shortest_only:
+        nearest = middles.groupBy("request_id").agg(*named(step="min(step)"))
+        middles = middles.join(broadcast_if_small(pad.write(nearest)), ["request_id", "step"])
+    middles = middles.selectExpr("step", "request_id", "source", "target", "array(vertex) AS vids")
+
+    paths = middles.where(f"step = {half}").drop("step")
+    for step in range(half, 1, -1):
+        for forward in (True, False):
+            paths = _extend(pad.write(paths), trails[step], forward)
+        paths = paths.union(middles.where(f"step = {step - 1}").drop("step"))
+    return paths
+
+
+def _trails(pad: Scratchpad, origins: DataFrame, hop: list[Step], steps: int) -> dict[int, DataFrame]:
     """For each ``step``, the distinct edges (``parent``, ``vertex``) that each search can take as that step."""
     frontier = origins.selectExpr("*", "origin AS vertex")
     layers = {}
@@ -96,10 +95,10 @@ def describe_paths(paths: DataFrame) -> DataFrame:
     return paths.selectExpr("request_id", PATH_TEXT, "size(vids) - 1 AS step_count")
 
 
-def itemize_paths(paths: DataFrame, vertices: DataFrame, stored_ledger: DataFrame) -> DataFrame:
+def itemize_paths(paths: DataFrame, vertices: DataFrame, ledger: StoredRows) -> DataFrame:
     """One row per transaction on each path, with its time and the exact amounts that went in and came out.
 
-    ``stored_ledger`` holds all versions, so that only the rows of transactions on a path need be shuffled.
+    Only the vertices and ledger rows of those transactions are looked up.
     """
     legs = materialize(
         paths.selectExpr("*", "explode(sequence(1, CAST(size(vids) DIV 2 AS INT))) AS hop").selectExpr(
@@ -111,9 +110,10 @@ def itemize_paths(paths: DataFrame, vertices: DataFrame, stored_ledger: DataFram
             "vids[2 * hop] AS to_vid",
         )
     )
-    times = prefilter(vertices.selectExpr("vid AS tx_vid", "block_height", "block_time"), "tx_vid", legs)
+    times = Wanted(legs, "tx_vid").passing(vertices.selectExpr("vid AS tx_vid", "block_height", "block_time"))
     amounts = (
-        current_rows(prefilter(stored_ledger, tx_vid("txid"), legs, "tx_vid"), LEDGER.key)
+        ledger.narrowed(Wanted(legs.selectExpr(f"{unprefixed('tx_vid')} AS txid"), "txid").passing)
+        .current()
         .groupBy(*named(tx_vid=tx_vid("txid"), vid=address_vid("address")))
         .agg(*named(spent=SPENT, received=RECEIVED))
     )

@@ -10,31 +10,32 @@ from pyspark.sql import DataFrame
 
 from ledgerloom.functions.amounts import IS_CREDIT, IS_DEBIT, or_zero
 from ledgerloom.functions.expressions import named, non_empty, record, rows_of
-from ledgerloom.functions.ids import address_vid
+from ledgerloom.functions.ids import address_vid, unprefixed
+from ledgerloom.graph.model import Graph
 from ledgerloom.ledger.balances import received_totals
 from ledgerloom.operators.frames import union_all
-from ledgerloom.operators.joins import broadcast_if_small, prefilter, skew_join
+from ledgerloom.operators.joins import Wanted, broadcast_if_small, skew_join
 from ledgerloom.operators.ranking import number_rows, top_rows
-from ledgerloom.operators.reach import adjacency, reach
-from ledgerloom.operators.versions import current_rows
-from ledgerloom.sources.scratch import Scratchpad, materialize
-from ledgerloom.sources.tables import LEDGER
+from ledgerloom.operators.reach import Step, reach
+from ledgerloom.sources.scratch import materialize, materialized
+from ledgerloom.sources.stored import StoredRows
+from ledgerloom.sources.tables import INPUT_EDGES, OUTPUT_EDGES, Table
 
 # 2**9 registers: a standard error of 4.6% in at most half a kilobyte per vertex.
 NEIGHBORHOOD_SKETCH_BITS = 9
 
 
-def two_way_hop(pad: Scratchpad, inputs: DataFrame, outputs: DataFrame) -> list[DataFrame]:
+def two_way_hop(graph: Graph) -> list[Step]:
     """The two steps of a hop, for searches that run ``forward`` along the edges or backward against them."""
 
-    def step(along: DataFrame, against: DataFrame) -> DataFrame:
-        return union_all(
-            along.selectExpr("true AS forward", "src", "dst"),
-            against.selectExpr("false AS forward", "dst AS src", "src AS dst"),
+    def step(along: Table, against: Table) -> Step:
+        ahead, behind = graph.step(along), graph.step(against, reverse=True)
+        return lambda frontier: union_all(
+            ahead(frontier.where("forward")).selectExpr("true AS forward", "*"),
+            behind(frontier.where("NOT forward")).selectExpr("false AS forward", "*"),
         )
 
-    inputs, outputs = adjacency(pad, inputs), adjacency(pad, outputs)
-    return [step(inputs, outputs), step(outputs, inputs)]
+    return [step(INPUT_EDGES, OUTPUT_EDGES), step(OUTPUT_EDGES, INPUT_EDGES)]
 
 
 def request_ends(requests: DataFrame) -> DataFrame:
@@ -47,25 +48,23 @@ def request_ends(requests: DataFrame) -> DataFrame:
     )
 
 
-def neighborhoods(inputs: DataFrame, outputs: DataFrame, starts: DataFrame, max_hops: int = 3) -> DataFrame:
+def neighborhoods(graph: Graph, starts: DataFrame, max_hops: int = 3) -> DataFrame:
     """The rows of ``starts`` with every ``neighbor_vid`` that their ``address`` reaches, and in how many hops.
 
     A start is its own neighbour at 0 hops.
     """
     origins = starts.where("address IS NOT NULL").selectExpr("*", f"{address_vid('address')} AS origin")
-    reached = reach(origins, [inputs, outputs], max_hops)
+    reached = reach(origins, [graph.step(INPUT_EDGES), graph.step(OUTPUT_EDGES)], max_hops)
     listed = skew_join(reached, broadcast_if_small(origins.distinct()), ["origin"])
     return listed.selectExpr(*starts.columns, "vertex AS neighbor_vid", "hops")
 
 
-def rank_by_received(neighbors: DataFrame, stored_ledger: DataFrame) -> DataFrame:
-    """Rank each address's neighbours by all that they ever received.
-
-    ``stored_ledger`` holds all versions, so that only the neighbours' rows need be shuffled.
-    """
-    neighbors, vid = materialize(neighbors), address_vid("address")
-    their_rows = current_rows(prefilter(stored_ledger, vid, neighbors, "neighbor_vid"), LEDGER.key)
-    received = received_totals(their_rows).selectExpr(f"{vid} AS neighbor_vid", "total_received")
+def rank_by_received(neighbors: DataFrame, ledger: StoredRows) -> DataFrame:
+    """Rank each address's neighbours by all that they ever received. No other ledger rows are shuffled."""
+    neighbors = materialize(neighbors)
+    theirs = Wanted(neighbors.selectExpr(f"{unprefixed('neighbor_vid')} AS address"), "address")
+    totals = received_totals(ledger.narrowed(theirs.passing).current())
+    received = totals.selectExpr(f"{address_vid('address')} AS neighbor_vid", "total_received")
     valued = neighbors.join(received, "neighbor_vid", "left").selectExpr(
         *neighbors.columns, f"{or_zero('total_received')} AS total_received"
     )
@@ -73,27 +72,27 @@ def rank_by_received(neighbors: DataFrame, stored_ledger: DataFrame) -> DataFram
     return number_rows(valued, ["address"], order, keep=["neighbor_vid", "hops", "total_received"])
 
 
-def high_value_neighborhoods(
-    inputs: DataFrame, outputs: DataFrame, ledger: DataFrame, starts: int = 10, max_hops: int = 3
-) -> DataFrame:
+def high_value_neighborhoods(graph: Graph, ledger: DataFrame, starts: int = 10, max_hops: int = 3) -> DataFrame:
     """The neighbourhoods of the addresses that received the largest single outputs."""
     receivers = received_totals(ledger.where(non_empty("address"))).select("address", "largest_output")
     largest = top_rows(receivers, ["largest_output DESC", "address"], starts).drop("place")
-    return neighborhoods(inputs, outputs, materialize(largest), max_hops)
+    return neighborhoods(graph, materialize(largest), max_hops)
 
 
-def coin_descendants(stored_ledger: DataFrame, requests: DataFrame, generations: int = 6) -> DataFrame:
+def coin_descendants(ledger: StoredRows, requests: DataFrame, generations: int = 6) -> DataFrame:
     """The transactions that spent each requested transaction's coins, and those that spent theirs, and so on.
 
     This follows coins, not addresses. A descendant's credits are given in full; they do not say how much
-    of them stems from the start. ``stored_ledger`` holds all versions, so that no other credits are shuffled.
+    of them stems from the start.
     """
-    spends = current_rows(stored_ledger, LEDGER.key).where(f"{IS_DEBIT} AND {non_empty('txid', 'utxo_txid')}")
-    children = spends.selectExpr("utxo_txid AS src", "txid AS dst")
+    spends = ledger.current().where(f"{IS_DEBIT} AND {non_empty('txid', 'utxo_txid')}")
     starts = requests.where("txid IS NOT NULL").selectExpr("request_id", "txid AS origin")
-    descendants = reach(starts, [children], generations).where("hops > 0")
+    with materialized(spends.selectExpr("utxo_txid AS src", "txid AS dst")) as children:
+        descendants = reach(starts, [lambda _frontier: children], generations).where("hops > 0")
     credits = (
-        current_rows(prefilter(stored_ledger.where(IS_CREDIT), "txid", descendants, "vertex"), LEDGER.key)
+        ledger.narrowed(Wanted(descendants.selectExpr("vertex AS txid"), "txid").passing)
+        .current()
+        .where(IS_CREDIT)
         .groupBy(*named(vertex="txid"))
         .agg(*named(credit_count="count(*)", credit_value="sum(value)"))
     )

@@ -2,50 +2,45 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 from ledgerloom.operators.frames import union_all
-from ledgerloom.operators.joins import broadcast_if_small, skew_join
+from ledgerloom.operators.joins import probe
 from ledgerloom.sources.scratch import Scratchpad, materialize
 
+# Gives for a frontier some edges, with ``src`` and ``dst``, among which are all that leave its ``vertex``.
+Step = Callable[[DataFrame], DataFrame]
 
-def adjacency(pad: Scratchpad, edges: DataFrame) -> DataFrame:
-    """The distinct pairs of ``src`` and ``dst``, written once so that no step of a search rereads the table."""
-    return pad.write(edges.select("src", "dst").distinct().sortWithinPartitions("src"))
 
-
-def follow(frontier: DataFrame, edges: DataFrame) -> DataFrame:
+def follow(frontier: DataFrame, step: Step) -> DataFrame:
     """Take one step: the frontier's ``vertex`` becomes ``parent`` and each edge's ``dst`` the new ``vertex``.
 
     Any edge columns beyond ``src`` and ``dst`` must equal the frontier's columns of the same name. A hub is
-    expanded in full: either the frontier's files are small enough to broadcast, or the edges are shuffled
+    expanded in full: either the frontier's files are small enough to broadcast, or its own edges are shuffled
     and adaptive execution splits the hub's.
     """
+    edges = step(frontier)
     shared = [name for name in edges.columns if name not in ("src", "dst")]
     steps = edges.selectExpr("src AS parent", "dst AS vertex", *shared)
-    return skew_join(broadcast_if_small(frontier.withColumnRenamed("vertex", "parent")), steps, ["parent", *shared])
+    return probe(steps, frontier.withColumnRenamed("vertex", "parent"), ["parent", *shared])
 
 
-def next_layer(pad: Scratchpad, frontier: DataFrame, hop: Sequence[DataFrame], visited: DataFrame) -> DataFrame:
-    """Follow each of the edge frames in ``hop`` in turn, and write the rows that match none of ``visited``."""
-    with Scratchpad() as halfway:
-        for edges in hop[:-1]:
-            frontier = halfway.write(follow(frontier, edges).drop("parent").distinct())
+def next_layer(pad: Scratchpad, frontier: DataFrame, hop: Sequence[Step], visited: DataFrame) -> DataFrame:
+    """Take each of the steps of a ``hop`` in turn, and write the rows that match none of ``visited``."""
+    with Scratchpad() as halfway, halfway.adopting():
+        for step in hop[:-1]:
+            frontier = halfway.write(follow(frontier, step).drop("parent").distinct())
         found = follow(frontier, hop[-1]).drop("parent").distinct()
         return pad.write(found.join(visited, visited.columns, "left_anti"))
 
 
-def reach(origins: DataFrame, hop: Sequence[DataFrame], max_hops: int) -> DataFrame:
-    """Every ``vertex`` within ``max_hops`` of each ``origin``, with the fewest ``hops``; an origin has 0.
-
-    One hop follows each of the edge frames in ``hop`` in turn.
-    """
+def reach(origins: DataFrame, hop: Sequence[Step], max_hops: int) -> DataFrame:
+    """Every ``vertex`` within ``max_hops`` of each ``origin``, with the fewest ``hops``; an origin has 0."""
     if max_hops < 0:
         raise ValueError("the number of hops cannot be negative")
     with Scratchpad() as pad:
-        hop = [adjacency(pad, edges) for edges in hop]
         layers = [origins.select("origin").distinct().selectExpr("origin", "origin AS vertex")]
         while len(layers) <= max_hops and not layers[-1].isEmpty():
             layers.append(next_layer(pad, layers[-1], hop, visited=union_all(*layers)))

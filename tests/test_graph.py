@@ -8,8 +8,9 @@ from random import Random
 import pytest
 
 from ledgerloom.graph.distances import hop_distances
+from ledgerloom.graph.model import Graph
 from ledgerloom.graph.paths import find_paths
-from ledgerloom.sources.tables import ADDRESS_REQUESTS, EDGE_TABLES
+from ledgerloom.sources.tables import ADDRESS_REQUESTS
 from tests.comparing import rows
 
 ADDRESSES = ["hub"] * 6 + [f"a{number}" for number in range(12)]
@@ -48,7 +49,7 @@ def searched(warehouse):
         tx_to_output=[edge for edge in edges if edge["src"].startswith("tx:")],
         address_requests=[dict(zip(ADDRESS_REQUESTS.columns, (number, *pair))) for number, pair in enumerate(PAIRS)],
     )
-    return [store.read(table) for table in (*EDGE_TABLES, ADDRESS_REQUESTS)]
+    return Graph.read(store), store.read(ADDRESS_REQUESTS)
 
 
 @pytest.mark.parametrize(("max_steps", "shortest_only"), [(3, False), (10, False), (8, True)])
