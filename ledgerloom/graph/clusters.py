@@ -2,40 +2,53 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions.amounts import BALANCE, RECEIVED, SPENT
 from ledgerloom.functions.expressions import named
 from ledgerloom.functions.ids import address_vid
+from ledgerloom.graph.model import Graph
+from ledgerloom.graph.neighbors import fetch_edges
 from ledgerloom.operators.components import connected_components
 from ledgerloom.operators.frames import union_all
 from ledgerloom.operators.joins import skew_join
 from ledgerloom.sources.scratch import materialize
+from ledgerloom.sources.tables import INPUT_EDGES, OUTPUT_EDGES
 
 _NAME_AND_SIZE = dict(cluster_id="min(member)", cluster_addresses="count(member)")
 
 
-def _spenders(inputs: DataFrame) -> DataFrame:
-    return inputs.selectExpr("src AS member", "dst AS group_id")
+def named_clusters(memberships: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Each ``member`` of ``connected_components`` with its cluster's name and numbers of members and groups."""
+    labels = materialize(connected_components(memberships, within))
+    clusters = labels.groupBy("component").agg(*named(**_NAME_AND_SIZE, cluster_txs="sum(groups)"))
+    return skew_join(labels, clusters, ["component"]).select(*within, "member", *_NAME_AND_SIZE, "cluster_txs")
 
 
-def _list_members(labels: DataFrame, clusters: DataFrame) -> DataFrame:
-    listed = skew_join(labels, clusters, ["component"])
-    return listed.selectExpr("member AS address_vid", *clusters.drop("component").columns)
+def _spenders(inputs: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    return inputs.selectExpr(*within, "src AS member", "dst AS group_id")
 
 
-def transaction_clusters(inputs: DataFrame, outputs: DataFrame) -> DataFrame:
+def transaction_clusters(inputs: DataFrame, outputs: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Every address with its cluster, when sharing a transaction on either side connects two addresses."""
-    memberships = _spenders(inputs).union(outputs.selectExpr("dst AS member", "src AS group_id"))
-    labels = materialize(connected_components(memberships))
-    clusters = labels.groupBy("component").agg(*named(**_NAME_AND_SIZE, cluster_txs="sum(groups)"))
-    return _list_members(labels, clusters)
+    memberships = _spenders(inputs, within).union(outputs.selectExpr(*within, "dst AS member", "src AS group_id"))
+    return named_clusters(memberships, within).withColumnRenamed("member", "address_vid")
+
+
+def requested_clusters(graph: Graph, requests: DataFrame) -> DataFrame:
+    """Per lookup request, the clusters that only the transactions which it matches give."""
+    matched = materialize(graph.find_vertices(requests).select("request_id", "vid"))
+    inputs = fetch_edges(graph, INPUT_EDGES, matched.withColumnRenamed("vid", "dst"), ["dst"])
+    outputs = fetch_edges(graph, OUTPUT_EDGES, matched.withColumnRenamed("vid", "src"), ["src"])
+    edges = (materialize(side.select("request_id", "src", "dst")) for side in (inputs, outputs))
+    return transaction_clusters(*edges, within=["request_id"])
 
 
 def co_spend_clusters(inputs: DataFrame) -> DataFrame:
     """Every spending address with its cluster, when paying into one transaction connects two addresses."""
-    labels = materialize(connected_components(_spenders(inputs)))
-    return _list_members(labels, labels.groupBy("component").agg(*named(**_NAME_AND_SIZE)))
+    return named_clusters(_spenders(inputs)).withColumnRenamed("member", "address_vid").drop("cluster_txs")
 
 
 def co_spend_balances(inputs: DataFrame, ledger: DataFrame) -> DataFrame:

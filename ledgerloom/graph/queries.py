@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.functions.ranges import FIRST_MONTH, MonthRange
-from ledgerloom.graph import clusters, distances, neighbors, paths, projection, summaries, traversal
+from ledgerloom.graph import clusters, distances, investigation, neighbors, paths, projection, summaries, traversal
+from ledgerloom.graph.index import open_graph
 from ledgerloom.graph.model import Graph
 from ledgerloom.sources.tables import (
     ADDRESS_REQUESTS,
@@ -58,7 +59,7 @@ def explain_blocks(spark: SparkSession, root: str) -> DataFrame:
 def one_hop_addresses(spark: SparkSession, root: str) -> DataFrame:
     """The outputs of the transactions that each requested address paid into."""
     store = Warehouse(spark, root)
-    return neighbors.one_hop(*_edges(store), store.read(ADDRESS_REQUESTS))
+    return neighbors.one_hop(open_graph(store), store.read(ADDRESS_REQUESTS))
 
 
 def address_links(spark: SparkSession, root: str) -> DataFrame:
@@ -69,43 +70,43 @@ def address_links(spark: SparkSession, root: str) -> DataFrame:
 def transaction_neighborhoods(spark: SparkSession, root: str) -> DataFrame:
     """The addresses on both sides of each requested transaction."""
     store = Warehouse(spark, root)
-    return neighbors.transaction_neighborhoods(Graph.read(store), store.read(LOOKUP_REQUESTS))
+    return neighbors.transaction_neighborhoods(open_graph(store), store.read(LOOKUP_REQUESTS))
 
 
 def funding_edges(spark: SparkSession, root: str) -> DataFrame:
     """The output edges that made the coins which each requested transaction spends."""
     store = Warehouse(spark, root)
-    return neighbors.funding_edges(*_edges(store), store.read(LOOKUP_REQUESTS))
+    return neighbors.funding_edges(open_graph(store), store.read(LOOKUP_REQUESTS))
 
 
 def lookup_then_expand(spark: SparkSession, root: str) -> DataFrame:
     """The addresses paid by the transaction vertices that each lookup request matches."""
     store = Warehouse(spark, root)
-    return neighbors.payees_of_matches(*map(store.read, (TX_VERTICES, OUTPUT_EDGES, LOOKUP_REQUESTS)))
+    return neighbors.payees_of_matches(open_graph(store), store.read(LOOKUP_REQUESTS))
 
 
 def address_neighborhoods(spark: SparkSession, root: str) -> DataFrame:
     """The other addresses within three hops of each requested address."""
     store = Warehouse(spark, root)
     starts = store.read(ADDRESS_REQUESTS).select("address")
-    return traversal.neighborhoods(*_edges(store), starts).where("hops > 0")
+    return traversal.neighborhoods(open_graph(store), starts).where("hops > 0")
 
 
 def rank_neighbors_by_received(spark: SparkSession, root: str) -> DataFrame:
     """The addresses within three hops of each requested address, ranked by all they ever received."""
-    return traversal.rank_by_received(address_neighborhoods(spark, root), Warehouse(spark, root).read(LEDGER))
+    return traversal.rank_by_received(address_neighborhoods(spark, root), Warehouse(spark, root).stored(LEDGER))
 
 
 def expand_high_value_outputs(spark: SparkSession, root: str) -> DataFrame:
     """The three-hop neighbourhoods of the ten addresses that received the largest outputs."""
     store = Warehouse(spark, root)
-    return traversal.high_value_neighborhoods(*_edges(store), store.current(LEDGER))
+    return traversal.high_value_neighborhoods(open_graph(store), store.current(LEDGER))
 
 
 def hop_distances(spark: SparkSession, root: str) -> DataFrame:
     """How many hops, up to six, lead from each requested address to its far end."""
     store = Warehouse(spark, root)
-    return distances.hop_distances(*_edges(store), store.read(ADDRESS_REQUESTS))
+    return distances.hop_distances(open_graph(store), store.read(ADDRESS_REQUESTS))
 
 
 def approx_neighborhood_sizes(spark: SparkSession, root: str) -> DataFrame:
@@ -116,27 +117,27 @@ def approx_neighborhood_sizes(spark: SparkSession, root: str) -> DataFrame:
 def trace_coin_descendants(spark: SparkSession, root: str) -> DataFrame:
     """The transactions that the coins of each requested transaction passed through, for six generations."""
     store = Warehouse(spark, root)
-    return traversal.coin_descendants(store.read(LEDGER), store.read(LOOKUP_REQUESTS))
+    return traversal.coin_descendants(store.stored(LEDGER), store.read(LOOKUP_REQUESTS))
 
 
 def shortest_paths(spark: SparkSession, root: str) -> DataFrame:
     """All shortest paths, of at most six steps, between the two addresses of each request."""
     store = Warehouse(spark, root)
-    found = paths.find_paths(*_edges(store), store.read(ADDRESS_REQUESTS), shortest_only=True)
+    found = paths.find_paths(open_graph(store), store.read(ADDRESS_REQUESTS), shortest_only=True)
     return paths.describe_paths(found)
 
 
 def all_paths(spark: SparkSession, root: str) -> DataFrame:
     """All loop-free paths, of at most six steps, between the two addresses of each request."""
     store = Warehouse(spark, root)
-    return paths.describe_paths(paths.find_paths(*_edges(store), store.read(ADDRESS_REQUESTS)))
+    return paths.describe_paths(paths.find_paths(open_graph(store), store.read(ADDRESS_REQUESTS)))
 
 
 def trace_fund_paths(spark: SparkSession, root: str) -> DataFrame:
     """Each transaction on each request's shortest paths, with its time and exact amounts."""
     store = Warehouse(spark, root)
-    found = paths.find_paths(*_edges(store), store.read(ADDRESS_REQUESTS), shortest_only=True)
-    return paths.itemize_paths(found, store.read(TX_VERTICES), store.read(LEDGER))
+    found = paths.find_paths(open_graph(store), store.read(ADDRESS_REQUESTS), shortest_only=True)
+    return paths.itemize_paths(found, store.read(TX_VERTICES), store.stored(LEDGER))
 
 
 def transaction_clusters(spark: SparkSession, root: str) -> DataFrame:
@@ -153,3 +154,15 @@ def cluster_balances(spark: SparkSession, root: str) -> DataFrame:
     """Exact receipts, spending and balance of each group of addresses that spend together."""
     store = Warehouse(spark, root)
     return clusters.co_spend_balances(store.read(INPUT_EDGES), store.current(LEDGER))
+
+
+def requested_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """The addresses that the transaction vertices of each lookup request connect, cluster by cluster."""
+    store = Warehouse(spark, root)
+    return clusters.requested_clusters(open_graph(store), store.read(LOOKUP_REQUESTS))
+
+
+def investigate_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Who is connected within the ledger rows of each lookup request, with exact amounts, times and balances."""
+    store = Warehouse(spark, root)
+    return investigation.investigate(store.stored(LEDGER), store.read(LOOKUP_REQUESTS))

@@ -7,6 +7,8 @@ one pass however wide it is, and a long chain needs no more passes than the loga
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions.expressions import named
@@ -14,21 +16,22 @@ from ledgerloom.operators.joins import skew_join
 from ledgerloom.sources.scratch import Scratchpad, materialize
 
 
-def connected_components(memberships: DataFrame) -> DataFrame:
+def connected_components(memberships: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Give each ``member`` the number of its ``component``: all members linked to it through groups.
 
     ``memberships`` has the columns ``member`` and ``group_id``. The result also has ``groups``, which counts
-    every group at exactly one of its members.
+    every group at exactly one of its members. Rows that differ in the columns ``within`` belong to separate graphs,
+    which are all contracted in the same passes; no two of them share a component's number.
     """
     # Members are numbered once and the numbers written, so that the passes move numbers instead of long ids.
-    members = memberships.select("member").distinct()
-    members = materialize(members.selectExpr("member", "monotonically_increasing_id() AS vertex"))
-    numbered = skew_join(memberships, members, ["member"]).select("vertex", "group_id")
+    members = memberships.select(*within, "member").distinct()
+    members = materialize(members.selectExpr("*", "monotonically_increasing_id() AS vertex"))
+    numbered = skew_join(memberships, members, [*within, "member"]).select(*within, "vertex", "group_id")
 
     # A group becomes a star around its lowest member, so n members cost n links and not n squared.
-    anchors = numbered.groupBy("group_id").agg(*named(anchor="min(vertex)"))
+    anchors = numbered.groupBy(*within, "group_id").agg(*named(anchor="min(vertex)"))
     stars = materialize(
-        skew_join(numbered, anchors, ["group_id"])
+        skew_join(numbered, anchors, [*within, "group_id"])
         .groupBy("anchor", "vertex")
         .agg(*named(groups="count(DISTINCT IF(vertex = anchor, group_id, NULL))"))
     )
@@ -36,7 +39,7 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     return (
         members.join(label_components(links), "vertex", "left")
         .join(stars.where("anchor = vertex"), "vertex", "left")
-        .selectExpr("member", "coalesce(component, vertex) AS component", "coalesce(groups, 0) AS groups")
+        .selectExpr(*within, "member", "coalesce(component, vertex) AS component", "coalesce(groups, 0) AS groups")
     )
 
 
