@@ -8,6 +8,7 @@ over as many files as they need. The number of buckets is kept in the root, so a
 from __future__ import annotations
 
 import logging
+from collections import defaultdict
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -112,11 +113,15 @@ class BulkGraph:
             resolved = scratch / "records"
             records.hint("rebalance", "block_month").write.partitionBy("block_month").parquet(resolved.path)
             source = self.spark.read.schema(records.schema).parquet(resolved.path)
+            expected: dict[int, dict[str, _Tally]] = defaultdict(dict)
+            for month, kind, count in source.groupBy("block_month", "kind").count().collect():
+                expected[month][kind] = _Tally(count)
             if start_empty:
                 self._withdraw_all()
                 self._pin_buckets()
-            for month in months or sorted({*self.root.partitions("block_month"), *resolved.partitions("block_month")}):
-                if failure := self._build_month(month, source.where(f"block_month = {month:d}"), max_id_bytes):
+            for month in months or sorted({*self.root.partitions("block_month"), *expected}):
+                records = source.where(f"block_month = {month:d}")
+                if failure := self._build_month(month, records, expected[month], max_id_bytes):
                     logger.error("month %d is not published: %s", month, failure)
                     return BulkBuild(published, month, failure)
                 published.append(month)
@@ -133,9 +138,10 @@ class BulkGraph:
                 publication.withdraw(f"block_month={month}")
             publication.withdraw(BUCKETS_FILE)
 
-    def _build_month(self, month: int, records: DataFrame, max_id_bytes: int | None) -> str | None:
+    def _build_month(
+        self, month: int, records: DataFrame, expected: dict[str, _Tally], max_id_bytes: int | None
+    ) -> str | None:
         """Publish a month, or say why it failed."""
-        expected = {kind: _Tally(count) for kind, count in records.groupBy("kind").count().collect()}
         with publishing(self.root) as publication:
             staged = publication.staging / "months"
             if expected:
