@@ -59,12 +59,17 @@ def ledger_edges(ledger: DataFrame, credit_coin: str = "txid") -> DataFrame:
     )
 
 
-def distinct_edges(ledger: DataFrame, table: Table) -> DataFrame:
-    """The rows of one edge table. Of several credits that claim one rank, the last position wins."""
+def claimed_edges(ledger: DataFrame, table: Table) -> DataFrame:
+    """The ``ledger_edges`` of one table, as they are stored. Of several credits that claim one rank, the last wins."""
     edges = ledger_edges(ledger.where(IS_DEBIT if table.name == INPUT_EDGES.name else IS_CREDIT))
     if table.name == OUTPUT_EDGES.name:
         edges = first_per_key(edges, table.key, ["source_index DESC"])
-    return edges.withColumn("value", edges["value"].cast("double")).selectExpr(*table.columns)
+    return edges.withColumn("value", edges["value"].cast("double"))
+
+
+def distinct_edges(ledger: DataFrame, table: Table) -> DataFrame:
+    """The rows of one edge table."""
+    return claimed_edges(ledger, table).selectExpr(*table.columns)
 
 
 def store_records(transactions: DataFrame, ledger: DataFrame) -> DataFrame:

@@ -8,10 +8,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.graph.index import rebuild_index
 from ledgerloom.ledger.blocks import table_totals
 from ledgerloom.ledger.listings import LEDGER_LISTING
 from ledgerloom.ledger.unfold import block_figures
-from ledgerloom.plans import block_sync, graph_exchange, graph_sync, ledger_upkeep, rebuild
+from ledgerloom.plans import (
+    backfill,
+    block_sync,
+    graph_exchange,
+    graph_repair,
+    graph_sync,
+    ledger_upkeep,
+    rebuild,
+    rollback,
+    store_repair,
+)
 from ledgerloom.plans.graph_bulk import BulkGraph
 from ledgerloom.sources.graph_csv import CsvFolders
 from ledgerloom.sources.scratch import scratch_folder
@@ -97,3 +108,28 @@ def bulk_rebuild_graph(spark: SparkSession, root: str) -> DataFrame:
     if build.failure:
         raise rebuild.CountMismatch(f"month {build.failed_month}: {build.failure}")
     return bulk.monthly_totals()
+
+
+def rebuild_graph_indexes(spark: SparkSession, root: str) -> DataFrame:
+    """The entries under each key of the graph's six lookups, as read back from their files."""
+    return rebuild_index(Warehouse(spark, root), Warehouse.scratch(spark)).key_totals()
+
+
+def repair_store(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and amounts per table before and after each height that failed its audit was reloaded."""
+    return store_repair.repair_store(Warehouse(spark, root), Warehouse.scratch(spark)).changes
+
+
+def roll_back_stale_blocks(spark: SparkSession, root: str) -> DataFrame:
+    """Each stored block's place in the chain, and what it holds once those that lost to a rival are taken out."""
+    return rollback.roll_back_stale_blocks(Warehouse(spark, root), Warehouse.scratch(spark)).blocks
+
+
+def backfill_prevouts(spark: SparkSession, root: str) -> DataFrame:
+    """Each stored or waiting input after it was completed from the output that it spends."""
+    return backfill.backfill_prevouts(Warehouse(spark, root), Warehouse.scratch(spark))
+
+
+def repair_graph(spark: SparkSession, root: str) -> DataFrame:
+    """The vertices and edges that had to be added, corrected or removed for the graph to agree with the store."""
+    return graph_repair.repair_graph(Warehouse(spark, root), Warehouse.scratch(spark)).repairs
