@@ -27,9 +27,3 @@ def calendar_columns(prefix: str, seconds: str) -> dict[str, str]:
         f"{prefix}_date": utc_date(seconds),
         f"{prefix}_month": utc_month(seconds),
     }
-
-
-def parse_unix_seconds(text: str) -> str:
-    """Unix seconds from text that holds them, a date, or a date and time in UTC; else null."""
-    moment = f"try_cast({text} AS TIMESTAMP_NTZ)"
-    return f"coalesce(try_cast({text} AS BIGINT), timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01', {moment}))"

@@ -2,19 +2,40 @@
 
 from __future__ import annotations
 
+import logging
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.functions.amounts import amount_of_text, total
-from ledgerloom.functions.calendar import calendar_columns, parse_unix_seconds
+from ledgerloom.functions import lenient
+from ledgerloom.functions.calendar import calendar_columns
 from ledgerloom.functions.expressions import named
 from ledgerloom.sources.reports import CSV_DIALECT
+from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.tables import COINS, LEDGER, TEXT, struct
 
+logger = logging.getLogger(__name__)
+
 # The height of a line that names none. No sync starts this low, so such a line stops nothing.
 UNKNOWN_HEIGHT = -1
 
 _CALENDAR = calendar_columns("address", "block_time")
-_DUMPED = [name for name in LEDGER.columns if name not in (*_CALENDAR, "ingest_seq")]
+DUMP_COLUMNS = [name for name in LEDGER.columns if name not in _CALENDAR]
+NUMBER_COLUMNS = [name for name in DUMP_COLUMNS if LEDGER.schema[name].dataType != TEXT]
+
+
+@dataclass(frozen=True)
+class LedgerDump:
+    """A dump's ``rows`` as loaded, each with its number of ``defaulted_fields``, and that number per column."""
+
+    rows: DataFrame
+    defaulted: dict[str, int]
+
+    def ledger_rows(self, first_ingest_seq: int) -> DataFrame:
+        """The rows with all columns of the ledger, in their own order of arrival but after all earlier arrivals."""
+        (lowest,) = self.rows.selectExpr("coalesce(min(ingest_seq), 0)").first()
+        arrival = f"ingest_seq + {first_ingest_seq - lowest:d}L AS ingest_seq"
+        return self.rows.fillna("").selectExpr("* EXCEPT (ingest_seq)", arrival).select("*", *named(**_CALENDAR))
 
 
 def read_documents(spark: SparkSession, path: str, first_fetch_seq: int = 0) -> DataFrame:
@@ -33,33 +54,28 @@ def read_documents(spark: SparkSession, path: str, first_fetch_seq: int = 0) ->
     )
 
 
-def read_ledger_dump(spark: SparkSession, path: str, file_format: str, ingest_seq: int = 0) -> DataFrame:
-    """Ledger rows from CSV with a header or from JSON lines, in which any field may be text.
+def load_ledger_dump(spark: SparkSession, path: str, file_format: str, exact_amounts: bool = False) -> LedgerDump:
+    """One row for each row of CSV files with a header, or of JSON lines, in which any field may be text.
 
-    A field that is absent or unreadable becomes 0 or ``''`` and is named in the extra column ``defaulted``.
-    A dump has no order of arrival, so it should hold only one row per key and revision.
+    A number or time that is absent, or that ``functions.lenient`` cannot read, becomes 0 and is counted; a true 0 is
+    not. Amounts are doubles unless ``exact_amounts`` is set. Texts stay as they are, but CSV has no null text.
     """
     if file_format == "json":
-        fields = spark.read.schema(struct(**dict.fromkeys(_DUMPED, TEXT))).json(path)
+        fields = spark.read.schema(struct(**dict.fromkeys(DUMP_COLUMNS, TEXT))).json(path)
     else:
         fields = spark.read.options(header="true", escape=CSV_DIALECT["escape"], multiLine="true").csv(path)
-    parsed = {name: _parse(name, name if name in fields.columns else "string(NULL)") for name in _DUMPED}
-    unreadable = ", ".join(f"IF({value} IS NULL, '{name}', NULL)" for name, value in parsed.items())
-    typed = fields.select(*named(**parsed, defaulted=f"array_compact(array({unreadable}))")).fillna(0).fillna("")
-    return typed.select("*", *named(**_CALENDAR, ingest_seq=f"{ingest_seq:d}L"))
-
-
-def summarise_dump(rows: DataFrame) -> DataFrame:
-    """What ``read_ledger_dump`` took in, per month and combination of ``defaulted`` fields."""
-    return rows.groupBy("address_month", *named(defaulted="array_join(defaulted, ',')")).agg(
-        *named(ledger_rows="count(*)", value_sum=total("value")),
-        *named(last_height="max(block_height)", last_time="max(block_time)"),
-    )
+        absent = (f"'' AS {name}" for name in DUMP_COLUMNS if name not in fields.columns)
+        fields = fields.selectExpr("*", *absent).select(*DUMP_COLUMNS).fillna("")
 
+    def converted(name: str) -> str:
+        if name not in NUMBER_COLUMNS:
+            return name
+        if LEDGER.schema[name].dataType == COINS:
+            return lenient.amount_in(name) if exact_amounts else lenient.double_in(name)
+        return lenient.unix_seconds_in(name) if name == "block_time" else lenient.integer_in(name)
 
-def _parse(column: str, text: str) -> str:
-    """A column's text in its declared type, null if it cannot be read."""
-    if column == "block_time":
-        return parse_unix_seconds(text)
-    by_type = {TEXT: text, COINS: amount_of_text(text)}
-    return by_type.get(LEDGER.schema[column].dataType, f"try_cast({text} AS BIGINT)")
+    parsed = materialize(fields.select(*named(**{name: converted(name) for name in DUMP_COLUMNS})))
+    defaulted = parsed.select(*named(**{name: f"count_if({name} IS NULL)" for name in NUMBER_COLUMNS})).first().asDict()
+    logger.info("fields of %s that became 0: %s", path, defaulted)
+    unreadable = " + ".join(f"int({name} IS NULL)" for name in NUMBER_COLUMNS)
+    return LedgerDump(parsed.selectExpr("*", f"{unreadable} AS defaulted_fields").fillna(0), defaulted)

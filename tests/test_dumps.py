@@ -8,11 +8,11 @@ from decimal import Decimal
 import pytest
 
 from ledgerloom.cli.main import main
-from ledgerloom.sources.dumps import UNKNOWN_HEIGHT, read_documents, read_ledger_dump
+from ledgerloom.sources.dumps import DUMP_COLUMNS, UNKNOWN_HEIGHT, load_ledger_dump, read_documents
 from ledgerloom.sources.reports import write_report
 from ledgerloom.sources.tables import LEDGER
-from tests.chain import END_OF_JANUARY, FEBRUARY, document, sound_chain, store_rows
-from tests.comparing import column, rows
+from tests.chain import DAY, END_OF_JANUARY, FEBRUARY, document, sound_chain, store_rows
+from tests.comparing import rows
 
 
 def test_lines_become_replies_in_order_even_if_they_are_cut_off(spark, tmp_path):
@@ -28,10 +28,10 @@ def test_a_ledger_survives_being_dumped_and_added(warehouse, target, tmp_path, f
     ledger = warehouse(**store_rows(sound_chain())).read(LEDGER)
     dump = write_report(ledger, str(tmp_path), "dump", file_format)
     assert main(["add-ledger", dump, "--format", file_format, "--store", target.root.path]) == 0
-    assert rows(target.read(LEDGER).drop("ingest_seq")) == rows(ledger.drop("ingest_seq"))
+    assert rows(target.read(LEDGER)) == rows(ledger)
 
 
-def test_loose_fields_are_converted_and_unreadable_ones_named(spark, tmp_path):
+def test_loose_fields_are_converted_and_unreadable_ones_counted(spark, tmp_path):
     cases = [
         (str(END_OF_JANUARY), "1e-8", END_OF_JANUARY, "0.00000001"),
         ("2023-01-31 23:59:59", "0.000000025", END_OF_JANUARY, "0.00000002"),
@@ -41,7 +41,44 @@ def test_loose_fields_are_converted_and_unreadable_ones_named(spark, tmp_path):
     ]
     lines = [f"{index},{time},{value}" for index, (time, value, _, _) in enumerate(cases)]
     (tmp_path / "dump.csv").write_text("\n".join(["source_index,block_time,value", *lines]))
-    found = read_ledger_dump(spark, str(tmp_path), "csv")
+    dump = load_ledger_dump(spark, str(tmp_path), "csv", exact_amounts=True)
     expected = [(index, time, Decimal(value), "") for index, (_, _, time, value) in enumerate(cases)]
-    assert rows(found, "source_index", "block_time", "value", "address") == expected
-    assert column(found.where("array_contains(defaulted, 'value')"), "source_index") == [3, 4]
+    assert rows(dump.rows, "source_index", "block_time", "value", "address") == expected
+    assert [dump.defaulted[name] for name in ("source_index", "block_time", "value", "revision")] == [0, 1, 2, 5]
+
+
+SOUND_ROW = (" ann ", "input", "", 'q"uo', "b,1", 7, END_OF_JANUARY, "two\nlines", 2, 0, 1.5, -1.5, 3, 9)
+
+# The fields that are written differently, what they are loaded as, and how many of them were defaulted.
+ALTERATIONS = [
+    ({}, {}, 0),
+    ({"block_time": "2023-01-31 23:59:59"}, {}, 0),
+    ({"block_time": "2023-01-31T23:59:59.750Z"}, {}, 0),
+    ({"block_time": "2023-01-31"}, {"block_time": FEBRUARY - DAY}, 0),
+    ({"block_time": "1969-12-31T23:59:58.750Z"}, {"block_time": -2}, 0),
+    ({"block_time": "1970-01-01", "value": "0", "revision": "-0"}, {"block_time": 0, "value": 0, "revision": 0}, 0),
+    ({"value": "NaN", "value_delta": "-inf"}, {"value": 0, "value_delta": 0}, 2),
+    ({"value": "1d", "value_delta": "1e999"}, {"value": 0, "value_delta": 0}, 2),
+    ({"value": "+15E-1", "value_delta": "-.15e1", "utxo_vout": "+02"}, {}, 0),
+    ({"utxo_vout": "", "revision": None}, {"utxo_vout": 0, "revision": 0}, 2),
+    ({"block_height": "7.5", "ingest_seq": str(2**63)}, {"block_height": 0, "ingest_seq": 0}, 2),
+    ({"block_height": " 7 ", "block_time": f"\t{END_OF_JANUARY} ", "value": " 1.5 ", "ingest_seq": " 9"}, {}, 0),
+    *(
+        ({"block_time": text}, {"block_time": 0}, 1)
+        for text in ("unknown", "2023-01", "2023-1-5", "2023-02-30", "2023-01-01 24:00:00", "2023-01-01T00:00:00+02:00")
+    ),
+]
+
+
+def test_every_alteration_of_a_row_is_loaded_as_stated(spark, tmp_path):
+    def row(index: int, changes: dict) -> dict:
+        return dict(zip(DUMP_COLUMNS, SOUND_ROW)) | {"source_index": index} | changes
+
+    lines = [json.dumps(row(index, written)) for index, (written, _, _) in enumerate(ALTERATIONS)]
+    (tmp_path / "dump.json").write_text("\n".join(lines * 2))
+    dump = load_ledger_dump(spark, str(tmp_path), "json")
+    expected = [(*row(index, loaded).values(), count) for index, (_, loaded, count) in enumerate(ALTERATIONS)]
+    assert sorted(rows(dump.rows)) == sorted(expected * 2)
+    assert dump.defaulted == dict(
+        block_height=2, block_time=12, utxo_vout=2, source_index=0, value=4, value_delta=4, revision=2, ingest_seq=2
+    )
