@@ -21,7 +21,7 @@ from ledgerloom.sources.scratch import materialize
 # Txids are hashes, so their first digit splits off a stable three sixteenths for measuring the error.
 HELD_OUT_DIGITS = ("0", "1", "2")
 SMALLEST_FEE = 1e-8
-MAX_PERIODS = 256
+PERIODS = 48
 RIDGE_PENALTY = 1e-3
 
 _TIME_OF_DAY = f"2 * pi() * pmod(block_time, {SECONDS_PER_DAY}) / {SECONDS_PER_DAY}"
@@ -38,11 +38,14 @@ FEATURES = {
 }
 
 
-def expected_fees(transactions: DataFrame) -> DataFrame:
+def expected_fees(transactions: DataFrame, periods: int = PERIODS) -> DataFrame:
     """Predict the fee of every current transaction that mints no coins, also where the fee is unknown.
 
-    The model learns from positive fees that are not ``held_out``, and predicts within their range.
+    The model learns from positive fees that are not ``held_out``, and predicts within their range. Time is cut
+    into ``periods`` with equally many examples, each with its own level of fees; a longer history wants more of them.
     """
+    if periods < 2:
+        raise ValueError("time is cut into at least two periods")
     examples = materialize(
         transactions.where(f"NOT {MINTS_COINS}")
         .selectExpr("*", f"left(txid, 1) IN ({quoted(HELD_OUT_DIGITS)}) AS held_out")
@@ -53,26 +56,20 @@ def expected_fees(transactions: DataFrame) -> DataFrame:
             *named(log_fee="IF(held_out, NULL, ln(fee))", time="CAST(block_time AS DOUBLE)", **FEATURES),
         )
     )
-    shares = ", ".join(str(step / MAX_PERIODS) for step in range(MAX_PERIODS))
-    count, lowest, highest, times = (
+    shares = ", ".join(str(period / periods) for period in range(1, periods))
+    lowest, highest, times = (
         examples.where("log_fee IS NOT NULL")
-        .selectExpr("count(*)", "min(log_fee)", "max(log_fee)", f"approx_percentile(time, array({shares}))")
+        .selectExpr("min(log_fee)", "max(log_fee)", f"approx_percentile(time, array({shares}))")
         .first()
     )
     if lowest == highest:
         expected = f"{SMALLEST_FEE if lowest is None else math.exp(lowest)!r}D"
     else:
-        examples = _predict(examples, _period_starts(times, count))
+        examples = _predict(examples, sorted(set(times)))
         expected = f"exp(least(greatest(prediction, {lowest!r}D), {highest!r}D))"
     return examples.selectExpr("txid", "fee", "held_out", f"{expected} AS expected_fee")
 
 
-def _period_starts(time_quantiles: list[float], examples: int) -> list[float]:
-    """Cut time into periods with equally many examples; more examples afford more periods."""
-    periods = min(math.ceil(2 * examples ** (1 / 3)), MAX_PERIODS)
-    return sorted({time_quantiles[period * MAX_PERIODS // periods] for period in range(1, periods)})
-
-
 def _predict(examples: DataFrame, period_starts: list[float]) -> DataFrame:
     splits = [-math.inf, *period_starts, math.inf]
     dated = Bucketizer(splits=splits, inputCol="time", outputCol="period").transform(examples)
