@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import sys
 
+from pyspark.sql import DataFrame
+
 from ledgerloom.cli.framework import (
     BAD_ARGUMENTS,
     FAILURE,
@@ -19,17 +21,19 @@ from ledgerloom.cli.framework import (
     positive,
     report_options,
 )
+from ledgerloom.functions.expressions import record, rows_of
+from ledgerloom.functions.ranges import HeightRange
+from ledgerloom.graph.index import rebuild_index
 from ledgerloom.operators.frames import scalar
-from ledgerloom.plans import block_sync, graph_exchange, graph_sync, ledger_upkeep, rebuild
+from ledgerloom.plans import block_sync, graph_exchange, graph_sync, intake, ledger_upkeep, rebuild
 from ledgerloom.plans.graph_bulk import DEFAULT_BUCKETS, BucketsChanged, BulkGraph
 from ledgerloom.sources import dumps, tables
 from ledgerloom.sources.graph_csv import CsvFolders
 from ledgerloom.sources.warehouse import FILES_PER_BATCH
 from ledgerloom.streaming import blocks, graph, views
-from ledgerloom.streaming.changes import ChangeFeed
 from ledgerloom.streaming.runner import POLL_SECONDS, Follower
 
-# Streaming jobs that read a table, and those that read the ledger's change feed, which they share.
+# Streaming jobs that need only a table's new rows, and views that are worked out again from the stored ledger.
 TABLE_FOLLOWERS = {
     "node": (tables.NODE_REPLIES, blocks.follow_node),
     "blocks": (tables.NESTED_BLOCKS, blocks.follow_blocks),
@@ -37,10 +41,8 @@ TABLE_FOLLOWERS = {
     "graph": (tables.LEDGER, graph.follow_ledger_into_graph),
     "first-appearances": (tables.LEDGER, views.track_first_appearances),
 }
-FEED_FOLLOWERS = {
-    "balances": views.track_balances,
-    "block-activity": views.track_block_activity,
-    "unspent-coins": views.track_unspent_coins,
+LEDGER_VIEWS = {
+    "balances": views.BALANCES, "block-activity": views.BLOCK_ACTIVITY, "unspent-coins": views.UNSPENT_COINS
 }
 
 COMPACTABLE = {
@@ -52,10 +54,13 @@ COMPACTABLE = {
         tables.ADDRESS_VERTICES,
         *tables.WIDE_EDGE_TABLES,
         tables.REJECTED_REPLIES,
+        intake.REPLY_LOG,
+        intake.HELD_REPLIES,
         tables.SKIPPED_LEDGER_ROWS,
         blocks.BLOCK_FINDINGS,
         views.FIRST_APPEARANCES,
         views.BALANCES,
+        views.MONTHLY_CHANGES,
         views.BLOCK_ACTIVITY,
         views.UNSPENT_COINS,
     )
@@ -63,6 +68,10 @@ COMPACTABLE = {
 
 FILES = option("files", "a file, a folder or a pattern")
 FOLDER = option("--folder", "the root of the monthly folders", required=True)
+POLLING = (
+    option("--poll-interval", "seconds between looks for new files", type=positive, default=POLL_SECONDS),
+    flag("--once", "take in what is there, then end"),
+)
 
 
 @command(FILES)
@@ -76,9 +85,10 @@ def add_documents(run: Invocation) -> None:
 def add_ledger(run: Invocation) -> None:
     """Add a text dump of an address ledger to the store's ledger, and count the fields that were unreadable."""
     ingest_seq = scalar(run.store.read(tables.LEDGER, missing_ok=True), "coalesce(max(ingest_seq) + 1, 0)")
-    rows = dumps.read_ledger_dump(run.spark, run.args.files, run.args.format, ingest_seq)
-    run.store.append(tables.LEDGER, rows)
-    run.report("defaulted_fields", rows.selectExpr("explode(defaulted) AS field").groupBy("field").count())
+    dump = dumps.load_ledger_dump(run.spark, run.args.files, run.args.format, exact_amounts=True)
+    run.store.append(tables.LEDGER, dump.ledger_rows(ingest_seq))
+    counts = (record(field=f"'{name}'", count=f"{count:d}L") for name, count in dump.defaulted.items())
+    run.report("defaulted_fields", run.spark.sql(f"SELECT {rows_of(counts)}"))
 
 
 @command(TARGET, *HEIGHTS, flag("--dry-run", "parse and count, but write nothing"), *report_options())
@@ -146,6 +156,13 @@ def merge_graph(run: Invocation) -> None:
     run.report("edges", graph_sync.merge_edges(run.store, run.target).groupBy("edge_type", "outcome").count())
 
 
+@command(option("--buckets", "the number of buckets of ids; one per gigabyte of the graph by default", type=positive))
+def index_graph(run: Invocation) -> None:
+    """Rebuild the lookups that searches use to read only the vertices and edges which they ask for."""
+    indexed = rebuild_index(run.store, run.store, run.args.buckets)
+    print(f"{indexed.folder.path}: {indexed.buckets} buckets")
+
+
 @command(FOLDER, *MONTHS, flag("--superseded", "export superseded and repeated rows too"), *report_options())
 def export_csv(run: Invocation) -> None:
     """Write vertices and edges as monthly folders of CSV files for a graph loader."""
@@ -186,12 +203,11 @@ def bulk_rebuild(run: Invocation) -> int:
 
 
 @command(
-    option("jobs", "what to keep current", nargs="+", choices=[*TABLE_FOLLOWERS, *FEED_FOLLOWERS]),
+    option("jobs", "what to keep current", nargs="+", choices=[*TABLE_FOLLOWERS, *LEDGER_VIEWS]),
     TARGET,
-    option("--poll-interval", "seconds between looks for new files", type=positive, default=POLL_SECONDS),
+    *POLLING,
     option("--files-per-batch", "the most files to take in at a time", type=positive, default=FILES_PER_BATCH),
     option("--state-partitions", "how to split the state; the session's shuffle partitions by default", type=positive),
-    flag("--once", "take in what is there, then end"),
 )
 def follow(run: Invocation) -> None:
     """Keep tables current as files arrive in the store, resuming where the last follower stopped."""
@@ -200,8 +216,36 @@ def follow(run: Invocation) -> None:
     for name, (table, start) in TABLE_FOLLOWERS.items():
         if name in args.jobs:
             start(run.store.stream(table, args.files_per_batch), follower)
-    if feed_jobs := [start for name, start in FEED_FOLLOWERS.items() if name in args.jobs]:
-        feed = ChangeFeed(run.store.stream(tables.LEDGER, args.files_per_batch), follower)
-        for start in feed_jobs:
-            start(feed)
+    for name, view in LEDGER_VIEWS.items():
+        if name in args.jobs:
+            views.track(view, run.store, follower, args.files_per_batch)
+    follower.wait()
+
+
+@command(
+    TARGET,
+    *POLLING,
+    option("--start", "the first height; by default it is found from the stored tip", type=int),
+    option("--per-commit", "the most replies to store at a time", type=positive, default=intake.REPLIES_PER_COMMIT),
+    *report_options(),
+)
+def catch_up_and_follow(run: Invocation) -> int:
+    """Load the replies at hand from the tip on, then follow new ones. Exits with 1 if a height is left unreadable."""
+    args, start = run.args, HeightRange(run.args.start).start
+    follower = Follower(run.target, args.poll_interval, args.once)
+    taken = blocks.catch_up_and_follow(run.store, follower, start, args.per_commit)
     follower.wait()
+    return _report_holes(run, taken.log())
+
+
+@command(*report_options())
+def held_replies(run: Invocation) -> int:
+    """List a followed store's unreadable heights and the replies behind them. Exits with 1 if there are any."""
+    return _report_holes(run, run.store.read(intake.REPLY_LOG, missing_ok=True))
+
+
+def _report_holes(run: Invocation, log: DataFrame) -> int:
+    holes = intake.unreadable_heights(log)
+    run.report("unreadable_heights", holes.orderBy("height"))
+    run.report("waiting_replies", intake.waiting_replies(log).drop("outcome").orderBy("fetch_seq"))
+    return SUCCESS if holes.isEmpty() else FAILURE

@@ -8,12 +8,15 @@ from argparse import ArgumentParser
 from collections.abc import Sequence
 
 import ledgerloom
-from ledgerloom.cli import audits, loading, questions
+from ledgerloom.cli import audits, loading, questions, repairs
 from ledgerloom.cli.framework import BAD_ARGUMENTS, SUCCESS, Command, Invocation
 from ledgerloom.functions.ranges import InvalidRange
 
 COMMANDS = [
-    item for module in (loading, audits, questions) for item in vars(module).values() if isinstance(item, Command)
+    item
+    for module in (loading, audits, repairs, questions)
+    for item in vars(module).values()
+    if isinstance(item, Command)
 ]
 
 

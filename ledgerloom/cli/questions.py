@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from ledgerloom.catalog import QUERIES
 from ledgerloom.cli.framework import MONTHS, Invocation, command, flag, month, option, positive, report_options
-from ledgerloom.graph import distances, neighbors, paths, summaries, traversal
+from ledgerloom.functions.ranges import InvalidRange
+from ledgerloom.graph import clusters, distances, investigation, neighbors, paths, summaries, traversal
+from ledgerloom.graph.index import open_graph
 from ledgerloom.ledger import activity, balances, coins, listings, lookups
 from ledgerloom.operators.frames import union_all
 from ledgerloom.sources.tables import (
     ADDRESS_REQUESTS,
-    EDGE_TABLES,
     HEADERS,
     INPUTS,
     LEDGER,
@@ -38,6 +39,14 @@ MISSING_ADDRESS_SIDES = {
 
 ADDRESS = option("address", "an address, without the prefix of its vertex id")
 FAR_END = option("to_address", "the address at the far end")
+CONDITIONS = (
+    option("--txid", "a transaction id"),
+    option("--block-hash", "a block hash"),
+    option("--height-from", "the lowest height", type=int),
+    option("--height-to", "the highest height", type=int),
+    option("--time-from", "the earliest block time, in Unix seconds", type=int),
+    option("--time-to", "the latest block time, in Unix seconds", type=int),
+)
 
 
 def _one_request(run: Invocation, table: Table) -> DataFrame:
@@ -59,27 +68,41 @@ def address(run: Invocation) -> None:
     run.report(run.args.view, ADDRESS_VIEWS[run.args.view](rows))
 
 
-@command(
-    option("table", "where to look", choices=SEARCHABLE),
-    option("--txid", "a transaction id"),
-    option("--block-hash", "a block hash"),
-    option("--height-from", "the lowest height", type=int),
-    option("--height-to", "the highest height", type=int),
-    option("--time-from", "the earliest block time, in Unix seconds", type=int),
-    option("--time-to", "the latest block time, in Unix seconds", type=int),
-    *report_options("json"),
-)
+@command(option("table", "where to look", choices=SEARCHABLE), *CONDITIONS, *report_options("json"))
 def lookup(run: Invocation) -> None:
     """Find the current rows of a transaction, a block, a range of heights or a span of time."""
     table, request = SEARCHABLE[run.args.table], _one_request(run, LOOKUP_REQUESTS)
-    rows = run.store.read(table)
     if table.versioned:
-        found = lookups.match_current_rows(rows, table, request)
+        found = lookups.match_current_rows(run.store.stored(table), request)
     else:
-        found = lookups.match_requests(rows, request)
+        found = open_graph(run.store).find_vertices(request)
     run.report(table.name, found.drop("request_id"))
 
 
+@command(*CONDITIONS, flag("--graph", "cluster the graph's edges instead, without amounts"), *report_options())
+def investigate(run: Invocation) -> None:
+    """Show who is connected within a transaction, a block or a range, with amounts, times and balances."""
+    if all(vars(run.args)[name] is None for name in LOOKUP_REQUESTS.properties):
+        raise InvalidRange("name a transaction, a block, heights or times")
+    request = _one_request(run, LOOKUP_REQUESTS)
+    if run.args.graph:
+        found = clusters.requested_clusters(open_graph(run.store), request)
+    else:
+        found = investigation.investigate(run.store.stored(LEDGER), request)
+    run.report("investigation", found.drop("request_id").orderBy(F.desc("cluster_addresses"), "cluster_id"))
+
+
+@command(
+    option("ids", "vertex ids, each with its prefix", nargs="+"),
+    flag("--reverse", "list the edges that arrive instead"),
+    *report_options(),
+)
+def edges(run: Invocation) -> None:
+    """List the edges that leave some vertices."""
+    ids = run.spark.range(1).select(F.explode(F.lit(run.args.ids)).alias("vid"))
+    run.report("edges", neighbors.edges_of(open_graph(run.store), ids, run.args.reverse))
+
+
 @command(
     ADDRESS,
     option("--hops", "how far to look", type=positive, default=3),
@@ -89,11 +112,11 @@ def lookup(run: Invocation) -> None:
 def neighborhood(run: Invocation) -> None:
     """List the addresses within some hops of an address."""
     start = run.spark.range(1).select(F.lit(run.args.address).alias("address"))
-    inputs, outputs = map(run.store.read, EDGE_TABLES)
+    graph = open_graph(run.store)
     if run.args.edges:
-        run.report("one_hop", neighbors.one_hop(inputs, outputs, start))
+        run.report("one_hop", neighbors.one_hop(graph, start))
     else:
-        reached = traversal.neighborhoods(inputs, outputs, start, run.args.hops)
+        reached = traversal.neighborhoods(graph, start, run.args.hops)
         run.report("neighborhood", reached.where("hops > 0").orderBy("hops", "neighbor_vid"))
 
 
@@ -101,7 +124,7 @@ def neighborhood(run: Invocation) -> None:
 def distance(run: Invocation) -> None:
     """Tell how many hops lead from one address to another."""
     request = _one_request(run, ADDRESS_REQUESTS)
-    found = distances.hop_distances(*map(run.store.read, EDGE_TABLES), request, run.args.hops)
+    found = distances.hop_distances(open_graph(run.store), request, run.args.hops)
     run.report("distance", found.drop("request_id"))
 
 
@@ -117,9 +140,9 @@ def find_paths(run: Invocation) -> None:
     """List the paths from one address to another."""
     args, store = run.args, run.store
     request = _one_request(run, ADDRESS_REQUESTS)
-    found = paths.find_paths(*map(store.read, EDGE_TABLES), request, 2 * args.hops, shortest_only=not args.all)
+    found = paths.find_paths(open_graph(store), request, 2 * args.hops, shortest_only=not args.all)
     if args.amounts:
-        listed = paths.itemize_paths(found, store.read(TX_VERTICES), store.read(LEDGER))
+        listed = paths.itemize_paths(found, store.read(TX_VERTICES), store.stored(LEDGER))
     else:
         listed = paths.describe_paths(found)
     run.report("paths", listed.drop("request_id"))

@@ -56,6 +56,8 @@ def answer(sound, tmp_path, capsys):
         "bulk-rebuild --folder unused --buckets 0",
         "month-counts --from-month 2023 --to-month 202301",
         "query no_such_query",
+        "investigate",
+        "catch-up-and-follow --target unused --start -1",
     ],
 )
 def test_bad_arguments_exit_with_2(sound, line):
@@ -72,7 +74,10 @@ def test_from_replies_to_a_verified_graph_in_one_warehouse(tmp_path, answer):
         (f"sync-blocks --target {store} --start 1", 1),
         ("verify-sync --strict", 0),
         ("verify-sums --strict", 0),
-        ("verify-counts --height 1", 1),
+        ("verify-counts --height 1", 0),
+        (f"catch-up-and-follow --target {store} --once", 1),
+        ("held-replies", 1),
+        (f"repair-store --target {store}", 0),
         ("verify-counts --start 0 --stop 3 --current", 0),
         ("compact block_headers block_txs tx_inputs tx_outputs address_ledger", 0),
         ("verify-counts", 0),
@@ -82,6 +87,8 @@ def test_from_replies_to_a_verified_graph_in_one_warehouse(tmp_path, answer):
         (f"sync-graph --target {store}", 0),
         ("compact tx_vertices input_to_tx", 0),
         ("verify-graph --require-chains", 0),
+        (f"repair-graph --target {store}", 0),
+        ("index-graph --buckets 2", 0),
         (f"follow balances --target {store} --once", 0),
     ]:
         assert run(store, line) == status, line
@@ -102,6 +109,8 @@ def test_the_other_writing_commands_run(sound, tmp_path):
         f"blocks-to-graph {target}",
         f"merge-blocks {target}",
         f"merge-graph {target}",
+        f"roll-back {target}",
+        f"backfill-prevouts {target}",
         f"export-csv {folder} --from-month 202212 --to-month 202302",
         f"import-csv {folder} {target} --month 202212",
         f"bulk-rebuild --folder {tmp_path / 'bulk'} --month 202301",
@@ -125,6 +134,13 @@ def test_address_counts_as_csv(sound, tmp_path):
         ('address profile "o\'brien"', ["address"], []),
         ("lookup block_txs --height-from 1 --height-to 1", ["txid"], [("t1",), ("t2",)]),
         ("lookup tx_vertices --block-hash b2", ["vid"], [("tx:t3",)]),
+        ("edges tx:t1 addr:bob --reverse", ["src", "dst"], [("addr:ann", "tx:t1"), ("tx:t1", "addr:bob")]),
+        (
+            "investigate --txid t3",
+            ["address", "cluster_id", "spent", "balance"],
+            [("cy", "cy", 19, 0), ("dee", "cy", 0, 18.5)],
+        ),
+        ("investigate --height-from 3 --graph", ["address_vid", "cluster_txs"], [("addr:ann", 1)]),
         ("neighborhood ann --hops 2", ["neighbor_vid", "hops"], [("addr:bob", 1), ("addr:cy", 2)]),
         ("neighborhood bob --edges", ["neighbor_vid", "edge_rank"], [("addr:cy", 1)]),
         ("find-paths ann dee --hops 2", ["path"], []),
