@@ -4,8 +4,9 @@ German words are longer than English ones, and a source of tables has more symbo
 document is not held to fixed cutoffs but to *fences* set well outside the quartiles of its own language and
 source. Unlike a cut at a percentile, fences reject nothing from a source that has no outliers.
 
-The quartiles come from KLL sketches, which can be stored and merged with those of later crawls. They are exact
-up to ``SKETCH_SIZE`` documents; beyond, they are off by under 0.1% in rank and differ that much between runs.
+The quartiles come from DDSketches (Masson, Rim and Lee, 2019), which count values in buckets of equal width on a
+logarithmic scale. A sketch is a few rows that can be stored, and merged with those of later crawls by adding up. Its
+quartiles are within ``RELATIVE_ERROR`` of the true ones, and the same however the documents are partitioned or merged.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.expressions import first_label, named, record
+from ledgerloom.functions.expressions import first_label, named, record, rows_of
 from ledgerloom.llm.columns import fields_of, let, reads, whole_text
 from ledgerloom.operators.joins import broadcast_if_small, skew_join
 from ledgerloom.sources.scratch import materialize
@@ -29,9 +30,11 @@ WINDOW_WORDS = 3
 # Too short to judge, or mostly repetition: no language or source makes up for that.
 BASE_FAILED = "n_words < 50 OR 100 * n_repeat_words > 50 * n_words"
 
-SKETCH_SIZE = 4096
+RELATIVE_ERROR = 0.001
 FENCE_SPREADS = 4.0
-MIN_GROUP_DOCUMENTS = 100
+
+# A bucket ends at this many times the value at which it begins.
+_GROWTH = f"{(1 + RELATIVE_ERROR) / (1 - RELATIVE_ERROR)!r}D"
 
 
 class Signal(NamedTuple):
@@ -80,32 +83,41 @@ def measure(docs: DataFrame) -> DataFrame:
 
 
 def sketch_signals(measured: DataFrame) -> DataFrame:
-    """Per ``lang`` and ``source``, the number of ``documents`` with words and a quantile sketch of each signal."""
-    sketches = {name: f"kll_sketch_agg_double({signal.value}, {SKETCH_SIZE})" for name, signal in SIGNALS.items()}
-    return measured.where("n_words > 0").groupBy("lang", "source").agg(*named(documents="count(*)", **sketches))
+    """Per ``lang``, ``source`` and ``signal``, the ``documents`` with words in each ``bucket``; that of 0 is null."""
+    values = rows_of(record(signal=f"'{name}'", value=signal.value) for name, signal in SIGNALS.items())
+    return (
+        measured.where("n_words > 0")
+        .selectExpr("lang", "source", values)
+        .groupBy("lang", "source", "signal", *named(bucket=f"ceil(log({_GROWTH}, value))"))
+        .agg(*named(documents="count(*)"))
+    )
 
 
-def fit_fences(
-    sketches: DataFrame, spreads: float = FENCE_SPREADS, min_documents: int = MIN_GROUP_DOCUMENTS
-) -> DataFrame:
-    """Per ``lang`` and ``source``, ``fences`` that lie ``spreads`` interquartile ranges outside the quartiles.
+def fit_fences(sketches: DataFrame, spreads: float = FENCE_SPREADS) -> DataFrame:
+    """Per ``lang`` and ``source``, ``fences`` that lie ``spreads`` interquartile ranges outside its own quartiles.
 
-    ``sketches`` may stack the results of several calls of ``sketch_signals``. A source with fewer than
-    ``min_documents`` in a language gets the fences of that whole language.
+    ``sketches`` may stack the results of several calls of ``sketch_signals``. A group is held to its own documents
+    however few they are, so one that is alone in its group is never an outlier.
     """
 
+    def quartile(name: str, quarters: int) -> str:
+        middle = f"coalesce(2 * pow({_GROWTH}, bucket) / ({_GROWTH} + 1), 0D)"
+        return f"min(IF(signal = '{name}' AND 4 * so_far >= {quarters} * total, {middle}, NULL))"
+
     def fence(name: str) -> str:
-        lower, upper = (f"kll_sketch_get_quantile_double({name}, {rank}D)" for rank in (0.25, 0.75))
+        lower, upper = quartile(name, 1), quartile(name, 3)
         margin = f"{spreads:f}D * greatest({upper} - {lower}, {SIGNALS[name].least_spread}D)"
         return record(low=f"{lower} - {margin}" if SIGNALS[name].two_sided else "0D", high=f"{upper} + {margin}")
 
-    fences = record(**{name: fence(name) for name in SIGNALS})
-    merged = named(**{name: f"kll_merge_agg_double({name}, {SKETCH_SIZE})" for name in SIGNALS})
-    sources = sketches.groupBy("lang", "source").agg(*named(documents="sum(documents)"), *merged)
-    languages = sources.groupBy("lang").agg(*merged).selectExpr("struct(lang) AS language", f"{fences} AS general")
-    sources = sources.selectExpr("lang", "source", "documents", "struct(lang) AS language", f"{fences} AS own")
-    chosen = f"IF(documents >= {min_documents:d}, own, general) AS fences"
-    return skew_join(sources, languages, ["language"]).selectExpr("lang", "source", "documents", chosen)
+    sketch = "PARTITION BY lang, source, signal"
+    ranks = named(so_far=f"sum(documents) OVER ({sketch} ORDER BY bucket)", total=f"sum(documents) OVER ({sketch})")
+    return (
+        sketches.groupBy("lang", "source", "signal", "bucket")
+        .agg(*named(documents="sum(documents)"))
+        .select("*", *ranks)
+        .groupBy("lang", "source")
+        .agg(*named(documents="max(total)", fences=record(**{name: fence(name) for name in SIGNALS})))
+    )
 
 
 @reads("lang", "source", *COUNTS)

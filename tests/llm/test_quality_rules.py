@@ -1,12 +1,13 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from ledgerloom.llm import queries
-from ledgerloom.llm.quality_rules import drop_low_quality, fit_fences, judge, measure, sketch_signals
+from ledgerloom.llm.quality_rules import COUNTS, SIGNALS, drop_low_quality, fit_fences, judge, measure, sketch_signals
 from ledgerloom.llm.tables import read_table
 from tests.comparing import column, executed_plan, rows
 from tests.llm.corpus import frame, prose, tally, with_extras
@@ -50,11 +51,49 @@ def test_what_is_an_outlier_in_one_source_is_usual_in_another(spark):
     judged = judge(with_extras(measure(frame(spark, essays + tables + strays)), "kept", "fences", "peers"))
     assert rows(judged.where("NOT kept"), "doc_id", "reason", "fences") == [
         (2000, "symbols", "fences"),
-        (2001, "symbols", "fences"),
         (2002, "shouting", "fences"),
     ]
 
 
+def test_sources_of_like_texts_get_like_verdicts_whatever_their_size(spark):
+    essays = [(number, prose(number), "en", "essays") for number in range(400)]
+    tables = [(None, tabular(number), "en", f"{size} tables") for size in (1, 9, 99, 100) for number in range(size)]
+    assert judge(measure(frame(spark, essays + tables))).where("NOT kept").isEmpty()
+
+
+@pytest.mark.parametrize("tables", ["sample_root", "odd_root"])
+def test_verdicts_are_those_of_exact_quartiles(spark, request, tables):
+    judged = judge(measure(read_table(spark, request.getfixturevalue(tables), "documents")).drop("text"))
+    groups = defaultdict(list)
+    for lang, source, *doc in rows(
+        judged.where("n_words > 0"),
+        "lang",
+        "source",
+        "kept",
+        "base_failed",
+        *(signal.value for signal in SIGNALS.values()),
+    ):
+        groups[lang, source].append(doc)
+    least_spreads, two_sided = np.array([signal[1:] for signal in SIGNALS.values()]).T
+    for docs in map(np.array, groups.values()):
+        kept, base_failed, values = docs[:, 0] > 0, docs[:, 1] > 0, docs[:, 2:]
+        lower, upper = np.quantile(values, [0.25, 0.75], axis=0, method="inverted_cdf")
+        margins = 4 * np.maximum(upper - lower, least_spreads)
+        inside = (values <= upper + margins) & (values >= (lower - margins) * two_sided)
+        assert np.array_equal(kept, inside.all(axis=1) & ~base_failed)
+
+
+def test_fences_do_not_depend_on_how_many_documents_are_partitioned(spark):
+    counts = [f"pmod(xxhash64(id, '{name}'), 5000) + 1 AS {name}" for name in COUNTS]
+    fences = [
+        fit_fences(
+            sketch_signals(spark.range(0, 200_000, 1, tasks).selectExpr("'en' AS lang", "'web' AS source", *counts))
+        )
+        for tasks in (1, 13)
+    ]
+    assert fences[0].collect() == fences[1].collect()
+
+
 def test_sketches_of_parts_merge_into_the_fences_of_the_whole(spark):
     measured = measure(frame(spark, [(number, prose(number), "en", "web") for number in range(120)]))
     parts = sketch_signals(measured.where("doc_id < 50")).union(sketch_signals(measured.where("doc_id >= 50")))
