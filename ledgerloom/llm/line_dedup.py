@@ -19,6 +19,7 @@ from ledgerloom.functions.expressions import named
 from ledgerloom.llm.columns import BLANKS, ascii_lower, let, only, reads, row_key, whole_text
 from ledgerloom.operators.frames import union_all
 from ledgerloom.operators.joins import broadcast_if_small, skew_join
+from ledgerloom.operators.versions import first_per_key
 from ledgerloom.session import session_settings
 from ledgerloom.sources.folders import Location, pinned, publishing
 from ledgerloom.sources.scratch import materialize, materialized, scratch_folder
@@ -143,13 +144,16 @@ def hash_lines(docs: DataFrame) -> DataFrame:
 
 
 @reads("doc_id", "text")
-def drop_common_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, batches: int = BATCHES) -> DataFrame:
+def drop_common_lines(
+    docs: DataFrame, min_documents: int = MIN_DOCUMENTS, batches: int = BATCHES, copies_count_once: bool = False
+) -> DataFrame:
     """Remove from every ``text`` the lines that ``min_documents`` or more of the documents have.
 
     The corpus is counted in ``batches``, so that no count shuffles more than a batch's distinct lines; their number
     does not affect the result. ``n_lines`` (before) and ``n_dropped`` are added, replacing columns of those names.
 
     Every row stays and counts as a document, even if it repeats another or has a null or repeated ``doc_id``.
+    With ``copies_count_once``, rows of equal text count as one, so that a text cannot erase itself by being copied.
     A line counts once per document, and blank lines always stay. A null text is one empty line and comes back
     empty, as does a text that loses all its lines. Texts may have any length. No rows give no rows.
     """
@@ -157,12 +161,13 @@ def drop_common_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, batch
         raise ValueError("there must be at least one batch")
     spark = docs.sparkSession
     with scratch_folder(spark) as folder:
-        hashed = hash_lines(docs).withColumn("batch", F.pmod(F.xxhash64("key"), F.lit(batches)))
+        hashed = hash_lines(docs).withColumn("batch", F.pmod("key.text_hash", F.lit(batches)))
         hashed.write.partitionBy("batch").parquet((folder / "hashed").path)
         hashed = spark.read.schema(hashed.schema).parquet((folder / "hashed").path)
         runs = LineRuns(spark, (folder / "runs").path, min_documents)
         for batch in range(batches):
-            runs.add(hashed.where(F.col("batch") == batch), batch)
+            counted = hashed.where(F.col("batch") == batch)
+            runs.add(first_per_key(counted, ["key.text_hash"], ["key"]) if copies_count_once else counted, batch)
         return _without_lines(docs, hashed, runs.common())
 
 
