@@ -5,7 +5,9 @@ All but the last return the columns that they were given.
 
 The stages treat odd rows as their operators do. Null, empty and very short texts go in the first stage. Null
 and repeated ids, languages and sources are carried along, repeated rows are reduced to one in the third stage,
-long texts are cut only in the last, and no documents give no pieces.
+long texts are cut only in the last, and no documents give no pieces. Of several copies, that with the lowest id
+stays, and a tie goes by the hash of the text. Further columns pass through unchanged, whatever their names; only in
+the last stage does a piece's own column take the place of a namesake.
 
 As a script, this keeps every stage's result in an output folder and goes on from there after a stop.
 """
@@ -18,15 +20,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.columns import reads
+from ledgerloom.llm.columns import fields_of, reads
 from ledgerloom.llm.decontamination import drop_contaminated
 from ledgerloom.llm.line_dedup import drop_common_lines
 from ledgerloom.llm.near_dedup import drop_near_duplicates
 from ledgerloom.llm.packing import cut_pieces, pack
-from ledgerloom.llm.quality_rules import drop_low_quality
+from ledgerloom.llm.quality_rules import WORD, drop_low_quality
 from ledgerloom.llm.stages import OtherRun, run_stages
 from ledgerloom.llm.tables import read_documents, read_table
 from ledgerloom.llm.tokens import Encoding
+from ledgerloom.llm.workers import batches_of_one_block
 from ledgerloom.session import build_session
 from ledgerloom.sources.scratch import Scratchpad, materialize
 
@@ -37,7 +40,10 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that ten or more documents share, and bring ``n_chars`` up to date."""
+    """Remove the lines that ten or more different texts share, and bring ``n_chars`` up to date.
+
+    Exact copies count once, since the next stage is to keep one of them whole. A text left without words goes.
+    """
     return _without_common_lines(docs)
 
 
@@ -73,7 +79,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     *filters, (_, last_stage) = STAGES
     docs = read_documents(spark, sf_dir)
-    with Scratchpad() as pad:
+    with Scratchpad() as pad, batches_of_one_block(spark):
         with pad.adopting():
             for _, stage in filters:
                 docs = pad.write(stage(spark, docs, sf_dir))
@@ -98,8 +104,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 @reads("doc_id", "text", "n_chars")
 def _without_common_lines(docs: DataFrame) -> DataFrame:
-    cleaned = drop_common_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
-    return cleaned.select(*docs.columns)
+    cleaned = drop_common_lines(docs, copies_count_once=True)
+    cleaned = cleaned.select(*cleaned.drop("text").columns, fields_of(F.struct("text")))
+    worded = cleaned.where(F.col("text").rlike(WORD))
+    return worded.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 if __name__ == "__main__":
