@@ -10,7 +10,7 @@ from ledgerloom.llm.tables import read_table
 from ledgerloom.llm.workers import ship_library
 from ledgerloom.sources.scratch import materialize, shared_folder
 from tests.comparing import column, rows
-from tests.llm.corpus import FOOTER, plain_ids, with_extras
+from tests.llm.corpus import FOOTER, frame, plain_ids, prose, with_extras
 
 
 @pytest.mark.usefixtures("without_broadcasts")
@@ -40,6 +40,14 @@ def test_each_stage_removes_what_it_is_there_for_and_nothing_else(spark, odd_roo
     assert pieces == sorted(ids[first : first + 4 * 4096] for ids in encoded for first in range(0, len(ids), 4 * 4096))
 
 
+def test_a_much_copied_text_stays_whole_once_and_an_emptied_one_goes(spark, empty_root):
+    copies = [(number, prose(77)) for number in range(12)]
+    footed = [(100 + number, f"{prose(number)}\n{FOOTER}") for number in range(9)]
+    docs = corpus_pipeline.dedup_lines(spark, frame(spark, [*copies, *footed, (200, f"{FOOTER}\n \n")]), empty_root)
+    docs = corpus_pipeline.dedup_documents(spark, materialize(docs), empty_root)
+    assert rows(docs, "doc_id", "text") == [(0, prose(77)), *((100 + number, prose(number)) for number in range(9))]
+
+
 def test_no_documents_give_no_pieces(spark, empty_root):
     pieces = corpus_pipeline.run(spark, empty_root)
     assert pieces.columns == ["doc_id", "piece", "start", "length", "ids", "sequence_id", "offset"] and pieces.isEmpty()
