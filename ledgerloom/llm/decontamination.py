@@ -1,27 +1,31 @@
 """Finding and removing the passages that training documents share with a benchmark.
 
 Each task takes its documents in shards of a few megabytes, builds an FM-index of a shard's words, and searches
-it for all windows of the benchmark. The corpus is never shuffled, and words are compared exactly, not by hash.
+it for all windows of the benchmark, which it reads from the shared folder a block at a time. So the corpus is read and
+indexed once and never shuffled, however large the benchmark is. Words are compared exactly, not by hash.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.arrays import bounds_of, owners_of, ranges
+from ledgerloom.llm.arrays import as_bytes, bounds_of, owners_of, ranges
 from ledgerloom.llm.columns import fields_of, only, reads
 from ledgerloom.llm.fm_index import FMIndex
+from ledgerloom.llm.task_files import open_file
 from ledgerloom.llm.words import FOLDED, Words, split_words
-from ledgerloom.llm.workers import batches_of_one_block, blocks, per_text, text_bytes
-from ledgerloom.sources.scratch import Scratchpad, materialize
+from ledgerloom.llm.workers import per_text, text_bytes
+from ledgerloom.sources.scratch import materialize
 
 WINDOW_WORDS = 10
 BENCHMARK_BLOCK_BYTES = 16 << 20
@@ -43,13 +47,16 @@ class _Windows:
     items: np.ndarray
     item_ids: list[str | None]
 
-    @classmethod
-    def of(cls, items: Sequence[tuple[str | None, bytes]], window_words: int) -> _Windows:
-        words = split_words([text for _, text in items], FOLDED)
-        lengths = np.minimum(words.counts, window_words)
-        counts = np.where(lengths > 0, words.counts - lengths + 1, 0)
-        starts, owners = ranges(words.bounds[:-1], counts), owners_of(counts)
-        return cls(words.vocabulary, words.ids, starts, lengths[owners], owners, [item_id for item_id, _ in items])
+
+@lru_cache(maxsize=2)
+def _read_windows(uri: str, window_words: int) -> _Windows:
+    with open_file(uri) as file:
+        items = pq.ParquetFile(file).read(use_threads=False)
+    words = split_words(as_bytes(items["text"].combine_chunks()), FOLDED)
+    lengths = np.minimum(words.counts, window_words)
+    counts = np.where(lengths > 0, words.counts - lengths + 1, 0)
+    starts, owners = ranges(words.bounds[:-1], counts), owners_of(counts)
+    return _Windows(words.vocabulary, words.ids, starts, lengths[owners], owners, items["item_id"].to_pylist())
 
 
 @reads("text")
@@ -63,8 +70,7 @@ def find_contamination(
     ``contaminated``; ``items``, the sorted distinct ``item_id`` of those found, as strings; ``spans``, the merged
     runs of hit words, with exclusive ends; and ``clean_text``, which lacks the spans.
 
-    The benchmark is broadcast in blocks of about ``block_bytes``, each of which takes a pass over the documents.
-    A finished pass frees its block and the files of the pass before it.
+    The benchmark is written as blocks of about ``block_bytes``, of which a worker holds two at a time.
 
     Null and empty texts have no words, on either side. An item with a null id hits words but is not listed.
     Every document row is searched whole and on its own, repeated or not; ``doc_id`` is not read. An empty
@@ -72,9 +78,13 @@ def find_contamination(
     """
     if window_words < 1:
         raise ValueError("a window needs at least one word")
-    items = only(benchmark, "item_id", "text").select(F.col("item_id").cast("string"), text_bytes()).toLocalIterator()
-    item_blocks = blocks(items, block_bytes, size=lambda item: len(item[0] or "") + len(item[1]))
-    return _search_blocks(docs, item_blocks, window_words).selectExpr(
+    blocks = write_blocks(benchmark, block_bytes)
+    found = per_text(
+        docs.sparkSession,
+        lambda texts: search_shard(texts, blocks, window_words),
+        f"n_words long, spans {SPANS}, items array<string>, remainder binary",
+    )
+    return docs.select("*", fields_of(found)).selectExpr(
         *docs.columns,
         "n_words",
         "aggregate(spans, 0L, (words, span) -> words + span.end_word - span.first_word) AS n_hit",
@@ -94,74 +104,60 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int =
     return find_contamination(docs, benchmark, window_words).where("NOT contaminated").select(*docs.columns)
 
 
-def _search_blocks(docs: DataFrame, item_blocks: Iterator[list], window_words: int) -> DataFrame:
-    """One pass per block. The last is left to the caller, so a benchmark of one block writes nothing."""
-
-    def shared(block: list) -> Broadcast[_Windows]:
-        return docs.sparkSession.sparkContext.broadcast(_Windows.of(block, window_words))
-
-    marked = docs.selectExpr("*", f"CAST(array() AS {SPANS}) AS spans", "CAST(array() AS array<string>) AS items")
-    block, following = next(item_blocks, []), next(item_blocks, None)
-    with Scratchpad() as pad, batches_of_one_block(docs.sparkSession):
-        while following:
-            windows = shared(block)
-            block, following = following, next(item_blocks, None)
-            write = pad.write if following else materialize
-            marked = write(_search_block(marked, docs.columns, windows).drop("remainder"))
-            pad.keep_only(marked)
-            windows.destroy()
-    return _search_block(marked, docs.columns, shared(block))
-
-
-def _search_block(marked: DataFrame, columns: Sequence[str], windows: Broadcast[_Windows]) -> DataFrame:
-    """Add what one block of the benchmark hits to the ``spans`` and ``items`` found so far."""
-    found = per_text(
-        marked.sparkSession,
-        lambda texts, spans: _search_shard(texts, spans, windows.value),
-        f"n_words long, spans {SPANS}, new_items array<string>, remainder binary",
-        F.col("spans"),
-    )
-    searched = marked.select(*columns, "items", fields_of(found))
-    return searched.withColumn("items", F.sort_array(F.array_union("items", "new_items"))).drop("new_items")
+def write_blocks(benchmark: DataFrame, block_bytes: int) -> list[str]:
+    """Deal the items into files of about equal size, and return where these lie."""
+    items = only(benchmark, "item_id", "text").select(F.col("item_id").cast("string"), text_bytes().alias("text"))
+    count, size = items.selectExpr("count(*)", "coalesce(sum(length(text)), 0)").first()
+    written = materialize(items.repartition(min(size // block_bytes, count) + 1))
+    return sorted(map(unquote, written.inputFiles()))
 
 
-def _search_shard(texts: list[bytes], earlier: pa.Array, windows: _Windows) -> pa.Array:
+def search_shard(texts: list[bytes], blocks: Sequence[str], window_words: int) -> pa.Array:
+    """Index some texts once, and search them for the windows in each of the benchmark's files."""
     words = split_words(texts, FOLDED)
     origins = bounds_of(words.counts + 1)
     index = FMIndex(np.insert(words.ids + _FIRST_WORD, words.bounds[1:], _SEPARATOR))
-    known = pc.index_in(windows.vocabulary, value_set=words.vocabulary).fill_null(-_FIRST_WORD).to_numpy()
-    rows = index.search(known[windows.word_ids] + _FIRST_WORD, windows.starts, windows.lengths)
-
-    # Windows with the same words have the same rows, and are located together as one phrase.
-    found = np.flatnonzero(rows[:, 0] < rows[:, 1])
-    phrases, phrase_of = np.unique(np.column_stack([rows[found], windows.lengths[found]]), axis=0, return_inverse=True)
-    occurrences = phrases[:, 1] - phrases[:, 0]
-    phrase, starts = owners_of(occurrences), index.locate(ranges(phrases[:, 0], occurrences))
-
-    places = pa.table({"phrase": phrase, "text": np.searchsorted(origins, starts, side="right") - 1})
-    sources = pa.table({"phrase": phrase_of.ravel(), "item": windows.items[found]})
-    items = _items_by_text(places, sources, windows.item_ids, len(texts))
-
-    shift = np.repeat(origins[:-1], earlier.value_lengths().to_numpy())
-    earlier_starts, earlier_ends = (field.to_numpy() + shift for field in earlier.flatten().flatten()[:2])
-    runs = _merged(np.append(starts, earlier_starts), np.append(starts + phrases[phrase, 2], earlier_ends))
-    spans = _spans(words, origins, *runs)
-    columns = [pa.array(words.counts), spans, items, _remainders(texts, spans)]
-    return pa.StructArray.from_arrays(columns, ["n_words", "spans", "new_items", "remainder"])
-
-
-def _items_by_text(places: pa.Table, sources: pa.Table, item_ids: list[str | None], texts: int) -> pa.Array:
-    """For each text, the ids of the items that have a phrase in it."""
+    hit_starts = hit_ends = np.empty(0, np.int64)
+    items: list[set[str | None]] = [set() for _ in texts]
+    for block in blocks:
+        windows = _read_windows(block, window_words)
+        found, rows = _occurring(windows, index, words.vocabulary)
+
+        # Windows with the same words have the same rows, and are located together as one phrase.
+        phrases, phrase_of = np.unique(np.column_stack([rows, windows.lengths[found]]), axis=0, return_inverse=True)
+        occurrences = phrases[:, 1] - phrases[:, 0]
+        phrase, starts = owners_of(occurrences), index.locate(ranges(phrases[:, 0], occurrences))
+        hit_starts, hit_ends = _merged(np.append(hit_starts, starts), np.append(hit_ends, starts + phrases[phrase, 2]))
+
+        places = pa.table({"phrase": phrase, "text": np.searchsorted(origins, starts, side="right") - 1})
+        for pair in _meetings(places, pa.table({"phrase": phrase_of.ravel(), "item": windows.items[found]})):
+            items[pair["text"]].add(windows.item_ids[pair["item"]])
+
+    spans = _spans(words, origins, hit_starts, hit_ends)
+    listed = pa.array([sorted(own - {None}) for own in items], pa.list_(pa.string()))
+    columns = [pa.array(words.counts), spans, listed, _remainders(texts, spans)]
+    return pa.StructArray.from_arrays(columns, ["n_words", "spans", "items", "remainder"])
+
+
+def _occurring(windows: _Windows, index: FMIndex, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The windows that occur in a shard, and their rows in its index. None with a word that it lacks is searched."""
+    known = pc.index_in(windows.vocabulary, value_set=vocabulary).fill_null(-_FIRST_WORD).to_numpy()
+    symbols = known[windows.word_ids] + _FIRST_WORD
+    lacking_before = bounds_of(symbols == 0)
+    possible = np.flatnonzero(lacking_before[windows.starts] == lacking_before[windows.starts + windows.lengths])
+    rows = index.search(symbols, windows.starts[possible], windows.lengths[possible])
+    occurs = rows[:, 0] < rows[:, 1]
+    return possible[occurs], rows[occurs]
+
+
+def _meetings(places: pa.Table, sources: pa.Table) -> Iterable[dict]:
+    """Each ``text`` and ``item`` that have a phrase in common."""
 
     def distinct(table: pa.Table) -> pa.Table:
         return table.group_by(table.column_names, use_threads=False).aggregate([])
 
     met = distinct(places).join(distinct(sources), "phrase", join_type="inner", use_threads=False)
-    items: list[list[str]] = [[] for _ in range(texts)]
-    for pair in distinct(met.select(["text", "item"])).to_pylist():
-        if item_ids[pair["item"]] is not None:
-            items[pair["text"]].append(item_ids[pair["item"]])
-    return pa.array(items, pa.list_(pa.string()))
+    return distinct(met.select(["text", "item"])).to_pylist()
 
 
 def _merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -46,5 +46,5 @@ def open_file(uri: str) -> pa.NativeFile:
 def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system and path for a URI as Hadoop spells it."""
     if uri.startswith(("file:", "/")):
-        return fs.LocalFileSystem(), uri.removeprefix("file:")
+        return fs.LocalFileSystem(), uri.removeprefix("file:").removeprefix("//")
     return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))

@@ -5,13 +5,14 @@ import random
 import numpy as np
 import pytest
 
+from ledgerloom.llm import decontamination
 from ledgerloom.llm.arrays import bounds_of, sort_with_order
 from ledgerloom.llm.decontamination import drop_contaminated, find_contamination
 from ledgerloom.llm.fm_index import FMIndex, suffix_array
 from ledgerloom.llm.workers import ship_library
 from ledgerloom.sources.scratch import shared_folder
 from tests.comparing import column, executed_plan, rows
-from tests.llm.corpus import LONG_TEXT, QUESTION, frame, with_extras
+from tests.llm.corpus import LONG_TEXT, QUESTION, frame, prose, with_extras
 
 
 @pytest.mark.parametrize("length, alphabet", [(1, 1), (63, 1), (64, 2), (500, 3), (500, 300)])
@@ -55,7 +56,7 @@ def test_a_text_longer_than_a_shard_is_searched_to_its_end_without_a_shuffle(spa
     assert rows(kept, "doc_id", "contaminated") == [(2, "contaminated")]
 
 
-def test_a_benchmark_of_many_blocks_leaves_the_files_of_one_pass(spark):
+def test_a_benchmark_of_many_blocks_takes_one_pass_and_writes_only_itself(spark):
     words = ["one", "two", "three", "four", "five"]
     docs = frame(spark, [(1, " and ".join(words)), (2, "clean")])
     ship_library(spark)
@@ -63,6 +64,15 @@ def test_a_benchmark_of_many_blocks_leaves_the_files_of_one_pass(spark):
     marked = find_contamination(docs, frame(spark, list(enumerate(words)), "benchmark"), block_bytes=1)
     assert len(set(shared_folder(spark).names()) - before) == 1
     assert rows(marked, "doc_id", "n_hit", "size(items)") == [(1, 5, 5), (2, 0, 0)]
+    assert executed_plan(marked).count("ArrowEvalPython") == 1
+
+
+def test_a_shard_is_indexed_once_for_all_blocks(spark, monkeypatch):
+    benchmark = frame(spark, [(number, prose(number, 12)) for number in range(9)], "benchmark").coalesce(1)
+    blocks, built = decontamination.write_blocks(benchmark, block_bytes=200), []
+    monkeypatch.setattr(decontamination, "FMIndex", lambda symbols: built.append(FMIndex(symbols)) or built[-1])
+    (found,) = decontamination.search_shard([" ".join(prose(number, 12) for number in range(9)).encode()], blocks, 10)
+    assert len(blocks) > 3 and len(built) == 1 and found["items"].as_py() == list("012345678")
 
 
 def test_an_empty_benchmark_hits_nothing(spark):
