@@ -14,7 +14,6 @@ from ledgerloom.llm.arrays import GOLDEN, bounds_of, low_bits, opens_run, ranges
 
 # A rule takes the room of about three symbols and saves one in each use.
 MIN_USES = 4
-# Sweeps end with the first one that shortens the sequence by less than this share.
 MIN_GAIN = 0.02
 
 
@@ -43,8 +42,12 @@ class Grammar(NamedTuple):
         return spelled.take(ranges(homes.take(symbols), self.lengths.take(symbols)))
 
 
-def compress(ids: np.ndarray) -> tuple[Grammar, np.ndarray]:
-    """A grammar, and the sequence of its symbols that expands to the ids."""
+def compress(ids: np.ndarray, min_gain: float = MIN_GAIN) -> tuple[Grammar, np.ndarray]:
+    """A grammar, and the sequence of its symbols that expands to the ids.
+
+    Sweeps end with the first that shortens the sequence by no more than the share ``min_gain``. With 0, they go on
+    until no pair qualifies.
+    """
     occurs = np.bincount(ids) > 0
     terminals = np.flatnonzero(occurs).astype("<u4")
     symbols = (np.cumsum(occurs, dtype=np.int32) - 1).take(ids)
@@ -53,7 +56,7 @@ def compress(ids: np.ndarray) -> tuple[Grammar, np.ndarray]:
         before = len(symbols)
         symbols, pairs = _sweep(symbols, len(lengths))
         rules, lengths = np.concatenate([rules, pairs]), np.concatenate([lengths, lengths[pairs].sum(axis=1)])
-        if len(symbols) > (1 - MIN_GAIN) * before:
+        if len(symbols) >= (1 - min_gain) * before:
             break
     return Grammar(terminals, rules, lengths), symbols
 

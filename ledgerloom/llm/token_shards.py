@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.arrays import bounds_of, low_bits
 from ledgerloom.llm.columns import only, row_key
-from ledgerloom.llm.grammar import Grammar, compress
+from ledgerloom.llm.grammar import MIN_GAIN, Grammar, compress
 from ledgerloom.llm.task_files import new_folder, open_file, write_file
 from ledgerloom.llm.tokens import ID_BYTES, Encoding
 from ledgerloom.llm.workers import BLOCK_BYTES, blocks, ship_library, text_bytes
@@ -41,12 +41,14 @@ SYMBOLS_PER_MARK = 256
 _HEADER = struct.Struct("<8s5Q")
 
 
-def write_token_shards(docs: DataFrame, folder: str, encoding: Encoding, shard_text_bytes: int = BLOCK_BYTES) -> None:
+def write_token_shards(
+    docs: DataFrame, folder: str, encoding: Encoding, shard_text_bytes: int = BLOCK_BYTES, min_gain: float = MIN_GAIN
+) -> None:
     """Encode all documents and write them to a new folder in ascending order of the whole number ``doc_id``.
 
     Every row is written, also a repeated one. Null ids come last, and equal ids go by the hash of their text.
     A null or empty text is just the end id. A document is never cut, so a very long one makes a large shard.
-    Other columns are not read. No rows give an empty manifest.
+    Other columns are not read. No rows give an empty manifest. ``min_gain`` trades time for size, as in ``compress``.
     """
     docs, root = only(docs, "doc_id", "text"), Location(docs.sparkSession, folder)
     uri = new_folder(root)
@@ -57,7 +59,8 @@ def write_token_shards(docs: DataFrame, folder: str, encoding: Encoding, shard_t
         for number, shard in enumerate(blocks(rows, shard_text_bytes, size=lambda row: len(row[1]) + 16)):
             doc_ids, texts = zip(*shard)
             encoded = encoding.encode(texts)
-            name = write_file(uri, f"shard-{task:06d}-{number:05d}", ".pairs", _shard_sections(doc_ids, encoded))
+            sections = _shard_sections(doc_ids, encoded, min_gain)
+            name = write_file(uri, f"shard-{task:06d}-{number:05d}", ".pairs", sections)
             tokens = sum(map(len, encoded)) // ID_BYTES
             yield pa.record_batch({"place": [(task << 32) + number], "file": [name], "n_tokens": [tokens]})
 
@@ -127,8 +130,8 @@ class TokenShard:
         return ids[start - self._marks[mark] : end - self._marks[mark]]
 
 
-def _shard_sections(doc_ids: Sequence[int | None], encoded: Sequence[bytes]) -> list[bytes]:
-    grammar, symbols = compress(np.frombuffer(b"".join(encoded), "<u4"))
+def _shard_sections(doc_ids: Sequence[int | None], encoded: Sequence[bytes], min_gain: float) -> list[bytes]:
+    grammar, symbols = compress(np.frombuffer(b"".join(encoded), "<u4"), min_gain)
     width, longest = len(grammar.lengths).bit_length(), int(grammar.lengths.max())
     return [
         _HEADER.pack(MAGIC, len(doc_ids), len(grammar.terminals), len(grammar.rules), len(symbols), longest),

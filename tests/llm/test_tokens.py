@@ -142,3 +142,10 @@ def test_a_task_that_dies_or_runs_twice_leaves_one_whole_file(tmp_path):
         write_file(str(tmp_path), "part", ".bin", dying())
     names = {write_file(str(tmp_path), "part", ".bin", [b"half", b" and half"]) for _ in range(2)}
     assert {path.name: path.read_bytes() for path in tmp_path.glob("part*")} == {names.pop(): b"half and half"}
+
+
+def test_without_a_least_gain_sweeps_go_on_until_no_pair_qualifies():
+    noise = np.random.default_rng(1).integers(100, 40_000, 50_000)
+    ids = np.concatenate([noise, np.tile(np.arange(64), 8)]).astype("<u4")
+    (_, hasty), (grammar, thorough) = compress(ids), compress(ids, min_gain=0)
+    assert len(thorough) < len(noise) + 64 < len(hasty) and np.array_equal(grammar.expand(thorough), ids)
