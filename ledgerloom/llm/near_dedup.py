@@ -3,6 +3,9 @@
 Exact copies are reduced to one text first. Texts that agree in a band of their signatures share a *bucket*.
 A bucket is cut into *slices* of bounded size. A task compares a *tile* of one or two slices by their whole texts
 and returns only as many links as it takes to connect the similar ones, so no step lists the pairs of a group.
+
+Pages from one template crowd into the same buckets without being near copies. Such a crowd is dealt into new buckets by
+each text's rarest shingles, which keeps the template out of it and still brings every similar pair together.
 """
 
 from __future__ import annotations
@@ -12,16 +15,17 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.expressions import named
-from ledgerloom.llm.arrays import mix
+from ledgerloom.llm.arrays import bounds_of, mix
 from ledgerloom.llm.columns import fields_of, only, reads, row_key, whole_text
 from ledgerloom.llm.dart_minhash import signatures
 from ledgerloom.llm.shingles import shingles_of, similarities
 from ledgerloom.llm.workers import batches_of_one_block, per_text, text_bytes
 from ledgerloom.operators.components import label_components
+from ledgerloom.operators.frames import union_all
 from ledgerloom.operators.joins import broadcast_if_small, skew_join
 from ledgerloom.operators.versions import first_per_key
 from ledgerloom.sources.scratch import Scratchpad, materialize, materialized
@@ -94,7 +98,7 @@ def _classes(docs: DataFrame, nearness: Nearness) -> DataFrame:
         members = members.withColumn("label", F.col("vertex"))
         first_merges = _merges(_single_slices(members), bodies, nearness)
         sliced = pad.write(_relabel(members.where("slices > 1"), first_merges))
-        second_merges = _merges(_slice_pairs(sliced, nearness), bodies, nearness)
+        second_merges = _merges(_remaining_tiles(pad, sliced, bodies, nearness), bodies, nearness)
 
         labelled = texts.selectExpr("digest", "key", "copies", "vertex AS label")
         labelled = _relabel(_relabel(labelled, first_merges), second_merges)
@@ -131,11 +135,11 @@ def _single_slices(members: DataFrame) -> DataFrame:
     return members.selectExpr("struct(bucket, pmod(xxhash64(bucket, vertex), slices)) AS tile", "vertex", "label")
 
 
-def _slice_pairs(members: DataFrame, nearness: Nearness) -> DataFrame:
-    """The comparisons that a bucket of several slices still lacks: its strays with each other and with the rest.
+def _remaining_tiles(pad: Scratchpad, members: DataFrame, bodies: DataFrame, nearness: Nearness) -> DataFrame:
+    """The comparisons that a bucket of several slices still lacks: its strays with the rest and with each other.
 
-    A stray is a text outside the bucket's largest class. The strays are sliced apart from that class, so that
-    no tile holds only texts which are known to belong together.
+    A stray is a text outside the bucket's largest class. The strays are sliced apart from that class, so that no tile
+    holds only texts which are known to belong together. If they fit in one slice, they meet in each of its tiles.
     """
     layout = (
         members.groupBy("bucket", "label")
@@ -143,22 +147,71 @@ def _slice_pairs(members: DataFrame, nearness: Nearness) -> DataFrame:
         .groupBy("bucket")
         .agg(*named(largest="max(struct(room, label))", room="sum(room)"))
         .where("room > largest.room")
-        .selectExpr(
-            "bucket",
-            "largest.label AS main_label",
-            f"ceil(largest.room / {nearness.slice_places:d}) AS main_slices",
-            f"ceil((room - largest.room) / {nearness.slice_places:d}) AS stray_slices",
+        .select("bucket", *named(main_label="largest.label"), *_slices("room - largest.room", "largest.room", nearness))
+    )
+    sided = pad.write(skew_join(members, layout, ["bucket"]).selectExpr("*", "label <> main_label AS is_left"))
+    crowd = sided.where("is_left AND left_slices > 1").select("vertex", "label", "places").distinct()
+    tiles = _crossed(sided, left_with_left=False)
+    if crowd.isEmpty():
+        return tiles
+    by_rarity = _rare_shingle_buckets(pad, skew_join(crowd, bodies, ["vertex"]), nearness)
+    return union_all(tiles, _crossed(by_rarity, left_with_left=True))
+
+
+def _rare_shingle_buckets(pad: Scratchpad, texts: DataFrame, nearness: Nearness) -> DataFrame:
+    """Buckets by prefix filtering, after Xiao, Wang, Lin and Yu, "Efficient similarity joins" (2008).
+
+    With all elements in order of rarity, two texts of similarity t share one that is among the first 1 - t of the
+    longer text's, and among the first (1 - t) / (1 + t) of the shorter text's. The latter go to the bucket's left.
+    """
+
+    def elements_of(block: list[bytes]) -> pa.Array:
+        shingles = shingles_of(block, nearness.shingle_words)
+        return pa.ListArray.from_arrays(bounds_of(shingles.totals()).astype(np.int32), shingles.elements())
+
+    listed = F.struct(per_text(texts.sparkSession, elements_of, "array<long>").alias("elements"))
+    texts = texts.withColumn("text", F.col("text").cast("string"))
+    with batches_of_one_block(texts.sparkSession):
+        sets = pad.write(texts.select("vertex", "label", "places", fields_of(listed)))
+    postings = sets.selectExpr("* EXCEPT (elements)", "size(elements) AS size", "explode(elements) AS bucket")
+    shared = postings.groupBy("bucket").agg(*named(holders="count(*)")).where("holders > 1")
+
+    # Elements that no other text has come first and are left out, so places are counted from the end.
+    from_end = "row_number() OVER (PARTITION BY vertex ORDER BY holders DESC, bucket DESC) AS from_end"
+    least_overlap = 2 * nearness.threshold / (1 + nearness.threshold)
+    prefixes = pad.write(
+        skew_join(postings, shared, ["bucket"])
+        .selectExpr("*", from_end)
+        .where(f"from_end >= floor({nearness.threshold!r}D * size)")
+        .selectExpr("bucket", "vertex", "label", "places", f"from_end >= floor({least_overlap!r}D * size) AS is_left")
+    )
+    rooms = named(left="sum(IF(is_left, ceil(places), 0))", right="sum(IF(is_left, 0, ceil(places)))")
+    layout = (
+        prefixes.groupBy("bucket")
+        .agg(
+            *rooms,
+            *named(mixed="min(label) < max(label)", content="struct(min(vertex), bit_xor(xxhash64(vertex, is_left)))"),
         )
+        .where("mixed AND left > 0")
+        .groupBy("content", *_slices("left", "right", nearness))
+        .agg(*named(bucket="min(bucket)"))
     )
+    return skew_join(prefixes, layout.drop("content"), ["bucket"])
+
+
+def _slices(left_room: str, right_room: str, nearness: Nearness) -> list[Column]:
+    size = nearness.slice_places
+    return named(left_slices=f"ceil(({left_room}) / {size:d})", right_slices=f"ceil(({right_room}) / {size:d})")
+
+
+def _crossed(members: DataFrame, left_with_left: bool) -> DataFrame:
+    """Tiles that pair each slice of a bucket's left side with each of its right side, and perhaps of its own."""
     draw = "xxhash64(vertex, bucket)"
-    own = f"IF(label = main_label, stray_slices + pmod({draw}, main_slices), pmod({draw}, stray_slices)) AS own"
-    others = "explode(sequence(0, stray_slices + IF(label = main_label, 0, main_slices) - 1)) AS other"
-    return (
-        skew_join(members, layout, ["bucket"])
-        .selectExpr("bucket", "vertex", "label", own, others)
-        .where("own <> other")
-        .selectExpr("struct(bucket, least(own, other), greatest(own, other)) AS tile", "vertex", "label")
-    )
+    own = f"IF(is_left, pmod({draw}, left_slices), left_slices + pmod({draw}, right_slices)) AS own"
+    of_left = f"sequence({'0L' if left_with_left else 'left_slices'}, left_slices + right_slices - 1)"
+    others = f"explode(IF(is_left, {of_left}, sequence(0L, left_slices - 1))) AS other"
+    paired = members.selectExpr("bucket", "vertex", "label", own, others)
+    return paired.selectExpr("struct(bucket, least(own, other), greatest(own, other)) AS tile", "vertex", "label")
 
 
 def _merges(tiles: DataFrame, bodies: DataFrame, nearness: Nearness) -> DataFrame:

@@ -25,6 +25,10 @@ class Shingles(NamedTuple):
         """The number of shingles in each text, with repeats."""
         return np.add.reduceat(self.counts, self.bounds[:-1])
 
+    def elements(self) -> np.ndarray:
+        """The texts as plain sets, end to end, in which the n-th occurrence of a shingle is an element of its own."""
+        return mix(np.repeat(self.hashes, self.counts) + ranges(0, self.counts).view(np.uint64)).view(np.int64)
+
 
 def shingles_of(texts: Sequence[bytes], size: int) -> Shingles:
     """All runs of ``size`` folded words. A shorter text is one shingle; one without words is hashed as it stands."""
@@ -50,13 +54,11 @@ def shingles_of(texts: Sequence[bytes], size: int) -> Shingles:
 def similarities(shingles: Shingles) -> np.ndarray:
     """The matrix of weighted Jaccard similarities: the sum of the lesser counts over the sum of the greater.
 
-    With the n-th occurrence of a shingle taken as an element of its own, the lesser counts are a product of
-    0/1 matrices, which need columns only for the elements that several texts have.
+    The lesser counts are a product of 0/1 matrices, which need columns only for the elements that several texts have.
     """
     totals = shingles.totals()
     texts, text_bits = len(totals), len(totals).bit_length()
-    elements = mix(np.repeat(shingles.hashes, shingles.counts) + ranges(0, shingles.counts).view(np.uint64))
-    entries = np.sort((elements.view(np.int64) << text_bits) | owners_of(totals))
+    entries = np.sort((shingles.elements() << text_bits) | owners_of(totals))
     holders = run_lengths(opens_run(entries >> text_bits))
     rows = low_bits(entries.compress(np.repeat(holders > 1, holders)), text_bits)
     holders = holders[holders > 1]

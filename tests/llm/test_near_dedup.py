@@ -1,11 +1,13 @@
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
+from ledgerloom.llm import near_dedup, queries
 from ledgerloom.llm.arrays import bounds_of, mix
 from ledgerloom.llm.dart_minhash import signatures
 from ledgerloom.llm.near_dedup import Nearness, drop_near_duplicates, near_duplicate_classes
@@ -77,6 +79,38 @@ def test_no_link_is_lost_when_buckets_are_cut_into_many_slices(spark):
     assert tally(classes.drop("kept")) == plain_classes(docs)
 
 
+def test_twice_as_many_pages_from_one_template_take_twice_the_comparisons(spark, monkeypatch):
+    """Any two pages have a similarity of 0.73, except for ten planted pairs."""
+    tile_rows, merges = Counter(), near_dedup._merges
+    for pages in (150, 300):
+        texts = [f"{prose(0, 200)} {prose(1 + page, 36)}" for page in range(pages)]
+        docs = list(enumerate([*texts, *(f"{text} and more" for text in texts[:10])]))
+
+        def counting(tiles, *rest, pages=pages):
+            tile_rows[pages] += tiles.count()
+            return merges(tiles, *rest)
+
+        monkeypatch.setattr(near_dedup, "_merges", counting)
+        classes = near_duplicate_classes(frame(spark, docs), Nearness(bands=4, band_rows=1, slice_places=8))
+        assert rows(classes.where("NOT kept"), "doc_id", "class_id") == [(pages + page, page) for page in range(10)]
+    assert tile_rows[300] < 2.2 * tile_rows[150] and tile_rows[300] < 10 * 300
+
+
+def test_every_similar_pair_of_the_sample_is_in_one_class(spark, sample_root):
+    table = pq.read_table(f"{sample_root}/documents.parquet").to_pylist()
+    shingles, holders = {doc["doc_id"]: plain_shingles(doc["text"]) for doc in table}, defaultdict(list)
+    for doc_id, own in shingles.items():
+        for shingle in own:
+            holders[shingle].append(doc_id)
+    sharing = {pair for doc_ids in set(map(tuple, holders.values())) for pair in combinations(doc_ids, 2)}
+    similar = [(one, other) for one, other in sharing if plain_similarity(shingles[one], shingles[other]) >= 0.8]
+    classes = dict(rows(queries.near_duplicates(spark, sample_root), "doc_id", "class_id"))
+    assert similar and all(classes[one] == classes[other] for one, other in similar)
+    assert {doc_id for doc_id in classes if classes[doc_id] != doc_id} <= {
+        doc_id for pair in similar for doc_id in pair
+    }
+
+
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     docs = frame(spark, [(2, "same"), (2, "same"), (3, "same"), (None, None), (None, ""), (4, "other")])
     docs = with_extras(docs, "key")
