@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.calendar import epoch_day
 from ledgerloom.functions.expressions import first_label, named
 from ledgerloom.llm.columns import fields_of, only, reads
-from ledgerloom.operators.joins import broadcast_if_small, skew_join
+from ledgerloom.llm.urls import canonical_url
+from ledgerloom.operators.joins import broadcast_if_small, prefilter, skew_join, spread_evenly
 from ledgerloom.sources.scratch import materialize
 
-# An optional scheme and user, the host (group 1), an optional port, and the path (group 2).
-URL = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?)?+(\[[0-9a-f:.]+\]|[^\s/?#:@]+)(?::\d*)?(?=[/?#]|\s*$)([^?#]*)"
 IP_ADDRESS = r"^(\[.*\]|[0-9.]+)$"
 
 ENTRY = ("list_name", "kind", "pattern")
@@ -28,22 +27,18 @@ def validity_intervals(log: DataFrame) -> DataFrame:
 
     A row of the log has a ``list_name``, its ``kind`` (``block`` or ``allow``), a ``pattern``, an ``action``
     (``add`` or ``remove``) and the time ``dated_at``. A pattern is a domain, which covers its subdomains, and may
-    go on with a path, which covers what lies below it.
+    go on with a path, which covers what lies below it. With a query as well, it covers that very path if it is asked
+    for with all those parameters. Patterns come back as ``canonical_url`` spells them.
 
     Adding what is listed, or removing what is not, changes nothing. Of an addition and a removal at the same
     instant, the removal counts. A null list name is a name; rows with any other null or unknown value are ignored.
     """
-    host, path = _host_and_path(F.col("pattern"))
+    query = "nullif(array_join(parameters, '&'), '')"
+    spelled = named(pattern=f"concat_ws('?', concat_ws('/', host, path), {query})", dated_at="timestamp(dated_at)")
     changes = (
-        only(log, *ENTRY, "action", "dated_at")
-        .where("kind IN ('block', 'allow') AND action IN ('add', 'remove') AND dated_at IS NOT NULL")
-        .where(host != "")
-        .groupBy(
-            "list_name",
-            "kind",
-            F.concat_ws("/", host, path).alias("pattern"),
-            F.col("dated_at").cast("timestamp").alias("dated_at"),
-        )
+        _with_parts(only(log, *ENTRY, "action", "dated_at"), "pattern")
+        .where("kind IN ('block', 'allow') AND action IN ('add', 'remove') AND dated_at IS NOT NULL AND host <> ''")
+        .groupBy("list_name", "kind", *spelled)
         .agg(*named(listed="bool_and(action = 'add')"))
     )
     entry = ", ".join(ENTRY)
@@ -62,26 +57,28 @@ def judge_captures(captures: DataFrame, log: DataFrame) -> DataFrame:
     The verdict is ``blocked``, ``allowed`` or ``unlisted``; ``invalid`` for a null URL or one without a host; and
     ``undated`` for a null time. The deciding entry's ``list_name``, ``pattern``, ``valid_from`` and ``valid_to``
     are added too, and all five replace columns of those names. The entry with the longest domain decides, then
-    that with the longest path; a tie goes to a block, then to the first list by name. Case is ignored.
+    that with the longest path, then that with most parameters; a tie goes to a block, then to the first list by name.
+    URLs are compared as ``canonical_url`` spells them.
 
     Every row stays, repeated or not, and a URL may have any length. An empty log leaves all unlisted.
     """
-    intervals = materialize(validity_intervals(log))
+    intervals = materialize(_filed(materialize(validity_intervals(log))))
     max_labels, max_segments = intervals.selectExpr(
-        "coalesce(max(size(split(substring_index(pattern, '/', 1), '[.]'))), 1)",
-        "coalesce(max(size(split(pattern, '/'))) - 1, 0)",
+        "coalesce(max(size(split(regexp_extract(pattern, '^[^/?]*', 0), '[.]'))), 1)",
+        "coalesce(max(size(split(substring_index(pattern, '?', 1), '/'))) - 1, 0)",
     ).first()
-    host, path = _host_and_path(F.col("url"))
-    visit = F.struct(
-        host.alias("host"),
-        F.slice(path, 1, max_segments).alias("path"),
-        F.col("fetched_at").cast("timestamp").alias("moment"),
+    key = ["host", "path", "parameters", "moment"]
+    visits = _with_parts(captures, "url").select(
+        *captures.columns,
+        "host",
+        *named(path=f"slice(path, 1, {max_segments:d})", moment="timestamp(fetched_at)"),
+        *named(parameters=f"IF(size(path) <= {max_segments:d}, parameters, array())"),
     )
-    visits, key = captures.select("*", fields_of(visit)), ["host", "path", "moment"]
-    probes = visits.select(*key).where("host <> '' AND moment IS NOT NULL").distinct()
-    probes = probes.select("*", F.inline(_covering_patterns(max_labels)))
+    distinct = visits.select(*key).where("host <> '' AND moment IS NOT NULL").distinct()
+    probes = spread_evenly(distinct, key[::-1]).select("*", F.inline(_covering_patterns(max_labels)))
+    probes = materialize(prefilter(probes, "filed_under", intervals))
 
-    precedence = "struct(-labels, -segments, kind = 'allow', list_name)"
+    precedence = "struct(-labels, -segments, -size(required), kind = 'allow', list_name, pattern)"
     decisions = _as_of(probes, intervals).groupBy(*key).agg(
         *named(entry=f"min_by(struct({', '.join(ENTRY)}, valid_from, valid_to), {precedence})")
     )
@@ -102,16 +99,33 @@ def drop_blocked(captures: DataFrame, log: DataFrame) -> DataFrame:
     return judge_captures(captures, log).where("verdict <> 'blocked'").select(*captures.columns)
 
 
+def _with_parts(rows: DataFrame, url: str) -> DataFrame:
+    """Add the ``host``, ``path`` and ``parameters`` of a column of URLs."""
+    return rows.withColumn("parts", canonical_url(F.col(url))).select(*rows.columns, fields_of(F.col("parts")))
+
+
+def _filed(intervals: DataFrame) -> DataFrame:
+    """Add each pattern's ``required`` parameters, and what it is ``filed_under``: itself with only the rarest."""
+    required = "array_remove(split(regexp_extract(pattern, '(?s)[?](.*)'), '&'), '')"
+    options = intervals.select("pattern").distinct().selectExpr("pattern", f"explode({required}) AS parameter")
+    options = options.selectExpr("pattern", "concat(substring_index(pattern, '?', 1), '?', parameter) AS option")
+    counted = skew_join(options, options.groupBy("option").agg(*named(patterns="count(*)")), ["option"])
+    rarest = counted.groupBy("pattern").agg(*named(rarest="min(struct(patterns, option)).option"))
+    return skew_join(intervals, rarest, ["pattern"], "left").selectExpr(
+        *intervals.columns, f"{required} AS required", "coalesce(rarest, pattern) AS filed_under"
+    )
+
+
 def _as_of(probes: DataFrame, intervals: DataFrame) -> DataFrame:
-    """Join each probe to the intervals of its ``pattern`` that hold its ``moment``.
+    """Join each probe to the intervals that are filed under its pattern, hold its ``moment`` and fit its parameters.
 
     Intervals first meet the distinct days on which a pattern is asked for. So a busy host's captures are spread
     over days, and each meets that day's intervals instead of the entry's whole history.
     """
     probes = probes.selectExpr("*", f"{_day('moment')} AS day")
-    days = skew_join(probes.select("pattern", "day").distinct(), broadcast_if_small(intervals), ["pattern"])
+    days = skew_join(probes.select("filed_under", "day").distinct(), broadcast_if_small(intervals), ["filed_under"])
     days = days.where(f"day >= {_day('valid_from')} AND (valid_to IS NULL OR day <= {_day('valid_to')})")
-    met = skew_join(probes, days, ["pattern", "day"])
+    met = skew_join(probes, days, ["filed_under", "day"]).where("size(array_except(required, parameters)) = 0")
     return met.where("moment >= valid_from AND (valid_to IS NULL OR moment < valid_to)")
 
 
@@ -119,23 +133,18 @@ def _day(time: str) -> str:
     return epoch_day(f"unix_seconds({time})")
 
 
-def _host_and_path(url: Column) -> tuple[Column, Column]:
-    """The host, which is empty if there is none, and the segments of the path, in lower case."""
-    plain = F.lower(F.replace(F.trim(F.coalesce(url, F.lit(""))), F.lit("\\"), F.lit("/")))
-    host = F.trim(F.regexp_extract(plain, URL, 1), F.lit("*."))
-    return host, F.array_remove(F.split(F.regexp_extract(plain, URL, 2), "/"), "")
-
-
 def _covering_patterns(max_labels: int) -> Column:
-    """Every ``pattern`` that would cover a ``host`` and ``path``, with its numbers of ``labels`` and ``segments``."""
+    """All that an entry which covers a visit may be ``filed_under``, with its ``labels`` and ``segments``."""
     host, path = F.col("host"), F.col("path")
     names = F.when(host.rlike(IP_ADDRESS), F.array(host)).otherwise(F.split(host, r"\."))
 
-    def pattern(labels: Column, segments: Column) -> Column:
-        text = F.concat_ws("/", F.array_join(F.slice(names, -labels, labels), "."), F.slice(path, 1, segments))
-        return F.struct(text.alias("pattern"), labels.alias("labels"), segments.alias("segments"))
+    def pattern(labels: Column, segments: Column, *parameter: Column) -> Column:
+        place = F.concat_ws("/", F.array_join(F.slice(names, -labels, labels), "."), F.slice(path, 1, segments))
+        text = F.concat_ws("?", place, *parameter)
+        return F.struct(text.alias("filed_under"), labels.alias("labels"), segments.alias("segments"))
 
     def of_domain(labels: Column) -> Column:
-        return F.transform(F.sequence(F.lit(0), F.size(path)), lambda segments: pattern(labels, segments))
+        folders = F.transform(F.sequence(F.lit(0), F.size(path)), lambda segments: pattern(labels, segments))
+        return F.concat(folders, F.transform("parameters", lambda parameter: pattern(labels, F.size(path), parameter)))
 
     return F.flatten(F.transform(F.sequence(F.lit(1), F.least(F.size(names), F.lit(max_labels))), of_domain))

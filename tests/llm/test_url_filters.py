@@ -81,6 +81,72 @@ def test_verdicts_match_a_replay_of_the_log(spark):
     assert column(kept, "number") == [number for number, gone in enumerate(blocked) if not gone]
 
 
+def test_no_spelling_dodges_an_entry_and_a_query_is_part_of_it(spark):
+    blocked = [
+        "blog.example/?p=7",
+        "video.example/watch?v=1&hl=en",
+        "bad.example",
+        "ok.example/secret",
+        "xn--bcher-kva.example",
+        "MÜHLE.example",
+    ]
+    changes = [("spam", "block", pattern, "add", 0) for pattern in blocked]
+    expected = {
+        "http://blog.example/": "unlisted",
+        "http://blog.example?p=7": "blocked",
+        "http://blog.example/?p=70": "unlisted",
+        "http://blog.example/a/b/c?p=7": "unlisted",
+        "http://video.example/watch?v=2&hl=en": "unlisted",
+        "http://video.example/watch?v=1": "unlisted",
+        "http://video.example/watch/more?v=1&hl=en": "unlisted",
+        "http://www.video.example/watch?t=9&HL=en&v=%31#top": "blocked",
+        "http://video.example/watch%3Fv=1&hl=en": "unlisted",
+        "http://bad.example/docs/./page": "allowed",
+        "http://bad.example/docs/../evil": "blocked",
+        "http://bad.example/docs/%2E%2e/evil": "blocked",
+        "http://b%61d.example/": "blocked",
+        "http://ok.example/%73ecret": "blocked",
+        "http://ok.example/./secret": "blocked",
+        "http://ok.example/../../x/..//secret/100%": "blocked",
+        "http://ok.example/secret+%ff": "unlisted",
+        "http://Bücher.example/": "blocked",
+        "http://xn--mhle-0ra.example/": "blocked",
+        f"http://{'ü' * 300}..example/": "unlisted",
+    }
+    log = list_log(spark, [*changes, ("reviewed", "allow", "bad.example/docs", "add", 0)])
+    assert dict(
+        rows(judge_captures(captures(spark, [(url, 1) for url in expected]), log), "url", "verdict")
+    ) == expected
+
+
+def test_verdicts_on_paths_queries_and_allow_lists_match_a_replay_too(spark):
+    draw = random.Random(2)
+
+    def drawn(parameters: int) -> tuple:
+        host, path = draw.choice(["a.example", "x.a.example"]), tuple(draw.choices("pq", k=draw.randint(0, 2)))
+        return host, path, frozenset(draw.sample(["u=1", "u=2", "v=1"], parameters))
+
+    def spelled(host: str, path: tuple, parameters: frozenset) -> str:
+        return f"{host}/{'/'.join(path)}?{'&'.join(parameters)}"
+
+    def verdict(host: str, path: tuple, parameters: frozenset, moment: int) -> str:
+        in_force = {entry: action for dated, action, entry in changes if dated <= moment}
+        covering = [
+            (len(domain), len(folder), len(required), kind + "ed")
+            for (kind, domain, folder, required), action in in_force.items()
+            if action == "add" and host.endswith(domain) and required <= parameters
+            if folder == (path if required else path[: len(folder)])
+        ]
+        return max(covering)[-1] if covering else "unlisted"
+
+    entries = [(draw.choice(["allow", "block"]), *drawn(draw.choice([0, 0, 1, 2]))) for _ in range(25)]
+    changes = [(9_000 * step, draw.choice(["add", "remove"]), draw.choice(entries)) for step in range(90)]
+    fetches = [(*drawn(draw.randint(0, 3)), draw.randrange(900_000)) for _ in range(500)]
+    log = list_log(spark, [("list", kind, spelled(*parts), action, dated) for dated, action, (kind, *parts) in changes])
+    judged = judge_captures(captures(spark, [(spelled(*fetch[:3]), fetch[3]) for fetch in fetches]), log)
+    assert rows(judged, "number", "verdict") == [(number, verdict(*fetch)) for number, fetch in enumerate(fetches)]
+
+
 def test_either_side_may_be_empty(spark):
     assert column(judge_captures(captures(spark, [("a.example", 1)]), list_log(spark, [])), "verdict") == ["unlisted"]
     assert judge_captures(captures(spark, []), list_log(spark, [("spam", "block", "a.example", "add", 0)])).isEmpty()
