@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import string
+from collections.abc import Iterator
 from typing import NamedTuple
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -21,40 +22,96 @@ class Template(NamedTuple):
     wording: str
     base: bool = False
 
-    def words(self) -> list[tuple[str, bool]]:
-        """Each word as documents are read, and whether it is in a key phrase."""
-        parts = re.split(r"[\[\]]", self.wording.translate(_ASCII_LOWER))
-        words = [(word, place % 2 == 1) for place, part in enumerate(parts) for word in re.findall(WORD, part)]
-        if not any(mandatory for _, mandatory in words):
-            raise ValueError(f"the template for {self.label} has no key phrase")
-        return words
+    def words(self) -> list[tuple[str, bool, int]]:
+        """Each word as documents are read, whether it is in a key phrase, and its ``part``, counted from 0.
 
+        A part is a key phrase with the words before it; the last one also has those after it.
+        """
+        stretches = [re.findall(WORD, text) for text in re.split(r"[\[\]]", self.wording.translate(_ASCII_LOWER))]
+        phrases = stretches[1::2]
+        if not phrases or not all(phrases):
+            raise ValueError(f"the template for {self.label} has no key phrase, or an empty one")
+        return [
+            (word, place % 2 == 1, min(place // 2, len(phrases) - 1))
+            for place, stretch in enumerate(stretches)
+            for word in stretch
+        ]
 
-# Three phrases that name a family of terms, then the usual notices and opening words of common public licences.
-TEMPLATES = (
+
+# The SPDX identifiers of common licences. Each also matches its variants with "-only" and "-or-later".
+SPDX_IDS = """
+    0BSD AGPL-3.0 Apache-1.1 Apache-2.0 Artistic-2.0 BSD-2-Clause BSD-3-Clause BSD-4-Clause BSL-1.0 BUSL-1.1 CDDL-1.0
+    EPL-1.0 EPL-2.0 EUPL-1.2 GFDL-1.3 GPL-2.0 GPL-3.0 ISC LGPL-2.0 LGPL-2.1 LGPL-3.0 MIT MPL-1.1 MPL-2.0 ODbL-1.0
+    OFL-1.1 SSPL-1.0 Unlicense Zlib
+""".split()
+
+# The conditions that Creative Commons adds to attribution, abbreviated and in full.
+CC_CONDITIONS = {
+    "nc": "NonCommercial",
+    "nc-nd": "NonCommercial-NoDerivatives",
+    "nc-sa": "NonCommercial-ShareAlike",
+    "nd": "NoDerivatives",
+    "sa": "ShareAlike",
+}
+
+# The GNU licences by label and name, each with its versions.
+GNU_LICENSES = {
+    "agpl": ("Affero General Public License", ["3"]),
+    "gfdl": ("Free Documentation License", ["1.2", "1.3"]),
+    "gpl": ("GNU General Public License", ["2", "3"]),
+    "lgpl": ("Lesser General Public License", ["2.1", "3"]),
+}
+
+# Three phrases that name a family of terms.
+_FAMILIES = (
     Template("cc-by", "[CC BY]", base=True),
     Template("gpl", "[General Public License]", base=True),
     Template("reserved", "[All rights reserved]", base=True),
+)
+
+# The usual notices and opening words of common public licences.
+_NOTICES = (
     Template("agpl", "under the terms of the [GNU Affero General Public License]"),
-    Template("apache-2.0", "Licensed under the [Apache License, Version 2.0]"),
-    Template("apache-2.0", "[SPDX-License-Identifier: Apache-2.0]"),
+    Template("apache-2.0", "Licensed under the [Apache License], Version [2.0]"),
+    Template("apache-2.0", "under the [Apache 2.0 License]"),
+    Template("artistic-2.0", "under the terms of the [Artistic License] [2.0]"),
     Template("bsd", "[Redistribution and use in source and binary forms], with or without modification, are permitted"),
+    Template("bsd", "under the [BSD License]"),
+    Template("bsd-2-clause", "[BSD 2-Clause] License"),
+    Template("bsd-3-clause", "[BSD 3-Clause] License"),
+    Template("bsl-1.0", "Distributed under the [Boost Software License], Version 1.0"),
     Template("cc-by", "under a [Creative Commons Attribution]"),
-    Template("cc-by-nc", "[CC BY-NC]"),
-    Template("cc-by-nc", "[Creative Commons Attribution-NonCommercial]"),
-    Template("cc-by-nd", "[CC BY-ND]"),
-    Template("cc-by-sa", "[CC BY-SA]"),
-    Template("cc-by-sa", "[Creative Commons Attribution-ShareAlike]"),
     Template("cc0", "[CC0 1.0] Universal"),
-    Template("gpl-2.0", "licensed under the [GNU General Public License, version 2]"),
-    Template("gpl-2.0", "[GNU General Public License] as published by the Free Software Foundation either [version 2]"),
-    Template("gpl-3.0", "licensed under the [GNU General Public License, version 3]"),
-    Template("gpl-3.0", "[GNU General Public License] as published by the Free Software Foundation either [version 3]"),
+    Template("epl-1.0", "under the terms of the [Eclipse Public License] [1.0]"),
+    Template("epl-2.0", "under the terms of the [Eclipse Public License] [2.0]"),
     Template("isc", "distribute this software for [any purpose with or without fee] is hereby granted"),
     Template("lgpl", "under the terms of the [GNU Lesser General Public License]"),
     Template("mit", "under the [MIT License]"),
     Template("mit", "[Permission is hereby granted, free of charge], to any person [obtaining a copy]"),
-    Template("mit", "[SPDX-License-Identifier: MIT]"),
     Template("mpl-2.0", "subject to the terms of the [Mozilla Public License], v. [2.0]"),
+    Template("odbl-1.0", "made available under the [Open Database License]"),
+    Template("ofl-1.1", "licensed under the [SIL Open Font License], Version [1.1]"),
     Template("unlicense", "This is [free and unencumbered software] released into the public domain"),
 )
+
+
+def _named_licenses() -> Iterator[Template]:
+    yield from _NOTICES
+    for short, full in CC_CONDITIONS.items():
+        yield Template(f"cc-by-{short}", f"[CC BY-{short}]")
+        yield Template(f"cc-by-{short}", f"[Creative Commons Attribution-{full}]")
+    for family, (name, versions) in GNU_LICENSES.items():
+        for version in versions:
+            wording = f"[{name}] as published by the Free Software Foundation, either [version {version}]"
+            yield Template(f"{family}-{float(version)}", wording)
+
+
+def _in_both_spellings(template: Template) -> list[Template]:
+    return sorted({template, template._replace(wording=template.wording.replace("License]", "Licence]"))})
+
+
+TEMPLATES = (
+    *_FAMILIES,
+    *(spelled for template in _named_licenses() for spelled in _in_both_spellings(template)),
+    *(Template(spdx_id.lower(), f"[SPDX-License-Identifier: {spdx_id}]") for spdx_id in SPDX_IDS),
+)

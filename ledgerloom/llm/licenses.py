@@ -1,10 +1,10 @@
 """Finding licence notices through a positional index of the templates' rarest words.
 
 Each text is read once, into an *outline* that keeps its licence words in their places and blanks all others.
-The outlines give every licence word its inverse document frequency. A template is indexed under the few of its
-mandatory words that are rarest in the corpus, so words like "the" are never looked up. Where all those anchors
+The outlines give every licence word its inverse document frequency. A template is indexed under the few words of its
+first key phrase that are rarest in the corpus, so words like "the" are never looked up. Where all those anchors
 stand at the right distances from each other, the whole template is held against the outline. Since a notice
-cannot lack a mandatory word, the index loses none.
+cannot lack any of them, the index loses none.
 """
 
 from __future__ import annotations
@@ -21,29 +21,30 @@ from ledgerloom.llm.license_templates import TEMPLATES, WORD, Template
 from ledgerloom.sources.scratch import materialize
 
 ANCHORS_PER_TEMPLATE = 3
-MIN_SCORE = 0.5
 
+# A later key phrase may stand anywhere from the end of the first to so many words beyond its place in the template.
+MAX_GAP_WORDS = 4
 
-def scan_licenses(
-    docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_score: float = MIN_SCORE
-) -> DataFrame:
+
+def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) -> DataFrame:
     """One row per document: ``doc_id``, ``n_words``, and its ``notices`` in the order of their first words.
 
     A notice has a ``start`` in words from 0, a ``label``, whether its template is a ``base`` one, and a ``score``:
-    the share of the template's words, weighted by their rarity, that stand in their places. It needs all key
-    phrases and ``min_score``. Notices may overlap, and all are listed. Case (A-Z) and ASCII punctuation are ignored.
+    the share of the template's words, weighted by their rarity, that stand in their places beside its key phrases.
+    It needs all those phrases and nothing else, so other documents can change its score but never its label. Notices
+    may overlap, and all are listed. Case (A-Z) and ASCII punctuation are ignored.
 
     Null and empty texts have no words; others are read whole. Every row is a document of its own, even if it is
     repeated or its ``doc_id`` is null. Other columns are not read. No rows give no rows. All that is broadcast
     without a check of its size is bounded by the templates' words.
     """
-    vocabulary = sorted({word for template in templates for word, _ in template.words()})
+    vocabulary = sorted({word for template in templates for word, *_ in template.words()})
     outlines = materialize(_outlines(only(docs, "doc_id", "text"), vocabulary))
     candidates = _candidates(outlines, materialize(_postings(outlines, templates)))
 
     def notices(words: Column) -> Column:
         checked = F.transform("candidates", lambda candidate: _notice(words, candidate))
-        return F.sort_array(F.filter(checked, lambda notice: notice["score"] >= min_score))
+        return F.sort_array(F.filter(checked, lambda notice: notice["score"].isNotNull()))
 
     found = F.when(F.isnotnull("candidates"), let(_outline_words(), notices)).otherwise(F.array())
     return outlines.join(candidates, "number", "left").select("doc_id", "n_words", found.alias("notices"))
@@ -66,26 +67,29 @@ def _outlines(docs: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
 def _postings(outlines: DataFrame, templates: Sequence[Template]) -> DataFrame:
     """A row for each word of each template, with its ``offset`` there, its ``idf``, and whether it is an ``anchor``."""
     rows = [
-        dict(template=number, label=template.label, base=template.base, offset=offset, word=word, mandatory=mandatory)
+        dict(template=number, label=template.label, base=template.base, offset=offset)
+        | dict(word=word, mandatory=mandatory, part=part)
         for number, template in enumerate(templates)
-        for offset, (word, mandatory) in enumerate(template.words())
+        for offset, (word, mandatory, part) in enumerate(template.words())
     ]
-    schema = "array<struct<template int, label string, base boolean, offset int, word string, mandatory boolean>>"
+    members = "template int, label string, base boolean, offset int, word string, mandatory boolean, part int"
+    schema = f"array<struct<{members}>>"
     words = outlines.sparkSession.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), schema)))
     present = outlines.select(F.explode(F.array_distinct(F.split("outline", " +"))).alias("word"))
     frequencies = present.groupBy("word").agg(*named(documents="count(*)"))
-    rarity = "row_number() OVER (PARTITION BY template ORDER BY mandatory DESC, idf DESC, offset)"
+    rarity = "row_number() OVER (PARTITION BY template ORDER BY mandatory DESC, part, idf DESC, offset)"
     return (
         words.join(F.broadcast(frequencies), "word", "left")
         .selectExpr(*words.columns, f"ln(1 + {outlines.count() + 1:d} / (coalesce(documents, 0) + 1)) AS idf")
-        .selectExpr("*", f"mandatory AND {rarity} <= {ANCHORS_PER_TEMPLATE} AS anchor")
+        .selectExpr("*", f"mandatory AND part = 0 AND {rarity} <= {ANCHORS_PER_TEMPLATE} AS anchor")
     )
 
 
 def _candidates(outlines: DataFrame, postings: DataFrame) -> DataFrame:
     """For each document that has any, the templates and starts on which all of a template's anchors agree."""
     templates = postings.groupBy("template", "label", "base").agg(
-        *named(anchors="count_if(anchor)", words="sort_array(collect_list(struct(offset, word, mandatory, idf)))")
+        *named(anchors="count_if(anchor)", first_end="max(IF(mandatory AND part = 0, offset + 1, NULL))"),
+        *named(words="sort_array(collect_list(struct(offset, word, mandatory, part, idf)))"),
     )
     return (
         outlines.select("number", F.posexplode(_outline_words()).alias("place", "word"))
@@ -95,24 +99,37 @@ def _candidates(outlines: DataFrame, postings: DataFrame) -> DataFrame:
         .agg(*named(anchors="count(*)"))
         .join(F.broadcast(templates), ["template", "anchors"])
         .groupBy("number")
-        .agg(*named(candidates="collect_list(struct(start, label, base, words))"))
+        .agg(*named(candidates="collect_list(struct(start, label, base, first_end, words))"))
     )
 
 
 def _notice(words: Column, candidate: Column) -> Column:
     """A candidate held against a document's words. Its score is null if a key phrase is missing."""
 
-    def in_place(expected: Column) -> Column:
-        return F.get(words, candidate["start"] + expected["offset"]).eqNullSafe(expected["word"])
-
     def weight(entries: Column) -> Column:
         return F.aggregate(entries, F.lit(0.0), lambda total, entry: total + entry["idf"])
 
-    has_key_phrases = F.forall(candidate["words"], lambda expected: in_place(expected) | ~expected["mandatory"])
-    score = weight(F.filter(candidate["words"], in_place)) / weight(candidate["words"])
+    def weight_in_place(entries: Column, shift: Column) -> Column:
+        def in_place(expected: Column) -> Column:
+            return F.get(words, candidate["start"] + expected["offset"] + shift).eqNullSafe(expected["word"])
+
+        has_key_phrase = F.forall(entries, lambda expected: in_place(expected) | ~expected["mandatory"])
+        return F.when(has_key_phrase, weight(F.filter(entries, in_place)))
+
+    def best_weight(entries: Column) -> Column:
+        own_start = F.filter(entries, lambda entry: entry["mandatory"])[0]["offset"]
+        later_shifts = F.sequence(candidate["first_end"] - own_start, F.lit(MAX_GAP_WORDS))
+        shifts = F.when(entries[0]["part"] == 0, F.array(F.lit(0))).otherwise(later_shifts)
+        return F.array_max(F.transform(shifts, lambda shift: weight_in_place(entries, shift)))
+
+    def with_part(total: Column, part: Column) -> Column:
+        return total + let(F.filter(candidate["words"], lambda entry: entry["part"] == part), best_weight)
+
+    found = F.aggregate(F.array_distinct(candidate["words"]["part"]), F.lit(0.0), with_part)
+    score = F.round(found / weight(candidate["words"]), 12)
     return F.struct(
         F.greatest(candidate["start"], F.lit(0)).cast("long").alias("start"),
         candidate["label"].alias("label"),
         candidate["base"].alias("base"),
-        F.when(has_key_phrases, score).alias("score"),
+        score.alias("score"),
     )

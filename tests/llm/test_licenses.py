@@ -1,13 +1,13 @@
 from __future__ import annotations
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 
 from ledgerloom.llm import queries
 from ledgerloom.llm.license_templates import TEMPLATES, Template
-from ledgerloom.llm.licenses import MIN_SCORE, scan_licenses
+from ledgerloom.llm.licenses import MAX_GAP_WORDS, scan_licenses
 from ledgerloom.llm.tables import read_table
 from tests.llm.corpus import folded_words, frame, prose, tally, with_extras
 
@@ -20,18 +20,29 @@ def plain_labels(docs: list) -> Counter:
     def weight(words: list[str]) -> float:
         return sum(math.log(1 + (len(docs) + 1) / (frequencies[word] + 1)) for word in words)
 
+    def score(wording: list[tuple], at: dict[int, str], start: int) -> float | None:
+        parts, found = defaultdict(list), 0
+        for offset, (word, mandatory, part) in enumerate(wording):
+            parts[part].append((start + offset, word, mandatory))
+        for part, entries in parts.items():
+            phrase = [(place, word) for place, word, mandatory in entries if mandatory]
+            first_end = max(place + 1 for place, _, mandatory in parts[0] if mandatory)
+            shifts = range(first_end - phrase[0][0], MAX_GAP_WORDS + 1) if part else [0]
+            shifts = [shift for shift in shifts if all(at.get(place + shift) == word for place, word in phrase)]
+            if not shifts:
+                return None
+            found += max(
+                weight([word for place, word, _ in entries if at.get(place + shift) == word]) for shift in shifts
+            )
+        return found / weight([word for word, *_ in wording])
+
     wordings = [(template, template.words()) for template in TEMPLATES]
     for doc, words in zip(docs, texts):
         at, present, notices = dict(enumerate(words)), set(words), []
         for template, wording in wordings:
-            if not all(word in present for word, mandatory in wording if mandatory):
-                continue
-            for start in range(-len(wording), len(words)):
-                met = [at.get(start + offset) == word for offset, (word, _) in enumerate(wording)]
-                if all(found or not mandatory for found, (_, mandatory) in zip(met, wording)):
-                    in_place = [word for found, (word, _) in zip(met, wording) if found]
-                    notices.append((start, template, weight(in_place) / weight([word for word, _ in wording])))
-        notices = [notice for notice in notices if notice[2] >= MIN_SCORE]
+            if all(word in present for word, mandatory, _ in wording if mandatory):
+                notices += [(start, template, score(wording, at, start)) for start in range(-len(wording), len(words))]
+        notices = [notice for notice in notices if notice[2]]
         base = [notice for notice in notices if notice[1].base]
         starts = [start for start, _, _ in base]
         labels = (",".join(sorted({template.label for _, template, _ in some})) for some in (base, notices))
@@ -57,11 +68,34 @@ def test_a_notice_may_vary_but_not_in_its_key_phrases(spark):
         "shared under the toy licence as of version 3",
         "shared under the toy licence (new) as of version 2",
         "la la la",
+        "toy licence version 2",
+        "toy licence, and then a good many other words, version 2",
     ]
     scanned = scan_licenses(with_extras(frame(spark, enumerate(texts)), "outline", "number", "Text"), templates)
     notices = {row.doc_id: [(one.start, one.label, one.score == 1) for one in row.notices] for row in scanned.collect()}
     overlapping = [(0, "echo", True), (1, "echo", True)]
-    assert notices == {0: [(7, "toy", True)], 1: [(0, "toy", False)], 2: [], 3: [], 4: overlapping}
+    whole, partial = [(0, "toy", True)], [(0, "toy", False)]
+    assert notices == {0: [(7, "toy", True)], 1: partial, 2: [], 3: whole, 4: overlapping, 5: partial, 6: []}
+
+
+def test_common_notices_get_their_labels_even_where_their_words_are_common(spark):
+    expected = {
+        "Licensed under the Apache License 2.0": {"apache-2.0"},
+        "SPDX-License-Identifier: GPL-3.0-or-later": {"gpl-3.0"},
+        "SPDX-License-Identifier: BSD-3-Clause": {"bsd-3-clause"},
+        "MIT Licence": {"mit"},
+        "MIT License Copyright (c) 2020 Somebody": {"mit"},
+        "the GNU General Public License (GPL), version 2": {"gpl", "gpl-2.0"},
+        "GNU Lesser General Public Licence version 2.1": {"lgpl", "lgpl-2.1"},
+        "CC BY-NC-SA 4.0": {"cc-by", "cc-by-nc", "cc-by-nc-sa"},
+        "An Apache helicopter needs a license, version 2.0": set(),
+    }
+    texts = [*expected, *["MIT License"] * 50]
+    labels = {
+        row.doc_id: {one.label for one in row.notices}
+        for row in scan_licenses(frame(spark, enumerate(texts))).collect()
+    }
+    assert {text: labels[number] for number, text in enumerate(expected)} == expected
 
 
 def test_a_template_needs_a_key_phrase():
