@@ -4,9 +4,11 @@ import zlib
 
 import numpy as np
 import pytest
+import xxhash
 
 from ledgerloom.llm import classifier, queries
-from ledgerloom.llm.classifier import Training, fit, score_documents, train_classifier
+from ledgerloom.llm.arrays import GOLDEN, mix
+from ledgerloom.llm.classifier import SubwordModel, Training, fit, score_documents, train_classifier
 from ledgerloom.llm.tables import read_table
 from tests.comparing import rows
 from tests.llm.corpus import LONG_TEXT, ODD_DOCUMENTS, ODD_TABLES, frame, prose, with_extras, write_corpus
@@ -51,3 +53,31 @@ def test_the_sample_keeps_within_both_bounds_and_has_whole_texts(spark, monkeypa
 def test_without_labels_every_score_is_a_half(spark):
     docs = with_extras(frame(spark, [(1, None), (2, "word")]), "score")
     assert rows(score_documents(docs, fit([], [], Training())), "doc_id", "score") == [(1, 0.5), (2, 0.5)]
+
+
+def plain_score(text: str | None, model: SubwordModel) -> float:
+    """The softmax of a document's averaged vectors, one word and one n-gram at a time."""
+
+    def vector(feature: int) -> np.ndarray:
+        (mixed,) = mix(np.array([feature % 2**64], np.uint64)).tolist()
+        return model.embeddings[(mixed >> 32) * len(model.embeddings) >> 32]
+
+    def gram_vector(gram: str) -> np.ndarray:
+        return vector(sum(ord(letter) * int(GOLDEN) ** power for power, letter in enumerate(reversed(gram))))
+
+    vectors, before = [], int(GOLDEN)
+    for word in (text or "").encode().split():
+        own, padded = xxhash.xxh3_64_intdigest(word), f" {word.decode()} "
+        grams = [padded[start : start + size] for size in (3, 4) for start in range(len(padded) - size + 1)]
+        vectors += [vector(own), vector(own - before), np.mean(list(map(gram_vector, grams)), axis=0)]
+        before = own
+    odds = np.exp((np.mean(vectors, axis=0) @ model.output if vectors else 0) + model.bias)
+    return odds[1] / odds.sum()
+
+
+def test_scores_are_the_softmax_of_averaged_word_pair_and_n_gram_vectors(spark):
+    random = np.random.default_rng(1)
+    model = SubwordModel(random.normal(size=(997, 4)) * 3, random.normal(size=(4, 2)), random.normal(size=2))
+    texts = [doc[1] for doc in ODD_DOCUMENTS if doc[1] != LONG_TEXT]
+    scores = [score for _, score in rows(score_documents(frame(spark, enumerate(texts)), model), "doc_id", "score")]
+    assert scores == pytest.approx([plain_score(text, model) for text in texts])
