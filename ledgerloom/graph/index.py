@@ -20,7 +20,7 @@ from ledgerloom.functions.ids import bucket_of
 from ledgerloom.graph.model import Graph, stack_edges
 from ledgerloom.ledger.lookups import Scope
 from ledgerloom.operators.frames import union_all
-from ledgerloom.operators.joins import Wanted
+from ledgerloom.operators.joins import Wanted, gather_if_small
 from ledgerloom.session import side_by_side
 from ledgerloom.sources.folders import Location, published, publishing
 from ledgerloom.sources.tables import GRAPH_TABLES, INPUT_EDGES, INT, TEXT, TX_VERTICES, Table
@@ -98,7 +98,7 @@ class IndexedGraph(Graph):
 
     def _in_buckets_of(self, name: str, ids: DataFrame) -> DataFrame:
         """The folders of a lookup in which some ids lie. However many those are, their buckets are a short list."""
-        buckets = ids.selectExpr(bucket_of(ids.columns[0], self.buckets)).distinct().collect()
+        buckets = gather_if_small(ids).selectExpr(bucket_of(ids.columns[0], self.buckets)).distinct().collect()
         return self._scans[name].where(F.col("bucket").isin([bucket for (bucket,) in buckets]))
 
 

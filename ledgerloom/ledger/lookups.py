@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.expressions import first_label, named
 from ledgerloom.functions.ids import tx_vid
 from ledgerloom.operators.frames import union_all
-from ledgerloom.operators.joins import Wanted, broadcast_if_small
+from ledgerloom.operators.joins import Wanted, broadcast_if_small, gather_if_small
 from ledgerloom.operators.spans import GREATEST, LEAST, Span, covering_spans, within_spans
 from ledgerloom.operators.versions import NEWEST_FIRST, VERSION, first_per_key
 from ledgerloom.session import side_by_side
@@ -76,7 +76,8 @@ def match_requests(
         matches = candidates.join(broadcast_if_small(filed), F.expr(f"{slot} = slot AND {_MEETS_REQUEST}"))
         return matches.selectExpr("request.request_id", *rows.columns)
 
-    branches = side_by_side(rows.sparkSession, match, requests.groupBy("kind").agg(*named(**extents)).collect())
+    groups = gather_if_small(requests).groupBy("kind").agg(*named(**extents)).collect()
+    branches = side_by_side(rows.sparkSession, match, groups)
     return union_all(rows.limit(0).selectExpr("bigint(NULL) AS request_id", "*"), *branches)
 
 

@@ -32,6 +32,11 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if estimated_bytes(rows) <= BROADCAST_BYTES else rows
 
 
+def gather_if_small(rows: DataFrame) -> DataFrame:
+    """Have one task read rows that are few enough to broadcast, so that summing them up takes no shuffle."""
+    return rows.coalesce(1) if estimated_bytes(rows) <= BROADCAST_BYTES else rows
+
+
 class Sieve:
     """A set of keys as a blocked Bloom filter, which is a table of at most ``SIEVE_WORDS`` pairs of numbers.
 
@@ -41,8 +46,8 @@ class Sieve:
 
     def __init__(self, rows: DataFrame, key: str) -> None:
         self._key = key
-        words = rows.groupBy(*named(_word=self._word(key))).agg(*named(_bits=f"bit_or({self._bits(key)})"))
-        self._words = F.broadcast(materialize(words))
+        by_word = gather_if_small(rows).groupBy(*named(_word=self._word(key)))
+        self._words = F.broadcast(materialize(by_word.agg(*named(_bits=f"bit_or({self._bits(key)})"))))
 
     def passing(self, rows: DataFrame, key: str | None = None) -> DataFrame:
         """All rows with one of the keys, and few others."""
@@ -70,7 +75,7 @@ class Wanted:
     """
 
     def __init__(self, rows: DataFrame, column: str) -> None:
-        values = rows.select(column).dropna()
+        values = gather_if_small(rows).select(column).dropna()
         self._column = column
         self._first = [value for (value,) in values.distinct().orderBy(column).limit(NAMED_VALUES + 1).collect()]
         self._sieve = Sieve(values, column) if len(self._first) > NAMED_VALUES else None

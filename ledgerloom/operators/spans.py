@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions.expressions import named
+from ledgerloom.operators.joins import gather_if_small
 
 SPANS_PER_SCAN = 64
 LEAST, GREATEST = -(2**63), 2**63 - 1
@@ -31,6 +32,7 @@ def covering_spans(ranges: DataFrame, lowest: str, highest: str, limit: int = SP
 
     Only the narrowest gaps are closed to get there, so an old block and the tip do not bring in all between them.
     """
+    ranges = gather_if_small(ranges)
     first, last = ranges.selectExpr(f"coalesce(min({lowest}), 0)", f"coalesce(max({lowest}), 0)").first()
     shift = max((last - first).bit_length() - _CELL_BITS, 0)
     ends = named(low=f"min(coalesce({lowest}, {LEAST}L))", high=f"max(coalesce({highest}, {GREATEST}L))")

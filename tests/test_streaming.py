@@ -195,7 +195,10 @@ def test_the_graph_follower_keeps_no_state_yet_ignores_a_stale_row_after_compact
     assert "state" not in (target.root / "_checkpoints/graph").names()
 
 
-def test_views_keep_no_state_over_many_batches_and_a_correction_reads_only_its_own_months(arrivals, target):
+def test_views_keep_no_state_and_a_correction_reads_only_its_months(arrivals, target, monkeypatch):
+    # These batches are to be treated as the small ones that they are.
+    monkeypatch.undo()
+
     def arrive(height: int, txid: str, revision: int = 0) -> None:
         placed = dict(block_height=height, block_time=FEBRUARY + 31 * DAY * height, revision=revision)
         add_file(
