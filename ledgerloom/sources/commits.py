@@ -25,6 +25,7 @@ class Commit:
         self.folder = folder
         self._added: list[str] = []
         self._replaced: list[str] = []
+        self._announced: list[str] = []
 
     def adding(self, name: str) -> Location:
         """Where to write files that are to join those in the root's folder ``name``."""
@@ -36,10 +37,16 @@ class Commit:
         self._replaced.append(name)
         return self.folder / name
 
+    def announcing(self, name: str) -> Location:
+        """Like ``adding``, but whoever sees one of these files also sees all other changes of the commit."""
+        self._announced.append(name)
+        return self.folder / name
+
     def seal(self) -> None:
         """Write down what is to be done, since the folder no longer tells once some of it is."""
         replaced = [name for name in self._replaced if (self.folder / name).exists()]
-        manifest = {"added": self._added, "replaced": replaced, "withdrawn": sorted({*self._replaced} - {*replaced})}
+        withdrawn = sorted({*self._replaced} - {*replaced})
+        manifest = {"added": self._added, "replaced": replaced, "withdrawn": withdrawn, "announced": self._announced}
         (self.folder / _MANIFEST).write_text(json.dumps(manifest))
 
 
@@ -66,15 +73,20 @@ def complete_commits(root: Location, tables: Collection[str]) -> None:
 
 
 def _carry_out(decided: Location, publication: Publication) -> None:
-    manifest = json.loads((decided / _MANIFEST).read_text())
-    for name in manifest["added"]:
+    def add(name: str) -> None:
         (publication.root / name).make_folder()
         _move_files(decided / name, publication.root / name)
+
+    manifest = json.loads((decided / _MANIFEST).read_text())
+    for name in manifest["added"]:
+        add(name)
     for name in manifest["replaced"]:
         if (decided / name).exists():
             publication.publish(name, decided / name)
     for name in manifest["withdrawn"]:
         publication.withdraw(name)
+    for name in manifest.get("announced", ()):
+        add(name)
 
 
 def _move_files(source: Location, destination: Location) -> None:

@@ -210,6 +210,10 @@ LEDGER = _store_table(
 DOWNSTREAM_TABLES = (TRANSACTIONS, INPUTS, OUTPUTS, LEDGER)
 STORE_TABLES = (HEADERS, *DOWNSTREAM_TABLES)
 
+# A stream sees only new files, so the rows that are taken out of a followed table are appended to another.
+REMOVED_LEDGER_ROWS = replace(LEDGER, name="removed_ledger_rows", month=None, sorted_by=("txid",), found_by=())
+REMOVALS = {LEDGER: REMOVED_LEDGER_ROWS}
+
 EDGE_KEY = ("src", "dst", "edge_rank")
 _EDGE = dict(src=TEXT, dst=TEXT, edge_rank=LONG)
 

@@ -19,7 +19,7 @@ from ledgerloom.sources.commits import Commit, committing, complete_commits
 from ledgerloom.sources.folders import Location, published, publishing
 from ledgerloom.sources.scratch import PARQUET_OPTIONS, Scratchpad, scratch_folder
 from ledgerloom.sources.stored import StoredRows, note_compaction
-from ledgerloom.sources.tables import FLAG, PRECEDENCE, Table
+from ledgerloom.sources.tables import FLAG, PRECEDENCE, REMOVALS, Table
 from ledgerloom.sources.upserts import UpsertLog
 
 FILES_PER_BATCH = 1000
@@ -108,8 +108,9 @@ class Warehouse:
     def stream(self, table: Table, files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
         """An appended table as a stream, so many files at a time or else all new ones. No file is too old."""
         base = self._base(table)
-        # The file source takes a folder or a pattern, so a single file is named by a pattern.
-        path = (self.root / f"{{{_base_name(table)}}}").path if base.is_file() else base.path
+        # The file source takes a folder that exists or a pattern, so anything else is named by a pattern.
+        by_pattern = base.is_file() or table in REMOVALS.values()
+        path = (self.root / f"{{{_base_name(table)}}}").path if by_pattern else base.path
         # A column that comes from folder names is read last, also if those folders only appear later.
         schema = StructType(sorted(table.schema, key=lambda field: field.name == table.month))
         reader = self.spark.readStream.schema(schema).option("maxFileAge", "36500d")
@@ -117,6 +118,10 @@ class Warehouse:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return reader.parquet(path).selectExpr(*table.columns)
 
+    def stream_with_removals(self, table: Table, files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
+        """Like ``stream``, but a row comes once more after ``Changes.remove`` has taken it out."""
+        return self.stream(table, files_per_batch).union(self.stream(REMOVALS[table], files_per_batch))
+
     @contextmanager
     def changing(self, *tables: Table) -> Iterator[Changes]:
         """Change some tables in one commit, once each. Nothing takes effect unless the block ends without an error."""
@@ -220,7 +225,7 @@ class Changes:
         """Take out of a monthly table every row that equals one of ``unwanted`` in the columns that these have.
 
         Those columns are read from the whole table, but only the months that lose a row or get one of the
-        ``replacements`` are rewritten.
+        ``replacements`` are rewritten. If the table has one of ``REMOVALS``, the rows that go are appended to that.
         """
         self._require_folders(table)
         stored = self.warehouse.read(table)
@@ -233,6 +238,9 @@ class Changes:
             kept = skew_join(rewritten, broadcast_if_small(unwanted), unwanted.columns, "left_anti")
             staged = self.commit.folder / _base_name(table)
             _writer(table, _arrange(table, union_all(kept, replacements))).parquet(staged.path)
+            if months and (removals := REMOVALS.get(table)):
+                gone = _arrange(removals, probe(rewritten, unwanted, unwanted.columns).hint("rebalance"))
+                _writer(removals, gone).parquet(self.commit.announcing(_base_name(removals)).path)
         for month in months:
             self.commit.replacing(f"{_base_name(table)}/{table.month}={month}")
 
