@@ -11,8 +11,9 @@ from ledgerloom.functions.amounts import BALANCE, difference, or_zero
 from ledgerloom.functions.expressions import named
 from ledgerloom.ledger.blocks import block_contents
 from ledgerloom.ledger.chain import chain_breaks, chain_segments
+from ledgerloom.plans.repair_record import RepairRecord
 from ledgerloom.session import side_by_side
-from ledgerloom.sources.scratch import materialize
+from ledgerloom.sources.scratch import Scratchpad, materialize
 from ledgerloom.sources.tables import DOWNSTREAM_TABLES, HEADERS, LEDGER, STORE_TABLES, Table
 from ledgerloom.sources.warehouse import Warehouse
 
@@ -31,11 +32,32 @@ def roll_back_stale_blocks(store: Warehouse, target: Warehouse) -> Rollback:
     """Drop all rows of the blocks that ``chain_segments`` finds stale, in one commit.
 
     Where a stale block had superseded the winner's row of a shared transaction, that row is current again. The target
-    may be the store itself; if not, it starts as a copy. Only the months with such rows are rewritten.
+    may be the store itself; if not, it starts as a copy. Only the months with such rows are rewritten. A run that
+    follows a stopped one completes it and reports on the blocks that it had dropped.
     """
     target.adopt(store, STORE_TABLES)
+    record = RepairRecord(target, "rollback")
+    if not record.exists():
+        with Scratchpad() as pad, pad.adopting():
+            _drop_stale_blocks(target, record)
+
+    segments = record.frame("segments")
+    dropped, roots = segments.selectExpr("count_if(stale)", "count_if(depth = 0)").first()
+    logger.info("%d blocks were stale, and %d have no stored parent", dropped, roots)
+    contents = block_contents(segments.drop("parent_hash"), *map(target.current, DOWNSTREAM_TABLES))
+    blocks = materialize(
+        contents.join(record.frame("before"), "block_hash", "left").selectExpr(
+            "* EXCEPT (fees, net_value, value_before)",
+            f"{difference('net_value', or_zero('value_before'))} AS value_change",
+        )
+    )
+    record.close()
+    return Rollback(blocks, chain_breaks(record.frame("segments")))
+
+
+def _drop_stale_blocks(target: Warehouse, record: RepairRecord) -> None:
     segments = materialize(chain_segments(target.current(HEADERS)))
-    before = materialize(target.current(LEDGER).groupBy("block_hash").agg(*named(value_before=BALANCE)))
+    before = target.current(LEDGER).groupBy("block_hash").agg(*named(value_before=BALANCE))
     stale = segments.where("stale").select("block_hash")
     with target.changing(*STORE_TABLES) as changes:
 
@@ -43,12 +65,4 @@ def roll_back_stale_blocks(store: Warehouse, target: Warehouse) -> Rollback:
             changes.remove(table, stale.toDF("hash") if table == HEADERS else stale)
 
         side_by_side(target.spark, drop, STORE_TABLES)
-    dropped, roots = segments.selectExpr("count_if(stale)", "count_if(depth = 0)").first()
-    logger.info("%d blocks were stale, and %d have no stored parent", dropped, roots)
-
-    contents = block_contents(segments.drop("parent_hash"), *map(target.current, DOWNSTREAM_TABLES))
-    blocks = contents.join(before, "block_hash", "left").selectExpr(
-        "* EXCEPT (fees, net_value, value_before)",
-        f"{difference('net_value', or_zero('value_before'))} AS value_change",
-    )
-    return Rollback(blocks, chain_breaks(segments))
+        record.open(changes, {"segments": segments, "before": before})

@@ -1,21 +1,4 @@
-WITH RECURSIVE links AS (
-    SELECT c.hash, p.hash AS parent, c.height, c.revision, c.ingest_seq
-    FROM current_headers c
-    LEFT JOIN current_headers p ON p.hash = c.previousblockhash AND p.hash <> '' AND p.height < c.height
-), placed (hash, root_hash, depth) AS (
-    SELECT hash, hash, 0::BIGINT FROM links WHERE parent IS NULL
-    UNION ALL
-    SELECT l.hash, root_hash, depth + 1 FROM placed p JOIN links l ON l.parent = p.hash
-), tips AS (
-    SELECT root_hash, hash AS tip_hash FROM placed JOIN links USING (hash)
-    QUALIFY row_number() OVER (PARTITION BY root_hash ORDER BY height DESC, revision DESC, ingest_seq DESC) = 1
-), winners (hash) AS (
-    SELECT tip_hash FROM tips
-    UNION ALL
-    SELECT parent FROM winners JOIN links USING (hash) WHERE parent IS NOT NULL
-), losers AS (
-    SELECT hash AS block_hash FROM links ANTI JOIN winners USING (hash)
-), remaining AS (
+WITH remaining AS (
     SELECT * FROM (
         SELECT 'ledger' AS kind, [txid, source_index::TEXT, direction, address] AS key,
             block_hash, revision, ingest_seq, value_delta
@@ -23,12 +6,12 @@ WITH RECURSIVE links AS (
         UNION ALL SELECT 'tx', [txid], block_hash, revision, ingest_seq, NULL FROM block_txs
         UNION ALL SELECT 'input', [txid, vin_index::TEXT], block_hash, revision, ingest_seq, NULL FROM tx_inputs
         UNION ALL SELECT 'output', [txid, vout_index::TEXT], block_hash, revision, ingest_seq, NULL FROM tx_outputs
-    ) ANTI JOIN losers USING (block_hash)
+    ) ANTI JOIN stale_blocks USING (block_hash)
     QUALIFY row_number() OVER (PARTITION BY kind, key ORDER BY revision DESC, ingest_seq DESC) = 1
 ), blocks AS (
-    SELECT hash AS block_hash, height, root_hash, tip_hash, depth, hash IN (SELECT block_hash FROM losers) AS stale,
-        (SELECT coalesce(sum(value_delta), 0) FROM current_ledger l WHERE l.block_hash = p.hash) AS value_before
-    FROM placed p JOIN links USING (hash) JOIN tips USING (root_hash)
+    SELECT *,
+        (SELECT coalesce(sum(value_delta), 0) FROM current_ledger l WHERE l.block_hash = p.block_hash) AS value_before
+    FROM chain_places p
 )
 SELECT block_hash, height, root_hash, tip_hash, depth, stale,
     count(*) FILTER (kind = 'tx') AS tx_rows, count(*) FILTER (kind = 'input') AS input_rows,

@@ -12,7 +12,7 @@ from ledgerloom.plans.backfill import COMPLETED_INPUTS, backfill_prevouts
 from ledgerloom.plans.graph_repair import repair_graph
 from ledgerloom.plans.rollback import roll_back_stale_blocks
 from ledgerloom.plans.store_repair import repair_store
-from ledgerloom.sources.tables import GRAPH_TABLES, HEADERS, LEDGER, STORE_TABLES, TRANSACTIONS
+from ledgerloom.sources.tables import GRAPH_TABLES, HEADERS, LEDGER, REMOVED_LEDGER_ROWS, STORE_TABLES, TRANSACTIONS
 from tests.chain import DAY, FEBRUARY, block, graph_rows, ledger_row, mint, replies, sound_chain, spend, store_rows, tx
 from tests.comparing import column, rows
 from tests.stopping import enters, stopped_at_rename
@@ -112,6 +112,18 @@ def test_a_rollback_lets_the_winner_have_a_shared_transaction_again_and_a_second
     assert column(target.read(HEADERS), "height") == [0, 1, 2, 3, 7]
 
 
+def test_a_stopped_rollback_is_finished_and_still_reports_what_it_dropped(warehouse, target):
+    chain = [minting(0, "t0"), minting(1, "t1"), minting(2, "t2"), minting(1, "own", hash="loser", ingest_seq=10)]
+    store = warehouse(**store_rows(chain))
+    with stopped_at_rename(enters("address_ledger.parquet")):
+        roll_back_stale_blocks(store, target)
+    assert not target.has(REMOVED_LEDGER_ROWS)
+    done = roll_back_stale_blocks(store, target)
+    assert rows(done.blocks.where("stale"), "block_hash", "value_change") == [("loser", -1)]
+    assert column(target.read(LEDGER), "txid") == ["t0", "t1", "t2"]
+    assert column(target.read(REMOVED_LEDGER_ROWS), "txid") == ["own"]
+
+
 def test_climbing_agrees_with_walking_up_from_every_node(spark):
     random = Random(2)
     parents = {node: random.choice([node - 1] * 40 + [node // 2, 0]) if node % 400 else None for node in range(900)}
