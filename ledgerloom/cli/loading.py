@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import sys
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -33,16 +34,18 @@ from ledgerloom.sources.warehouse import FILES_PER_BATCH
 from ledgerloom.streaming import blocks, graph, views
 from ledgerloom.streaming.runner import POLL_SECONDS, Follower
 
-# Streaming jobs that need only a table's new rows, and views that are worked out again from the stored ledger.
+# Streaming jobs that need only a table's new rows, and those that also go back to the stored ledger.
 TABLE_FOLLOWERS = {
     "node": (tables.NODE_REPLIES, blocks.follow_node),
     "blocks": (tables.NESTED_BLOCKS, blocks.follow_blocks),
     "block-checks": (tables.NESTED_PAYMENTS, blocks.check_blocks),
-    "graph": (tables.LEDGER, graph.follow_ledger_into_graph),
-    "first-appearances": (tables.LEDGER, views.track_first_appearances),
 }
-LEDGER_VIEWS = {
-    "balances": views.BALANCES, "block-activity": views.BLOCK_ACTIVITY, "unspent-coins": views.UNSPENT_COINS
+LEDGER_FOLLOWERS = {
+    "graph": graph.follow_ledger_into_graph,
+    "first-appearances": views.track_first_appearances,
+    "balances": partial(views.track, views.BALANCES),
+    "block-activity": partial(views.track, views.BLOCK_ACTIVITY),
+    "unspent-coins": partial(views.track, views.UNSPENT_COINS),
 }
 
 COMPACTABLE = {
@@ -203,7 +206,7 @@ def bulk_rebuild(run: Invocation) -> int:
 
 
 @command(
-    option("jobs", "what to keep current", nargs="+", choices=[*TABLE_FOLLOWERS, *LEDGER_VIEWS]),
+    option("jobs", "what to keep current", nargs="+", choices=[*TABLE_FOLLOWERS, *LEDGER_FOLLOWERS]),
     TARGET,
     *POLLING,
     option("--files-per-batch", "the most files to take in at a time", type=positive, default=FILES_PER_BATCH),
@@ -216,9 +219,9 @@ def follow(run: Invocation) -> None:
     for name, (table, start) in TABLE_FOLLOWERS.items():
         if name in args.jobs:
             start(run.store.stream(table, args.files_per_batch), follower)
-    for name, view in LEDGER_VIEWS.items():
+    for name, start in LEDGER_FOLLOWERS.items():
         if name in args.jobs:
-            views.track(view, run.store, follower, args.files_per_batch)
+            start(run.store, follower, args.files_per_batch)
     follower.wait()
 
 

@@ -2,6 +2,9 @@
 
 This needs no state: every vertex and edge is written with the precedence of its ledger row, so it does not
 matter in which order or how often rows arrive.
+
+A removed row would outrank its rivals for ever. So a transaction that has once lost a row is *restated* whenever it is
+touched: its vertex and edges are worked out from the rows that it still has, and written without a precedence.
 """
 
 from __future__ import annotations
@@ -12,30 +15,73 @@ from ledgerloom.functions.amounts import AMOUNT
 from ledgerloom.functions.expressions import record
 from ledgerloom.functions.ids import tx_vid
 from ledgerloom.graph.projection import address_vertices, loadable_rows, skipped_rows, wide_edges
+from ledgerloom.operators.frames import union_all
+from ledgerloom.operators.joins import Wanted, broadcast_if_small, probe, skew_join
 from ledgerloom.operators.versions import first_per_key
-from ledgerloom.sources.tables import ADDRESS_VERTICES, SKIPPED_LEDGER_ROWS, TX_VERTICES, WIDE_EDGE_TABLES
+from ledgerloom.sources.scratch import materialize
+from ledgerloom.sources.tables import (
+    ADDRESS_VERTICES,
+    LEDGER,
+    REMOVED_LEDGER_ROWS,
+    SKIPPED_LEDGER_ROWS,
+    TX_VERTICES,
+    WIDE_EDGE_TABLES,
+    Table,
+)
+from ledgerloom.sources.warehouse import FILES_PER_BATCH, Warehouse
 from ledgerloom.streaming.runner import Follower
 
 
-def follow_ledger_into_graph(ledger: DataFrame, follower: Follower) -> None:
+def follow_ledger_into_graph(store: Warehouse, follower: Follower, files_per_batch: int = FILES_PER_BATCH) -> None:
     """Upsert address vertices, transaction vertices and wide edges, and list the rows that were skipped.
 
-    A stale row that comes late cannot overwrite a newer one, and a batch reads nothing but its own rows.
+    A stale row that comes late cannot overwrite a newer one, and what only removed rows stood for is removed too.
+    A batch reads the stored ledger only for transactions that have lost a row.
     """
 
     def load(batch: DataFrame, _batch_id: int) -> None:
-        loadable = loadable_rows(batch)
-        edges = wide_edges(_with_precedence(batch, value="value"))
-        claims = {table: edges.where(f"edge_type = '{table.name}'") for table in WIDE_EDGE_TABLES}
-        vertices = _with_precedence(loadable, value=f"CAST(0 AS {AMOUNT})")
-        claims[TX_VERTICES] = vertices.selectExpr("*", f"{tx_vid('txid')} AS vid")
-
-        updates = {table: first_per_key(rows, table.key, ["precedence DESC"]) for table, rows in claims.items()}
-        updates[ADDRESS_VERTICES] = address_vertices(loadable)
-        updates[SKIPPED_LEDGER_ROWS] = first_per_key(skipped_rows(batch), SKIPPED_LEDGER_ROWS.key, ["block_height"])
-        follower.target.upsert_all(updates)
-
-    follower.start("graph", ledger, load)
+        if store.has(REMOVED_LEDGER_ROWS):
+            txids = materialize(store.read(REMOVED_LEDGER_ROWS).select("txid").intersect(batch.select("txid")))
+            if not txids.isEmpty():
+                follower.target.upsert_all(_restated(store, txids))
+                batch = skew_join(batch, broadcast_if_small(txids), ["txid"], "left_anti")
+        follower.target.upsert_all(_updates(batch))
+
+    follower.start("graph", store.stream_with_removals(LEDGER, files_per_batch), load)
+
+
+def _updates(ledger: DataFrame) -> dict[Table, DataFrame]:
+    """What some ledger rows stand for in each table, with one row per key."""
+    ledger = ledger.select(*LEDGER.columns)
+    loadable = loadable_rows(ledger)
+    edges = wide_edges(_with_precedence(ledger, value="value"))
+    claims = {table: edges.where(f"edge_type = '{table.name}'") for table in WIDE_EDGE_TABLES}
+    vertices = _with_precedence(loadable, value=f"CAST(0 AS {AMOUNT})")
+    claims[TX_VERTICES] = vertices.selectExpr("*", f"{tx_vid('txid')} AS vid")
+
+    updates = {table: first_per_key(rows, table.key, ["precedence DESC"]) for table, rows in claims.items()}
+    updates[ADDRESS_VERTICES] = address_vertices(loadable)
+    updates[SKIPPED_LEDGER_ROWS] = first_per_key(skipped_rows(ledger), SKIPPED_LEDGER_ROWS.key, ["block_height"])
+    return updates
+
+
+def _restated(store: Warehouse, txids: DataFrame) -> dict[Table, DataFrame]:
+    """All that the stored rows of some transactions stand for, and as ``removed`` what only their former rows did."""
+    wanted, ledger = Wanted(txids, "txid"), store.read(LEDGER)
+    stored, removed = (
+        materialize(probe(wanted.passing(rows), txids, ["txid"])) for rows in (ledger, store.read(REMOVED_LEDGER_ROWS))
+    )
+    standing, former = _updates(stored), _updates(removed)
+    # An address stays as long as any transaction has it.
+    elsewhere = Wanted(removed, "address").passing(ledger)
+    standing[ADDRESS_VERTICES] = address_vertices(loadable_rows(union_all(stored, elsewhere)))
+
+    def restate(table: Table) -> DataFrame:
+        staying = standing[table].selectExpr(*table.columns, "false AS removed")
+        going = former[table].selectExpr(*table.key, "true AS removed")
+        return first_per_key(union_all(staying, going), table.key, ["removed"])
+
+    return {table: restate(table) for table in standing}
 
 
 def _with_precedence(ledger: DataFrame, value: str) -> DataFrame:

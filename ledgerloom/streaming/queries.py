@@ -6,11 +6,15 @@ state. To follow a source without end, call the job itself, or its command, with
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.graph.model import Graph
 from ledgerloom.graph.summaries import vertex_degrees
 from ledgerloom.ledger.blocks import table_totals
+from ledgerloom.plans.rollback import roll_back_stale_blocks
 from ledgerloom.sources.tables import LEDGER, NESTED_BLOCKS, NESTED_PAYMENTS, NODE_REPLIES, STORE_TABLES, Table
 from ledgerloom.sources.warehouse import Warehouse
 from ledgerloom.streaming import blocks, graph, views
@@ -27,6 +31,18 @@ def _tracked(view: Table, spark: SparkSession, root: str) -> DataFrame:
     return follower.target.read(view, missing_ok=True)
 
 
+def _followed_through_rollback(
+    follow: Callable[[Warehouse, Follower], None], spark: SparkSession, root: str
+) -> Warehouse:
+    """Follow a copy of the store, roll that copy back, and resume the follower. Return the follower's target."""
+    store, follower = Warehouse.scratch(spark), _catch_up(spark)
+    store.adopt(Warehouse(spark, root), STORE_TABLES)
+    follow(store, follower)
+    roll_back_stale_blocks(store, store)
+    follow(store, follower)
+    return follower.target
+
+
 def stream_sync_blocks(spark: SparkSession, root: str) -> DataFrame:
     """Monthly totals of the five tables after all of the node's replies were streamed into them."""
     follower = _catch_up(spark)
@@ -58,14 +74,14 @@ def stream_block_checks(spark: SparkSession, root: str) -> DataFrame:
 def stream_sync_graph(spark: SparkSession, root: str) -> DataFrame:
     """Each transaction's edges and values in the graph that streaming the ledger builds."""
     follower = _catch_up(spark)
-    graph.follow_ledger_into_graph(Warehouse(spark, root).stream(LEDGER), follower)
+    graph.follow_ledger_into_graph(Warehouse(spark, root), follower)
     return vertex_degrees(Graph.read(follower.target, missing_ok=True))
 
 
 def stream_new_addresses(spark: SparkSession, root: str) -> DataFrame:
     """The block in which each address first appeared, found by streaming the ledger."""
     follower = _catch_up(spark)
-    views.track_first_appearances(Warehouse(spark, root).stream(LEDGER), follower)
+    views.track_first_appearances(Warehouse(spark, root), follower)
     return follower.target.read(views.FIRST_APPEARANCES, missing_ok=True)
 
 
@@ -82,3 +98,15 @@ def stream_block_activity(spark: SparkSession, root: str) -> DataFrame:
 def stream_unspent_outputs(spark: SparkSession, root: str) -> DataFrame:
     """The table of unspent coins that streaming the ledger maintains."""
     return _tracked(views.UNSPENT_COINS, spark, root)
+
+
+def stream_balances_through_rollback(spark: SparkSession, root: str) -> DataFrame:
+    """The balance table of a follower that had counted the stale blocks before they were rolled back."""
+    target = _followed_through_rollback(partial(views.track, views.BALANCES), spark, root)
+    return target.read(views.BALANCES, missing_ok=True)
+
+
+def stream_graph_through_rollback(spark: SparkSession, root: str) -> DataFrame:
+    """Each transaction's edges and values in a streamed graph that held the stale blocks until their rollback."""
+    target = _followed_through_rollback(graph.follow_ledger_into_graph, spark, root)
+    return vertex_degrees(Graph.read(target, missing_ok=True))

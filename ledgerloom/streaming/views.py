@@ -1,4 +1,4 @@
-"""Tables that are kept current from ledger rows as these arrive.
+"""Tables that are kept current as ledger rows arrive, and as repairs and rollbacks take them out.
 
 A row may correct any earlier one, however old, so streaming state would have to hold the whole ledger a second time.
 These views keep none. A batch only tells which groups may have changed, and those are worked out again from the stored
@@ -21,7 +21,7 @@ from ledgerloom.operators.spans import covering_spans, within_spans
 from ledgerloom.operators.versions import VERSION
 from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.stored import StoredRows
-from ledgerloom.sources.tables import COIN_TOTAL, COINS, INT, LEDGER, LONG, TEXT, Table, struct
+from ledgerloom.sources.tables import COIN_TOTAL, COINS, INT, LEDGER, LONG, REMOVED_LEDGER_ROWS, TEXT, Table, struct
 from ledgerloom.sources.warehouse import FILES_PER_BATCH, Warehouse
 from ledgerloom.streaming.runner import Follower
 
@@ -58,29 +58,47 @@ UNSPENT_COINS = Table(
     ("txid", "source_index", *COIN),
 )
 
-# Given the stored ledger and all versions of the rows that have just come, brings a target's table up to date.
+# Given the stored ledger and all versions of the rows that have just come or gone, brings a target's table up to date.
 Refresh = Callable[[StoredRows, DataFrame, Warehouse], None]
 
 
-def track_first_appearances(ledger: DataFrame, follower: Follower) -> None:
-    """Keep the lowest block in which each address appears. Every row counts, so state is just the result itself."""
-    first = "min(struct(block_height AS first_height, block_time AS first_time, txid AS first_txid))"
-    addresses = ledger.where(non_empty("address")).groupBy("address").agg(*named(debut=first))
-    follower.start(
-        FIRST_APPEARANCES.name,
-        addresses.selectExpr("address", "debut.*"),
-        lambda batch, _: follower.target.upsert(FIRST_APPEARANCES, batch),
-    )
+def track_first_appearances(store: Warehouse, follower: Follower, files_per_batch: int = FILES_PER_BATCH) -> None:
+    """Keep the lowest block in which each address appears. Every stored row counts, so state is one row per address.
+
+    A minimum cannot be taken back. Where it is a row that was removed, the address is looked up in the stored ledger.
+    """
+
+    def write(debuts: DataFrame, _batch_id: int) -> None:
+        if store.has(REMOVED_LEDGER_ROWS):
+            debuts = _among_stored_rows(materialize(debuts), store)
+        follower.target.upsert(FIRST_APPEARANCES, debuts)
+
+    follower.start(FIRST_APPEARANCES.name, _debuts(store.stream_with_removals(LEDGER, files_per_batch)), write)
 
 
 def track(view: Table, store: Warehouse, follower: Follower, files_per_batch: int = FILES_PER_BATCH) -> None:
-    """Keep ``BALANCES``, ``BLOCK_ACTIVITY`` or ``UNSPENT_COINS`` current as files arrive in the store's ledger."""
+    """Keep ``BALANCES``, ``BLOCK_ACTIVITY`` or ``UNSPENT_COINS`` current as the store's ledger gains and loses rows."""
 
     def refresh(batch: DataFrame, _batch_id: int) -> None:
         ledger = store.stored(LEDGER)
-        _REFRESHES[view](ledger, Wanted(batch, "txid").passing(ledger.all()), follower.target)
+        ever_stored = union_all(ledger.all(), store.read(REMOVED_LEDGER_ROWS, missing_ok=True))
+        _REFRESHES[view](ledger, Wanted(batch, "txid").passing(ever_stored), follower.target)
 
-    follower.start(view.name, store.stream(LEDGER, files_per_batch).select("txid"), refresh)
+    follower.start(view.name, store.stream_with_removals(LEDGER, files_per_batch).select("txid"), refresh)
+
+
+def _debuts(ledger: DataFrame) -> DataFrame:
+    first = "min(struct(block_height AS first_height, block_time AS first_time, txid AS first_txid))"
+    addresses = ledger.where(non_empty("address")).groupBy("address").agg(*named(debut=first))
+    return addresses.selectExpr("address", "debut.*")
+
+
+def _among_stored_rows(debuts: DataFrame, store: Warehouse) -> DataFrame:
+    """Replace each debut that was removed by the first row that its address still has, or else mark it ``removed``."""
+    void = materialize(debuts.intersect(_debuts(store.read(REMOVED_LEDGER_ROWS))).select("address"))
+    remaining = _debuts(Wanted(void, "address").passing(store.read(LEDGER)))
+    restated = void.join(remaining, "address", "left").selectExpr("*", "first_txid IS NULL AS removed")
+    return union_all(debuts.join(void, "address", "left_anti"), restated)
 
 
 def _refresh_balances(ledger: StoredRows, touched: DataFrame, target: Warehouse) -> None:
@@ -92,8 +110,14 @@ def _refresh_balances(ledger: StoredRows, touched: DataFrame, target: Warehouse)
     sums = named(balance=BALANCE, ledger_rows="count(txid)", last_height="max(block_height)", removed="count(txid) = 0")
     target.upsert(MONTHLY_CHANGES, union_all(groups, ledger.current_among(stored)).groupBy(*groups.columns).agg(*sums))
 
-    totals = named(balance=total("balance"), ledger_rows="sum(ledger_rows)", last_height="max(last_height)")
-    target.upsert(BALANCES, addresses.passing(target.read(MONTHLY_CHANGES)).groupBy("address").agg(*totals))
+    totals = named(
+        balance=total("balance"),
+        ledger_rows="sum(ledger_rows)",
+        last_height="max(last_height)",
+        removed="count(ledger_rows) = 0",
+    )
+    monthly = union_all(groups, addresses.passing(target.read(MONTHLY_CHANGES)))
+    target.upsert(BALANCES, monthly.groupBy("address").agg(*totals))
 
 
 def _refresh_block_activity(ledger: StoredRows, touched: DataFrame, target: Warehouse) -> None:
@@ -113,9 +137,10 @@ def _refresh_block_activity(ledger: StoredRows, touched: DataFrame, target: Ware
 
 def _refresh_unspent_coins(ledger: StoredRows, touched: DataFrame, target: Warehouse) -> None:
     """Every credit that has ever claimed a touched coin is written again, as removed unless it still holds it."""
-    coins = materialize(touched.where(f"{IS_CREDIT} OR {IS_DEBIT}").select(*COIN).distinct())
+    touched = materialize(touched.where(f"{IS_CREDIT} OR {IS_DEBIT}").select(*UNSPENT_COINS.key, "direction"))
+    coins = materialize(touched.select(*COIN).distinct())
     stored = _rows_of(coins, Wanted(coins, "utxo_txid").passing(ledger.all()), "value")
-    claims = stored.where(IS_CREDIT).select(*UNSPENT_COINS.key).distinct()
+    claims = union_all(stored, touched).where(IS_CREDIT).select(*UNSPENT_COINS.key).distinct()
     holding = claims.join(unspent_coins(materialize(ledger.current_among(stored))), claims.columns, "left")
     target.upsert(UNSPENT_COINS, holding.selectExpr("*", "value IS NULL AS removed"))
 

@@ -89,9 +89,9 @@ def test_nested_blocks(in_three_pieces, target, rough_root):
     assert_matches_sql(target.read(blocks.BLOCK_FINDINGS), rough_root, statement_of(queries.stream_block_checks))
 
 
-def test_graph(in_three_pieces, target, rough_root):
-    for stream, follower in in_three_pieces(LEDGER):
-        graph.follow_ledger_into_graph(stream, follower)
+def test_graph(in_three_pieces, arrivals, target, rough_root):
+    for _, follower in in_three_pieces(LEDGER):
+        graph.follow_ledger_into_graph(arrivals, follower)
     assert_matches_sql(vertex_degrees(Graph.read(target)), rough_root, statement_of(queries.stream_sync_graph))
     ends = {*column(target.read(tables.INPUT_EDGES), "src"), *column(target.read(tables.OUTPUT_EDGES), "dst")}
     assert column(target.read(tables.ADDRESS_VERTICES), "vid") == sorted(ends)
@@ -100,8 +100,8 @@ def test_graph(in_three_pieces, target, rough_root):
 
 
 def test_ledger_views(in_three_pieces, arrivals, target, rough_root):
-    for stream, follower in in_three_pieces(LEDGER):
-        views.track_first_appearances(stream, follower)
+    for _, follower in in_three_pieces(LEDGER):
+        views.track_first_appearances(arrivals, follower)
         track_all(arrivals, follower)
     for table, sql in {
         views.FIRST_APPEARANCES: statement_of(queries.stream_new_addresses),
@@ -138,10 +138,10 @@ def test_a_source_without_files_gives_empty_tables(spark, arrivals):
 def test_a_file_that_arrives_a_year_late_still_counts(arrivals, target):
     root = Path(arrivals.root.path)
     add_file(root, LEDGER, [ledger_row("ann", "output", "t9", 0, 5, block_height=9)])
-    views.track_first_appearances(arrivals.stream(LEDGER), Follower(target, once=True))
+    views.track_first_appearances(arrivals, Follower(target, once=True))
     late = add_file(root, LEDGER, [ledger_row("ann", "output", "t1", 0, 5, block_height=1)])
     os.utime(late, (time.time() - 365 * DAY,) * 2)
-    views.track_first_appearances(arrivals.stream(LEDGER), Follower(target, once=True))
+    views.track_first_appearances(arrivals, Follower(target, once=True))
     assert column(target.read(views.FIRST_APPEARANCES), "first_txid") == ["t1"]
 
 
@@ -185,7 +185,7 @@ def test_the_graph_follower_keeps_no_state_yet_ignores_a_stale_row_after_compact
     def arrive(value: int, revision: int) -> list[tuple]:
         row = ledger_row("ann", "output", "t1", 0, value, block_height=value, revision=revision)
         add_file(Path(arrivals.root.path), LEDGER, [row])
-        graph.follow_ledger_into_graph(arrivals.stream(LEDGER), Follower(target, once=True))
+        graph.follow_ledger_into_graph(arrivals, Follower(target, once=True))
         return rows(vertex_degrees(Graph.read(target)), "block_height", "output_value")
 
     assert arrive(5, revision=1) == [(5, 5)]
