@@ -1,7 +1,8 @@
 """A corpus as files of grammar-compressed token ids, any part of which can be decoded on its own.
 
-A folder holds the shard files and ``manifest``, a Parquet table of each ``file`` with its ``start`` in the
-corpus. All numbers in a shard are little-endian, in this order:
+A *shard* has a grammar of its own and is small enough to compress in memory. A file is many shards, end to end.
+A folder holds such files and ``manifest``, a Parquet table of each shard's ``file``, its ``offset`` there, its
+``start`` in the corpus and its ``n_tokens``. All numbers in a shard are little-endian, in this order:
 
     header        the magic bytes; the numbers of documents, terminals, rules and symbols; the longest expansion
     documents     the id of each; whether it has one; the token at which each begins and the last one ends
@@ -16,7 +17,8 @@ from __future__ import annotations
 
 import struct
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from itertools import chain, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -37,18 +39,30 @@ from ledgerloom.sources.scratch import materialized
 
 MAGIC = b"LLPAIRS1"
 SYMBOLS_PER_MARK = 256
+FILE_BYTES = 512 << 20
 
 _HEADER = struct.Struct("<8s5Q")
 
 
+class _PackedShard(NamedTuple):
+    content: bytes
+    n_tokens: int
+
+
 def write_token_shards(
-    docs: DataFrame, folder: str, encoding: Encoding, shard_text_bytes: int = BLOCK_BYTES, min_gain: float = MIN_GAIN
+    docs: DataFrame,
+    folder: str,
+    encoding: Encoding,
+    shard_text_bytes: int = BLOCK_BYTES,
+    min_gain: float = MIN_GAIN,
+    file_bytes: int = FILE_BYTES,
 ) -> None:
     """Encode all documents and write them to a new folder in ascending order of the whole number ``doc_id``.
 
     Every row is written, also a repeated one. Null ids come last, and equal ids go by the hash of their text.
     A null or empty text is just the end id. A document is never cut, so a very long one makes a large shard.
     Other columns are not read. No rows give an empty manifest. ``min_gain`` trades time for size, as in ``compress``.
+    A task holds one shard at a time, and ends a file with the shard that brings it to ``file_bytes``.
     """
     docs, root = only(docs, "doc_id", "text"), Location(docs.sparkSession, folder)
     uri = new_folder(root)
@@ -56,13 +70,12 @@ def write_token_shards(
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId()
         rows = ((doc_id.as_py(), text.as_py()) for batch in batches for doc_id, text in zip(*batch.columns))
-        for number, shard in enumerate(blocks(rows, shard_text_bytes, size=lambda row: len(row[1]) + 16)):
-            doc_ids, texts = zip(*shard)
-            encoded = encoding.encode(texts)
-            sections = _shard_sections(doc_ids, encoded, min_gain)
-            name = write_file(uri, f"shard-{task:06d}-{number:05d}", ".pairs", sections)
-            tokens = sum(map(len, encoded)) // ID_BYTES
-            yield pa.record_batch({"place": [(task << 32) + number], "file": [name], "n_tokens": [tokens]})
+        groups = blocks(rows, shard_text_bytes, size=lambda row: len(row[1]) + 16)
+        shards, place = (_packed_shard(group, encoding, min_gain) for group in groups), task << 32
+        for number, first in enumerate(shards):
+            entries = _fill_file(uri, f"shards-{task:06d}-{number:05d}", chain([first], shards), file_bytes)
+            yield entries.add_column(0, "place", pa.array(place + np.arange(len(entries))))
+            place += len(entries)
 
     ship_library(docs.sparkSession)
     # With the task of origin in the range key, even a great many copies of one row are split.
@@ -70,9 +83,10 @@ def write_token_shards(
     order = [F.col("key.doc_id").asc_nulls_last(), F.col("key.text_hash")]
     ordered = keyed.repartitionByRange(*order, "origin").sortWithinPartitions(*order)
     ordered = ordered.selectExpr("bigint(key.doc_id) AS doc_id", "text")
-    with materialized(ordered.mapInArrow(write, "place long, file string, n_tokens long")) as written:
+    with materialized(ordered.mapInArrow(write, "place long, file string, offset long, n_tokens long")) as written:
         totalled = running_total(written, [], "place", "n_tokens", "total")
-        totalled.selectExpr("file", "total - n_tokens AS start", "n_tokens").write.parquet((root / "manifest").path)
+        manifest = totalled.selectExpr("file", "offset", "total - n_tokens AS start", "n_tokens")
+        manifest.write.parquet((root / "manifest").path)
 
 
 def read_token_shards(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,27 +97,28 @@ def read_token_shards(spark: SparkSession, folder: str) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry in (entry for batch in batches for entry in batch.to_pylist()):
             with open_file(f"{uri}/{entry['file']}") as file:
-                shard = TokenShard(file)
+                shard = TokenShard(file, entry["offset"])
                 ids = shard.tokens(0, shard.bounds[-1])
             documents = [ids[start:end].tobytes() for start, end in pairwise(shard.bounds)]
             columns = [shard.doc_ids, entry["start"] + shard.bounds[:-1], np.diff(shard.bounds), documents]
             yield pa.record_batch(columns, names=["doc_id", "start", "n_tokens", "ids"])
 
     ship_library(spark)
-    manifest = spread_evenly(spark.read.parquet((root / "manifest").path), ["file"])
+    manifest = spread_evenly(spark.read.parquet((root / "manifest").path), ["start"])
     return manifest.mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
 
 
 class TokenShard:
     """An open shard. Document i is ``doc_ids[i]`` and has the tokens from ``bounds[i]`` up to ``bounds[i + 1]``."""
 
-    def __init__(self, file: pa.NativeFile) -> None:
+    def __init__(self, file: pa.NativeFile, offset: int = 0) -> None:
         def numbers(kind: str, count: int) -> np.ndarray:
             return np.frombuffer(file.read(np.dtype(kind).itemsize * count), kind, count)
 
         def packed(count: int, width: int) -> np.ndarray:
             return _unpack(file.read(_packed_bytes(count, width)), count, width)
 
+        file.seek(offset)
         magic, documents, terminals, rules, self._symbols, longest = _HEADER.unpack(file.read(_HEADER.size))
         if magic != MAGIC:
             raise ValueError("not a token shard")
@@ -130,6 +145,28 @@ class TokenShard:
         return ids[start - self._marks[mark] : end - self._marks[mark]]
 
 
+def _fill_file(uri: str, stem: str, shards: Iterator[_PackedShard], file_bytes: int) -> pa.RecordBatch:
+    """Take shards until they fill one file, and return the ``file``, ``offset`` and ``n_tokens`` of each."""
+    offsets, tokens = [0], []
+
+    def contents() -> Iterator[bytes]:
+        for shard in shards:
+            yield shard.content
+            offsets.append(offsets[-1] + len(shard.content))
+            tokens.append(shard.n_tokens)
+            if offsets[-1] >= file_bytes:
+                return
+
+    name = write_file(uri, stem, ".pairs", contents())
+    return pa.record_batch({"file": [name] * len(tokens), "offset": offsets[:-1], "n_tokens": tokens})
+
+
+def _packed_shard(docs: Sequence[tuple[int | None, bytes]], encoding: Encoding, min_gain: float) -> _PackedShard:
+    doc_ids, texts = zip(*docs)
+    encoded = encoding.encode(texts)
+    return _PackedShard(b"".join(_shard_sections(doc_ids, encoded, min_gain)), sum(map(len, encoded)) // ID_BYTES)
+
+
 def _shard_sections(doc_ids: Sequence[int | None], encoded: Sequence[bytes], min_gain: float) -> list[bytes]:
     grammar, symbols = compress(np.frombuffer(b"".join(encoded), "<u4"), min_gain)
     width, longest = len(grammar.lengths).bit_length(), int(grammar.lengths.max())

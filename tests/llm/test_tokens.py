@@ -115,7 +115,7 @@ def test_shards_give_back_all_documents_in_order(spark, request, tables):
 
 def test_any_stretch_of_a_shard_can_be_read_alone(spark, tmp_path):
     docs = with_extras(frame(spark, ODD_DOCUMENTS), "key", "origin", "DOC_ID")
-    write_token_shards(docs, str(tmp_path), Encoding.default(), shard_text_bytes=2000)
+    write_token_shards(docs, str(tmp_path), Encoding.default(), shard_text_bytes=2000, file_bytes=1)
     expected = Counter((doc[0], plain_ids(doc[1])) for doc in ODD_DOCUMENTS)
     assert tally(read_token_shards(spark, str(tmp_path)).select("doc_id", "ids")) == expected
     with pytest.raises(FileExistsError):
@@ -133,6 +133,20 @@ def test_any_stretch_of_a_shard_can_be_read_alone(spark, tmp_path):
         TokenShard(pa.BufferReader(largest.read_bytes()[:-3])).tokens(0, len(whole))
 
 
+def test_a_file_takes_shards_until_it_is_full(spark, tmp_path):
+    texts = [prose(number, words=40) for number in range(200)]
+    docs = frame(spark, list(enumerate(texts)))
+    write_token_shards(docs, str(tmp_path), Encoding.default(), shard_text_bytes=500, file_bytes=10_000)
+    stored = read_token_shards(spark, str(tmp_path)).orderBy("start").collect()
+    assert [(doc.doc_id, doc.ids) for doc in stored] == list(enumerate(map(plain_ids, texts)))
+    assert [doc.start for doc in stored] == [0, *accumulate(doc.n_tokens for doc in stored[:-1])]
+
+    shards = rows(spark.read.parquet(str(tmp_path / "manifest")), "file", "offset")
+    files = {path.name for path in tmp_path.glob("*.pairs")}
+    assert {name for name, _ in shards} == files and 1 < len(files) < len(shards) / 4
+    assert max(offset for _, offset in shards) < 10_000
+
+
 def test_a_task_that_dies_or_runs_twice_leaves_one_whole_file(tmp_path):
     def dying():
         yield b"half"
