@@ -13,6 +13,7 @@ from ledgerloom.llm.near_dedup import near_duplicate_classes
 from ledgerloom.llm.tables import read_documents, read_table
 from ledgerloom.llm.token_shards import read_token_shards, write_token_shards
 from ledgerloom.llm.tokens import Encoding
+from ledgerloom.llm.workers import materialize_by_blocks
 from ledgerloom.sources.scratch import scratch_folder
 
 HELD_OUT = "(crc32(string(doc_id)) % 5 <=> 0)"
@@ -56,6 +57,7 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     labels = read_table(spark, root, "labels").where(f"NOT {HELD_OUT}").selectExpr("doc_id", "quality AS label")
     model = classifier.train_classifier(read_table(spark, root, "documents"), labels)
     scored = classifier.score_documents(read_documents(spark, root), model)
+    scored = materialize_by_blocks(scored.select("doc_id", "score"))
     return scored.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "score", f"int(score >= {GOOD_SCORE}D) AS predicted")
 
 
@@ -82,7 +84,7 @@ def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document lie in passages of the benchmark, and of which items."""
     marked = find_contamination(read_documents(spark, root), read_table(spark, root, "benchmark"))
     items = ("bigint(size(items)) AS n_items", "sha2(array_join(items, ','), 256) AS items_sha256")
-    return marked.selectExpr("doc_id", "n_words", "n_hit", *items, "contaminated")
+    return materialize_by_blocks(marked.selectExpr("doc_id", "n_words", "n_hit", *items, "contaminated"))
 
 
 def stored_tokens(spark: SparkSession, root: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pathlib import Path
 from typing import Any, TypeVar
 
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -20,7 +20,7 @@ from pyspark.sql.types import DataType
 from ledgerloom.llm.columns import whole_text
 from ledgerloom.session import session_settings
 from ledgerloom.sources.folders import unique_name
-from ledgerloom.sources.scratch import scratch_folder
+from ledgerloom.sources.scratch import materialize, scratch_folder
 
 Item = TypeVar("Item")
 
@@ -64,6 +64,12 @@ def batches_of_one_block(spark: SparkSession) -> AbstractContextManager[None]:
     return session_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(BLOCK_BYTES)})
 
 
+def materialize_by_blocks(rows: DataFrame) -> DataFrame:
+    """Compute rows now in ``batches_of_one_block``, since a lazy frame would go by the settings of whoever runs it."""
+    with batches_of_one_block(rows.sparkSession):
+        return materialize(rows)
+
+
 def release_freed_memory() -> None:
     """Hand freed memory back to the system. A worker outlives its task, and would otherwise stay at its peak."""
     pa.default_memory_pool().release_unused()
