@@ -70,21 +70,23 @@ class Clustering(NamedTuple):
         return described.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
 
 
-def cluster_embeddings(embeddings: DataFrame, settings: KMeans) -> Clustering:
+def cluster_embeddings(embeddings: DataFrame, settings: KMeans, start: DataFrame | None = None) -> Clustering:
     """Cluster the rows' ``embedding`` by squared Euclidean distance; of equally near centroids the first wins.
 
     Each round assigns every vector and moves every centroid that has any to the floor of their mean. The vectors
     are then assigned once more. Rounds end early only when no centroid moves, which changes nothing.
 
+    To go on from an earlier run, give its ``clusters`` as the ``start``. With no rounds, that files new vectors under
+    the old centroids.
+
     A row whose vector is null, of another length, or has a null or non-finite component is not clustered. A scaled
     component beyond the range of a long is taken as that range's end, and a distance or inertia beyond it is null.
     Rows with a null or repeated ``vec_id`` each count; null ids are drawn as centroids last, and ties by their vector.
     Fewer vectors than ``clusters`` give that many clusters, and none give no rows. Other columns are ignored.
     """
     spark, points = embeddings.sparkSession, _scaled(embeddings, settings)
-    draw = F.expr(f"sha2(concat('{settings.seed:d}:', vec_id), 256)").asc_nulls_last()
-    seeds = points.orderBy(draw, "vector").limit(settings.clusters).collect()
-    rounds = [np.array([row.vector for row in seeds], np.int64)]
+    seeds = _drawn_centroids(points, settings) if start is None else _given_centroids(start, settings)
+    rounds = [np.array(seeds, np.int64)]
 
     state = points.selectExpr("*", *(f"CAST(NULL AS {kind}) AS {name}" for name, kind in _STATE.items()))
     with Scratchpad() as pad:
@@ -116,6 +118,20 @@ def _scaled(embeddings: DataFrame, settings: KMeans) -> DataFrame:
     return only(embeddings, "vec_id", "embedding").where(usable).selectExpr("vec_id", vector)
 
 
+def _drawn_centroids(points: DataFrame, settings: KMeans) -> list[list[int]]:
+    draw = F.expr(f"sha2(concat('{settings.seed:d}:', vec_id), 256)").asc_nulls_last()
+    return [row.vector for row in points.orderBy(draw, "vector").limit(settings.clusters).collect()]
+
+
+def _given_centroids(clusters: DataFrame, settings: KMeans) -> list[list[int]]:
+    given = only(clusters, "cluster", "centroid").orderBy("cluster").limit(settings.clusters + 1).collect()
+    if not 0 < len(given) <= settings.clusters or [row.cluster for row in given] != list(range(len(given))):
+        raise ValueError(f"a start has 1 to {settings.clusters} clusters, numbered from 0 without a gap")
+    if any(len(row.centroid or ()) != settings.dimensions or None in row.centroid for row in given):
+        raise ValueError(f"every centroid of a start has {settings.dimensions} components")
+    return [row.centroid for row in given]
+
+
 def _assigned(state: DataFrame, history: CentroidHistory, is_last: bool) -> DataFrame:
     """Every vector at its nearest centroid. The last pass adds exact distances, and the others each task's totals."""
     ship_library(state.sparkSession)

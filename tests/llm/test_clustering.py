@@ -93,6 +93,30 @@ def test_few_vectors_give_few_clusters_and_an_empty_cluster_keeps_its_centroid(s
     assert nothing.described_members().isEmpty() and nothing.clusters.isEmpty()
 
 
+def test_a_run_goes_on_from_stored_clusters_and_files_other_vectors_under_them(spark, tmp_path):
+    embeddings = scattered(300)
+    table, settings = frame(spark, embeddings, "embeddings"), replace(SMALL, rounds=3, scale=100)
+    cluster_embeddings(table, replace(settings, rounds=1)).clusters.write.parquet(str(tmp_path / "clusters"))
+    resumed = cluster_embeddings(table, replace(settings, rounds=2), spark.read.parquet(str(tmp_path / "clusters")))
+    assert tally(resumed.described_members()) == plain_clusters(embeddings, settings)
+
+    copies = table.where("vec_id < 3").selectExpr("vec_id + 1000 AS vec_id", "embedding")
+    filed = cluster_embeddings(copies, replace(settings, rounds=0), resumed.clusters)
+    expected = rows(resumed.members.where("vec_id < 3"), "vec_id + 1000", "cluster", "distance")
+    assert rows(filed.members, "vec_id", "cluster", "distance") == expected
+    assert rows(filed.clusters, "cluster", "centroid") == rows(resumed.clusters, "cluster", "centroid")
+
+
+@pytest.mark.parametrize(
+    ("count", "cluster", "centroid"),
+    [(0, "id", "1, 2, 3"), (8, "id", "1, 2, 3"), (2, "2 * id", "1, 2, 3"), (2, "id", "1, 2"), (2, "id", "1, NULL, 3")],
+)
+def test_a_start_that_does_not_fit_the_settings_is_refused(spark, count, cluster, centroid):
+    start = spark.range(count).selectExpr(f"{cluster} AS cluster", f"array({centroid}) AS centroid")
+    with pytest.raises(ValueError, match="a start has"):
+        cluster_embeddings(frame(spark, scattered(5), "embeddings"), SMALL, start)
+
+
 def test_bounds_spare_most_distances(spark):
     settings = KMeans(clusters=20, dimensions=3, rounds=10, scale=1000)
     members = cluster_embeddings(frame(spark, scattered(2000), "embeddings"), settings).members
