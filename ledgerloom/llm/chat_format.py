@@ -43,7 +43,8 @@ class ChatTemplate:
     """A byte-level vocabulary, as a file of ranks that every executor has, and the markers around a turn.
 
     The markers take the two ids after the vocabulary's. The mask covers the texts of ``learned_role`` and, with
-    ``learn_closing``, the id that ends them, so that a model learns when to stop.
+    ``learn_closing``, the id that ends them, so that a model learns when to stop. Without ``learn_empty`` it leaves out
+    the turns that have no text, such as those that a repair inserted, which would teach a model to say nothing.
     """
 
     ranks_path: str
@@ -52,6 +53,7 @@ class ChatTemplate:
     closing: str = "<|im_end|>"
     learned_role: str = "assistant"
     learn_closing: bool = True
+    learn_empty: bool = True
 
     def __post_init__(self) -> None:
         heads, tails = {marker[:1] for marker in self.markers}, [marker[1:] for marker in self.markers]
@@ -67,6 +69,10 @@ class ChatTemplate:
     def markers(self) -> tuple[str, str]:
         return self.opening, self.closing
 
+    def learns(self, role: str, text: str) -> bool:
+        """Whether the mask covers a turn."""
+        return role == self.learned_role and (self.learn_empty or text != "")
+
 
 def format_chats(rows: DataFrame, template: ChatTemplate, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """One row per ``conv_id`` and ``part``, with its token ``ids`` and a byte of ``loss_mask`` for each.
@@ -140,7 +146,7 @@ class _Codec:
             content = self._encode(header), self._encode(self._escape(text))
             segments += [self._opening_id], *content, [self._closing_id], self._newline
         starts = bounds_of(np.fromiter(map(len, segments), np.int64))
-        learned = np.flatnonzero([role == self._template.learned_role for role, _ in turns])
+        learned = np.flatnonzero([self._template.learns(*turn) for turn in turns])
         texts = learned * _SEGMENTS_PER_TURN + _TEXT_SEGMENT
         edges = np.zeros(starts[-1], np.int8)
         edges[starts[texts]] += 1

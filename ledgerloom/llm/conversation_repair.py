@@ -17,6 +17,7 @@ from ledgerloom.llm.columns import BLANKS, fields_of, let, only
 from ledgerloom.llm.conversations import TURNS_PER_PART, combine_parts, gather_turns
 from ledgerloom.llm.edit_search import BLANK, DUPLICATE, END, SOUND, START, TRUNCATED, Costs
 from ledgerloom.llm.workers import per_row
+from ledgerloom.operators.ranking import running_total
 from ledgerloom.sources.scratch import materialize
 
 SENTENCE_ENDS = (".", "!", "?")
@@ -81,6 +82,18 @@ def repair_conversations(rows: DataFrame, costs: Costs = Costs(), turns_per_part
     )
 
 
+def repaired_rows(repaired: DataFrame) -> DataFrame:
+    """Repaired conversations as a table of turns again, numbered from 0 without gaps, each with its ``old_turn``.
+
+    Only the parts of long conversations are shuffled. A conversation whose turns were all deleted has no rows.
+    """
+    parts = only(repaired, "conv_id", "part", "parts", "turns").selectExpr("*", "bigint(size(turns)) AS own")
+    short = parts.where("parts = 1").selectExpr("*", "own AS so_far")
+    long = running_total(parts.where("parts > 1"), ["conv_id"], "part", "own", "so_far")
+    turns = short.unionByName(long).selectExpr("conv_id", "so_far - own AS first", "posexplode(turns) AS (place, said)")
+    return turns.selectExpr("conv_id", "first + place AS turn", "said.role", "said.text", "said.turn AS old_turn")
+
+
 def repair_report(repaired: DataFrame, expected: DataFrame | None = None) -> DataFrame:
     """Per conversation its ``FINDINGS``, whole ``audit``, and the hash of its repaired lines of ``role:text``.
 

@@ -12,6 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from ledgerloom.llm.chat_format import ChatTemplate, chat_report, format_chats, read_chats
+from ledgerloom.llm.conversation_repair import repair_conversations, repaired_rows
 from tests.comparing import column, rows
 from tests.llm.chats import in_order, plain_chat_report, random_turns
 from tests.llm.corpus import LONG_TEXT, frame, tally, with_extras
@@ -108,3 +109,13 @@ def test_bytes_that_are_not_utf8_are_replaced_and_no_rows_give_none(spark, templ
     table = spark.sql("SELECT 1 AS conv_id, 0 AS turn, 'assistant' AS role, string(X'61FF') AS text")
     assert column(read_chats(format_chats(table, template), template), "loss_text") == ["a\ufffd"]
     assert chat_report(read_chats(format_chats(table.limit(0), template), template)).isEmpty()
+
+
+def test_an_answer_that_a_repair_inserted_is_formatted_in_its_place_but_not_learned(spark, template, other_tokenizer):
+    said = [("user", "Hello?"), ("user", "Is anybody there?"), ("assistant", "Yes.")]
+    table = frame(spark, [(1, place, *turn) for place, turn in enumerate(said)], "conversations")
+    formatted = format_chats(repaired_rows(repair_conversations(table)), replace(template, learn_empty=False))
+    (chat,) = read_chats(formatted, template).collect()
+    assert list(map(tuple, chat.turns)) == [said[0], ("assistant", ""), *said[1:]]
+    learned = np.frombuffer(chat.ids, "<u4")[np.frombuffer(chat.loss_mask, bool)]
+    assert learned.tolist() == [*other_tokenizer.encode("Yes.").ids, CLOSING_ID]

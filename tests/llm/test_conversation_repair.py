@@ -9,7 +9,7 @@ from itertools import product
 import pytest
 
 from ledgerloom.llm import edit_search
-from ledgerloom.llm.conversation_repair import repair_conversations, repair_report
+from ledgerloom.llm.conversation_repair import repair_conversations, repair_report, repaired_rows
 from ledgerloom.llm.conversations import gather_turns
 from ledgerloom.llm.edit_search import END, START, Costs, cheapest_plan, suffix_bounds
 from tests.comparing import column
@@ -93,6 +93,18 @@ def test_odd_conversations_are_repaired_alike_however_they_are_cut(spark, withou
     assert tally(report) == Counter(plain_repair_report(*conversation) for conversation in in_order(rows).items())
 
 
+def test_repaired_turns_are_numbered_through_all_parts(spark):
+    lengths = {None: 30, 1: 2, 2: 25, 3: 4}
+    rows = [row for conv_id, turns in lengths.items() for row in random_turns(conv_id, turns, seed=turns)]
+    rows += [(4, turn, "user", "") for turn in range(9)]
+    found = repaired_rows(repair_conversations(frame(spark, rows, "conversations"), turns_per_part=4))
+    assert tally(found.drop("old_turn")) == Counter(
+        (conv_id, place, *turn)
+        for conv_id, turns in in_order(rows).items()
+        for place, turn in enumerate(best_repair([turn[1:] for turn in turns])[2])
+    )
+
+
 def test_a_conversation_with_a_third_of_all_rows_is_cut_into_bounded_parts(spark):
     rows = [(7, None, "user", "Same.")] * 500 + random_turns(7, 500, seed=3)
     rows += [row for conv_id in range(100, 600) for row in random_turns(conv_id, 4, seed=conv_id)]
