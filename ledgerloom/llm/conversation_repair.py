@@ -2,12 +2,11 @@
 
 Spark finds each turn's fault and applies the edits. The search for them (``edit_search``) sees two characters per
 turn and no text. The parts of a long conversation are searched side by side, from every state to every other; only
-the costs of those ways then meet, to choose the states at the cuts.
+the costs of those ways then meet, a bounded number at a time, to choose the states at the cuts.
 """
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,18 +14,24 @@ from ledgerloom.functions.expressions import named, record
 from ledgerloom.llm import edit_search
 from ledgerloom.llm.columns import BLANKS, fields_of, let, only
 from ledgerloom.llm.conversations import TURNS_PER_PART, combine_parts, gather_turns
-from ledgerloom.llm.edit_search import BLANK, DUPLICATE, END, SOUND, START, TRUNCATED, Costs
+from ledgerloom.llm.edit_search import BLANK, DUPLICATE, END, SOUND, START, TRUNCATED, Costs, Crossing
 from ledgerloom.llm.workers import per_row
+from ledgerloom.operators.frames import scalar
 from ledgerloom.operators.ranking import running_total
 from ledgerloom.sources.scratch import materialize
 
 SENTENCE_ENDS = (".", "!", "?")
 FINDINGS = ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")
 
+# The costs of at most so many parts meet in one row.
+PARTS_PER_STRETCH = 128
+
 _GAPS = "IF(size(numbers) = 0, 0L, try_subtract(array_max(numbers), array_min(numbers)) - size(numbers) + 1)"
 _PART = ["conversation", "part"]
 _REPAIR = "cost long, audit string, steps array<struct<place int, role string>>"
 _CROSSINGS = "array<struct<first string, last string, cost long>>"
+_STATES = "array<struct<first string, last string>>"
+_WHOLE = (f"'{START}' AS first", f"'{END}' AS last")
 
 
 def repair_conversations(rows: DataFrame, costs: Costs = Costs(), turns_per_part: int = TURNS_PER_PART) -> DataFrame:
@@ -44,9 +49,7 @@ def repair_conversations(rows: DataFrame, costs: Costs = Costs(), turns_per_part
     short, long = gather_turns(rows, turns_per_part)
     contents = F.transform("turns", lambda turn: F.struct(turn["role"], turn["text"]))
     is_new = let(contents, lambda seen: F.transform(seen, lambda turn, place: F.array_position(seen, turn) > place))
-    parts = _diagnosed(short, is_new).selectExpr(
-        "*", f"'{START}' AS first", f"'{END}' AS last", "NULL AS turn_before", "'' AS initial_before"
-    )
+    parts = _diagnosed(short, is_new).selectExpr("*", *_WHOLE, "NULL AS turn_before", "'' AS initial_before")
     if not long.isEmpty():
         parts = parts.unionByName(_in_context(long, costs))
 
@@ -148,9 +151,7 @@ def _in_context(long: DataFrame, costs: Costs) -> DataFrame:
         _CROSSINGS,
         *("initials", "faults", F.expr("part = 0"), F.expr("part = parts - 1")),
     )
-    outlines = parts.select(*_PART, ways.alias("crossings"))
-    bounded = outlines.select(*_PART, *named(first="string(NULL)", last="string(NULL)")).schema.toNullable()
-    states = outlines.groupBy("conversation").applyInArrow(_choose_states, bounded)
+    states = _states(parts.select(*_PART, ways.alias("crossings")), scalar(parts, "max(parts)"))
     endings = parts.select(
         "conversation",
         *named(part="part + 1", turn_before="element_at(turns.turn, -1)", initial_before="right(initials, 1)"),
@@ -158,8 +159,30 @@ def _in_context(long: DataFrame, costs: Costs) -> DataFrame:
     return parts.join(states.join(endings, _PART, "left").fillna({"initial_before": ""}), _PART)
 
 
-def _choose_states(outlines: pa.Table) -> pa.Table:
-    outlines = outlines.sort_by("part")
-    crossings = [[tuple(way.values()) for way in ways] for ways in outlines["crossings"].to_pylist()]
-    first, last = zip(*edit_search.chain_crossings(crossings))
-    return outlines.select(_PART).append_column("first", pa.array(first)).append_column("last", pa.array(last))
+def _states(outlines: DataFrame, most_parts: int) -> DataFrame:
+    """The ``first`` and ``last`` state of each part on the best way through the ``crossings`` of its conversation.
+
+    Consecutive parts form a *stretch*, which is a part of the level above, until one stretch is a whole conversation.
+    The states at the ends of each stretch then come back down and decide those within it.
+    """
+    spark, in_order = outlines.sparkSession, "sort_array(collect_list(struct(part, crossings))).crossings"
+    by_stretch = outlines.groupBy("conversation", *named(stretch=f"part DIV {PARTS_PER_STRETCH:d}"))
+    stretches = by_stretch.agg(*named(within=in_order)).withColumnRenamed("stretch", "part")
+    if most_parts <= PARTS_PER_STRETCH:
+        stretches = stretches.selectExpr("*", *_WHOLE)
+    else:
+        stretches = materialize(stretches)
+        joined = per_row(spark, lambda within: edit_search.join_crossings(_as_tuples(within)), _CROSSINGS, "within")
+        above = _states(stretches.select(*_PART, joined.alias("crossings")), (most_parts - 1) // PARTS_PER_STRETCH + 1)
+        stretches = stretches.join(above, _PART)
+
+    def chain(within: list[list[dict]], first: str, last: str) -> list[tuple[str, str]]:
+        return edit_search.chain_crossings(_as_tuples(within), first, last)
+
+    chained = F.posexplode(per_row(spark, chain, _STATES, "within", "first", "last")).alias("place", "states")
+    own_number = f"part * {PARTS_PER_STRETCH:d} + place AS part"
+    return stretches.select(*_PART, chained).selectExpr("conversation", own_number, "states.*")
+
+
+def _as_tuples(parts: list[list[dict]]) -> list[list[Crossing]]:
+    return [[tuple(way.values()) for way in ways] for ways in parts]

@@ -20,6 +20,9 @@ STATES = (START, "s", "u", "a")
 # A turn's first fault, as one character.
 SOUND, BLANK, DUPLICATE, TRUNCATED = "-", "b", "d", "t"
 
+# The first state, last state and cost of a way through some turns.
+Crossing = tuple[str, str, int]
+
 _LEGAL_PAIRS = {"^s", "^u", "su", "ua", "au"}
 _CLOSING_INSERTS = {START: "", "s": "II", "u": "I", "a": ""}
 # A conversation never returns to an earlier phase.
@@ -63,7 +66,7 @@ def cheapest_plan(initials: str, faults: str, first: str, last: str, costs: Cost
     return min([greedy, *search.improvements(attrgetter("audit"), greedy)])
 
 
-def crossings(initials: str, faults: str, opens: bool, closes: bool, costs: Costs) -> list[tuple[str, str, int]]:
+def crossings(initials: str, faults: str, opens: bool, closes: bool, costs: Costs) -> list[Crossing]:
     """The first state, last state and cost of every best way through a part of a conversation, in audit order."""
     ends = [(first, last) for first in ([START] if opens else STATES) for last in ([END] if closes else STATES)]
     plans = [(cheapest_plan(initials, faults, first, last, costs), first) for first, last in ends]
@@ -71,9 +74,24 @@ def crossings(initials: str, faults: str, opens: bool, closes: bool, costs: Cost
     return [crossing[1:] for crossing in found]
 
 
-def chain_crossings(parts: Sequence[Sequence[tuple[str, str, int]]]) -> list[tuple[str, str]]:
-    """The first and last state of each part on the best way through the ``crossings`` of all parts."""
-    cost_to_end, choices = {END: 0}, []
+def join_crossings(parts: Sequence[Sequence[Crossing]]) -> list[Crossing]:
+    """The ``crossings`` of consecutive parts taken as one.
+
+    No audit of a part begins with another from the same state, so audits in a row are ordered part by part.
+    """
+    ways = list(parts[0])
+    for part in parts[1:]:
+        onward = [(first, last, cost + more) for first, cut, cost in ways for start, last, more in part if start == cut]
+        best: dict[tuple[str, str], int] = {}
+        for place in sorted(range(len(onward)), key=lambda place: onward[place][2]):
+            best.setdefault(onward[place][:2], place)
+        ways = [onward[place] for place in sorted(best.values())]
+    return ways
+
+
+def chain_crossings(parts: Sequence[Sequence[Crossing]], start: str, end: str) -> list[tuple[str, str]]:
+    """The first and last state of each part on the best way through their ``crossings`` from ``start`` to ``end``."""
+    cost_to_end, choices = {end: 0}, []
     for part in reversed(parts):
         best: dict[str, tuple[float, str]] = {}
         for first, last, cost in part:
@@ -81,7 +99,7 @@ def chain_crossings(parts: Sequence[Sequence[tuple[str, str, int]]]) -> list[tup
                 best[first] = total, last
         cost_to_end = {first: total for first, (total, _) in best.items()}
         choices.append({first: last for first, (_, last) in best.items()})
-    states = [START]
+    states = [start]
     for choice in reversed(choices):
         states.append(choice[states[-1]])
     return list(zip(states, states[1:]))

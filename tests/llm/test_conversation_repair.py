@@ -8,10 +8,10 @@ from itertools import product
 
 import pytest
 
-from ledgerloom.llm import edit_search
+from ledgerloom.llm import conversation_repair, edit_search
 from ledgerloom.llm.conversation_repair import repair_conversations, repair_report, repaired_rows
 from ledgerloom.llm.conversations import gather_turns
-from ledgerloom.llm.edit_search import END, START, Costs, cheapest_plan, suffix_bounds
+from ledgerloom.llm.edit_search import END, START, Costs, cheapest_plan, crossings, join_crossings, suffix_bounds
 from tests.comparing import column
 from tests.llm.chats import best_repair, in_order, plain_repair_report, random_turns, sha256
 from tests.llm.corpus import LONG_TEXT, frame, tally, with_extras
@@ -60,6 +60,22 @@ def test_pruning_keeps_a_search_of_many_ties_small(monkeypatch, initials, faults
     assert plan[:2] == best_repair(said(initials, faults))[:2] and expanded["nodes"] < 2 * len(initials) ** 2
 
 
+@pytest.mark.parametrize("costs", [Costs(), *OTHER_COSTS])
+def test_joined_crossings_are_those_of_one_search_through_all_their_turns(costs):
+    def by_first_state(ways):
+        return sorted(ways, key=lambda way: way[0])
+
+    draw = random.Random(4)
+    for opens, closes, _ in product((False, True), (False, True), range(25)):
+        initials, faults = drawn(draw, 12)
+        parts = [
+            crossings(initials[at : at + 3], faults[at : at + 3], opens and at == 0, closes and at == 9, costs)
+            for at in range(0, 12, 3)
+        ]
+        whole = crossings(initials, faults, opens, closes, costs)
+        assert by_first_state(join_crossings(parts)) == by_first_state(whole)
+
+
 def test_a_conversation_worked_by_hand(spark):
     rows = [
         (1, 0, "assistant", "Hello!"),
@@ -114,6 +130,15 @@ def test_a_conversation_with_a_third_of_all_rows_is_cut_into_bounded_parts(spark
     assert tally(report) == Counter(plain_repair_report(*conversation) for conversation in in_order(rows).items())
 
 
+def test_parts_that_meet_in_three_levels_get_the_same_repair(spark, monkeypatch):
+    monkeypatch.setattr(conversation_repair, "PARTS_PER_STRETCH", 3)
+    lengths = {None: 54, 1: 2, 2: 6, 3: 7, 4: 18, 5: 19}
+    rows = [row for conv_id, turns in lengths.items() for row in random_turns(conv_id, turns, seed=turns)]
+    rows += [(6, turn, "user", f"Ties throughout {turn}.") for turn in range(41)]
+    report = repair_report(repair_conversations(frame(spark, rows, "conversations"), turns_per_part=2))
+    assert tally(report) == Counter(plain_repair_report(*conversation) for conversation in in_order(rows).items())
+
+
 @pytest.mark.parametrize("turns_per_part", [1, 256])
 def test_more_gaps_than_a_long_holds_are_null(spark, turns_per_part):
     rows = [(1, -(2**63), "user", "First."), (1, -5, "assistant", "Middle."), (1, 2**62, "user", "Last.")]
