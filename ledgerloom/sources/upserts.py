@@ -35,6 +35,13 @@ class _Part(NamedTuple):
         return f"upsert={self.last}" if self.first == self.last else f"merged-{self.first}-{self.last}"
 
 
+class Bookmark(NamedTuple):
+    """A place in a log: the number of an upsert, and the name of one of its files, which no other log has."""
+
+    number: int
+    file: str | None
+
+
 @dataclass(frozen=True)
 class UpsertLog:
     """The numbered upserts into ``table`` that lie in ``folder`` under a warehouse's ``root``."""
@@ -55,10 +62,24 @@ class UpsertLog:
         number = self.last_number() + 1
         return f"{self.folder}/{_Part(number, number).name}"
 
-    def rows(self) -> DataFrame:
-        """The upserted rows, each with the number of its ``upsert`` and whether it has ``removed`` its key."""
+    def bookmark(self) -> Bookmark:
+        """Where the log ends now."""
+        number = self.last_number()
+        return Bookmark(number, self._a_file_of(number))
+
+    def continues(self, bookmark: Bookmark) -> bool:
+        """Whether the bookmark is of this log. Once a merge has archived its file, only its number can tell."""
+        return self.last_number() >= bookmark.number and self._a_file_of(bookmark.number) in (bookmark.file, None)
+
+    def rows(self, after: int = 0) -> DataFrame:
+        """The upserted rows, each with the number of its ``upsert`` and whether it has ``removed`` its key.
+
+        There must be an upsert ``after`` that number. Folders that hold only earlier ones are not opened.
+        """
         reader = self.root.spark.read.schema(self._stored.schema)
-        return self._scan(reader, _uncovered(self._parts())).select(*self._stored.columns)
+        parts = [part for part in _uncovered(self._parts()) if part.last > after]
+        rows = self._scan(reader, parts).select(*self._stored.columns)
+        return rows.where(f"upsert > {after:d}") if after else rows
 
     def contenders(self, rows: DataFrame) -> DataFrame:
         """The rows that can still decide their key, whatever came before them or comes after.
@@ -95,6 +116,9 @@ class UpsertLog:
     def _stored(self) -> Table:
         return self.table.with_columns(removed=FLAG, upsert=LONG)
 
+    def _a_file_of(self, number: int) -> str | None:
+        return max((self.root / self.folder / _Part(number, number).name).names(), default=None)
+
     def _parts(self) -> list[_Part]:
         matches = map(_PART_NAME.fullmatch, (self.root / self.folder).names())
         return [_Part(int(match["first"] or match["last"]), int(match["last"])) for match in matches if match]
@@ -109,6 +133,17 @@ class UpsertLog:
         return union_all(*scans)
 
 
+def settle(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Reduce rows of a ranked table to one per key, on which any later upserts act as they would on all of them.
+
+    That is the row which counts, even if it has ``removed`` its key, but with the key's greatest ``precedence``.
+    A row without an ``upsert`` number is older than all that have one.
+    """
+    ranked = rows.selectExpr("*", f"max(precedence) OVER (PARTITION BY {', '.join(key)}) AS _greatest")
+    counting = first_per_key(ranked.where("precedence IS NULL OR precedence = _greatest"), key, ["upsert DESC"])
+    return counting.drop("precedence", "upsert").withColumnRenamed("_greatest", "precedence")
+
+
 def _merge_width(number: int) -> int:
     """A merge takes in as many upserts as the highest power of ``UPSERTS_PER_MERGE`` that divides its number."""
     size = 1

@@ -20,7 +20,7 @@ from ledgerloom.sources.folders import Location, published, publishing
 from ledgerloom.sources.scratch import PARQUET_OPTIONS, Scratchpad, scratch_folder
 from ledgerloom.sources.stored import StoredRows, note_compaction
 from ledgerloom.sources.tables import FLAG, PRECEDENCE, REMOVALS, Table
-from ledgerloom.sources.upserts import UpsertLog
+from ledgerloom.sources.upserts import UpsertLog, settle
 
 FILES_PER_BATCH = 1000
 
@@ -54,7 +54,7 @@ class Warehouse:
 
     def has(self, table: Table) -> bool:
         """Whether the table was ever written, even without rows."""
-        return self._base(table).exists() or self._log(table).last_number() > 0
+        return self._base(table).exists() or self.log(table).last_number() > 0
 
     def create(self, table: Table) -> None:
         """Make an empty table unless there is one, so that a stream can wait for its first rows."""
@@ -71,17 +71,23 @@ class Warehouse:
         """Complete the commit, if any, in which a writer of these tables was stopped. Only a writer may do this."""
         complete_commits(self.root, [table.name for table in tables])
 
-    def file_summary(self, tables: Sequence[Table]) -> FileSummary:
-        """What a listing tells of all files of these tables. None of them is opened."""
-        places = [place for table in tables for place in (self._base(table), self.root / self._log(table).folder)]
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-        files = reader.load([place.path for place in places if place.exists()])
+    def log(self, table: Table) -> UpsertLog:
+        """The upserts into a table since it was last written whole."""
+        return UpsertLog(self.root, _with_precedence(table))
+
+    def file_summary(self, tables: Sequence[Table], with_upserts: bool = True) -> FileSummary:
+        """What a listing tells of the files of these tables. None of them is opened."""
+        logs = [self.root / self.log(table).folder for table in tables] if with_upserts else []
+        paths = [place.path for place in (*map(self._base, tables), *logs) if place.exists()]
+        if not paths:
+            return FileSummary(0, 0)
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
         identity = "xxhash64(_metadata.file_name, length, modificationTime)"
         return FileSummary(*files.selectExpr("coalesce(sum(length), 0)", f"coalesce(bit_xor({identity}), 0)").first())
 
     def read(self, table: Table, missing_ok: bool = False) -> DataFrame:
         """All stored rows; in a versioned table these include repeated and superseded ones."""
-        base, log = self._base(table), self._log(table)
+        base, log = self._base(table), self.log(table)
         if not log.last_number():
             is_missing = missing_ok and not base.exists()
             return empty_frame(self.spark, table.schema) if is_missing else self._scan(table, base)
@@ -93,6 +99,18 @@ class Warehouse:
         # While the upserts are small the planner broadcasts their keys, and the base is not shuffled.
         return union_all(rows, self._scan(table, base).join(upserts, list(table.key), "left_anti"))
 
+    def settled(self, table: Table) -> DataFrame:
+        """A ranked table as ``settle`` leaves it. A copy of these rows can be brought up to date by later upserts."""
+        base, log = self._base(table), self.log(table)
+        rows = self._scan(log.table, base) if base.exists() else empty_frame(self.spark, log.table.schema)
+        rows = rows.selectExpr("*", "boolean(NULL) AS removed")
+        if not log.last_number():
+            return rows
+        upserts, key = log.rows(), list(table.key)
+        touched = settle(union_all(rows.join(upserts, key, "left_semi"), upserts), key)
+        remembered = touched.where("removed IS NOT TRUE OR precedence IS NOT NULL")
+        return union_all(rows.join(upserts, key, "left_anti"), remembered)
+
     def stored(self, table: Table) -> StoredRows:
         """All rows of a versioned table, with what its last compaction knows about them."""
         return StoredRows.in_folder(table, self._base(table), self.read(table))
@@ -174,7 +192,7 @@ class Warehouse:
             else:
                 _writer(table, _arrange(table, rows)).parquet(staged.path)
             publication.publish(_base_name(table))
-            publication.withdraw(self._log(table).folder)
+            publication.withdraw(self.log(table).folder)
 
     def compact(self, table: Table) -> None:
         """Rewrite a table without its superseded rows and with its upserts folded in."""
@@ -199,9 +217,6 @@ class Warehouse:
         rows = self.spark.read.schema(table.schema).parquet(location.path)
         return rows if rows.columns == table.columns else rows.selectExpr(*table.columns)
 
-    def _log(self, table: Table) -> UpsertLog:
-        return UpsertLog(self.root, _with_precedence(table))
-
 
 class Changes:
     """The changes of one ``commit`` to a warehouse. Those to different tables may be made side by side."""

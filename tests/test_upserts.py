@@ -9,6 +9,7 @@ import pytest
 from ledgerloom.sources import upserts
 from ledgerloom.sources.folders import Publication
 from ledgerloom.sources.tables import LONG, PRECEDENCE, Table, struct
+from ledgerloom.sources.warehouse import Warehouse
 from tests.comparing import rows
 
 COUNTERS = Table("counters", struct(name=LONG, value=LONG), ("name",))
@@ -44,6 +45,19 @@ def test_reads_follow_every_upsert_and_removal_from_few_folders(spark, target):
     assert set((target.root / "counters.upserts").names()) == {"upsert=9", "upsert=10", *in_use}
 
 
+def test_a_bookmark_leads_to_the_later_upserts_of_its_own_log_only(spark, target, tmp_path):
+    other, log = Warehouse(spark, str(tmp_path / "other")), target.log(COUNTERS)
+    target.upsert(COUNTERS, values(spark, "name, value", (1, 1)))
+    bookmark = log.bookmark()
+    assert not other.log(COUNTERS).continues(bookmark)
+    other.upsert(COUNTERS, values(spark, "name, value", (1, 1)))
+    assert not other.log(COUNTERS).continues(bookmark)
+    for number in (2, 3, 4):
+        target.upsert(COUNTERS, values(spark, "name, value", (number, 0)))
+        assert log.continues(bookmark)
+    assert rows(log.rows(after=bookmark.number), "name", "upsert") == [(2, 2), (3, 3), (4, 4)]
+
+
 def test_a_read_that_began_before_a_merge_can_end(spark, target):
     target.upsert(COUNTERS, values(spark, "name, value", (1, 1)))
     under_way = target.read(COUNTERS)
