@@ -139,10 +139,10 @@ def distance(run: Invocation) -> None:
 def find_paths(run: Invocation) -> None:
     """List the paths from one address to another."""
     args, store = run.args, run.store
-    request = _one_request(run, ADDRESS_REQUESTS)
-    found = paths.find_paths(open_graph(store), request, 2 * args.hops, shortest_only=not args.all)
+    graph, request = open_graph(store), _one_request(run, ADDRESS_REQUESTS)
+    found = paths.find_paths(graph, request, 2 * args.hops, shortest_only=not args.all)
     if args.amounts:
-        listed = paths.itemize_paths(found, store.read(TX_VERTICES), store.stored(LEDGER))
+        listed = paths.itemize_paths(found, graph, store.stored(LEDGER))
     else:
         listed = paths.describe_paths(found)
     run.report("paths", listed.drop("request_id"))

@@ -3,13 +3,18 @@
 Each lookup is a sorted Parquet copy of vertices or edges. Those by an id are split into a folder per bucket of its
 hash. Spark's partition pruning then skips the other buckets, and Parquet's statistics and Bloom filters skip most of
 the rest.
+
+Syncs, followers and repairs change the graph by upserts. The index notes where their logs ended, and a question applies
+the later ones to just the rows that it has looked up. So the index stays exact under a follower, and is rebuilt only to
+keep those later upserts few.
 """
 
 from __future__ import annotations
 
 import json
 import logging
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -18,12 +23,14 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.expressions import named
 from ledgerloom.functions.ids import bucket_of
 from ledgerloom.graph.model import Graph, stack_edges
-from ledgerloom.ledger.lookups import Scope
+from ledgerloom.ledger.lookups import Scope, in_scope
 from ledgerloom.operators.frames import union_all
-from ledgerloom.operators.joins import Wanted, gather_if_small
+from ledgerloom.operators.joins import Wanted, gather_if_small, prefilter
 from ledgerloom.session import side_by_side
 from ledgerloom.sources.folders import Location, published, publishing
-from ledgerloom.sources.tables import GRAPH_TABLES, INPUT_EDGES, INT, TEXT, TX_VERTICES, Table
+from ledgerloom.sources.scratch import materialize
+from ledgerloom.sources.tables import FLAG, GRAPH_TABLES, INPUT_EDGES, INT, PRECEDENCE, TEXT, TX_VERTICES, Table
+from ledgerloom.sources.upserts import Bookmark, settle
 from ledgerloom.sources.warehouse import Warehouse, bloom_filter_options
 
 logger = logging.getLogger(__name__)
@@ -33,7 +40,9 @@ BYTES_PER_BUCKET = 1 << 30
 LEAST_BUCKETS = 8
 
 _DESCRIPTION = "_index.json"
-_TYPED_EDGES = INPUT_EDGES.with_columns(edge_type=TEXT)
+_IS_PRESENT = "removed IS NOT TRUE"
+_VERTICES = TX_VERTICES.with_columns(precedence=PRECEDENCE, removed=FLAG)
+_TYPED_EDGES = INPUT_EDGES.with_columns(precedence=PRECEDENCE, removed=FLAG, edge_type=TEXT)
 
 
 @dataclass(frozen=True)
@@ -47,38 +56,54 @@ class _Lookup:
 
 
 LOOKUPS = {
-    "txid": _Lookup(TX_VERTICES, "txid", "vid", ("bucket",)),
-    "block_hash": _Lookup(TX_VERTICES, "block_hash", "vid", ("bucket",)),
-    "block_height": _Lookup(TX_VERTICES, "block_height", "vid"),
-    "block_time": _Lookup(TX_VERTICES, "block_time", "vid"),
+    "txid": _Lookup(_VERTICES, "txid", "vid", ("bucket",)),
+    "block_hash": _Lookup(_VERTICES, "block_hash", "vid", ("bucket",)),
+    "block_height": _Lookup(_VERTICES, "block_height", "vid"),
+    "block_time": _Lookup(_VERTICES, "block_time", "vid"),
     "forward": _Lookup(_TYPED_EDGES, "src", "dst", ("edge_type", "bucket")),
     "reverse": _Lookup(_TYPED_EDGES, "dst", "src", ("edge_type", "bucket")),
 }
 
+# The vertices are also kept by their own id, to which all lookups lead.
+_WRITTEN = {**LOOKUPS, "vid": _Lookup(_VERTICES, "vid", "txid", ("bucket",))}
+
 
 @dataclass(frozen=True)
 class IndexedGraph(Graph):
-    """A graph that finds vertices and edges through the lookups in ``folder``."""
+    """A graph that finds vertices and edges through the lookups in ``folder`` and each table's ``later`` upserts."""
 
     folder: Location
     buckets: int
+    later: Mapping[Table, DataFrame] = field(default_factory=dict)
 
     def edges_at(self, table: Table, end: str, vertices: DataFrame) -> DataFrame:
         edges = self._in_buckets_of("forward" if end == "src" else "reverse", vertices.select("vertex"))
-        of_kind = edges.where(f"edge_type = '{table.name}'").select(*table.columns)
-        return Wanted(vertices, "vertex").passing(of_kind, end)
+        return self._up_to_date(table, edges.where(f"edge_type = '{table.name}'"), end, vertices)
+
+    def vertices_at(self, vertices: DataFrame) -> DataFrame:
+        return self._up_to_date(TX_VERTICES, self._in_buckets_of("vid", vertices.select("vertex")), "vid", vertices)
 
     def vertices_near(self, scope: Scope) -> DataFrame:
         found = self._scans[scope.axis] if scope.ids is None else self._in_buckets_of(scope.axis, scope.ids)
-        return found.select(*TX_VERTICES.columns)
+        found = found.where(_IS_PRESENT).select(*TX_VERTICES.columns)
+        if (later := self.later.get(TX_VERTICES)) is None:
+            return found
+        # An upsert may have moved a vertex into the scope or out of it, so such vertices are fetched by their id.
+        ever_within = in_scope(union_all(found, later), scope)
+        changed = materialize(prefilter(later, "vid", ever_within).select("vid").distinct())
+        restated = self.vertices_at(changed.selectExpr("vid AS vertex")).join(changed, "vid", "left_semi")
+        return union_all(found.join(changed, "vid", "left_anti"), restated)
 
     def key_totals(self) -> DataFrame:
-        """For each key of each lookup, its entries, the ids that they lead to, and the value of its edges."""
+        """For each key of each lookup, its entries, the ids that they lead to, and the value of its edges.
+
+        These are the totals of the written files, without any later upserts.
+        """
         entries = []
         for name, lookup in LOOKUPS.items():
             value = "value" if "value" in lookup.table.columns else "double(NULL)"
             entry = named(index_name=f"'{name}'", lookup_key=f"string({lookup.key})", target=lookup.target, value=value)
-            entries.append(self._scans[name].select(*entry))
+            entries.append(self._scans[name].where(_IS_PRESENT).select(*entry))
         totals = named(
             entries="count(*)",
             targets="count(DISTINCT target)",
@@ -94,7 +119,13 @@ class IndexedGraph(Graph):
             table = lookup.table.with_columns(bucket=INT) if lookup.folders else lookup.table
             return self.folder.spark.read.schema(table.schema).parquet((self.folder / name).path)
 
-        return {name: scan(name, lookup) for name, lookup in LOOKUPS.items()}
+        return {name: scan(name, lookup) for name, lookup in _WRITTEN.items()}
+
+    def _up_to_date(self, table: Table, indexed: DataFrame, column: str, vertices: DataFrame) -> DataFrame:
+        """The rows that now have a ``vertex`` in a column of their key, given at least those that were indexed."""
+        rows = union_all(indexed, self.later[table]) if table in self.later else indexed
+        rows = Wanted(vertices, "vertex").passing(rows, column)
+        return (settle(rows, table.key) if table in self.later else rows).where(_IS_PRESENT).select(*table.columns)
 
     def _in_buckets_of(self, name: str, ids: DataFrame) -> DataFrame:
         """The folders of a lookup in which some ids lie. However many those are, their buckets are a short list."""
@@ -103,18 +134,21 @@ class IndexedGraph(Graph):
 
 
 def rebuild_index(store: Warehouse, target: Warehouse, buckets: int | None = None) -> IndexedGraph:
-    """Write all six lookups of the store's graph into the target, where they replace any earlier ones at once.
+    """Write all lookups of the store's graph into the target, where they replace any earlier ones at once.
 
     By default there is a bucket for each gigabyte of the graph. A row with a null key is in no lookup by that key.
     """
-    files = store.file_summary(GRAPH_TABLES)
-    graph, buckets = Graph.read(store), buckets or max(files.bytes // BYTES_PER_BUCKET, LEAST_BUCKETS)
+    buckets = buckets or max(store.file_summary(GRAPH_TABLES).bytes // BYTES_PER_BUCKET, LEAST_BUCKETS)
+    # The bookmarks come first. An upsert that slips in before the reading is then applied twice, which does no harm.
+    bookmarks = {table.name: store.log(table).bookmark() for table in GRAPH_TABLES}
+    description = {"buckets": buckets, "bases": _fingerprint(store), "bookmarks": bookmarks}
+    graph, settled = Graph.read(store), Graph(*map(store.settled, GRAPH_TABLES))
     with publishing(target.root) as publication:
         staged = publication.staging / INDEX_FOLDER
 
         def write(name: str) -> None:
-            lookup = LOOKUPS[name]
-            rows = graph.vertices if lookup.table == TX_VERTICES else stack_edges(graph.inputs, graph.outputs)
+            lookup = _WRITTEN[name]
+            rows = settled.vertices if lookup.table == _VERTICES else stack_edges(settled.inputs, settled.outputs)
             if lookup.folders:
                 rows = rows.selectExpr("*", f"{bucket_of(lookup.key, buckets)} AS bucket")
             # Even ranges of this order spread a hub over as many tasks and files as it needs.
@@ -123,19 +157,38 @@ def rebuild_index(store: Warehouse, target: Warehouse, buckets: int | None = Non
             options = bloom_filter_options([lookup.key] if lookup.folders else [])
             arranged.write.options(**options).partitionBy(*lookup.folders).parquet((staged / name).path)
 
-        side_by_side(store.spark, write, LOOKUPS)
-        (staged / _DESCRIPTION).write_text(json.dumps({"buckets": buckets, "files": files.fingerprint}))
+        side_by_side(store.spark, write, _WRITTEN)
+        (staged / _DESCRIPTION).write_text(json.dumps(description))
         publication.publish(INDEX_FOLDER)
     return IndexedGraph(graph.vertices, graph.inputs, graph.outputs, target.root / INDEX_FOLDER, buckets)
 
 
 def open_graph(warehouse: Warehouse) -> Graph:
-    """A warehouse's graph, with its index unless there is none or the graph has changed since it was built."""
+    """A warehouse's graph, with its index unless there is none or a table was written whole since it was built."""
     graph, folder = Graph.read(warehouse), published(warehouse.root, INDEX_FOLDER)
     if not folder.exists():
         return graph
     description = json.loads((folder / _DESCRIPTION).read_text())
-    if description["files"] != warehouse.file_summary(GRAPH_TABLES).fingerprint:
-        logger.warning("the graph has changed since %s was built, so its tables are scanned instead", folder.path)
+    later = _upserts_since(warehouse, description)
+    if later is None:
+        logger.warning("the graph was rewritten since %s was built, so its tables are scanned instead", folder.path)
         return graph
-    return IndexedGraph(graph.vertices, graph.inputs, graph.outputs, folder, description["buckets"])
+    return IndexedGraph(graph.vertices, graph.inputs, graph.outputs, folder, description["buckets"], later)
+
+
+def _upserts_since(warehouse: Warehouse, description: dict) -> dict[Table, DataFrame] | None:
+    """The upserts that an index lacks, for each table that has any, or None if they are not all that it lacks."""
+    if description.get("bases") != _fingerprint(warehouse):
+        return None
+    later = {}
+    for table in GRAPH_TABLES:
+        log, bookmark = warehouse.log(table), Bookmark(*description["bookmarks"][table.name])
+        if not log.continues(bookmark):
+            return None
+        if log.last_number() > bookmark.number:
+            later[table] = log.rows(after=bookmark.number)
+    return later
+
+
+def _fingerprint(warehouse: Warehouse) -> int:
+    return warehouse.file_summary(GRAPH_TABLES, with_upserts=False).fingerprint

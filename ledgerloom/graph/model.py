@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from ledgerloom.ledger.lookups import Scope, match_requests
 from ledgerloom.operators.frames import scalar, union_all
-from ledgerloom.operators.joins import prefilter
+from ledgerloom.operators.joins import Wanted, prefilter
 from ledgerloom.operators.reach import Step
 from ledgerloom.sources.tables import GRAPH_TABLES, INPUT_EDGES, OUTPUT_EDGES, TX_VERTICES, Table
 from ledgerloom.sources.warehouse import Warehouse
@@ -37,6 +37,10 @@ class Graph:
         """
         return self.inputs if table == INPUT_EDGES else self.outputs
 
+    def vertices_at(self, vertices: DataFrame) -> DataFrame:
+        """The vertices whose id is a ``vertex`` of the given rows, and few others."""
+        return Wanted(vertices, "vertex").passing(self.vertices, "vid")
+
     def vertices_near(self, scope: Scope) -> DataFrame:
         """Vertices, among them all within a scope. Without an index, that is the whole table."""
         return self.vertices

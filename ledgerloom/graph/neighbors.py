@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from ledgerloom.functions.expressions import named
 from ledgerloom.functions.ids import address_vid, tx_vid
 from ledgerloom.graph.model import Graph, stack_edges
-from ledgerloom.operators.joins import Wanted, probe, tiled_join
+from ledgerloom.operators.joins import probe, tiled_join
 from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.tables import EDGE_KEY, EDGE_TABLES, INPUT_EDGES, OUTPUT_EDGES, Table
 
@@ -29,7 +29,7 @@ def edges_of(graph: Graph, ids: DataFrame, reverse: bool = False) -> DataFrame:
 def transaction_neighborhoods(graph: Graph, requests: DataFrame) -> DataFrame:
     """The edges into and out of the transaction that each request names in ``txid``."""
     wanted = requests.selectExpr("request_id", f"{tx_vid('txid')} AS vid")
-    times = Wanted(wanted, "vid").passing(graph.vertices).select("vid", "block_height", "block_time")
+    times = graph.vertices_at(wanted.selectExpr("vid AS vertex")).select("vid", "block_height", "block_time")
     dated = materialize(wanted.join(times, "vid", "left"))
 
     def side(name: str, table: Table, near: str, far: str) -> DataFrame:

@@ -95,7 +95,7 @@ def describe_paths(paths: DataFrame) -> DataFrame:
     return paths.selectExpr("request_id", PATH_TEXT, "size(vids) - 1 AS step_count")
 
 
-def itemize_paths(paths: DataFrame, vertices: DataFrame, ledger: StoredRows) -> DataFrame:
+def itemize_paths(paths: DataFrame, graph: Graph, ledger: StoredRows) -> DataFrame:
     """One row per transaction on each path, with its time and the exact amounts that went in and came out.
 
     Only the vertices and ledger rows of those transactions are looked up.
@@ -110,7 +110,8 @@ def itemize_paths(paths: DataFrame, vertices: DataFrame, ledger: StoredRows) ->
             "vids[2 * hop] AS to_vid",
         )
     )
-    times = Wanted(legs, "tx_vid").passing(vertices.selectExpr("vid AS tx_vid", "block_height", "block_time"))
+    vertices = graph.vertices_at(legs.selectExpr("tx_vid AS vertex"))
+    times = vertices.selectExpr("vid AS tx_vid", "block_height", "block_time")
     amounts = (
         ledger.narrowed(Wanted(legs.selectExpr(f"{unprefixed('tx_vid')} AS txid"), "txid").passing)
         .current()

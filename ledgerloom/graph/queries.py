@@ -8,15 +8,7 @@ from ledgerloom.functions.ranges import FIRST_MONTH, MonthRange
 from ledgerloom.graph import clusters, distances, investigation, neighbors, paths, projection, summaries, traversal
 from ledgerloom.graph.index import open_graph
 from ledgerloom.graph.model import Graph
-from ledgerloom.sources.tables import (
-    ADDRESS_REQUESTS,
-    INPUT_EDGES,
-    LEDGER,
-    LOOKUP_REQUESTS,
-    OUTPUT_EDGES,
-    TRANSACTIONS,
-    TX_VERTICES,
-)
+from ledgerloom.sources.tables import ADDRESS_REQUESTS, INPUT_EDGES, LEDGER, LOOKUP_REQUESTS, OUTPUT_EDGES, TRANSACTIONS
 from ledgerloom.sources.warehouse import Warehouse
 
 REPORTED_MONTHS = MonthRange(FIRST_MONTH, 202312)
@@ -136,8 +128,9 @@ def all_paths(spark: SparkSession, root: str) -> DataFrame:
 def trace_fund_paths(spark: SparkSession, root: str) -> DataFrame:
     """Each transaction on each request's shortest paths, with its time and exact amounts."""
     store = Warehouse(spark, root)
-    found = paths.find_paths(open_graph(store), store.read(ADDRESS_REQUESTS), shortest_only=True)
-    return paths.itemize_paths(found, store.read(TX_VERTICES), store.stored(LEDGER))
+    graph = open_graph(store)
+    found = paths.find_paths(graph, store.read(ADDRESS_REQUESTS), shortest_only=True)
+    return paths.itemize_paths(found, graph, store.stored(LEDGER))
 
 
 def transaction_clusters(spark: SparkSession, root: str) -> DataFrame:

@@ -71,7 +71,7 @@ def match_requests(
         axis, (low, high) = group.kind, AXES[group.kind]
         own = requests.where(F.col("kind") == axis)
         scope = Scope(axis, ids=own.select(axis)) if low == high else Scope(axis, spans=covering_spans(own, low, high))
-        candidates = _in_scope(near(scope) if near else rows, scope, month).where(_within(group, month))
+        candidates = in_scope(near(scope) if near else rows, scope, month).where(_within(group, month))
         slot, filed = _file(own, axis, group[axis])
         matches = candidates.join(broadcast_if_small(filed), F.expr(f"{slot} = slot AND {_MEETS_REQUEST}"))
         return matches.selectExpr("request.request_id", *rows.columns)
@@ -81,7 +81,8 @@ def match_requests(
     return union_all(rows.limit(0).selectExpr("bigint(NULL) AS request_id", "*"), *branches)
 
 
-def _in_scope(rows: DataFrame, scope: Scope, month: str | None) -> DataFrame:
+def in_scope(rows: DataFrame, scope: Scope, month: str | None = None) -> DataFrame:
+    """All rows within a scope and few others, by a filter that reaches their scan."""
     if scope.ids is not None:
         return Wanted(scope.ids, scope.axis).passing(rows)
     if month and scope.axis == "block_time":

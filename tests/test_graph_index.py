@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import random
 import shutil
+from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from ledgerloom.graph import queries
@@ -12,9 +15,11 @@ from ledgerloom.graph.model import Graph
 from ledgerloom.graph.neighbors import edges_of
 from ledgerloom.graph.traversal import neighborhoods
 from ledgerloom.operators import joins
+from ledgerloom.operators.frames import empty_frame, union_all
 from ledgerloom.session import side_by_side
+from ledgerloom.sources import upserts
 from ledgerloom.sources.scratch import materialize
-from ledgerloom.sources.tables import INPUT_EDGES, LOOKUP_REQUESTS, OUTPUT_EDGES, TX_VERTICES
+from ledgerloom.sources.tables import INPUT_EDGES, LOOKUP_REQUESTS, OUTPUT_EDGES, PRECEDENCE, TX_VERTICES
 from ledgerloom.sources.warehouse import Warehouse
 from ledgerloom.statements import statement_of
 from tests.chain import graph_rows, sound_chain, store_rows
@@ -43,6 +48,17 @@ def line(spark, tmp_path_factory):
     return store
 
 
+def as_upserts(spark, changes: list[tuple]):
+    """Rows that are both a vertex and an output edge, whose ``utxo_vout`` repeats the height."""
+    table = pa.table(list(map(list, zip(*changes))), names=["key", "block_height", "rank", "removed"])
+    precedence = f"IF(rank IS NULL, NULL, CAST(struct(rank, 0, 0, 0, 0) AS {PRECEDENCE.simpleString()}))"
+    return spark.createDataFrame(table).coalesce(1).selectExpr(
+        "'tx:' || key AS vid", "string(key) AS txid", "'w' AS hash", "'b' AS block_hash", "block_height",
+        "0L AS block_time", "vid AS src", "'addr:a' AS dst", "0L AS edge_rank", "txid AS utxo_txid",
+        "block_height AS utxo_vout", "1D AS value", f"{precedence} AS precedence", "removed",
+    )
+
+
 def test_a_search_from_one_address_opens_one_bucket_per_step_and_shuffles_no_edges(spark, line):
     with measured("graph_index") as work:
         reached = neighborhoods(open_graph(line), spark.sql("SELECT 'a7' AS address"), max_hops=2)
@@ -80,17 +96,59 @@ def test_vertices_are_found_by_id_in_their_buckets_alone(line, warehouse):
     assert 2 <= work.files <= 4 and work.rows < 2 * 1.4 * TRANSACTIONS / BUCKETS
 
 
-def test_an_index_is_ignored_after_a_further_load_until_it_is_rebuilt(spark, warehouse):
+def test_an_index_outlasts_a_further_load_but_not_a_rewritten_table(spark, warehouse):
+    def payments_of_ann():
+        return column(edges_of(open_graph(store), spark.sql("SELECT 'addr:ann' AS vid")), "dst")
+
     store = warehouse(**graph_rows(store_rows(sound_chain())))
     rebuild_index(store, store, buckets=2)
     assert isinstance(open_graph(Warehouse(spark.newSession(), store.root.path)), IndexedGraph)
 
     more = store.read(INPUT_EDGES).where("src = 'addr:ann'").selectExpr("* EXCEPT (dst)", "'tx:new' AS dst")
     store.upsert(INPUT_EDGES, more)
+    assert list(open_graph(store).later) == [INPUT_EDGES] and payments_of_ann() == ["tx:new", "tx:t1"]
+    store.compact(INPUT_EDGES)
     assert not isinstance(open_graph(store), IndexedGraph)
     rebuild_index(store, store, buckets=3)
-    assert open_graph(store).buckets == 3
-    assert column(edges_of(open_graph(store), spark.sql("SELECT 'addr:ann' AS vid")), "dst") == ["tx:new", "tx:t1"]
+    assert open_graph(store).buckets == 3 and not open_graph(store).later
+    assert payments_of_ann() == ["tx:new", "tx:t1"]
+
+
+def test_after_a_load_a_search_still_reads_only_its_buckets(spark, line, tmp_path):
+    store = Warehouse(spark, str(shutil.copytree(line.root.path, tmp_path / "store")))
+    diverted = "stack(2, dst, true, 'addr:a500', false) AS (dst, removed)"
+    store.upsert(OUTPUT_EDGES, store.read(OUTPUT_EDGES).where("src = 'tx:t7'").selectExpr("* EXCEPT (dst)", diverted))
+    with measured(store.root.path) as work:
+        reached = neighborhoods(open_graph(store), spark.sql("SELECT 'a7' AS address"), max_hops=2)
+    assert column(reached, "neighbor_vid") == ["addr:a500", "addr:a501", "addr:a7"]
+    assert 0 < work.rows < 4 * 1.2 * TRANSACTIONS / BUCKETS and work.shuffled_rows < 50
+
+
+def test_upserts_of_every_kind_count_alike_before_and_after_the_indexing(spark, target, monkeypatch):
+    """Each vertex and its edge get five random upserts, with or without a precedence, that may remove them."""
+    monkeypatch.setattr(upserts, "UPSERTS_PER_MERGE", 3)
+    draw, heights, greatest = random.Random(5), {}, Counter()
+    target.create(INPUT_EDGES)
+    for number in range(5):
+        changes = [
+            (key, draw.randrange(6), draw.choice([None, 1, 2, 3]), draw.random() < 0.3)
+            for key in draw.sample(range(400), 280)
+        ]
+        for key, height, rank, removed in changes:
+            if rank is None or rank >= greatest[key]:
+                heights[key], greatest[key] = None if removed else height, max(greatest[key], rank or 0)
+        target.upsert_all(dict.fromkeys((TX_VERTICES, OUTPUT_EDGES), as_upserts(spark, changes)))
+        if number == 1:
+            rebuild_index(target, target, buckets=2)
+
+    graph, expected = open_graph(target), sorted((f"tx:{key}", at) for key, at in heights.items() if at is not None)
+    ids = materialize(spark.range(400).selectExpr("'tx:' || id AS vertex"))
+    request = spark.sql("SELECT 1L AS request_id, 2L AS height_from, 3L AS height_to")
+    found = graph.find_vertices(union_all(empty_frame(spark, LOOKUP_REQUESTS.schema), request))
+    assert set(graph.later) == {TX_VERTICES, OUTPUT_EDGES}
+    assert rows(graph.vertices_at(ids), "vid", "block_height") == expected
+    assert rows(graph.edges_at(OUTPUT_EDGES, "src", ids), "src", "utxo_vout") == expected
+    assert rows(found, "vid", "block_height") == [(vid, height) for vid, height in expected if height in (2, 3)]
 
 
 def test_questions_get_the_same_answers_through_the_index(spark, rough_root, tmp_path):
