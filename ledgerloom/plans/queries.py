@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.graph.index import rebuild_index
+from ledgerloom.graph.index import open_graph, rebuild_index
+from ledgerloom.graph.neighbors import payees_of_matches
 from ledgerloom.ledger.blocks import table_totals
 from ledgerloom.ledger.listings import LEDGER_LISTING
 from ledgerloom.ledger.unfold import block_figures
@@ -26,7 +27,15 @@ from ledgerloom.plans import (
 from ledgerloom.plans.graph_bulk import BulkGraph
 from ledgerloom.sources.graph_csv import CsvFolders
 from ledgerloom.sources.scratch import scratch_folder
-from ledgerloom.sources.tables import DOWNSTREAM_TABLES, EDGE_KEY, LEDGER, NESTED_PAYMENTS, NODE_REPLIES
+from ledgerloom.sources.tables import (
+    DOWNSTREAM_TABLES,
+    EDGE_KEY,
+    GRAPH_TABLES,
+    LEDGER,
+    LOOKUP_REQUESTS,
+    NESTED_PAYMENTS,
+    NODE_REPLIES,
+)
 from ledgerloom.sources.warehouse import Warehouse
 
 
@@ -133,3 +142,12 @@ def backfill_prevouts(spark: SparkSession, root: str) -> DataFrame:
 def repair_graph(spark: SparkSession, root: str) -> DataFrame:
     """The vertices and edges that had to be added, corrected or removed for the graph to agree with the store."""
     return graph_repair.repair_graph(Warehouse(spark, root), Warehouse.scratch(spark)).repairs
+
+
+def indexed_payees_after_repair(spark: SparkSession, root: str) -> DataFrame:
+    """Whom each request's transactions paid in the repaired graph, found through the index from before the repair."""
+    store, target = Warehouse(spark, root), Warehouse.scratch(spark)
+    target.adopt(store, GRAPH_TABLES)
+    rebuild_index(target, target)
+    graph_repair.repair_graph(store, target)
+    return payees_of_matches(open_graph(target), store.read(LOOKUP_REQUESTS))
