@@ -17,6 +17,7 @@ from ledgerloom.llm.conversations import TURNS_PER_PART, combine_parts, gather_t
 from ledgerloom.llm.edit_search import BLANK, DUPLICATE, END, SOUND, START, TRUNCATED, Costs, Crossing
 from ledgerloom.llm.workers import per_row
 from ledgerloom.operators.frames import scalar
+from ledgerloom.operators.joins import spread_evenly
 from ledgerloom.operators.ranking import running_total
 from ledgerloom.sources.scratch import materialize
 
@@ -151,7 +152,9 @@ def _in_context(long: DataFrame, costs: Costs) -> DataFrame:
         _CROSSINGS,
         *("initials", "faults", F.expr("part = 0"), F.expr("part = parts - 1")),
     )
-    states = _states(parts.select(*_PART, ways.alias("crossings")), scalar(parts, "max(parts)"))
+    # A part is a few bytes here but takes many searches, so the size of its file is no measure of the work.
+    spread = spread_evenly(parts.drop("turns"), _PART)
+    states = _states(spread.select(*_PART, ways.alias("crossings")), scalar(parts, "max(parts)"))
     endings = parts.select(
         "conversation",
         *named(part="part + 1", turn_before="element_at(turns.turn, -1)", initial_before="right(initials, 1)"),
