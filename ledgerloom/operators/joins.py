@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.expressions import named
-from ledgerloom.operators.frames import estimated_bytes, union_all
+from ledgerloom.operators.frames import estimated_bytes, scalar, union_all
 from ledgerloom.sources.scratch import materialize
 
 # Parquet can be tens of times smaller than its rows are in memory, so this is well below Spark's own limit.
@@ -23,18 +23,23 @@ SIEVE_WORDS = 1 << 20
 NAMED_VALUES = 256
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether the files that the rows come from are small enough to broadcast."""
+    return estimated_bytes(rows) <= BROADCAST_BYTES
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark rows for broadcast if the files that they come from are small; otherwise they are joined by shuffle.
 
     Joining a few requests by shuffle would gather all rows of a requested hub in one partition, so this
     is not left to the session's broadcast setting.
     """
-    return F.broadcast(rows) if estimated_bytes(rows) <= BROADCAST_BYTES else rows
+    return F.broadcast(rows) if is_small(rows) else rows
 
 
 def gather_if_small(rows: DataFrame) -> DataFrame:
     """Have one task read rows that are few enough to broadcast, so that summing them up takes no shuffle."""
-    return rows.coalesce(1) if estimated_bytes(rows) <= BROADCAST_BYTES else rows
+    return rows.coalesce(1) if is_small(rows) else rows
 
 
 class Sieve:
@@ -76,9 +81,12 @@ class Wanted:
 
     def __init__(self, rows: DataFrame, column: str) -> None:
         values = gather_if_small(rows).select(column).dropna()
+        # Listing the first values shuffles all of them, so it is not tried where they are plainly too many.
+        are_many = not is_small(values) and scalar(values, f"approx_count_distinct({column})") > 2 * NAMED_VALUES
+        first = [] if are_many else values.distinct().orderBy(column).limit(NAMED_VALUES + 1).collect()
         self._column = column
-        self._first = [value for (value,) in values.distinct().orderBy(column).limit(NAMED_VALUES + 1).collect()]
-        self._sieve = Sieve(values, column) if len(self._first) > NAMED_VALUES else None
+        self._first = [value for (value,) in first]
+        self._sieve = Sieve(values, column) if are_many or len(first) > NAMED_VALUES else None
 
     def passing(self, rows: DataFrame, column: str | None = None) -> DataFrame:
         """All rows with one of the values, and few others."""
@@ -109,7 +117,7 @@ def probe(table: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
 
     If those files are small, the table is only scanned. If not, only its rows that may match are shuffled.
     """
-    if estimated_bytes(wanted) <= BROADCAST_BYTES:
+    if is_small(wanted):
         return F.broadcast(wanted).join(table, list(key))
     return skew_join(wanted, prefilter(table, ", ".join(key), wanted), key)
 

@@ -6,9 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from ledgerloom.functions.expressions import first_label
+from ledgerloom.functions.expressions import first_label, named
 from ledgerloom.operators.frames import union_all
-from ledgerloom.operators.joins import prefilter
+from ledgerloom.operators.joins import Sieve, is_small, prefilter
 
 VERSION = ("revision", "ingest_seq")
 NEWEST_FIRST = tuple(f"{column} DESC" for column in VERSION)
@@ -24,12 +24,25 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     return rows.selectExpr("*", place).where("_place = 1").drop("_place")
 
 
-def current_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+def sifted_first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Like ``first_per_key``, where most keys have one row.
+
+    A hash of each key is shuffled to find those that may repeat, and then only their rows. The others stay in the task
+    that read them. Since ``rows`` are read three times, they should come from files.
+    """
+    if is_small(rows):
+        return first_per_key(rows, key, order)
+    key_hash = f"xxhash64({', '.join(key)})"
+    repeated = Sieve(rows.groupBy(*named(_key_hash=key_hash)).count().where("count > 1"), "_key_hash")
+    return union_all(repeated.failing(rows, key_hash), first_per_key(repeated.passing(rows, key_hash), key, order))
+
+
+def current_rows(rows: DataFrame, key: Sequence[str], sifted: bool = False) -> DataFrame:
     """Per key the row of highest revision; among equal revisions, the one that arrived last."""
-    return first_per_key(rows, key, NEWEST_FIRST)
+    return (sifted_first_per_key if sifted else first_per_key)(rows, key, NEWEST_FIRST)
 
 
-def current_rows_where(rows: DataFrame, key: Sequence[str], condition: str) -> DataFrame:
+def current_rows_where(rows: DataFrame, key: Sequence[str], condition: str, sifted: bool = False) -> DataFrame:
     """The current rows that meet a condition.
 
     Whole rows are read only where the condition holds, so it prunes that scan. Since such a row may be
@@ -38,7 +51,7 @@ def current_rows_where(rows: DataFrame, key: Sequence[str], condition: str) -> D
     matching = rows.where(condition)
     rivals = prefilter(rows.where(f"({condition}) IS NOT TRUE").select(*key, *VERSION), key[0], matching)
     contenders = union_all(matching.selectExpr("*", "true AS _matches"), rivals)
-    return current_rows(contenders, key).where("_matches").drop("_matches")
+    return current_rows(contenders, key, sifted).where("_matches").drop("_matches")
 
 
 def merge_rows(

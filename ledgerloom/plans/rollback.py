@@ -12,7 +12,7 @@ from ledgerloom.functions.expressions import named
 from ledgerloom.ledger.blocks import block_contents
 from ledgerloom.ledger.chain import chain_breaks, chain_segments
 from ledgerloom.plans.repair_record import RepairRecord
-from ledgerloom.session import side_by_side
+from ledgerloom.session import side_by_side, sortable_splits
 from ledgerloom.sources.scratch import Scratchpad, materialize
 from ledgerloom.sources.tables import DOWNSTREAM_TABLES, HEADERS, LEDGER, STORE_TABLES, Table
 from ledgerloom.sources.warehouse import Warehouse
@@ -59,7 +59,7 @@ def _drop_stale_blocks(target: Warehouse, record: RepairRecord) -> None:
     segments = materialize(chain_segments(target.current(HEADERS)))
     before = target.current(LEDGER).groupBy("block_hash").agg(*named(value_before=BALANCE))
     stale = segments.where("stale").select("block_hash")
-    with target.changing(*STORE_TABLES) as changes:
+    with sortable_splits(target.spark), target.changing(*STORE_TABLES) as changes:
 
         def drop(table: Table) -> None:
             changes.remove(table, stale.toDF("hash") if table == HEADERS else stale)

@@ -24,6 +24,9 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# So much Parquet is a few hundred megabytes of rows, which a task can sort without spilling.
+SORTABLE_BYTES = 32 << 20
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with adaptive skew handling on. No result depends on these settings."""
@@ -47,6 +50,14 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def sortable_splits(spark: SparkSession) -> Iterator[None]:
+    """Have the scans within a block give each task at most ``SORTABLE_BYTES`` of files."""
+    too_large = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes() > SORTABLE_BYTES
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": str(SORTABLE_BYTES)} if too_large else {}):
+        yield
+
+
 def side_by_side(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -61,12 +61,15 @@ class StoredRows:
         months = [month for month, *own in self.months if any(Span(*own).meets(span) for span in heights)]
         return self.compacted.where(F.col(self.table.month).isin(months)).union(self.later)
 
-    def current(self, where: str | None = None) -> DataFrame:
-        """The current row of every key, chosen over all rows before ``where`` applies."""
-        key = self.table.key
+    def current(self, where: str | None = None, sifted: bool = False) -> DataFrame:
+        """The current row of every key, chosen over all rows before ``where`` applies.
+
+        If ``sifted``, a table that was never compacted is read more often, so as to shuffle only its repeated keys.
+        """
+        key, sifted = self.table.key, sifted and self.compacted is None
 
         def choose(rows: DataFrame) -> DataFrame:
-            return current_rows(rows, key) if where is None else current_rows_where(rows, key, where)
+            return current_rows(rows, key, sifted) if where is None else current_rows_where(rows, key, where, sifted)
 
         if self.compacted is None:
             return choose(self.later)

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerloom.functions.ranges import MonthRange
-from ledgerloom.operators.frames import empty_frame, union_all
-from ledgerloom.operators.joins import broadcast_if_small, probe, skew_join
+from ledgerloom.operators.frames import empty_frame, scalar, union_all
+from ledgerloom.operators.joins import broadcast_if_small, is_small, probe, skew_join
 from ledgerloom.operators.versions import first_per_key
-from ledgerloom.session import side_by_side
+from ledgerloom.session import SORTABLE_BYTES, side_by_side, sortable_splits
 from ledgerloom.sources.commits import Commit, committing, complete_commits
 from ledgerloom.sources.folders import Location, published, publishing
 from ledgerloom.sources.scratch import PARQUET_OPTIONS, Scratchpad, scratch_folder
@@ -24,6 +24,12 @@ from ledgerloom.sources.upserts import UpsertLog, settle
 
 FILES_PER_BATCH = 1000
 
+# A task writes a file for each month that it has read. Beyond so many, the files would be too small.
+MONTHS_PER_TASK = 16
+
+# Hashes and scripts are hexadecimal text, which only a codec with entropy coding shrinks. Scans split by row group.
+_FILE_OPTIONS = {**PARQUET_OPTIONS, "compression": "zstd", "parquet.block.size": str(SORTABLE_BYTES)}
+
 
 class FileSummary(NamedTuple):
     """The size of some files, and a hash that changes whenever one of them does."""
@@ -63,9 +69,16 @@ class Warehouse:
 
     def adopt(self, source: Warehouse, tables: Sequence[Table]) -> None:
         """Get ready to change some tables: copy those that this warehouse lacks from another, or make them empty."""
+
+        def copy(table: Table) -> None:
+            rows = source.read(table, missing_ok=True)
+            arrange = _arrange if table.month and _would_give_small_files(table, rows) else _sort
+            with self._replacing(table) as staged:
+                _writer(table, arrange(table, rows)).parquet(staged.path)
+
         self.recover(*tables)
-        lacking = [table for table in tables if not self.has(table)]
-        side_by_side(self.spark, lambda table: self.replace(table, source.read(table, missing_ok=True)), lacking)
+        with sortable_splits(self.spark):
+            side_by_side(self.spark, copy, [table for table in tables if not self.has(table)])
 
     def recover(self, *tables: Table) -> None:
         """Complete the commit, if any, in which a writer of these tables was stopped. Only a writer may do this."""
@@ -182,17 +195,13 @@ class Warehouse:
         Rows of the store that are ``compacted`` to one per key are written as files that cover disjoint ranges of the
         table's order, and are marked, so that no reader has to choose among them again.
         """
-        self.recover(table)
-        with publishing(self.root) as publication:
-            staged = publication.staging / _base_name(table)
+        with self._replacing(table) as staged:
             if compacted:
                 order = (table.month, *table.sorted_by)
                 _writer(table, rows.repartitionByRange(*order).sortWithinPartitions(*order)).parquet(staged.path)
                 note_compaction(table, staged)
             else:
                 _writer(table, _arrange(table, rows)).parquet(staged.path)
-            publication.publish(_base_name(table))
-            publication.withdraw(self.log(table).folder)
 
     def compact(self, table: Table) -> None:
         """Rewrite a table without its superseded rows and with its upserts folded in."""
@@ -202,6 +211,15 @@ class Warehouse:
         else:
             self.replace(_with_precedence(table), self.read(_with_precedence(table)))
 
+    @contextmanager
+    def _replacing(self, table: Table) -> Iterator[Location]:
+        """Where to write the files that take the place of a table and its upserts when the block ends."""
+        self.recover(table)
+        with publishing(self.root) as publication:
+            yield publication.staging / _base_name(table)
+            publication.publish(_base_name(table))
+            publication.withdraw(self.log(table).folder)
+
     def _strongest(self, log: UpsertLog, upserts: DataFrame) -> DataFrame:
         """For each upserted key, its row of greatest precedence, even if compacted, and its last row without one."""
         table = log.table
@@ -241,6 +259,7 @@ class Changes:
 
         Those columns are read from the whole table, but only the months that lose a row or get one of the
         ``replacements`` are rewritten. If the table has one of ``REMOVALS``, the rows that go are appended to that.
+        The rows that stay are in files of their month already, so they are written by the tasks that read them.
         """
         self._require_folders(table)
         stored = self.warehouse.read(table)
@@ -252,7 +271,8 @@ class Changes:
             rewritten = stored.where(F.col(table.month).isin(months))
             kept = skew_join(rewritten, broadcast_if_small(unwanted), unwanted.columns, "left_anti")
             staged = self.commit.folder / _base_name(table)
-            _writer(table, _arrange(table, union_all(kept, replacements))).parquet(staged.path)
+            rows = union_all(kept, replacements.hint("rebalance", table.month))
+            _writer(table, _sort(table, rows)).parquet(staged.path)
             if months and (removals := REMOVALS.get(table)):
                 gone = _arrange(removals, probe(rewritten, unwanted, unwanted.columns).hint("rebalance"))
                 _writer(removals, gone).parquet(self.commit.announcing(_base_name(removals)).path)
@@ -299,11 +319,22 @@ def _with_precedence(table: Table) -> Table:
 
 def _arrange(table: Table, rows: DataFrame) -> DataFrame:
     """Gather each month into files of even size, splitting a large month, and sort for data skipping."""
-    if table.month is None:
-        return rows.sortWithinPartitions(*table.sorted_by) if table.sorted_by else rows
-    return rows.hint("rebalance", table.month).sortWithinPartitions(table.month, *table.sorted_by)
+    return _sort(table, rows.hint("rebalance", table.month) if table.month else rows)
+
+
+def _sort(table: Table, rows: DataFrame) -> DataFrame:
+    order = (table.month, *table.sorted_by) if table.month else table.sorted_by
+    return rows.sortWithinPartitions(*order) if order else rows
+
+
+def _would_give_small_files(table: Table, scan: DataFrame) -> bool:
+    """Whether a scan is too small, or its months too scattered, for each task to write what it has read."""
+    if is_small(scan):
+        return True
+    files = scan.selectExpr("spark_partition_id() AS task", table.month).distinct()
+    return scalar(files, f"count(*) > {MONTHS_PER_TASK} * count(DISTINCT task)")
 
 
 def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
-    writer = rows.selectExpr(*table.columns).write.options(**PARQUET_OPTIONS, **bloom_filter_options(table.found_by))
+    writer = rows.selectExpr(*table.columns).write.options(**_FILE_OPTIONS, **bloom_filter_options(table.found_by))
     return writer.partitionBy(table.month) if table.month else writer

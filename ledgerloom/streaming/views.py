@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ledgerloom.functions.amounts import BALANCE, IS_CREDIT, IS_DEBIT, RECEIVED, SPENT, total
 from ledgerloom.functions.expressions import named, non_empty
@@ -105,10 +104,13 @@ def _refresh_balances(ledger: StoredRows, touched: DataFrame, target: Warehouse)
     """Sums are kept per address and month as well, so of a busy address only the touched months are read."""
     groups = materialize(touched.select(*MONTHLY_CHANGES.key).distinct())
     addresses = Wanted(groups, "address")
-    months = [month for (month,) in groups.select(LEDGER.month).distinct().collect()]
-    stored = _rows_of(groups, addresses.passing(ledger.all().where(F.col(LEDGER.month).isin(months))), "value_delta")
+    months = ", ".join(str(month) for (month,) in groups.select(LEDGER.month).dropna().distinct().collect())
+    # The address is part of the key, so all versions of a row pass together.
+    current = ledger.narrowed(addresses.passing).current(f"{LEDGER.month} IN ({months or 'NULL'})", sifted=True)
+    counted = union_all(groups.selectExpr("*", "true AS touched"), current.dropna(subset=[*LEDGER.key, *VERSION]))
     sums = named(balance=BALANCE, ledger_rows="count(txid)", last_height="max(block_height)", removed="count(txid) = 0")
-    target.upsert(MONTHLY_CHANGES, union_all(groups, ledger.current_among(stored)).groupBy(*groups.columns).agg(*sums))
+    changes = counted.groupBy(*groups.columns).agg(*sums, *named(touched="bool_or(touched)"))
+    target.upsert(MONTHLY_CHANGES, changes.where("touched"))
 
     totals = named(
         balance=total("balance"),
