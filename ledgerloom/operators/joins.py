@@ -122,6 +122,14 @@ def probe(table: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
     return skew_join(wanted, prefilter(table, ", ".join(key), wanted), key)
 
 
+def without(table: DataFrame, unwanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of a large table that ``probe`` does not find. Again only those that may match are ever shuffled."""
+    if is_small(unwanted):
+        return table.join(F.broadcast(unwanted), list(key), "left_anti")
+    sieve = Sieve(unwanted, ", ".join(key))
+    return union_all(sieve.failing(table), skew_join(sieve.passing(table), unwanted, key, "left_anti"))
+
+
 def tiled_join(left: DataFrame, right: DataFrame, key: Sequence[str], tile_side: int = ROWS_PER_TILE_SIDE) -> DataFrame:
     """An inner join of distinct rows, in which one key may have many on both sides.
 

@@ -226,7 +226,8 @@ class Warehouse:
         if (base := self._base(table)).exists():
             compacted = self._scan(table, base).where("precedence IS NOT NULL")
             upserts = union_all(upserts, compacted.join(upserts, list(table.key), "left_semi"))
-        return log.contenders(upserts)
+        # A key has at most two rows per folder, so none is hot, and this shuffle also serves the choice that follows.
+        return log.contenders(upserts.repartition(*table.key))
 
     def _base(self, table: Table) -> Location:
         return published(self.root, _base_name(table))

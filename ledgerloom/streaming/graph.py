@@ -16,8 +16,9 @@ from ledgerloom.functions.expressions import record
 from ledgerloom.functions.ids import tx_vid
 from ledgerloom.graph.projection import address_vertices, loadable_rows, skipped_rows, wide_edges
 from ledgerloom.operators.frames import union_all
-from ledgerloom.operators.joins import Wanted, broadcast_if_small, probe, skew_join
-from ledgerloom.operators.versions import first_per_key
+from ledgerloom.operators.joins import Wanted, probe, without
+from ledgerloom.operators.versions import first_per_key, sifted_first_per_key
+from ledgerloom.session import sortable_splits
 from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.tables import (
     ADDRESS_VERTICES,
@@ -44,10 +45,11 @@ def follow_ledger_into_graph(store: Warehouse, follower: Follower, files_per_bat
             txids = materialize(store.read(REMOVED_LEDGER_ROWS).select("txid").intersect(batch.select("txid")))
             if not txids.isEmpty():
                 follower.target.upsert_all(_restated(store, txids))
-                batch = skew_join(batch, broadcast_if_small(txids), ["txid"], "left_anti")
+                batch = without(batch, txids, ["txid"])
         follower.target.upsert_all(_updates(batch))
 
-    follower.start("graph", store.stream_with_removals(LEDGER, files_per_batch), load)
+    with sortable_splits(store.spark):
+        follower.start("graph", store.stream_with_removals(LEDGER, files_per_batch), load)
 
 
 def _updates(ledger: DataFrame) -> dict[Table, DataFrame]:
@@ -56,10 +58,10 @@ def _updates(ledger: DataFrame) -> dict[Table, DataFrame]:
     loadable = loadable_rows(ledger)
     edges = wide_edges(_with_precedence(ledger, value="value"))
     claims = {table: edges.where(f"edge_type = '{table.name}'") for table in WIDE_EDGE_TABLES}
-    vertices = _with_precedence(loadable, value=f"CAST(0 AS {AMOUNT})")
-    claims[TX_VERTICES] = vertices.selectExpr("*", f"{tx_vid('txid')} AS vid")
+    vertices = _with_precedence(loadable, value=f"CAST(0 AS {AMOUNT})").selectExpr("*", f"{tx_vid('txid')} AS vid")
 
-    updates = {table: first_per_key(rows, table.key, ["precedence DESC"]) for table, rows in claims.items()}
+    updates = {table: sifted_first_per_key(rows, table.key, ["precedence DESC"]) for table, rows in claims.items()}
+    updates[TX_VERTICES] = first_per_key(vertices, TX_VERTICES.key, ["precedence DESC"])
     updates[ADDRESS_VERTICES] = address_vertices(loadable)
     updates[SKIPPED_LEDGER_ROWS] = first_per_key(skipped_rows(ledger), SKIPPED_LEDGER_ROWS.key, ["block_height"])
     return updates

@@ -9,12 +9,12 @@ import pytest
 
 from ledgerloom.operators import joins
 from ledgerloom.session import SORTABLE_BYTES, session_settings, sortable_splits
-from ledgerloom.sources.tables import LEDGER
+from ledgerloom.sources.tables import LEDGER, OUTPUT_EDGES
 from ledgerloom.sources.warehouse import MONTHS_PER_TASK, Warehouse
-from ledgerloom.streaming import views
+from ledgerloom.streaming import graph, views
 from ledgerloom.streaming.runner import Follower
 from tests.chain import DAY, FEBRUARY, ledger_row
-from tests.comparing import rows
+from tests.comparing import rows, work_of
 
 PAYMENTS = 6000
 
@@ -96,3 +96,16 @@ def test_balances_are_refreshed_without_shuffling_every_key(store, target):
     assert shuffled < one_shuffle_of(store, *LEDGER.key) / 2
     expected = [("payee 0", PAYMENTS // 10 + 4), *((f"payee {number}", PAYMENTS // 10) for number in range(1, 10))]
     assert rows(target.read(views.BALANCES), "address", "balance") == expected
+
+
+def test_a_graph_takes_in_a_rewritten_month_without_shuffling_it_and_is_read_in_one_shuffle(spark, store, target):
+    copy = Warehouse.scratch(spark)
+    copy.adopt(store, [LEDGER])
+    with copy.changing(LEDGER) as changes:
+        changes.remove(LEDGER, store.read(LEDGER).where(f"txid = '{digest(1)}'").select("txid"))
+    shuffled = shuffled_bytes(store, lambda: graph.follow_ledger_into_graph(copy, Follower(target, once=True)))
+    # Every row is a transaction of its own here, so the vertices alone take about one shuffle of the ledger.
+    assert shuffled < 2 * one_shuffle_of(store, "*")
+    expected = sorted([(digest(0), 5), *((digest(number), 1) for number in range(2, PAYMENTS))])
+    assert rows(target.read(OUTPUT_EDGES), "utxo_txid", "value") == expected
+    assert work_of(target.read(OUTPUT_EDGES)).shuffled_rows == PAYMENTS
