@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from ledgerloom.functions.ranges import MonthRange
 from ledgerloom.operators.frames import empty_frame, scalar, union_all
-from ledgerloom.operators.joins import broadcast_if_small, is_small, probe, skew_join
+from ledgerloom.operators.joins import is_small, probe, without
 from ledgerloom.operators.versions import first_per_key
 from ledgerloom.session import SORTABLE_BYTES, side_by_side, sortable_splits
 from ledgerloom.sources.commits import Commit, committing, complete_commits
@@ -270,7 +270,7 @@ class Changes:
             touched = union_all(probe(stored, unwanted, unwanted.columns), replacements)
             months = [month for (month,) in touched.select(table.month).distinct().collect()]
             rewritten = stored.where(F.col(table.month).isin(months))
-            kept = skew_join(rewritten, broadcast_if_small(unwanted), unwanted.columns, "left_anti")
+            kept = without(rewritten, unwanted, unwanted.columns)
             staged = self.commit.folder / _base_name(table)
             rows = union_all(kept, replacements.hint("rebalance", table.month))
             _writer(table, _sort(table, rows)).parquet(staged.path)

@@ -109,3 +109,24 @@ def test_a_graph_takes_in_a_rewritten_month_without_shuffling_it_and_is_read_in_
     expected = sorted([(digest(0), 5), *((digest(number), 1) for number in range(2, PAYMENTS))])
     assert rows(target.read(OUTPUT_EDGES), "utxo_txid", "value") == expected
     assert work_of(target.read(OUTPUT_EDGES)).shuffled_rows == PAYMENTS
+
+
+def test_replacing_more_keys_than_can_be_broadcast_does_not_shuffle_the_rows_that_stay(store, target, warehouse):
+    unwanted = warehouse(address_ledger=[*map(payment, range(50))]).read(LEDGER).select(*LEDGER.key)
+    replacements = warehouse(address_ledger=[payment(7, 3)]).read(LEDGER)
+
+    def replace() -> None:
+        with target.changing(LEDGER) as changes:
+            changes.remove(LEDGER, unwanted, replacements)
+
+    target.adopt(store, [LEDGER])
+    assert shuffled_bytes(store, replace) < one_shuffle_of(store, "*") / 4
+    expected = sorted([(digest(7), 3), *((digest(number), 1) for number in range(50, PAYMENTS))])
+    assert rows(target.read(LEDGER), "txid", "value") == expected
+
+
+def test_rows_that_pass_the_sieve_by_chance_or_have_null_keys_stay_with_all_their_copies(spark, monkeypatch):
+    monkeypatch.setattr(joins, "SIEVE_WORDS", 1)
+    table = spark.range(400).selectExpr("nullif(id % 100, 0) AS a", "id % 2 AS b")
+    unwanted = table.where("a < 20 OR a IS NULL")
+    assert rows(joins.without(table, unwanted, ["a", "b"])) == rows(table.where("a >= 20 OR a IS NULL"))
