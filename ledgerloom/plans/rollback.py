@@ -44,7 +44,8 @@ def roll_back_stale_blocks(store: Warehouse, target: Warehouse) -> Rollback:
     segments = record.frame("segments")
     dropped, roots = segments.selectExpr("count_if(stale)", "count_if(depth = 0)").first()
     logger.info("%d blocks were stale, and %d have no stored parent", dropped, roots)
-    contents = block_contents(segments.drop("parent_hash"), *map(target.current, DOWNSTREAM_TABLES))
+    current = side_by_side(target.spark, lambda table: target.stored(table).current(sifted=True), DOWNSTREAM_TABLES)
+    contents = block_contents(segments.drop("parent_hash"), *current)
     blocks = materialize(
         contents.join(record.frame("before"), "block_hash", "left").selectExpr(
             "* EXCEPT (fees, net_value, value_before)",
@@ -57,7 +58,7 @@ def roll_back_stale_blocks(store: Warehouse, target: Warehouse) -> Rollback:
 
 def _drop_stale_blocks(target: Warehouse, record: RepairRecord) -> None:
     segments = materialize(chain_segments(target.current(HEADERS)))
-    before = target.current(LEDGER).groupBy("block_hash").agg(*named(value_before=BALANCE))
+    before = target.stored(LEDGER).current(sifted=True).groupBy("block_hash").agg(*named(value_before=BALANCE))
     stale = segments.where("stale").select("block_hash")
     with sortable_splits(target.spark), target.changing(*STORE_TABLES) as changes:
 

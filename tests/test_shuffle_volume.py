@@ -8,12 +8,13 @@ from hashlib import sha256
 import pytest
 
 from ledgerloom.operators import joins
+from ledgerloom.plans.rollback import roll_back_stale_blocks
 from ledgerloom.session import SORTABLE_BYTES, session_settings, sortable_splits
 from ledgerloom.sources.tables import LEDGER, OUTPUT_EDGES
 from ledgerloom.sources.warehouse import MONTHS_PER_TASK, Warehouse
 from ledgerloom.streaming import graph, views
 from ledgerloom.streaming.runner import Follower
-from tests.chain import DAY, FEBRUARY, ledger_row
+from tests.chain import DAY, FEBRUARY, block, ledger_row, store_rows
 from tests.comparing import rows, work_of
 
 PAYMENTS = 6000
@@ -130,3 +131,17 @@ def test_rows_that_pass_the_sieve_by_chance_or_have_null_keys_stay_with_all_thei
     table = spark.range(400).selectExpr("nullif(id % 100, 0) AS a", "id % 2 AS b")
     unwanted = table.where("a < 20 OR a IS NULL")
     assert rows(joins.without(table, unwanted, ["a", "b"])) == rows(table.where("a >= 20 OR a IS NULL"))
+
+
+def test_a_rollback_copies_drops_and_reports_without_shuffling_every_key(warehouse, target):
+    chain = [block(0, []), block(1, []), block(2, []), block(1, [], hash="loser", ingest_seq=10)]
+    ledger = [*payments(), payment(1, 9, block_hash="loser", ingest_seq=10)]
+    store = warehouse(block_headers=store_rows(chain)["block_headers"], address_ledger=ledger)
+
+    def roll_back() -> None:
+        blocks = roll_back_stale_blocks(store, target).blocks
+        assert rows(blocks, "block_hash", "ledger_rows", "value_change") == [
+            ("b0", PAYMENTS, 1), ("b1", 0, 0), ("b2", 0, 0), ("loser", 0, -9)
+        ]
+
+    assert shuffled_bytes(store, roll_back) < one_shuffle_of(store, *LEDGER.key)
