@@ -15,6 +15,7 @@ from ledgerloom.functions.expressions import first_label, named, quoted, record
 from ledgerloom.operators.frames import union_all
 from ledgerloom.operators.versions import current_rows
 from ledgerloom.sources.replies import parse_replies, usable_blocks
+from ledgerloom.sources.tables import HEADERS, INPUTS, OUTPUTS, TRANSACTIONS
 
 # The fields that must be equal in the document and the store.
 HEADER_FIELDS = (
@@ -34,7 +35,15 @@ HEADER_LINKS = {"BLOCK_PREVHASH": "previousblockhash", "BLOCK_NEXTHASH": "nextbl
 TX_FIELDS = ("hash", "version", "size", "vsize", "weight", "locktime")
 DIFFICULTY_TOLERANCE = 1e-12
 
-_HEADER = f"struct({', '.join([*HEADER_FIELDS, 'difficulty', *HEADER_LINKS.values()])})"
+# What the checks read of a stored row, besides its key and height.
+COMPARED_COLUMNS = {
+    HEADERS: (*HEADER_FIELDS, "difficulty", *HEADER_LINKS.values()),
+    TRANSACTIONS: (*TX_FIELDS, "fee"),
+    INPUTS: ("prevout_value",),
+    OUTPUTS: ("n", "value", "scriptpubkey_type", "scriptpubkey_address"),
+}
+
+_HEADER = f"struct({', '.join(COMPARED_COLUMNS[HEADERS])})"
 _NOT_COMPARED = ("hex", "asm", "descriptor", "scriptsig", "txinwitness", "coinbase")
 _ON_BOTH_SIDES = "node IS NOT NULL AND stored IS NOT NULL"
 _ONE_HEADER = "header_rows = 1"

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -47,9 +47,14 @@ class NodeAudit:
         self.blocks = materialize(comparison.parse(store.read(NODE_REPLIES) if replies is None else replies))
         self._bounds = _height_bounds(self.blocks)
 
-    def run(self, grading: Grading = Grading()) -> DataFrame:
-        """Compare the node blocks with the current rows at their heights."""
-        return self.comparison.compare(self.blocks, *map(self._stored, self.comparison.tables), grading)
+    def run(self, grading: Grading = Grading(), current: Mapping[Table, DataFrame] | None = None) -> DataFrame:
+        """Compare the node blocks with the ``current`` rows at their heights, which are read unless they are given."""
+        current = current or self.current()
+        return self.comparison.compare(self.blocks, *(current[table] for table in self.comparison.tables), grading)
+
+    def current(self) -> dict[Table, DataFrame]:
+        """The current rows of each compared table, from the lowest node block to the highest."""
+        return {table: self._stored(table) for table in self.comparison.tables}
 
     def _stored(self, table: Table) -> DataFrame:
         height = "height" if table == HEADERS else "block_height"

@@ -67,7 +67,12 @@ class Intake:
         """
 
         def above_stored_rows() -> int:
-            inserts = (self.stored_so_far(table).select("ingest_seq") for table in STORE_TABLES)
+            # A row has the ingest_seq of its block, so Parquet's statistics rule out nearly all beyond the last header.
+            headers = self.stored_so_far(HEADERS)
+            last = scalar(headers, "max(ingest_seq)")
+            beyond = "true" if last is None else f"ingest_seq > {last:d}"
+            later = (self.stored_so_far(table).where(beyond) for table in DOWNSTREAM_TABLES)
+            inserts = (rows.select("ingest_seq") for rows in (headers, *later))
             fetches = self.store.read(NODE_REPLIES, missing_ok=True).select("fetch_seq")
             return scalar(union_all(*inserts, fetches), "coalesce(max(ingest_seq) + 1 - least(min(fetch_seq), 0), 0)")
 

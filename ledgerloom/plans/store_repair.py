@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from ledgerloom.audit.node import grade_blocks
+from ledgerloom.audit.node import COMPARED_COLUMNS, grade_blocks
 from ledgerloom.audit.node_job import EVERYTHING, NodeAudit
 from ledgerloom.functions.amounts import total
 from ledgerloom.functions.expressions import at_most, named, quoted
@@ -31,6 +31,9 @@ logger = logging.getLogger(__name__)
 
 _LACKS_PREVOUT = " AND ".join(f"{name} IS NULL" for name in INPUTS.columns if name.startswith("prevout_"))
 
+# The amounts that are reported for the audited tables are among their compared columns.
+_KEPT_COLUMNS = {**COMPARED_COLUMNS, LEDGER: ("value_delta",)}
+
 
 @dataclass(frozen=True)
 class StoreRepair:
@@ -59,7 +62,8 @@ def repair_store(store: Warehouse, target: Warehouse, heights: HeightRange = ALL
 
     repaired = _Heights(record.frame("heights"))
     audit = NodeAudit(target, EVERYTHING, repaired.of(store.read(NODE_REPLIES), "height"))
-    reports = _compare(repaired.rows, record.frame("before"), _digests(repaired.current(target))), _failures(audit)
+    after = repaired.current(target)
+    reports = _compare(repaired.rows, record.frame("before"), _digests(after)), _failures(audit, after)
     changes, still_failing = side_by_side(target.spark, materialize, reports)
     record.close()
     repair = StoreRepair(changes, still_failing, record.frame("unaudited"))
@@ -79,14 +83,23 @@ class _Heights:
         wanted = broadcast_if_small(self.rows.selectExpr(f"height AS {column}"))
         return rows.where(within_spans(column, self._spans)).join(wanted, column, "left_semi")
 
-    def current(self, warehouse: Warehouse) -> list[DataFrame]:
-        """For each of the five tables, the key, ``height`` and ``amount`` of its current rows at these heights."""
+    def current(self, warehouse: Warehouse, known: Mapping[Table, DataFrame] | None = None) -> dict[Table, DataFrame]:
+        """For each of the five tables, its current rows at these heights, as ``_keep`` leaves them.
+
+        A table is not read if current rows of it that cover these heights are ``known`` already.
+        """
 
         def narrow(table: Table) -> DataFrame:
-            rows = self.of(warehouse.current(table, within_spans(table.height, self._spans)), table.height)
-            return rows.selectExpr(*table.key, f"{table.height} AS height", f"{TABLE_TOTALS[table][1]} AS amount")
+            near = within_spans(table.height, self._spans)
+            rows = known[table] if known and table in known else warehouse.current(table, near)
+            return _keep(table, self.of(rows, table.height))
+
+        return dict(zip(STORE_TABLES, side_by_side(warehouse.spark, narrow, STORE_TABLES)))
+
 
-        return side_by_side(warehouse.spark, narrow, STORE_TABLES)
+def _keep(table: Table, current: DataFrame) -> DataFrame:
+    """Write down what the audit and the report need of some current rows, so that these are chosen once for both."""
+    return materialize(current.select(*dict.fromkeys([*table.key, table.height, *_KEPT_COLUMNS[table]])))
 
 
 def _reload_failed_heights(store: Warehouse, target: Warehouse, heights: HeightRange, record: RepairRecord) -> None:
@@ -94,17 +107,19 @@ def _reload_failed_heights(store: Warehouse, target: Warehouse, heights: HeightR
     in_scope = f"{heights.covers('height')} AND {at_most('height', scalar(headers, 'max(height)'))}"
     replies = store.read(NODE_REPLIES).where(in_scope)
     audit = NodeAudit(target, EVERYTHING, replies)
-    failed = _Heights(materialize(_failures(audit).select("height")))
+    current = audit.current()
+    audited = dict(zip(current, side_by_side(target.spark, lambda table: _keep(table, current[table]), current)))
+    failed = _Heights(materialize(_failures(audit, audited).select("height")))
     unaudited = headers.where(in_scope).select("height").subtract(audit.blocks.select("height"))
 
     node_replies = best_replies(parse_replies(failed.of(replies, "height")).drop("doc"))
     blocks = materialize(usable_blocks(node_replies, Intake(store, target).ingest_offset))
-    before = side_by_side(target.spark, materialize, failed.current(target))
+    before = failed.current(target, known=audited)
     with sortable_splits(target.spark), target.changing(*STORE_TABLES) as changes:
 
         def reload(table: Table) -> None:
             rows = first_per_key(unfold(blocks, table), table.key, [f"{table.height} DESC"])
-            stale = before[STORE_TABLES.index(table)]
+            stale = before[table]
             if table == LEDGER:
                 stale = _without_unverifiable_debits(stale, blocks)
             changes.remove(table, union_all(stale, unfold(blocks, table)).select(*table.key), replacements=rows)
@@ -113,23 +128,23 @@ def _reload_failed_heights(store: Warehouse, target: Warehouse, heights: HeightR
         record.open(changes, {"heights": failed.rows, "before": _digests(before), "unaudited": unaudited})
 
 
-def _failures(audit: NodeAudit) -> DataFrame:
-    return grade_blocks(audit.blocks, audit.run()).where("verdict = 'FAIL'").drop("verdict")
+def _failures(audit: NodeAudit, current: Mapping[Table, DataFrame]) -> DataFrame:
+    return grade_blocks(audit.blocks, audit.run(current=current)).where("verdict = 'FAIL'").drop("verdict")
 
 
 def _without_unverifiable_debits(ledger: DataFrame, blocks: DataFrame) -> DataFrame:
     """A node that has dropped old prevouts gives no debits for them, which is no reason to drop the stored ones."""
     bare = unfold(blocks, INPUTS).where(_LACKS_PREVOUT)
-    debits = bare.selectExpr("txid", "vin_index AS source_index", "'input' AS direction", "block_height AS height")
+    debits = bare.selectExpr("txid", "vin_index AS source_index", "'input' AS direction", "block_height")
     return skew_join(ledger, debits, debits.columns, "left_anti")
 
 
-def _digests(current: Sequence[DataFrame]) -> DataFrame:
+def _digests(current: Mapping[Table, DataFrame]) -> DataFrame:
     """The rows of ``_Heights.current`` in one frame."""
     digests = []
-    for table, rows in zip(STORE_TABLES, current):
+    for table, rows in current.items():
         identity = named(table_name=f"'{TABLE_TOTALS[table][0]}'", row_key=f"to_json(struct({', '.join(table.key)}))")
-        digests.append(rows.select("height", *identity, "amount"))
+        digests.append(rows.select(*identity, *named(height=table.height, amount=TABLE_TOTALS[table][1])))
     return union_all(*digests)
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime, timezone
@@ -11,7 +11,7 @@ from typing import Any
 
 import duckdb
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.operators import joins
 from ledgerloom.sources import scratch
@@ -107,6 +107,22 @@ def work_of(frame: DataFrame) -> Work:
     return work
 
 
+def rows_read(spark: SparkSession, job: Callable[[], object]) -> int:
+    """How many rows all scans of a job take from files."""
+
+    def by_stage() -> dict[int, int]:
+        context = spark._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        store = context.statusStore()
+        stages = store.stageList(None, False, False, getattr(store, "stageList$default$4")(), None)
+        newest = map(stages.apply, range(stages.size()))
+        return {stage.stageId(): stage.inputRecords() for stage in newest}
+
+    earlier = by_stage()
+    job()
+    return sum(count for stage, count in by_stage().items() if stage not in earlier)
+
+
 @contextmanager
 def measured(folder: str) -> Iterator[Work]:
     """Add up the work of all that is materialized within a block."""

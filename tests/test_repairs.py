@@ -10,11 +10,12 @@ import pytest
 from ledgerloom.operators.forests import climb
 from ledgerloom.plans.backfill import COMPLETED_INPUTS, backfill_prevouts
 from ledgerloom.plans.graph_repair import repair_graph
+from ledgerloom.plans.intake import Intake
 from ledgerloom.plans.rollback import roll_back_stale_blocks
 from ledgerloom.plans.store_repair import repair_store
 from ledgerloom.sources.tables import GRAPH_TABLES, HEADERS, LEDGER, REMOVED_LEDGER_ROWS, STORE_TABLES, TRANSACTIONS
 from tests.chain import DAY, FEBRUARY, block, graph_rows, ledger_row, mint, replies, sound_chain, spend, store_rows, tx
-from tests.comparing import column, rows
+from tests.comparing import column, rows, rows_read
 from tests.stopping import enters, stopped_at_rename
 
 MARCH, APRIL = FEBRUARY + 30 * DAY, FEBRUARY + 60 * DAY
@@ -71,6 +72,33 @@ def test_a_repair_replaces_rivals_strays_and_higher_revisions_but_spares_debits_
     assert "=202304/" in untouched
 
 
+def test_a_repair_searches_a_table_once_before_and_once_after_and_counts_odd_rows(spark, warehouse, target):
+    node = [minting(5, "t5")]
+    stored = store_rows([minting(0, "t0"), minting(5, "t5", value="9")])
+    old, wrong = stored["tx_outputs"]
+    history = [old | {"vout_index": index} for index in range(1, 5000)]
+    oddities = [{}, {"txid": None}, {"txid": "", "value": None}, {"txid": "nowhere", "block_height": None}]
+    stored["tx_outputs"] += [*history, *(wrong | oddity for oddity in oddities)]
+    store = warehouse(node_replies=replies(node), **stored)
+    target.adopt(store, STORE_TABLES)
+
+    def repair() -> None:
+        changes = repair_store(store, target).changes
+        assert rows(changes.where("table_name = 'outputs'")) == [(5, "outputs", 3, 2, 1, 18, 10)]
+
+    # Each of the two searches passes over the month three times, and the removal twice.
+    assert rows_read(spark, repair) < 9 * len(history)
+
+
+@pytest.mark.parametrize("header_seqs", [[], [None], [3, 3, None], [70]])
+def test_reloaded_rows_arrive_after_all_stored_ones_even_if_their_header_is_missing(warehouse, target, header_seqs):
+    (header,) = store_rows([minting(0)])["block_headers"]
+    headers = [header | {"ingest_seq": seq} for seq in header_seqs]
+    ledger = [ledger_row("ann", "output", "t0", 0, 1, ingest_seq=seq) for seq in (None, 2, 40, 40)]
+    store = warehouse(block_headers=headers, address_ledger=ledger)
+    assert Intake(store, target).ingest_offset == (71 if 70 in header_seqs else 41)
+
+
 def test_a_stopped_repair_is_finished_and_not_decided_again(warehouse, target):
     """Both heights claim one transaction, so auditing again would hand it from the higher to the lower."""
     node = [minting(0, "shared"), minting(1, "shared")]
