Do not look a batch's own rows up again for unspent coins

Symptom: stream_unspent_outputs read the equivalent of its ledger sixteen times and shuffled 620 MB for 650,852 rows.
Evidence: Rows that a batch had already fetched with all their versions were found again by coin, then by key, and written out in between; even a new table got a removal for every spent coin.
Fix: The batch's own rows settle their versions among themselves, only rows of other transactions are looked up, and a table that was never written gets no removals.
Effect: at 1 GB of input CPU 604 -> 415 s, shuffle 6.26 -> 3.42 GB, spill 0.00 -> 0.00 GB, read 3.47 -> 1.96 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 310 -> 269 MB; at 6 GB of input CPU 2047 -> 1314 s, shuffle 37.40 -> 20.47 GB, spill 0.00 -> 0.00 GB, read 20.86 -> 11.86 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 537 -> 612 MB; with hot keys, at 1 GB of input CPU 658 -> 410 s, shuffle 6.35 -> 3.43 GB, spill 0.00 -> 0.00 GB, read 3.38 -> 1.92 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 344 -> 269 MB.

@@ -94,6 +94,12 @@ class Wanted:
             return self._sieve.passing(rows, column)
         return rows.where(F.col(column or self._column).isin(self._first))
 
+    def failing(self, rows: DataFrame) -> DataFrame:
+        """The rows that do not pass, none of which has one of the values."""
+        if self._sieve:
+            return self._sieve.failing(rows)
+        return rows.where(~F.col(self._column).isin(self._first).eqNullSafe(True))
+
 
 def prefilter(rows: DataFrame, key: str, wanted: DataFrame, wanted_key: str | None = None) -> DataFrame:
     """The rows that pass a ``Sieve`` of the wanted keys. The caller's own join or condition then makes that exact."""

@@ -8,6 +8,7 @@ ledger. So a replayed batch does no harm, and nothing that an earlier one said n
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -15,9 +16,9 @@ from ledgerloom.functions.amounts import BALANCE, IS_CREDIT, IS_DEBIT, RECEIVED,
 from ledgerloom.functions.expressions import named, non_empty
 from ledgerloom.ledger.coins import COIN, unspent_coins
 from ledgerloom.operators.frames import union_all
-from ledgerloom.operators.joins import Wanted, probe
+from ledgerloom.operators.joins import Wanted, is_small, probe
 from ledgerloom.operators.spans import covering_spans, within_spans
-from ledgerloom.operators.versions import VERSION
+from ledgerloom.operators.versions import NEWEST_FIRST, VERSION
 from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.stored import StoredRows
 from ledgerloom.sources.tables import COIN_TOTAL, COINS, INT, LEDGER, LONG, REMOVED_LEDGER_ROWS, TEXT, Table, struct
@@ -57,8 +58,16 @@ UNSPENT_COINS = Table(
     ("txid", "source_index", *COIN),
 )
 
-# Given the stored ledger and all versions of the rows that have just come or gone, brings a target's table up to date.
-Refresh = Callable[[StoredRows, DataFrame, Warehouse], None]
+
+class Touched(NamedTuple):
+    """The ``txids`` whose rows have just come or gone, and all ``rows`` that pass them; removed ones are ``gone``."""
+
+    txids: Wanted
+    rows: DataFrame
+
+
+# Given the stored ledger and what a batch has touched, brings a target's table up to date.
+Refresh = Callable[[StoredRows, Touched, Warehouse], None]
 
 
 def track_first_appearances(store: Warehouse, follower: Follower, files_per_batch: int = FILES_PER_BATCH) -> None:
@@ -80,8 +89,9 @@ def track(view: Table, store: Warehouse, follower: Follower, files_per_batch: in
 
     def refresh(batch: DataFrame, _batch_id: int) -> None:
         ledger = store.stored(LEDGER)
-        ever_stored = union_all(ledger.all(), store.read(REMOVED_LEDGER_ROWS, missing_ok=True))
-        _REFRESHES[view](ledger, Wanted(batch, "txid").passing(ever_stored), follower.target)
+        removed = store.read(REMOVED_LEDGER_ROWS, missing_ok=True).selectExpr("*", "true AS gone")
+        txids = Wanted(batch, "txid")
+        _REFRESHES[view](ledger, Touched(txids, txids.passing(union_all(ledger.all(), removed))), follower.target)
 
     follower.start(view.name, store.stream_with_removals(LEDGER, files_per_batch).select("txid"), refresh)
 
@@ -100,9 +110,9 @@ def _among_stored_rows(debuts: DataFrame, store: Warehouse) -> DataFrame:
     return union_all(debuts.join(void, "address", "left_anti"), restated)
 
 
-def _refresh_balances(ledger: StoredRows, touched: DataFrame, target: Warehouse) -> None:
+def _refresh_balances(ledger: StoredRows, touched: Touched, target: Warehouse) -> None:
     """Sums are kept per address and month as well, so of a busy address only the touched months are read."""
-    groups = materialize(touched.select(*MONTHLY_CHANGES.key).distinct())
+    groups = materialize(touched.rows.select(*MONTHLY_CHANGES.key).distinct())
     addresses = Wanted(groups, "address")
     months = ", ".join(str(month) for (month,) in groups.select(LEDGER.month).dropna().distinct().collect())
     # The address is part of the key, so all versions of a row pass together.
@@ -122,8 +132,8 @@ def _refresh_balances(ledger: StoredRows, touched: DataFrame, target: Warehouse)
     target.upsert(BALANCES, monthly.groupBy("address").agg(*totals))
 
 
-def _refresh_block_activity(ledger: StoredRows, touched: DataFrame, target: Warehouse) -> None:
-    heights = materialize(touched.select("block_height").distinct())
+def _refresh_block_activity(ledger: StoredRows, touched: Touched, target: Warehouse) -> None:
+    heights = materialize(touched.rows.select("block_height").distinct())
     spans = covering_spans(heights, "block_height", "block_height")
     stored = _rows_of(heights, ledger.near_heights(spans).where(within_spans("block_height", spans)), "value")
     figures = named(
@@ -137,16 +147,35 @@ def _refresh_block_activity(ledger: StoredRows, touched: DataFrame, target: Ware
     target.upsert(BLOCK_ACTIVITY, union_all(heights, current).groupBy("block_height").agg(*figures))
 
 
-def _refresh_unspent_coins(ledger: StoredRows, touched: DataFrame, target: Warehouse) -> None:
-    """Every credit that has ever claimed a touched coin is written again, as removed unless it still holds it."""
-    touched = materialize(touched.where(f"{IS_CREDIT} OR {IS_DEBIT}").select(*UNSPENT_COINS.key, "direction"))
-    coins = materialize(touched.select(*COIN).distinct())
-    stored = _rows_of(coins, Wanted(coins, "utxo_txid").passing(ledger.all()), "value")
-    claims = union_all(stored, touched).where(IS_CREDIT).select(*UNSPENT_COINS.key).distinct()
-    holding = claims.join(unspent_coins(materialize(ledger.current_among(stored))), claims.columns, "left")
+def _refresh_unspent_coins(ledger: StoredRows, touched: Touched, target: Warehouse) -> None:
+    """Every credit that has ever claimed a touched coin is written again, as removed unless it still holds it.
+
+    The touched rows come with all their versions, so only what other transactions say of their coins is looked up.
+    A table that was never written has nothing to remove.
+    """
+    columns = [*UNSPENT_COINS.columns, "direction", *VERSION, "gone"]
+    own = materialize(touched.rows.where(f"{IS_CREDIT} OR {IS_DEBIT}").select(*columns).distinct())
+    coins = materialize(own.select(*COIN).distinct())
+    candidates = touched.txids.failing(ledger.all())
+    # The join builds a sieve of its own for coins that are too many to broadcast.
+    if is_small(coins):
+        candidates = Wanted(coins, "utxo_txid").passing(candidates)
+    others = _rows_of(coins, candidates, "value")
+
+    own_current = _newest_versions(own.where("gone IS NULL")).dropna(subset=[*LEDGER.key, *VERSION, *COIN])
+    holding = unspent_coins(union_all(own_current, materialize(ledger.current_among(others))))
+    if target.has(UNSPENT_COINS):
+        claims = union_all(own, others).where(IS_CREDIT).select(*UNSPENT_COINS.key).distinct()
+        holding = claims.join(holding, claims.columns, "left")
     target.upsert(UNSPENT_COINS, holding.selectExpr("*", "value IS NULL AS removed"))
 
 
+def _newest_versions(rows: DataFrame) -> DataFrame:
+    """The rows with their key's newest version. As in ``current_among``, all that share that version count."""
+    place = f"rank() OVER (PARTITION BY {', '.join(LEDGER.key)} ORDER BY {', '.join(NEWEST_FIRST)}) AS _place"
+    return rows.selectExpr("*", place).where("_place = 1").drop("_place")
+
+
 def _rows_of(groups: DataFrame, candidates: DataFrame, amount: str) -> DataFrame:
     """Each stored version of a row that lies in one of the groups, once."""
     columns = dict.fromkeys([*groups.columns, *LEDGER.key, *VERSION, "block_height", amount])

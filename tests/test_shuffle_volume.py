@@ -14,8 +14,8 @@ from ledgerloom.sources.tables import LEDGER, OUTPUT_EDGES
 from ledgerloom.sources.warehouse import MONTHS_PER_TASK, Warehouse
 from ledgerloom.streaming import graph, views
 from ledgerloom.streaming.runner import Follower
-from tests.chain import DAY, FEBRUARY, block, ledger_row, store_rows
-from tests.comparing import rows, work_of
+from tests.chain import DAY, FEBRUARY, add_file, block, ledger_row, store_rows
+from tests.comparing import column, rows, rows_read, work_of
 
 PAYMENTS = 6000
 
@@ -99,6 +99,37 @@ def test_balances_are_refreshed_without_shuffling_every_key(store, target):
     assert rows(target.read(views.BALANCES), "address", "balance") == expected
 
 
+def test_a_batch_of_coins_is_not_looked_up_again_for_its_own_versions(spark, store, target):
+    read = rows_read(spark, lambda: views.track(views.UNSPENT_COINS, store, Follower(target, once=True)))
+    assert read < 12 * PAYMENTS
+    expected = sorted([(digest(0), 5), *((digest(number), 1) for number in range(1, PAYMENTS))])
+    assert rows(target.read(views.UNSPENT_COINS), "txid", "value") == expected
+
+
+@pytest.mark.parametrize("named_values", [0, joins.NAMED_VALUES])
+def test_odd_rows_hold_and_spend_the_same_coins_in_a_batch_and_before_it(spark, tmp_path, monkeypatch, named_values):
+    def credit(txid: str, **columns) -> dict:
+        return ledger_row("ann", "output", txid, 0, 1) | columns
+
+    def debit(txid: str | None, coin: str, **columns) -> dict:
+        return ledger_row("ann", "input", txid, 0, 1, utxo_txid=coin, **columns)
+
+    def arrive(*ledger_rows: dict) -> list[str]:
+        add_file(tmp_path / "store", LEDGER, list(ledger_rows))
+        views.track(views.UNSPENT_COINS, store, Follower(target, once=True))
+        return column(target.read(views.UNSPENT_COINS), "txid")
+
+    monkeypatch.setattr(joins, "NAMED_VALUES", named_values)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", named_values << 20)
+    store, target = (Warehouse(spark, str(tmp_path / name)) for name in ("store", "target"))
+    credits = [credit(txid) for txid in ("", "a", "a", "b", "c", "d", "e", "f")]
+    void = [credit("g", value=None), credit("h", utxo_vout=None), credit("i"), credit("i", revision=1, ingest_seq=None)]
+    tied = [debit("tied", "b"), debit("tied", "c")]
+    idle = [debit(None, "a"), debit("unversioned", "a", revision=None), debit("moved", "d")]
+    assert arrive(*credits, *void, *tied, *idle, debit("moved", "e", revision=1)) == ["", "a", "d", "f"]
+    assert arrive(*credits[:-1], *void, debit("late", "f")) == ["", "a", "d"]
+
+
 def test_a_graph_takes_in_a_rewritten_month_without_shuffling_it_and_is_read_in_one_shuffle(spark, store, target):
     copy = Warehouse.scratch(spark)
     copy.adopt(store, [LEDGER])
