@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import logging
 from collections import defaultdict
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.functions.amounts import total
-from ledgerloom.functions.expressions import named
+from ledgerloom.functions.expressions import named, record, rows_of
 from ledgerloom.functions.ids import bucket_of
 from ledgerloom.functions.ranges import MonthRange
 from ledgerloom.graph.projection import store_records
@@ -36,6 +37,9 @@ BULK_RECORDS = INPUT_EDGES.with_columns(
 _FOLDERS = ("block_month", "kind", "bucket")
 _ORDER = (*_FOLDERS, *BULK_RECORDS.key)
 
+# Summed as decimals, a total does not depend on how the files are cut.
+_VALUE_SUM = total("CAST(value AS DECIMAL(28, 8))")
+
 # On a mounted folder, Hadoop would write a checksum file beside every bucket's file. Parquet's own page
 # checksums take their place, and are verified on every file system.
 _FILE_OPTIONS = {
@@ -50,19 +54,27 @@ class BucketsChanged(ValueError):
     """The root holds files with another number of buckets."""
 
 
+@dataclass(frozen=True)
+class _Tally:
+    """A month's records of one kind. Only ``records`` and ``errors`` decide whether they are as expected."""
+
+    records: int = 0
+    errors: int = 0
+    start_ids: int = field(default=0, compare=False)
+    value_sum: float = field(default=0.0, compare=False)
+
+
 @dataclass(frozen=True)
 class BulkBuild:
-    """The months that were published, and the month at which validation stopped the build, if any."""
+    """The months that were published, and the month at which validation stopped the build, if any.
+
+    ``tallies`` holds, by month and kind, what validation found in the published files.
+    """
 
     published: list[int]
     failed_month: int | None = None
     failure: str | None = None
-
-
-@dataclass(frozen=True)
-class _Tally:
-    records: int = 0
-    errors: int = 0
+    tallies: Mapping[int, Mapping[str, _Tally]] = field(default_factory=dict, compare=False, repr=False)
 
 
 class BulkGraph:
@@ -75,16 +87,30 @@ class BulkGraph:
         self.root = Location(spark, str(root))
         self.buckets = buckets
 
-    def records(self) -> DataFrame:
-        """All published records."""
-        return self._read(self.root)
+    def records(self, except_months: Collection[int] = ()) -> DataFrame:
+        """All published records, or those of all but some months."""
+        return self._read(self.root, except_months)
 
-    def monthly_totals(self) -> DataFrame:
-        """Per published month and kind: records, distinct ids that they start from, and their value."""
-        # Summed as decimals, the total does not depend on how the files are cut.
-        value_sum = f"double({total('CAST(value AS DECIMAL(28, 8))')})"
-        figures = named(record_count="count(*)", start_ids="count(DISTINCT src)", value_sum=value_sum)
-        return self.records().groupBy("block_month", "kind").agg(*figures)
+    def monthly_totals(self, latest: BulkBuild | None = None) -> DataFrame:
+        """Per published month and kind: records, distinct ids that they start from, and their value.
+
+        Given the root's ``latest`` build, its months are not read again, since their validation has tallied the files.
+        """
+        tallies = latest.tallies if latest else {}
+        figures = named(record_count="count(*)", start_ids="count(DISTINCT src)", value_sum=f"double({_VALUE_SUM})")
+        totals = self.records(except_months=tallies).groupBy("block_month", "kind").agg(*figures)
+        tallied = [
+            record(
+                block_month=f"{month:d}",
+                kind=f"'{kind}'",
+                record_count=f"{tally.records:d}L",
+                start_ids=f"{tally.start_ids:d}L",
+                value_sum=f"{tally.value_sum!r}D",
+            )
+            for month, kinds in tallies.items()
+            for kind, tally in kinds.items()
+        ]
+        return totals.unionByName(self.spark.sql(f"SELECT {rows_of(tallied)}")) if tallied else totals
 
     def totals(self) -> DataFrame:
         """The published records per kind."""
@@ -107,7 +133,7 @@ class BulkGraph:
             self._pin_buckets()
         records = store_records(store.current_in(TRANSACTIONS, months), store.current_in(LEDGER, months))
         records = records.selectExpr("* EXCEPT (address, source_index, value)", "CAST(value AS DOUBLE) AS value")
-        published: list[int] = []
+        published: dict[int, dict[str, _Tally]] = {}
         with scratch_folder(self.spark) as scratch:
             # Current rows are resolved once, and each month then reads only its own folder of them.
             resolved = scratch / "records"
@@ -121,11 +147,12 @@ class BulkGraph:
                 self._pin_buckets()
             for month in months or sorted({*self.root.partitions("block_month"), *expected}):
                 records = source.where(f"block_month = {month:d}")
-                if failure := self._build_month(month, records, expected[month], max_id_bytes):
+                found, failure = self._build_month(month, records, expected[month], max_id_bytes)
+                if failure:
                     logger.error("month %d is not published: %s", month, failure)
-                    return BulkBuild(published, month, failure)
-                published.append(month)
-        return BulkBuild(published)
+                    return BulkBuild(list(published), month, failure, tallies=published)
+                published[month] = found
+        return BulkBuild(list(published), tallies=published)
 
     def _pin_buckets(self) -> None:
         stored = pinned(self.root, BUCKETS_FILE, lambda: self.buckets)
@@ -140,8 +167,8 @@ class BulkGraph:
 
     def _build_month(
         self, month: int, records: DataFrame, expected: dict[str, _Tally], max_id_bytes: int | None
-    ) -> str | None:
-        """Publish a month, or say why it failed."""
+    ) -> tuple[dict[str, _Tally], str | None]:
+        """Publish a month. Return what its files hold and, if it failed instead, why."""
         with publishing(self.root) as publication:
             staged = publication.staging / "months"
             if expected:
@@ -150,9 +177,9 @@ class BulkGraph:
             for kind in sorted({*expected, *found}):
                 wanted, written = expected.get(kind, _Tally()), found.get(kind, _Tally())
                 if written != wanted:
-                    return f"{kind} has {written.records} of {wanted.records} records, {written.errors} in error"
+                    return found, f"{kind} has {written.records} of {wanted.records} records, {written.errors} in error"
             publication.publish(f"block_month={month}", staged / f"block_month={month}")
-        return None
+        return found, None
 
     def _arrange(self, records: DataFrame) -> DataFrame:
         """Cut the sorted records into even ranges, which splits a hub and shares out the opening of files."""
@@ -161,31 +188,55 @@ class BulkGraph:
         return bucketed.repartitionByRange(tasks, *_ORDER).sortWithinPartitions(*_ORDER)
 
     def _inspect(self, folder: Location, max_id_bytes: int | None) -> dict[str, _Tally]:
-        """The records and error records of each kind, judged by where they lie in the written files."""
+        """The tally of each kind. Error records are judged by where they lie in the written files.
+
+        Without errors, the records of an id follow each other, so ids are counted where ``src`` changes.
+        """
         if not folder.partitions("block_month"):
             return {}
-        key = f"struct({', '.join(BULK_RECORDS.key)}) AS key"
-        placed = self._read(folder).selectExpr("*", key, "_metadata.file_name AS file", "_metadata.row_index AS place")
         conditions = [
             *(f"{column} IS NOT NULL" for column in BULK_RECORDS.key),
             f"bucket = {bucket_of('src', self.buckets)}",
-            "(key < lag(key) OVER (PARTITION BY kind, bucket, file ORDER BY place)) IS NOT TRUE",
         ]
         if max_id_bytes is not None:
             conditions.append(f"greatest(octet_length(src), octet_length(dst)) <= {max_id_bytes:d}")
-        overlaps = "(lowest < lag(highest) OVER (PARTITION BY kind, bucket ORDER BY file)) IS TRUE"
+        placement = named(
+            key=f"struct({', '.join(BULK_RECORDS.key)})",
+            is_faulty=f"({' AND '.join(conditions)}) IS NOT TRUE",
+            file="_metadata.file_name",
+            place="_metadata.row_index",
+        )
+        per_file = named(
+            records="count(*)",
+            errors="count_if(is_faulty OR key < previous)",
+            start_ids="count_if(key.src IS DISTINCT FROM previous.src)",
+            value_sum=_VALUE_SUM,
+            lowest="min(key)",
+            highest="max(key)",
+        )
+        per_kind = named(
+            records="sum(records)",
+            errors="sum(errors) + count_if(lowest < previous)",
+            start_ids="sum(start_ids) - count_if(lowest.src = previous.src)",
+            value_sum=f"double({total('value_sum')})",
+        )
         tallies = (
-            placed.selectExpr("*", f"({' AND '.join(conditions)}) IS NOT TRUE AS is_error")
+            self._read(folder)
+            .select("kind", "bucket", "value", *placement)
+            .selectExpr("*", "lag(key) OVER (PARTITION BY kind, bucket, file ORDER BY place) AS previous")
             .groupBy("kind", "bucket", "file")
-            .agg(*named(records="count(*)", errors="count_if(is_error)", lowest="min(key)", highest="max(key)"))
-            .selectExpr("kind", "records", f"errors + int({overlaps}) AS errors")
+            .agg(*per_file)
+            # Only a row per file is left, and this one shuffle serves both the window and the sums.
+            .repartition("kind")
+            .selectExpr("*", "lag(highest) OVER (PARTITION BY kind, bucket ORDER BY file) AS previous")
             .groupBy("kind")
-            .sum("records", "errors")
+            .agg(*per_kind)
         )
-        return {kind: _Tally(records, errors) for kind, records, errors in tallies.collect()}
+        return {kind: _Tally(*figures) for kind, *figures in tallies.collect()}
 
-    def _read(self, folder: Location) -> DataFrame:
-        paths = [(folder / f"block_month={month}").path for month in folder.partitions("block_month")]
+    def _read(self, folder: Location, except_months: Collection[int] = ()) -> DataFrame:
+        months = (month for month in folder.partitions("block_month") if month not in except_months)
+        paths = [(folder / f"block_month={month}").path for month in months]
         if not paths:
             return empty_frame(self.spark, BULK_RECORDS.schema)
         # Left to itself, Spark starts a task for listing each bucket's folder.

@@ -116,7 +116,7 @@ def bulk_rebuild_graph(spark: SparkSession, root: str) -> DataFrame:
     build = bulk.rebuild(Warehouse(spark, root))
     if build.failure:
         raise rebuild.CountMismatch(f"month {build.failed_month}: {build.failure}")
-    return bulk.monthly_totals()
+    return bulk.monthly_totals(build)
 
 
 def rebuild_graph_indexes(spark: SparkSession, root: str) -> DataFrame:

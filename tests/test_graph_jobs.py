@@ -18,7 +18,7 @@ from ledgerloom.sources.graph_csv import OUTPUT_EDGE_FILES, VERTEX_FILES, CsvFol
 from ledgerloom.sources.tables import ADDRESS_VERTICES, GRAPH_TABLES, TX_VERTICES, WIDE_EDGE_TABLES
 from ledgerloom.sources.warehouse import Warehouse
 from tests.chain import DAY, FEBRUARY, block, graph_rows, ledger_row, mint, sound_chain, store_rows, tx
-from tests.comparing import column, rows
+from tests.comparing import column, rows, work_of
 from tests.rough import ODD_TEXTS
 
 CHAIN = sound_chain()
@@ -147,6 +147,26 @@ def test_bulk_files_are_sorted_buckets(spark, rough_root, tmp_path):
     assert len(set(bucket_of.values())) == 4
 
 
+def test_monthly_totals_of_odd_rows_come_from_validation_without_another_scan(spark, rough_root, tmp_path):
+    bulk = BulkGraph(spark, str(tmp_path), buckets=2)
+    totals = bulk.monthly_totals(bulk.rebuild(Warehouse(spark, rough_root)))
+    assert work_of(totals).files == 0
+    assert totals.dtypes == bulk.monthly_totals().dtypes and rows(totals) == rows(bulk.monthly_totals())
+
+
+def test_monthly_totals_count_a_hub_once_and_read_only_the_months_of_other_builds(spark, warehouse, tmp_path):
+    spends = [ledger_row("hub", "input", f"t{number}", 0, "0.1") for number in range(40)]
+    odd = [spends[0], spends[1] | {"txid": "unpriced", "value": None}, spends[2] | {"txid": None}]
+    store = warehouse(address_ledger=[*spends, *odd, ledger_row("ann", "output", "t", 0, "1e-8", block_time=FEBRUARY)])
+    expected = [(202301, "input_to_tx", 41, 1, 4.0), (202302, "tx_to_output", 1, 1, 1e-8)]
+    bulk = BulkGraph(spark, str(tmp_path), buckets=1)
+    assert rows(bulk.monthly_totals(bulk.rebuild(store, MonthRange(202301, 202303)))) == expected
+    assert len(list(tmp_path.glob("block_month=202301/*/*/*.parquet"))) > 1
+
+    totals = bulk.monthly_totals(bulk.rebuild(store, MonthRange(202301, 202301)))
+    assert work_of(totals).files == 1 and rows(totals) == expected
+
+
 @pytest.mark.parametrize(
     "spoil",
     [
